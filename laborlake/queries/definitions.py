@@ -9,9 +9,14 @@ from pathlib import Path
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+def sql_files(more_folders: Sequence[Path] = ()) -> dict[str, Path]:
+    """The library's SQL files, and those under any other folders, by name."""
+    return {path.stem: path for folder in (Path(__file__).parent, *more_folders) for path in folder.rglob("*.sql")}
+
+
 def sql_definition(name: str, more_folders: Sequence[Path] = ()) -> str:
     """The statement in ``<name>.sql``, preceded by those that its ``-- uses:`` line names, and so on."""
-    files = {path.stem: path for folder in (Path(__file__).parent, *more_folders) for path in folder.rglob("*.sql")}
+    files = sql_files(more_folders)
     statements: dict[str, str] = {}
 
     def include(wanted: str) -> None:
