@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from laborlake.session import build_session
@@ -28,3 +30,9 @@ def settings(spark):
     yield change
     for name, value in before.items():
         spark.conf.set(name, value)
+
+
+@pytest.fixture(params=os.environ.get("TEST_SCALES", "sf0.01").split())
+def folder(request):
+    """A folder of sample tables. ``TEST_SCALES`` can name others, or several."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)

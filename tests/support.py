@@ -5,13 +5,14 @@ from __future__ import annotations
 import datetime
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -100,3 +101,15 @@ def assert_same_rows(actual: DataFrame | Sequence[dict], expected: Sequence[dict
     for got, wanted in zip(*in_order):
         differences = {name: (got[name], wanted[name]) for name in columns if not _same(got[name], wanted[name])}
         assert not differences, f"{differences} in the row of {columns[0]} {wanted[columns[0]]!r}"
+
+
+def assert_columns_agree(actual: DataFrame, expected: Sequence[dict]) -> None:
+    """Like :func:`assert_same_rows`, where the expected rows have more columns than the result."""
+    columns = actual.columns
+    assert_same_rows(actual, [{name: row[name] for name in columns} for row in expected])
+
+
+def evaluate_on(spark: SparkSession, expression: Callable[[Column], Column], values: Sequence[str | None]) -> list:
+    """An expression's result for each of some strings, in their order."""
+    rows = frame(spark, "position int, value string", enumerate(values))
+    return [result for _, result in tuples(rows.select("position", expression(F.col("value")).alias("result")))]

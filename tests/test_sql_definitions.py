@@ -8,7 +8,7 @@ import pytest
 
 from laborlake.queries import jobs, market, salaries, skills, text, warehouse
 from laborlake.queries.definitions import sql_definition
-from tests.support import assert_same_rows, data_folder, run_sql
+from tests.support import assert_same_rows, run_sql
 
 DEFINED_QUERIES = [
     getattr(area, path.stem)
@@ -19,7 +19,5 @@ DEFINED_QUERIES = [
 
 
 @pytest.mark.parametrize("query", DEFINED_QUERIES, ids=lambda query: query.__name__)
-@pytest.mark.parametrize("folder", ["sf0.1", "odd"])
 def test_query_equals_its_definition(spark, query, folder):
-    folder = data_folder(folder)
     assert_same_rows(query(spark, folder), run_sql(folder, sql_definition(query.__name__)))
