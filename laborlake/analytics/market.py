@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from laborlake.functions import postings
 from laborlake.functions.postings import OPENING
+from laborlake.schemas import SKILL_COLUMNS
 
 
 def named_rows(staged: DataFrame) -> DataFrame:
@@ -19,7 +20,7 @@ def _descending(text: str) -> Column:
     return F.concat(F.translate(F.hex(text), "0123456789ABCDEF", "FEDCBA9876543210"), F.lit("Z"))
 
 
-def market_postings(staged: DataFrame) -> DataFrame:
+def market_postings(staged: DataFrame, with_skills: bool = True) -> DataFrame:
     """One posting per title, employer and place.
 
     Its id, terms, ``occupation`` and ``pay`` are those of the row that the fact table keeps. Its dates,
@@ -29,30 +30,30 @@ def market_postings(staged: DataFrame) -> DataFrame:
     no pay shuffles no description. Skills are gathered name by name, which bounds a posting by the
     number of skill names there are, however often it was reposted.
     """
-    names = F.arrays_zip(postings.listed_names("hard_skills").alias("hard"), postings.listed_names("soft_skills").alias("soft"))
-    rows = named_rows(staged).select("*", F.posexplode_outer(names).alias("position", "names"))
-    # Only the first of a staged row's lines competes, so its description is carried once.
+    rows = named_rows(staged)
     precedence = F.struct("job_description", _descending("job_url"), F.bitwise_not("row_id"))
-    lines = rows.withColumn("precedence", F.when(F.zeroifnull("position") == 0, precedence))
-
-    kept = F.struct(
-        "row_id",
-        "employment_type",
-        "job_flexibility",
-        F.col("mapped_onet_title").alias("occupation"),
-        postings.usable_pay(F.col("median_salary_egp")).alias("pay"),
+    skill_columns = list(SKILL_COLUMNS) if with_skills else []
+    if with_skills:
+        names = F.arrays_zip(*(postings.listed_names(column).alias(column) for column in skill_columns))
+        rows = rows.select("*", F.posexplode_outer(names).alias("position", "names"))
+        # Only the first of a staged row's lines competes, so its description is carried once.
+        precedence = F.when(F.zeroifnull("position") == 0, precedence)
+
+    pay = postings.usable_pay(F.col("median_salary_egp")).alias("pay")
+    kept = F.struct("row_id", "employment_type", "job_flexibility", F.col("mapped_onet_title").alias("occupation"), pay)
+    merged = (
+        rows.withColumn("precedence", precedence)
+        .groupBy(*OPENING)
+        .agg(
+            F.max_by(kept, "precedence").alias("kept"),
+            F.min("fetched_at").cast("date").alias("first_seen"),
+            F.max("fetched_at").cast("date").alias("last_seen"),
+            F.count_distinct("job_url").alias("links"),
+            *(F.sort_array(F.collect_set(f"names.{column}")).alias(column) for column in skill_columns),
+        )
     )
-    merged = lines.groupBy(*OPENING).agg(
-        F.max_by(kept, "precedence").alias("kept"),
-        F.min("fetched_at").cast("date").alias("first_seen"),
-        F.max("fetched_at").cast("date").alias("last_seen"),
-        F.count_distinct("job_url").alias("links"),
-        F.sort_array(F.collect_set("names.hard")).alias("hard_skills"),
-        F.sort_array(F.collect_set("names.soft")).alias("soft_skills"),
-    )
-    terms = ("employment_type", "job_flexibility", "occupation", "pay")
-    history = ("first_seen", "last_seen", "links", "hard_skills", "soft_skills")
-    return merged.select("kept.row_id", *OPENING, *(f"kept.{name}" for name in terms), *history)
+    terms = (f"kept.{name}" for name in ("employment_type", "job_flexibility", "occupation", "pay"))
+    return merged.select("kept.row_id", *OPENING, *terms, "first_seen", "last_seen", "links", *skill_columns)
 
 
 def skills_of_posting() -> Column:

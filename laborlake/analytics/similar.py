@@ -9,7 +9,8 @@ postings that have a skill in common:
   subset, those with the fewest skills are the most similar to any other. So each subset keeps only a
   shortlist, and the work grows linearly however popular the subset is.
 * Long profiles have too many subsets. They are compared with the profiles that share two of their
-  rarest skills, which every similar profile does.
+  rarest skills, which every similar profile does. A bitmap test inside that join (Sandes, Teodoro
+  and Melo, 2020) discards nearly all dissimilar ones before they become rows.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from laborlake.operators.graph import both_directions
 from laborlake.operators.joins import look_up
 from laborlake.operators.ranking import top_per_key
-from laborlake.sources.scratch import checkpointed
+from laborlake.sources.scratch import checkpointed, written
 
 MIN_SKILLS = 3
 LONGEST_SHORT_PROFILE = 8
@@ -60,25 +61,40 @@ def _among_short(profiles: DataFrame, partners: DataFrame, longest: int, limit:
     return similar.groupBy("profile", *_PARTNER).agg(F.max("similarity").alias("similarity"))
 
 
-def _with_long(profiles: DataFrame, partners: DataFrame, longest: int) -> DataFrame:
-    listings = profiles.where(2 * F.col("size") > longest).select("profile", "country", "size", F.explode("hard_skills").alias("skill"))
+def _parity_bits(half: int) -> Column:
+    """64 bits, of which each skill flips at most one. Two profiles differ in at least as many skills as bits."""
+    skill_hash = "xxhash64(skill)"
+    return F.bit_xor(F.expr(f"IF(getbit({skill_hash}, 6) = {half}, shiftleft(1L, int({skill_hash} & 63)), 0L)"))
+
+
+def _rare_pairs(profiles: DataFrame, longest: int) -> DataFrame:
+    """The pairs of a profile's skills that can be the two rarest it shares with a similar one, if either is long."""
+    listings = profiles.where(2 * F.col("size") > longest).withColumn("skill", F.explode("hard_skills"))
     rarest_first = (
-        look_up(listings, listings.groupBy("skill").count(), ["skill"])
+        look_up(listings, written(listings.groupBy("skill").count()), ["skill"])
         .groupBy("profile", "country", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "skill")))["skill"].alias("skills"))
+        .agg(
+            F.sort_array(F.collect_list(F.struct("count", "skill")))["skill"].alias("skills"),
+            F.struct(_parity_bits(0).alias("low"), _parity_bits(1).alias("high")).alias("bits"),
+        )
     )
-    # Two similar profiles share a third of the sum of their sizes, and one of them is long here.
+    # Two similar profiles share at least a third of the sum of their sizes.
     smallest_partner = F.when(F.col("size") > longest, F.col("size") / 2).otherwise(longest + 1)
     reach = (F.col("size") - F.ceil((F.col("size") + smallest_partner) / 3) + 2).cast("int")
-    firsts = rarest_first.select("*", F.posexplode(F.slice("skills", 1, reach - 1)).alias("position", "first"))
-    seconds = F.slice("skills", F.col("position") + 2, reach - F.col("position") - 1)
-    signed = firsts.select("profile", "size", "country", "first", F.explode(seconds).alias("second"))
+    firsts = rarest_first.select("*", F.posexplode_outer(F.slice("skills", 1, reach - 1)).alias("position", "first"))
+    pairs = firsts.withColumn("second", F.explode(F.slice("skills", F.col("position") + 2, reach - F.col("position") - 1)))
+    return pairs.select("profile", "size", "bits", "country", F.xxhash64("first", "second").alias("pair"))
 
-    others = signed.withColumnsRenamed({"profile": "other", "size": "partner_size"})
+
+def _with_long(profiles: DataFrame, partners: DataFrame, longest: int) -> DataFrame:
+    signed = checkpointed(_rare_pairs(profiles, longest))
+    others = signed.withColumnsRenamed({"profile": "other", "size": "partner_size", "bits": "other_bits"})
+    differing = sum(F.bit_count(F.col("bits")[half].bitwiseXOR(F.col("other_bits")[half])) for half in ("low", "high"))
+    size, partner_size = F.col("size"), F.col("partner_size")
     candidates = (
-        signed.where(F.col("size") > longest)
-        .join(others, ["country", "first", "second"])
-        .where(F.col("size").between(F.col("partner_size"), 2 * F.col("partner_size")))
+        signed.where(size > longest)
+        .join(others, ["pair", "country"])
+        .where(size.between(partner_size, 2 * partner_size) & (3 * differing <= size + partner_size))
         .select("profile", "size", "other", "partner_size")
         .distinct()
     )

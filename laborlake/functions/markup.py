@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType
 
 from laborlake.functions import markup_scan, text
+from laborlake.functions.arrays import with_value
 from laborlake.functions.markup_scan import scan
 from laborlake.schemas import layout
 
@@ -80,5 +81,6 @@ def line_text(pieces: Column | str) -> Column:
 
 def clean_description(html: Column | str) -> Column:
     """Text that may hold HTML as tidy plain text with its line breaks. Never null."""
-    repaired = text.replace_in_order(line_text(text_pieces(html)), text.PUNCTUATION_REPAIRS)
+    plain = line_text(text_pieces(html))
+    repaired = with_value(plain, lambda lines: text.replace_in_order(lines, text.PUNCTUATION_REPAIRS))
     return text.normalize_whitespace(text.normalize_unicode(repaired))

@@ -6,28 +6,30 @@ It only finds where text and elements lie. What they mean is decided by Spark ex
 from __future__ import annotations
 
 import re
-from collections import Counter
-from collections.abc import Container
+from collections.abc import Collection
 from html import unescape
 from html.entities import html5
 
 # Elements that never have content.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
-# Every repetition is possessive and every branch may end with the page, so a scan takes linear time.
-_TAG_BODY = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
-_MARKUP = re.compile(
-    rf"""<(?:
-        (script|style)(?=[\s/>])({_TAG_BODY})>(.*?)(?:</\1\s*+>|\Z)
-      | (/?)([a-z][^\s/>]*+)({_TAG_BODY})(?:>|(\Z))
-      | !--.*?(?:-->|\Z)
-      | [!?/][^>]*+(?:>|(\Z))
+# A run of text and the markup after it. Every repetition is possessive and every branch may end with
+# the page, so a scan takes linear time.
+_TAG_BODY = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+')?+[^>=]*+)*+"""
+_STEP = re.compile(
+    rf"""
+    ( [^<]*+ (?: <(?![a-z!?/]) [^<]*+ )*+ )
+    (?: <(script|style)(?=[\s/>])({_TAG_BODY})> (.*?) (?:</\2\s*+>|\Z)
+      | <(/?)([a-z][^\s/>]*+)({_TAG_BODY})>
+      | <!--.*?(?:-->|\Z)
+      | <[!?/][^>]*+>
+      | (.*+)
     )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""", re.ASCII)
 _REFERENCE = re.compile(r"&(#\w++;?|\w++[;=]?)", re.ASCII)
-_SELF_CLOSED_ENDS = ("/", " /", '"/', "'/")
+_SELF_CLOSED_ENDS = frozenset({"/", " /", '"/', "'/"})
 
 
 def _decode_reference(found: re.Match[str]) -> str:
@@ -44,7 +46,14 @@ def _element(tag: str, tag_body: str, first_piece: int) -> dict:
     return element
 
 
-def scan(html: str, wanted_tags: Container[str] = ()) -> tuple[list[str], list[dict]]:
+def _offer_href(ancestors: list[dict], href: str) -> None:
+    for ancestor in reversed(ancestors):
+        if "inner_href" in ancestor:
+            return
+        ancestor["inner_href"] = href
+
+
+def scan(html: str, wanted_tags: Collection[str] = ()) -> tuple[list[str], list[dict]]:
     """A page's decoded runs of text, and its wanted elements in the order of their start tags.
 
     An element's text is ``pieces[first_piece:end_piece]``. It ends at its own end tag, at that of an
@@ -55,35 +64,27 @@ def scan(html: str, wanted_tags: Container[str] = ()) -> tuple[list[str], list[d
     pieces: list[str] = []
     elements: list[dict] = []
     open_tags: list[str] = []
-    open_counts: Counter[str] = Counter()
+    open_counts: dict[str, int] = {}
     open_elements: list[dict] = []
-    position = 0
-    for found in _MARKUP.finditer(html):
-        raw_tag, raw_tag_body, code, closing, tag, tag_body, cut_tag, cut_declaration = found.groups()
-        if cut_tag is not None or cut_declaration is not None:
-            break
-        start, end = found.span()
-        if start > position:
-            pieces.append(unescape(html[position:start]))
-        position = end
-
-        if raw_tag:
-            if raw_tag.lower() in wanted_tags:
-                element = _element(raw_tag.lower(), raw_tag_body, len(pieces))
-                elements.append(element | {"code": code} if "type" in element else element)
-        elif closing:
-            tag, closed = tag.lower(), None
+    for text, raw_tag, raw_tag_body, code, closing, tag, tag_body, unfinished in _STEP.findall(html):
+        if text or unfinished:
+            pieces.append(unescape(text + unfinished))
+        if not wanted_tags:
+            continue
+
+        tag = tag.lower()
+        if closing:
+            closed = None
             while closed != tag and open_counts.get(tag):
                 closed = open_tags.pop()
                 open_counts[closed] -= 1
                 if closed in wanted_tags:
                     open_elements.pop()["end_piece"] = len(pieces)
         elif tag:
-            tag = tag.lower()
             has_content = tag not in _VOID_TAGS and tag_body[-2:] not in _SELF_CLOSED_ENDS
             if has_content:
                 open_tags.append(tag)
-                open_counts[tag] += 1
+                open_counts[tag] = open_counts.get(tag, 0) + 1
             if tag in wanted_tags:
                 element = _element(tag, tag_body, len(pieces))
                 elements.append(element)
@@ -91,16 +92,10 @@ def scan(html: str, wanted_tags: Container[str] = ()) -> tuple[list[str], list[d
                     _offer_href(open_elements, element["href"])
                 if has_content:
                     open_elements.append(element)
+        elif raw_tag.lower() in wanted_tags:
+            element = _element(raw_tag.lower(), raw_tag_body, len(pieces))
+            elements.append(element | {"code": code} if "type" in element else element)
 
-    if position < len(html):
-        pieces.append(unescape(html[position:]))
     for element in open_elements:
         element["end_piece"] = len(pieces)
     return pieces, elements
-
-
-def _offer_href(ancestors: list[dict], href: str) -> None:
-    for ancestor in reversed(ancestors):
-        if "inner_href" in ancestor:
-            return
-        ancestor["inner_href"] = href

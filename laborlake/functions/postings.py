@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from laborlake.functions.text import SPACE_SEPARATORS, null_if_empty, trim_spaces
+from laborlake.functions.text import null_if_empty, trim_spaces
 
 PLACE = ("city", "governorate", "country")
 # What identifies an opening, however often and under whichever links it is posted.
 OPENING = ("job_title", "company_name", *PLACE)
 
-_LISTED_NAME = f"[^,{SPACE_SEPARATORS}](?:[^,]*[^,{SPACE_SEPARATORS}])?"
+_LISTED_NAME = r"[^,\p{Zs}](?:[^,]*[^,\p{Zs}])?"
 
 
 def split_location(location: Column | str) -> dict[str, Column]:

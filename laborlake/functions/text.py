@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -45,16 +46,33 @@ def trim_spaces(text: Column | str) -> Column:
     return F.btrim(text, F.lit(SPACE_SEPARATORS))
 
 
+def trim_long_text(name: str) -> Column:
+    """:func:`trim_spaces` for a column of long texts, which it walks through only if an end isn't ASCII."""
+    plain = F.trim(name)
+    may_be_padded = (plain >= "\x80") | (F.substring(plain.cast("binary"), -1, 1) >= F.lit(b"\x80"))
+    return F.when(may_be_padded, trim_spaces(name)).otherwise(plain)
+
+
+def has_more_than_spaces(text: Column | str) -> Column:
+    """Whether :func:`trim_spaces` would leave anything, found from the text's start alone."""
+    return F.ltrim(text, F.lit(SPACE_SEPARATORS)) != ""
+
+
 def null_if_empty(text: Column | str) -> Column:
     """Turn the empty string into null."""
     return F.nullif(text, F.lit(""))
 
 
 def replace_in_order(text: Column | str, replacements: Replacements) -> Column:
-    """Apply literal replacements one after the other, each to all its occurrences."""
+    """Apply literal replacements one after the other, each to all its occurrences.
+
+    Most texts need none of them, which a single search for their first characters shows.
+    """
+    replaced = text
     for found, replacement in replacements:
-        text = F.replace(text, F.lit(found), F.lit(replacement))
-    return text
+        replaced = F.replace(replaced, F.lit(found), F.lit(replacement))
+    first_characters = re.escape("".join(sorted({found[0] for found, _ in replacements})))
+    return F.coalesce(F.when(F.rlike(text, F.lit(f"[{first_characters}]")), replaced), text)
 
 
 def repair_mojibake(text: Column | str, longest_first: bool = False) -> Column:
@@ -77,8 +95,8 @@ def normalize_unicode(text: Column | str) -> Column:
 
 def normalize_whitespace(text: Column | str) -> Column:
     """One space for each run of spaces and tabs, one empty line for each run of blank lines, ends stripped."""
-    spaced = F.regexp_replace(text, "[ \t]{2,}|\t", " ")
-    paragraphs = F.regexp_replace(spaced, f"\n[{_CLEANED_SPACE}]*\n", "\n\n")
+    spaced = F.regexp_replace(F.replace(text, F.lit("\t"), F.lit(" ")), "  +", " ")
+    paragraphs = F.regexp_replace(spaced, r"\n[\p{IsWhite_Space}\x1c-\x1f]*\n", "\n\n")
     return F.btrim(paragraphs, F.lit(_CLEANED_SPACE))
 
 

@@ -5,13 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from laborlake.functions.text import null_if_empty, strip
-
 _SPACE = r"\p{IsWhite_Space}"
 _TOKEN_RUN = r"[\p{L}\p{N}+#]++"
 _TOKEN = rf"{_TOKEN_RUN}(?:\.{_TOKEN_RUN})*+"
-# A break swallows the white space after it, so that no piece between two breaks is blank.
-_SENTENCE_BREAK = rf"{_SPACE}(?<=\n|[.!?]{_SPACE}){_SPACE}*+"
+_SENTENCE = r"(?U)(?=\S)(?:[^\n.!?]++|[.!?](?!\s))*+[.!?]?"
 
 
 def tokens(text: Column | str) -> Column:
@@ -20,11 +17,11 @@ def tokens(text: Column | str) -> Column:
 
 
 def sentences(text: Column | str) -> Column:
-    """Text cut at newlines and at white space after ``.``, ``!`` or ``?``; null for blank text.
+    """Text cut at newlines and at white space after ``.``, ``!`` or ``?``.
 
     No sentence is blank or starts with white space, but one that ends a line can end with some.
     """
-    return F.split(null_if_empty(strip(text)), _SENTENCE_BREAK)
+    return F.regexp_extract_all(text, F.lit(_SENTENCE), 0)
 
 
 def sorted_words(text: Column | str) -> Column:

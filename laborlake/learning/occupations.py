@@ -7,17 +7,20 @@ a dense model would be huge and almost all zeros, so this one is a sparse table
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laborlake.analytics.market import skills_of_posting
 from laborlake.learning.features import marked, title_stems
+from laborlake.operators.joins import partitioned_by
 from laborlake.sources.scratch import checkpointed, written
 
 # A skill says less about the occupation than a word of the title does.
 _SKILL_WEIGHT = 0.2
-# A term on fewer of an occupation's postings than this is taken for chance or a wrong label.
-_NOISE_SHARE = 0.1
+# A term describes an occupation if this share of its postings has it, and this many times the share of
+# other postings. The rest is chance, wrong labels, and words such as "senior" that fit any occupation.
+_MIN_SHARE = 0.2
+_MIN_LIFT = 3
 # Imagined postings without any term, which damp the shares of occupations that were seen only a few times.
 _PRIOR_POSTINGS = 2
 # The term that every posting has.
@@ -38,9 +41,15 @@ def fit_occupation_weights(postings: DataFrame) -> DataFrame:
     sizes = counts.where(F.col("term") == _ANY).select("occupation", F.col("count").alias("postings"))
 
     importance = F.when(F.col("term").startswith("skill:"), _SKILL_WEIGHT).otherwise(1.0)
-    weight = F.floor(1e6 * importance * F.col("count") / (F.col("postings") + _PRIOR_POSTINGS)).alias("weight")
-    telling = (F.col("term") != _ANY) & (F.col("count") >= _NOISE_SHARE * F.col("postings"))
-    weights = counts.join(sizes, "occupation").where(telling).select("term", "occupation", weight)
+    share = F.col("count") / (F.col("postings") + _PRIOR_POSTINGS)
+    elsewhere = F.sum("count").over(Window.partitionBy("term")) - F.col("count")
+    weights = (
+        counts.where(F.col("term") != _ANY)
+        .withColumn("share_elsewhere", elsewhere / sizes.agg(F.sum("postings")).scalar())
+        .join(sizes, "occupation")
+        .where(share >= F.greatest(F.lit(_MIN_SHARE), _MIN_LIFT * F.col("share_elsewhere")))
+        .select("term", "occupation", F.floor(1e6 * importance * share).alias("weight"))
+    )
     # A posting of which no term is known gets the most common occupation.
     commonest = F.min_by("occupation", F.struct(-F.col("postings"), "occupation"))
     return written(weights.union(sizes.agg(F.lit(_ANY), commonest, F.lit(0))))
@@ -50,7 +59,7 @@ def predict_occupations(postings: DataFrame, weights: DataFrame, *carried: str)
     """Each posting's ``row_id``, its ``carried`` columns and its ``predicted_occupation``."""
     posting = ["row_id", *carried]
     # Partitioned first, so that the many pairs of posting and occupation are summed where they arise.
-    terms = postings.repartition("row_id").select(*posting, F.explode(_terms()).alias("term"))
+    terms = partitioned_by(postings, "row_id").select(*posting, F.explode(_terms()).alias("term"))
     votes = terms.join(weights.withColumnRenamed("occupation", "candidate"), "term")
     scores = votes.groupBy(*posting, "candidate").agg(F.sum("weight").alias("score"))
     winner = F.min_by("candidate", F.struct(-F.col("score"), "candidate"))

@@ -8,8 +8,6 @@ number of partitions, and all later steps work on tables the size of the vocabul
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,6 +15,7 @@ from pyspark.sql import functions as F
 
 from laborlake.functions.tokens import sentences, tokens
 from laborlake.operators.graph import both_directions
+from laborlake.operators.joins import look_up
 from laborlake.operators.sentences import TRIGGER_SIMILARITY, TRIGGER_WORDS, VECTOR_SIZE, nearest_triggers
 from laborlake.sources.scratch import checkpointed, written
 
@@ -48,36 +47,29 @@ def _associations(counts: DataFrame, vocabulary: DataFrame) -> DataFrame:
     )
 
 
+def _weighted_sums(rows: DataFrame, key: str) -> DataFrame:
+    """Per key, the sum of ``strength`` times ``vector``."""
+    sums = ", ".join(f"sum(strength * vector[{axis}])" for axis in range(VECTOR_SIZE))
+    return rows.groupBy(key).agg(F.expr(f"array({sums})").alias("vector"))
+
+
 def _multiplied(associations: DataFrame, vectors: DataFrame) -> DataFrame:
     """Each word's sum of its neighbours' vectors, weighted by the strength of their association."""
-    sums = ", ".join(f"sum(strength * vector[{axis}])" for axis in range(VECTOR_SIZE))
-    weighted = associations.join(vectors.toDF("neighbour", "vector"), "neighbour")
-    return written(weighted.groupBy("token").agg(F.expr(f"array({sums})").alias("vector")))
+    return written(_weighted_sums(look_up(associations, vectors.toDF("neighbour", "vector"), ["neighbour"], "inner"), "token"))
 
 
 def _rescaled(vectors: DataFrame, power: float) -> DataFrame:
     """The vectors along their principal directions, each direction multiplied by its variance to a power."""
-
-    def as_matrix(column: pa.Array) -> np.ndarray:
-        return column.flatten().to_numpy().reshape(-1, VECTOR_SIZE)
-
-    def products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for matrix in (as_matrix(batch["vector"]) for batch in batches):
-            yield pa.record_batch({"cell": np.arange(VECTOR_SIZE**2), "product": (matrix.T @ matrix).ravel()})
-
+    entries = vectors.select("*", F.posexplode("vector").alias("axis", "strength"))
     gram = np.zeros((VECTOR_SIZE, VECTOR_SIZE))
-    cells = vectors.select("vector").mapInArrow(products, "cell bigint, product double").groupBy("cell").sum("product")
-    for cell, product in cells.collect():
-        gram.flat[cell] = product
+    for axis, products in _weighted_sums(entries, "axis").collect():
+        gram[axis] = products
     variances, directions = np.linalg.eigh(gram)
     real = variances > variances.max() * _NEGLIGIBLE_VARIANCE
     # An eigenvector's sign is arbitrary. Fixing it makes the vectors repeatable.
     transform = directions * np.copysign(np.where(real, variances, 1) ** power * real, directions.sum(axis=0))
-
-    def transformed(column: pa.Array) -> pa.Array:
-        return pa.array(list(as_matrix(column) @ transform), pa.list_(pa.float64()))
-
-    return vectors.withColumn("vector", F.arrow_udf(transformed, "array<double>")("vector"))
+    by_axis = vectors.sparkSession.createDataFrame(pa.table({"axis": range(VECTOR_SIZE), "vector": list(transform)}))
+    return _weighted_sums(entries.drop("vector").join(by_axis, "axis"), "token")
 
 
 def learn_word_vectors(postings: DataFrame, window: int = 2, min_occurrences: int = 5, refinements: int = 2) -> DataFrame:

@@ -33,14 +33,15 @@ def _once_per_fetch(rows: DataFrame, *columns: Column | str) -> DataFrame:
 
 def _with_header(outlined: DataFrame, site: Site) -> DataFrame:
     pieces, elements, link = F.col("pieces"), F.col("elements"), F.col("company_link")
-    return outlined.withColumn("company_link", page_fields.company_link(elements, site)).withColumns(
+    fields = outlined.withColumn("company_link", page_fields.company_link(elements, site)).withColumns(
         {
-            "job_title": clean_text(page_fields.title_text(pieces, elements, site)),
-            "company": clean_text(markup.tight_text(markup.element_pieces(pieces, link))),
+            "job_title": page_fields.title_text(pieces, elements, site),
+            "company": markup.tight_text(markup.element_pieces(pieces, link)),
             "company_url": page_fields.absolute_url(link["href"], site),
             "location": page_fields.location_text(pieces, elements, site),
         }
     )
+    return fields.withColumns({name: clean_text(name) for name in ("job_title", "company")})
 
 
 def _with_description(outlined: DataFrame, site: Site) -> DataFrame:

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laborlake.operators.joins import look_up
+from laborlake.operators.joins import look_up, partitioned_by
 from laborlake.sources.scratch import checkpointed, written
 
-# PageRank steps that run as one plan before the state is saved and tested.
+# Steps that run as one plan before the state is saved and tested.
 _STEPS_PER_CHECKPOINT = 8
+_ONE_STEP = 1 << 32
 
 
 def both_directions(edges: DataFrame, first: str, second: str, *carried: str) -> DataFrame:
@@ -54,20 +55,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
-    """For each ``source`` and other ``target`` it reaches, the fewest ``steps`` and their least ``cost``.
+    """For each ``source`` and other ``target`` it reaches, the fewest ``steps`` and their least integer ``cost``.
 
-    A breadth-first search from all nodes at once, in which only the newest paths are extended.
+    A breadth-first search from all nodes at once, in which only the newest paths are extended. Paths
+    stay partitioned by their source, so while the edges are small enough to broadcast a step needs no shuffle.
     """
-    onward = written(edges.where(F.col("source") != F.col("target")).select("source", "target", "cost"))
-    paths, steps = onward.withColumn("steps", F.lit(1)), 1
-    while not (newest := paths.where(F.col("steps") == steps)).isEmpty():
-        longer = newest.join(onward.toDF("target", "next", "next_cost"), "target").selectExpr(
-            "source", "next AS target", "cost + next_cost AS cost", "steps + 1 AS steps"
-        )
-        routes = paths.unionByName(longer.where(F.col("source") != F.col("target"))).groupBy("source", "target")
-        paths = checkpointed(routes.agg(F.min(F.struct("steps", "cost")).alias("best")).select("source", "target", "best.*"))
-        steps += 1
-    return paths
+    # Steps and cost share one number, steps in the upper half, so that the least number is the best path.
+    moves = edges.select("source", "target", (F.col("cost") + _ONE_STEP).alias("length"))
+    stays = edges.select("source", F.col("source").alias("target"), F.lit(0).alias("length")).distinct()
+    paths = written(moves.union(stays))
+    onward = paths.toDF("via", "next", "further")
+
+    def is_newest(steps: int) -> Column:
+        return F.col("length") >= steps * _ONE_STEP
+
+    steps = 1
+    while not paths.where(is_newest(steps)).isEmpty():
+        paths = partitioned_by(paths, "source")
+        for _ in range(_STEPS_PER_CHECKPOINT):
+            extended = paths.join(onward, F.when(is_newest(steps), F.col("target")) == F.col("via"), "left")
+            routes = extended.groupBy("source", F.coalesce("next", "target").alias("target"))
+            paths = routes.agg(F.min(F.col("length") + F.zeroifnull("further")).alias("length"))
+            steps += 1
+        paths = checkpointed(paths)
+    parts = {"steps": F.floor(F.col("length") / _ONE_STEP), "cost": F.col("length") % _ONE_STEP}
+    others = paths.where(F.col("source") != F.col("target"))
+    return others.select("source", "target", *(part.cast("int").alias(name) for name, part in parts.items()))
 
 
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:

@@ -7,6 +7,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from laborlake.sources.scratch import checkpointed
+
+
+def partitioned_by(rows: DataFrame, *key: str) -> DataFrame:
+    """Partition rows by an evenly spread key, ahead of work that is far larger than the rows themselves.
+
+    Adaptive execution sizes a shuffle by its bytes and would merge this one into too few tasks. Later
+    joins and groupings by the key reuse the partitioning.
+    """
+    spark = rows.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *key)
+
 
 def look_up(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a table with few rows per key, in a form in which Spark can split a hot key.
@@ -35,7 +48,7 @@ def as_of_join(
     """
     nearest, direction = (F.min, F.desc) if forward else (F.max, F.asc)
     clock_hour = F.unix_date(F.col(time).cast("date")) * 24 + F.hour(time)
-    moments = (
+    moments = checkpointed(
         rows.select(*key, time, F.lit(True).alias("_asked"))
         .unionByName(events.select(*key, time, event), allowMissingColumns=True)
         .dropna(subset=[*key, time])

@@ -115,13 +115,10 @@ def partial_matches(records: DataFrame, lookups: SkillLookups) -> DataFrame:
     return hits.groupBy(*SENTENCE, "skill_id").agg(F.max("score").alias("score"), F.max("is_full").alias("is_full"))
 
 
-def names_in_context(description: Column | str) -> Column:
-    """The one-letter skill names whose context a description gives."""
-    found = []
-    for name, phrases in CONTEXT_PHRASES.items():
-        pattern = "|".join(rf"\Q{phrase}\E" for phrase in phrases)
-        found.append(F.when(F.lower(description).rlike(pattern), name).otherwise(""))
-    return F.array(*found)
+def names_in_context(lowered_description: Column) -> Column:
+    """The one-letter skill names whose context a lower-case description gives."""
+    cues = [(name, phrase) for name, phrases in CONTEXT_PHRASES.items() for phrase in phrases]
+    return F.array_remove(F.array(*(F.when(lowered_description.contains(cue), name).otherwise("") for name, cue in cues)), "")
 
 
 def noise_verdict(skill_name: Column, skill_type: Column, in_context: Column) -> Column:
@@ -139,7 +136,8 @@ def noise_verdict(skill_name: Column, skill_type: Column, in_context: Column) ->
 
 def judged_skills(records: DataFrame, lookups: SkillLookups) -> DataFrame:
     """Each skill matched in a record, whole or in part, with its noise ``verdict``."""
-    marked = records.withColumn("in_context", names_in_context("job_description"))
+    lowered = records.withColumn("lowered", F.lower("job_description"))
+    marked = lowered.withColumn("in_context", names_in_context(F.col("lowered")))
     matched = _phrase_hits(marked, lookups, "in_context").select("record_id", *_SKILL, "in_context").distinct()
     verdict = noise_verdict(F.col("skill_name"), F.col("skill_type"), F.col("in_context"))
     return matched.select("record_id", *_SKILL, verdict.alias("verdict"))

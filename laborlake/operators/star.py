@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from laborlake.functions import postings
 from laborlake.functions.postings import OPENING, PLACE
-from laborlake.functions.text import trim_spaces
+from laborlake.functions.text import has_more_than_spaces, trim_long_text, trim_spaces
 from laborlake.operators.ranking import first_per_key
 from laborlake.schemas import SALARY_COLUMNS, SKILL_COLUMNS
 
@@ -32,8 +32,7 @@ FACT_COLUMNS = (
 
 def stage_postings(raw: DataFrame, build_date: datetime.date) -> DataFrame:
     """Raw postings trimmed and renamed, with the location split. Rows without a description are dropped."""
-    description = trim_spaces("job_description")
-    return raw.where(description != "").select(
+    return raw.where(has_more_than_spaces("job_description")).select(
         "row_id",
         "fetched_at",
         trim_spaces("company").alias("company_name"),
@@ -41,7 +40,7 @@ def stage_postings(raw: DataFrame, build_date: datetime.date) -> DataFrame:
         *(piece.alias(name) for name, piece in postings.split_location("location").items()),
         postings.staged_url("job_link").alias("job_url"),
         trim_spaces("job_title").alias("job_title"),
-        description.alias("job_description"),
+        trim_long_text("job_description").alias("job_description"),
         trim_spaces("employment_type").alias("employment_type"),
         postings.stated_flexibility("job_flexibility").alias("job_flexibility"),
         *SALARY_COLUMNS,

@@ -19,6 +19,7 @@ from laborlake.functions.histograms import to_hundredths
 from laborlake.functions.text import null_if_empty
 from laborlake.functions.title_similarity import best_matches, letter_masks, similarity
 from laborlake.functions.tokens import sorted_words
+from laborlake.operators.joins import partitioned_by
 from laborlake.schemas import layout
 from laborlake.sources.scratch import checkpointed
 
@@ -64,7 +65,7 @@ def _search_broadcast(titles: DataFrame, occupations: list[Row]) -> DataFrame:
         return pa.StructArray.from_arrays(columns, _MATCH.names)
 
     best = F.arrow_udf(nearest_occupation, _MATCH).asNondeterministic()("words")
-    return titles.withColumn("best", best).select("job_title", "best.*")
+    return partitioned_by(titles, "words").withColumn("best", best).select("job_title", "best.*")
 
 
 def _search_tiled(titles: DataFrame, occupations: DataFrame, occupations_per_task: int) -> DataFrame:
@@ -93,9 +94,9 @@ def _search_tiled(titles: DataFrame, occupations: DataFrame, occupations_per_tas
 
 
 def _search(titles: DataFrame, occupations: DataFrame, occupations_per_task: int) -> DataFrame:
-    sample = occupations.take(occupations_per_task + 1)
-    if len(sample) <= occupations_per_task:
-        return _search_broadcast(titles, sample)
+    rows = occupations.take(occupations_per_task + 1)
+    if len(rows) <= occupations_per_task:
+        return _search_broadcast(titles, rows)
     return _search_tiled(titles, occupations, occupations_per_task)
 
 
@@ -148,7 +149,8 @@ def match_titles_approximately(postings: DataFrame, taxonomy: DataFrame, convinc
         .agg(F.min("rarity")["stem"].alias("stem"))
     )
 
-    probes = titles.withColumn("stems", _stems("words")).withColumn("stem", F.explode_outer("stems"))
+    probes = partitioned_by(titles, "job_title").withColumn("stems", _stems("words"))
+    probes = probes.withColumn("stem", F.explode_outer("stems"))
     pairs = probes.join(index, "stem").where(F.size(F.array_except("needed", "stems")) == 0)
     scored = pairs.withColumn("score", _pair_scores("words", "occupation_words"))
     likely = _best_per_title(scored.withColumnRenamed("title", "mapped_onet_title"))

@@ -7,10 +7,10 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from laborlake.operators.joins import partitioned_by
 from laborlake.operators.upsert import newest_per_link
 from laborlake.plans.lookups import Lookups
 from laborlake.plans.raw_table import load_batches
-from laborlake.session import concurrently
 from laborlake.sources.scratch import written
 
 
@@ -21,8 +21,8 @@ def enrich_records(records: DataFrame, lookups: Lookups, raw_table: str) -> list
     """
 
     def prepare(waiting: DataFrame) -> DataFrame:
-        steps = [lambda: written(lookups.add_skills(waiting)), lambda: lookups.prices]
-        english, _ = concurrently(records.sparkSession, steps)
+        lookups.prepare()
+        english = written(lookups.add_skills(waiting))
         return lookups.add_salaries(english).withColumnRenamed("record_id", "row_id")
 
     return load_batches(records, raw_table, prepare)
@@ -35,7 +35,7 @@ def enrich_scraped(scraped: DataFrame, lookups: Lookups, raw_table: str, batch_d
     """
 
     def prepare(waiting: DataFrame) -> DataFrame:
-        english = lookups.add_skills(waiting.repartition("record_id")).withColumnRenamed("record_id", "row_id")
+        english = lookups.add_skills(partitioned_by(waiting, "record_id")).withColumnRenamed("record_id", "row_id")
         return written(newest_per_link(english, ["fetched_at", "row_id"]))
 
     dated = scraped.withColumn("batch_date", F.lit(batch_date.isoformat()).cast("date"))

@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from laborlake.operators import salaries, skills
+from laborlake.session import concurrently
 from laborlake.sources.landed import read_table
 from laborlake.sources.scratch import written
 
@@ -32,6 +33,10 @@ class Lookups:
         """The cue words and the phrase index."""
         return skills.SkillLookups.prepare(*map(self._read, ("skill_dictionary", "word_vectors", "word_lists")))
 
+    def prepare(self) -> None:
+        """Prepare everything now and side by side, for a job that adds both salaries and skills."""
+        concurrently(self._spark, [lambda: self.prices, lambda: self.skills])
+
     def add_salaries(self, postings: DataFrame) -> DataFrame:
         """Postings with the salary columns of their matched occupation."""
         return salaries.with_salaries(postings, self._read("occupation_titles"), self.prices)

@@ -12,8 +12,8 @@ from laborlake.sources.dataset import publish_table
 from laborlake.sources.scratch import new_folder
 
 
-def _postings(spark: SparkSession, folder: str) -> DataFrame:
-    return market.market_postings(stg_job_postings(spark, folder))
+def _postings(spark: SparkSession, folder: str, with_skills: bool = True) -> DataFrame:
+    return market.market_postings(stg_job_postings(spark, folder), with_skills)
 
 
 def market_postings(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -33,18 +33,18 @@ def skill_demand_weekly(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def emerging_roles(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Occupations ranked by how fast their share of new postings has grown."""
-    return demand.emerging_roles(_postings(spark, sf_dir))
+    return demand.emerging_roles(_postings(spark, sf_dir, with_skills=False))
 
 
 def market_dashboard_cube(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Dashboard totals by month, country, employment type and flexibility, published as a table."""
-    totals = demand.dashboard_cube(_postings(spark, sf_dir))
+    totals = demand.dashboard_cube(_postings(spark, sf_dir, with_skills=False))
     return publish_table(new_folder(spark, "dashboard"), "market_dashboard_cube", totals)
 
 
 def salary_ranges(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The range of monthly pay for each occupation in each country."""
-    return pay.salary_ranges(_postings(spark, sf_dir))
+    return pay.salary_ranges(_postings(spark, sf_dir, with_skills=False))
 
 
 def skill_salary_premium(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -74,6 +74,7 @@ def start_page_load(spark: SparkSession, job: StreamJob, lookups: Lookups, site:
             newest = _not_yet_held(newest, held, _FETCH_VERSION, records)
         raw_table.load(table, lookups.add_salaries(checkpointed(newest)), streamed=True)
 
+    lookups.prepare()
     return job.start(postings_as_delivered(job.read(spark, "detail_pages"), site), load)
 
 

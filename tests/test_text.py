@@ -72,7 +72,8 @@ def test_tokens(spark):
 def test_sentences(spark):
     cases = {
         "One, e.g. two!\xa0Three?Four \n\n five.\r\nSix. ": ["One, e.g.", "two!", "Three?Four", "five.", "Six."],
-        " \n ": None,
+        " \n ": [],
+        "a." * 50_000: ["a." * 50_000],
         None: None,
     }
     assert_maps(spark, lambda value: F.transform(tokens.sentences(value), text.strip), cases)
