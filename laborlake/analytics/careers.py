@@ -25,18 +25,20 @@ def core_skills(postings: DataFrame) -> DataFrame:
     """The hard skills that each occupation commonly lists, with their share and their lift over all occupations."""
     # Every posting is also counted under a null skill, which gives the occupations' sizes in the same pass.
     skills = F.array_append("hard_skills", F.lit(None).cast("string"))
-    listings = postings.where(F.col("occupation").isNotNull()).select("occupation", F.explode(skills).alias("skill_name"))
+    listings = postings.dropna(subset=["occupation"]).select("occupation", F.explode(skills).alias("skill_name"))
     counts = checkpointed(listings.groupBy("occupation", "skill_name").agg(F.count("*").alias("skill_postings")))
     sizes = counts.where(F.col("skill_name").isNull()).selectExpr("occupation", "skill_postings AS occupation_postings")
 
     listed, size = F.col("skill_postings"), F.col("occupation_postings")
+    is_core = (listed >= MIN_SKILL_POSTINGS) & (listed * CORE_SKILL_ONE_IN >= size)
     overall_share = F.col("everywhere") / sizes.agg(F.sum(size)).scalar()
     return (
         counts.dropna()
         .withColumn("everywhere", F.sum(listed).over(Window.partitionBy("skill_name")))
         .join(sizes, "occupation")
-        .where((size >= MIN_OCCUPATION_POSTINGS) & (listed >= MIN_SKILL_POSTINGS) & (listed * CORE_SKILL_ONE_IN >= size))
-        .select("occupation", "skill_name", size, listed, (listed / size).alias("share"), (listed / size / overall_share).alias("lift"))
+        .where((size >= MIN_OCCUPATION_POSTINGS) & is_core)
+        .withColumn("share", listed / size)
+        .select("occupation", "skill_name", size, listed, "share", (F.col("share") / overall_share).alias("lift"))
     )
 
 

@@ -57,7 +57,9 @@ def weekly_skill_demand(postings: DataFrame) -> DataFrame:
     )
 
 
-def emerging_roles(postings: DataFrame, recent_days: int = 28, earlier_days: int = 84, min_postings: int = 3) -> DataFrame:
+def emerging_roles(
+    postings: DataFrame, recent_days: int = 28, earlier_days: int = 84, min_postings: int = 3
+) -> DataFrame:
     """Occupations ranked by how much their share of new postings has grown from one period to the next."""
     known = postings.where(F.col("occupation").isNotNull())
     daily = checkpointed(known.select("occupation", "company_name", "first_seen"))

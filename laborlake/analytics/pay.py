@@ -32,7 +32,9 @@ def skill_premiums(postings: DataFrame, min_postings: int = 5) -> DataFrame:
     # Every posting is also counted under a null skill. The others are that total less the skill's own.
     skills = F.array_append(skills_of_posting(), F.lit(None).cast("string"))
     listings = postings.where(F.col("pay").isNotNull()).select("country", "pay", F.explode(skills).alias("skill_name"))
-    sums = listings.groupBy("country", "skill_name").agg(F.count("*").alias("postings_with"), F.sum("pay").alias("paid"))
+    sums = listings.groupBy("country", "skill_name").agg(
+        F.count("*").alias("postings_with"), F.sum("pay").alias("paid")
+    )
     whole = F.max(F.when(F.col("skill_name").isNull(), F.struct("postings_with", "paid")))
     return (
         sums.withColumn("whole", whole.over(Window.partitionBy("country")))

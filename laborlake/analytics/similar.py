@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laborlake.operators.graph import both_directions
-from laborlake.operators.joins import look_up
+from laborlake.operators.joins import broadcast_if_small, look_up, partitioned_by
 from laborlake.operators.ranking import top_per_key
 from laborlake.sources.scratch import checkpointed, written
 
@@ -55,7 +55,7 @@ def _jaccard(shared: Column) -> Column:
 def _among_short(profiles: DataFrame, partners: DataFrame, longest: int, limit: int) -> DataFrame:
     offers = _subsets(partners, longest).select(*_SUBSET, *_PARTNER, F.col("size").alias("partner_size"))
     asks = _subsets(profiles, longest).select(*_SUBSET, "profile", "size", "shared")
-    met = asks.join(_shortlist(offers, _SUBSET, ["partner_size"], limit), _SUBSET)
+    met = asks.join(_shortlist(offers, _SUBSET, ["partner_size"], limit).hint("merge"), _SUBSET)
     # A partner on the shortlist of a subset is also on that of all the skills the two have in common.
     similar = met.withColumn("similarity", _jaccard(F.col("shared"))).where(F.col("similarity") >= 0.5)
     return similar.groupBy("profile", *_PARTNER).agg(F.max("similarity").alias("similarity"))
@@ -71,7 +71,7 @@ def _rare_pairs(profiles: DataFrame, longest: int) -> DataFrame:
     """The pairs of a profile's skills that can be the two rarest it shares with a similar one, if either is long."""
     listings = profiles.where(2 * F.col("size") > longest).withColumn("skill", F.explode("hard_skills"))
     rarest_first = (
-        look_up(listings, written(listings.groupBy("skill").count()), ["skill"])
+        look_up(listings, broadcast_if_small(written(listings.groupBy("skill").count())), ["skill"])
         .groupBy("profile", "country", "size")
         .agg(
             F.sort_array(F.collect_list(F.struct("count", "skill")))["skill"].alias("skills"),
@@ -82,7 +82,8 @@ def _rare_pairs(profiles: DataFrame, longest: int) -> DataFrame:
     smallest_partner = F.when(F.col("size") > longest, F.col("size") / 2).otherwise(longest + 1)
     reach = (F.col("size") - F.ceil((F.col("size") + smallest_partner) / 3) + 2).cast("int")
     firsts = rarest_first.select("*", F.posexplode_outer(F.slice("skills", 1, reach - 1)).alias("position", "first"))
-    pairs = firsts.withColumn("second", F.explode(F.slice("skills", F.col("position") + 2, reach - F.col("position") - 1)))
+    seconds = F.slice("skills", F.col("position") + 2, reach - F.col("position") - 1)
+    pairs = firsts.withColumn("second", F.explode(seconds))
     return pairs.select("profile", "size", "bits", "country", F.xxhash64("first", "second").alias("pair"))
 
 
@@ -93,7 +94,7 @@ def _with_long(profiles: DataFrame, partners: DataFrame, longest: int) -> DataFr
     size, partner_size = F.col("size"), F.col("partner_size")
     candidates = (
         signed.where(size > longest)
-        .join(others, ["pair", "country"])
+        .join(others.hint("merge"), ["pair", "country"])
         .where(size.between(partner_size, 2 * partner_size) & (3 * differing <= size + partner_size))
         .select("profile", "size", "other", "partner_size")
         .distinct()
@@ -108,16 +109,25 @@ def _with_long(profiles: DataFrame, partners: DataFrame, longest: int) -> DataFr
 
 def similar_postings(postings: DataFrame, limit: int = 5, longest_short: int = LONGEST_SHORT_PROFILE) -> DataFrame:
     """Each posting's ``limit`` most similar postings. ``longest_short`` affects only the speed."""
-    profile = F.unhex(F.md5(F.concat_ws(",", "country", "hard_skills"))).alias("profile")
-    described = postings.select("row_id", "company_name", "country", "hard_skills", F.size("hard_skills").alias("size"), profile)
-    members = checkpointed(described.where(F.col("size") >= MIN_SKILLS))
-    offered = members.withColumnsRenamed(dict(zip(("row_id", "company_name"), _PARTNER)))
-    partners = checkpointed(_shortlist(offered, ["profile"], [], limit))
+    profile = F.unhex(F.md5(F.concat_ws(",", "country", "hard_skills")))
+    members = checkpointed(
+        postings.select("row_id", "company_name", "country", "hard_skills")
+        .withColumns({"size": F.size("hard_skills"), "profile": profile})
+        .where(F.col("size") >= MIN_SKILLS)
+    )
+    offered = members.withColumnsRenamed({"row_id": "similar_row_id", "company_name": "partner_company"})
+    partners = checkpointed(partitioned_by(_shortlist(offered, ["profile"], [], limit), "profile"))
     profiles = partners.where(F.col("place") == 1).select("profile", "country", "hard_skills", "size")
 
     found = _among_short(profiles, partners, longest_short, limit).union(_with_long(profiles, partners, longest_short))
-    best = _shortlist(found, ["profile"], [F.desc("similarity")], limit)
-    shortlists = best.groupBy("profile").agg(F.sort_array(F.collect_list(F.struct("place", *_PARTNER, "similarity"))).alias("best"))
+    shortlists = (
+        _shortlist(found, ["profile"], [F.desc("similarity")], limit)
+        .groupBy("profile")
+        .agg(F.sort_array(F.collect_list(F.struct("place", *_PARTNER, "similarity"))).alias("best"))
+    )
     of_others = F.filter("best", lambda partner: partner["partner_company"] != F.col("company_name"))
-    recommended = look_up(members, shortlists, ["profile"], "inner").select("row_id", F.inline(F.slice(of_others, 1, limit)))
-    return recommended.select("row_id", "similar_row_id", "similarity")
+    return (
+        look_up(members, shortlists, ["profile"], "inner")
+        .select("row_id", F.inline(F.slice(of_others, 1, limit)))
+        .select("row_id", "similar_row_id", "similarity")
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from laborlake.analytics.market import skills_of_posting
 from laborlake.operators.graph import both_directions, page_rank
-from laborlake.operators.joins import look_up
+from laborlake.operators.joins import broadcast_if_small, look_up
 from laborlake.sources.scratch import checkpointed, written
 
 MIN_TOGETHER = 5
@@ -24,7 +24,8 @@ def _skill_lists(postings: DataFrame) -> DataFrame:
 
 def _common_skills(lists: DataFrame, min_postings: int) -> DataFrame:
     listings = lists.select(F.explode("skills").alias("skill"), "postings")
-    return listings.groupBy("skill").agg(F.sum("postings").alias("postings")).where(F.col("postings") >= min_postings)
+    counts = listings.groupBy("skill").agg(F.sum("postings").alias("postings"))
+    return broadcast_if_small(written(counts.where(F.col("postings") >= min_postings)))
 
 
 def _narrowed_to(lists: DataFrame, skills: DataFrame) -> DataFrame:
@@ -91,9 +92,11 @@ def skill_bundles(postings: DataFrame, min_postings: int = MIN_TOGETHER, one_in:
     growing, levels = _heads(narrowed, "bundle"), []
     while not levels or not levels[-1].isEmpty():
         grown = _heads(growing, "skill").withColumn("bundle", F.concat_ws(", ", "bundle", "skill")).drop("skill")
-        counts = grown.groupBy("bundle").agg(F.lit(len(levels) + 2).alias("bundle_size"), F.sum("postings").alias("postings"))
+        counts = grown.groupBy("bundle").agg(
+            F.lit(len(levels) + 2).alias("bundle_size"), F.sum("postings").alias("postings")
+        )
         levels.append(written(counts.where(F.col("postings") >= needed)))
-        growing = grown.join(levels[-1], "bundle", "left_semi")
+        growing = grown.join(broadcast_if_small(levels[-1]), "bundle", "left_semi")
     return reduce(DataFrame.union, levels).withColumn("support", F.try_divide("postings", F.lit(all_postings)))
 
 

@@ -76,3 +76,13 @@ def location_id() -> Column:
 def posting_id() -> Column:
     """The key of a staged row's opening; null without a title or an employer."""
     return hashed_key("job_title", "company_name", *filled_place().values())
+
+
+def fact_keys() -> dict[str, Column]:
+    """The four keys by which the fact table names a staged row."""
+    return {
+        "posting_id": posting_id(),
+        "date_id": F.col("posting_date"),
+        "company_id": company_id(),
+        "location_id": location_id(),
+    }

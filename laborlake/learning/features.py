@@ -2,17 +2,24 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The most terms that an MLlib model knows. It bounds what is broadcast to the executors.
 VOCABULARY_SIZE = 1 << 18
 
 
-def term_counts(min_documents: int = 1) -> CountVectorizer:
-    """The stage that turns an array of ``terms`` into ``features``. Terms not seen in training are ignored."""
-    return CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=min_documents)
+def fit_on_terms(examples: DataFrame, *stages: Estimator) -> PipelineModel | None:
+    """Fit stages to the counts of each example's ``terms``; None if there is nothing to learn from.
+
+    The model ignores terms that it has not seen in training.
+    """
+    if examples.where(F.size("terms") > 0).isEmpty():
+        return None
+    counts = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE)
+    return Pipeline(stages=[counts, *stages]).fit(examples)
 
 
 def title_stems(title: Column | str = "job_title") -> Column:

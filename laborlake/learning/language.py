@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laborlake.learning.features import term_counts
+from laborlake.learning.features import fit_on_terms
 from laborlake.sources.scratch import checkpointed
 
 
@@ -19,24 +19,28 @@ def _words_and_endings(text: Column | str) -> Column:
     return F.concat(*(F.regexp_extract_all(F.lower(text), F.lit(pattern), 0) for pattern in patterns))
 
 
-def fit_language_detector(tagged: DataFrame) -> PipelineModel:
+def fit_language_detector(tagged: DataFrame) -> PipelineModel | None:
     """Fit multinomial naive Bayes to the token texts and ``lang`` labels of tagged sentences.
 
     It is fitted by counting, and a few wrong labels barely move it.
     """
     labelled = tagged.where(F.col("lang").isNotNull() & (F.size("tokens") > 0))
-    examples = checkpointed(labelled.select("lang", _words_and_endings(F.array_join("tokens.text", " ")).alias("terms")))
+    terms = _words_and_endings(F.array_join("tokens.text", " ")).alias("terms")
+    examples = checkpointed(labelled.select("lang", terms))
     labels = StringIndexer(inputCol="lang", outputCol="label", stringOrderType="alphabetAsc")
-    return Pipeline(stages=[labels, term_counts(), NaiveBayes(smoothing=0.1)]).fit(examples)
+    return fit_on_terms(examples, labels, NaiveBayes(smoothing=0.1))
 
 
-def detect_languages(records: DataFrame, detector: PipelineModel) -> DataFrame:
+def detect_languages(records: DataFrame, detector: PipelineModel | None) -> DataFrame:
     """Each record's most likely ``lang`` and its ``confidence``; both null if the description has no letter."""
+    if detector is None:
+        return records.selectExpr("record_id", "string(NULL) AS lang", "double(NULL) AS confidence")
     terms = _words_and_endings(F.coalesce("job_description", F.lit(""))).alias("terms")
     scored = detector.transform(records.select("record_id", terms))
+    _, languages, _ = detector.stages
     has_letters = F.size("terms") > 0
     return scored.select(
         "record_id",
-        F.when(has_letters, F.lit(detector.stages[0].labels)[F.col("prediction").cast("int")]).alias("lang"),
+        F.when(has_letters, F.lit(languages.labels)[F.col("prediction").cast("int")]).alias("lang"),
         F.when(has_letters, F.array_max(vector_to_array(F.col("probability")))).alias("confidence"),
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from laborlake.analytics.market import skills_of_posting
 from laborlake.learning.features import marked, title_stems
-from laborlake.operators.joins import partitioned_by
+from laborlake.operators.joins import broadcast_if_small, partitioned_by
 from laborlake.sources.scratch import checkpointed, written
 
 # A skill says less about the occupation than a word of the title does.
@@ -60,7 +60,7 @@ def predict_occupations(postings: DataFrame, weights: DataFrame, *carried: str)
     posting = ["row_id", *carried]
     # Partitioned first, so that the many pairs of posting and occupation are summed where they arise.
     terms = partitioned_by(postings, "row_id").select(*posting, F.explode(_terms()).alias("term"))
-    votes = terms.join(weights.withColumnRenamed("occupation", "candidate"), "term")
+    votes = terms.join(broadcast_if_small(weights.withColumnRenamed("occupation", "candidate")), "term")
     scores = votes.groupBy(*posting, "candidate").agg(F.sum("weight").alias("score"))
     winner = F.min_by("candidate", F.struct(-F.col("score"), "candidate"))
     return scores.groupBy(*posting).agg(winner.alias("predicted_occupation"))

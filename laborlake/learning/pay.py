@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laborlake.analytics.market import skills_of_posting
-from laborlake.learning.features import marked, term_counts, title_stems
+from laborlake.learning.features import fit_on_terms, marked, title_stems
 from laborlake.sources.scratch import checkpointed
 
 # The ridge penalty is worth this many postings on which a term made no difference.
@@ -22,18 +22,23 @@ def _with_terms(postings: DataFrame) -> DataFrame:
     return postings.withColumn("terms", F.concat(title_stems(), marked(skills_of_posting(), "skill"), country))
 
 
-def fit_pay_model(postings: DataFrame) -> PipelineModel:
+def fit_pay_model(postings: DataFrame) -> PipelineModel | None:
     """Fit a ridge regression of the logarithm of ``pay`` on title words, skills and country."""
     priced = _with_terms(postings.where(F.col("pay").isNotNull()))
     examples = checkpointed(priced.select("terms", F.log("pay").alias("label")))
-    count, (low, high) = examples.agg(F.count("*"), F.percentile_approx("label", _TRUSTED_RANGE)).first()
-    trusted = examples.withColumn("label", F.least(F.greatest("label", F.lit(low)), F.lit(high)))
+    count, limits = examples.agg(F.count("*"), F.percentile_approx("label", _TRUSTED_RANGE)).first()
+    if not count:
+        return None
+    low, high = map(F.lit, limits)
+    trusted = examples.withColumn("label", F.least(F.greatest("label", low), high))
     regression = LinearRegression(
         regParam=_PRIOR_POSTINGS / count, standardization=False, solver="l-bfgs", maxIter=30, tol=1e-4
     )
-    return Pipeline(stages=[term_counts(), regression]).fit(trusted)
+    return fit_on_terms(trusted, regression)
 
 
-def predict_pay(postings: DataFrame, model: PipelineModel) -> DataFrame:
-    """Add ``predicted_pay``, which is above 0 even for a posting of which nothing is known."""
+def predict_pay(postings: DataFrame, model: PipelineModel | None) -> DataFrame:
+    """Add ``predicted_pay``, which is above 0 even for a posting of which nothing is known; null without a model."""
+    if model is None:
+        return postings.withColumn("predicted_pay", F.lit(None).cast("double"))
     return model.transform(_with_terms(postings)).select(*postings.columns, F.exp("prediction").alias("predicted_pay"))

@@ -6,39 +6,47 @@ skill, so they needn't fit anywhere, and postings with the same skills are handl
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laborlake.operators.joins import look_up
+from laborlake.operators.joins import broadcast_if_small, look_up
 from laborlake.sources.scratch import checkpointed, written
 
 MIN_SKILLS = 3
 
 
+def _array(expressions: Iterable[str]) -> Column:
+    return F.expr(f"array({', '.join(expressions)})")
+
+
 def _centres(members: DataFrame, segments: int) -> DataFrame:
     """Per ``skill``, its coordinate in the mean vector of each segment; null for a segment without members."""
-    # Every list is also counted under a null skill, which gives the segments' sizes in the same pass.
-    entries = members.withColumn("skill", F.explode(F.array_append("hard_skills", F.lit(None).cast("string"))))
-    mass = F.col("postings") / F.when(F.col("skill").isNull(), 1).otherwise(F.sqrt(F.size("hard_skills")))
-    sums = [F.sum(F.when(F.col("segment") == segment, mass).otherwise(0)) for segment in range(segments)]
-    totals = written(entries.groupBy("skill").agg(F.array(*sums).alias("sums")))
-    sized = totals.dropna().withColumn("sizes", totals.where(F.col("skill").isNull()).select("sums").scalar())
-    return sized.select("skill", F.zip_with("sums", "sizes", F.try_divide).alias("centre"))
+
+    def per_segment(amount: str) -> list[str]:
+        return [f"sum(IF(segment = {segment}, {amount}, 0))" for segment in range(segments)]
+
+    entries = members.withColumn("mass", F.col("postings") / F.sqrt(F.size("hard_skills")))
+    totals = entries.withColumn("skill", F.explode("hard_skills")).groupBy("skill").agg(_array(per_segment("mass")))
+    sized = totals.toDF("skill", "sums").withColumn("sizes", members.agg(_array(per_segment("postings"))).scalar())
+    return written(sized.select("skill", F.zip_with("sums", "sizes", F.try_divide).alias("centre")))
 
 
 def _distances(lists: DataFrame, centres: DataFrame, segments: int) -> DataFrame:
     """Add the array of each list's squared ``distances`` to the centres."""
-    coordinates = [F.col("centre")[segment] for segment in range(segments)]
-    lengths = centres.agg(F.array(*(F.sum(coordinate * coordinate) for coordinate in coordinates)))
-    entries = look_up(lists.withColumn("skill", F.explode("hard_skills")), centres, ["skill"])
-    overlaps = F.array(*(F.zeroifnull(F.sum(coordinate)) for coordinate in coordinates)).alias("overlaps")
-    summed = entries.groupBy(*lists.columns).agg(overlaps).withColumn("lengths", lengths.scalar())
+    lengths = centres.agg(_array(f"sum(pow(centre[{segment}], 2))" for segment in range(segments)))
+    overlaps = _array(f"zeroifnull(sum(centre[{segment}]))" for segment in range(segments))
+    entries = look_up(lists.withColumn("skill", F.explode("hard_skills")), broadcast_if_small(centres), ["skill"])
+    summed = entries.groupBy(*lists.columns).agg(overlaps.alias("overlaps")).withColumn("lengths", lengths.scalar())
     scale = 2 / F.sqrt(F.size("hard_skills"))
     distances = F.zip_with("lengths", "overlaps", lambda length, overlap: 1 + length - scale * overlap)
     return summed.select(*lists.columns, distances.alias("distances"))
 
 
-def segment_postings(postings: DataFrame, segments: int = 12, max_steps: int = 20, min_gain: float = 0.005) -> DataFrame:
+def segment_postings(
+    postings: DataFrame, segments: int = 12, max_steps: int = 20, min_gain: float = 0.005
+) -> DataFrame:
     """Each posting's ``segment``, that segment's size, and its squared ``distance`` to the segment's mean.
 
     The first centres are the means of the postings with each of the most listed skills, which makes
@@ -54,7 +62,8 @@ def segment_postings(postings: DataFrame, segments: int = 12, max_steps: int = 2
 
     cost = float("inf")
     for _ in range(max_steps):
-        measured = _distances(lists, _centres(members, segments), segments).withColumn("least", F.array_min("distances"))
+        measured = _distances(lists, _centres(members, segments), segments)
+        measured = measured.withColumn("least", F.array_min("distances"))
         nearest = (F.array_position("distances", F.col("least")) - 1).cast("int").alias("segment")
         members = checkpointed(measured.select("hard_skills", "postings", nearest, "least"))
         cost_before, cost = cost, members.agg(F.zeroifnull(F.sum(F.col("least") * F.col("postings")))).first()[0]

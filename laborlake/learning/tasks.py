@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laborlake.learning.features import term_counts
+from laborlake.learning.features import fit_on_terms
 from laborlake.sources.scratch import checkpointed
 
 # What makes a task is a verb in the first two places. The third word helps to tell what the second is.
@@ -26,17 +26,20 @@ def _with_terms(sentences: DataFrame) -> DataFrame:
     return sentences.withColumn("terms", F.concat(F.array(*placed, *endings), F.array_compact("words")))
 
 
-def fit_task_recogniser(sentences: DataFrame) -> PipelineModel:
+def fit_task_recogniser(sentences: DataFrame) -> PipelineModel | None:
     """Fit a logistic regression to sentences given as an array of ``words`` and the label ``is_task``."""
     examples = checkpointed(_with_terms(sentences).select("terms", F.col("is_task").cast("double").alias("label")))
     regression = LogisticRegression(regParam=1e-4, standardization=False, maxIter=30, tol=1e-4)
-    return Pipeline(stages=[term_counts(), regression]).fit(examples)
+    return fit_on_terms(examples, regression)
 
 
-def recognise_tasks(sentences: DataFrame, recogniser: PipelineModel) -> DataFrame:
+def recognise_tasks(sentences: DataFrame, recogniser: PipelineModel | None) -> DataFrame:
     """Add the ``probability`` that a sentence's ``words`` describe a task, and whether that is ``predicted``."""
-    probability = vector_to_array(F.col("probability"))[1].alias("probability")
-    scored = recogniser.transform(_with_terms(sentences)).select(*sentences.columns, probability)
+    if recogniser is None:
+        scored = sentences.withColumn("probability", F.lit(0.0))
+    else:
+        probability = vector_to_array(F.col("probability"))[1].alias("probability")
+        scored = recogniser.transform(_with_terms(sentences)).select(*sentences.columns, probability)
     return scored.withColumn("predicted", F.col("probability") >= 0.5)
 
 

@@ -26,7 +26,8 @@ _NEGLIGIBLE_VARIANCE = 1e-12
 def _neighbour_counts(postings: DataFrame, window: int) -> DataFrame:
     """How often each ``token`` has each ``neighbour`` soon after it. A null neighbour counts the token itself."""
     texts = postings.select("job_description").distinct()
-    words = texts.select(F.explode(sentences("job_description")).alias("sentence")).select(tokens("sentence").alias("words"))
+    split = texts.select(F.explode(sentences("job_description")).alias("sentence"))
+    words = split.select(tokens("sentence").alias("words"))
     placed = words.select("words", F.posexplode_outer("words").alias("position", "token"))
     following = F.array_append(F.slice("words", F.col("position") + 2, window), F.lit(None).cast("string"))
     return placed.select("token", F.explode(following).alias("neighbour")).groupBy("token", "neighbour").count()
@@ -55,7 +56,8 @@ def _weighted_sums(rows: DataFrame, key: str) -> DataFrame:
 
 def _multiplied(associations: DataFrame, vectors: DataFrame) -> DataFrame:
     """Each word's sum of its neighbours' vectors, weighted by the strength of their association."""
-    return written(_weighted_sums(look_up(associations, vectors.toDF("neighbour", "vector"), ["neighbour"], "inner"), "token"))
+    weighted = look_up(associations, vectors.toDF("neighbour", "vector"), ["neighbour"])
+    return written(_weighted_sums(weighted, "token"))
 
 
 def _rescaled(vectors: DataFrame, power: float) -> DataFrame:
@@ -69,10 +71,12 @@ def _rescaled(vectors: DataFrame, power: float) -> DataFrame:
     # An eigenvector's sign is arbitrary. Fixing it makes the vectors repeatable.
     transform = directions * np.copysign(np.where(real, variances, 1) ** power * real, directions.sum(axis=0))
     by_axis = vectors.sparkSession.createDataFrame(pa.table({"axis": range(VECTOR_SIZE), "vector": list(transform)}))
-    return _weighted_sums(entries.drop("vector").join(by_axis, "axis"), "token")
+    return _weighted_sums(entries.drop("vector").join(F.broadcast(by_axis), "axis"), "token")
 
 
-def learn_word_vectors(postings: DataFrame, window: int = 2, min_occurrences: int = 5, refinements: int = 2) -> DataFrame:
+def learn_word_vectors(
+    postings: DataFrame, window: int = 2, min_occurrences: int = 5, refinements: int = 2
+) -> DataFrame:
     """A ``vector`` and the number of ``occurrences`` for each frequent ``token``. Equal descriptions count once."""
     counts = written(_neighbour_counts(postings, window))
     frequent = counts.where(F.col("neighbour").isNull() & (F.col("count") >= min_occurrences))

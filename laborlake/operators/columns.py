@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
-def _quoted(name: str) -> str:
+def quoted(name: str) -> str:
+    """A column name as it must be written in SQL."""
     return "`" + name.replace("`", "``") + "`"
 
 
@@ -16,10 +17,10 @@ def conform(rows: DataFrame, layout: StructType) -> DataFrame:
     Columns are matched by name, ignoring case and reading a space as an underscore, so a table with
     a column ``job title`` needs no renaming first.
     """
-    present = {name.lower().replace(" ", "_"): _quoted(name) for name in rows.columns}
+    present = {name.lower().replace(" ", "_"): quoted(name) for name in rows.columns}
     return rows.selectExpr(
         *(
-            f"CAST({present.get(field.name, 'NULL')} AS {field.dataType.simpleString()}) AS {_quoted(field.name)}"
+            f"CAST({present.get(field.name, 'NULL')} AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
             for field in layout
         )
     )

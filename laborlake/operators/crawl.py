@@ -11,6 +11,9 @@ from laborlake.operators.extraction import postings_as_delivered, succeeded
 from laborlake.operators.ranking import first_per_key, number_within, top_per_key
 
 DAILY_QUOTA = 200
+# HTTP statuses after which a page is asked for again, and how many times.
+RETRIED_STATUSES = (429, 500, 502, 503, 504)
+MAX_RETRIES = 5
 
 _LINK_IN_RUN = ["run_id", "job_link"]
 _EARLIEST = ["fetched_at", "fetch_id"]
@@ -74,6 +77,24 @@ def listed_postings(
     return earliest.join(wanted, _LINK_IN_RUN, "left_semi")
 
 
+def pending_fetches(links: DataFrame, detail_pages: DataFrame, max_retries: int = MAX_RETRIES) -> DataFrame:
+    """The links of :func:`first_seen_links` that a run has not fetched and should still try.
+
+    A link is given up after an error that is not a passing one, or when its retries are used up.
+    """
+    tries = (
+        detail_pages.where(~succeeded())
+        .groupBy("run_id", F.col("url").alias("job_link"))
+        .agg(
+            F.count_distinct("fetch_id").alias("attempts"),
+            F.max_by("status", F.struct("fetched_at", "fetch_id")).alias("last_status"),
+        )
+    )
+    unfetched = links.where(F.col("fetch_id").isNull()).join(tries, _LINK_IN_RUN, "left").fillna(0, ["attempts"])
+    may_pass = F.col("last_status").isNull() | F.col("last_status").isin(*RETRIED_STATUSES)
+    return unfetched.where(may_pass & (F.col("attempts") <= max_retries)).drop("sightings", "fetch_id")
+
+
 def all_fetches(listing_pages: DataFrame, detail_pages: DataFrame) -> DataFrame:
     """The fetches of both kinds of page, each once, with their date and outcome."""
     pages = listing_pages.withColumn("kind", F.lit("listing")).unionByName(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laborlake.operators.joins import look_up, partitioned_by
+from laborlake.operators.joins import broadcast_if_small, look_up, partitioned_by
 from laborlake.sources.scratch import checkpointed, written
 
 # Steps that run as one plan before the state is saved and tested.
@@ -38,13 +38,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return followed.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
 
     def between_nodes(rows: DataFrame) -> DataFrame:
-        ordered = rows.select(F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target"))
+        ordered = rows.select(F.least("source", "target"), F.greatest("source", "target")).toDF("source", "target")
         return written(ordered.where(F.col("source") != F.col("target")).distinct())
 
     edges, merges = between_nodes(edges), []
     while not edges.isEmpty():
         first = F.min(F.least(priority("source", len(merges)), priority("target", len(merges))))
-        leaders = written(both_directions(edges, "source", "target").groupBy("source").agg(first["node"].alias("leader")))
+        neighbourhoods = both_directions(edges, "source", "target").groupBy("source")
+        leaders = written(neighbourhoods.agg(first["node"].alias("leader")))
         edges = between_nodes(relabel(relabel(edges, "source", leaders), "target", leaders))
         merges.append(leaders)
 
@@ -64,7 +65,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     moves = edges.select("source", "target", (F.col("cost") + _ONE_STEP).alias("length"))
     stays = edges.select("source", F.col("source").alias("target"), F.lit(0).alias("length")).distinct()
     paths = written(moves.union(stays))
-    onward = paths.toDF("via", "next", "further")
+    onward = broadcast_if_small(paths.toDF("via", "next", "further"))
 
     def is_newest(steps: int) -> Column:
         return F.col("length") >= steps * _ONE_STEP
@@ -92,7 +93,9 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     """
     links = checkpointed(links.select("source", "target", "weight"))
     nodes = checkpointed(
-        links.groupBy(F.col("source").alias("node")).agg(F.count("*").alias("neighbours"), F.sum("weight").alias("strength"))
+        links.groupBy(F.col("source").alias("node")).agg(
+            F.count("*").alias("neighbours"), F.sum("weight").alias("strength")
+        )
     )
     node_count = max(nodes.count(), 1)
     # A loop of weight 0 hands each node its own state, so a step reads the state only once.
@@ -119,7 +122,8 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     state = nodes.select("node").toDF("source").withColumns({"rank": even, "previous": even, "boost": F.lit(1.0)})
     while True:
         for _ in range(_STEPS_PER_CHECKPOINT):
-            state = transfers.join(state, "source").groupBy("target").agg(*next_state).withColumnRenamed("target", "source")
+            inflows = transfers.join(state, "source").groupBy("target")
+            state = inflows.agg(*next_state).withColumnRenamed("target", "source")
         state = checkpointed(state)
         if state.agg(error_bound).first()[0] <= tolerance:
             return nodes.join(state.select("source", "plain").toDF("node", "rank"), "node")

@@ -3,12 +3,31 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from laborlake.sources import files
 from laborlake.sources.scratch import checkpointed
 
+MAX_BROADCAST_BYTES = 16 << 20
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a lookup for broadcast if the files it is read from are small; a larger one is shuffled as usual.
+
+    Spark's own estimates ignore how much ``explode`` multiplies rows, so left alone it may broadcast
+    the words of a table of texts rather than the dictionary. ``lookup`` must not be much larger than
+    its files: write a derived table out first.
+    """
+    total = 0
+    for path in lookup.inputFiles():
+        total += files.usage(lookup.sparkSession, unquote(path)).size_bytes
+        if total > MAX_BROADCAST_BYTES:
+            return lookup
+    return F.broadcast(lookup) if total else lookup
+
 
 def partitioned_by(rows: DataFrame, *key: str) -> DataFrame:
     """Partition rows by an evenly spread key, ahead of work that is far larger than the rows themselves.

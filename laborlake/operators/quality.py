@@ -6,14 +6,18 @@ All checks but ``not_null`` ignore nulls, and values compare exactly.
 from __future__ import annotations
 
 import dataclasses
+import json
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from laborlake.operators.columns import quoted
 from laborlake.operators.joins import look_up
 
+_CHECK_COLUMNS = ("model", "column_name", "check_name")
+
 
 @dataclasses.dataclass(frozen=True)
 class Check:
@@ -46,10 +50,8 @@ def relationships(table: str, column: str, parent: str, parent_column: str | Non
     return Check(table, column, "relationships", parent=(parent, parent_column or column))
 
 
-def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
-    """One row per check with its number of ``failures``.
-
-    Failures are distinct values for ``unique`` and ``accepted_values``, and rows for the other two.
+def failing_values(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+    """One row per check and ``value`` that fails it, as text, with the number of ``failing_rows``.
 
     Each table is read once. All checked values are stacked and counted per column in a single
     aggregation, from which every check follows. There is no join, and a frequent value is summed up
@@ -59,33 +61,47 @@ def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> Data
     columns = list(dict.fromkeys(checked + [check.parent for check in checks if check.parent]))
 
     def stacked(table: str) -> DataFrame:
-        values = [
-            F.struct(F.lit(slot).alias("slot"), F.col(column).cast("string").alias("value"))
-            for slot, (owner, column) in enumerate(columns)
-            if owner == table
-        ]
-        return tables[table].select(F.inline(F.array(*values)))
+        values = [f"{slot}, string({quoted(name)})" for slot, (owner, name) in enumerate(columns) if owner == table]
+        return tables[table].selectExpr(f"stack({len(values)}, {', '.join(values)}) AS (slot, value)")
 
     values = reduce(DataFrame.union, map(stacked, dict.fromkeys(table for table, _ in columns)))
-    counts = values.groupBy("value").agg(
-        *(F.count_if(F.col("slot") == slot).alias(f"in_{slot}") for slot in range(len(columns)))
-    )
+    counts = values.groupBy("value").agg(*(F.expr(f"count_if(slot = {n}) AS in_{n}") for n in range(len(columns))))
 
-    def outcome(check: Check) -> Column:
+    def failing_rows(check: Check) -> Column:
         value, occurrences = F.col("value"), F.col(f"in_{columns.index((check.table, check.column))}")
-        if check.name == "unique":
-            failures = F.count_if(value.isNotNull() & (occurrences > 1))
-        elif check.name == "not_null":
-            failures = F.sum(F.when(value.isNull(), occurrences))
+        if check.name == "not_null":
+            fails = value.isNull()
+        elif check.name == "unique":
+            fails = value.isNotNull() & (occurrences > 1)
         elif check.name == "accepted_values":
-            failures = F.count_if((occurrences > 0) & ~value.isin(*check.accepted))
+            fails = value.isNotNull() & ~value.isin(*check.accepted)
         else:
-            orphaned = value.isNotNull() & (F.col(f"in_{columns.index(check.parent)}") == 0)
-            failures = F.sum(F.when(orphaned, occurrences))
-        return F.struct(F.lit(check.table), F.lit(check.column), F.lit(check.name), F.zeroifnull(failures))
+            fails = value.isNotNull() & (F.col(f"in_{columns.index(check.parent)}") == 0)
+        return F.when(fails, occurrences)
+
+    outcomes = F.posexplode(F.array(*map(failing_rows, checks))).alias("check_no", "failing_rows")
+    failures = counts.select("value", outcomes).where(F.col("failing_rows") > 0)
+    return failures.select(*_described(checks, F.col("check_no")), "value", "failing_rows")
 
-    outcomes = counts.agg(F.array(*map(outcome, checks)).alias("outcomes"))
-    report = outcomes.select(F.inline("outcomes")).toDF("model", "column_name", "check_name", "failures")
+
+def _described(checks: Sequence[Check], check_no: Column) -> list[Column]:
+    """The table, column and name of the check with a given position."""
+    described = json.dumps([(check.table, check.column, check.name) for check in checks])
+    fields = F.from_json(F.lit(described), "array<array<string>>")[check_no]
+    return [fields[position].alias(name) for position, name in enumerate(_CHECK_COLUMNS)]
+
+
+def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+    """One row per check with its number of ``failures``, and whether it ``passed``.
+
+    Failures are distinct values for ``unique`` and ``accepted_values``, and rows for the other two.
+    """
+    failing = failing_values(tables, checks)
+    weight = F.when(F.col("check_name").isin("unique", "accepted_values"), 1).otherwise(F.col("failing_rows"))
+    numbers = failing.sparkSession.range(0, len(checks), numPartitions=1)
+    every_check = numbers.select(*_described(checks, F.col("id")), F.lit(0))
+    entries = failing.select(*_CHECK_COLUMNS, weight.alias("failures")).union(every_check)
+    report = entries.groupBy(*_CHECK_COLUMNS).agg(F.sum("failures").alias("failures"))
     return report.withColumn("passed", F.col("failures") == 0)
 
 

@@ -10,6 +10,7 @@ from laborlake.operators.joins import as_of_join, look_up
 from laborlake.operators.ranking import first_per_key
 from laborlake.operators.titles import match_titles
 from laborlake.schemas import SALARY_COLUMNS
+from laborlake.sources.scratch import checkpointed
 
 LOCAL_COUNTRY = "EG"
 # Local pay is taken to be this share of what purchasing power alone would make it.
@@ -95,11 +96,37 @@ def with_salaries(postings: DataFrame, taxonomy: DataFrame, prices: DataFrame) -
 
     ``postings`` is read twice, once for its titles alone.
     """
-    matches = match_titles(postings, taxonomy)
+    matches = match_titles(postings, taxonomy).where(F.col("title_pos").isNotNull())
     priced = look_up(matches, prices.withColumnRenamed("title", "mapped_onet_title"), ["mapped_onet_title"], "inner")
     return look_up(postings.drop(*SALARY_COLUMNS), priced.select("job_title", *SALARY_COLUMNS), ["job_title"])
 
 
+def pending_lookups(
+    postings: DataFrame, taxonomy: DataFrame, responses: DataFrame, max_age_days: int = 30
+) -> DataFrame:
+    """The occupations to ask the salary service about, once each, with the number of postings that wait.
+
+    The ``reason`` is "never_asked", "unusable" if the current answer has no buckets, or "stale" if it is
+    over ``max_age_days`` older than the occupation's newest posting.
+    """
+    titles = postings.groupBy("job_title")
+    per_title = checkpointed(titles.agg(F.count("*").alias("postings"), F.max("fetched_at").alias("last_posted_at")))
+    demand = (
+        per_title.join(match_titles(per_title, taxonomy).dropna(), "job_title")
+        .groupBy(F.col("mapped_onet_title").alias("title"))
+        .agg(F.sum("postings").alias("postings"), F.max("last_posted_at").alias("last_posted_at"))
+    )
+    answers = with_histogram_stats(current_responses(responses)).withColumnRenamed("fetched_at", "last_asked_at")
+    age = F.date_diff(F.col("last_posted_at").cast("date"), F.col("last_asked_at").cast("date"))
+    reason = (
+        F.when(F.col("last_asked_at").isNull(), "never_asked")
+        .when(F.col("datapoints").isNull(), "unusable")
+        .when(age > max_age_days, "stale")
+    )
+    due = demand.join(answers, "title", "left").select(*demand.columns, "last_asked_at", reason.alias("reason"))
+    return due.where(F.col("reason").isNotNull())
+
+
 def repriced(
     stored: DataFrame, responses: DataFrame, ppp_responses: DataFrame, country: str = LOCAL_COUNTRY
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laborlake.functions.postings import name_list
+from laborlake.operators.joins import broadcast_if_small
 
 _WORD_CHARACTER = r"[\p{L}\p{N}]"
 
@@ -48,6 +49,7 @@ def search_postings(
         {"title": F.lower("job_title"), "description": F.lower("job_description")}
     )
     words = texts.withColumn("word", F.explode(_words(F.concat_ws(" ", "title", "description"))))
-    matches = words.join(patterns, "word").where(F.rlike("title", "pattern") | F.rlike("description", "pattern"))
+    candidates = words.join(broadcast_if_small(patterns), "word")
+    matches = candidates.where(F.rlike("title", "pattern") | F.rlike("description", "pattern"))
     found = matches.groupBy("record_id", "job_link", "job_title").agg(F.collect_set("term").alias("terms"))
     return found.withColumns({"term_count": F.size("terms"), "matched_terms": name_list("terms")}).drop("terms")

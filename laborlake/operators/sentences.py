@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from laborlake.functions.text import strip
 from laborlake.functions.tokens import sentences, tokens
+from laborlake.operators.joins import broadcast_if_small
 from laborlake.operators.language import word_list
 
 # Words that announce a requirement.
@@ -79,7 +80,7 @@ def trigger_vocabulary(word_vectors: DataFrame, threshold: float = TRIGGER_SIMIL
 def requirement_sentences(records: DataFrame, word_vectors: DataFrame) -> DataFrame:
     """The sentences with a word of the trigger vocabulary: the first such word, and how many there are."""
     words = sentence_tokens(records).select(*SENTENCE, F.posexplode_outer("tokens").alias("position", "token"))
-    found = words.join(trigger_vocabulary(word_vectors), "token").groupBy(*SENTENCE)
+    found = words.join(broadcast_if_small(trigger_vocabulary(word_vectors)), "token").groupBy(*SENTENCE)
     return found.agg(
         *(F.min_by(name, "position").alias(name) for name in ("token", "trigger_word", "similarity")),
         F.count("*").cast("int").alias("qualifying_tokens"),

@@ -2,12 +2,13 @@
 
 Text only ever meets the dictionary in equi-joins on single words, and every grouping starts with
 ``record_id``. Records that are partitioned by it are therefore never shuffled again, as long as the
-dictionary is under Spark's broadcast threshold.
+dictionary is small enough to broadcast.
 """
 
 from __future__ import annotations
 
 import dataclasses
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from laborlake.functions.postings import name_list
 from laborlake.functions.text import strip
 from laborlake.functions.tokens import tokens
+from laborlake.operators.joins import broadcast_if_small
 from laborlake.operators.language import english_only
 from laborlake.operators.sentences import SENTENCE, searched_sentences, sentence_cues
 from laborlake.session import concurrently
@@ -78,9 +80,10 @@ class SkillLookups:
 
     @classmethod
     def prepare(cls, dictionary: DataFrame, word_vectors: DataFrame, word_lists: DataFrame) -> SkillLookups:
-        """Write the derived tables out, so that Spark knows their sizes before it plans a join to them."""
-        tables = [lambda: written(sentence_cues(word_vectors, word_lists)), lambda: written(phrase_index(dictionary))]
-        return cls(word_lists, *concurrently(dictionary.sparkSession, tables))
+        """Derive the tables and write them out, which gives them a size to check before they are broadcast."""
+        derived = (sentence_cues(word_vectors, word_lists), phrase_index(dictionary))
+        tables = concurrently(dictionary.sparkSession, [partial(written, table) for table in derived])
+        return cls(word_lists, *map(broadcast_if_small, tables))
 
 
 def _phrase_hits(records: DataFrame, lookups: SkillLookups, *carried: str) -> DataFrame:
@@ -118,7 +121,8 @@ def partial_matches(records: DataFrame, lookups: SkillLookups) -> DataFrame:
 def names_in_context(lowered_description: Column) -> Column:
     """The one-letter skill names whose context a lower-case description gives."""
     cues = [(name, phrase) for name, phrases in CONTEXT_PHRASES.items() for phrase in phrases]
-    return F.array_remove(F.array(*(F.when(lowered_description.contains(cue), name).otherwise("") for name, cue in cues)), "")
+    found = [F.when(lowered_description.contains(phrase), name).otherwise("") for name, phrase in cues]
+    return F.array_remove(F.array(*found), "")
 
 
 def noise_verdict(skill_name: Column, skill_type: Column, in_context: Column) -> Column:
@@ -169,11 +173,12 @@ def unknown_words(
         .union(word_vectors.select("token"))
         .union(word_lists.select(F.lower("term")))
     )
-    cues = written(sentence_cues(word_vectors, word_lists))
+    cues = broadcast_if_small(sentence_cues(word_vectors, word_lists))
     searched = searched_sentences(english_only(records, word_lists), cues, "company", "batch_date")
     words = searched.select("record_id", "company", "batch_date", F.explode_outer("tokens").alias("token"))
     word_like = (F.length("token") >= SHORTEST_NAME) & F.col("token").rlike(r"^\p{L}")
-    per_record = words.where(word_like).join(known, "token", "left_anti").groupBy(*words.columns).count()
+    unknown = words.join(broadcast_if_small(known), "token", "left_anti").where(word_like)
+    per_record = unknown.groupBy(*words.columns).count()
     return (
         per_record.groupBy("token")
         .agg(

@@ -92,14 +92,7 @@ def dim_skills(staged: DataFrame) -> DataFrame:
 def surviving_postings(staged: DataFrame) -> DataFrame:
     """Per opening, the staged row whose description sorts last, with the fact table's keys added."""
     order = [F.desc("job_description"), F.asc_nulls_last("job_url"), "row_id"]
-    return first_per_key(staged.withColumns(postings.filled_place()), OPENING, order).withColumns(
-        {
-            "posting_id": postings.posting_id(),
-            "date_id": F.col("posting_date"),
-            "company_id": postings.company_id(),
-            "location_id": postings.location_id(),
-        }
-    )
+    return first_per_key(staged.withColumns(postings.filled_place()), OPENING, order).withColumns(postings.fact_keys())
 
 
 def fact_job_postings(staged: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from laborlake.functions.histograms import to_hundredths
 from laborlake.functions.text import null_if_empty
 from laborlake.functions.title_similarity import best_matches, letter_masks, similarity
 from laborlake.functions.tokens import sorted_words
-from laborlake.operators.joins import partitioned_by
+from laborlake.operators.joins import broadcast_if_small, partitioned_by
 from laborlake.schemas import layout
 from laborlake.sources.scratch import checkpointed
 
@@ -151,7 +151,7 @@ def match_titles_approximately(postings: DataFrame, taxonomy: DataFrame, convinc
 
     probes = partitioned_by(titles, "job_title").withColumn("stems", _stems("words"))
     probes = probes.withColumn("stem", F.explode_outer("stems"))
-    pairs = probes.join(index, "stem").where(F.size(F.array_except("needed", "stems")) == 0)
+    pairs = probes.join(broadcast_if_small(index), "stem").where(F.size(F.array_except("needed", "stems")) == 0)
     scored = pairs.withColumn("score", _pair_scores("words", "occupation_words"))
     likely = _best_per_title(scored.withColumnRenamed("title", "mapped_onet_title"))
     settled = checkpointed(likely.where(F.col("score") >= convincing_score))

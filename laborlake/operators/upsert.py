@@ -79,7 +79,7 @@ def version_history(batches: DataFrame) -> DataFrame:
     one state per day before its days are sorted.
     """
     content = F.sha2(F.to_json(F.struct(*VERSIONED_COLUMNS)), 256).alias("content")
-    rows = batches.where(F.col("job_link").isNotNull()).select("job_link", "batch_date", "fetched_at", "row_id", content)
+    rows = batches.dropna(subset=["job_link"]).select("job_link", "batch_date", "fetched_at", "row_id", content)
     states = first_per_key(rows, ["job_link", "batch_date"], [F.desc("fetched_at"), F.desc("row_id")])
 
     by_day = Window.partitionBy("job_link").orderBy("batch_date")

@@ -7,6 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from laborlake.operators import salaries, skills
+from laborlake.operators.joins import broadcast_if_small
 from laborlake.session import concurrently
 from laborlake.sources.landed import read_table
 from laborlake.sources.scratch import written
@@ -26,7 +27,8 @@ class Lookups:
     @cached_property
     def prices(self) -> DataFrame:
         """The current price list."""
-        return written(salaries.price_list(self._read("salary_responses"), self._read("ppp_responses"), self._country))
+        prices = salaries.price_list(self._read("salary_responses"), self._read("ppp_responses"), self._country)
+        return broadcast_if_small(written(prices))
 
     @cached_property
     def skills(self) -> skills.SkillLookups:

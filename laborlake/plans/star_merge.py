@@ -6,6 +6,7 @@ for their peers, as a duplicate that lost before may win now, but the rest is ne
 
 from __future__ import annotations
 
+import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,36 +16,64 @@ from laborlake.operators import star
 from laborlake.operators.joins import look_up
 from laborlake.plans import star_schema
 from laborlake.plans.raw_table import POSTINGS
-from laborlake.plans.star_schema import BRIDGE, CHECK_REPORT, FACT, STAGING, STAR_MODELS
+from laborlake.plans.star_schema import BRIDGE, CHECK_REPORT, FACT, FACT_CHANGES, STAGING, STAR_MODELS
 from laborlake.session import concurrently
 from laborlake.sources.dataset import Dataset
 from laborlake.sources.scratch import checkpointed
 
-FACT_CHANGES = "fact_changes"
-
-# The columns by which each model's rows are replaced. They can be null and needn't be unique:
-# all rows that share a value are rebuilt together, so colliding hashes do no harm.
-_REPLACED_BY = {
-    STAGING: ["job_url"],
-    "dim_company": ["company_name"],
-    "dim_location": list(postings.PLACE),
-    "dim_date": ["date_id"],
-    "dim_skills": ["skill_name", "skill_type"],
-    FACT: ["job_title", "company_id", "location_id"],
-    BRIDGE: ["posting_id"],
+_DIMENSION_KEYS = {
+    "dim_company": ("company_name",),
+    "dim_location": postings.PLACE,
+    "dim_date": ("date_id",),
+    "dim_skills": ("skill_name", "skill_type"),
 }
+# Fact rows that agree in these are rebuilt together, so null and colliding hashes do no harm.
+_FACT_KEY = ("job_title", "company_id", "location_id")
 
 
 def _with_keys(staged: DataFrame) -> DataFrame:
-    return staged.withColumns(
-        {"posting_id": postings.posting_id(), "company_id": postings.company_id(), "location_id": postings.location_id()}
-    )
+    return staged.withColumns(postings.fact_keys())
 
 
 def _among(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return look_up(rows, keys, keys.columns, "left_semi")
 
 
+def _replace(published: Dataset, name: str, keys: DataFrame, rows: DataFrame) -> None:
+    """Put ``rows`` in the place of a model's rows with the given keys, unless the model is a view."""
+    if name in published:
+        published.upsert(name, rows, keys.columns, removed_keys=keys, null_keys_match=True)
+
+
+def _merge_dimension(published: Dataset, name: str, touched: DataFrame, staged: DataFrame) -> None:
+    build = STAR_MODELS[name]
+    keys = build(touched).select(*_DIMENSION_KEYS[name])
+    _replace(published, name, keys, _among(build(staged), keys))
+
+
+def _merge_bridge(published: Dataset, touched: DataFrame, staged: DataFrame) -> None:
+    keys = _with_keys(touched).select("posting_id").distinct()
+    _replace(published, BRIDGE, keys, star.fact_job_posting_skill(_among(_with_keys(staged), keys)))
+
+
+def _merge_dimensions_and_bridge(published: Dataset, touched: DataFrame, staged: DataFrame) -> None:
+    short = star_schema.without_descriptions(staged)
+    merges = [partial(_merge_dimension, published, name, touched, short) for name in _DIMENSION_KEYS]
+    concurrently(published.spark, [*merges, partial(_merge_bridge, published, touched, short)])
+
+
+def _merge_fact(published: Dataset, touched: DataFrame, staged: DataFrame, urls: DataFrame, former: DataFrame) -> None:
+    keys = _with_keys(touched).select(*_FACT_KEY).distinct()
+    peers = checkpointed(_among(_with_keys(staged), keys).select(*staged.columns))
+    former_peers = look_up(peers, urls, urls.columns, "left_anti").unionByName(former)
+    old, new = star.surviving_postings(former_peers), star.surviving_postings(peers)
+    writes = [
+        lambda: _replace(published, FACT, keys, new.select(*star.FACT_COLUMNS)),
+        lambda: published.replace(FACT_CHANGES, star.fact_changes(old, new)),
+    ]
+    concurrently(published.spark, writes)
+
+
 def run_merge(spark: SparkSession, target: str) -> bool:
     """Merge the raw table's new loads into the star schema at ``target``. Returns whether there were any.
 
@@ -59,53 +88,30 @@ def run_merge(spark: SparkSession, target: str) -> bool:
     if raw.version == built_from["source_version"]:
         return False
 
-    merged_from = built_from | {"source_version": raw.version}
-    before, after = (star_schema.staged_source(spark, **state) for state in (built_from, merged_from))
-    links = raw.keys_upserted_since(POSTINGS, built_from["source_version"])
-    urls = links.select(postings.staged_url("job_link").alias("job_url")).distinct()
-    touched, short = concurrently(
-        spark,
-        [
-            lambda: _with_keys(star_schema.without_descriptions(_among(before.unionByName(after), urls))),
-            lambda: star_schema.without_descriptions(after),
-        ],
-    )
-
-    def touched_keys(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(*_REPLACED_BY[name]).distinct()
-
-    def replace(name: str, keys: DataFrame, rows: DataFrame) -> None:
-        if name in published:
-            published.upsert(name, rows, _REPLACED_BY[name], removed_keys=keys, null_keys_match=True)
-
-    def merge_dimension(name: str) -> None:
-        keys = touched_keys(STAR_MODELS[name](touched), name)
-        replace(name, keys, _among(STAR_MODELS[name](short), keys))
-
-    def merge_bridge() -> None:
-        keys = touched_keys(touched, BRIDGE)
-        replace(BRIDGE, keys, star.fact_job_posting_skill(_among(_with_keys(short), keys)))
-
-    def merge_fact() -> None:
-        keys = touched_keys(touched, FACT)
-        old, new = (star.surviving_postings(_among(_with_keys(staged), keys)) for staged in (before, after))
-        new = checkpointed(new)
-        concurrently(
-            spark,
-            [
-                lambda: replace(FACT, keys, new.select(*star.FACT_COLUMNS)),
-                lambda: published.replace(FACT_CHANGES, star.fact_changes(old, new)),
-            ],
-        )
-
-    dimensions = [partial(merge_dimension, name) for name in STAR_MODELS if name not in (FACT, BRIDGE)]
-    concurrently(spark, [merge_fact, merge_bridge, *dimensions, lambda: replace(STAGING, urls, _among(after, urls))])
-    published.notes["built_from"] = merged_from
+    published.notes["built_from"] = built_from | {"source_version": raw.version}
+    staged = star_schema.staged_source(spark, **published.notes["built_from"])
+    loaded = raw.upserted_since(POSTINGS, built_from["source_version"])
+    urls = loaded.select(postings.staged_url("job_link").alias("job_url")).distinct()
+    # Whatever can have changed shows in the rows that these addresses had before, or in those loaded since.
+    former = checkpointed(_among(star_schema.staged_source(spark, **built_from), urls))
+    build_date = datetime.date.fromisoformat(built_from["build_date"])
+    touched = star_schema.without_descriptions(former.unionByName(star.stage_postings(loaded, build_date)))
+
+    merges = [
+        partial(_merge_fact, published, touched, staged, urls, former),
+        partial(_merge_dimensions_and_bridge, published, touched, staged),
+        partial(_replace, published, STAGING, urls, _among(staged, urls)),
+    ]
+    concurrently(spark, merges)
     published.replace(CHECK_REPORT, star_schema.check_models(star_schema.models_of(published)))
     published.commit()
     return True
 
 
 def read_fact_changes(spark: SparkSession, target: str) -> DataFrame:
-    """The fact rows that the last merge inserted, updated or deleted."""
-    return Dataset(spark, target).read(FACT_CHANGES)
+    """The fact rows that the last merge inserted, updated or deleted; none if a full build came last."""
+    published = Dataset(spark, target)
+    if FACT_CHANGES in published:
+        return published.read(FACT_CHANGES)
+    nothing = star.surviving_postings(star_schema.models_of(published)[STAGING].limit(0))
+    return star.fact_changes(nothing, nothing)

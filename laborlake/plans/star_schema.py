@@ -21,6 +21,7 @@ STAGING = "stg_job_postings"
 FACT = "fact_job_postings"
 BRIDGE = "fact_job_posting_skill"
 CHECK_REPORT = "check_report"
+FACT_CHANGES = "fact_changes"
 
 STAR_MODELS = {
     "dim_company": star.dim_company,
@@ -88,6 +89,8 @@ def staged_source(spark: SparkSession, source: str, source_version: int, build_d
 
 def models_of(published: Dataset) -> dict[str, DataFrame]:
     """The seven models of a star dataset. Views are evaluated on the raw version that the tables came from."""
+    if "built_from" not in published.notes:
+        raise LookupError(f"no star schema has been published at {published.location}")
     if all(name in published for name in MODELS):
         return {name: published.read(name) for name in MODELS}
     staged = staged_source(published.spark, **published.notes["built_from"])
@@ -108,7 +111,7 @@ def run_build(
     built_from = {"source": source, "source_version": Dataset(spark, source).version, "build_date": str(build_date)}
     published = Dataset(spark, target)
     published.notes["built_from"] = built_from
-    for name in views:
+    for name in (*views, FACT_CHANGES):
         published.withdraw(name)
 
     models = build_models(staged_source(spark, **built_from))
@@ -119,10 +122,7 @@ def run_build(
 
 def open_models(spark: SparkSession, target: str) -> dict[str, DataFrame]:
     """The published models by name. They are also registered under these names for ``spark.sql``."""
-    published = Dataset(spark, target)
-    if not published.version:
-        raise LookupError(f"no star schema has been published at {target}")
-    models = models_of(published)
+    models = models_of(Dataset(spark, target))
     for name, rows in models.items():
         rows.createOrReplaceTempView(name)
     return models

@@ -1,6 +1,7 @@
 -- uses: check_suite
 WITH keys AS (
-    SELECT 'stg_job_postings' AS model, count(*) AS row_count, count(DISTINCT job_url) AS key_count FROM stg_job_postings
+    SELECT 'stg_job_postings' AS model, count(*) AS row_count, count(DISTINCT job_url) AS key_count
+    FROM stg_job_postings
     UNION ALL SELECT 'dim_company', count(*), count(DISTINCT company_id) FROM dim_company
     UNION ALL SELECT 'dim_location', count(*), count(DISTINCT location_id) FROM dim_location
     UNION ALL SELECT 'dim_date', count(*), count(DISTINCT date_id) FROM dim_date

@@ -4,4 +4,6 @@ WHERE NOT EXISTS (FROM posting_batches AS later WHERE later.job_link = held.job_
 UNION ALL
 SELECT *
 FROM posting_batches AS held
-WHERE NOT EXISTS (FROM posting_batches AS later WHERE later.job_link = held.job_link AND later.batch_date > held.batch_date)
+WHERE NOT EXISTS (
+    FROM posting_batches AS later WHERE later.job_link = held.job_link AND later.batch_date > held.batch_date
+)

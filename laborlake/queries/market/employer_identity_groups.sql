@@ -5,7 +5,9 @@ traits AS (
     UNION
     SELECT company_name, 'as ' || lower(company_name) FROM named
 ),
-linked AS (SELECT DISTINCT a.company_name AS one, b.company_name AS other FROM traits AS a JOIN traits AS b USING (trait)),
+linked AS (
+    SELECT DISTINCT a.company_name AS one, b.company_name AS other FROM traits AS a JOIN traits AS b USING (trait)
+),
 reached AS (
     SELECT one, other FROM linked
     UNION

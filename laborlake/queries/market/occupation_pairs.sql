@@ -1,6 +1,8 @@
 -- Ordered pairs of occupations with a core skill in common.
 -- uses: occupation_skill_profile
-WITH cores AS (SELECT occupation, list(skill_name ORDER BY skill_name) AS core FROM occupation_skill_profile GROUP BY ALL)
+WITH cores AS (
+    SELECT occupation, list(skill_name ORDER BY skill_name) AS core FROM occupation_skill_profile GROUP BY ALL
+)
 SELECT
     here.occupation AS from_occupation,
     there.occupation AS to_occupation,

@@ -4,7 +4,8 @@ listings AS (SELECT week_start, unnest(skills) AS skill_name FROM dated),
 weeks AS (
     SELECT
         skill_name,
-        unnest(generate_series(min(week_start), (SELECT max(week_start) FROM dated), INTERVAL 7 DAY))::DATE AS week_start
+        unnest(generate_series(min(week_start), (SELECT max(week_start) FROM dated), INTERVAL 7 DAY))::DATE
+            AS week_start
     FROM listings
     GROUP BY skill_name
 ),

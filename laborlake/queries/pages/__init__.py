@@ -20,7 +20,9 @@ def extract_listing_links(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def dedup_first_seen_links(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each link once per crawl run, where it was first seen, with the page that was fetched for it."""
-    return crawl.first_seen_links(read_spread(spark, sf_dir, "listing_pages"), read_table(spark, sf_dir, "detail_pages"))
+    return crawl.first_seen_links(
+        read_spread(spark, sf_dir, "listing_pages"), read_table(spark, sf_dir, "detail_pages")
+    )
 
 
 def limit_first_postings(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -28,6 +30,11 @@ def limit_first_postings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return crawl.first_postings(dedup_first_seen_links(spark, sf_dir))
 
 
+def pending_fetches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The crawler's work list: listed links that a run has not fetched yet and that are worth another try."""
+    return crawl.pending_fetches(dedup_first_seen_links(spark, sf_dir), read_table(spark, sf_dir, "detail_pages"))
+
+
 def extract_header_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Title, employer, employer's address and location of every posting page."""
     return extraction.header_fields(read_spread(spark, sf_dir, "detail_pages"))

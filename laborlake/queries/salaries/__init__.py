@@ -25,7 +25,9 @@ def latest_ppp_factor(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def salary_to_local_monthly(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The current price list: each occupation's US salary figures as monthly local pay."""
-    return salaries.price_list(read_table(spark, sf_dir, "salary_responses"), read_table(spark, sf_dir, "ppp_responses"))
+    return salaries.price_list(
+        read_table(spark, sf_dir, "salary_responses"), read_table(spark, sf_dir, "ppp_responses")
+    )
 
 
 def fuzzy_title_match(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -47,6 +49,12 @@ def enrich_salaries(spark: SparkSession, sf_dir: str) -> DataFrame:
     return salaries.with_salaries(records.distinct(), taxonomy, salary_to_local_monthly(spark, sf_dir))
 
 
+def pending_salary_lookups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The salary client's work list: matched occupations whose answer is missing, unusable or stale."""
+    taxonomy, responses = (read_table(spark, sf_dir, name) for name in ("occupation_titles", "salary_responses"))
+    return salaries.pending_lookups(read_distinct(spark, sf_dir, "posting_records"), taxonomy, responses)
+
+
 def reprice_stored_postings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stored pay beside what the answer known at the time gives at today's purchasing power."""
     responses, ppp = (read_distinct(spark, sf_dir, name) for name in ("salary_responses", "ppp_responses"))

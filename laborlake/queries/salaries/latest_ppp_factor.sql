@@ -12,4 +12,6 @@ FROM records
 WHERE json_type(item, '$.date') = 'VARCHAR'
     AND regexp_full_match(json_extract_string(item, '$.date'), '[0-9]{4}')
     AND json_type(item, '$.value') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
-QUALIFY row_number() OVER (PARTITION BY country_code ORDER BY ppp_year DESC, fetched_at DESC, response_id DESC, place) = 1
+QUALIFY row_number() OVER (
+    PARTITION BY country_code ORDER BY ppp_year DESC, fetched_at DESC, response_id DESC, place
+) = 1

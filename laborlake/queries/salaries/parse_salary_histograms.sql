@@ -1,5 +1,6 @@
 WITH histograms AS (
-    SELECT DISTINCT response_id, title, json_extract(CASE WHEN json_valid(body) THEN body END, '$.histogram') AS histogram
+    SELECT DISTINCT
+        response_id, title, json_extract(CASE WHEN json_valid(body) THEN body END, '$.histogram') AS histogram
     FROM salary_responses
 ),
 entries AS (SELECT *, unnest(json_keys(histogram)) AS label FROM histograms),

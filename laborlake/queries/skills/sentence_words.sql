@@ -2,7 +2,9 @@
 WITH cut AS (
     SELECT DISTINCT record_id, [
         regexp_replace(piece, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g')
-        FOR piece IN string_split(regexp_replace(job_description, '([.!?])[\pZ\t-\r\x85]', '\1' || chr(10), 'g'), chr(10))
+        FOR piece IN string_split(
+            regexp_replace(job_description, '([.!?])[\pZ\t-\r\x85]', '\1' || chr(10), 'g'), chr(10)
+        )
     ] AS pieces
     FROM posting_records
 ),

@@ -6,7 +6,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laborlake.operators import star, upsert
+from laborlake.operators import quality, star, upsert
 from laborlake.plans import star_schema
 from laborlake.sources.dataset import publish_table
 from laborlake.sources.landed import read_table
@@ -55,6 +55,11 @@ def check_suite(spark: SparkSession, sf_dir: str) -> DataFrame:
     return star_schema.check_models(star_schema.build_models(stg_job_postings(spark, sf_dir)))
 
 
+def check_failures(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The values behind each failed check on the star schema, with the number of rows that hold each."""
+    return quality.failing_values(star_schema.build_models(stg_job_postings(spark, sf_dir)), star_schema.CHECKS)
+
+
 def key_collision_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The hashed keys that stand for more than one thing, and so fail checks or double rows in joins."""
     return star.key_collisions(star_schema.without_descriptions(stg_job_postings(spark, sf_dir)))

@@ -85,18 +85,15 @@ class Dataset:
     def read_with_replaced(self, name: str) -> DataFrame:
         """A plain scan of a table, in which rows that recent upserts replaced still appear."""
         table = self._table(name)
-        upserted = self._scan_upserts(table, table.upserts).where(~F.col(_REMOVED))
-        return self._scan(table, table.folders).unionByName(upserted.drop(_LOAD, _REMOVED))
+        return self._scan(table, table.folders).unionByName(self._upserted_rows(table, table.upserts))
 
-    def keys_upserted_since(self, name: str, version: int) -> DataFrame:
-        """The distinct keys of a table that upserts have touched after an earlier version."""
+    def upserted_since(self, name: str, version: int) -> DataFrame:
+        """The rows that upserts have brought after an earlier version, whether or not they are still held."""
         known, *later = (
             Dataset(self.spark, self.location, number)._table(name).upserts
             for number in range(version, self.version + 1)
         )
-        table = self._table(name)
-        folders = sorted(set().union(*later) - set(known))
-        return self._scan_upserts(table, folders).select(*table.key).distinct()
+        return self._upserted_rows(self._table(name), sorted(set().union(*later) - set(known)))
 
     def replace(
         self, name: str, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()
@@ -209,6 +206,9 @@ class Dataset:
         schema = StructType.fromJson(table.schema).add(_REMOVED, BooleanType()).add(_LOAD, IntegerType())
         return self._scan(table, folders, schema)
 
+    def _upserted_rows(self, table: _Table, folders: Sequence[str]) -> DataFrame:
+        return self._scan_upserts(table, folders).where(~F.col(_REMOVED)).drop(_LOAD, _REMOVED)
+
     @staticmethod
     def _in_layout(table: _Table, rows: DataFrame) -> DataFrame:
         held = {field.name: field.dataType.simpleString() for field in StructType.fromJson(table.schema)}

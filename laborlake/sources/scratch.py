@@ -36,12 +36,7 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 def written(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, now, into a Parquet table.
-
-    Unlike a checkpoint, the table can be read column by column and has a measured size. Spark
-    checks that size when it plans a join: it broadcasts the table if it is under
-    ``spark.sql.autoBroadcastJoinThreshold`` and shuffles it otherwise.
-    """
+    """Compute ``rows`` once, now, into a Parquet table, which can be read by column and has a true size."""
     spark = rows.sparkSession
     location = f"{new_folder(spark, 'table')}/rows"
     rows.write.parquet(location)

@@ -75,10 +75,11 @@ def start_fetch_health(spark: SparkSession, job: StreamJob) -> StreamingQuery:
 def match_fetches(sightings: DataFrame, fetches: DataFrame, deadline: datetime.timedelta = FETCH_DEADLINE) -> DataFrame:
     """Pair each sighting of a link with the run's earliest fetch of it within ``deadline`` either way."""
     opening = sightings.withColumn("time", F.col("listed_at") - deadline)
-    events = fetches.select(*_LINK_IN_RUN, F.col("fetched_at").alias("time"), F.struct("fetched_at", "fetch_id").alias("next"))
+    events = fetches.withColumns({"time": F.col("fetched_at"), "next": F.struct("fetched_at", "fetch_id")})
     paired = as_of_join(opening, events, _LINK_IN_RUN, "time", "next", forward=True)
     fetch = F.when(F.col("next.fetched_at") <= F.col("listed_at") + deadline, F.col("next"))
-    return paired.select(*_SIGHTING, fetch["fetch_id"].alias("detail_fetch_id"), fetch["fetched_at"].alias("fetched_at"))
+    timely = paired.withColumn("fetch", fetch)
+    return timely.select(*_SIGHTING, F.col("fetch.fetch_id").alias("detail_fetch_id"), "fetch.fetched_at")
 
 
 def start_link_fetch_match(

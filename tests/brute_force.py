@@ -165,7 +165,9 @@ def _successful(folder: str, table: str) -> list[dict]:
 
 @functools.cache
 def postings(folder: str) -> list[dict]:
-    return [page | page_fields(page["html"]) | {"job_link": page["url"]} for page in _successful(folder, "detail_pages")]
+    return [
+        page | page_fields(page["html"]) | {"job_link": page["url"]} for page in _successful(folder, "detail_pages")
+    ]
 
 
 @functools.cache
@@ -219,7 +221,9 @@ def _padded(texts: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
 @functools.cache
 def _taxonomy(folder: str) -> list[tuple]:
     rows = sorted(landed_rows(folder, "occupation_titles"), key=lambda row: row["title_pos"])
-    return list(zip(*((row["title_pos"], row["title"].lower(), sorted_words(row["title"])) for row in rows if row["title"])))
+    return list(
+        zip(*((row["title_pos"], row["title"].lower(), sorted_words(row["title"])) for row in rows if row["title"]))
+    )
 
 
 @functools.cache

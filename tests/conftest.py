@@ -11,7 +11,7 @@ pytest.register_assert_rewrite("tests.support")
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
+    settings = {"spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
     session = build_session(local_cores=8, settings=settings)
     session.sparkContext.setLogLevel("ERROR")
     return session

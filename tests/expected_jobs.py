@@ -81,8 +81,18 @@ def link_fetches(folder: str) -> list[dict]:
     def matched(link: dict) -> dict:
         candidates = fetches[link["run_id"], link["job_link"]]
         timely = [fetch for fetch in candidates if abs(fetch[0] - link["fetched_at"]) <= datetime.timedelta(minutes=30)]
-        values = (link["fetch_id"], link["job_link"], link["run_id"], link["fetched_at"], *min(timely, default=[None] * 2))
-        return dict(zip(("listing_fetch_id", "job_link", "run_id", "listed_at", "fetched_at", "detail_fetch_id"), values))
-
-    links = {(link["fetch_id"], link["job_link"]): link for link in brute_force.listing_links(folder) if link["job_link"]}
+        values = (
+            link["fetch_id"],
+            link["job_link"],
+            link["run_id"],
+            link["fetched_at"],
+            *min(timely, default=[None] * 2),
+        )
+        return dict(
+            zip(("listing_fetch_id", "job_link", "run_id", "listed_at", "fetched_at", "detail_fetch_id"), values)
+        )
+
+    links = {
+        (link["fetch_id"], link["job_link"]): link for link in brute_force.listing_links(folder) if link["job_link"]
+    }
     return [matched(link) for link in links.values()]

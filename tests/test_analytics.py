@@ -31,13 +31,17 @@ def test_ties_between_duplicates_go_to_the_least_link_then_the_least_id(spark):
         for n, links in enumerate(contests)
         for place, link in enumerate(links)
     ]
-    staged = stage_postings(frame(spark, schemas.RAW_JOB_POSTINGS, [row | {"fetched_at": at(1)} for row in rows]), day(20))
+    staged = stage_postings(
+        frame(spark, schemas.RAW_JOB_POSTINGS, [row | {"fetched_at": at(1)} for row in rows]), day(20)
+    )
     assert tuples(market.market_postings(staged), "row_id", "links") == [(-1, 2), (8, 2), (19, 2), (29, 0), (40, 2)]
 
 
 def test_pairs_of_very_long_lists_all_count(spark):
     shared = [f"s{number:03d}" for number in range(130)]
-    lists = [[*shared, *(f"rare {n} {number}" for number in range(500))] for n in range(4)] + [shared[:110], shared[-2:]]
+    lists = [
+        [*shared, *(f"rare {n} {number}" for number in range(500))] for n in range(4)
+    ] + [shared[:110], shared[-2:]]
     pairs = tuples(skill_network.skill_pairs(with_skills(spark, lists)), "skill_a", "skill_b", "together")
     assert pairs == [(*pair, 5) for pair in (*itertools.combinations(shared[:110], 2), shared[-2:])]
 
@@ -77,7 +81,9 @@ def test_centrality_solves_the_page_rank_equations(spark, folder):
     for pair in pairs:
         weights[index[pair["skill_a"]], index[pair["skill_b"]]] = pair["together"]
     weights += weights.T
-    exact = np.linalg.solve(np.eye(len(names)) - 0.85 * weights / weights.sum(0), np.full(len(names), 0.15 / len(names)))
+    exact = np.linalg.solve(
+        np.eye(len(names)) - 0.85 * weights / weights.sum(0), np.full(len(names), 0.15 / len(names))
+    )
 
     rows = tuples(queries.skill_centrality(spark, folder))
     assert [row[:3] for row in rows] == list(zip(names, (weights > 0).sum(0), weights.sum(0)))
@@ -104,7 +110,9 @@ def test_career_paths_agree_with_dijkstra(spark, folder):
 
 def assert_most_similar(recommended, postings: list[tuple]) -> None:
     """Every pair is a true candidate, and each posting has the five highest similarities there are."""
-    described = {row_id: (company, country, set(skills)) for row_id, company, country, skills in postings if len(skills) >= 3}
+    described = {
+        row_id: (company, country, set(skills)) for row_id, company, country, skills in postings if len(skills) >= 3
+    }
     holders = defaultdict(list)
     for row_id, (_, country, skills) in described.items():
         for skill in skills:
@@ -114,8 +122,12 @@ def assert_most_similar(recommended, postings: list[tuple]) -> None:
         found[row_id].append((other, similarity))
     assert set(found) <= set(described)
     for row_id, (company, country, skills) in described.items():
-        overlaps = Counter(other for skill in skills for other in holders[country, skill] if described[other][0] != company)
-        scores = {other: shared / (len(skills) + len(described[other][2]) - shared) for other, shared in overlaps.items()}
+        overlaps = Counter(
+            other for skill in skills for other in holders[country, skill] if described[other][0] != company
+        )
+        scores = {
+            other: shared / (len(skills) + len(described[other][2]) - shared) for other, shared in overlaps.items()
+        }
         assert len(dict(found[row_id])) == len(found[row_id])
         assert all(scores[other] == similarity for other, similarity in found[row_id])
         best = heapq.nlargest(5, (score for score in scores.values() if score >= 0.5))
@@ -123,7 +135,9 @@ def assert_most_similar(recommended, postings: list[tuple]) -> None:
 
 
 def test_similar_postings_are_exactly_the_best(spark, folder):
-    rows = [(row["row_id"], row["company_name"], row["country"], row["hard_names"]) for row in evaluate(folder, "openings")]
+    rows = [
+        (row["row_id"], row["company_name"], row["country"], row["hard_names"]) for row in evaluate(folder, "openings")
+    ]
     assert_most_similar(queries.similar_postings(spark, folder), rows)
 
 

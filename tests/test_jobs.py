@@ -43,7 +43,9 @@ def test_a_rerun_of_scrape_with_a_quota_replaces_the_handoff(spark, tmp_path):
     folder, target = data_folder("sf0.001"), str(tmp_path)
     handoff.write_records(batch_rows(spark, (1, day(1), "old")), target)
     scrape.run_scrape(spark, folder, target, quota=1)
-    firsts = {link["run_id"]: link["fetch_id"] for link in brute_force.first_seen_links(folder)[::-1] if link["fetch_id"]}
+    firsts = {
+        link["run_id"]: link["fetch_id"] for link in brute_force.first_seen_links(folder)[::-1] if link["fetch_id"]
+    }
     assert tuples(handoff.read_records(spark, target), "run_id", "fetch_id") == sorted(firsts.items())
 
 
@@ -90,10 +92,14 @@ def test_an_empty_crawl_gives_an_empty_warehouse(spark, tmp_path, capsys):
 
 def test_a_batch_replaces_whole_links_and_null_links_all_stay(spark, tmp_path):
     location = str(tmp_path)
-    raw_table.import_postings(batch_rows(spark, (1, None, "a"), (2, None, "b"), (3, None, None), (4, None, "")), location)
+    raw_table.import_postings(
+        batch_rows(spark, (1, None, "a"), (2, None, "b"), (3, None, None), (4, None, "")), location
+    )
     incoming = [(5, "b"), (6, "b"), (6, "b"), (7, None), (8, ""), (9, "A")]
     raw_table.load_batches(batch_rows(spark, *((row_id, day(1), link) for row_id, link in incoming)), location)
-    assert [row_id for row_id, in tuples(raw_table.read_postings(spark, location), "row_id")] == [1, 3, 5, 6, 6, 7, 8, 9]
+    assert [
+        row_id for row_id, in tuples(raw_table.read_postings(spark, location), "row_id")
+    ] == [1, 3, 5, 6, 6, 7, 8, 9]
 
 
 def test_batches_load_once_and_count_in_date_order_whenever_they_come(spark, tmp_path):
@@ -133,7 +139,9 @@ def test_fact_changes_are_the_difference_between_two_builds(spark, folder):
             expected.append(dict(key) | change)
     changes = jobs.refresh_star_incrementally(spark, folder)
     assert_same_rows(changes.drop("posting_id"), expected)
-    assert changes.where("NOT posting_id <=> md5(job_title || company_name || city || governorate || country)").isEmpty()
+    assert changes.where(
+        "NOT posting_id <=> md5(job_title || company_name || city || governorate || country)"
+    ).isEmpty()
 
 
 def test_handoff_loses_nothing(spark, tmp_path):
@@ -144,7 +152,9 @@ def test_handoff_loses_nothing(spark, tmp_path):
         for number, (text, score) in enumerate(zip(texts, scores))
     ]
     records = frame(spark, schemas.SCRAPED_RECORDS, [*rows, rows[0], {}])
-    handoff.write_records(records.withColumn("stray", F.lit(1)).drop("location"), str(tmp_path), schemas.SCRAPED_RECORDS)
+    handoff.write_records(
+        records.withColumn("stray", F.lit(1)).drop("location"), str(tmp_path), schemas.SCRAPED_RECORDS
+    )
     read_back = handoff.read_records(spark, str(tmp_path))
     assert read_back.schema == schemas.SCRAPED_RECORDS
     assert_same_rows(read_back, dicts(records))
@@ -169,7 +179,13 @@ def test_ingest_adds_each_fetch_once_to_one_shelf(spark, tmp_path):
 
 
 def test_validation_sets_each_failing_row_aside_once_with_all_reasons(spark, tmp_path):
-    sound = {"batch_date": day(1), "job_title": "", "company": "Acme", "job_description": "d", "mapped_onet_title": "clerks"}
+    sound = {
+        "batch_date": day(1),
+        "job_title": "",
+        "company": "Acme",
+        "job_description": "d",
+        "mapped_onet_title": "clerks",
+    }
     rows = [
         sound | {"row_id": 1, "job_link": "a"},
         sound | {"row_id": 2, "job_link": "a", "batch_date": day(2)},

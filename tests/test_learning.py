@@ -148,7 +148,9 @@ def test_words_used_alike_get_similar_vectors(spark):
 
 
 def test_learned_vectors_bring_action_verbs_together(spark, folder):
-    vectors = {token: np.array(vector) for token, vector in tuples(models.learn_word_vectors(spark, folder), "token", "vector")}
+    vectors = {
+        token: np.array(vector) for token, vector in tuples(models.learn_word_vectors(spark, folder), "token", "vector")
+    }
     assert all(vector.shape == (64,) and np.isfinite(vector).all() and vector.any() for vector in vectors.values())
     units = np.array([vector / np.linalg.norm(vector) for vector in vectors.values()])
     verbs = {word["term"] for word in landed_rows(folder, "word_lists") if word["list_name"] == "verb"}

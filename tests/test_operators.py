@@ -92,4 +92,6 @@ def test_page_rank_of_separate_two_sided_pieces(spark):
     edges = frame(spark, "a string, b string, weight bigint", [("hub", "x", 1), ("hub", "y", 1), ("p", "q", 7)])
     ranks = dict(tuples(graph.page_rank(graph.both_directions(edges, "a", "b", "weight")), "node", "rank"))
     hub = 0.03 * (1 + 2 * 0.85) / (1 - 0.85**2)
-    assert ranks == pytest.approx({"hub": hub, "x": (0.6 - hub) / 2, "y": (0.6 - hub) / 2, "p": 0.2, "q": 0.2}, abs=1e-8)
+    assert ranks == pytest.approx(
+        {"hub": hub, "x": (0.6 - hub) / 2, "y": (0.6 - hub) / 2, "p": 0.2, "q": 0.2}, abs=1e-8
+    )

@@ -6,7 +6,7 @@ import itertools
 import json
 import random
 import time
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 from hypothesis import given
@@ -18,6 +18,7 @@ from laborlake.functions import page_fields
 from laborlake.functions.markup_scan import scan
 from laborlake.operators import crawl, extraction
 from laborlake.queries import pages as queries
+from laborlake.sources.landed import read_table
 from tests import brute_force
 from tests.support import assert_columns_agree, at, distinct_rows, evaluate_on, frame, tuples
 
@@ -31,7 +32,11 @@ def script(content: object) -> str:
 
 
 FRAGMENTS = [
-    *(f"<{slash}{tag}>" for tag in ("div", "SPAN", "h1", "p", "li", "main", "article", "a", "br") for slash in ("", "/")),
+    *(
+        f"<{slash}{tag}>"
+        for tag in ("div", "SPAN", "h1", "p", "li", "main", "article", "a", "br")
+        for slash in ("", "/")
+    ),
     *(f"<div class='x {name}'>" for name in ("topcard__flavor", "description__text", "job-details")),
     '<h1 title="a>b" CLASS=topcard__title>',
     '<a href="/company/a?x=1&amp;y=2">',
@@ -122,7 +127,9 @@ def test_work_terms(spark):
 
 def test_addresses_and_places(spark):
     site = page_fields.Site(base_url="https://other.example", place_words=["uk", "st. lucia"])
-    urls = evaluate_on(spark, lambda href: page_fields.absolute_url(href, site), ["//a", "http:x", "HTTP:x", " /a", None])
+    urls = evaluate_on(
+        spark, lambda href: page_fields.absolute_url(href, site), ["//a", "http:x", "HTTP:x", " /a", None]
+    )
     assert urls == ["https://other.example//a", "http:x", None, None, None]
     texts = ["London, UK", "St. Lucia", "Stx Lucia", "Ukraine", "uk_", None]
     assert evaluate_on(spark, lambda text: page_fields.names_a_place(text, site), texts) == [True] * 2 + [False] * 4
@@ -187,3 +194,20 @@ def test_yield_report_agrees_with_plain_python(spark, folder):
     runs = {page["run_id"] for page in listings + details}
     expected = [{"run_id": run} | {name: counts[run] for name, counts in per_run.items()} for run in runs]
     assert_columns_agree(queries.crawl_yield_report(spark, folder), expected)
+
+
+def test_pending_fetches_are_the_unfetched_links_still_worth_a_try(spark, folder):
+    statuses = defaultdict(list)
+    for page in sorted(distinct_rows(folder, "detail_pages"), key=lambda page: (page["fetched_at"], page["fetch_id"])):
+        statuses[page["run_id"], page["url"]].append(page["status"])
+    expected = []
+    for link in brute_force.first_seen_links(folder):
+        tried = statuses[link["run_id"], link["job_link"]]
+        last_status = tried[-1] if tried else None
+        if link["fetch_id"] is None and last_status in (None, *crawl.RETRIED_STATUSES) and len(tried) <= 5:
+            expected.append(link | {"attempts": len(tried), "last_status": last_status})
+    assert_columns_agree(queries.pending_fetches(spark, folder), expected)
+
+    links, details = queries.dedup_first_seen_links(spark, folder), read_table(spark, folder, "detail_pages")
+    untried = [link for link in expected if not link["attempts"]]
+    assert_columns_agree(crawl.pending_fetches(links, details, max_retries=0), untried)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ import pytest
 from laborlake import schemas
 from laborlake.operators import salaries
 from laborlake.queries import salaries as queries
-from tests import expected_jobs
+from tests import brute_force, expected_jobs
 from tests.support import assert_columns_agree, at, distinct_rows, frame, tuples
 
 WORKED_HISTOGRAM = {20000: 1, 40000: 2, 60000: 3, 80000: 0, 100000: 4}
@@ -33,7 +34,13 @@ def series(*records: tuple) -> str:
 def test_only_plain_salaries_with_positive_integer_counts_are_buckets(spark):
     entries = {"007": 1, "1": "2", "2": 2.0, "3": None, "4": -1, "5": True, "6+": 1, "7\n": 1, "٨": 1, "9" * 16: 1}
     broken = [answer({1: 1})[:-1], answer({1: 1}) + "}", f"[{answer({1: 1})}]", "{'histogram': {'1': 1}}"]
-    misshapen = ['{"histogram": [1]}', json.dumps({"histogram": '{"1": 1}'}), '{"histogram": {"1": 1}, "x": no}', "", None]
+    misshapen = [
+        '{"histogram": [1]}',
+        json.dumps({"histogram": '{"1": 1}'}),
+        '{"histogram": {"1": 1}, "x": no}',
+        "",
+        None,
+    ]
     bodies = [answer(entries | {"10": 5_000_000_000}), *broken, *misshapen]
     assert tuples(salaries.salary_buckets(responses(spark, bodies))) == [(0, 7, "t", 1), (0, 10, "t", 5_000_000_000)]
 
@@ -97,3 +104,26 @@ def test_salary_columns_are_all_filled_or_all_null(spark):
 def test_enriched_records_agree_with_brute_force(spark, folder):
     expected = expected_jobs.priced(folder, distinct_rows(folder, "posting_records"))
     assert_columns_agree(queries.enrich_salaries(spark, folder), expected)
+
+
+def test_pending_lookups_name_each_occupation_once_with_its_reason(spark):
+    names = ["analysts", "bakers", "clerks", "drillers", "editors"]
+    taxonomy = frame(spark, schemas.OCCUPATION_TITLES, [(number, name, None) for number, name in enumerate(names)])
+    answers = [
+        (1, "bakers", at(1), answer({})),
+        (2, "clerks", at(1), answer({1: 1})),
+        (3, "drillers", at(2), answer({1: 1})),
+    ]
+    titles = ["Analyst", "Analyst", "Senior Analyst", "Baker", "Clerk", "Driller", None]
+    postings = frame(spark, "job_title string, fetched_at timestamp_ntz", [(title, at(32)) for title in titles])
+    due = salaries.pending_lookups(postings, taxonomy, frame(spark, schemas.SALARY_RESPONSES, answers))
+    expected = [("analysts", 3, "never_asked"), ("bakers", 1, "unusable"), ("clerks", 1, "stale")]
+    assert tuples(due, "title", "postings", "reason") == expected
+
+
+def test_pending_lookups_account_for_every_titled_record_without_pay(spark, folder):
+    records = expected_jobs.priced(folder, distinct_rows(folder, "posting_records"))
+    unpriced = [row["job_title"] for row in records if row["job_title"] is not None and row["onet_score"] is None]
+    expected = Counter(brute_force.title_match(folder, title)["mapped_onet_title"] for title in unpriced)
+    due = queries.pending_salary_lookups(spark, folder).where("reason <> 'stale'")
+    assert dict(tuples(due, "title", "postings")) == expected

@@ -58,7 +58,9 @@ def lookups(spark):
 
 
 def test_only_usable_vectors_near_a_trigger_qualify(spark):
-    texts = records(spark, "A history. Background and experience, background", "role past short broken endless gappy absent")
+    texts = records(
+        spark, "A history. Background and experience, background", "role past short broken endless gappy absent"
+    )
     found = sentences.requirement_sentences(texts, frame(spark, schemas.WORD_VECTORS, VECTORS))
     assert tuples(found) == [(0, 1, "background", "experience", 0.8, 3)]
 
@@ -68,14 +70,25 @@ def test_task_verbs_count_in_the_first_two_places(spark):
         return {"text": text, "pos": pos, "dep": dep, "tag": tag}
 
     root = token("Build", "VERB", "ROOT")
-    lists = [[root, root], [None, token("Making", "VERB", tag="VBG")], [None, None, root], [token("Be", "AUX", "ROOT")], [], None]
-    tagged = frame(spark, schemas.TAGGED_SENTENCES, [{"sentence_id": n, "tokens": words} for n, words in enumerate(lists)])
+    lists = [
+        [root, root],
+        [None, token("Making", "VERB", tag="VBG")],
+        [None, None, root],
+        [token("Be", "AUX", "ROOT")],
+        [],
+        None,
+    ]
+    tagged = frame(
+        spark, schemas.TAGGED_SENTENCES, [{"sentence_id": n, "tokens": words} for n, words in enumerate(lists)]
+    )
     found = tuples(sentences.with_task_verb(tagged), "sentence_id", "is_task", "verb", "verb_position")
     assert [row[1:] for row in found] == [(True, "Build", 0), (True, "Making", 1), *[(False, None, None)] * 4]
 
 
 def test_noise_rules_apply_in_order(spark, lookups):
-    texts = records(spark, "Build R, C, Go, workflows and first aid.\nWe like our programming", "Build R and C. C++ helps")
+    texts = records(
+        spark, "Build R, C, Go, workflows and first aid.\nWe like our programming", "Build R and C. C++ helps"
+    )
     assert tuples(skills.judged_skills(texts, lookups), "record_id", "skill_id", "verdict") == [
         (0, "5", "kept"),
         (0, "6", "no_context"),

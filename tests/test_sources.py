@@ -23,7 +23,9 @@ def test_taxonomy_csv_keeps_awkward_titles_and_file_order(spark, tmp_path):
 def test_skill_dictionary_json_gives_distinct_phrases(spark, tmp_path):
     path = tmp_path / "skills.json"
     path.write_text('{"skill_id": "1", "skill_name": "CI", "surface_forms": ["CI/CD", "ci  cd", null, "-"]}\n')
-    assert tuples(skill_phrases(formats.read_skill_dictionary_json(spark, str(path)))) == [("1", "ci cd", 2, "CI", None)]
+    assert tuples(
+        skill_phrases(formats.read_skill_dictionary_json(spark, str(path)))
+    ) == [("1", "ci cd", 2, "CI", None)]
 
 
 def test_changes_appear_only_on_commit_and_old_versions_stay_readable(spark, tmp_path):

@@ -27,7 +27,9 @@ WORKED_SIZES = dict(zip(star_schema.MODELS, (7, 5, 5, 1, 10, 6, 10)))
 
 @pytest.fixture
 def raw(spark):
-    rows = [dict(zip(COLUMNS, row), row_id=n, job_link=f"u{n}", fetched_at=at(n)) for n, row in enumerate(WORKED_ROWS, 1)]
+    rows = [
+        dict(zip(COLUMNS, row), row_id=n, job_link=f"u{n}", fetched_at=at(n)) for n, row in enumerate(WORKED_ROWS, 1)
+    ]
     return frame(spark, schemas.RAW_JOB_POSTINGS, rows)
 
 
@@ -38,9 +40,16 @@ def sizes(models) -> dict[str, int]:
 def test_worked_example(raw):
     models = star_schema.build_models(star.stage_postings(raw, day(20)))
     assert sizes(models) == WORKED_SIZES
-    keys = tuples(models[FACT].where("job_title = 'Data Engineer'"), "job_url", "posting_id", "company_id", "location_id")
+    keys = tuples(
+        models[FACT].where("job_title = 'Data Engineer'"), "job_url", "posting_id", "company_id", "location_id"
+    )
     assert keys == [
-        ("u2", "23ef49c1ebd95e326c4df7fd637868ec", "79d894520f4f94c267986a819e110bec", "6a9330ef6f91a2496e2db65fea8a8436")
+        (
+            "u2",
+            "23ef49c1ebd95e326c4df7fd637868ec",
+            "79d894520f4f94c267986a819e110bec",
+            "6a9330ef6f91a2496e2db65fea8a8436",
+        )
     ]
     report = tuples(star_schema.check_models(models))
     assert len(report) == 21

@@ -104,7 +104,10 @@ def test_page_load_replaces_stored_rows_by_the_latest_english_posting(spark, job
         land(job.landed, table, [dict(zip(TABLES[table].schema.names, row)) for row in rows])
     start = partial(postings.start_page_load, lookups=Lookups(spark, job.landed))
     english, french = "<h1>Analyst</h1><main>Build the SQL.</main>", "<main>Le SQL.</main>"
-    deliver(start, detail_pages=[fetch(11, at(2), "a", english), fetch(12, at(3), "a", french), fetch(13, at(3), "b", french)])
+    deliver(
+        start,
+        detail_pages=[fetch(11, at(2), "a", english), fetch(12, at(3), "a", french), fetch(13, at(3), "b", french)],
+    )
     late = [fetch(14, at(1), "a", english), fetch(15, at(1), "c", english), fetch(16, at(9), "c", english, status=500)]
     rows = deliver_with_replay(start, detail_pages=late * 2).read(raw_table.POSTINGS)
     assert tuples(rows, "row_id", "streamed", "job_link", "hard_skills", "median_salary_egp") == [

@@ -119,7 +119,9 @@ def test_queries_agree_with_plain_python(spark, folder):
     expectations = {
         queries.repair_mojibake: lambda row: repairs(row["job_description"]),
         queries.clean_text: lambda row: {name: brute_force.cleaned(row[name]) for name in cleaned_columns},
-        queries.clean_description: lambda row: {"job_description": brute_force.plain_description(row["job_description"])},
+        queries.clean_description: lambda row: {
+            "job_description": brute_force.plain_description(row["job_description"])
+        },
     }
     for query, expected in expectations.items():
         assert_same_rows(query(spark, folder), [{"record_id": row["record_id"]} | expected(row) for row in records])
