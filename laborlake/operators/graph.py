@@ -9,7 +9,8 @@ from laborlake.operators.joins import broadcast_if_small, look_up, partitioned_b
 from laborlake.sources.scratch import checkpointed, written
 
 # Steps that run as one plan before the state is saved and tested.
-_STEPS_PER_CHECKPOINT = 8
+_SEARCH_STEPS_PER_CHECKPOINT = 3
+_RANK_STEPS_PER_CHECKPOINT = 8
 _ONE_STEP = 1 << 32
 
 
@@ -22,6 +23,13 @@ def both_directions(edges: DataFrame, first: str, second: str, *carried: str) ->
     return edges.select(F.inline(F.array(*ends)), *carried)
 
 
+def _relabelled(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """Edges with both ends replaced as a two-column table of old and new labels says."""
+    for end in ("source", "target"):
+        edges = look_up(edges, labels.toDF(end, "_label"), [end]).withColumn(end, F.col("_label")).drop("_label")
+    return edges
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` on an edge from ``source`` to another ``target``, one node of its ``component``.
 
@@ -33,10 +41,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     def priority(column: str, step: int) -> Column:
         return F.struct(F.xxhash64(F.lit(step), column).alias("hash"), F.col(column).alias("node"))
 
-    def relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-        followed = look_up(rows, leaders.toDF(column, "_leader"), [column])
-        return followed.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
-
     def between_nodes(rows: DataFrame) -> DataFrame:
         ordered = rows.select(F.least("source", "target"), F.greatest("source", "target")).toDF("source", "target")
         return written(ordered.where(F.col("source") != F.col("target")).distinct())
@@ -46,12 +50,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         first = F.min(F.least(priority("source", len(merges)), priority("target", len(merges))))
         neighbourhoods = both_directions(edges, "source", "target").groupBy("source")
         leaders = written(neighbourhoods.agg(first["node"].alias("leader")))
-        edges = between_nodes(relabel(relabel(edges, "source", leaders), "target", leaders))
+        edges = between_nodes(_relabelled(edges, leaders))
         merges.append(leaders)
 
     components = merges.pop() if merges else edges
     for leaders in reversed(merges):
-        components = relabel(leaders, "leader", components)
+        followed = look_up(leaders, components.toDF("leader", "final"), ["leader"])
+        components = followed.select("source", F.coalesce("final", "leader"))
     return components.toDF("node", "component")
 
 
@@ -61,27 +66,35 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     A breadth-first search from all nodes at once, in which only the newest paths are extended. Paths
     stay partitioned by their source, so while the edges are small enough to broadcast a step needs no shuffle.
     """
+    edges = checkpointed(edges)
+    # Numbers make far shorter keys than names. Once written, they are the same for every reader.
+    names = both_directions(edges, "source", "target").select("source").distinct()
+    numbers = written(names.withColumn("number", F.monotonically_increasing_id()))
+    numbered = _relabelled(edges, numbers)
     # Steps and cost share one number, steps in the upper half, so that the least number is the best path.
-    moves = edges.select("source", "target", (F.col("cost") + _ONE_STEP).alias("length"))
-    stays = edges.select("source", F.col("source").alias("target"), F.lit(0).alias("length")).distinct()
-    paths = written(moves.union(stays))
+    moves = numbered.select("source", "target", (F.col("cost") + _ONE_STEP).alias("length"))
+    paths = written(moves.union(numbers.select("number", "number", F.lit(0))))
     onward = broadcast_if_small(paths.toDF("via", "next", "further"))
 
-    def is_newest(steps: int) -> Column:
-        return F.col("length") >= steps * _ONE_STEP
-
-    steps = 1
-    while not paths.where(is_newest(steps)).isEmpty():
+    # The length of the newest paths is a column, so that all steps share their generated code.
+    is_newest = F.col("length") >= F.col("horizon")
+    via = F.when(is_newest, F.col("target"))
+    paths = paths.withColumn("horizon", F.lit(_ONE_STEP))
+    while not paths.where(is_newest).isEmpty():
         paths = partitioned_by(paths, "source")
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            extended = paths.join(onward, F.when(is_newest(steps), F.col("target")) == F.col("via"), "left")
-            routes = extended.groupBy("source", F.coalesce("next", "target").alias("target"))
-            paths = routes.agg(F.min(F.col("length") + F.zeroifnull("further")).alias("length"))
-            steps += 1
+        for _ in range(_SEARCH_STEPS_PER_CHECKPOINT):
+            paths = (
+                paths.join(onward, via == F.col("via"), "left")
+                .groupBy("source", F.coalesce("next", "target").alias("target"))
+                .agg(
+                    F.min(F.col("length") + F.zeroifnull("further")).alias("length"),
+                    (F.max("horizon") + _ONE_STEP).alias("horizon"),
+                )
+            )
         paths = checkpointed(paths)
     parts = {"steps": F.floor(F.col("length") / _ONE_STEP), "cost": F.col("length") % _ONE_STEP}
-    others = paths.where(F.col("source") != F.col("target"))
-    return others.select("source", "target", *(part.cast("int").alias(name) for name, part in parts.items()))
+    named = _relabelled(paths.where(F.col("source") != F.col("target")), numbers.select("number", "source"))
+    return named.select("source", "target", *(part.cast("int").alias(name) for name, part in parts.items()))
 
 
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
@@ -121,7 +134,7 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
     even = F.lit(1 / node_count)
     state = nodes.select("node").toDF("source").withColumns({"rank": even, "previous": even, "boost": F.lit(1.0)})
     while True:
-        for _ in range(_STEPS_PER_CHECKPOINT):
+        for _ in range(_RANK_STEPS_PER_CHECKPOINT):
             inflows = transfers.join(state, "source").groupBy("target")
             state = inflows.agg(*next_state).withColumnRenamed("target", "source")
         state = checkpointed(state)

@@ -4,18 +4,17 @@ from __future__ import annotations
 
 import dataclasses
 import datetime
+from functools import partial
 
 from pyspark.sql import SparkSession
 
 from laborlake.functions.page_fields import DEFAULT_SITE, Site
-from laborlake.operators.columns import no_rows
 from laborlake.plans.enrich import enrich_scraped
 from laborlake.plans.handoff import read_records
 from laborlake.plans.lookups import Lookups
-from laborlake.plans.raw_table import import_postings
 from laborlake.plans.scrape import run_scrape
 from laborlake.plans.star_schema import run_build
-from laborlake.schemas import RAW_TABLE
+from laborlake.session import concurrently
 from laborlake.sources.dataset import Dataset
 
 
@@ -51,16 +50,14 @@ def run_daily(
     Each job commits what it has done together with its output. A job that fails stops the run, and
     the next call goes on from there. Once all three are done, further calls for that date do nothing.
     """
-    ran = []
+    ran, lookups = [], Lookups(spark, landed)
     if Dataset(spark, warehouse.handoff).notes.get("run") != str(run_date):
-        run_scrape(spark, landed, warehouse.handoff, site, quota, run=str(run_date))
+        scrape = partial(run_scrape, spark, landed, warehouse.handoff, site, quota, run=str(run_date))
+        concurrently(spark, [scrape, lambda: lookups.skills])
         ran.append("scrape")
 
-    if enrich_scraped(read_records(spark, warehouse.handoff), Lookups(spark, landed), warehouse.raw, run_date):
+    if enrich_scraped(read_records(spark, warehouse.handoff), lookups, warehouse.raw, run_date):
         ran.append("enrich")
-    else:
-        # Even a first crawl that found nothing leaves a raw table to build from.
-        import_postings(no_rows(spark, RAW_TABLE), warehouse.raw)
 
     built_from = Dataset(spark, warehouse.star).notes.get("built_from", {})
     current = (Dataset(spark, warehouse.raw).version, str(run_date))

@@ -25,7 +25,7 @@ def enrich_records(records: DataFrame, lookups: Lookups, raw_table: str) -> list
         english = written(lookups.add_skills(waiting))
         return lookups.add_salaries(english).withColumnRenamed("record_id", "row_id")
 
-    return load_batches(records, raw_table, prepare)
+    return load_batches(records, raw_table, prepare, feed="records")
 
 
 def enrich_scraped(scraped: DataFrame, lookups: Lookups, raw_table: str, batch_date: datetime.date) -> list[str]:
@@ -39,4 +39,4 @@ def enrich_scraped(scraped: DataFrame, lookups: Lookups, raw_table: str, batch_d
         return written(newest_per_link(english, ["fetched_at", "row_id"]))
 
     dated = scraped.withColumn("batch_date", F.lit(batch_date.isoformat()).cast("date"))
-    return load_batches(dated.withColumnRenamed("fetch_id", "record_id"), raw_table, prepare)
+    return load_batches(dated.withColumnRenamed("fetch_id", "record_id"), raw_table, prepare, feed="scrape")

@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laborlake.operators.columns import conform
+from laborlake.operators.columns import conform, no_rows
 from laborlake.operators.upsert import fold_batches, keep_last_load
 from laborlake.schemas import RAW_TABLE
 from laborlake.sources.dataset import Dataset
@@ -39,25 +39,28 @@ def load(table: Dataset, rows: DataFrame, streamed: bool = False, **notes: Any)
 
 
 def load_batches(
-    batches: DataFrame, location: str, prepare: Callable[[DataFrame], DataFrame] | None = None
+    batches: DataFrame, location: str, prepare: Callable[[DataFrame], DataFrame] | None = None, feed: str = "batches"
 ) -> list[str]:
-    """Load the batches, one per ``batch_date``, that the table doesn't have yet. Returns their dates.
+    """Load the batches of a ``feed``, one per ``batch_date``, that the table doesn't have yet. Returns their dates.
 
     ``prepare`` turns the waiting rows into the rows to load. However many batches wait, they are
     folded into one load, which has the effect of applying them in date order. The dates are committed
-    with it, so a rerun loads no batch twice and a stopped run loses none.
+    with it, so a rerun loads no batch twice and a stopped run loses none. The table is created if there
+    is none, even when nothing waits.
     """
     table = Dataset(batches.sparkSession, location)
-    loaded = table.notes.get("loaded_batches", [])
+    feeds = table.notes.get("loaded_batches", {})
+    loaded = feeds.get(feed, [])
     waiting = batches.where(~F.col("batch_date").isin(loaded)) if loaded else batches
     dates = sorted(waiting.agg(F.collect_set(F.col("batch_date").cast("string"))).first()[0])
     if not dates:
+        import_postings(no_rows(table.spark, RAW_TABLE), location)
         return []
 
     rows = fold_batches(prepare(waiting) if prepare else waiting)
-    if loaded and dates[0] < loaded[-1]:
+    if any(held[-1] > dates[0] for held in feeds.values()):
         # A batch that comes late must not undo the later ones that are in already.
         later = table.read_with_replaced(POSTINGS).where(F.col("batch_date") > dates[0])
         rows = keep_last_load(rows, later, LINK, "batch_date")
-    load(table, rows, loaded_batches=sorted(loaded + dates))
+    load(table, rows, loaded_batches=feeds | {feed: sorted(loaded + dates)})
     return dates

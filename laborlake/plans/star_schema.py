@@ -108,7 +108,8 @@ def run_build(
     """
     if unknown := set(views) - set(MODELS):
         raise ValueError(f"no such models: {sorted(unknown)}")
-    built_from = {"source": source, "source_version": Dataset(spark, source).version, "build_date": str(build_date)}
+    raw = Dataset(spark, source)
+    built_from = {"source": raw.location, "source_version": raw.version, "build_date": str(build_date)}
     published = Dataset(spark, target)
     published.notes["built_from"] = built_from
     for name in (*views, FACT_CHANGES):

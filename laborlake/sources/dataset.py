@@ -59,7 +59,7 @@ class Dataset:
 
     def __init__(self, spark: SparkSession, location: str, version: int | None = None):
         self.spark = spark
-        self.location = location.rstrip("/")
+        self.location = files.qualified(spark, location)
         self.version = self._newest_version() if version is None else version
         self.notes: dict[str, Any] = {}
         self._tables: dict[str, _Table] = {}

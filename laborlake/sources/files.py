@@ -20,10 +20,16 @@ def _resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location in full, with its file system, so that it means the same from any working folder."""
+    system, path = _resolve(spark, location)
+    return system.makeQualified(path).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Names directly inside a folder; none if the folder doesn't exist."""
     system, path = _resolve(spark, folder)
-    if not system.exists(path):
+    if system.isFile(path.getParent()) or not system.exists(path):
         return []
     return [entry.getPath().getName() for entry in system.listStatus(path)]
 

@@ -19,7 +19,7 @@ from laborlake.operators.joins import as_of_join, look_up
 from laborlake.session import concurrently
 from laborlake.sources.dataset import Dataset
 from laborlake.sources.scratch import checkpointed
-from laborlake.streaming.runner import StreamJob
+from laborlake.streaming.runner import StreamJob, without_copies
 
 LINK_REGISTER = "link_register"
 FETCH_HEALTH = "fetch_health"
@@ -37,8 +37,7 @@ def start_link_register(spark: SparkSession, job: StreamJob, site: Site = DEFAUL
     """Keep one row per link ever listed: when it was first and last seen, in which run first, and how often."""
     links = links_as_delivered(job.read(spark, "listing_pages"), site).where(F.col("job_link").isNotNull())
     register = (
-        links.select("fetch_id", "item_no", "run_id", "fetched_at", "job_link")
-        .dropDuplicates(["fetch_id", "item_no"])
+        without_copies(links.drop("page_no", "href"), ["fetch_id", "item_no"])
         .groupBy("job_link")
         .agg(
             F.min("fetched_at").alias("first_seen"),
@@ -58,7 +57,7 @@ def start_fetch_health(spark: SparkSession, job: StreamJob) -> StreamingQuery:
         "fetch_id", "status", hour_start.alias("hour_start"), is_empty.alias("is_empty")
     )
     hours = (
-        fetches.dropDuplicates(["fetch_id"])
+        without_copies(fetches, ["fetch_id"])
         .groupBy("hour_start")
         .agg(
             F.count("*").alias("fetches"),

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import dataclasses
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,6 +13,20 @@ from laborlake.sources.dataset import Dataset
 from laborlake.sources.landed import TABLES, table_path
 
 
+def without_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """A stream of short rows with each ``key`` once, however late it is delivered again.
+
+    Streaming de-duplication sends all copies of a row to one task. Merging those that lie in the same
+    block of input first keeps a row that was delivered very often from overloading it.
+    """
+
+    def distinct_per_block(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks:
+            yield from pa.table(block).group_by(block.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct_per_block, stream.schema.toNullable()).dropDuplicates(list(key))
+
+
 @dataclasses.dataclass(frozen=True)
 class StreamJob:
     """Where a streaming job reads and writes, and at what pace.

@@ -112,6 +112,12 @@ def test_batches_load_once_and_count_in_date_order_whenever_they_come(spark, tmp
     assert tuples(raw_table.read_postings(spark, location), "row_id", "job_link") == [(2, None), (3, "a"), (5, "b")]
 
 
+def test_two_feeds_can_each_have_a_batch_of_the_same_date(spark, tmp_path):
+    for row_id, feed in enumerate(["agency", "scrape"]):
+        raw_table.load_batches(batch_rows(spark, (row_id, day(1), feed)), str(tmp_path), feed=feed)
+    assert tuples(raw_table.read_postings(spark, str(tmp_path)), "job_link") == [("agency",), ("scrape",)]
+
+
 def test_a_failed_load_leaves_the_table_as_it_was(spark, tmp_path):
     location, batch = str(tmp_path), batch_rows(spark, (2, day(1), "a"))
     raw_table.import_postings(batch_rows(spark, (1, None, "a")), location)
