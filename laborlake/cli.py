@@ -48,11 +48,10 @@ def _scrape(spark: SparkSession, landed: str, target: str, site: Site, quota: in
 
 def _enrich(spark: SparkSession, landed: str, raw: str, records: str | None, date: datetime.date) -> None:
     """Add skills to the English records and load them into the raw table."""
-    lookups = Lookups(spark, landed)
     if records:
-        loaded = enrich.enrich_scraped(handoff.read_records(spark, records), lookups, raw, date)
+        loaded = enrich.enrich_scraped(handoff.read_records(spark, records), Lookups(spark, landed), raw, date)
     else:
-        loaded = enrich.enrich_records(read_distinct(spark, landed, "posting_records"), lookups, raw)
+        loaded = enrich.run_enrich(spark, landed, raw)
     print("loaded batches:", ", ".join(loaded) or "none")
 
 

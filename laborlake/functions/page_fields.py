@@ -16,6 +16,8 @@ from laborlake.functions.markup import element_pieces, line_text, tight_text
 # The elements that any field is read from.
 FIELD_TAGS = frozenset({"h1", "a", "span", "div", "section", "main", "article", "script"})
 
+# Words that mark a header line as a place.
+PLACE_WORDS = ("remote", "egypt", "cairo", "dubai", "saudi", "uk", "usa", "canada", "germany", "france", "australia")
 # Spellings of the kinds of employment, in lower case.
 EMPLOYMENT_TYPES = "full.?time|part.?time|contract|internship|temporary|freelance"
 # Labels for where the work is done and the words that signal each, strongest first.
@@ -34,8 +36,7 @@ class Site:
     fallback_classes: Sequence[str] = ("description", "details")
     # A fallback container only counts as the description if its text is longer than this.
     fallback_min_length: int = 100
-    # Words that mark a header line as a place.
-    place_words: Sequence[str] = tuple("remote egypt cairo dubai saudi uk usa canada germany france australia".split())
+    place_words: Sequence[str] = PLACE_WORDS
 
 
 DEFAULT_SITE = Site()

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Sequence
+from itertools import chain
 
 import numpy as np
 
-# Titles whose bounds are worked out in one matrix product.
-_TITLES_PER_STEP = 256
+# Pairs whose bounds are worked out in one matrix product.
+_PAIRS_PER_STEP = 250_000
+# In a large alphabet, several characters share a column. That only loosens the bounds.
+_MAX_COLUMNS = 1024
 
 
 def letter_masks(text: str) -> dict[str, int]:
@@ -46,14 +49,15 @@ def best_matches(titles: Sequence[str], candidates: Sequence[str]) -> tuple[np.n
     """
     columns: dict[tuple[str, int], int] = {}
     held = [[columns.setdefault(letter, len(columns)) for letter in _numbered_letters(text)] for text in candidates]
-    candidate_letters = _indicator_rows(held, len(columns)).T
+    candidate_letters = _count_rows(held, len(columns)).T
     candidate_lengths = np.array([len(text) for text in candidates])
 
     winners, scores = np.zeros(len(titles), np.int64), np.zeros(len(titles))
-    for start in range(0, len(titles), _TITLES_PER_STEP):
-        step = titles[start : start + _TITLES_PER_STEP]
+    titles_per_step = 1 + _PAIRS_PER_STEP // (len(candidates) + 1)
+    for start in range(0, len(titles), titles_per_step):
+        step = titles[start : start + titles_per_step]
         held = [[columns[letter] for letter in _numbered_letters(title) if letter in columns] for title in step]
-        shared = (_indicator_rows(held, len(columns)) @ candidate_letters).astype(np.float64)
+        shared = (_count_rows(held, len(columns)) @ candidate_letters).astype(np.float64)
         lengths = np.array([len(title) for title in step])[:, None] + candidate_lengths
         bounds = np.where(lengths == 0, 100.0, 200 * shared / np.maximum(lengths, 1))
         for number, (title, title_bounds) in enumerate(zip(step, bounds), start):
@@ -61,11 +65,11 @@ def best_matches(titles: Sequence[str], candidates: Sequence[str]) -> tuple[np.n
     return winners, scores
 
 
-def _indicator_rows(held_columns: list[list[int]], width: int) -> np.ndarray:
-    rows = np.zeros((len(held_columns), width), np.float32)
-    for row, held in zip(rows, held_columns):
-        row[held] = 1
-    return rows
+def _count_rows(held_columns: list[list[int]], width: int) -> np.ndarray:
+    counts = np.zeros((len(held_columns), min(width, _MAX_COLUMNS)), np.float32)
+    rows = np.repeat(np.arange(len(held_columns)), np.fromiter(map(len, held_columns), int))
+    np.add.at(counts, (rows, np.fromiter(chain.from_iterable(held_columns), int) % _MAX_COLUMNS), 1)
+    return counts
 
 
 def _best_within_bounds(title: str, candidates: Sequence[str], bounds: np.ndarray) -> tuple[int, float]:

@@ -25,6 +25,16 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
     return top_per_key(rows, key, order, 1, "_rank").drop("_rank")
 
 
+def once_per_id(rows: DataFrame, id_column: str) -> DataFrame:
+    """Rows without their copies, partitioned by id in one shuffle that several branches of a plan can share.
+
+    After ``dropDuplicates``, each branch would be pruned to its own columns and so scan and shuffle for itself.
+    """
+    others = F.struct(*(name for name in rows.columns if name != id_column))
+    packed = rows.where(F.col(id_column).isNotNull()).groupBy(id_column)
+    return packed.agg(F.first(others).alias("_row")).select(id_column, "_row.*").select(*rows.columns)
+
+
 def number_within(
     rows: DataFrame, key: Sequence[str], coarse_order: Sequence[str], fine_order: Sequence[str], number: str
 ) -> DataFrame:

@@ -18,6 +18,7 @@ from laborlake.functions.text import strip
 from laborlake.functions.tokens import tokens
 from laborlake.operators.joins import broadcast_if_small
 from laborlake.operators.language import english_only
+from laborlake.operators.ranking import once_per_id
 from laborlake.operators.sentences import SENTENCE, searched_sentences, sentence_cues
 from laborlake.session import concurrently
 from laborlake.sources.scratch import written
@@ -148,10 +149,8 @@ def judged_skills(records: DataFrame, lookups: SkillLookups) -> DataFrame:
 
 
 def english_with_skills(records: DataFrame, lookups: SkillLookups) -> DataFrame:
-    """The English records, with their sorted lists of hard and soft skills; empty where none were found.
-
-    ``record_id`` must be unique. ``records`` is read three times, twice for its descriptions alone.
-    """
+    """The English records, each once, with their sorted lists of hard and soft skills; empty if none were found."""
+    records = once_per_id(records.drop(*LISTED_TYPES), "record_id")
     kept = judged_skills(records, lookups).where(F.col("verdict") == "kept")
     lists = kept.groupBy("record_id").agg(
         *(
@@ -159,7 +158,7 @@ def english_with_skills(records: DataFrame, lookups: SkillLookups) -> DataFrame:
             for column, skill_type in LISTED_TYPES.items()
         )
     )
-    english = english_only(records.drop(*LISTED_TYPES), lookups.word_lists)
+    english = english_only(records, lookups.word_lists)
     return english.join(lists, "record_id", "left").fillna("", subset=list(LISTED_TYPES))
 
 
@@ -174,6 +173,7 @@ def unknown_words(
         .union(word_lists.select(F.lower("term")))
     )
     cues = broadcast_if_small(sentence_cues(word_vectors, word_lists))
+    records = once_per_id(records.select("record_id", "job_description", "company", "batch_date"), "record_id")
     searched = searched_sentences(english_only(records, word_lists), cues, "company", "batch_date")
     words = searched.select("record_id", "company", "batch_date", F.explode_outer("tokens").alias("token"))
     word_like = (F.length("token") >= SHORTEST_NAME) & F.col("token").rlike(r"^\p{L}")

@@ -4,28 +4,30 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laborlake.operators.joins import partitioned_by
 from laborlake.operators.upsert import newest_per_link
 from laborlake.plans.lookups import Lookups
 from laborlake.plans.raw_table import load_batches
+from laborlake.sources.landed import once_per_delivery, read_table
 from laborlake.sources.scratch import written
 
 
-def enrich_records(records: DataFrame, lookups: Lookups, raw_table: str) -> list[str]:
-    """Price, enrich and load the dated batches of scraped records. Returns the dates newly loaded.
+def run_enrich(spark: SparkSession, landed: str, raw_table: str) -> list[str]:
+    """Price, enrich and load the dated batches of landed ``posting_records``. Returns the dates newly loaded.
 
     The language is tested first, so a link whose new text isn't English keeps its older rows.
     """
+    lookups = Lookups(spark, landed)
 
     def prepare(waiting: DataFrame) -> DataFrame:
         lookups.prepare()
-        english = written(lookups.add_skills(waiting))
+        english = written(lookups.add_skills(once_per_delivery(waiting, landed, "posting_records")))
         return lookups.add_salaries(english).withColumnRenamed("record_id", "row_id")
 
-    return load_batches(records, raw_table, prepare, feed="records")
+    return load_batches(read_table(spark, landed, "posting_records"), raw_table, prepare, feed="records")
 
 
 def enrich_scraped(scraped: DataFrame, lookups: Lookups, raw_table: str, batch_date: datetime.date) -> list[str]:

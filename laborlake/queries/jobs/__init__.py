@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from laborlake.operators.joins import look_up
 from laborlake.plans import daily, enrich, handoff, ingest, raw_table, scrape, star_merge, star_schema, validation
-from laborlake.plans.lookups import Lookups
 from laborlake.queries.warehouse import BUILD_DATE
 from laborlake.sources.landed import read_distinct, read_table, table_path
 from laborlake.sources.scratch import new_folder
@@ -42,7 +41,7 @@ def scrape_jobs(spark: SparkSession, sf_dir: str) -> DataFrame:
 def enrich_jobs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The second daily job: the raw table after the English records have been enriched and loaded."""
     warehouse = _warehouse_with_stored_postings(spark, sf_dir)
-    enrich.enrich_records(read_distinct(spark, sf_dir, "posting_records"), Lookups(spark, sf_dir), warehouse.raw)
+    enrich.run_enrich(spark, sf_dir, warehouse.raw)
     return raw_table.read_postings(spark, warehouse.raw).drop("streamed")
 
 

@@ -48,8 +48,8 @@ def filter_skill_noise(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def extract_skills(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every English posting with its lists of hard and soft skills."""
-    enriched = Lookups(spark, sf_dir).add_skills(_records(spark, sf_dir))
-    return enriched.select("record_id", "job_link", "hard_skills", "soft_skills")
+    records = _records(spark, sf_dir).select("record_id", "job_link", "job_description")
+    return Lookups(spark, sf_dir).add_skills(records).drop("job_description")
 
 
 def unknown_skill_candidates(spark: SparkSession, sf_dir: str) -> DataFrame:

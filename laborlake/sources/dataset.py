@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import dataclasses
 import json
-import re
 import uuid
 from collections.abc import Sequence
 from functools import reduce
@@ -31,7 +30,6 @@ from laborlake.sources.formats import JSON_LINES_OPTIONS
 # Upserts that may pile up beside a table before they are folded into it.
 MAX_PENDING_UPSERTS = 16
 
-_VERSION_FILE = re.compile(r"(\d{8})\.json")
 _FORMAT_OPTIONS = {"parquet": {}, "json": JSON_LINES_OPTIONS}
 _LOAD = "_load"
 _REMOVED = "_removed"
@@ -175,8 +173,8 @@ class Dataset:
         return f"{self.location}/_versions/{version:08d}.json"
 
     def _newest_version(self) -> int:
-        names = files.list_names(self.spark, f"{self.location}/_versions")
-        return max((int(found[1]) for name in names if (found := _VERSION_FILE.fullmatch(name))), default=0)
+        name = files.last_name(self.spark, f"{self.location}/_versions", "[0-9]*.json")
+        return int(name.removesuffix(".json")) if name else 0
 
     def _publish(self) -> None:
         tables = {name: dataclasses.asdict(table) for name, table in sorted(self._tables.items())}

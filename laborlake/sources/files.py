@@ -26,12 +26,19 @@ def qualified(spark: SparkSession, location: str) -> str:
     return system.makeQualified(path).toString()
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Names directly inside a folder; none if the folder doesn't exist."""
-    system, path = _resolve(spark, folder)
-    if system.isFile(path.getParent()) or not system.exists(path):
-        return []
-    return [entry.getPath().getName() for entry in system.listStatus(path)]
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at a location."""
+    system, path = _resolve(spark, location)
+    return not system.isFile(path.getParent()) and system.exists(path)
+
+
+def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """Of the names in a folder that match a glob pattern, the one that sorts last."""
+    if not exists(spark, folder):
+        return None
+    system, path = _resolve(spark, f"{folder}/{pattern}")
+    matches = system.globStatus(path)
+    return matches[-1].getPath().getName() if matches else None
 
 
 def usage(spark: SparkSession, location: str) -> Usage:

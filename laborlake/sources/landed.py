@@ -64,17 +64,22 @@ def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return rows
 
 
-def read_distinct(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A landed table with every row once.
+def once_per_delivery(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Rows that were read from a landed table, each once.
 
     Copies are merged before the shuffle, so a row that was delivered very often overloads no task.
     The result is partitioned by the row's id, and later groupings by that id need no shuffle.
     """
-    rows = read_table(spark, folder, name)
     delivery_id = TABLES[name].delivery_id
     if delivery_id is None:
         return rows
-    cores = spark.sparkContext.defaultParallelism
-    if files.usage(spark, table_path(folder, name)).size_bytes < cores * _SMALL_SHUFFLE_BYTES:
-        rows = rows.repartition(cores, delivery_id)
-    return rows.dropDuplicates([delivery_id])
+    distinct = rows.dropDuplicates([delivery_id])
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if files.usage(rows.sparkSession, table_path(folder, name)).size_bytes < cores * _SMALL_SHUFFLE_BYTES:
+        return distinct.repartition(cores, delivery_id)
+    return distinct
+
+
+def read_distinct(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A landed table with every row once."""
+    return once_per_delivery(read_table(spark, folder, name), folder, name)

@@ -67,7 +67,7 @@ def start_page_load(spark: SparkSession, job: StreamJob, lookups: Lookups, site:
     def load(extracted: DataFrame, table: Dataset) -> None:
         # Each step below reads the one before it more than once.
         records = checkpointed(extracted.withColumnRenamed("fetch_id", "record_id"))
-        english = lookups.add_skills(records.dropDuplicates(["record_id"])).withColumnRenamed("record_id", "row_id")
+        english = lookups.add_skills(records).withColumnRenamed("record_id", "row_id")
         newest = newest_per_link(english, _FETCH_VERSION)
         if POSTINGS in table:
             held = table.read_with_replaced(POSTINGS).where("streamed")

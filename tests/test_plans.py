@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laborlake import cli
-from laborlake.operators import extraction
+from laborlake.operators import extraction, skills
 from laborlake.operators.joins import look_up
 from laborlake.operators.upsert import keep_last_load
-from laborlake.queries import market, skills, text, warehouse
+from laborlake.plans.lookups import Lookups
+from laborlake.queries import market, text, warehouse
 from laborlake.sources.landed import TABLES, read_table
 from tests.support import land
 
@@ -68,12 +69,20 @@ def test_search_pushes_its_period_into_the_scan(spark, folder):
     assert "GreaterThan(fetched_at" in plan_of(text.filter_search(spark, folder))
 
 
-@pytest.mark.parametrize("query", [skills.skill_full_matches, skills.skill_partial_matches, skills.filter_skill_noise])
-def test_skill_matching_shuffles_records_once_and_tokens_never(spark, folder, query):
-    [shuffle] = steps(query(spark, folder), "Exchange")
+@pytest.mark.parametrize("match", [skills.full_matches, skills.partial_matches, skills.judged_skills])
+def test_skill_matching_shuffles_records_once_and_tokens_never(spark, folder, match):
+    records = read_table(spark, folder, "posting_records").dropDuplicates(["record_id"])
+    [shuffle] = steps(match(records, Lookups(spark, folder).skills), "Exchange")
     assert "hashpartitioning(record_id" in shuffle and "token" not in shuffle
 
 
+def test_language_skills_and_records_share_one_shuffle(spark, folder, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    enriched = Lookups(spark, folder).add_skills(read_table(spark, folder, "posting_records"))
+    assert sum("record_id" in shuffle for shuffle in steps(enriched, "Exchange")) == 1
+    assert len(steps(enriched, "ReusedExchange")) == 2
+
+
 def test_dimensions_read_only_their_columns(spark, folder):
     [scan] = steps(warehouse.dim_location(spark, folder), "Scan")
     assert "ReadSchema: struct<location:string,job_description:string>" in scan

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import random
+
 import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
@@ -34,6 +36,13 @@ def test_pruned_search_finds_the_first_best_of_the_textbook_scores(title, candid
     assert (winner, score) == (scores.argmax(), scores.max())
 
 
+def test_a_large_alphabet_loses_no_match():
+    generator = random.Random(10)
+    texts = ["".join(chr(0x4E00 + generator.randrange(3000)) for _ in range(30)) for _ in range(300)]
+    winners, _ = best_matches(texts[:100], texts[100:])
+    assert list(winners) == [brute_force.similarities(title, texts[100:]).argmax() for title in texts[:100]]
+
+
 @pytest.mark.parametrize("occupations_per_task", [titles.OCCUPATIONS_PER_TASK, 1], ids=["broadcast", "tiled"])
 def test_worked_examples(spark, occupations_per_task):
     postings = posted(spark, "ENGINEER\xa0 data", "Senior Data Engineer", "Junior Accountant", "zzz", "zzz", " ", None)
