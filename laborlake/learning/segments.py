@@ -71,8 +71,9 @@ def segment_postings(
             break
 
     final = _distances(members.drop("least"), _centres(members, segments), segments)
+    # One row per segment.
     sizes = members.groupBy("segment").agg(F.sum("postings").alias("segment_size"))
-    return look_up(look_up(described, final, ["hard_skills"]), sizes, ["segment"]).select(
+    return look_up(described, final, ["hard_skills"]).join(F.broadcast(sizes), "segment").select(
         "row_id",
         F.size("hard_skills").alias("skill_count"),
         "segment",

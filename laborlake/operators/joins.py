@@ -5,13 +5,24 @@ from __future__ import annotations
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from laborlake.sources import files
 from laborlake.sources.scratch import checkpointed
 
 MAX_BROADCAST_BYTES = 16 << 20
+# A salted join spreads this many of the most frequent keys. No other key can hold over a 32nd of the rows.
+_SALTED_KEYS = 32
+
+
+def _is_small(lookup: DataFrame) -> bool:
+    total = 0
+    for path in lookup.inputFiles():
+        total += files.usage(lookup.sparkSession, unquote(path)).size_bytes
+        if total > MAX_BROADCAST_BYTES:
+            return False
+    return total > 0
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
@@ -21,12 +32,11 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     the words of a table of texts rather than the dictionary. ``lookup`` must not be much larger than
     its files: write a derived table out first.
     """
-    total = 0
-    for path in lookup.inputFiles():
-        total += files.usage(lookup.sparkSession, unquote(path)).size_bytes
-        if total > MAX_BROADCAST_BYTES:
-            return lookup
-    return F.broadcast(lookup) if total else lookup
+    return F.broadcast(lookup) if _is_small(lookup) else lookup
+
+
+def _shuffle_tasks(spark: SparkSession) -> int:
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
 def partitioned_by(rows: DataFrame, *key: str) -> DataFrame:
@@ -35,13 +45,13 @@ def partitioned_by(rows: DataFrame, *key: str) -> DataFrame:
     Adaptive execution sizes a shuffle by its bytes and would merge this one into too few tasks. Later
     joins and groupings by the key reuse the partitioning.
     """
-    spark = rows.sparkSession
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return rows.repartition(tasks, *key)
+    return rows.repartition(_shuffle_tasks(rows.sparkSession), *key)
 
 
-def look_up(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows to a table with few rows per key, in a form in which Spark can split a hot key.
+def look_up(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "left", also: Sequence[Column] = ()
+) -> DataFrame:
+    """Join rows to a table with few rows per key, on the key and ``also``, so that Spark can split a hot key.
 
     Adaptive execution only splits a skewed join whose two sides come straight out of a shuffle.
     A lookup that was just aggregated by the key doesn't: the join would reuse its partitioning. A
@@ -49,8 +59,35 @@ def look_up(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "
     leave those out of the lookup where it shouldn't.
     """
     aliases = {name: f"_lookup_{name}" for name in key}
-    condition = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
-    return rows.join(lookup.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
+    same_key = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
+    return rows.join(lookup.withColumnsRenamed(aliases), [*same_key, *also], how).drop(*aliases.values())
+
+
+def salted_look_up(
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    how: str = "left",
+    also: Sequence[Column] = (),
+    spread_by: Column | None = None,
+) -> DataFrame:
+    """:func:`look_up` for wide rows of which one key may hold most, balanced whatever the session's settings.
+
+    A small lookup, as in :func:`broadcast_if_small`, is broadcast. Otherwise a pass over the key columns
+    finds the most frequent keys. Their rows are dealt out over all tasks by ``spread_by``, and their lookup
+    rows are copied to each. The default, a row's partition, also parts exact copies and survives task retries.
+    """
+    if _is_small(lookup):
+        return look_up(rows, F.broadcast(lookup), key, how, also)
+
+    key_hash = F.xxhash64(*key)
+    frequent = rows.groupBy(key_hash.alias("hash")).count().orderBy(F.desc("count"), "hash").limit(_SALTED_KEYS)
+    is_frequent = F.array_contains(frequent.agg(F.collect_list("hash")).scalar(), key_hash)
+    salts = F.when(is_frequent, _shuffle_tasks(rows.sparkSession)).otherwise(1)
+    spread = F.spark_partition_id() if spread_by is None else spread_by
+    copies = lookup.withColumn("_salts", salts).withColumn("_salt", F.explode(F.sequence(F.lit(1), "_salts")))
+    salted = rows.withColumn("_salt", F.pmod(spread, salts) + 1)
+    return look_up(salted, copies.drop("_salts"), [*key, "_salt"], how, also).drop("_salt")
 
 
 def as_of_join(

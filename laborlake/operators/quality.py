@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laborlake.operators.columns import quoted
-from laborlake.operators.joins import look_up
+from laborlake.operators.joins import salted_look_up
 
 _CHECK_COLUMNS = ("model", "column_name", "check_name")
 
@@ -125,12 +125,12 @@ def with_failed_checks(
         elif check.name == "unique":
             key = [*unique_within, check.column]
             repeated = rows.where(value.isNotNull()).groupBy(*key).count().where(F.col("count") > 1)
-            marked = look_up(marked, repeated.withColumnRenamed("count", flag), key)
+            marked = salted_look_up(marked, repeated.withColumnRenamed("count", flag), key)
             fails = F.col(flag).isNotNull()
         else:
             parent, parent_column = check.parent
             known = parents[parent].groupBy(F.col(parent_column).alias(check.column)).agg(F.lit(True).alias(flag))
-            marked = look_up(marked, known, [check.column])
+            marked = salted_look_up(marked, known, [check.column])
             fails = value.isNotNull() & F.col(flag).isNull()
         failure = F.struct(
             F.lit(check.name).alias("check_name"),

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laborlake.functions import histograms, json_values
-from laborlake.operators.joins import as_of_join, look_up
+from laborlake.operators.joins import as_of_join, look_up, salted_look_up
 from laborlake.operators.ranking import first_per_key
 from laborlake.operators.titles import match_titles
 from laborlake.schemas import SALARY_COLUMNS
-from laborlake.sources.scratch import checkpointed
+from laborlake.sources.scratch import checkpointed, written
 
 LOCAL_COUNTRY = "EG"
 # Local pay is taken to be this share of what purchasing power alone would make it.
@@ -94,11 +94,12 @@ def price_list(responses: DataFrame, ppp_responses: DataFrame, country: str = LO
 def with_salaries(postings: DataFrame, taxonomy: DataFrame, prices: DataFrame) -> DataFrame:
     """Add the seven salary columns: all filled if the title's occupation is in ``prices``, else all null.
 
-    ``postings`` is read twice, once for its titles alone.
+    Each distinct title is matched and priced once. The title column of ``postings`` is read ahead for that.
     """
     matches = match_titles(postings, taxonomy).where(F.col("title_pos").isNotNull())
     priced = look_up(matches, prices.withColumnRenamed("title", "mapped_onet_title"), ["mapped_onet_title"], "inner")
-    return look_up(postings.drop(*SALARY_COLUMNS), priced.select("job_title", *SALARY_COLUMNS), ["job_title"])
+    by_title = written(priced.select("job_title", *SALARY_COLUMNS))
+    return salted_look_up(postings.drop(*SALARY_COLUMNS), by_title, ["job_title"])
 
 
 def pending_lookups(

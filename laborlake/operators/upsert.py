@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from laborlake.operators.joins import salted_look_up
 from laborlake.operators.ranking import first_per_key
 
 # A change in any of these makes a new version of a posting.
@@ -14,18 +15,22 @@ VERSIONED_COLUMNS = ("company", "location", "job_title", "job_description", "emp
 
 
 def keep_last_load(
-    rows: DataFrame, loads: DataFrame, key: Sequence[str], load: str, null_keys_match: bool = False
+    rows: DataFrame,
+    loads: DataFrame,
+    key: Sequence[str],
+    load: str,
+    null_keys_match: bool = False,
+    spread_by: Column | None = None,
 ) -> DataFrame:
     """Drop the rows whose key comes again in a later load. A null ``load`` precedes all others.
 
-    ``loads`` is reduced to one row per key first, so any number of loads cost one anti-join. The
-    null-safe comparison lets adaptive execution split a hot key, as in ``look_up``.
+    ``loads`` is reduced to one row per key first, so any number of loads cost one anti-join.
     """
     if not null_keys_match:
         loads = loads.dropna(subset=list(key))
-    last = loads.groupBy(*(F.col(name).alias(f"_last_{name}") for name in key)).agg(F.max(load).alias("_last"))
-    same_key = [F.col(name).eqNullSafe(F.col(f"_last_{name}")) for name in key]
-    return rows.join(last, [*same_key, F.col(load).isNull() | (F.col(load) < F.col("_last"))], "left_anti")
+    last = loads.groupBy(*key).agg(F.max(load).alias("_last"))
+    is_earlier = F.col(load).isNull() | (F.col(load) < F.col("_last"))
+    return salted_look_up(rows, last, key, "left_anti", [is_earlier], spread_by)
 
 
 def fold_batches(batches: DataFrame) -> DataFrame:

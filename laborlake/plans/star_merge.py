@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from laborlake.functions import postings
 from laborlake.operators import star
-from laborlake.operators.joins import look_up
+from laborlake.operators.joins import broadcast_if_small, look_up
 from laborlake.plans import star_schema
 from laborlake.plans.raw_table import POSTINGS
 from laborlake.plans.star_schema import BRIDGE, CHECK_REPORT, FACT, FACT_CHANGES, STAGING, STAR_MODELS
 from laborlake.session import concurrently
 from laborlake.sources.dataset import Dataset
-from laborlake.sources.scratch import checkpointed
+from laborlake.sources.scratch import checkpointed, written
 
 _DIMENSION_KEYS = {
     "dim_company": ("company_name",),
@@ -39,6 +39,11 @@ def _among(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return look_up(rows, keys, keys.columns, "left_semi")
 
 
+def _key_table(rows: DataFrame, *key: str) -> DataFrame:
+    """The distinct keys of some rows, broadcast if they are few enough, so that the table isn't shuffled for them."""
+    return broadcast_if_small(written(rows.select(*key).distinct()))
+
+
 def _replace(published: Dataset, name: str, keys: DataFrame, rows: DataFrame) -> None:
     """Put ``rows`` in the place of a model's rows with the given keys, unless the model is a view."""
     if name in published:
@@ -52,7 +57,7 @@ def _merge_dimension(published: Dataset, name: str, touched: DataFrame, staged:
 
 
 def _merge_bridge(published: Dataset, touched: DataFrame, staged: DataFrame) -> None:
-    keys = _with_keys(touched).select("posting_id").distinct()
+    keys = _key_table(_with_keys(touched), "posting_id")
     _replace(published, BRIDGE, keys, star.fact_job_posting_skill(_among(_with_keys(staged), keys)))
 
 
@@ -63,7 +68,7 @@ def _merge_dimensions_and_bridge(published: Dataset, touched: DataFrame, staged:
 
 
 def _merge_fact(published: Dataset, touched: DataFrame, staged: DataFrame, urls: DataFrame, former: DataFrame) -> None:
-    keys = _with_keys(touched).select(*_FACT_KEY).distinct()
+    keys = _key_table(_with_keys(touched), *_FACT_KEY)
     peers = checkpointed(_among(_with_keys(staged), keys).select(*staged.columns))
     former_peers = look_up(peers, urls, urls.columns, "left_anti").unionByName(former)
     old, new = star.surviving_postings(former_peers), star.surviving_postings(peers)
@@ -91,7 +96,7 @@ def run_merge(spark: SparkSession, target: str) -> bool:
     published.notes["built_from"] = built_from | {"source_version": raw.version}
     staged = star_schema.staged_source(spark, **published.notes["built_from"])
     loaded = raw.upserted_since(POSTINGS, built_from["source_version"])
-    urls = loaded.select(postings.staged_url("job_link").alias("job_url")).distinct()
+    urls = _key_table(loaded.withColumn("job_url", postings.staged_url("job_link")), "job_url")
     # Whatever can have changed shows in the rows that these addresses had before, or in those loaded since.
     former = checkpointed(_among(star_schema.staged_source(spark, **built_from), urls))
     build_date = datetime.date.fromisoformat(built_from["build_date"])

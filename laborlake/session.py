@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Over 2,000 partitions, Spark otherwise records only average block sizes, in which no skew shows.
+    "spark.shuffle.accurateBlockSkewedFactor": "5",
     # A streaming job repeats a few hundred generated classes in every micro-batch; the default keeps 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -32,6 +32,7 @@ MAX_PENDING_UPSERTS = 16
 
 _FORMAT_OPTIONS = {"parquet": {}, "json": JSON_LINES_OPTIONS}
 _LOAD = "_load"
+_PLACE = "_place"
 _REMOVED = "_removed"
 
 
@@ -75,10 +76,12 @@ class Dataset:
         rows = self._scan(table, table.folders)
         if not table.upserts:
             return rows
-        upserts = self._scan_upserts(table, table.upserts)
-        every_load = rows.withColumns({_LOAD: F.lit(0), _REMOVED: F.lit(False)}).unionByName(upserts)
-        current = keep_last_load(every_load, upserts, table.key, _LOAD, table.null_keys_match)
-        return current.where(~F.col(_REMOVED)).drop(_LOAD, _REMOVED)
+        # Spreading a hot key's rows by their place in the file, not by partition, lets filters reach the scan.
+        place = F.col("_metadata.row_index")
+        upserts = self._scan_upserts(table, table.upserts).withColumn(_PLACE, place)
+        every_load = rows.withColumns({_PLACE: place, _LOAD: F.lit(0), _REMOVED: F.lit(False)}).unionByName(upserts)
+        current = keep_last_load(every_load, upserts, table.key, _LOAD, table.null_keys_match, F.col(_PLACE))
+        return current.where(~F.col(_REMOVED)).drop(_PLACE, _LOAD, _REMOVED)
 
     def read_with_replaced(self, name: str) -> DataFrame:
         """A plain scan of a table, in which rows that recent upserts replaced still appear."""
@@ -130,6 +133,8 @@ class Dataset:
             self._tables[name] = dataclasses.replace(self._tables[name], **keyed)
             return
         table = self._tables[name]
+        if table.partition_by or table.file_format != "parquet":
+            raise ValueError(f"{name} is not a plain Parquet table")
         if table.upserts and (list(table.key), table.null_keys_match) != (list(key), null_keys_match):
             raise ValueError(f"{name} is upserted by {table.key}, not by {key}")
         change = self._in_layout(table, rows).withColumn(_REMOVED, F.lit(False))

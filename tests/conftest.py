@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from laborlake.operators import joins
 from laborlake.session import build_session
 
 pytest.register_assert_rewrite("tests.support")
@@ -36,3 +37,11 @@ def settings(spark):
 def folder(request):
     """A folder of sample tables. ``TEST_SCALES`` can name others, or several."""
     return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+
+
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join_strategy(request, settings, monkeypatch):
+    """Run a test a second time as if every lookup were too large to broadcast."""
+    if request.param == "shuffled":
+        settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+        monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)

@@ -49,6 +49,7 @@ def test_a_rerun_of_scrape_with_a_quota_replaces_the_handoff(spark, tmp_path):
     assert tuples(handoff.read_records(spark, target), "run_id", "fetch_id") == sorted(firsts.items())
 
 
+@pytest.mark.usefixtures("either_join_strategy")
 def test_enrich_agrees_with_loading_batch_by_batch(spark, folder):
     incoming = expected_jobs.enriched(folder, distinct_rows(folder, "posting_records"), "record_id")
     table = [row | {"batch_date": None} for row in landed_rows(folder, "raw_job_postings")]
@@ -90,6 +91,7 @@ def test_an_empty_crawl_gives_an_empty_warehouse(spark, tmp_path, capsys):
     assert {name: rows.count() for name, rows in models.items()} == dict.fromkeys(star_schema.MODELS, 0)
 
 
+@pytest.mark.usefixtures("either_join_strategy")
 def test_a_batch_replaces_whole_links_and_null_links_all_stay(spark, tmp_path):
     location = str(tmp_path)
     raw_table.import_postings(
@@ -138,7 +140,8 @@ def test_fact_changes_are_the_difference_between_two_builds(spark, folder):
     expected = []
     for key in before | after:
         old, new = before.get(key, {}), after.get(key, {})
-        if old != new:
+        # Compared as text, in which NaN equals NaN as it does in Spark.
+        if repr(old) != repr(new):
             change = {"change_type": "updated" if old and new else "deleted" if old else "inserted"}
             for side, row in (("old", old), ("new", new)):
                 change |= {f"{side}_job_url": row.get("job_url"), f"{side}_median_salary": row.get("median_salary_egp")}
@@ -184,6 +187,7 @@ def test_ingest_adds_each_fetch_once_to_one_shelf(spark, tmp_path):
     assert len(list(archive.glob("fetches/*/shelf=stored/fetch_date=2025-10-02"))) == 1
 
 
+@pytest.mark.usefixtures("either_join_strategy")
 def test_validation_sets_each_failing_row_aside_once_with_all_reasons(spark, tmp_path):
     sound = {
         "batch_date": day(1),

@@ -11,13 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laborlake import cli
-from laborlake.operators import extraction, skills
-from laborlake.operators.joins import look_up
-from laborlake.operators.upsert import keep_last_load
+from laborlake.operators import extraction, joins, skills
 from laborlake.plans.lookups import Lookups
 from laborlake.queries import market, text, warehouse
+from laborlake.sources.dataset import Dataset
 from laborlake.sources.landed import TABLES, read_table
-from tests.support import land
+from tests.support import land, tuples
 
 SPLIT_EVEN_SMALL_SKEW = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -26,6 +25,11 @@ SPLIT_EVEN_SMALL_SKEW = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
     "spark.sql.shuffle.partitions": "64",
 }
+NO_HELP_WITH_SKEW = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.shuffle.partitions": "32",
+}
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -99,17 +103,43 @@ def test_an_analysis_without_pay_shuffles_no_description(spark, folder):
     assert "job_description" not in shuffle and "Ordering" not in shuffle
 
 
-@pytest.mark.parametrize(
-    "join",
-    [
-        lambda rows: look_up(rows, rows.groupBy("key").count(), ["key"]),
-        lambda rows: keep_last_load(rows, rows, ["key"], "id"),
-    ],
-    ids=["look_up", "keep_last_load"],
-)
-def test_a_key_with_a_third_of_the_rows_is_split_across_tasks(spark, settings, join):
-    settings(SPLIT_EVEN_SMALL_SKEW)
+@pytest.fixture
+def skewed(spark):
+    """Rows of which a third share one key."""
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
-    joined = join(spark.range(60_000).withColumns({"key": key, "payload": F.sha2(F.col("id").cast("string"), 256)}))
+    payload = F.sha2(F.col("id").cast("string"), 256)
+    return spark.range(0, 60_000, numPartitions=32).withColumns({"key": key, "payload": payload})
+
+
+def largest_task_share(rows: DataFrame) -> float:
+    sizes = [size for _, size in tuples(rows.withColumn("task", F.spark_partition_id()).groupBy("task").count())]
+    return max(sizes) / sum(sizes)
+
+
+def test_adaptive_execution_can_split_the_hot_key_of_a_look_up(settings, skewed):
+    settings(SPLIT_EVEN_SMALL_SKEW)
+    joined = joins.look_up(skewed, skewed.groupBy("key").count(), ["key"])
     joined.toArrow()
     assert "skew=true" in plan_of(joined)
+
+
+def test_salting_balances_a_hot_key_without_adaptive_execution(settings, skewed):
+    settings(NO_HELP_WITH_SKEW)
+    lookup = skewed.groupBy("key").count().where("key % 2 = 0")
+    plain, salted = (join(skewed, lookup, ["key"]) for join in (joins.look_up, joins.salted_look_up))
+    assert largest_task_share(plain) > 1 / 3 and largest_task_share(salted) < 0.12
+    assert tuples(salted) == tuples(plain)
+
+
+def test_large_upserts_are_applied_evenly_and_filters_still_reach_the_scan(
+    spark, settings, skewed, tmp_path, monkeypatch
+):
+    settings(NO_HELP_WITH_SKEW)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    tables = Dataset(spark, str(tmp_path))
+    tables.upsert("rows", skewed, ["key"])
+    tables.upsert("rows", skewed.where("key < 100").withColumn("payload", F.lit("new")), ["key"])
+    rows = tables.read("rows")
+    assert largest_task_share(rows) < 0.12
+    assert tuples(rows.groupBy(F.col("payload") == "new").count()) == [(False, 39_934), (True, 20_066)]
+    assert "EqualTo(payload,new)" in plan_of(rows.where("payload = 'new'"))

@@ -102,6 +102,7 @@ def test_models_can_be_views_and_a_stopped_build_leaves_the_old_ones(spark, raw,
     assert star_schema.read_check_report(spark, target).count() == 21
 
 
+@pytest.mark.usefixtures("either_join_strategy")
 def test_a_merge_equals_a_full_rebuild_and_can_be_repeated(spark, tmp_path, monkeypatch):
     # So few values make keys collide, duplicates compete and dimension members come and go.
     choices = {
