@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import datetime
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -138,5 +139,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(_parser().parse_args(argv))
     if "date" in arguments and arguments["date"] is None:
         arguments["date"] = datetime.datetime.now(datetime.UTC).date()
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("laborlake").setLevel(logging.INFO)
     run, local_cores = arguments.pop("run"), arguments.pop("local")
     run(build_session(local_cores), **arguments)

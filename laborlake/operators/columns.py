@@ -15,15 +15,10 @@ def conform(rows: DataFrame, layout: StructType) -> DataFrame:
     """Exactly the layout's columns, in its order and types: missing ones are null, others are dropped.
 
     Columns are matched by name, ignoring case and reading a space as an underscore, so a table with
-    a column ``job title`` needs no renaming first.
+    a column ``job title`` needs no renaming first. A type that could not be stored in its column
+    without parsing, such as text for a number, is an error.
     """
-    present = {name.lower().replace(" ", "_"): quoted(name) for name in rows.columns}
-    return rows.selectExpr(
-        *(
-            f"CAST({present.get(field.name, 'NULL')} AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
-            for field in layout
-        )
-    )
+    return rows.toDF(*(name.lower().replace(" ", "_") for name in rows.columns)).to(layout)
 
 
 def no_rows(spark: SparkSession, layout: StructType) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -97,8 +99,8 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     return named.select("source", "target", *(part.cast("int").alias(name) for name, part in parts.items()))
 
 
-def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
-    """Weighted PageRank of an undirected graph whose ``links`` list each edge in both directions.
+def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+    """Weighted PageRank of an undirected graph whose ``links`` list each positive edge in both directions.
 
     Returns ``node``, ``neighbours``, ``strength`` and ``rank``. The ranks' errors add up to at most
     ``tolerance``. The iteration matrix of an undirected graph has real eigenvalues, so Chebyshev
@@ -133,10 +135,11 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8)
 
     even = F.lit(1 / node_count)
     state = nodes.select("node").toDF("source").withColumns({"rank": even, "previous": even, "boost": F.lit(1.0)})
-    while True:
+    error = math.inf
+    while error > tolerance:
         for _ in range(_RANK_STEPS_PER_CHECKPOINT):
             inflows = transfers.join(state, "source").groupBy("target")
             state = inflows.agg(*next_state).withColumnRenamed("target", "source")
         state = checkpointed(state)
-        if state.agg(error_bound).first()[0] <= tolerance:
-            return nodes.join(state.select("source", "plain").toDF("node", "rank"), "node")
+        [error] = state.agg(error_bound).first()
+    return nodes.join(state.select("source", "plain").toDF("node", "rank"), "node")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from laborlake.operators.columns import conform, no_rows
 from laborlake.operators.upsert import fold_batches, keep_last_load
-from laborlake.schemas import RAW_TABLE
+from laborlake.schemas import RAW_JOB_POSTINGS, RAW_TABLE
 from laborlake.sources.dataset import Dataset
 
 POSTINGS = "raw_job_postings"
@@ -18,10 +18,14 @@ LINK = ["job_link"]
 
 
 def import_postings(stored: DataFrame, location: str) -> None:
-    """Start a raw table as a copy of postings kept elsewhere. Does nothing if the table exists."""
+    """Start a raw table as a copy of postings kept elsewhere. Does nothing if the table exists.
+
+    Columns that they lack are null, except that rows without ids get a hash of their content.
+    """
     table = Dataset(stored.sparkSession, location)
     if POSTINGS not in table:
-        load(table, stored)
+        identified = stored if "row_id" in stored.columns else stored.withColumn("row_id", F.xxhash64("*"))
+        load(table, conform(identified, RAW_TABLE))
 
 
 def read_postings(spark: SparkSession, location: str) -> DataFrame:
@@ -32,8 +36,10 @@ def read_postings(spark: SparkSession, location: str) -> DataFrame:
 def load(table: Dataset, rows: DataFrame, streamed: bool = False, **notes: Any) -> None:
     """Replace the held rows whose link is among ``rows`` and add ``rows``, all in one commit.
 
-    Columns are matched by name, a null link replaces nothing, and the first load creates the table.
+    Columns are matched by name and type, a null link replaces nothing, and the first load creates the table.
     """
+    if missing := [name for name in RAW_JOB_POSTINGS.names if name not in rows.columns]:
+        raise ValueError(f"rows are replaced whole, so a load without {missing} would erase stored values")
     table.upsert(POSTINGS, conform(rows.withColumn("streamed", F.lit(streamed)), RAW_TABLE), LINK)
     table.commit(**notes)
 

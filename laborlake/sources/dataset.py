@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import dataclasses
 import json
+import logging
 import uuid
 from collections.abc import Sequence
 from functools import reduce
@@ -100,7 +101,7 @@ class Dataset:
         self, name: str, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()
     ) -> None:
         """Create a table, or replace it whole."""
-        table = _Table(rows.schema.jsonValue(), file_format, partition_by)
+        table = _Table(rows.schema.toNullable().jsonValue(), file_format, partition_by)
         self._tables[name] = dataclasses.replace(table, folders=[self._write(name, table, rows)])
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
@@ -186,6 +187,7 @@ class Dataset:
         state = json.dumps({"notes": self.notes, "tables": tables}, indent=1)
         files.publish_text(self.spark, self._version_file(self.version + 1), state)
         self.version += 1
+        logging.getLogger(__name__).info("published version %d of %s", self.version, self.location)
 
     def _write(self, name: str, table: _Table, rows: DataFrame) -> str:
         folder = f"{name}/{uuid.uuid4().hex}"

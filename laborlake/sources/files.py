@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import uuid
+from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -81,6 +83,18 @@ def publish_text(spark: SparkSession, location: str, text: str) -> None:
     rename(spark, draft, location)
 
 
+@contextlib.contextmanager
+def passing_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """A new, uniquely named folder that is removed again at the end of the block."""
+    folder = make_session_folder(spark, parent, prefix)
+    try:
+        yield folder
+    finally:
+        system, path = _resolve(spark, folder)
+        system.delete(path, True)
+        system.cancelDeleteOnExit(path)
+
+
 def make_session_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a new, uniquely named folder that is removed again when the application ends."""
     folder = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"

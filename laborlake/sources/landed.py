@@ -1,4 +1,7 @@
-"""The landed input tables: one Parquet file or folder ``<name>.parquet`` each, in a common folder."""
+"""The landed input tables: one Parquet file or folder ``<name>.parquet`` each, in a common folder.
+
+The two tables that people maintain by hand can also lie there as text.
+"""
 
 from __future__ import annotations
 
@@ -8,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from laborlake import schemas
-from laborlake.sources import files
+from laborlake.sources import files, formats
 
 _MEGABYTE = 1 << 20
 # With less than this per core, a few files hold too few Parquet row groups to occupy all cores.
-_ROW_GROUP_BYTES = 128 * _MEGABYTE
+_ROW_GROUP_BYTES = 32 * _MEGABYTE
 # With less than this per core, adaptive execution merges a shuffle into fewer tasks than cores.
 _SMALL_SHUFFLE_BYTES = 2 * _MEGABYTE
 
@@ -38,6 +41,10 @@ TABLES = {
     "word_vectors": LandedTable(schemas.WORD_VECTORS),
     "word_lists": LandedTable(schemas.WORD_LISTS),
 }
+_TEXT_FILES = {
+    "occupation_titles": ("occupation_titles.csv", formats.read_taxonomy_csv),
+    "skill_dictionary": ("skill_dictionary.jsonl", formats.read_skill_dictionary_json),
+}
 
 
 def table_path(folder: str, name: str) -> str:
@@ -47,6 +54,9 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A landed table under its declared schema, repeated deliveries included."""
+    if name in _TEXT_FILES and not files.exists(spark, table_path(folder, name)):
+        file_name, read = _TEXT_FILES[name]
+        return read(spark, f"{folder}/{file_name}")
     return spark.read.schema(TABLES[name].schema).parquet(table_path(folder, name))
 
 

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import contextlib
 import tempfile
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
 from laborlake.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SCOPE_PROPERTY = "laborlake.scratch.scope"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,7 +29,21 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An empty folder of this application's own inside the shared folder."""
-    return files.make_session_folder(spark, shared_folder(spark), f"laborlake-{purpose}")
+    parent = spark.sparkContext.getLocalProperty(_SCOPE_PROPERTY) or shared_folder(spark)
+    return files.make_session_folder(spark, parent, f"laborlake-{purpose}")
+
+
+@contextlib.contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders made inside the block at its end, instead of when the application ends."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE_PROPERTY)
+    with files.passing_folder(spark, shared_folder(spark), "laborlake-scope") as folder:
+        context.setLocalProperty(_SCOPE_PROPERTY, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE_PROPERTY, outer)
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:

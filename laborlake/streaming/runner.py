@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from laborlake.sources.dataset import Dataset
 from laborlake.sources.landed import TABLES, table_path
+from laborlake.sources.scratch import scratch_scope
 
 
 def without_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -55,10 +56,15 @@ class StreamJob:
         twice must have the effect of applying it once.
         """
         spark = stream.sparkSession
+
+        def apply_batch(rows: DataFrame, _batch_id: int) -> None:
+            with scratch_scope(spark):
+                apply(rows, Dataset(spark, self.target))
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return (
             stream.writeStream.outputMode("update")
-            .foreachBatch(lambda rows, _: apply(rows, Dataset(spark, self.target)))
+            .foreachBatch(apply_batch)
             .option("checkpointLocation", f"{self.target}/_progress")
             .trigger(**trigger)
             .start()

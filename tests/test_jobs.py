@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from laborlake import cli, schemas
@@ -114,6 +115,18 @@ def test_batches_load_once_and_count_in_date_order_whenever_they_come(spark, tmp
     assert tuples(raw_table.read_postings(spark, location), "row_id", "job_link") == [(2, None), (3, "a"), (5, "b")]
 
 
+def test_batch_columns_are_matched_by_name_and_type(spark, tmp_path):
+    location, batch = str(tmp_path), batch_rows(spark, (2, day(1), "b"))
+    raw_table.import_postings(frame(spark, "job_link string, `job title` string", [("a", "Clerk")]), location)
+    with pytest.raises(ValueError, match="hard_skills"):
+        raw_table.load_batches(batch.drop("hard_skills"), location)
+    with pytest.raises(AnalysisException, match="onet_score"):
+        raw_table.load_batches(batch.withColumn("onet_score", F.lit("high")), location)
+    raw_table.load_batches(batch.select(batch.columns[::-1]).withColumn("onet_score", F.lit(7)), location)
+    loaded = raw_table.read_postings(spark, location).where("row_id IS NOT NULL")
+    assert tuples(loaded, "job_link", "job_title", "onet_score") == [("a", "Clerk", None), ("b", None, 7.0)]
+
+
 def test_two_feeds_can_each_have_a_batch_of_the_same_date(spark, tmp_path):
     for row_id, feed in enumerate(["agency", "scrape"]):
         raw_table.load_batches(batch_rows(spark, (row_id, day(1), feed)), str(tmp_path), feed=feed)

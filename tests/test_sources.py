@@ -6,26 +6,27 @@ import pytest
 
 from laborlake.operators.skills import skill_phrases
 from laborlake.operators.titles import taxonomy_titles
-from laborlake.sources import dataset, formats, scratch
+from laborlake.session import concurrently
+from laborlake.sources import dataset, files, scratch
 from laborlake.sources.dataset import Dataset
+from laborlake.sources.landed import read_table
 from tests.support import frame, tuples
 
 PAIRS = "key string, value int"
 
 
 def test_taxonomy_csv_keeps_awkward_titles_and_file_order(spark, tmp_path):
-    path = tmp_path / "titles.csv"
+    path = tmp_path / "occupation_titles.csv"
     path.write_bytes('Code,Title\r\n1," Clerks,  ""Senior"" "\r\n2,\r\n3,"ÉTUDES\nII"\r\n4,""\r\n5,a\\b\r\n'.encode())
-    titles = taxonomy_titles(formats.read_taxonomy_csv(spark, str(path)))
+    titles = taxonomy_titles(read_table(spark, str(tmp_path), "occupation_titles"))
     assert tuples(titles) == [(1, ' clerks,  "senior" ', None), (3, "études\nii", None), (5, "a\\b", None)]
 
 
 def test_skill_dictionary_json_gives_distinct_phrases(spark, tmp_path):
-    path = tmp_path / "skills.json"
+    path = tmp_path / "skill_dictionary.jsonl"
     path.write_text('{"skill_id": "1", "skill_name": "CI", "surface_forms": ["CI/CD", "ci  cd", null, "-"]}\n')
-    assert tuples(
-        skill_phrases(formats.read_skill_dictionary_json(spark, str(path)))
-    ) == [("1", "ci cd", 2, "CI", None)]
+    phrases = skill_phrases(read_table(spark, str(tmp_path), "skill_dictionary"))
+    assert tuples(phrases) == [("1", "ci cd", 2, "CI", None)]
 
 
 def test_changes_appear_only_on_commit_and_old_versions_stay_readable(spark, tmp_path):
@@ -75,6 +76,15 @@ def test_intermediate_tables_lie_in_the_shared_folder(spark):
     assert all(shared in path for path in scratch.written(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_only_the_tables_made_inside_it(spark):
+    before = scratch.written(spark.range(3))
+    with scratch.scratch_scope(spark):
+        [inside] = concurrently(spark, [lambda: scratch.written(spark.range(3))])
+    after = scratch.written(spark.range(3))
+    assert not any(files.exists(spark, path) for path in inside.inputFiles())
+    assert before.count() == after.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
