@@ -32,9 +32,17 @@ _REFERENCE = re.compile(r"&(#\w++;?|\w++[;=]?)", re.ASCII)
 _SELF_CLOSED_ENDS = frozenset({"/", " /", '"/', "'/"})
 
 
+def _decoded(text: str) -> str:
+    try:
+        return unescape(text)
+    except ValueError:
+        # A number too long for Python to read is no character either.
+        return unescape(re.sub(r"&#[0-9]{100,};?", "\N{REPLACEMENT CHARACTER}", text))
+
+
 def _decode_reference(found: re.Match[str]) -> str:
     # In an attribute only whole names count, or "?a=1&section=2" would gain a section sign.
-    return unescape(found[0]) if found[1].startswith("#") or found[1] in html5 else found[0]
+    return _decoded(found[0]) if found[1].startswith("#") or found[1] in html5 else found[0]
 
 
 def _element(tag: str, tag_body: str, first_piece: int) -> dict:
@@ -68,7 +76,7 @@ def scan(html: str, wanted_tags: Collection[str] = ()) -> tuple[list[str], list[
     open_elements: list[dict] = []
     for text, raw_tag, raw_tag_body, code, closing, tag, tag_body, unfinished in _STEP.findall(html):
         if text or unfinished:
-            pieces.append(unescape(text + unfinished))
+            pieces.append(_decoded(text + unfinished))
         if not wanted_tags:
             continue
 

@@ -133,7 +133,7 @@ def _pair_scores(left: str, right: str) -> Column:
     return F.arrow_udf(pair_similarity, DoubleType())(left, right)
 
 
-def match_titles_approximately(postings: DataFrame, taxonomy: DataFrame, convincing_score: float = 65) -> DataFrame:
+def match_titles_approximately(postings: DataFrame, taxonomy: DataFrame, convincing_score: float = 50) -> DataFrame:
     """Like :func:`match_titles`, at a cost per title that hardly depends on the size of the taxonomy.
 
     A title is only scored against the occupations whose word stems it all contains. An equi-join on

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import math
 import os
+import random
 from collections.abc import Callable, Iterable, Sequence
 from pathlib import Path
 
@@ -113,3 +114,15 @@ def evaluate_on(spark: SparkSession, expression: Callable[[Column], Column], val
     """An expression's result for each of some strings, in their order."""
     rows = frame(spark, "position int, value string", enumerate(values))
     return [result for _, result in tuples(rows.select("position", expression(F.col("value")).alias("result")))]
+
+
+def damaged(text: str, count: int) -> list[str]:
+    """Made-up corruptions of a JSON text: in each, one or two short stretches are replaced or added."""
+    generator = random.Random(count)
+    insertions = ["", *'{}[],:"\\ -.0e\n', "null", "true", '"x"', "[]", "{}", "1.5", "\\u00e9"]
+
+    def damage(current: str) -> str:
+        position = generator.randrange(len(current) + 1)
+        return current[:position] + generator.choice(insertions) + current[position + generator.randrange(3) :]
+
+    return [damage(damage(text)) if number % 2 else damage(text) for number in range(count)]

@@ -20,7 +20,7 @@ from laborlake.operators import crawl, extraction
 from laborlake.queries import pages as queries
 from laborlake.sources.landed import read_table
 from tests import brute_force
-from tests.support import assert_columns_agree, at, distinct_rows, evaluate_on, frame, tuples
+from tests.support import assert_columns_agree, at, damaged, distinct_rows, evaluate_on, frame, tuples
 
 POSTING = {"@type": "JobPosting", "description": "<p>Structured</p>"}
 CONTAINER = '<div class="description__text">Visible</div>'
@@ -113,6 +113,13 @@ def test_description_tiers(spark):
     assert dict(zip(cases, found)) == cases
 
 
+def test_damaged_structured_data_is_judged_as_by_a_strict_parser(spark):
+    posting = {"@type": "JobPosting", "n": [1, {}], "description": "D"}
+    htmls = [script(code) for content in (posting, [{"a": 1}, posting]) for code in damaged(json.dumps(content), 3000)]
+    expected = [{"fetch_id": number} | brute_force.page_fields(html) for number, html in enumerate(htmls)]
+    assert_columns_agree(extraction.structured_descriptions(pages(spark, htmls)), expected)
+
+
 def test_work_terms(spark):
     cases = {
         "contract, then full-time; hybrid, not remote": ("Contract", "Remote"),

@@ -13,7 +13,7 @@ from laborlake import schemas
 from laborlake.operators import salaries
 from laborlake.queries import salaries as queries
 from tests import brute_force, expected_jobs
-from tests.support import assert_columns_agree, at, distinct_rows, frame, tuples
+from tests.support import assert_columns_agree, at, damaged, distinct_rows, frame, tuples
 
 WORKED_HISTOGRAM = {20000: 1, 40000: 2, 60000: 3, 80000: 0, 100000: 4}
 FIGURES = ("datapoints", "mean_salary", "p10_salary", "median_salary", "p90_salary")
@@ -45,6 +45,21 @@ def test_only_plain_salaries_with_positive_integer_counts_are_buckets(spark):
     assert tuples(salaries.salary_buckets(responses(spark, bodies))) == [(0, 7, "t", 1), (0, 10, "t", 5_000_000_000)]
 
 
+def test_damaged_answers_are_judged_as_by_a_strict_parser(spark):
+    def buckets(body: str) -> list[tuple]:
+        try:
+            entries = json.loads(body)["histogram"].items()
+        except (ValueError, LookupError, TypeError, AttributeError):
+            return []
+        return sorted((int(key), jobs) for key, jobs in entries if key.isdigit() and type(jobs) is int and jobs > 0)
+
+    bodies = damaged('{"a": [1], "histogram": {"111": 20, "2345": 7, "x": [3]}, "b": {"c": "d"}}', 6000)
+    found = {body: [] for body in bodies}
+    for number, salary, _, jobs in tuples(salaries.salary_buckets(responses(spark, found))):
+        found[list(found)[number]].append((salary, jobs))
+    assert {body: rows for body, rows in found.items() if rows != buckets(body)} == {}
+
+
 def test_worked_and_extreme_histograms(spark):
     histograms = [WORKED_HISTOGRAM, {0: 4 * 10**9, 10**14: 4 * 10**9}, {5: 1}, {5: 0}, {1: 2**63 - 1, 2: 2**63 - 1}]
     stats = salaries.with_histogram_stats(responses(spark, map(answer, histograms)))

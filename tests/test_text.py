@@ -46,6 +46,7 @@ def test_clean_description(spark):
         "1 < 2 and cafÃ©": "1 < 2 and cafÃ©",
         "a<!-- hidden -->b<script>x = '</p>'</script>": "a\nb",
         "pay <b 5000 and more": "pay <b 5000 and more",
+        "&amp;&#" + "9" * 5000 + ";": "&\N{REPLACEMENT CHARACTER}",
         "<br>": "",
         None: "",
     }
