@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laborlake.analytics.market import skills_of_posting
-from laborlake.operators.joins import look_up
+from laborlake.operators.joins import look_up, partitioned_by
 from laborlake.operators.percentiles import exact_percentiles
 from laborlake.operators.ranking import top_per_key
 from laborlake.operators.star import explode_skills
@@ -76,7 +76,8 @@ def emerging_roles(
     )
 
     # One row per occupation of the taxonomy is left for these windows.
-    shares = [(F.col(period) + 1) / (F.sum(period).over(Window.partitionBy()) + 1) for period in counts.columns[1:3]]
+    periods = ("recent_postings", "earlier_postings")
+    shares = [(F.col(period) + 1) / (F.sum(period).over(Window.partitionBy()) + 1) for period in periods]
     # The periods' totals are the same for all. This quotient orders the remaining fractions exactly.
     exact_growth = F.expr("CAST(recent_postings + 1 AS DECIMAL(13, 0)) / CAST(earlier_postings + 1 AS DECIMAL(24, 0))")
     return (
@@ -90,18 +91,31 @@ def dashboard_cube(postings: DataFrame) -> DataFrame:
     """Totals for every subset of month, country, employment type and flexibility.
 
     ``rolled_up`` has a bit set for each dimension that is left out, the month being the highest.
-    Postings are summed up per employer before they are multiplied by the 16 subsets.
+
+    Spark's ``cube`` would shuffle 16 copies of its input to count distinct employers. Here each
+    employer's own totals are brought together first, so the copies are made and merged within a task.
     """
-    per_company = (
-        postings.withColumn("month_start", F.trunc("first_seen", "month"))
-        .groupBy(*_CUBE_DIMENSIONS, "company_name")
-        .agg(F.count("*").alias("postings"), F.count("pay").alias("priced"), F.sum("pay").alias("pay"))
-    )
-    totals = per_company.cube(*_CUBE_DIMENSIONS).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        F.sum("postings").alias("postings"),
-        F.count_distinct("company_name").alias("companies"),
-        F.sum("priced").alias("priced_postings"),
-        F.try_divide(F.sum("pay"), F.sum("priced")).alias("mean_pay"),
+
+    def totals(rows: DataFrame, key: list[str], *more: Column) -> DataFrame:
+        return rows.groupBy(*key).agg(
+            *(F.sum(name).alias(name) for name in ("postings", "priced_postings", "pay")), *more
+        )
+
+    counted = postings.withColumns(
+        {
+            "month_start": F.trunc("first_seen", "month"),
+            "postings": F.lit(1),
+            "priced_postings": F.col("pay").isNotNull().cast("int"),
+        }
     )
-    return totals.select("rolled_up", *_CUBE_DIMENSIONS, "postings", "companies", "priced_postings", "mean_pay")
+    finest = partitioned_by(totals(counted, [*_CUBE_DIMENSIONS, "company_name"]), "company_name")
+    kept = {
+        name: F.when(F.getbit("rolled_up", F.lit(bit)) == 0, F.col(name))
+        for bit, name in enumerate(reversed(_CUBE_DIMENSIONS))
+    }
+    subsets = F.sequence(F.lit(0), F.lit(2 ** len(_CUBE_DIMENSIONS) - 1))
+    cell = ["rolled_up", *_CUBE_DIMENSIONS]
+    per_company = totals(finest.withColumn("rolled_up", F.explode(subsets)).withColumns(kept), [*cell, "company_name"])
+    cells = totals(per_company, cell, F.count("*").alias("companies"))
+    mean_pay = F.try_divide("pay", "priced_postings").alias("mean_pay")
+    return cells.select(*cell, "postings", "companies", "priced_postings", mean_pay)

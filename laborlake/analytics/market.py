@@ -16,7 +16,7 @@ def named_rows(staged: DataFrame) -> DataFrame:
 
 
 def _descending(text: str) -> Column:
-    """A string that sorts the other way round: its bytes inverted, and a last mark that puts prefixes after."""
+    """A string that sorts in reverse order: its bytes inverted, and a last mark that puts prefixes after."""
     return F.concat(F.translate(F.hex(text), "0123456789ABCDEF", "FEDCBA9876543210"), F.lit("Z"))
 
 

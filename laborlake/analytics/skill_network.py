@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from laborlake.analytics.market import skills_of_posting
 from laborlake.operators.graph import both_directions, page_rank
-from laborlake.operators.joins import broadcast_if_small, look_up
+from laborlake.operators.joins import broadcast_if_small, look_up, partitioned_by
 from laborlake.sources.scratch import checkpointed, written
 
 MIN_TOGETHER = 5
@@ -30,15 +31,12 @@ def _common_skills(lists: DataFrame, min_postings: int) -> DataFrame:
 
 def _narrowed_to(lists: DataFrame, skills: DataFrame) -> DataFrame:
     """The lists with only the given skills left in them."""
-    listings = look_up(lists.withColumn("skill", F.explode("skills")), skills, ["skill"], "left_semi")
+    identified = lists.withColumn("list_id", F.unhex(F.md5(F.array_join("skills", ","))))
+    listings = look_up(identified.withColumn("skill", F.explode("skills")), skills, ["skill"], "left_semi")
     narrowed = listings.groupBy("list_id", "postings").agg(F.sort_array(F.collect_list("skill")).alias("skills"))
     return narrowed.select("skills", "postings")
 
 
-def _identified(lists: DataFrame) -> DataFrame:
-    return lists.withColumn("list_id", F.unhex(F.md5(F.array_join("skills", ","))))
-
-
 def _heads(lists: DataFrame, head: str) -> DataFrame:
     """A row for each skill of each list, in which ``skills`` keeps only those that follow it."""
     rows = lists.select("*", F.posexplode("skills").alias("position", head))
@@ -54,7 +52,7 @@ def skill_pairs(postings: DataFrame, min_together: int = MIN_TOGETHER) -> DataFr
     lists = _skill_lists(postings)
     common = _common_skills(lists, min_together)
     is_long = F.size("skills") > _LONG_LIST
-    long_heads = _heads(_narrowed_to(_identified(lists.where(is_long)), common), "skill_a").repartition("skill_a")
+    long_heads = partitioned_by(_heads(_narrowed_to(lists.where(is_long), common), "skill_a"), "skills")
     pairs = (
         _heads(lists.where(~is_long), "skill_a")
         .unionByName(long_heads)
@@ -86,8 +84,8 @@ def skill_bundles(postings: DataFrame, min_postings: int = MIN_TOGETHER, one_in:
     """
     lists = _skill_lists(postings)
     all_postings = lists.agg(F.zeroifnull(F.sum("postings"))).first()[0]
-    needed = max(min_postings, -(-all_postings // one_in))
-    narrowed = checkpointed(_narrowed_to(_identified(lists), _common_skills(lists, needed)).where(F.size("skills") > 1))
+    needed = max(min_postings, math.ceil(all_postings / one_in))
+    narrowed = checkpointed(_narrowed_to(lists, _common_skills(lists, needed)).where(F.size("skills") > 1))
 
     growing, levels = _heads(narrowed, "bundle"), []
     while not levels or not levels[-1].isEmpty():

@@ -59,8 +59,8 @@ def skill_phrases(dictionary: DataFrame) -> DataFrame:
 def phrase_index(dictionary: DataFrame, min_score: float = PARTIAL_MATCH_SCORE) -> DataFrame:
     """Phrases, listed under just enough of their words that every match holds one of these ``anchor`` words.
 
-    A match may lack only so many of a phrase's words, so any one more than that will do. The rarest
-    are taken: a word like "and" or "management" then draws no candidates at all.
+    If a match may lack n of a phrase's words, it holds one of any n + 1. The rarest are taken, so
+    that a word like "and" or "management" draws few candidates or none.
     """
     words = skill_phrases(dictionary).select(*_SKILL, F.split("phrase", " ").alias("phrase"))
     entries = words.withColumn("anchor", F.explode(F.array_distinct("phrase"))).withColumns(

@@ -12,8 +12,9 @@ pytest.register_assert_rewrite("tests.support")
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
-    session = build_session(local_cores=8, settings=settings)
+    # Small memory pages suit thousands of tiny jobs.
+    settings = {"spark.driver.memory": "4g", "spark.buffer.pageSize": "1m", "spark.ui.showConsoleProgress": "false"}
+    session = build_session(local_cores=4, settings=settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
