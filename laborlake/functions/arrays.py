@@ -13,6 +13,17 @@ def first_where(items: Column | str, condition: Callable[[Column], Column]) -> C
     return F.get(F.filter(items, condition), 0)
 
 
+def first_text_where(
+    items: Column, text_of: Callable[[Column], Column], condition: Callable[[Column], Column] = F.isnotnull
+) -> Column:
+    """The first of the items' texts that meets a condition, or null. Texts after it are never computed."""
+
+    def look_further(found: Column, item: Column) -> Column:
+        return F.coalesce(found, first_where(F.array(text_of(item)), condition))
+
+    return F.aggregate(items, F.lit(None).cast("string"), look_further)
+
+
 def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, computing ``value`` once however often ``use`` mentions it."""
     return F.transform(F.array(value), use)[0]

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import dataclasses
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from laborlake.functions import json_values
-from laborlake.functions.arrays import first_where, with_value
+from laborlake.functions.arrays import first_text_where, first_where, with_value
 from laborlake.functions.markup import element_pieces, line_text, tight_text
 
 # The elements that any field is read from.
@@ -50,9 +50,14 @@ def _whole_word(pattern: str) -> str:
     return rf"(?<![\p{{L}}\p{{N}}_])(?:{pattern})(?![\p{{L}}\p{{N}}_])"
 
 
-def _is(element: Column, tags: Sequence[str], classes: Sequence[str] = ()) -> Column:
-    has_tag = element["tag"].isin(*tags)
-    return has_tag & element["class"].rlike(_any_of(classes)) if classes else has_tag
+def _select(elements: Column, tags: Sequence[str], classes: Sequence[str] = ()) -> Column:
+    """The elements with one of the tags and, if any are given, one of the classes."""
+
+    def fits(element: Column) -> Column:
+        has_tag = element["tag"].isin(*tags)
+        return has_tag & element["class"].rlike(_any_of(classes)) if classes else has_tag
+
+    return F.filter(elements, fits)
 
 
 def absolute_url(href: Column, site: Site = DEFAULT_SITE) -> Column:
@@ -67,23 +72,22 @@ def names_a_place(text: Column, site: Site = DEFAULT_SITE) -> Column:
 
 def title_text(pieces: Column, elements: Column, site: Site = DEFAULT_SITE) -> Column:
     """Text of the first ``h1`` of the title class, else of the first ``h1``."""
-    heading = F.coalesce(
-        first_where(elements, lambda element: _is(element, ["h1"], [site.title_class])),
-        first_where(elements, lambda element: _is(element, ["h1"])),
-    )
-    return with_value(heading, lambda element: tight_text(element_pieces(pieces, element)))
+    headings = F.concat(_select(elements, ["h1"], [site.title_class]), _select(elements, ["h1"]))
+    return first_text_where(headings, lambda heading: tight_text(element_pieces(pieces, heading)))
 
 
 def company_link(elements: Column, site: Site = DEFAULT_SITE) -> Column:
     """The first link element that leads to an employer's page."""
-    return first_where(elements, lambda link: _is(link, ["a"]) & link["href"].contains(site.company_path))
+    return first_where(_select(elements, ["a"]), lambda link: link["href"].contains(site.company_path))
 
 
 def location_text(pieces: Column, elements: Column, site: Site = DEFAULT_SITE) -> Column:
     """The first header line that names a place, even if that is an employer called "Acme Egypt"."""
-    header = F.filter(elements, lambda element: _is(element, ["span", "div"], [site.location_class]))
-    lines = F.transform(header, lambda element: tight_text(element_pieces(pieces, element)))
-    return first_where(lines, lambda line: names_a_place(line, site))
+    return first_text_where(
+        _select(elements, ["span", "div"], [site.location_class]),
+        lambda element: tight_text(element_pieces(pieces, element)),
+        lambda line: names_a_place(line, site),
+    )
 
 
 def _script_description(code: Column) -> Column:
@@ -106,7 +110,7 @@ def structured_description(elements: Column) -> Column:
     The text is null if the description is JSON's null. A script is passed over if it is broken, if
     it lists something other than an object before its posting, or if the description isn't text.
     """
-    scripts = F.filter(elements, lambda script: _is(script, ["script"]) & (script["type"] == "application/ld+json"))
+    scripts = F.filter(_select(elements, ["script"]), lambda script: script["type"] == "application/ld+json")
     descriptions = F.transform(scripts["code"], _script_description)
     usable = F.filter(descriptions, json_values.is_string_or_null)
     return F.get(F.transform(usable, lambda value: F.struct(value.cast("string").alias("text"))), 0)
@@ -119,26 +123,23 @@ def chosen_description(pieces: Column, elements: Column, site: Site = DEFAULT_SI
     page's main content. One that is present wins even if it is empty. Null if none is present.
     """
 
-    def texts(tags: Sequence[str], classes: Sequence[str] = ()) -> Column:
-        containers = F.filter(elements, lambda element: _is(element, tags, classes))
-        return F.transform(containers, lambda element: line_text(element_pieces(pieces, element)))
+    def text_of(container: Column) -> Column:
+        return line_text(element_pieces(pieces, container))
 
-    def tier(number: int, text: Column) -> Column:
-        return F.struct(F.lit(number).alias("tier"), text.alias("text"))
+    def is_long(text: Column) -> Column:
+        return F.length(text) > site.fallback_min_length
 
-    def if_present(number: int, text: Column) -> Column:
-        return with_value(text, lambda found: F.when(found.isNotNull(), tier(number, found)))
+    def tier(number: int, source: Column, text: Callable[[Column], Column] = lambda found: found) -> Column:
+        def described(found: Column) -> Column:
+            return F.when(found.isNotNull(), F.struct(F.lit(number).alias("tier"), text(found).alias("text")))
 
-    def first_text(tags: Sequence[str], classes: Sequence[str] = ()) -> Column:
-        container = first_where(elements, lambda element: _is(element, tags, classes))
-        return with_value(container, lambda element: line_text(element_pieces(pieces, element)))
+        return with_value(source, described)
 
-    fallbacks = texts(["div", "section"], site.fallback_classes)
     return F.coalesce(
-        with_value(structured_description(elements), lambda found: F.when(found.isNotNull(), tier(1, found["text"]))),
-        if_present(2, first_text(["div"], site.description_classes)),
-        if_present(3, first_where(fallbacks, lambda text: F.length(text) > site.fallback_min_length)),
-        if_present(4, F.coalesce(first_text(["main"]), first_text(["article"]))),
+        tier(1, structured_description(elements), lambda found: found["text"]),
+        tier(2, first_text_where(_select(elements, ["div"], site.description_classes), text_of)),
+        tier(3, first_text_where(_select(elements, ["div", "section"], site.fallback_classes), text_of, is_long)),
+        tier(4, first_text_where(F.concat(_select(elements, ["main"]), _select(elements, ["article"])), text_of)),
     )
 
 

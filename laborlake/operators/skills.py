@@ -87,27 +87,28 @@ class SkillLookups:
         return cls(word_lists, *map(broadcast_if_small, tables))
 
 
-def _phrase_hits(records: DataFrame, lookups: SkillLookups, *carried: str) -> DataFrame:
-    """Searched sentences paired with the phrases they hold enough of; once for each anchor word found."""
-    searched = searched_sentences(records, lookups.cues, *carried)
-    candidates = searched.withColumn("anchor", F.explode(F.array_distinct("tokens"))).join(lookups.index, "anchor")
-    score = F.size(F.array_intersect("phrase", "tokens")) / F.col("phrase_words")
-    return candidates.withColumn("score", score).where(F.col("score") >= PARTIAL_MATCH_SCORE)
+def _candidates(records: DataFrame, lookups: SkillLookups, *carried: str) -> DataFrame:
+    """Each anchor word in a searched sentence with its phrases, and the ``start`` of those that stand whole there."""
+    searched = searched_sentences(records, lookups.cues, *carried).withColumn("words", F.array_distinct("tokens"))
+    placed = searched.select("*", F.posexplode_outer("tokens").alias("position", "anchor"))
+    start = (F.col("position") + 1 - F.array_position("phrase", F.col("anchor"))).cast("int")
+    stands_whole = F.slice("tokens", F.greatest(start + 1, F.lit(1)), F.size("phrase")) == F.col("phrase")
+    return placed.join(lookups.index, "anchor").withColumn("start", F.when((start >= 0) & stands_whole, start))
 
 
-def _phrase_starts() -> Column:
-    """The positions in ``tokens`` at which all of ``phrase`` follows."""
-
-    def start(token: Column, position: Column) -> Column:
-        follows = F.slice("tokens", position + 1, F.size("phrase")) == F.col("phrase")
-        return F.when((token == F.col("phrase")[0]) & follows, position)
-
-    return F.array_compact(F.transform("tokens", start))
+def _scored_matches(records: DataFrame, lookups: SkillLookups, *carried: str) -> DataFrame:
+    """The candidates whose sentence holds enough of the phrase's words, with that share as ``score``."""
+    share = F.size(F.array_intersect("phrase", "words")) / F.col("phrase_words")
+    # The share is the same wherever the anchor stands, so it is worked out at its first place only.
+    is_first_place = F.array_position("tokens", F.col("anchor")) == F.col("position") + 1
+    score = F.when(F.col("start").isNotNull(), 1.0).when(is_first_place, share)
+    scored = _candidates(records, lookups, *carried).withColumn("score", score)
+    return scored.where(F.col("score") >= PARTIAL_MATCH_SCORE)
 
 
 def full_matches(records: DataFrame, lookups: SkillLookups) -> DataFrame:
     """Per searched sentence and skill, where one of its phrases first stands whole, and at how many places."""
-    starts = _phrase_hits(records, lookups).withColumn("start", F.explode(_phrase_starts()))
+    starts = _candidates(records, lookups).where(F.col("start").isNotNull())
     return starts.groupBy(*SENTENCE, "skill_id", "skill_name").agg(
         F.min("start").alias("first_token"), F.count_distinct("start").cast("int").alias("occurrences")
     )
@@ -115,8 +116,8 @@ def full_matches(records: DataFrame, lookups: SkillLookups) -> DataFrame:
 
 def partial_matches(records: DataFrame, lookups: SkillLookups) -> DataFrame:
     """Per searched sentence and skill, the best share of a phrase's words found, and whether one stands whole."""
-    hits = _phrase_hits(records, lookups).withColumn("is_full", (F.col("score") == 1) & (F.size(_phrase_starts()) > 0))
-    return hits.groupBy(*SENTENCE, "skill_id").agg(F.max("score").alias("score"), F.max("is_full").alias("is_full"))
+    matches = _scored_matches(records, lookups).groupBy(*SENTENCE, "skill_id")
+    return matches.agg(F.max("score").alias("score"), (F.count("start") > 0).alias("is_full"))
 
 
 def names_in_context(lowered_description: Column) -> Column:
@@ -143,7 +144,7 @@ def judged_skills(records: DataFrame, lookups: SkillLookups) -> DataFrame:
     """Each skill matched in a record, whole or in part, with its noise ``verdict``."""
     lowered = records.withColumn("lowered", F.lower("job_description"))
     marked = lowered.withColumn("in_context", names_in_context(F.col("lowered")))
-    matched = _phrase_hits(marked, lookups, "in_context").select("record_id", *_SKILL, "in_context").distinct()
+    matched = _scored_matches(marked, lookups, "in_context").select("record_id", *_SKILL, "in_context").distinct()
     verdict = noise_verdict(F.col("skill_name"), F.col("skill_type"), F.col("in_context"))
     return matched.select("record_id", *_SKILL, verdict.alias("verdict"))
 
