@@ -28,8 +28,10 @@ from laborlake.operators.upsert import keep_last_load
 from laborlake.sources import files
 from laborlake.sources.formats import JSON_LINES_OPTIONS
 
-# Upserts that may pile up beside a table before they are folded into it.
+# Upserts that may pile up beside a table before some are merged.
 MAX_PENDING_UPSERTS = 16
+# Stored rows are only rewritten once the changes after them come to this share of their size.
+_REWRITE_SHARE = 0.2
 
 _FORMAT_OPTIONS = {"parquet": {}, "json": JSON_LINES_OPTIONS}
 _LOAD = "_load"
@@ -90,7 +92,7 @@ class Dataset:
         return self._scan(table, table.folders).unionByName(self._upserted_rows(table, table.upserts))
 
     def upserted_since(self, name: str, version: int) -> DataFrame:
-        """The rows that upserts have brought after an earlier version, whether or not they are still held."""
+        """At least the rows that upserts have brought after an earlier version, held or since replaced."""
         known, *later = (
             Dataset(self.spark, self.location, number)._table(name).upserts
             for number in range(version, self.version + 1)
@@ -157,12 +159,12 @@ class Dataset:
             self._tables[name] = dataclasses.replace(table, folders=[folder], upserts=[])
 
     def commit(self, **notes: Any) -> None:
-        """Publish all changes at once, then compact the tables on which upserts have piled up."""
+        """Publish all changes at once, then merge upserts where they have piled up."""
         self.notes = self.notes | notes
         self._publish()
         for name, table in list(self._tables.items()):
             if len(table.upserts) > MAX_PENDING_UPSERTS:
-                self.compact(name)
+                self._merge_newest_upserts(name)
                 self._publish()
 
     def folders(self, name: str) -> list[str]:
@@ -170,6 +172,22 @@ class Dataset:
         table = self._table(name)
         return [f"{self.location}/{folder}" for folder in (*table.folders, *table.upserts)]
 
+    def _merge_newest_upserts(self, name: str) -> None:
+        """Merge as far back as sizes justify, so that many small loads don't keep rewriting a large table."""
+        table = self._tables[name]
+        sizes = [files.usage(self.spark, folder).size_bytes for folder in self.folders(name)]
+        table_size, sizes = sum(sizes[: len(table.folders)]), sizes[len(table.folders) :]
+        if sum(sizes) >= table_size * _REWRITE_SHARE:
+            self.compact(name)
+            return
+        kept = 0
+        while kept < len(sizes) - 2 and sum(sizes[kept + 1 :]) < sizes[kept] * _REWRITE_SHARE:
+            kept += 1
+        newest = self._scan_upserts(table, table.upserts[kept:])
+        merged = keep_last_load(newest, newest, table.key, _LOAD, table.null_keys_match)
+        folder = self._write(name, table, merged.withColumn(_LOAD, F.lit(kept + 1)))
+        self._tables[name] = dataclasses.replace(table, upserts=[*table.upserts[:kept], folder])
+
     def _table(self, name: str) -> _Table:
         if name not in self:
             raise LookupError(f"no table {name} has been published at {self.location}")

@@ -33,11 +33,13 @@ def read_taxonomy_csv(spark: SparkSession, path: str) -> DataFrame:
     ``title_pos`` for a single file, whose rows are then numbered from 1.
     """
     reader = spark.read.options(**CSV_OPTIONS)
-    header = [name.lower() for name in reader.csv(path).columns]
+    as_written = reader.csv(path).columns
+    header = [name.lower() for name in as_written]
     if "title" not in header:
         raise ValueError(f"{path} has no Title column")
-    declared = schemas.layout(**{name: LongType() if name == "title_pos" else StringType() for name in header})
-    rows = reader.schema(declared).csv(path, enforceSchema=False)
+    types = [LongType() if name == "title_pos" else StringType() for name in header]
+    declared = schemas.layout(**dict(zip(as_written, types)))
+    rows = reader.schema(declared).csv(path, enforceSchema=False).toDF(*header)
     if "title_pos" not in header:
         if len(rows.inputFiles()) > 1:
             raise ValueError("a taxonomy in several files needs a title_pos column")

@@ -64,6 +64,22 @@ def test_upserts_and_removals_survive_compaction(spark, tmp_path, monkeypatch, n
     assert len(tables.folders("pairs")) == 2
 
 
+def test_small_upserts_are_merged_without_rewriting_the_large_parts(spark, tmp_path, monkeypatch):
+    def numbered(count, value):
+        return spark.range(0, count, numPartitions=1).selectExpr("sha(string(id)) AS key", f"{value} AS value")
+
+    monkeypatch.setattr(dataset, "MAX_PENDING_UPSERTS", 2)
+    tables = Dataset(spark, str(tmp_path))
+    tables.upsert("pairs", numbered(50_000, 0), ["key"])
+    tables.upsert("pairs", numbered(2_000, 1), ["key"])
+    large_parts = tables.folders("pairs")
+    for value, count, removed in [(2, 6, 9), (3, 4, 0), (4, 1, 2)]:
+        tables.upsert("pairs", numbered(count, value), ["key"], removed_keys=numbered(removed, 0))
+        tables.commit()
+    assert tables.folders("pairs")[:-1] == large_parts
+    assert tuples(tables.read("pairs").groupBy("value").count()) == [(0, 48_000), (1, 1991), (2, 2), (3, 2), (4, 1)]
+
+
 def test_rows_of_another_layout_are_refused(spark, tmp_path):
     tables = Dataset(spark, str(tmp_path))
     tables.replace("pairs", frame(spark, PAIRS, []))
