@@ -38,10 +38,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Every node merges into the member of its neighbourhood with the least hash, and the shrunken graph
     is treated the same way under a new hash (Bögeholz, Brand and Todor, "In-database connected component
     analysis", 2020). Even a long chain takes logarithmically many steps, each smaller than the last.
+    The first step goes by the nodes' own order, so a star around its least node takes only that one.
     """
 
     def priority(column: str, step: int) -> Column:
-        return F.struct(F.xxhash64(F.lit(step), column).alias("hash"), F.col(column).alias("node"))
+        drawn = F.xxhash64(F.lit(step), column) if step else F.lit(0)
+        return F.struct(drawn.alias("hash"), F.col(column).alias("node"))
 
     def between_nodes(rows: DataFrame) -> DataFrame:
         ordered = rows.select(F.least("source", "target"), F.greatest("source", "target")).toDF("source", "target")

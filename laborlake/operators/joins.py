@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from laborlake.session import shuffle_tasks
 from laborlake.sources import files
 from laborlake.sources.scratch import checkpointed
 
@@ -35,17 +36,13 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if _is_small(lookup) else lookup
 
 
-def _shuffle_tasks(spark: SparkSession) -> int:
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-
-
 def partitioned_by(rows: DataFrame, *key: str) -> DataFrame:
     """Partition rows by an evenly spread key, ahead of work that is far larger than the rows themselves.
 
     Adaptive execution sizes a shuffle by its bytes and would merge this one into too few tasks. Later
     joins and groupings by the key reuse the partitioning.
     """
-    return rows.repartition(_shuffle_tasks(rows.sparkSession), *key)
+    return rows.repartition(shuffle_tasks(rows.sparkSession), *key)
 
 
 def look_up(
@@ -83,7 +80,7 @@ def salted_look_up(
     key_hash = F.xxhash64(*key)
     frequent = rows.groupBy(key_hash.alias("hash")).count().orderBy(F.desc("count"), "hash").limit(_SALTED_KEYS)
     is_frequent = F.array_contains(frequent.agg(F.collect_list("hash")).scalar(), key_hash)
-    salts = F.when(is_frequent, _shuffle_tasks(rows.sparkSession)).otherwise(1)
+    salts = F.when(is_frequent, shuffle_tasks(rows.sparkSession)).otherwise(1)
     spread = F.spark_partition_id() if spread_by is None else spread_by
     copies = lookup.withColumn("_salts", salts).withColumn("_salt", F.explode(F.sequence(F.lit(1), "_salts")))
     salted = rows.withColumn("_salt", F.pmod(spread, salts) + 1)

@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from laborlake.operators.joins import broadcast_if_small
+from laborlake.sources.scratch import written
+
 
 def top_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], limit: int, rank: str
@@ -35,6 +38,20 @@ def once_per_id(rows: DataFrame, id_column: str) -> DataFrame:
     return packed.agg(F.first(others).alias("_row")).select(id_column, "_row.*").select(*rows.columns)
 
 
+def first_per_id(rows: DataFrame, id_column: str, order: Sequence[Column | str]) -> DataFrame:
+    """:func:`first_per_key` for wide rows of which few share an id. Rows without an id are left out.
+
+    The repeated ids are found from their column alone. While they are few, no other row is shuffled.
+    """
+    rows = rows.where(F.col(id_column).isNotNull())
+    repeated = rows.groupBy(id_column).count().where("count > 1").select(id_column)
+    if repeated.isEmpty():
+        return rows
+    repeated = broadcast_if_small(written(repeated))
+    chosen = first_per_key(rows.join(repeated, id_column, "left_semi"), [id_column], order)
+    return rows.join(repeated, id_column, "left_anti").union(chosen).select(*rows.columns)
+
+
 def number_within(
     rows: DataFrame, key: Sequence[str], coarse_order: Sequence[str], fine_order: Sequence[str], number: str
 ) -> DataFrame:

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import contextlib
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
+from laborlake.session import changed_settings
 from laborlake.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SCOPE_PROPERTY = "laborlake.scratch.scope"
+# Without this, shuffle files stay until the application happens to collect its garbage.
+_FREE_SHUFFLES_AT_ONCE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -58,3 +61,12 @@ def written(rows: DataFrame) -> DataFrame:
     location = f"{new_folder(spark, 'table')}/rows"
     rows.write.parquet(location)
     return spark.read.schema(rows.schema).parquet(location)
+
+
+def written_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Like :func:`written`, for the outcome of many steps: what they write or shuffle on the way is freed."""
+    location = f"{new_folder(spark, 'table')}/rows"
+    with scratch_scope(spark), changed_settings(spark, _FREE_SHUFFLES_AT_ONCE):
+        rows = compute()
+        rows.write.parquet(location)
+    return spark.read.schema(rows.schema).parquet(location)
