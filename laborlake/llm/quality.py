@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,10 @@ from pyspark.sql import functions as F
 from laborlake.functions.arrays import with_value
 from laborlake.llm.corpus import or_empty, words
 
+# Primes by which the 32-bit hashes of words are combined, small enough that nothing overflows.
+_PAIR_FACTOR, _TRIPLE_FACTOR = 402_653_189, 201_326_611
+_POSITION_BITS = 31
+
 
 class QualityRules(NamedTuple):
     """What a text needs to be kept. A score of 0 means as likely in trusted text as in the raw corpus."""
@@ -27,21 +32,26 @@ class QualityRules(NamedTuple):
     min_score: float = -0.1
 
 
-def _following(items: Column, distance: int) -> Column:
-    return F.slice(items, distance + 1, F.size(items))
+def _word_hash(word: Column | str) -> Column:
+    return F.hash(word).cast("long")
+
+
+def _following(items: Column | str) -> Column:
+    return F.slice(items, 2, F.size(items))
 
 
-def _bucket(buckets: int, *ngram: Column | str) -> Column:
-    return F.pmod(F.xxhash64(*ngram), buckets).cast("int")
+def _ngram_buckets(word_hash: Column, next_hash: Column, buckets: int) -> tuple[Column, Column]:
+    """The buckets of a word and of its pair with the next. The end of the text counts as a next word."""
+    pair_hash = F.shiftright(word_hash * _PAIR_FACTOR + F.zeroifnull(next_hash), 8)
+    return F.pmod(word_hash, buckets), F.pmod(pair_hash, buckets)
 
 
 def _bucket_counts(documents: DataFrame, buckets: int) -> dict[int, int]:
-    """How often each bucket occurs. A word is also paired with the next, and the last with an empty one."""
-    pairs = documents.select(words("text").alias("word")).select(
-        F.inline(F.arrays_zip("word", _following(F.col("word"), 1).alias("next")))
-    )
-    ngrams = pairs.select(F.explode(F.array(_bucket(buckets, "word"), _bucket(buckets, "word", or_empty("next")))))
-    return dict(ngrams.toDF("bucket").groupBy("bucket").count().collect())
+    texts = documents.select(words("text").alias("word"))
+    pairs = texts.select(F.inline(F.arrays_zip("word", _following("word").alias("next"))))
+    next_hash = F.when(F.col("next").isNotNull(), _word_hash("next"))
+    ngrams = pairs.select(F.explode(F.array(*_ngram_buckets(_word_hash("word"), next_hash, buckets))).alias("bucket"))
+    return dict(zip(*ngrams.groupBy("bucket").count().toArrow().to_pydict().values()))
 
 
 def fit_log_ratios(corpus: DataFrame, trusted: DataFrame, buckets: int = 1 << 16, prior: float = 2.0) -> list[float]:
@@ -60,15 +70,16 @@ def fit_log_ratios(corpus: DataFrame, trusted: DataFrame, buckets: int = 1 << 16
     return [log_ratio(bucket) for bucket in range(buckets)]
 
 
-def _score(text_words: Column, log_ratios: list[float]) -> Column:
+def _score(hashes: Column, log_ratios: list[float]) -> Column:
     # As one string the table reaches the JVM in one call, and the optimizer parses it once.
-    table = F.from_json(F.lit(json.dumps([round(ratio, 6) for ratio in log_ratios])), "array<double>")
+    table = F.from_json(F.lit(json.dumps([round(ratio, 4) for ratio in log_ratios])), "array<double>")
 
-    def of_word(word: Column, following: Column) -> Column:
-        return table[_bucket(len(log_ratios), word)] + table[_bucket(len(log_ratios), word, or_empty(following))]
+    def of_word(word_hash: Column, next_hash: Column) -> Column:
+        single, pair = _ngram_buckets(word_hash, next_hash, len(log_ratios))
+        return table[single] + table[pair]
 
-    ratios = F.zip_with(text_words, _following(text_words, 1), of_word)
-    return F.aggregate(ratios, F.lit(0.0), lambda total, ratio: total + ratio) / F.greatest(2 * F.size(text_words), F.lit(1))
+    total = F.aggregate(F.zip_with(hashes, _following(hashes), of_word), F.lit(0.0), lambda so_far, more: so_far + more)
+    return total / F.greatest(2 * F.size(hashes), F.lit(1))
 
 
 def _repeated_lines(text: Column) -> Column:
@@ -76,20 +87,33 @@ def _repeated_lines(text: Column) -> Column:
     return with_value(lines, lambda found: F.size(found) - F.size(F.array_distinct(found)))
 
 
-def _repeated_words(text_words: Column) -> Column:
-    """Sorting brings equal windows together. The last two lack words and so equal no other."""
-    thirds = [_following(text_words, distance).alias(f"word{distance}") for distance in range(3)]
-    starts = F.sequence(F.lit(0), F.size(text_words))
-    windows = F.sort_array(F.arrays_zip(F.arrays_zip(*thirds).alias("words"), starts.alias("start")))
+def _recurring(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their key with another, given that sorting the items sorts their keys."""
+
+    def beside_an_equal(in_order: Column) -> Column:
+        def recurs(item: Column, place: Column) -> Column:
+            return (key(item) == key(F.get(in_order, place - 1))) | (key(item) == key(F.get(in_order, place + 1)))
+
+        return F.filter(in_order, recurs)
+
+    return with_value(F.sort_array(items), beside_an_equal)
+
+
+def _repeated_words(text_words: Column, hashes: Column) -> Column:
+    """Windows are sorted as numbers of hash and start. Only those whose hash recurs are compared as text."""
 
-    def covered(in_order: Column) -> Column:
-        def of_equal(window: Column, following: Column) -> Column:
-            both = (side["start"] + distance for side in (window, following) for distance in range(3))
-            return F.when(window["words"] == following["words"], F.array(*both))
+    def numbered(first: Column, start: Column) -> Column:
+        window_hash = first * _TRIPLE_FACTOR + hashes[start + 1] * _PAIR_FACTOR + hashes[start + 2]
+        return F.zeroifnull(F.shiftleft(window_hash, _POSITION_BITS) + start)
 
-        return F.array_distinct(F.flatten(F.array_compact(F.zip_with(in_order, _following(in_order, 1), of_equal))))
+    def spelled(number: Column) -> Column:
+        start = F.pmod(number, 1 << _POSITION_BITS).cast("int")
+        return F.struct(F.concat_ws(" ", *(text_words[start + step] for step in range(3))).alias("text"), start.alias("start"))
 
-    return F.size(with_value(windows, covered))
+    numbers = F.transform(F.slice(hashes, 1, F.greatest(F.size(hashes) - 2, F.lit(0))), numbered)
+    suspects = _recurring(numbers, lambda number: F.shiftright(number, _POSITION_BITS))
+    starts = _recurring(F.transform(suspects, spelled), lambda window: window["text"])["start"]
+    return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda start: F.array(start, start + 1, start + 2)))))
 
 
 def judge_quality(documents: DataFrame, log_ratios: list[float], rules: QualityRules = QualityRules()) -> DataFrame:
@@ -101,19 +125,20 @@ def judge_quality(documents: DataFrame, log_ratios: list[float], rules: QualityR
     repetitive. It is kept if it is neither and its score under :func:`fit_log_ratios` is at least the minimum.
     Null and empty texts have zeros throughout and fail. Repeated rows and null ids are judged like any other.
     """
-    text, text_words = F.col("text"), F.col("words")
+    text, text_words, hashes = F.col("text"), F.col("words"), F.col("hashes")
     texts = documents.select("doc_id", or_empty("text").alias("text"), words("text").alias("words"))
+    texts = texts.withColumn("hashes", F.transform(text_words, _word_hash))
     statistics = {
         "n_words": F.size(text_words),
         "word_chars": F.length(F.array_join(text_words, "")),
         "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
         "n_dup_lines": _repeated_lines(text),
-        "n_repeat_words": _repeated_words(text_words),
+        "n_repeat_words": _repeated_words(text_words, hashes),
     }
     measured = texts.select(
         "doc_id",
         *(value.cast("long").alias(name) for name, value in statistics.items()),
-        _score(text_words, log_ratios).alias("score"),
+        _score(hashes, log_ratios).alias("score"),
     )
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     failed = (F.col("n_words") < rules.min_words) | too_repetitive
