@@ -96,20 +96,19 @@ def pending_fetches(links: DataFrame, detail_pages: DataFrame, max_retries: int
 
 
 def all_fetches(listing_pages: DataFrame, detail_pages: DataFrame) -> DataFrame:
-    """The fetches of both kinds of page, each once, with their date and outcome."""
+    """The fetches of both kinds of page, as often as they were delivered, with their date and outcome."""
     pages = listing_pages.withColumn("kind", F.lit("listing")).unionByName(
         detail_pages.withColumn("kind", F.lit("detail")), allowMissingColumns=True
     )
     outcome = F.when(succeeded(), "ok").when(F.col("status").isNull(), "no_response").otherwise("http_error")
-    return pages.dropDuplicates(["kind", "fetch_id"]).withColumns(
-        {"fetch_date": F.col("fetched_at").cast("date"), "outcome": outcome}
-    )
+    return pages.withColumns({"fetch_date": F.col("fetched_at").cast("date"), "outcome": outcome})
 
 
 def yield_report(listing_pages: DataFrame, detail_pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """Per run, how many listed links became usable postings, and where the others were lost."""
     fetch_counts = (
         all_fetches(listing_pages, detail_pages)
+        .dropDuplicates(["kind", "fetch_id"])
         .groupBy("run_id")
         .agg(
             F.count_if(F.col("kind") == "listing").alias("listing_fetches"),

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laborlake.operators.columns import quoted
-from laborlake.operators.joins import salted_look_up
+from laborlake.operators.joins import look_up, salted_look_up
 
 _CHECK_COLUMNS = ("model", "column_name", "check_name")
 
@@ -50,21 +50,33 @@ def relationships(table: str, column: str, parent: str, parent_column: str | Non
     return Check(table, column, "relationships", parent=(parent, parent_column or column))
 
 
-def failing_values(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
-    """One row per check and ``value`` that fails it, as text, with the number of ``failing_rows``.
-
-    Each table is read once. All checked values are stacked and counted per column in a single
-    aggregation, from which every check follows. There is no join, and a frequent value is summed up
-    before the shuffle.
-    """
+def _checked_columns(checks: Sequence[Check]) -> list[tuple[str, str]]:
     checked = [(check.table, check.column) for check in checks]
-    columns = list(dict.fromkeys(checked + [check.parent for check in checks if check.parent]))
+    return list(dict.fromkeys(checked + [check.parent for check in checks if check.parent]))
+
+
+def checked_values(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
+    """Every ``value`` that the checks look at, as text, with a ``slot`` that stands for its column."""
+    columns = _checked_columns(checks)
 
     def stacked(table: str) -> DataFrame:
         values = [f"{slot}, string({quoted(name)})" for slot, (owner, name) in enumerate(columns) if owner == table]
         return tables[table].selectExpr(f"stack({len(values)}, {', '.join(values)}) AS (slot, value)")
 
-    values = reduce(DataFrame.union, map(stacked, dict.fromkeys(table for table, _ in columns)))
+    return reduce(DataFrame.union, map(stacked, dict.fromkeys(table for table, _ in columns)))
+
+
+def failing_values(
+    tables: Mapping[str, DataFrame], checks: Sequence[Check], among: DataFrame | None = None
+) -> DataFrame:
+    """One row per check and ``value`` that fails it, as text, with the number of ``failing_rows``.
+
+    Each table is read once. All checked values, or those ``among`` some, are stacked and counted per column
+    in a single aggregation, from which every check follows. A frequent value is summed up before the shuffle.
+    """
+    columns, values = _checked_columns(checks), checked_values(tables, checks)
+    if among is not None:
+        values = look_up(values, among, ["value"], "left_semi")
     counts = values.groupBy("value").agg(*(F.expr(f"count_if(slot = {n}) AS in_{n}") for n in range(len(columns))))
 
     def failing_rows(check: Check) -> Column:
@@ -92,11 +104,15 @@ def _described(checks: Sequence[Check], check_no: Column) -> list[Column]:
 
 
 def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
-    """One row per check with its number of ``failures``, and whether it ``passed``.
+    """The :func:`check_report` of some tables."""
+    return check_report(failing_values(tables, checks), checks)
+
+
+def check_report(failing: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """From :func:`failing_values`, one row per check with its number of ``failures``, and whether it ``passed``.
 
     Failures are distinct values for ``unique`` and ``accepted_values``, and rows for the other two.
     """
-    failing = failing_values(tables, checks)
     weight = F.when(F.col("check_name").isin("unique", "accepted_values"), 1).otherwise(F.col("failing_rows"))
     numbers = failing.sparkSession.range(0, len(checks), numPartitions=1)
     every_check = numbers.select(*_described(checks, F.col("id")), F.lit(0))

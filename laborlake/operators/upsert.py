@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from laborlake.operators.joins import salted_look_up
@@ -14,23 +14,14 @@ from laborlake.operators.ranking import first_per_key
 VERSIONED_COLUMNS = ("company", "location", "job_title", "job_description", "employment_type", "job_flexibility")
 
 
-def keep_last_load(
-    rows: DataFrame,
-    loads: DataFrame,
-    key: Sequence[str],
-    load: str,
-    null_keys_match: bool = False,
-    spread_by: Column | None = None,
-) -> DataFrame:
+def keep_last_load(rows: DataFrame, loads: DataFrame, key: Sequence[str], load: str) -> DataFrame:
     """Drop the rows whose key comes again in a later load. A null ``load`` precedes all others.
 
     ``loads`` is reduced to one row per key first, so any number of loads cost one anti-join.
     """
-    if not null_keys_match:
-        loads = loads.dropna(subset=list(key))
-    last = loads.groupBy(*key).agg(F.max(load).alias("_last"))
+    last = loads.dropna(subset=list(key)).groupBy(*key).agg(F.max(load).alias("_last"))
     is_earlier = F.col(load).isNull() | (F.col(load) < F.col("_last"))
-    return salted_look_up(rows, last, key, "left_anti", [is_earlier], spread_by)
+    return salted_look_up(rows, last, key, "left_anti", [is_earlier])
 
 
 def fold_batches(batches: DataFrame) -> DataFrame:

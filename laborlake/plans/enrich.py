@@ -27,18 +27,20 @@ def run_enrich(spark: SparkSession, landed: str, raw_table: str) -> list[str]:
         english = written(lookups.add_skills(once_per_delivery(waiting, landed, "posting_records")))
         return lookups.add_salaries(english).withColumnRenamed("record_id", "row_id")
 
-    return load_batches(read_table(spark, landed, "posting_records"), raw_table, prepare, feed="records")
+    return load_batches(read_table(spark, landed, "posting_records"), raw_table, prepare, "records", ["record_id"])
 
 
 def enrich_scraped(scraped: DataFrame, lookups: Lookups, raw_table: str, batch_date: datetime.date) -> list[str]:
     """Enrich the priced records of the scrape job and load them as the batch of one date.
 
     Several crawl runs can have fetched a link. Of its English postings, the last fetched is loaded.
+    If the date was scraped again with any other outcome, it is loaded again.
     """
 
     def prepare(waiting: DataFrame) -> DataFrame:
         english = lookups.add_skills(partitioned_by(waiting, "record_id")).withColumnRenamed("record_id", "row_id")
         return written(newest_per_link(english, ["fetched_at", "row_id"]))
 
-    dated = scraped.withColumn("batch_date", F.lit(batch_date.isoformat()).cast("date"))
-    return load_batches(dated.withColumnRenamed("fetch_id", "record_id"), raw_table, prepare, feed="scrape")
+    records = scraped.withColumnRenamed("fetch_id", "record_id")
+    dated = records.withColumn("batch_date", F.lit(batch_date.isoformat()).cast("date"))
+    return load_batches(dated, raw_table, prepare, "scrape", records.columns)

@@ -6,25 +6,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laborlake.operators.crawl import all_fetches
+from laborlake.operators.joins import broadcast_if_small
+from laborlake.operators.ranking import first_per_id
 from laborlake.sources.dataset import Dataset
 from laborlake.sources.landed import read_table
+from laborlake.sources.scratch import written
 
 FETCHES = "fetches"
 STORED = "stored"
 SET_ASIDE = "set_aside"
+_FETCH = ["kind", "fetch_id"]
 
 
 def run_ingest(spark: SparkSession, landed: str, archive: str) -> None:
     """Add the landed fetches that the archive doesn't hold yet.
 
     One write puts each under ``shelf=stored`` or ``shelf=set_aside``, in a folder for its fetch date.
+    Copies are found from the ids alone. While they are few, only their own pages are shuffled.
     """
-    fetches = all_fetches(*(read_table(spark, landed, name) for name in ("listing_pages", "detail_pages")))
+    tables = (read_table(spark, landed, name) for name in ("listing_pages", "detail_pages"))
+    fetches = all_fetches(*(first_per_id(table, "fetch_id", ["fetched_at"]) for table in tables))
     pages = Dataset(spark, archive)
     if FETCHES in pages:
         # Only the archive's folders from the first landed date on are searched for copies.
         held = pages.read(FETCHES).where(F.col("fetch_date") >= fetches.agg(F.min("fetch_date")).scalar())
-        fetches = fetches.join(held, ["kind", "fetch_id"], "left_anti")
+        copies = written(fetches.select(*_FETCH).join(held, _FETCH, "left_semi"))
+        fetches = fetches.join(broadcast_if_small(copies), _FETCH, "left_anti")
         if fetches.isEmpty():
             return
     shelf = F.when(F.col("outcome") == "ok", STORED).otherwise(SET_ASIDE)

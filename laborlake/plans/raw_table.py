@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import datetime
+from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laborlake.operators.columns import conform, no_rows
+from laborlake.operators.joins import salted_look_up
 from laborlake.operators.upsert import fold_batches, keep_last_load
 from laborlake.schemas import RAW_JOB_POSTINGS, RAW_TABLE
 from laborlake.sources.dataset import Dataset
 
 POSTINGS = "raw_job_postings"
 LINK = ["job_link"]
+_UNLINKED_ROW = ["batch_date", "row_id", "fetched_at"]
 
 
 def import_postings(stored: DataFrame, location: str) -> None:
@@ -44,29 +47,42 @@ def load(table: Dataset, rows: DataFrame, streamed: bool = False, **notes: Any)
     table.commit(**notes)
 
 
+def _digests(batches: DataFrame, identity: Sequence[str]) -> dict[str, str]:
+    """For each date, the number of its rows and the sum of their hashes, which don't depend on their order."""
+    digest = F.concat_ws(":", F.count("*"), F.sum(F.xxhash64(*identity).cast("decimal(28)")))
+    return dict(batches.dropna(subset=["batch_date"]).groupBy(F.col("batch_date").cast("string")).agg(digest).collect())
+
+
 def load_batches(
-    batches: DataFrame, location: str, prepare: Callable[[DataFrame], DataFrame] | None = None, feed: str = "batches"
+    batches: DataFrame,
+    location: str,
+    prepare: Callable[[DataFrame], DataFrame] | None = None,
+    feed: str = "batches",
+    identity: Sequence[str] = ("row_id",),
 ) -> list[str]:
-    """Load the batches of a ``feed``, one per ``batch_date``, that the table doesn't have yet. Returns their dates.
+    """Load the batches of a ``feed``, one per ``batch_date``, that are new or have changed. Returns their dates.
 
     ``prepare`` turns the waiting rows into the rows to load. However many batches wait, they are
-    folded into one load, which has the effect of applying them in date order. The dates are committed
-    with it, so a rerun loads no batch twice and a stopped run loses none. The table is created if there
-    is none, even when nothing waits.
+    folded into one load, which has the effect of applying them in date order. A digest of each batch's
+    ``identity`` columns is committed with it, so a rerun loads no batch twice, a stopped run loses none,
+    and rows that join a batch late are noticed. The table is created if there is none, even when nothing waits.
     """
     table = Dataset(batches.sparkSession, location)
     feeds = table.notes.get("loaded_batches", {})
-    loaded = feeds.get(feed, [])
-    waiting = batches.where(~F.col("batch_date").isin(loaded)) if loaded else batches
-    dates = sorted(waiting.agg(F.collect_set(F.col("batch_date").cast("string"))).first()[0])
+    loaded, digests = feeds.get(feed, {}), _digests(batches, identity)
+    dates = sorted(date for date, digest in digests.items() if loaded.get(date) != digest)
     if not dates:
         import_postings(no_rows(table.spark, RAW_TABLE), location)
         return []
 
+    waiting = batches.where(F.col("batch_date").isin(*map(datetime.date.fromisoformat, dates)))
     rows = fold_batches(prepare(waiting) if prepare else waiting)
-    if any(held[-1] > dates[0] for held in feeds.values()):
+    if any(max(held) > dates[0] for held in feeds.values()):
         # A batch that comes late must not undo the later ones that are in already.
-        later = table.read_with_replaced(POSTINGS).where(F.col("batch_date") > dates[0])
-        rows = keep_last_load(rows, later, LINK, "batch_date")
-    load(table, rows, loaded_batches=feeds | {feed: sorted(loaded + dates)})
+        rows = keep_last_load(rows, table.read(POSTINGS).where(F.col("batch_date") > dates[0]), LINK, "batch_date")
+    if loaded.keys() & dates:
+        # The rows of a changed batch replace themselves by their links, but those without one would be doubled.
+        unlinked = table.read(POSTINGS).where("job_link IS NULL").select(*_UNLINKED_ROW).distinct()
+        rows = salted_look_up(rows, written(unlinked), _UNLINKED_ROW, "left_anti", [F.col("job_link").isNull()])
+    load(table, rows, loaded_batches=feeds | {feed: loaded | digests})
     return dates

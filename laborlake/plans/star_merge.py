@@ -1,7 +1,9 @@
 """Bringing a published star schema up to date with the loads that its raw table has had since.
 
-Only the rows behind the changed links are worked out again and written. The raw table is scanned
-for their peers, as a duplicate that lost before may win now, but the rest is never sorted or rewritten.
+A duplicate that lost before may win now, so the rows behind the loaded links are worked out again together
+with their peers. The narrow index that is published with the models tells which rows these are, and one
+pass over the raw table fetches them. While the changed keys are few enough to broadcast, nothing else is
+shuffled, and a model's files are only rewritten if they hold one.
 """
 
 from __future__ import annotations
@@ -10,16 +12,18 @@ import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from laborlake.functions import postings
-from laborlake.operators import star
+from laborlake.operators import quality, star
 from laborlake.operators.joins import broadcast_if_small, look_up
+from laborlake.operators.upsert import keep_last_load
 from laborlake.plans import star_schema
-from laborlake.plans.raw_table import POSTINGS
-from laborlake.plans.star_schema import BRIDGE, CHECK_REPORT, FACT, FACT_CHANGES, STAGING, STAR_MODELS
+from laborlake.plans.raw_table import LINK, POSTINGS
+from laborlake.plans.star_schema import BRIDGE, CHECK_FAILURES, CHECKS, FACT, FACT_CHANGES, INDEX, STAGING, STAR_MODELS
 from laborlake.session import concurrently
 from laborlake.sources.dataset import Dataset
-from laborlake.sources.scratch import checkpointed, written
+from laborlake.sources.scratch import scratch_scope, written
 
 _DIMENSION_KEYS = {
     "dim_company": ("company_name",),
@@ -50,65 +54,81 @@ def _replace(published: Dataset, name: str, keys: DataFrame, rows: DataFrame) ->
         published.upsert(name, rows, keys.columns, removed_keys=keys, null_keys_match=True)
 
 
-def _merge_dimension(published: Dataset, name: str, touched: DataFrame, staged: DataFrame) -> None:
+def _merge_dimension(published: Dataset, name: str, touched: DataFrame) -> None:
     build = STAR_MODELS[name]
-    keys = build(touched).select(*_DIMENSION_KEYS[name])
-    _replace(published, name, keys, _among(build(staged), keys))
+    keys = _key_table(build(touched), *_DIMENSION_KEYS[name])
+    _replace(published, name, keys, _among(build(published.read(INDEX)), keys))
 
 
-def _merge_bridge(published: Dataset, touched: DataFrame, staged: DataFrame) -> None:
+def _merge_bridge(published: Dataset, touched: DataFrame) -> None:
     keys = _key_table(_with_keys(touched), "posting_id")
-    _replace(published, BRIDGE, keys, star.fact_job_posting_skill(_among(_with_keys(staged), keys)))
+    _replace(published, BRIDGE, keys, star.fact_job_posting_skill(_among(_with_keys(published.read(INDEX)), keys)))
 
 
-def _merge_dimensions_and_bridge(published: Dataset, touched: DataFrame, staged: DataFrame) -> None:
-    short = star_schema.without_descriptions(staged)
-    merges = [partial(_merge_dimension, published, name, touched, short) for name in _DIMENSION_KEYS]
-    concurrently(published.spark, [*merges, partial(_merge_bridge, published, touched, short)])
+def _merge_narrow_tables(published: Dataset, touched: DataFrame, urls: DataFrame, current: DataFrame) -> None:
+    _replace(published, INDEX, urls, star_schema.index_of(current))
+    merges = [partial(_merge_dimension, published, name, touched) for name in _DIMENSION_KEYS]
+    concurrently(published.spark, [*merges, partial(_merge_bridge, published, touched)])
 
 
-def _merge_fact(published: Dataset, touched: DataFrame, staged: DataFrame, urls: DataFrame, former: DataFrame) -> None:
-    keys = _key_table(_with_keys(touched), *_FACT_KEY)
-    peers = checkpointed(_among(_with_keys(staged), keys).select(*staged.columns))
-    former_peers = look_up(peers, urls, urls.columns, "left_anti").unionByName(former)
-    old, new = star.surviving_postings(former_peers), star.surviving_postings(peers)
-    writes = [
-        lambda: _replace(published, FACT, keys, new.select(*star.FACT_COLUMNS)),
-        lambda: published.replace(FACT_CHANGES, star.fact_changes(old, new)),
+def _recheck(published: Dataset, touched: DataFrame) -> None:
+    """Checks judge each value by itself, so only the values in the touched rows are judged again."""
+    changed_models = {name: build(touched) for name, build in STAR_MODELS.items()}
+    values = _key_table(quality.checked_values(changed_models, CHECKS), "value")
+    unchanged = look_up(published.read(CHECK_FAILURES), values, ["value"], "left_anti")
+    rechecked = quality.failing_values(star_schema.models_of(published), CHECKS, among=values)
+    star_schema.publish_checks(published, unchanged.union(rechecked))
+
+
+def _merge(published: Dataset, former_raw: DataFrame, loaded: DataFrame, build_date: datetime.date) -> None:
+    index, arrived = published.read(INDEX), star_schema.index_of(star.stage_postings(loaded, build_date))
+    urls = _key_table(loaded.withColumn("job_url", postings.staged_url("job_link")), "job_url")
+    # Whatever can have changed shows in the rows that these addresses had before, or in those loaded since.
+    openings = _key_table(_with_keys(_among(index, urls).union(arrived)), *_FACT_KEY)
+    peers = written(_among(former_raw, _key_table(_among(_with_keys(index), openings), "row_id")))
+    upserted = keep_last_load(peers.withColumn("version", F.lit(0)).union(loaded), loaded, LINK, "version")
+
+    def staged(raw: DataFrame) -> DataFrame:
+        rows = star.stage_postings(raw, build_date)
+        return _among(_with_keys(rows), openings).select(*rows.columns)
+
+    before, after = staged(peers), written(staged(upserted))
+    old, new = star.surviving_postings(before), star.surviving_postings(after)
+    current, touched = _among(after, urls), written(_among(before.union(after), urls))
+    merges = [
+        partial(_merge_narrow_tables, published, touched, urls, current),
+        partial(_replace, published, FACT, openings, new.select(*star.FACT_COLUMNS)),
+        partial(_replace, published, STAGING, urls, current),
+        partial(published.replace, FACT_CHANGES, star.fact_changes(old, new)),
     ]
-    concurrently(published.spark, writes)
+    concurrently(published.spark, merges)
+    _recheck(published, touched)
 
 
 def run_merge(spark: SparkSession, target: str) -> bool:
     """Merge the raw table's new loads into the star schema at ``target``. Returns whether there were any.
 
     The models end up as a full rebuild with the same build date would leave them. They are committed
-    together with a new check report and the list of changed fact rows.
+    together with a new check report and the list of changed fact rows. If the raw table has been replaced
+    whole, as by a backfill, they are rebuilt.
     """
     published = Dataset(spark, target)
     built_from = published.notes.get("built_from", {})
     if not built_from.get("source_version"):
         raise ValueError(f"{target} holds no star schema that was built from a versioned raw table")
-    raw = Dataset(spark, built_from["source"])
-    if raw.version == built_from["source_version"]:
+    raw, former = Dataset(spark, built_from["source"]), Dataset(spark, built_from["source"], built_from["source_version"])
+    if raw.version == former.version:
         return False
 
-    published.notes["built_from"] = built_from | {"source_version": raw.version}
-    staged = star_schema.staged_source(spark, **published.notes["built_from"])
-    loaded = raw.upserted_since(POSTINGS, built_from["source_version"])
-    urls = _key_table(loaded.withColumn("job_url", postings.staged_url("job_link")), "job_url")
-    # Whatever can have changed shows in the rows that these addresses had before, or in those loaded since.
-    former = checkpointed(_among(star_schema.staged_source(spark, **built_from), urls))
     build_date = datetime.date.fromisoformat(built_from["build_date"])
-    touched = star_schema.without_descriptions(former.unionByName(star.stage_postings(loaded, build_date)))
-
-    merges = [
-        partial(_merge_fact, published, touched, staged, urls, former),
-        partial(_merge_dimensions_and_bridge, published, touched, staged),
-        partial(_replace, published, STAGING, urls, _among(staged, urls)),
-    ]
-    concurrently(spark, merges)
-    published.replace(CHECK_REPORT, star_schema.check_models(star_schema.models_of(published)))
+    loaded = raw.upserted_since(POSTINGS, former.version)
+    if loaded is None:
+        views = [name for name in star_schema.MODELS if name not in published]
+        star_schema.run_build(spark, raw.location, target, build_date, views)
+        return True
+    published.notes["built_from"] = built_from | {"source_version": raw.version}
+    with scratch_scope(spark):
+        _merge(published, former.read(POSTINGS), loaded, build_date)
     published.commit()
     return True
 

@@ -9,8 +9,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from laborlake.functions.postings import OPENING
-from laborlake.operators import star
-from laborlake.operators.quality import accepted_values, not_null, relationships, run_checks, unique
+from laborlake.operators import quality, star
+from laborlake.operators.quality import accepted_values, not_null, relationships, unique
 from laborlake.plans.raw_table import POSTINGS
 from laborlake.schemas import RAW_JOB_POSTINGS, SKILL_COLUMNS
 from laborlake.session import concurrently
@@ -21,7 +21,9 @@ STAGING = "stg_job_postings"
 FACT = "fact_job_postings"
 BRIDGE = "fact_job_posting_skill"
 CHECK_REPORT = "check_report"
+CHECK_FAILURES = "check_failures"
 FACT_CHANGES = "fact_changes"
+INDEX = "posting_index"
 
 STAR_MODELS = {
     "dim_company": star.dim_company,
@@ -58,24 +60,35 @@ CHECKS = (
 )
 
 
+def index_of(staged: DataFrame) -> DataFrame:
+    """Each staged row's id, link and opening, and the short columns of the dimensions and the bridge."""
+    return staged.select("row_id", "job_url", *OPENING, "company_url", "posting_date", *SKILL_COLUMNS)
+
+
 def without_descriptions(staged: DataFrame) -> DataFrame:
-    """A stored copy of the short staged columns that the dimensions and the bridge are built from.
+    """A stored copy of :func:`index_of`.
 
     Staging has to read every description to drop the blank ones. With this copy, five models share
     one such scan.
     """
-    return checkpointed(staged.select(*OPENING, "company_url", "posting_date", *SKILL_COLUMNS))
+    return checkpointed(index_of(staged))
 
 
-def build_models(staged: DataFrame) -> dict[str, DataFrame]:
-    """All seven models of one staged table."""
-    short = without_descriptions(staged)
+def build_models(staged: DataFrame, index: DataFrame | None = None) -> dict[str, DataFrame]:
+    """All seven models of one staged table, whose ``index`` may be stored already."""
+    short = without_descriptions(staged) if index is None else index
     return {STAGING: staged} | {name: build(staged if name == FACT else short) for name, build in STAR_MODELS.items()}
 
 
 def check_models(models: Mapping[str, DataFrame]) -> DataFrame:
     """The report of the declared checks, passed ones included."""
-    return run_checks(models, CHECKS)
+    return quality.run_checks(models, CHECKS)
+
+
+def publish_checks(published: Dataset, failing_values: DataFrame) -> None:
+    """Add the values that fail the declared checks to a star dataset, and the report that sums them up."""
+    published.replace(CHECK_FAILURES, failing_values)
+    published.replace(CHECK_REPORT, quality.check_report(published.read(CHECK_FAILURES), CHECKS))
 
 
 def staged_source(spark: SparkSession, source: str, source_version: int, build_date: str) -> DataFrame:
@@ -115,9 +128,11 @@ def run_build(
     for name in (*views, FACT_CHANGES):
         published.withdraw(name)
 
-    models = build_models(staged_source(spark, **built_from))
+    staged = staged_source(spark, **built_from)
+    published.replace(INDEX, index_of(staged))
+    models = build_models(staged, published.read(INDEX))
     concurrently(spark, [partial(published.replace, name, rows) for name, rows in models.items() if name not in views])
-    published.replace(CHECK_REPORT, check_models(models_of(published)))
+    publish_checks(published, quality.failing_values(models_of(published), CHECKS))
     published.commit()
 
 

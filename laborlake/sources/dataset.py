@@ -2,11 +2,11 @@
 
 A dataset is a folder of related tables::
 
-    <location>/<table>/<random name>/part-*.parquet   written once by Spark, never changed
-    <location>/_versions/00000007.json                the folders that make up version 7
+    <location>/<table>/write=<random name>/part-*.parquet   written once by Spark, never changed
+    <location>/_versions/00000007.json                      the files that make up version 7
 
-Writers add folders and then publish the next version file. Nothing is overwritten or deleted, so a
-stopped job leaves the last version readable, and a running reader is never disturbed.
+Writers add files and then publish the next version file. Nothing is overwritten or deleted, so a stopped
+job leaves the last version readable, and a running reader is never disturbed. Reading is a plain scan.
 """
 
 from __future__ import annotations
@@ -15,41 +15,40 @@ import dataclasses
 import json
 import logging
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, StructType
+from pyspark.sql.types import StringType, StructType
 
 from laborlake.operators.columns import no_rows
-from laborlake.operators.upsert import keep_last_load
+from laborlake.operators.joins import salted_look_up
 from laborlake.sources import files
 from laborlake.sources.formats import JSON_LINES_OPTIONS
-
-# Upserts that may pile up beside a table before some are merged.
-MAX_PENDING_UPSERTS = 16
-# Stored rows are only rewritten once the changes after them come to this share of their size.
-_REWRITE_SHARE = 0.2
+from laborlake.sources.scratch import written
 
 _FORMAT_OPTIONS = {"parquet": {}, "json": JSON_LINES_OPTIONS}
-_LOAD = "_load"
-_PLACE = "_place"
-_REMOVED = "_removed"
+# Named like a partition, the folders of all writes can be read as one partitioned table.
+_WRITE = "write"
 
 
 @dataclasses.dataclass(frozen=True)
 class _Table:
-    """What a version file says about one table."""
+    """What a version file says about one table. ``upserted`` are the files that this version's upserts brought."""
 
     schema: dict[str, Any]
+    created_in: int
     file_format: str = "parquet"
     partition_by: Sequence[str] = ()
-    folders: Sequence[str] = ()
-    key: Sequence[str] = ()
-    null_keys_match: bool = False
-    upserts: Sequence[str] = ()
+    files: Sequence[str] = ()
+    upserted: Sequence[str] = ()
+
+
+def _within_table(file_address: str) -> str:
+    return unquote(file_address[file_address.rindex(f"/{_WRITE}=") + 1 :])
 
 
 class Dataset:
@@ -65,6 +64,7 @@ class Dataset:
         self.version = self._newest_version() if version is None else version
         self.notes: dict[str, Any] = {}
         self._tables: dict[str, _Table] = {}
+        self._upserted: dict[str, list[str]] = {}
         if self.version:
             state = json.loads(files.read_text(spark, self._version_file(self.version)))
             self.notes = state["notes"]
@@ -75,47 +75,45 @@ class Dataset:
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table."""
-        table = self._table(name)
-        rows = self._scan(table, table.folders)
-        if not table.upserts:
-            return rows
-        # Spreading a hot key's rows by their place in the file, not by partition, lets filters reach the scan.
-        place = F.col("_metadata.row_index")
-        upserts = self._scan_upserts(table, table.upserts).withColumn(_PLACE, place)
-        every_load = rows.withColumns({_PLACE: place, _LOAD: F.lit(0), _REMOVED: F.lit(False)}).unionByName(upserts)
-        current = keep_last_load(every_load, upserts, table.key, _LOAD, table.null_keys_match, F.col(_PLACE))
-        return current.where(~F.col(_REMOVED)).drop(_PLACE, _LOAD, _REMOVED)
-
-    def read_with_replaced(self, name: str) -> DataFrame:
-        """A plain scan of a table, in which rows that recent upserts replaced still appear."""
-        table = self._table(name)
-        return self._scan(table, table.folders).unionByName(self._upserted_rows(table, table.upserts))
+        return self._scan(name, self._table(name).files)
+
+    def data_files(self, name: str) -> list[str]:
+        """The files that this version of a table consists of. Retention jobs must keep these."""
+        return [f"{self.location}/{name}/{file}" for file in self._table(name).files]
+
+    def upserted_since(self, name: str, version: int) -> DataFrame | None:
+        """The rows that upserts have brought after an earlier version, each with the ``version`` that brought it.
+
+        None if they don't tell the whole story, because the table has been replaced since.
+        """
+        if self._table(name).created_in > version:
+            return None
 
-    def upserted_since(self, name: str, version: int) -> DataFrame:
-        """At least the rows that upserts have brought after an earlier version, held or since replaced."""
-        known, *later = (
-            Dataset(self.spark, self.location, number)._table(name).upserts
-            for number in range(version, self.version + 1)
-        )
-        return self._upserted_rows(self._table(name), sorted(set().union(*later) - set(known)))
+        def brought_by(number: int) -> DataFrame:
+            upserted = Dataset(self.spark, self.location, number)._table(name).upserted
+            return self._scan(name, upserted).withColumn("version", F.lit(number))
+
+        return reduce(DataFrame.union, map(brought_by, range(version + 1, self.version + 1)))
 
     def replace(
         self, name: str, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()
     ) -> None:
         """Create a table, or replace it whole."""
-        table = _Table(rows.schema.toNullable().jsonValue(), file_format, partition_by)
-        self._tables[name] = dataclasses.replace(table, folders=[self._write(name, table, rows)])
+        table = _Table(rows.schema.toNullable().jsonValue(), self.version + 1, file_format, partition_by)
+        self._tables[name] = dataclasses.replace(table, files=self._write(name, table, rows))
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Add rows to a table that is never upserted, creating it if need be."""
-        if name not in self:
+        """Add rows to a table, creating it if need be."""
+        if name in self:
+            self._swap(name, [], self._write(name, self._tables[name], rows))
+        else:
             self.replace(name, rows, partition_by=partition_by)
-            return
-        table = self._tables[name]
-        if table.key:
-            raise ValueError(f"{name} is maintained by upserts")
-        folder = self._write(name, table, self._in_layout(table, rows))
-        self._tables[name] = dataclasses.replace(table, folders=[*table.folders, folder])
+
+    def replace_where(self, name: str, rows: DataFrame, condition: Column, partition_by: Sequence[str] = ()) -> None:
+        """Remove the held rows that meet a condition, then add ``rows``. The table is created if need be."""
+        if name in self:
+            self._remove(name, lambda held, removed: held.where(condition.eqNullSafe(True) == removed))
+        self.append(name, rows, partition_by)
 
     def upsert(
         self,
@@ -127,66 +125,40 @@ class Dataset:
     ) -> None:
         """Remove the held rows whose key is in ``rows`` or ``removed_keys``, then add ``rows``.
 
-        The table is created if need be. Only the change is written, whatever the size of the table;
-        :meth:`read` applies it with one anti-join.
+        A scan of the key columns finds the files that hold such rows, and only those are written anew.
+        The table is created if need be.
         """
-        keyed = {"key": list(key), "null_keys_match": null_keys_match}
         if name not in self:
             self.replace(name, rows)
-            self._tables[name] = dataclasses.replace(self._tables[name], **keyed)
             return
-        table = self._tables[name]
-        if table.partition_by or table.file_format != "parquet":
-            raise ValueError(f"{name} is not a plain Parquet table")
-        if table.upserts and (list(table.key), table.null_keys_match) != (list(key), null_keys_match):
-            raise ValueError(f"{name} is upserted by {table.key}, not by {key}")
-        change = self._in_layout(table, rows).withColumn(_REMOVED, F.lit(False))
-        if removed_keys is not None:
-            removals = removed_keys.select(*key, F.lit(True).alias(_REMOVED))
-            change = change.unionByName(removals, allowMissingColumns=True)
-        folder = self._write(name, table, change.withColumn(_LOAD, F.lit(len(table.upserts) + 1)))
-        self._tables[name] = dataclasses.replace(table, upserts=[*table.upserts, folder], **keyed)
+        added = self._write(name, self._tables[name], rows)
+        keys = self._scan(name, added).select(*key)
+        keys = keys if removed_keys is None else keys.union(removed_keys.select(*key))
+        keys = written((keys if null_keys_match else keys.dropna()).distinct())
+        self._remove(name, lambda held, removed: salted_look_up(held, keys, key, "semi" if removed else "anti"))
+        self._swap(name, [], added)
+        self._upserted.setdefault(name, []).extend(added)
 
     def withdraw(self, name: str) -> None:
         """Leave a table out of the next version. Its files stay for readers of earlier versions."""
         self._tables.pop(name, None)
 
     def compact(self, name: str) -> None:
-        """Rewrite a table with its upserts applied, so that reading it is a plain scan again."""
+        """Write a table that many small loads have split up anew, in files of even size."""
         table = self._table(name)
-        if table.upserts:
-            folder = self._write(name, table, self.read(name))
-            self._tables[name] = dataclasses.replace(table, folders=[folder], upserts=[])
+        self._swap(name, table.files, self._write(name, table, self.read(name).hint("rebalance", *table.partition_by)))
 
     def commit(self, **notes: Any) -> None:
-        """Publish all changes at once, then merge upserts where they have piled up."""
+        """Publish all changes at once."""
         self.notes = self.notes | notes
-        self._publish()
-        for name, table in list(self._tables.items()):
-            if len(table.upserts) > MAX_PENDING_UPSERTS:
-                self._merge_newest_upserts(name)
-                self._publish()
-
-    def folders(self, name: str) -> list[str]:
-        """The folders that this version of a table consists of. Retention jobs must keep these."""
-        table = self._table(name)
-        return [f"{self.location}/{folder}" for folder in (*table.folders, *table.upserts)]
-
-    def _merge_newest_upserts(self, name: str) -> None:
-        """Merge as far back as sizes justify, so that many small loads don't keep rewriting a large table."""
-        table = self._tables[name]
-        sizes = [files.usage(self.spark, folder).size_bytes for folder in self.folders(name)]
-        table_size, sizes = sum(sizes[: len(table.folders)]), sizes[len(table.folders) :]
-        if sum(sizes) >= table_size * _REWRITE_SHARE:
-            self.compact(name)
-            return
-        kept = 0
-        while kept < len(sizes) - 2 and sum(sizes[kept + 1 :]) < sizes[kept] * _REWRITE_SHARE:
-            kept += 1
-        newest = self._scan_upserts(table, table.upserts[kept:])
-        merged = keep_last_load(newest, newest, table.key, _LOAD, table.null_keys_match)
-        folder = self._write(name, table, merged.withColumn(_LOAD, F.lit(kept + 1)))
-        self._tables[name] = dataclasses.replace(table, upserts=[*table.upserts[:kept], folder])
+        tables = {
+            name: dataclasses.asdict(table) | {"upserted": self._upserted.get(name, [])}
+            for name, table in sorted(self._tables.items())
+        }
+        state = json.dumps({"notes": self.notes, "tables": tables}, indent=1)
+        files.publish_text(self.spark, self._version_file(self.version + 1), state)
+        self.version, self._upserted = self.version + 1, {}
+        logging.getLogger(__name__).info("published version %d of %s", self.version, self.location)
 
     def _table(self, name: str) -> _Table:
         if name not in self:
@@ -200,44 +172,37 @@ class Dataset:
         name = files.last_name(self.spark, f"{self.location}/_versions", "[0-9]*.json")
         return int(name.removesuffix(".json")) if name else 0
 
-    def _publish(self) -> None:
-        tables = {name: dataclasses.asdict(table) for name, table in sorted(self._tables.items())}
-        state = json.dumps({"notes": self.notes, "tables": tables}, indent=1)
-        files.publish_text(self.spark, self._version_file(self.version + 1), state)
-        self.version += 1
-        logging.getLogger(__name__).info("published version %d of %s", self.version, self.location)
-
-    def _write(self, name: str, table: _Table, rows: DataFrame) -> str:
-        folder = f"{name}/{uuid.uuid4().hex}"
-        writer = rows.write.format(table.file_format).options(**_FORMAT_OPTIONS[table.file_format])
-        writer.partitionBy(*table.partition_by).save(f"{self.location}/{folder}")
-        return folder
-
-    def _scan(self, table: _Table, folders: Sequence[str], schema: StructType | None = None) -> DataFrame:
-        schema = schema or StructType.fromJson(table.schema)
-        if not folders:
-            return no_rows(self.spark, schema)
-        paths = [f"{self.location}/{folder}" for folder in folders]
-        reader = self.spark.read.schema(schema).format(table.file_format)
-        reader = reader.options(**_FORMAT_OPTIONS[table.file_format])
-        if not table.partition_by:
-            return reader.load(paths)
-        # Spark discovers partitions under one root at a time.
-        return reduce(DataFrame.unionByName, map(reader.load, paths)).select(*schema.names)
-
-    def _scan_upserts(self, table: _Table, folders: Sequence[str]) -> DataFrame:
-        schema = StructType.fromJson(table.schema).add(_REMOVED, BooleanType()).add(_LOAD, IntegerType())
-        return self._scan(table, folders, schema)
+    def _swap(self, name: str, old_files: Sequence[str], new_files: Sequence[str]) -> None:
+        table = self._tables[name]
+        self._tables[name] = dataclasses.replace(table, files=sorted({*table.files, *new_files} - {*old_files}))
 
-    def _upserted_rows(self, table: _Table, folders: Sequence[str]) -> DataFrame:
-        return self._scan_upserts(table, folders).where(~F.col(_REMOVED)).drop(_LOAD, _REMOVED)
+    def _remove(self, name: str, select: Callable[[DataFrame, bool], DataFrame]) -> None:
+        """Rewrite the files with rows to remove. ``select`` gives those rows if passed True, else the others."""
+        if not self._tables[name].files:
+            return
+        removed = select(self.read(name).withColumn("_file", F.col("_metadata.file_path")), True)
+        if touched := [_within_table(address) for [address] in removed.select("_file").distinct().collect()]:
+            self._swap(name, touched, self._write(name, self._tables[name], select(self._scan(name, touched), False)))
 
-    @staticmethod
-    def _in_layout(table: _Table, rows: DataFrame) -> DataFrame:
-        held = {field.name: field.dataType.simpleString() for field in StructType.fromJson(table.schema)}
+    def _write(self, name: str, table: _Table, rows: DataFrame) -> list[str]:
+        schema = StructType.fromJson(table.schema)
+        held = {field.name: field.dataType.simpleString() for field in schema}
         if dict(rows.dtypes) != held:
             raise ValueError(f"rows with columns {rows.dtypes} don't fit a table with columns {held}")
-        return rows
+        folder, options = f"{self.location}/{name}/{_WRITE}={uuid.uuid4().hex}", _FORMAT_OPTIONS[table.file_format]
+        rows.write.partitionBy(*table.partition_by).save(folder, table.file_format, **options)
+        return sorted(map(_within_table, self.spark.read.load(folder, table.file_format, schema).inputFiles()))
+
+    def _scan(self, name: str, table_files: Sequence[str]) -> DataFrame:
+        table = self._table(name)
+        schema = StructType.fromJson(table.schema)
+        if not table_files:
+            return no_rows(self.spark, schema)
+        paths, options = [f"{self.location}/{name}/{file}" for file in table_files], _FORMAT_OPTIONS[table.file_format]
+        if not table.partition_by:
+            return self.spark.read.load(paths, table.file_format, schema, **options)
+        reader = self.spark.read.schema(StructType([*schema]).add(_WRITE, StringType()))
+        return reader.load(paths, table.file_format, basePath=f"{self.location}/{name}", **options).select(*schema.names)
 
 
 def publish_table(location: str, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:

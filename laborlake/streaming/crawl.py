@@ -101,7 +101,7 @@ def start_link_fetch_match(
             # The lower bound lets the scans skip the files of all earlier runs.
             in_reach = F.col("run_id") >= F.lit(events.agg(F.min("run_id")).first()[0])
             earlier_sightings, earlier_fetches = (
-                look_up(tables.read_with_replaced(name).where(in_reach), touched, _LINK_IN_RUN, "left_semi")
+                look_up(tables.read(name).where(in_reach), touched, _LINK_IN_RUN, "left_semi")
                 for name in (LINK_FETCHES, _FETCHES)
             )
             sightings = sightings.union(earlier_sightings.select(*_SIGHTING)).distinct()

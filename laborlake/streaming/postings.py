@@ -52,7 +52,7 @@ def start_batch_upsert(spark: SparkSession, job: StreamJob) -> StreamingQuery:
     def upsert(arrival: DataFrame, table: Dataset) -> None:
         newest = newest_per_link(arrival, _BATCH_VERSION)
         if POSTINGS in table:
-            newest = _not_yet_held(newest, table.read_with_replaced(POSTINGS), _BATCH_VERSION, arrival)
+            newest = _not_yet_held(newest, table.read(POSTINGS), _BATCH_VERSION, arrival)
         raw_table.load(table, newest, streamed=True)
 
     return job.start(job.read(spark, "posting_batches"), upsert)
@@ -70,7 +70,7 @@ def start_page_load(spark: SparkSession, job: StreamJob, lookups: Lookups, site:
         english = lookups.add_skills(records).withColumnRenamed("record_id", "row_id")
         newest = newest_per_link(english, _FETCH_VERSION)
         if POSTINGS in table:
-            held = table.read_with_replaced(POSTINGS).where("streamed")
+            held = table.read(POSTINGS).where("streamed")
             newest = _not_yet_held(newest, held, _FETCH_VERSION, records)
         raw_table.load(table, lookups.add_salaries(checkpointed(newest)), streamed=True)
 
@@ -96,9 +96,9 @@ def start_skill_demand(spark: SparkSession, job: StreamJob) -> StreamingQuery:
     def update(arrival: DataFrame, tables: Dataset) -> None:
         newest = newest_per_link(arrival, _BATCH_VERSION)
         if _CURRENT_LINKS in tables:
-            held = tables.read_with_replaced(_CURRENT_LINKS)
+            held = tables.read(_CURRENT_LINKS)
             newest = checkpointed(_not_yet_held(newest, held, _BATCH_VERSION, arrival))
-            replaced = newest_per_link(held.join(newest, LINK, "left_semi"), _BATCH_VERSION)
+            replaced = held.join(newest, LINK, "left_semi")
             entries = tables.read(SKILL_DEMAND).union(_demand_of(newest, 1)).union(_demand_of(replaced, -1))
         else:
             newest = checkpointed(newest)

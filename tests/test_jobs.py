@@ -9,7 +9,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from laborlake import cli, schemas
-from laborlake.plans import daily, handoff, ingest, raw_table, scrape, star_schema, validation
+from laborlake.plans import daily, enrich, handoff, ingest, raw_table, scrape, star_schema, validation
+from laborlake.plans.lookups import Lookups
 from laborlake.queries import jobs
 from laborlake.sources.dataset import Dataset
 from laborlake.sources.landed import TABLES
@@ -115,6 +116,27 @@ def test_batches_load_once_and_count_in_date_order_whenever_they_come(spark, tmp
     assert tuples(raw_table.read_postings(spark, location), "row_id", "job_link") == [(2, None), (3, "a"), (5, "b")]
 
 
+def test_late_rows_of_a_loaded_batch_are_added_and_nothing_is_doubled_or_undone(spark, tmp_path):
+    location = str(tmp_path)
+    on_time = [(1, day(1), "a"), (2, day(1), None), (3, day(1), "b"), (4, day(2), "b")]
+    late = [(5, day(1), "a"), (6, day(1), None), (7, day(1), "b"), (8, day(1), "c")]
+    raw_table.load_batches(batch_rows(spark, *on_time), location)
+    assert raw_table.load_batches(batch_rows(spark, *on_time, *late), location) == ["2025-10-01"]
+    assert raw_table.load_batches(batch_rows(spark, *late, *on_time), location) == []
+    assert tuples(raw_table.read_postings(spark, location), "row_id") == [(1,), (2,), (4,), (5,), (6,), (8,)]
+
+
+def test_a_date_that_is_scraped_again_in_full_is_loaded_in_full(spark, tmp_path):
+    folder, warehouse = data_folder("sf0.001"), daily.Warehouse(str(tmp_path))
+    lookups = Lookups(spark, folder)
+    for quota, dates in [(1, ["2025-10-20"]), (None, ["2025-10-20"]), (None, [])]:
+        scrape.run_scrape(spark, folder, warehouse.handoff, quota=quota)
+        records = handoff.read_records(spark, warehouse.handoff)
+        assert enrich.enrich_scraped(records, lookups, warehouse.raw, day(20)) == dates
+    expected = [row for row in expected_jobs.with_pages_loaded(folder, brute_force.listed_postings(folder)) if row["streamed"]]
+    assert_columns_agree(raw_table.read_postings(spark, warehouse.raw).drop("batch_date", "streamed"), expected)
+
+
 def test_batch_columns_are_matched_by_name_and_type(spark, tmp_path):
     location, batch = str(tmp_path), batch_rows(spark, (2, day(1), "b"))
     raw_table.import_postings(frame(spark, "job_link string, `job title` string", [("a", "Clerk")]), location)

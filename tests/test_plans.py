@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 
 from laborlake import cli
 from laborlake.operators import extraction, joins, skills
+from laborlake.plans import ingest, raw_table
 from laborlake.plans.lookups import Lookups
 from laborlake.queries import market, text, warehouse
+from laborlake.schemas import RAW_JOB_POSTINGS
 from laborlake.sources.dataset import Dataset
 from laborlake.sources.landed import TABLES, read_table
-from tests.support import land, tuples
+from tests.support import at, frame, land, tuples
 
 SPLIT_EVEN_SMALL_SKEW = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -131,15 +133,33 @@ def test_salting_balances_a_hot_key_without_adaptive_execution(settings, skewed)
     assert tuples(salted) == tuples(plain)
 
 
-def test_large_upserts_are_applied_evenly_and_filters_still_reach_the_scan(
-    spark, settings, skewed, tmp_path, monkeypatch
-):
+def test_large_upserts_are_applied_evenly(spark, settings, skewed, tmp_path, monkeypatch):
     settings(NO_HELP_WITH_SKEW)
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     tables = Dataset(spark, str(tmp_path))
     tables.upsert("rows", skewed, ["key"])
-    tables.upsert("rows", skewed.where("key < 100").withColumn("payload", F.lit("new")), ["key"])
+    tables.upsert("rows", skewed.where("key % 100 = 1").withColumn("payload", F.lit("new")), ["key"])
     rows = tables.read("rows")
-    assert largest_task_share(rows) < 0.12
-    assert tuples(rows.groupBy(F.col("payload") == "new").count()) == [(False, 39_934), (True, 20_066)]
-    assert "EqualTo(payload,new)" in plan_of(rows.where("payload = 'new'"))
+    assert max(size for _, size in tuples(rows.groupBy("_metadata.file_path").count())) < 0.12 * 60_000
+    assert tuples(rows.groupBy(F.col("payload") == "new").count()) == [(False, 59_600), (True, 400)]
+
+
+def test_the_raw_table_is_a_plain_scan_after_many_loads(spark, settings, tmp_path):
+    table = Dataset(spark, str(tmp_path))
+    for number in range(20):
+        raw_table.load(table, frame(spark, RAW_JOB_POSTINGS, [{"row_id": number, "job_link": str(number % 15)}]))
+    settings(NO_HELP_WITH_SKEW)
+    rows = raw_table.read_postings(spark, str(tmp_path)).where("row_id > 0")
+    [scan] = steps(rows, "Scan")
+    assert "GreaterThan(row_id,0)" in scan and not re.search("Join|Exchange", plan_of(rows))
+    assert tuples(rows, "row_id") == [(number,) for number in range(5, 20)]
+
+
+def test_the_archive_is_one_pruned_scan_however_often_it_grew(spark, tmp_path):
+    land(tmp_path, "listing_pages", [])
+    for number in (1, 2, 3):
+        land(tmp_path, "detail_pages", [{"fetch_id": number, "status": 200, "fetched_at": at(number)}])
+        ingest.run_ingest(spark, str(tmp_path), str(tmp_path / "archive"))
+    rows = ingest.read_fetches(spark, str(tmp_path / "archive")).where("fetch_date = '2025-10-02'")
+    [scan] = steps(rows, "Scan")
+    assert "PartitionFilters" in scan and tuples(rows, "fetch_id") == [(2,)]

@@ -3,11 +3,12 @@ from __future__ import annotations
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from laborlake.operators.skills import skill_phrases
 from laborlake.operators.titles import taxonomy_titles
 from laborlake.session import concurrently
-from laborlake.sources import dataset, files, scratch
+from laborlake.sources import files, scratch
 from laborlake.sources.dataset import Dataset
 from laborlake.sources.landed import read_table
 from tests.support import frame, tuples
@@ -50,8 +51,7 @@ def test_a_writer_that_was_overtaken_cannot_commit(spark, tmp_path):
 
 
 @pytest.mark.parametrize("null_keys_match", [False, True])
-def test_upserts_and_removals_survive_compaction(spark, tmp_path, monkeypatch, null_keys_match):
-    monkeypatch.setattr(dataset, "MAX_PENDING_UPSERTS", 2)
+def test_upserts_and_removals_survive_compaction(spark, tmp_path, null_keys_match):
     tables, held = Dataset(spark, str(tmp_path)), []
     for step, (keys, removed) in enumerate([("abc", ""), ("aa", "b"), ("b", "c"), ("", "a"), ("bd", "d")]):
         rows = [(key, step) for key in (*keys, None)]
@@ -61,23 +61,26 @@ def test_upserts_and_removals_survive_compaction(spark, tmp_path, monkeypatch, n
         gone = {*keys, *removed, *([None] if null_keys_match else [])}
         held = [row for row in held if row[0] not in gone] + rows
         assert tuples(Dataset(spark, str(tmp_path)).read("pairs")) == tuples(frame(spark, PAIRS, held))
-    assert len(tables.folders("pairs")) == 2
+    tables.compact("pairs")
+    assert len(tables.data_files("pairs")) == 1
+    assert tuples(tables.read("pairs")) == tuples(frame(spark, PAIRS, held))
 
 
-def test_small_upserts_are_merged_without_rewriting_the_large_parts(spark, tmp_path, monkeypatch):
-    def numbered(count, value):
-        return spark.range(0, count, numPartitions=1).selectExpr("sha(string(id)) AS key", f"{value} AS value")
+def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path):
+    tables = Dataset(spark, str(tmp_path / "a 100% odd name"))
+    tables.upsert("pairs", spark.range(0, 1000, numPartitions=10).selectExpr("string(id) AS key", "0 AS value"), ["key"])
+    before = set(tables.data_files("pairs"))
+    tables.upsert("pairs", frame(spark, PAIRS, [("5", 1), ("new", 1)]), ["key"], frame(spark, PAIRS, [("999", 0)]))
+    assert len(before & set(tables.data_files("pairs"))) == 8
+    assert tuples(tables.read("pairs").groupBy("value").count()) == [(0, 998), (1, 2)]
 
-    monkeypatch.setattr(dataset, "MAX_PENDING_UPSERTS", 2)
+
+def test_part_of_a_partitioned_table_can_be_replaced(spark, tmp_path):
     tables = Dataset(spark, str(tmp_path))
-    tables.upsert("pairs", numbered(50_000, 0), ["key"])
-    tables.upsert("pairs", numbered(2_000, 1), ["key"])
-    large_parts = tables.folders("pairs")
-    for value, count, removed in [(2, 6, 9), (3, 4, 0), (4, 1, 2)]:
-        tables.upsert("pairs", numbered(count, value), ["key"], removed_keys=numbered(removed, 0))
-        tables.commit()
-    assert tables.folders("pairs")[:-1] == large_parts
-    assert tuples(tables.read("pairs").groupBy("value").count()) == [(0, 48_000), (1, 1991), (2, 2), (3, 2), (4, 1)]
+    tables.append("pairs", frame(spark, PAIRS, []), partition_by=["key"])
+    tables.replace_where("pairs", frame(spark, PAIRS, [("a/b", 1), ("a/b", 2), (None, None)]), F.lit(True))
+    tables.replace_where("pairs", frame(spark, PAIRS, [("007", 3)]), F.col("value") == 1)
+    assert tuples(tables.read("pairs")) == [(None, None), ("007", 3), ("a/b", 2)]
 
 
 def test_rows_of_another_layout_are_refused(spark, tmp_path):
@@ -101,6 +104,13 @@ def test_a_scope_removes_only_the_tables_made_inside_it(spark):
     assert before.count() == after.count() == 3
 
 
+def test_a_result_outlives_the_tables_it_was_computed_from(spark):
+    steps = []
+    result = scratch.written_result(spark, lambda: steps.append(scratch.written(spark.range(3))) or steps[0].distinct())
+    assert not any(files.exists(spark, path) for path in steps[0].inputFiles())
+    assert result.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

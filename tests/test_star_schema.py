@@ -8,7 +8,7 @@ from laborlake import schemas
 from laborlake.operators import quality, star
 from laborlake.plans import raw_table, star_merge, star_schema
 from laborlake.plans.star_schema import BRIDGE, FACT
-from laborlake.sources import dataset
+from laborlake.sources.dataset import Dataset
 from tests.support import assert_same_rows, at, day, dicts, frame, tuples
 
 COLUMNS = ("company", "location", "job_title", "job_description", "job_flexibility", "hard_skills", "soft_skills")
@@ -92,7 +92,7 @@ def test_models_can_be_views_and_a_stopped_build_leaves_the_old_ones(spark, raw,
     later = {"row_id": 9, "batch_date": day(21), "job_link": "new", "job_title": "New", "job_description": "d"}
     raw_table.load_batches(frame(spark, schemas.POSTING_BATCHES, [later]), source)
     with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
-        patched.setattr(star_schema, "check_models", lambda _: 1 / 0)
+        patched.setattr(star_schema, "publish_checks", lambda *_: 1 / 0)
         star_schema.run_build(spark, source, target, day(21))
     assert sizes(star_schema.open_models(spark, target)) == WORKED_SIZES
     assert tuples(spark.sql("SELECT date_id FROM dim_date")) == [(day(20),)]
@@ -103,7 +103,7 @@ def test_models_can_be_views_and_a_stopped_build_leaves_the_old_ones(spark, raw,
 
 
 @pytest.mark.usefixtures("either_join_strategy")
-def test_a_merge_equals_a_full_rebuild_and_can_be_repeated(spark, tmp_path, monkeypatch):
+def test_a_merge_equals_a_full_rebuild_and_can_be_repeated(spark, tmp_path):
     # So few values make keys collide, duplicates compete and dimension members come and go.
     choices = {
         "job_link": [None, "", " ", " u1", *(f"u{number}" for number in range(25))],
@@ -122,7 +122,6 @@ def test_a_merge_equals_a_full_rebuild_and_can_be_repeated(spark, tmp_path, monk
         dated = [row | {"row_id": number, "batch_date": batch_date} for number, row in enumerate(drawn, first_id)]
         return frame(spark, schemas.POSTING_BATCHES, dated)
 
-    monkeypatch.setattr(dataset, "MAX_PENDING_UPSERTS", 1)
     source, merged, rebuilt = (str(tmp_path / name) for name in ("raw", "merged", "rebuilt"))
     raw_table.import_postings(rows(0, 60), source)
     star_schema.run_build(spark, source, merged, day(20), views=())
@@ -135,4 +134,5 @@ def test_a_merge_equals_a_full_rebuild_and_can_be_repeated(spark, tmp_path, monk
     actual, expected = (star_schema.open_models(spark, target) for target in (merged, rebuilt))
     for name in star_schema.MODELS:
         assert_same_rows(actual[name], dicts(expected[name]))
-    assert tuples(star_schema.read_check_report(spark, merged)) == tuples(star_schema.read_check_report(spark, rebuilt))
+    for name in (star_schema.CHECK_REPORT, star_schema.CHECK_FAILURES, star_schema.INDEX):
+        assert tuples(Dataset(spark, merged).read(name)) == tuples(Dataset(spark, rebuilt).read(name))
