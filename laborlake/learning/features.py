@@ -3,22 +3,22 @@
 from __future__ import annotations
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The most terms that an MLlib model knows. It bounds what is broadcast to the executors.
-VOCABULARY_SIZE = 1 << 18
+# Terms are hashed into this many features, which bounds the model that is broadcast to the executors.
+FEATURES = 1 << 18
 
 
 def fit_on_terms(examples: DataFrame, *stages: Estimator) -> PipelineModel | None:
     """Fit stages to the counts of each example's ``terms``; None if there is nothing to learn from.
 
-    The model ignores terms that it has not seen in training.
+    Every term counts, however rare it is and however many there are; some share a feature.
     """
     if examples.where(F.size("terms") > 0).isEmpty():
         return None
-    counts = CountVectorizer(inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE)
+    counts = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES)
     return Pipeline(stages=[counts, *stages]).fit(examples)
 
 

@@ -13,8 +13,6 @@ from laborlake.sources.scratch import checkpointed
 
 # The ridge penalty is worth this many postings on which a term made no difference.
 _PRIOR_POSTINGS = 2
-# Pay outside these percentiles is pulled in to them, as a few stored amounts are far off.
-_TRUSTED_RANGE = [0.01, 0.99]
 
 
 def _with_terms(postings: DataFrame) -> DataFrame:
@@ -22,11 +20,16 @@ def _with_terms(postings: DataFrame) -> DataFrame:
     return postings.withColumn("terms", F.concat(title_stems(), marked(skills_of_posting(), "skill"), country))
 
 
-def fit_pay_model(postings: DataFrame) -> PipelineModel | None:
-    """Fit a ridge regression of the logarithm of ``pay`` on title words, skills and country."""
+def fit_pay_model(postings: DataFrame, clipped_share: float = 0.01) -> PipelineModel | None:
+    """Fit a ridge regression of the logarithm of ``pay`` on title words, skills and country.
+
+    A few stored amounts are far off, so the lowest and the highest ``clipped_share`` of them are pulled
+    in to the nearest of the others. With 0, all count as they are.
+    """
     priced = _with_terms(postings.where(F.col("pay").isNotNull()))
     examples = checkpointed(priced.select("terms", F.log("pay").alias("label")))
-    count, limits = examples.agg(F.count("*"), F.percentile_approx("label", _TRUSTED_RANGE)).first()
+    trusted_range = F.percentile_approx("label", [float(clipped_share), 1.0 - clipped_share])
+    count, limits = examples.agg(F.count("*"), trusted_range).first()
     if not count:
         return None
     low, high = map(F.lit, limits)

@@ -44,9 +44,7 @@ def _distances(lists: DataFrame, centres: DataFrame, segments: int) -> DataFrame
     return summed.select(*lists.columns, distances.alias("distances"))
 
 
-def segment_postings(
-    postings: DataFrame, segments: int = 12, max_steps: int = 20, min_gain: float = 0.005
-) -> DataFrame:
+def segment_postings(postings: DataFrame, segments: int = 12, min_gain: float = 0.005) -> DataFrame:
     """Each posting's ``segment``, that segment's size, and its squared ``distance`` to the segment's mean.
 
     The first centres are the means of the postings with each of the most listed skills, which makes
@@ -61,13 +59,13 @@ def segment_postings(
     members = listings.withColumn("segment", F.array_position(F.lit(seeds), F.col("skill")) - 1).where("segment >= 0")
 
     cost = float("inf")
-    for _ in range(max_steps):
+    while True:
         measured = _distances(lists, _centres(members, segments), segments)
         measured = measured.withColumn("least", F.array_min("distances"))
         nearest = (F.array_position("distances", F.col("least")) - 1).cast("int").alias("segment")
         members = checkpointed(measured.select("hard_skills", "postings", nearest, "least"))
         cost_before, cost = cost, members.agg(F.zeroifnull(F.sum(F.col("least") * F.col("postings")))).first()[0]
-        if cost >= cost_before * (1 - min_gain):
+        if cost <= 0 or cost >= cost_before * (1 - min_gain):
             break
 
     final = _distances(members.drop("least"), _centres(members, segments), segments)

@@ -10,7 +10,7 @@ from laborlake.plans.handoff import write_records
 from laborlake.plans.lookups import Lookups
 from laborlake.schemas import SCRAPED_RECORDS
 from laborlake.session import concurrently
-from laborlake.sources.landed import read_spread
+from laborlake.sources.landed import read_table
 from laborlake.sources.scratch import written
 
 
@@ -28,6 +28,6 @@ def run_scrape(
     hand-off whole. ``run`` labels it, so that the daily run can tell that this job is done.
     """
     lookups = Lookups(spark, landed)
-    pages = (read_spread(spark, landed, name) for name in ("listing_pages", "detail_pages"))
+    pages = (read_table(spark, landed, name) for name in ("listing_pages", "detail_pages"))
     postings, _ = concurrently(spark, [lambda: written(listed_postings(*pages, site, quota)), lambda: lookups.prices])
     write_records(lookups.add_salaries(postings), handoff, SCRAPED_RECORDS, run=run)

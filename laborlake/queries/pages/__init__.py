@@ -5,24 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from laborlake.operators import crawl, extraction
-from laborlake.sources.landed import read_spread, read_table
+from laborlake.sources.landed import read_table
 
 
 def html_to_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The visible text of every posting page: line by line, run together, and untouched."""
-    return extraction.page_texts(read_spread(spark, sf_dir, "detail_pages"))
+    return extraction.page_texts(read_table(spark, sf_dir, "detail_pages"))
 
 
 def extract_listing_links(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The posting link of every item on every result page, made absolute."""
-    return crawl.listing_links(read_spread(spark, sf_dir, "listing_pages"))
+    return crawl.listing_links(read_table(spark, sf_dir, "listing_pages"))
 
 
 def dedup_first_seen_links(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each link once per crawl run, where it was first seen, with the page that was fetched for it."""
-    return crawl.first_seen_links(
-        read_spread(spark, sf_dir, "listing_pages"), read_table(spark, sf_dir, "detail_pages")
-    )
+    return crawl.first_seen_links(read_table(spark, sf_dir, "listing_pages"), read_table(spark, sf_dir, "detail_pages"))
 
 
 def limit_first_postings(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -37,29 +35,29 @@ def pending_fetches(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def extract_header_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Title, employer, employer's address and location of every posting page."""
-    return extraction.header_fields(read_spread(spark, sf_dir, "detail_pages"))
+    return extraction.header_fields(read_table(spark, sf_dir, "detail_pages"))
 
 
 def extract_jsonld_description(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The job description in the structured data of every posting page."""
-    return extraction.structured_descriptions(read_spread(spark, sf_dir, "detail_pages"))
+    return extraction.structured_descriptions(read_table(spark, sf_dir, "detail_pages"))
 
 
 def extract_description(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The cleaned description of every posting page, from the most trusted source it has."""
-    return extraction.descriptions(read_spread(spark, sf_dir, "detail_pages"))
+    return extraction.descriptions(read_table(spark, sf_dir, "detail_pages"))
 
 
 def classify_work_terms(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The employment type of every posting page, and whether the work is remote, hybrid or on-site."""
-    return extraction.work_terms(read_spread(spark, sf_dir, "detail_pages"))
+    return extraction.work_terms(read_table(spark, sf_dir, "detail_pages"))
 
 
 def extract_postings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The whole archive of posting pages as posting rows, listed or not."""
-    return extraction.postings(read_spread(spark, sf_dir, "detail_pages"))
+    return extraction.postings(read_table(spark, sf_dir, "detail_pages"))
 
 
 def crawl_yield_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each crawl run, how many listed links became usable postings and where the rest were lost."""
-    return crawl.yield_report(read_spread(spark, sf_dir, "listing_pages"), read_spread(spark, sf_dir, "detail_pages"))
+    return crawl.yield_report(read_table(spark, sf_dir, "listing_pages"), read_table(spark, sf_dir, "detail_pages"))

@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Rows of text take far more work than their size suggests, so even a small shuffle is worth all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Over 2,000 partitions, Spark otherwise records only average block sizes, in which no skew shows.

@@ -13,12 +13,6 @@ from pyspark.sql.types import StructType
 from laborlake import schemas
 from laborlake.sources import files, formats
 
-_MEGABYTE = 1 << 20
-# With less than this per core, a few files hold too few Parquet row groups to occupy all cores.
-_ROW_GROUP_BYTES = 32 * _MEGABYTE
-# With less than this per core, adaptive execution merges a shuffle into fewer tasks than cores.
-_SMALL_SHUFFLE_BYTES = 2 * _MEGABYTE
-
 
 class LandedTable(NamedTuple):
     """A table's layout and, where rows can be delivered twice, the id that tells copies."""
@@ -60,36 +54,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name].schema).parquet(table_path(folder, name))
 
 
-def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Like :func:`read_table`, for work that is expensive per row.
-
-    A table that is too small to give every core a part of the scan is dealt out to all of them.
-    A large table is never shuffled.
-    """
-    rows = read_table(spark, folder, name)
-    cores = spark.sparkContext.defaultParallelism
-    stored = files.usage(spark, table_path(folder, name))
-    if stored.files < cores and stored.size_bytes < cores * _ROW_GROUP_BYTES:
-        return rows.repartition(cores)
-    return rows
-
-
-def once_per_delivery(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Rows that were read from a landed table, each once.
+def read_distinct(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A landed table with every row once.
 
     Copies are merged before the shuffle, so a row that was delivered very often overloads no task.
     The result is partitioned by the row's id, and later groupings by that id need no shuffle.
     """
-    delivery_id = TABLES[name].delivery_id
-    if delivery_id is None:
-        return rows
-    distinct = rows.dropDuplicates([delivery_id])
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if files.usage(rows.sparkSession, table_path(folder, name)).size_bytes < cores * _SMALL_SHUFFLE_BYTES:
-        return distinct.repartition(cores, delivery_id)
-    return distinct
-
-
-def read_distinct(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A landed table with every row once."""
-    return once_per_delivery(read_table(spark, folder, name), folder, name)
+    rows, delivery_id = read_table(spark, folder, name), TABLES[name].delivery_id
+    return rows if delivery_id is None else rows.dropDuplicates([delivery_id])

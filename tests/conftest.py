@@ -6,8 +6,7 @@ import pytest
 
 from laborlake.operators import joins
 from laborlake.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.support import data_folder
 
 
 @pytest.fixture(scope="session")
@@ -37,7 +36,7 @@ def settings(spark):
 @pytest.fixture(params=os.environ.get("TEST_SCALES", "sf0.01").split())
 def folder(request):
     """A folder of sample tables. ``TEST_SCALES`` can name others, or several."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], request.param)
+    return data_folder(request.param)
 
 
 @pytest.fixture(params=["broadcast", "shuffled"])

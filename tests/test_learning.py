@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import hashlib
 import random
 import statistics
@@ -10,12 +11,12 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from laborlake.learning import occupations, word_vectors
+from laborlake.learning import features, language, occupations, pay, segments, word_vectors
 from laborlake.operators.sentences import trigger_vocabulary
 from laborlake.queries import models
 from laborlake.queries.models import TRAINED_BEFORE
 from tests.expected_jobs import evaluate
-from tests.support import dicts, distinct_rows, frame, landed_rows, tuples
+from tests.support import assert_same_rows, dicts, distinct_rows, frame, land, landed_rows, tuples
 
 
 def split_postings(folder: str, label: str) -> tuple[list[dict], list[dict]]:
@@ -25,6 +26,12 @@ def split_postings(folder: str, label: str) -> tuple[list[dict], list[dict]]:
     return parts[True], parts[False]
 
 
+def assert_only_the_label_differs(original, changed, label: str) -> None:
+    original, changed = dicts(original), dicts(changed)
+    assert Counter(row.pop(label) for row in original) != Counter(row.pop(label) for row in changed)
+    assert_same_rows(changed, original)
+
+
 def test_language_detector_agrees_with_clear_stop_word_votes(spark, folder):
     predicted = {row["record_id"]: row for row in dicts(models.learn_language_detector(spark, folder))}
     records = distinct_rows(folder, "posting_records")
@@ -157,3 +164,56 @@ def test_learned_vectors_bring_action_verbs_together(spark, folder):
     is_verb = np.array([token in verbs for token in vectors])
     nearest_other = np.argsort(-units[is_verb] @ units.T)[:, 1]
     assert is_verb[nearest_other].mean() >= 0.5 > 10 * is_verb.mean()
+
+
+def test_a_rare_word_counts_among_more_terms_than_there_are_features(spark):
+    def sentences(rows, lang, words):
+        return rows.selectExpr(f"'{lang}' AS lang", f"transform({words}, word -> named_struct('text', word)) AS tokens")
+
+    spelled = "transform(sequence(0, 999), n -> translate(string(id div 2 * 1000 + n), '0123456789', 'abcdefghij'))"
+    common = sentences(spark.range(2 * (features.FEATURES // 1000 + 1)), "en", spelled)
+    detector = language.fit_language_detector(common.union(sentences(spark.range(1), "xx", "array('zyx')")))
+    records = frame(spark, "record_id int, job_description string", [(1, "zyx " * 20), (2, "bcd " * 20)])
+    assert tuples(language.detect_languages(records, detector), "record_id", "lang") == [(1, "xx"), (2, "en")]
+
+
+def test_clipping_of_pay_can_be_turned_off(spark):
+    layout = "job_title string, country string, hard_skills array<string>, soft_skills array<string>, pay double"
+    postings = frame(spark, layout, [("Clerk", "", [], [], 90.0 + n % 20) for n in range(200)] + [("Star", "", [], [], 1e9)])
+    clipped, whole = (
+        pay.predict_pay(postings.where("pay = 1e9"), pay.fit_pay_model(postings, share)).first().predicted_pay
+        for share in (0.01, 0)
+    )
+    assert clipped < 110 and whole > 1000
+
+
+def test_segmenting_ends_when_all_postings_lie_on_their_centres(spark):
+    postings = frame(spark, "row_id long, hard_skills array<string>", enumerate(map(list, ["abc", "abc", "defg"])))
+    assert tuples(segments.segment_postings(postings), "distance") == [(pytest.approx(0),)] * 3
+
+
+@pytest.mark.parametrize(
+    ("query", "label", "changes"),
+    [
+        (models.learn_occupation_classifier, "occupation", {"mapped_onet_title": "other"}),
+        (models.predict_missing_salaries, "pay", {"median_salary_egp": 1.0}),
+        (models.forecast_skill_demand, "actual", {"hard_skills": "SQL", "soft_skills": None}),
+    ],
+)
+def test_what_held_out_postings_say_changes_no_prediction(spark, folder, tmp_path, query, label, changes):
+    openings = evaluate(folder, "openings")
+    since = max(row["first_seen"] for row in openings) - datetime.timedelta(weeks=3)
+    held_out = {row["row_id"] for row in openings if row["first_seen"] >= max(since, TRAINED_BEFORE)}
+    stored = landed_rows(folder, "raw_job_postings")
+    land(tmp_path, "raw_job_postings", [row | changes if row["row_id"] in held_out else row for row in stored])
+    assert_only_the_label_differs(query(spark, folder), query(spark, str(tmp_path)), label)
+
+
+def test_held_out_tags_change_no_prediction(spark, folder, tmp_path):
+    def untagged(row: dict) -> dict:
+        is_held_out = hashlib.md5(row["job_link"].encode()).hexdigest() < "4"
+        return row | {"tokens": [{"text": token["text"]} for token in row["tokens"] or []]} if is_held_out else row
+
+    land(tmp_path, "tagged_sentences", list(map(untagged, landed_rows(folder, "tagged_sentences"))))
+    results = (models.learn_task_sentences(spark, source) for source in (folder, str(tmp_path)))
+    assert_only_the_label_differs(*results, "is_task")

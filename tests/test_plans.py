@@ -11,13 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laborlake import cli
-from laborlake.operators import extraction, joins, skills
+from laborlake.operators import joins
 from laborlake.plans import ingest, raw_table
-from laborlake.plans.lookups import Lookups
 from laborlake.queries import market, text, warehouse
 from laborlake.schemas import RAW_JOB_POSTINGS
 from laborlake.sources.dataset import Dataset
-from laborlake.sources.landed import TABLES, read_table
+from laborlake.sources.landed import TABLES
 from tests.support import at, frame, land, tuples
 
 SPLIT_EVEN_SMALL_SKEW = {
@@ -61,7 +60,7 @@ def test_every_query_copes_with_empty_tables(spark, empty_folder, name):
 
 
 def test_pages_are_filtered_in_the_scan_and_never_shuffled(spark, folder):
-    postings = extraction.postings(read_table(spark, folder, "detail_pages"))
+    postings = cli.QUERIES["extract_postings"](spark, folder)
     [scan], [shuffle] = steps(postings, "Scan"), steps(postings, "Exchange")
     assert "LessThan(status,400)" in scan and "html" not in shuffle
     assert sum("scan_html(html" in step for step in steps(postings, "ArrowEvalPython")) == 1
@@ -75,16 +74,15 @@ def test_search_pushes_its_period_into_the_scan(spark, folder):
     assert "GreaterThan(fetched_at" in plan_of(text.filter_search(spark, folder))
 
 
-@pytest.mark.parametrize("match", [skills.full_matches, skills.partial_matches, skills.judged_skills])
-def test_skill_matching_shuffles_records_once_and_tokens_never(spark, folder, match):
-    records = read_table(spark, folder, "posting_records").dropDuplicates(["record_id"])
-    [shuffle] = steps(match(records, Lookups(spark, folder).skills), "Exchange")
+@pytest.mark.parametrize("name", ["skill_full_matches", "skill_partial_matches", "filter_skill_noise"])
+def test_skill_matching_shuffles_records_once_and_tokens_never(spark, folder, name):
+    [shuffle] = steps(cli.QUERIES[name](spark, folder), "Exchange")
     assert "hashpartitioning(record_id" in shuffle and "token" not in shuffle
 
 
 def test_language_skills_and_records_share_one_shuffle(spark, folder, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
-    enriched = Lookups(spark, folder).add_skills(read_table(spark, folder, "posting_records"))
+    enriched = cli.QUERIES["extract_skills"](spark, folder)
     assert sum("record_id" in shuffle for shuffle in steps(enriched, "Exchange")) == 1
     assert len(steps(enriched, "ReusedExchange")) == 2
 
