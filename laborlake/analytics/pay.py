@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from laborlake.analytics.market import skills_of_posting
+from laborlake.functions.arrays import first_where
 from laborlake.operators.percentiles import exact_percentiles
 from laborlake.sources.scratch import checkpointed
 
@@ -32,16 +33,29 @@ def skill_premiums(postings: DataFrame, min_postings: int = 5) -> DataFrame:
     # Every posting is also counted under a null skill. The others are that total less the skill's own.
     skills = F.array_append(skills_of_posting(), F.lit(None).cast("string"))
     listings = postings.where(F.col("pay").isNotNull()).select("country", "pay", F.explode(skills).alias("skill_name"))
-    sums = listings.groupBy("country", "skill_name").agg(
-        F.count("*").alias("postings_with"), F.sum("pay").alias("paid")
+    # Amounts are summed per band of magnitude, so that one absurd amount can't swallow the rest of a difference.
+    bands = listings.groupBy("country", "skill_name", F.floor(F.log2("pay") / 8).alias("band")).agg(
+        F.count("*").alias("postings"), F.sum("pay").alias("paid")
     )
-    whole = F.max(F.when(F.col("skill_name").isNull(), F.struct("postings_with", "paid")))
+    sums = bands.groupBy("country", "skill_name").agg(
+        F.sum("postings").alias("postings_with"),
+        F.sum("paid").alias("paid"),
+        F.collect_list(F.struct("band", "postings", "paid")).alias("bands"),
+    )
+
+    def add_others(total: Column, band: Column) -> Column:
+        own = first_where("bands", lambda candidate: candidate["band"] == band["band"])
+        others = band["paid"] - F.zeroifnull(own["paid"])
+        return total + F.when(own["postings"] == band["postings"], 0).otherwise(others)
+
+    whole = F.max(F.when(F.col("skill_name").isNull(), F.struct("postings_with", "bands")))
+    paid_without = F.aggregate(F.sort_array("whole.bands"), F.lit(0.0), add_others)
     return (
         sums.withColumn("whole", whole.over(Window.partitionBy("country")))
         .withColumn("postings_without", F.col("whole.postings_with") - F.col("postings_with"))
         .where(F.col("skill_name").isNotNull() & (F.least("postings_with", "postings_without") >= min_postings))
         .withColumn("mean_pay_with", F.col("paid") / F.col("postings_with"))
-        .withColumn("mean_pay_without", F.try_divide(F.col("whole.paid") - F.col("paid"), "postings_without"))
+        .withColumn("mean_pay_without", F.try_divide(paid_without, "postings_without"))
         .withColumn("premium", F.try_divide("mean_pay_with", "mean_pay_without"))
-        .drop("paid", "whole")
+        .drop("paid", "bands", "whole")
     )

@@ -24,6 +24,6 @@ def first_text_where(
     return F.aggregate(items, F.lit(None).cast("string"), look_further)
 
 
-def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+def with_value(value: Column | str, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, computing ``value`` once however often ``use`` mentions it."""
     return F.transform(F.array(value), use)[0]

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from laborlake.functions import json_values
+from laborlake.functions.arrays import with_value
 
 
 def salary_buckets(body: Column | str) -> Column:
@@ -14,13 +15,14 @@ def salary_buckets(body: Column | str) -> Column:
     Entries whose key isn't a plain number or whose count isn't a positive integer are skipped. An
     unusable answer gives null.
     """
-    histogram = json_values.parse_document(body, "struct<histogram: map<string, variant>>")["histogram"]
+    marked = json_values.with_marked_strings(body)
+    answer = with_value(marked, lambda text: json_values.parse_document(text, "struct<`$histogram`: map<string, string>>"))
 
     def bucket(entry: Column) -> Column:
-        salary = F.when(entry["key"].rlike(r"\A[0-9]{1,15}\z"), entry["key"].try_cast("bigint"))
-        return F.struct(salary.alias("salary"), json_values.integer_value(entry["value"]).alias("jobs"))
+        salary = F.regexp_extract(entry["key"], r"\A\$([0-9]{1,15})\z", 1).try_cast("bigint")
+        return F.struct(salary.alias("salary"), entry["value"].try_cast("bigint").alias("jobs"))
 
-    entries = F.transform(F.map_entries(histogram), bucket)
+    entries = F.transform(F.map_entries(answer["$histogram"]), bucket)
     return F.sort_array(F.filter(entries, lambda entry: entry["salary"].isNotNull() & (entry["jobs"] > 0)))
 
 

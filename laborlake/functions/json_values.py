@@ -5,18 +5,28 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from laborlake.functions.arrays import first_where
-
-_STANDARD_JSON = {"allowSingleQuotes": "false"}
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
 
 def parse_document(text: Column | str, schema: str) -> Column:
     """``text`` read as ``schema``, or null unless all of it is one valid JSON value.
 
-    ``from_json`` alone ignores whatever follows the first value. Inside a list it can't.
+    ``from_json`` alone ignores whatever follows the first value. So the text is first read as the head of a
+    list that must end with the text's own digest, which it can't imitate.
+    """
+    end = F.sha1(text)
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), end, F.lit('"]')), "array<string>", _STANDARD_JSON)
+    return F.when(F.get(listed, 1) == end, F.from_json(text, schema, _STANDARD_JSON))
+
+
+def with_marked_strings(text: Column | str) -> Column:
+    """JSON text with ``$`` at the start of every string, keys included.
+
+    Any value can be read as a string, and is then its JSON text, except that a string loses its quotes. With
+    the mark it still can't pass for a number or a list. Unlike a variant, such a value may repeat a key.
     """
-    listed = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), f"array<{schema}>", _STANDARD_JSON)
-    return first_where(F.array(listed), lambda values: F.size(values) == 2)[0]
+    return F.regexp_replace(text, _STRING, r'"\$$1"')
 
 
 def listed_objects(text: Column) -> Column:
@@ -36,16 +46,6 @@ def string_value(value: Column) -> Column:
     return F.when(_has_type(value, "STRING"), value.cast("string"))
 
 
-def integer_value(value: Column) -> Column:
-    """A variant's content if it is a JSON integer of up to 64 bits, else null."""
-    return F.when(_has_type(value, "BIGINT"), value.try_cast("bigint"))
-
-
-def number_value(value: Column) -> Column:
-    """A variant's content if it is a JSON number, else null."""
-    return F.when(_has_type(value, "BIGINT|DECIMAL|DOUBLE"), value.cast("string").try_cast("double"))
-
-
 def is_string_or_null(value: Column) -> Column:
     """Whether a variant holds a JSON string or JSON's null."""
     return _has_type(value, "STRING|VOID")

@@ -8,6 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from laborlake.functions.arrays import with_value
+
+_ICU_NORMALIZER = "com.ibm.icu.text.Normalizer"
 # Unicode's space separators (category Zs), and all characters with the White_Space property.
 SPACE_SEPARATORS = "".join(map(chr, (0x20, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x202F, 0x205F, 0x3000)))
 WHITE_SPACE = "\n\t\r\v\f\x85\N{LINE SEPARATOR}\N{PARAGRAPH SEPARATOR}" + SPACE_SEPARATORS
@@ -90,7 +93,11 @@ def normalize_unicode(text: Column | str) -> Column:
 
     Spark has no function for it but ships with ICU, so the text need not leave the JVM.
     """
-    return F.try_reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(True))
+
+    def composed(value: Column) -> Column:
+        return F.when(value.isNotNull(), F.reflect(F.lit(_ICU_NORMALIZER), F.lit("compose"), value, F.lit(True)))
+
+    return with_value(text, composed)
 
 
 def normalize_whitespace(text: Column | str) -> Column:

@@ -88,11 +88,12 @@ def pending_fetches(links: DataFrame, detail_pages: DataFrame, max_retries: int
         .agg(
             F.count_distinct("fetch_id").alias("attempts"),
             F.max_by("status", F.struct("fetched_at", "fetch_id")).alias("last_status"),
+            F.count_if(~F.col("status").isin(*RETRIED_STATUSES)).alias("lasting_errors"),
         )
     )
     unfetched = links.where(F.col("fetch_id").isNull()).join(tries, _LINK_IN_RUN, "left").fillna(0, ["attempts"])
-    may_pass = F.col("last_status").isNull() | F.col("last_status").isin(*RETRIED_STATUSES)
-    return unfetched.where(may_pass & (F.col("attempts") <= max_retries)).drop("sightings", "fetch_id")
+    may_pass = (F.zeroifnull("lasting_errors") == 0) & (F.col("attempts") <= max_retries)
+    return unfetched.where(may_pass).drop("sightings", "fetch_id", "lasting_errors")
 
 
 def all_fetches(listing_pages: DataFrame, detail_pages: DataFrame) -> DataFrame:

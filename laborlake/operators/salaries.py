@@ -55,13 +55,13 @@ def current_responses(responses: DataFrame) -> DataFrame:
 
 def ppp_series(ppp_responses: DataFrame) -> DataFrame:
     """One row per yearly purchasing-power value in the service's answers. Anything unusable is skipped."""
-    records = F.get(json_values.parse_document("body", "array<variant>"), 1).try_cast("array<variant>")
-    rows = ppp_responses.select("*", F.posexplode(records).alias("position", "record"))
-    date = json_values.string_value(F.try_variant_get("record", "$.date", "variant"))
-    return rows.select(
+    answer = json_values.parse_document(json_values.with_marked_strings("body"), "array<string>")
+    records = F.posexplode(F.from_json(F.get(answer, 1), "array<string>")).alias("position", "record")
+    record = F.from_json(F.when(F.col("record").startswith("{"), F.col("record")), "`$date` string, `$value` string")
+    return ppp_responses.select("*", records).select(
         "country_code",
-        F.when(date.rlike(r"\A[0-9]{4}\z"), date.try_cast("int")).alias("ppp_year"),
-        json_values.number_value(F.try_variant_get("record", "$.value", "variant")).alias("ppp_value"),
+        F.regexp_extract(record["$date"], r"\A\$([0-9]{4})\z", 1).try_cast("int").alias("ppp_year"),
+        record["$value"].try_cast("double").alias("ppp_value"),
         "response_id",
         "fetched_at",
         "position",

@@ -211,10 +211,29 @@ def test_pending_fetches_are_the_unfetched_links_still_worth_a_try(spark, folder
     for link in brute_force.first_seen_links(folder):
         tried = statuses[link["run_id"], link["job_link"]]
         last_status = tried[-1] if tried else None
-        if link["fetch_id"] is None and last_status in (None, *crawl.RETRIED_STATUSES) and len(tried) <= 5:
+        if link["fetch_id"] is None and set(tried) <= {None, *crawl.RETRIED_STATUSES} and len(tried) <= 5:
             expected.append(link | {"attempts": len(tried), "last_status": last_status})
     assert_columns_agree(queries.pending_fetches(spark, folder), expected)
 
     links, details = queries.dedup_first_seen_links(spark, folder), read_table(spark, folder, "detail_pages")
     untried = [link for link in expected if not link["attempts"]]
     assert_columns_agree(crawl.pending_fetches(links, details, max_retries=0), untried)
+
+
+def test_a_lasting_error_gives_a_link_up_whatever_follows(spark):
+    tried = {"gone": [404, 503], "busy": [503, None], "new": [], "spent": [503] * 6}
+    links = frame(spark, "run_id long, job_link string, fetch_id long", [(1, link, None) for link in tried])
+    fetches = [
+        {"fetch_id": len(link) * 10 + number, "run_id": 1, "url": link, "status": status, "fetched_at": at(1, number)}
+        for link, statuses in tried.items()
+        for number, status in enumerate(statuses)
+    ]
+    pending = crawl.pending_fetches(links, frame(spark, schemas.DETAIL_PAGES, fetches))
+    assert tuples(pending, "job_link", "attempts") == [("busy", 2), ("new", 0)]
+
+
+def test_a_script_with_anything_after_its_value_is_passed_over(spark):
+    posting = '{"@type":"JobPosting","description":"bad"}'
+    codes = [f"{posting},null]", f"[{posting}],null]", f'{posting},"x"]', posting.replace("{", '{"n":NaN,')]
+    found = extraction.descriptions(pages(spark, [f"{script(code)}<main>good</main>" for code in codes]))
+    assert tuples(found, "job_description") == [("good",)] * len(codes)

@@ -142,3 +142,16 @@ def test_pending_lookups_account_for_every_titled_record_without_pay(spark, fold
     expected = Counter(brute_force.title_match(folder, title)["mapped_onet_title"] for title in unpriced)
     due = queries.pending_salary_lookups(spark, folder).where("reason <> 'stale'")
     assert dict(tuples(due, "title", "postings")) == expected
+
+
+def test_a_body_cannot_close_what_it_is_read_in_and_skipped_members_may_be_anything(spark):
+    invalid = ['{"histogram":{"1":1}},null]', '{"histogram":{"1":1}},{}] junk', '{"histogram":{"1":1},"x":NaN}']
+    bodies = ['{"histogram":{"1":1,"x":{"a":1,"a":2},"2":1e2,"3":"\\"","$4":1}}', *invalid]
+    assert tuples(salaries.salary_buckets(responses(spark, bodies))) == [(0, 1, "t", 1)]
+    rows = [
+        (1, "EG", at(1), '[{"a":1,"a":2},[{"date":"2024","value":5,"b":{"a":1,"a":2}}]]'),
+        (2, "JO", at(1), '[{},[{"date":"2024","value":5}]],null]'),
+        (3, "SA", at(1), json.dumps([{}, '[{"date":"2024","value":5}]'])),
+        (4, "DE", at(1), '[{},[[{"date":"2024","value":5}],{"date":"2023","value":NaN}]]'),
+    ]
+    assert tuples(salaries.latest_ppp_factors(frame(spark, schemas.PPP_RESPONSES, rows))) == [("EG", 2024, 5, 1, 3.5)]
