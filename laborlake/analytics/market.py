@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from laborlake.functions import postings
 from laborlake.functions.postings import OPENING
+from laborlake.operators.star import surviving_postings
 from laborlake.schemas import SKILL_COLUMNS
 
 
@@ -15,9 +16,11 @@ def named_rows(staged: DataFrame) -> DataFrame:
     return staged.where((F.col("job_title") != "") & (F.col("company_name") != "")).withColumns(postings.filled_place())
 
 
-def _descending(text: str) -> Column:
-    """A string that sorts in reverse order: its bytes inverted, and a last mark that puts prefixes after."""
-    return F.concat(F.translate(F.hex(text), "0123456789ABCDEF", "FEDCBA9876543210"), F.lit("Z"))
+def _survivors(rows: DataFrame) -> DataFrame:
+    pay = postings.usable_pay(F.col("median_salary_egp")).alias("pay")
+    kept = F.struct("row_id", "employment_type", "job_flexibility", F.col("mapped_onet_title").alias("occupation"), pay)
+    # The grouping needs no shuffle. It shows the optimizer that the join adds no rows, so an unused one is dropped.
+    return surviving_postings(rows).groupBy(*OPENING).agg(F.first(kept).alias("kept"))
 
 
 def market_postings(staged: DataFrame, with_skills: bool = True) -> DataFrame:
@@ -26,33 +29,23 @@ def market_postings(staged: DataFrame, with_skills: bool = True) -> DataFrame:
     Its id, terms, ``occupation`` and ``pay`` are those of the row that the fact table keeps. Its dates,
     its number of ``links`` and the sorted arrays ``hard_skills`` and ``soft_skills`` cover all its rows.
 
-    This is a single aggregation, so an analysis pays only for the columns it uses: one that needs
-    no pay shuffles no description. Skills are gathered name by name, which bounds a posting by the
-    number of skill names there are, however often it was reposted.
+    Descriptions are shuffled once, to choose that row, and not at all if none of its columns is used.
+    Skills are gathered name by name, which bounds a posting by the number of skill names there are,
+    however often it was reposted.
     """
-    rows = named_rows(staged)
-    precedence = F.struct("job_description", _descending("job_url"), F.bitwise_not("row_id"))
+    sightings = rows = named_rows(staged)
     skill_columns = list(SKILL_COLUMNS) if with_skills else []
     if with_skills:
         names = F.arrays_zip(*(postings.listed_names(column).alias(column) for column in skill_columns))
-        rows = rows.select("*", F.posexplode_outer(names).alias("position", "names"))
-        # Only the first of a staged row's lines competes, so its description is carried once.
-        precedence = F.when(F.zeroifnull("position") == 0, precedence)
-
-    pay = postings.usable_pay(F.col("median_salary_egp")).alias("pay")
-    kept = F.struct("row_id", "employment_type", "job_flexibility", F.col("mapped_onet_title").alias("occupation"), pay)
-    merged = (
-        rows.withColumn("precedence", precedence)
-        .groupBy(*OPENING)
-        .agg(
-            F.max_by(kept, "precedence").alias("kept"),
-            F.min("fetched_at").cast("date").alias("first_seen"),
-            F.max("fetched_at").cast("date").alias("last_seen"),
-            F.count_distinct("job_url").alias("links"),
-            *(F.sort_array(F.collect_set(f"names.{column}")).alias(column) for column in skill_columns),
-        )
+        sightings = rows.withColumn("names", F.explode_outer(names))
+    histories = sightings.groupBy(*OPENING).agg(
+        F.min("fetched_at").cast("date").alias("first_seen"),
+        F.max("fetched_at").cast("date").alias("last_seen"),
+        F.count_distinct("job_url").alias("links"),
+        *(F.sort_array(F.collect_set(f"names.{column}")).alias(column) for column in skill_columns),
     )
     terms = (f"kept.{name}" for name in ("employment_type", "job_flexibility", "occupation", "pay"))
+    merged = histories.join(_survivors(rows).hint("merge"), list(OPENING), "left")
     return merged.select("kept.row_id", *OPENING, *terms, "first_seen", "last_seen", "links", *skill_columns)
 
 

@@ -1,16 +1,16 @@
 """For each posting, the most similar postings of other employers in the same country.
 
 Similarity is the Jaccard index of the hard skills and must be at least one half, so two similar
-postings share at least half of each one's skills. The search is exact, yet it never pairs the
-postings that have a skill in common:
+postings share at least half of each one's skills. Every posting is searched for at a bounded cost,
+and the postings that have a skill in common are never paired:
 
 * Postings with the same country and skills form one profile, which is searched for once.
 * A short profile is filed under each subset of at least half its skills. Of all postings under one
   subset, those with the fewest skills are the most similar to any other. So each subset keeps only a
-  shortlist, and the work grows linearly however popular the subset is.
-* Long profiles have too many subsets. They are compared with the profiles that share two of their
-  rarest skills, which every similar profile does. A bitmap test inside that join (Sandes, Teodoro
-  and Melo, 2020) discards nearly all dissimilar ones before they become rows.
+  shortlist, and among short profiles the search is exact.
+* Long profiles have too many subsets. Profiles are sorted by several MinHash signatures, in which similar
+  ones tend to share a long beginning, and a long one is compared with its neighbours in each order (Bawa,
+  Condie and Ganesan, "LSH Forest", 2005). That can miss a partner, but every similarity is the true one.
 """
 
 from __future__ import annotations
@@ -21,13 +21,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laborlake.operators.graph import both_directions
-from laborlake.operators.joins import broadcast_if_small, look_up, partitioned_by
+from laborlake.operators.joins import look_up, partitioned_by
 from laborlake.operators.ranking import top_per_key
 from laborlake.sources.scratch import checkpointed, written
 
 MIN_SKILLS = 3
 LONGEST_SHORT_PROFILE = 8
 
+# Long profiles are sorted in this many orders, each by this many hashes, and meet this many neighbours on each side.
+_ORDERS, _DEPTH, _NEIGHBOURS = 24, 6, 4
+_STRETCH = 10_000
+
 _PARTNER = ["similar_row_id", "partner_company"]
 _SUBSET = ["subset_hash", "subset_check"]
 
@@ -61,44 +65,35 @@ def _among_short(profiles: DataFrame, partners: DataFrame, longest: int, limit:
     return similar.groupBy("profile", *_PARTNER).agg(F.max("similarity").alias("similarity"))
 
 
-def _parity_bits(half: int) -> Column:
-    """64 bits, of which each skill flips at most one. Two profiles differ in at least as many skills as bits."""
-    skill_hash = "xxhash64(skill)"
-    return F.bit_xor(F.expr(f"IF(getbit({skill_hash}, 6) = {half}, shiftleft(1L, int({skill_hash} & 63)), 0L)"))
-
-
-def _rare_pairs(profiles: DataFrame, longest: int) -> DataFrame:
-    """The pairs of a profile's skills that can be the two rarest it shares with a similar one, if either is long."""
-    listings = profiles.where(2 * F.col("size") > longest).withColumn("skill", F.explode("hard_skills"))
-    rarest_first = (
-        look_up(listings, broadcast_if_small(written(listings.groupBy("skill").count())), ["skill"])
-        .groupBy("profile", "country", "size")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("count", "skill")))["skill"].alias("skills"),
-            F.struct(_parity_bits(0).alias("low"), _parity_bits(1).alias("high")).alias("bits"),
-        )
+def neighbouring_profiles(profiles: DataFrame, longest: int) -> DataFrame:
+    """Pairs of a ``profile`` and an ``other`` that may be similar, one of them long: a fixed number each at most."""
+
+    def min_hash(depth: int) -> Column:
+        return F.array_min(F.transform("hashes", lambda skill: F.hash(F.col("order") * _DEPTH + depth, skill)))
+
+    hashes = F.transform("hard_skills", lambda skill: F.hash(skill)).alias("hashes")
+    entries = profiles.where(2 * F.col("size") > longest).select("profile", "country", "size", hashes)
+    signed = entries.withColumn("order", F.explode(F.sequence(F.lit(1), F.lit(_ORDERS))))
+    signed = written(signed.withColumn("signature", F.array(*map(min_hash, range(_DEPTH)))))
+    key = ["order", "country", "signature", "profile"]
+    # Stretches of the sorted rows, unlike buckets of equal hashes, have a size that no crowd can exceed.
+    in_order = signed.repartitionByRange(*key).sortWithinPartitions(*key).drop("signature")
+    placed = written(in_order.withColumn("place", F.monotonically_increasing_id()))
+    stretch = Window.partitionBy(F.expr(f"place div {_STRETCH}")).orderBy("place")
+    following = F.collect_list(F.struct("profile", "country", "size", "hashes")).over(stretch.rowsBetween(1, _NEIGHBOURS))
+    pairs = placed.withColumn("following", following).withColumn("next", F.explode("following"))
+    pairs = pairs.withColumns({"other": F.col("next.profile"), "partner_size": F.col("next.size")})
+    return (
+        pairs.where((F.col("country") == F.col("next.country")) & (F.greatest("size", "partner_size") > longest))
+        .where(_jaccard(F.size(F.array_intersect("hashes", "next.hashes"))) >= 0.5)
+        .select("profile", "size", "other", "partner_size")
+        .union(profiles.where(F.col("size") > longest).select("profile", "size", "profile", "size"))
+        .distinct()
     )
-    # Two similar profiles share at least a third of the sum of their sizes.
-    smallest_partner = F.when(F.col("size") > longest, F.col("size") / 2).otherwise(longest + 1)
-    reach = (F.col("size") - F.ceil((F.col("size") + smallest_partner) / 3) + 2).cast("int")
-    firsts = rarest_first.select("*", F.posexplode_outer(F.slice("skills", 1, reach - 1)).alias("position", "first"))
-    seconds = F.slice("skills", F.col("position") + 2, reach - F.col("position") - 1)
-    pairs = firsts.withColumn("second", F.explode(seconds))
-    return pairs.select("profile", "size", "bits", "country", F.xxhash64("first", "second").alias("pair"))
 
 
 def _with_long(profiles: DataFrame, partners: DataFrame, longest: int) -> DataFrame:
-    signed = checkpointed(_rare_pairs(profiles, longest))
-    others = signed.withColumnsRenamed({"profile": "other", "size": "partner_size", "bits": "other_bits"})
-    differing = sum(F.bit_count(F.col("bits")[half].bitwiseXOR(F.col("other_bits")[half])) for half in ("low", "high"))
-    size, partner_size = F.col("size"), F.col("partner_size")
-    candidates = (
-        signed.where(size > longest)
-        .join(others.hint("merge"), ["pair", "country"])
-        .where(size.between(partner_size, 2 * partner_size) & (3 * differing <= size + partner_size))
-        .select("profile", "size", "other", "partner_size")
-        .distinct()
-    )
+    candidates = neighbouring_profiles(profiles, longest)
     skills = profiles.select("profile", "hard_skills")
     compared = candidates.join(skills, "profile").join(skills.toDF("other", "other_skills"), "other")
     scored = compared.withColumn("similarity", _jaccard(F.size(F.array_intersect("hard_skills", "other_skills"))))
@@ -108,7 +103,7 @@ def _with_long(profiles: DataFrame, partners: DataFrame, longest: int) -> DataFr
 
 
 def similar_postings(postings: DataFrame, limit: int = 5, longest_short: int = LONGEST_SHORT_PROFILE) -> DataFrame:
-    """Each posting's ``limit`` most similar postings. ``longest_short`` affects only the speed."""
+    """Each posting's ``limit`` most similar postings. Up to ``longest_short`` skills, none is missed."""
     profile = F.unhex(F.md5(F.concat_ws(",", "country", "hard_skills")))
     members = checkpointed(
         postings.select("row_id", "company_name", "country", "hard_skills")

@@ -88,13 +88,14 @@ def skill_bundles(postings: DataFrame, min_postings: int = MIN_TOGETHER, one_in:
     narrowed = checkpointed(_narrowed_to(lists, _common_skills(lists, needed)).where(F.size("skills") > 1))
 
     growing, levels = _heads(narrowed, "bundle"), []
-    while not levels or not levels[-1].isEmpty():
+    while not levels or not growing.isEmpty():
         grown = _heads(growing, "skill").withColumn("bundle", F.concat_ws(", ", "bundle", "skill")).drop("skill")
         counts = grown.groupBy("bundle").agg(
             F.lit(len(levels) + 2).alias("bundle_size"), F.sum("postings").alias("postings")
         )
         levels.append(written(counts.where(F.col("postings") >= needed)))
-        growing = grown.join(broadcast_if_small(levels[-1]), "bundle", "left_semi")
+        frequent = look_up(grown.where(F.size("skills") > 0), broadcast_if_small(levels[-1]), ["bundle"], "left_semi")
+        growing = written(frequent)
     return reduce(DataFrame.union, levels).withColumn("support", F.try_divide("postings", F.lit(all_postings)))
 
 

@@ -13,8 +13,6 @@ from laborlake.sources import files
 from laborlake.sources.scratch import checkpointed
 
 MAX_BROADCAST_BYTES = 16 << 20
-# A salted join spreads this many of the most frequent keys. No other key can hold over a 32nd of the rows.
-_SALTED_KEYS = 32
 
 
 def _is_small(lookup: DataFrame) -> bool:
@@ -71,16 +69,17 @@ def salted_look_up(
     """:func:`look_up` for wide rows of which one key may hold most, balanced whatever the session's settings.
 
     A small lookup, as in :func:`broadcast_if_small`, is broadcast. Otherwise a pass over the key columns
-    finds the most frequent keys. Their rows are dealt out over all tasks by ``spread_by``, and their lookup
-    rows are copied to each. The default, a row's partition, also parts exact copies and survives task retries.
+    finds every key with more rows than a task's fair share. Those rows are dealt out over all tasks by
+    ``spread_by``, and their lookup rows are copied to each. The default, a row's partition, also parts exact
+    copies and survives task retries.
     """
     if _is_small(lookup):
         return look_up(rows, F.broadcast(lookup), key, how, also)
 
-    key_hash = F.xxhash64(*key)
-    frequent = rows.groupBy(key_hash.alias("hash")).count().orderBy(F.desc("count"), "hash").limit(_SALTED_KEYS)
-    is_frequent = F.array_contains(frequent.agg(F.collect_list("hash")).scalar(), key_hash)
-    salts = F.when(is_frequent, shuffle_tasks(rows.sparkSession)).otherwise(1)
+    key_hash, tasks = F.xxhash64(*key), shuffle_tasks(rows.sparkSession)
+    counts = rows.groupBy(key_hash.alias("hash")).count()
+    frequent = counts.where(F.col("count") * tasks > counts.agg(F.sum("count")).scalar())
+    salts = F.when(F.array_contains(frequent.agg(F.collect_list("hash")).scalar(), key_hash), tasks).otherwise(1)
     spread = F.spark_partition_id() if spread_by is None else spread_by
     copies = lookup.withColumn("_salts", salts).withColumn("_salt", F.explode(F.sequence(F.lit(1), "_salts")))
     salted = rows.withColumn("_salt", F.pmod(spread, salts) + 1)

@@ -173,12 +173,12 @@ def unknown_words(
         .union(word_vectors.select("token"))
         .union(word_lists.select(F.lower("term")))
     )
-    cues = broadcast_if_small(sentence_cues(word_vectors, word_lists))
+    cues = broadcast_if_small(written(sentence_cues(word_vectors, word_lists)))
     records = once_per_id(records.select("record_id", "job_description", "company", "batch_date"), "record_id")
     searched = searched_sentences(english_only(records, word_lists), cues, "company", "batch_date")
     words = searched.select("record_id", "company", "batch_date", F.explode_outer("tokens").alias("token"))
     word_like = (F.length("token") >= SHORTEST_NAME) & F.col("token").rlike(r"^\p{L}")
-    unknown = words.join(broadcast_if_small(known), "token", "left_anti").where(word_like)
+    unknown = words.join(broadcast_if_small(written(known.distinct())), "token", "left_anti").where(word_like)
     per_record = unknown.groupBy(*words.columns).count()
     return (
         per_record.groupBy("token")

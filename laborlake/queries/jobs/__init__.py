@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laborlake.operators.joins import look_up
 from laborlake.plans import daily, enrich, handoff, ingest, raw_table, scrape, star_merge, star_schema, validation
 from laborlake.queries.warehouse import BUILD_DATE
 from laborlake.sources.landed import read_distinct, read_table, table_path
@@ -69,7 +68,10 @@ def daily_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     models = star_schema.open_models(spark, warehouse.star)
     bridged = models[star_schema.BRIDGE].dropna(subset=["posting_id"])
     skill_counts = bridged.groupBy("posting_id").agg(F.count("*").alias("skill_count"))
-    return look_up(models[star_schema.FACT], skill_counts, ["posting_id"]).fillna(0, ["skill_count"])
+    # Postings without a key would all meet in one task of the join.
+    keyed, unkeyed = (models[star_schema.FACT].where(f"posting_id IS {state}") for state in ("NOT NULL", "NULL"))
+    counted = keyed.join(skill_counts, "posting_id", "left").unionByName(unkeyed, allowMissingColumns=True)
+    return counted.fillna(0, ["skill_count"])
 
 
 def upsert_raw_postings(spark: SparkSession, sf_dir: str) -> DataFrame:

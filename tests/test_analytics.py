@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import heapq
 import itertools
+import math
 import random
 from collections import Counter, defaultdict
 
@@ -108,8 +109,8 @@ def test_career_paths_agree_with_dijkstra(spark, folder):
     assert tuples(queries.career_paths(spark, folder)) == sorted(expected)
 
 
-def assert_most_similar(recommended, postings: list[tuple]) -> None:
-    """Every pair is a true candidate, and each posting has the five highest similarities there are."""
+def share_of_best(recommended, postings: list[tuple]) -> float:
+    """How much of the five highest similarities of each posting was found. Every pair must be a true candidate."""
     described = {
         row_id: (company, country, set(skills)) for row_id, company, country, skills in postings if len(skills) >= 3
     }
@@ -121,6 +122,7 @@ def assert_most_similar(recommended, postings: list[tuple]) -> None:
     for row_id, other, similarity in tuples(recommended):
         found[row_id].append((other, similarity))
     assert set(found) <= set(described)
+    best = []
     for row_id, (company, country, skills) in described.items():
         overlaps = Counter(
             other for skill in skills for other in holders[country, skill] if described[other][0] != company
@@ -128,21 +130,21 @@ def assert_most_similar(recommended, postings: list[tuple]) -> None:
         scores = {
             other: shared / (len(skills) + len(described[other][2]) - shared) for other, shared in overlaps.items()
         }
-        assert len(dict(found[row_id])) == len(found[row_id])
-        assert all(scores[other] == similarity for other, similarity in found[row_id])
-        best = heapq.nlargest(5, (score for score in scores.values() if score >= 0.5))
-        assert sorted((similarity for _, similarity in found[row_id]), reverse=True) == best
+        assert len(dict(found[row_id])) == len(found[row_id]) <= 5
+        assert all(scores[other] == similarity >= 0.5 for other, similarity in found[row_id])
+        best += heapq.nlargest(5, (score for score in scores.values() if score >= 0.5))
+    return math.fsum(similarity for pairs in found.values() for _, similarity in pairs) / math.fsum(best)
 
 
-def test_similar_postings_are_exactly_the_best(spark, folder):
+def test_similar_postings_are_nearly_the_best(spark, folder):
     rows = [
         (row["row_id"], row["company_name"], row["country"], row["hard_names"]) for row in evaluate(folder, "openings")
     ]
-    assert_most_similar(queries.similar_postings(spark, folder), rows)
+    assert share_of_best(queries.similar_postings(spark, folder), rows) >= 0.97
 
 
-@pytest.mark.parametrize("longest_short", [3, 6, 10])
-def test_similar_postings_with_a_dominant_employer_and_profile(spark, longest_short):
+@pytest.mark.parametrize(("longest_short", "share"), [(3, 0.9), (8, 0.9), (12, 1)])
+def test_similar_postings_with_a_dominant_employer_and_profile(spark, longest_short, share):
     generator = random.Random(6)
     rows = [
         (
@@ -154,7 +156,18 @@ def test_similar_postings_with_a_dominant_employer_and_profile(spark, longest_sh
         for number in range(450)
     ]
     postings = frame(spark, POSTINGS, [(*row, []) for row in rows])
-    assert_most_similar(similar.similar_postings(postings, longest_short=longest_short), rows)
+    assert share_of_best(similar.similar_postings(postings, longest_short=longest_short), rows) >= share
+
+
+def test_a_crowd_of_long_profiles_is_searched_whole_at_linear_cost(spark):
+    def candidates(count: int) -> list[tuple]:
+        skills = "concat(split('abcdefghij', ''), array(string(id), string(-id - 1))) AS hard_skills"
+        profiles = spark.range(count).selectExpr("id AS profile", "'' AS country", "12 AS size", skills)
+        return tuples(similar.neighbouring_profiles(profiles, 8).where("profile != other"), "profile", "other")
+
+    few, many = candidates(300), candidates(3000)
+    assert len(many) < 15 * len(few)
+    assert set(itertools.chain(*many)) == set(range(3000))
 
 
 def test_skill_reach_is_close_to_the_true_counts(spark, folder):

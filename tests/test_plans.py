@@ -103,6 +103,11 @@ def test_an_analysis_without_pay_shuffles_no_description(spark, folder):
     assert "job_description" not in shuffle and "Ordering" not in shuffle
 
 
+def test_market_postings_shuffle_descriptions_once(spark, folder):
+    shuffles = steps(market.market_postings(spark, folder), "Exchange")
+    assert sum("job_description" in shuffle or "Ordering" in shuffle for shuffle in shuffles) == 1
+
+
 @pytest.fixture
 def skewed(spark):
     """Rows of which a third share one key."""
