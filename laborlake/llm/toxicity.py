@@ -4,9 +4,10 @@ Two Zstandard dictionaries are trained, one on toxic and one on ordinary text. E
 is compressed with both, and its gain is the number of bytes that the toxic dictionary saves. The shares
 of windows whose gain reaches each of several thresholds are calibrated into a probability.
 
-A toxic document is mostly ordinary prose, so dictionaries of whole documents differ mainly by chance.
-The toxic one is therefore trained on the words that set toxic documents apart, and the ordinary one on
-the words of ordinary documents that could be mistaken for them.
+Two things make a few toxic words stand out of ordinary prose. Compression is word-based (Moffat, 1989):
+every word is written as a code of fixed size, so that shared syllables don't count as matches. And each
+dictionary is trained on the words that are typical of its kind of text; what both kinds have in common
+would only cancel out, and leave noise behind.
 """
 
 from __future__ import annotations
@@ -17,30 +18,25 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from laborlake.llm.corpus import or_empty, words
 from laborlake.operators.ranking import first_per_key
 from laborlake.sources.scratch import scratch_scope, written
 
-GAIN_THRESHOLDS = (1, 2, 3, 4, 6, 8)
-# From 64 bytes on, Zstandard entropy-codes unmatched text, and matching a short word would save nothing.
-WINDOW_BYTES = 60
-# A word of up to this size, with its two spaces, lies whole in some window.
-_OVERLAP_BYTES = 12
-_DICTIONARY_BYTES = 128 << 10
-# No more words than this can fit into a dictionary, and no longer word into a window.
-_DICTIONARY_WORDS = _DICTIONARY_BYTES // 8
-# Shorter matches are syllables, which toxic and ordinary words share.
-_MIN_MATCH_BYTES = 6
+WINDOW_WORDS = 16
+# In bytes. Each word that only the toxic dictionary has gains about seven.
+GAIN_THRESHOLDS = (3, 10, 17)
+_CODE_BYTES = 8
+# Words beyond these would not fit into a dictionary.
+_DICTIONARY_BYTES, _DICTIONARY_WORDS = 1 << 20, 1 << 16
 # Zstandard stores a short input as it is unless it shrinks clearly, which would hide a gain of a few bytes.
 _PADDING = bytes(32)
-# What follows each word in a dictionary; it matches neither text nor padding.
-_SEPARATOR = b"#" * 8
-# A telling word is this many times as frequent in toxic text, with a log-likelihood ratio of at least this.
-_MIN_LIFT, _MIN_EVIDENCE = 8, 10
+# A typical word is this many times as frequent in its kind of text; a toxic one by this log-likelihood ratio too.
+_MIN_LIFT, _MIN_EVIDENCE = 8, 6
 _RIDGE = 1e-3
 _SPACE_PUNCTUATION = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
 
@@ -54,21 +50,25 @@ class ToxicityModel(NamedTuple):
     bias: float
 
 
-def _plain(text: str) -> bytes:
-    """Lower-case words without punctuation, with one space on each side."""
-    return b" %b " % b" ".join(text.lower().encode().translate(_SPACE_PUNCTUATION).split())
+def _plain_words(text: str) -> list[bytes]:
+    return text.lower().encode().translate(_SPACE_PUNCTUATION).split()
 
 
 def _plain_texts(texts: pa.Array) -> pa.Array:
-    return pa.array([_plain(text.as_py()) for text in texts], pa.string())
+    return pa.array([b" ".join(_plain_words(text.as_py())) for text in texts], pa.string())
+
+
+def _coded(text: str) -> bytes:
+    return b"".join(map(xxhash.xxh3_64_digest, _plain_words(text)))
 
 
 def _compressor(dictionary: bytes) -> Callable[[bytes], bytes]:
     settings = zstandard.ZstdCompressionParameters.from_level(
-        6, source_size=WINDOW_BYTES, dict_size=len(dictionary), min_match=_MIN_MATCH_BYTES
+        5, source_size=WINDOW_WORDS * _CODE_BYTES, dict_size=len(dictionary), min_match=6
     )
     # Only the content is used. With their own entropy tables the dictionaries would differ on every window.
-    content = zstandard.ZstdCompressionDict(dictionary + _SEPARATOR, zstandard.DICT_TYPE_RAWCONTENT)
+    # No match is looked for in its last bytes, hence the filler.
+    content = zstandard.ZstdCompressionDict(dictionary + b"#" * _CODE_BYTES, zstandard.DICT_TYPE_RAWCONTENT)
     content.precompute_compress(compression_params=settings)
     return zstandard.ZstdCompressor(dict_data=content, compression_params=settings).compress
 
@@ -79,15 +79,15 @@ def _gain_profile(text: Column, toxic_dictionary: bytes, ordinary_dictionary: by
     def compress_windows(texts: pa.Array) -> pa.Array:
         as_toxic, as_ordinary = _compressor(toxic_dictionary), _compressor(ordinary_dictionary)
 
-        def profile(content: bytes) -> list[float]:
-            starts = range(0, max(len(content) - _OVERLAP_BYTES, 1), WINDOW_BYTES - _OVERLAP_BYTES)
-            windows = (content[start : start + WINDOW_BYTES] + _PADDING for start in starts)
+        def profile(codes: bytes) -> list[float]:
+            starts = range(0, len(codes), WINDOW_WORDS * _CODE_BYTES)
+            windows = (codes[start : start + starts.step] + _PADDING for start in starts)
             gains = Counter(len(as_ordinary(window)) - len(as_toxic(window)) for window in windows)
             reaching = (sum(count for gain, count in gains.items() if gain >= least) for least in GAIN_THRESHOLDS)
             # Four imagined windows without gain keep one chance match from condemning a short text.
             return [(count / (len(starts) + 4)) ** 0.5 for count in reaching]
 
-        return pa.array([profile(_plain(content.as_py())) for content in texts], pa.list_(pa.float64()))
+        return pa.array([profile(_coded(content.as_py())) for content in texts], pa.list_(pa.float64()))
 
     # The flag keeps the optimizer from copying the compression into filters and running it twice.
     return F.arrow_udf(compress_windows, "array<double>").asNondeterministic()(text)
@@ -104,28 +104,25 @@ def _training_sample(documents: DataFrame, labels: DataFrame, max_documents: int
     def triple(word: Column, position: Column) -> Column:
         return F.xxhash64(word, F.get("words", position + 1), F.get("words", position + 2))
 
-    # Otherwise all the words of one much copied toxic document would look telling.
+    # Otherwise all the words of one much copied toxic document would look typical.
     families = sample.withColumn("words", words("text")).withColumn("family", F.array_min(F.transform("words", triple)))
     chosen = first_per_key(families.drop("words"), ["toxic", "family"], ["doc_id", "text"])
     return written(chosen.select("toxic", "text")).withColumn("words", words("text"))
 
 
-def _dictionary(ranked_words: DataFrame) -> bytes:
-    """A dictionary trained on the first words of a table."""
-    samples = [f" {word} ".encode() + _SEPARATOR for [word] in ranked_words.limit(_DICTIONARY_WORDS).collect()]
+def _dictionary(typical_words: Sequence[Row]) -> bytes:
+    # The trainer refuses fewer than five samples.
+    samples = [_coded(row["word"]) + b"#" for row in typical_words] * 5
     if not samples:
         return b""
-    # The trainer refuses fewer than five samples.
-    return zstandard.train_dictionary(
-        _DICTIONARY_BYTES, samples * 5, k=256, d=_MIN_MATCH_BYTES, split_point=1.0
-    ).as_bytes()
+    trained = zstandard.train_dictionary(_DICTIONARY_BYTES, samples, k=1024, d=_CODE_BYTES, f=22, split_point=1.0)
+    return trained.as_bytes()
 
 
 def _dictionaries(sample: DataFrame) -> tuple[bytes, bytes]:
     toxic, ordinary = F.col("in_toxic"), F.col("in_ordinary")
     counts = written(
         sample.select("toxic", F.explode(F.array_distinct("words")).alias("word"))
-        .where(F.octet_length("word") < WINDOW_BYTES)
         .groupBy("word")
         .agg(F.sum("toxic").alias("in_toxic"), F.sum(1 - F.col("toxic")).alias("in_ordinary"))
     )
@@ -137,11 +134,11 @@ def _dictionaries(sample: DataFrame) -> tuple[bytes, bytes]:
         return F.when(count > 0, count * F.ln(count / (toxic + ordinary) / expected_share)).otherwise(0)
 
     evidence = surprise(toxic, share) + surprise(ordinary, 1 - share)
-    is_telling = (toxic / share > _MIN_LIFT * ordinary / (1 - share)) & (evidence >= _MIN_EVIDENCE)
-    toxic_dictionary = _dictionary(counts.where(is_telling).orderBy(evidence.desc(), "word").select("word"))
-    looks_toxic = _gain_profile(F.col("word"), toxic_dictionary, b"")[0] > 0
-    look_alikes = counts.where(~is_telling & (ordinary > 0)).where(looks_toxic)
-    return toxic_dictionary, _dictionary(look_alikes.orderBy(ordinary.desc(), "word").select("word"))
+    in_toxic, in_ordinary, ranked = toxic / share, ordinary / (1 - share), [evidence.desc(), "word"]
+    is_toxic = (in_toxic > _MIN_LIFT * in_ordinary) & (evidence >= _MIN_EVIDENCE)
+    toxic_words = counts.where(is_toxic).orderBy(ranked).take(_DICTIONARY_WORDS)
+    ordinary_words = counts.where(in_ordinary > _MIN_LIFT * in_toxic).orderBy(ranked).take(len(toxic_words))
+    return _dictionary(toxic_words), _dictionary(ordinary_words)
 
 
 def _calibrated(examples: Sequence[tuple[list[float], int]]) -> list[float]:

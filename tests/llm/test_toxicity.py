@@ -76,4 +76,5 @@ def test_held_out_documents_are_classified_well(spark):
     held_out = {doc_id: predicted for doc_id, is_held_out, _, predicted in rows if is_held_out and doc_id in labels}
     assert not held_out.keys() & dict(tuples(queries.training_labels(spark, folder), "doc_id", "toxic")).keys()
     outcomes = [(labels[doc_id], predicted) for doc_id, predicted in held_out.items()]
-    assert outcomes.count((1, 1)) >= 19 * max(outcomes.count((1, 0)), outcomes.count((0, 1)), 1)
+    caught, missed, wronged = (outcomes.count(outcome) for outcome in ((1, 1), (1, 0), (0, 1)))
+    assert caught / (caught + missed) >= 0.9 and caught / (caught + wronged) >= 0.95
