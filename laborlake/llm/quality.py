@@ -54,20 +54,18 @@ def _bucket_counts(documents: DataFrame, buckets: int) -> dict[int, int]:
     return dict(zip(*ngrams.groupBy("bucket").count().toArrow().to_pydict().values()))
 
 
-def fit_log_ratios(corpus: DataFrame, trusted: DataFrame, buckets: int = 1 << 16, prior: float = 2.0) -> list[float]:
+def fit_log_ratios(corpus: DataFrame, trusted: DataFrame, buckets: int = 1 << 16, prior: float = 10.0) -> list[float]:
     """For each bucket, the log of its probability in all ``trusted`` texts over that in the whole ``corpus``.
 
-    The trusted counts are smoothed with ``prior`` n-grams per bucket, spread as in the corpus. So the less
-    trusted text there is, the nearer to 0 are all ratios, and without any they are 0.
+    Both multinomials are mixed alike with the uniform one, by as much as ``prior`` trusted n-grams per bucket.
+    So the less trusted text there is, the nearer to 0 are all ratios, and without any they are 0.
     """
     in_corpus, in_trusted = _bucket_counts(corpus, buckets), _bucket_counts(trusted, buckets)
-    corpus_total, trusted_total = sum(in_corpus.values()) + buckets, sum(in_trusted.values()) + prior * buckets
-
-    def log_ratio(bucket: int) -> float:
-        raw = (in_corpus.get(bucket, 0) + 1) / corpus_total
-        return math.log((in_trusted.get(bucket, 0) / raw + prior * buckets) / trusted_total)
-
-    return [log_ratio(bucket) for bucket in range(buckets)]
+    scale = sum(in_trusted.values()) / max(sum(in_corpus.values()), 1)
+    return [
+        math.log((in_trusted.get(bucket, 0) + prior) / (in_corpus.get(bucket, 0) * scale + prior))
+        for bucket in range(buckets)
+    ]
 
 
 def _score(hashes: Column, log_ratios: list[float]) -> Column:

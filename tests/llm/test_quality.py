@@ -34,8 +34,8 @@ def test_the_score_is_the_mean_log_ratio_of_words_and_pairs(spark):
     ratios = quality.fit_log_ratios(documents, documents.where("doc_id = 0"), buckets=1000, prior=0.001)
 
     def ratio(in_trusted: int, in_corpus: int) -> float:
-        raw = (in_corpus + 1) / (12 + 1000)
-        return math.log((in_trusted + raw) / (4 + 1) / raw)
+        # 1,000 buckets add one imagined n-gram to the four trusted ones.
+        return math.log((0.8 * in_trusted / 4 + 0.2 / 1000) / (0.8 * in_corpus / 12 + 0.2 / 1000))
 
     judged = quality.judge_quality(documents, ratios, quality.QualityRules(min_words=1, min_score=0))
     assert tuples(judged, "doc_id", "score", "kept")[:2] == [
