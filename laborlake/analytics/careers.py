@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from laborlake.functions.postings import name_list
 from laborlake.operators.graph import shortest_paths
+from laborlake.operators.joins import broadcast_if_small, look_up
 from laborlake.operators.percentiles import exact_percentiles
 from laborlake.operators.ranking import top_per_key
 from laborlake.sources.scratch import checkpointed, written
@@ -76,3 +77,39 @@ def career_paths(postings: DataFrame, min_coverage: float = 0.5) -> DataFrame:
     edges = moves.select("from_occupation", "to_occupation", F.size("missing")).toDF("source", "target", "cost")
     paths = shortest_paths(edges).select("source", "target", "steps", "cost")
     return paths.toDF("from_occupation", "to_occupation", "moves", "skills_to_learn")
+
+
+def learning_plans(postings: DataFrame, steps: int = 10) -> DataFrame:
+    """For each occupation, the hard skills to learn in the order that brings the most postings within reach.
+
+    A posting is within reach once half its skills are learned. Ties go to the skill that more postings list,
+    then by name. Each step is one pass over the distinct skill lists, for all occupations at once.
+    """
+    listed = postings.where(F.col("occupation").isNotNull() & (F.size("hard_skills") > 0))
+    lists = written(listed.groupBy("occupation", "hard_skills").agg(F.count("*").alias("postings")))
+    sizes = lists.groupBy("occupation").agg(F.sum("postings").alias("size")).where(F.col("size") >= MIN_OCCUPATION_POSTINGS)
+    plans = written(sizes.withColumn("plan", F.array().cast("array<struct<skill_name: string, gained_postings: long>>")))
+
+    for _ in range(steps):
+        missing = F.array_except("hard_skills", "plan.skill_name")
+        planned = look_up(lists, broadcast_if_small(plans), ["occupation"], "inner").withColumn("missing", missing)
+        lacks_one = F.size("missing") == F.floor(F.size("hard_skills") / 2) + 1
+        candidates = (
+            planned.select("occupation", "postings", lacks_one.alias("lacks_one"), F.explode("missing").alias("skill_name"))
+            .groupBy("occupation", "skill_name")
+            .agg(F.expr("sum(IF(lacks_one, postings, 0)) AS gained_postings"), F.sum("postings").alias("listed"))
+        )
+        preference = F.struct(-F.col("gained_postings"), -F.col("listed"), "skill_name")
+        best = F.min_by(F.struct("skill_name", "gained_postings"), preference).alias("step")
+        extended = plans.join(candidates.groupBy("occupation").agg(best), "occupation", "left")
+        plans = written(extended.withColumn("plan", F.array_compact(F.array_append("plan", F.col("step")))).drop("step"))
+
+    rows = plans.select("occupation", "size", F.posexplode("plan").alias("position", "step"))
+    reached = F.sum("step.gained_postings").over(Window.partitionBy("occupation").orderBy("position"))
+    return rows.select(
+        "occupation",
+        (F.col("position") + 1).alias("step_no"),
+        "step.*",
+        reached.alias("reached_postings"),
+        (reached / F.col("size")).alias("reach_share"),
+    )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import dataclasses
 import datetime
 import inspect
 import logging
@@ -11,8 +12,23 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from laborlake.functions.page_fields import DEFAULT_SITE, Site
-from laborlake.plans import daily, enrich, handoff, ingest, raw_table, scrape, star_merge, star_schema, validation
-from laborlake.plans.lookups import Lookups
+from laborlake.operators.language import word_list
+from laborlake.operators.search import search_postings
+from laborlake.operators.titles import SCORERS
+from laborlake.plans import (
+    backfill,
+    daily,
+    enrich,
+    feeds,
+    handoff,
+    ingest,
+    raw_table,
+    scrape,
+    star_merge,
+    star_schema,
+    validation,
+)
+from laborlake.plans.lookups import Lookups, Pricing, SkillRules
 from laborlake.queries import jobs, market, models, pages, salaries, skills, text, warehouse
 from laborlake.session import build_session
 from laborlake.sources.dataset import publish_table
@@ -28,34 +44,74 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 _STREAMS = {
-    "pages": lambda spark, job, site: postings.start_page_load(spark, job, Lookups(spark, job.landed), site),
-    "batches": lambda spark, job, _: postings.start_batch_upsert(spark, job),
-    "skill-demand": lambda spark, job, _: postings.start_skill_demand(spark, job),
+    "pages": postings.start_page_load,
+    "batches": postings.start_batch_upsert,
+    "skill-demand": postings.start_skill_demand,
     "new-links": crawl.start_link_register,
     "link-fetches": crawl.start_link_fetch_match,
-    "fetch-health": lambda spark, job, _: crawl.start_fetch_health(spark, job),
+    "fetch-health": crawl.start_fetch_health,
 }
 
 
-def _daily(spark: SparkSession, landed: str, root: str, date: datetime.date, site: Site, quota: int | None) -> None:
+def _daily(
+    spark: SparkSession,
+    landed: str,
+    root: str,
+    date: datetime.date,
+    site: Site,
+    quota: int | None,
+    pricing: Pricing,
+    rules: SkillRules,
+) -> None:
     """Scrape, enrich and build, skipping what is already done for the date."""
-    print("ran:", ", ".join(daily.run_daily(spark, landed, daily.Warehouse(root), date, site, quota)) or "nothing")
+    ran = daily.run_daily(spark, landed, daily.Warehouse(root), date, site, quota, pricing, rules)
+    print("ran:", ", ".join(ran) or "nothing")
 
 
-def _scrape(spark: SparkSession, landed: str, target: str, site: Site, quota: int | None) -> None:
+def _scrape(spark: SparkSession, landed: str, target: str, site: Site, quota: int | None, pricing: Pricing) -> None:
     """Turn landed pages into priced records and hand them on as JSON Lines."""
-    scrape.run_scrape(spark, landed, target, site, quota)
-
-
-def _enrich(spark: SparkSession, landed: str, raw: str, records: str | None, date: datetime.date) -> None:
+    scrape.run_scrape(spark, landed, target, site, quota, pricing)
+
+
+def _enrich(
+    spark: SparkSession,
+    landed: str,
+    raw: str,
+    records: str | None,
+    date: datetime.date,
+    pricing: Pricing,
+    rules: SkillRules,
+) -> None:
     """Add skills to the English records and load them into the raw table."""
     if records:
-        loaded = enrich.enrich_scraped(handoff.read_records(spark, records), Lookups(spark, landed), raw, date)
+        lookups = Lookups(spark, landed, pricing, rules)
+        loaded = enrich.enrich_scraped(handoff.read_records(spark, records), lookups, raw, date)
     else:
-        loaded = enrich.run_enrich(spark, landed, raw)
+        loaded = enrich.run_enrich(spark, landed, raw, pricing, rules)
     print("loaded batches:", ", ".join(loaded) or "none")
 
 
+def _backfill(spark: SparkSession, landed: str, raw: str, rules: SkillRules) -> None:
+    """Extract the skills of all English rows of the raw table again."""
+    backfill.run_backfill(spark, landed, raw, rules)
+    print("changed rows:", backfill.read_report(spark, raw).where("gained != '' OR lost != ''").count())
+
+
+def _feeds(
+    spark: SparkSession, landed: str, target: str, markets: list[feeds.Market], days: list[datetime.date] | None
+) -> None:
+    """Publish each market's daily feeds of matching postings, priced for that market."""
+    feeds.run_feeds(spark, landed, target, markets, days)
+
+
+def _search(spark: SparkSession, landed: str, place: str, date: datetime.date, publish: str | None) -> None:
+    """Find the postings of a place that match a search term, from the 24 hours before the date begins."""
+    terms, midnight = word_list(read_table(spark, landed, "word_lists"), "search"), datetime.time()
+    records = read_table(spark, landed, "posting_records")
+    rows = search_postings(records, terms, place, datetime.datetime.combine(date, midnight))
+    (publish_table(publish, "search", rows) if publish else rows).show()
+
+
 def _build(spark: SparkSession, raw: str, target: str, date: datetime.date, views: Sequence[str]) -> None:
     """Build, check and publish the star schema."""
     star_schema.run_build(spark, raw, target, date, views)
@@ -89,9 +145,21 @@ def _validate(spark: SparkSession, landed: str, target: str) -> None:
     validation.run_validation(batches, taxonomy, target)
 
 
-def _stream(spark: SparkSession, stream: str, landed: str, target: str, site: Site, interval: str | None) -> None:
+def _stream(
+    spark: SparkSession,
+    stream: str,
+    landed: str,
+    target: str,
+    site: Site,
+    interval: str | None,
+    batch_bytes: int | None,
+    pricing: Pricing,
+    rules: SkillRules,
+) -> None:
     """Run a streaming job from its saved progress."""
-    _STREAMS[stream](spark, StreamJob(landed, target, interval), site).awaitTermination()
+    start, offered = _STREAMS[stream], {"site": site, "lookups": Lookups(spark, landed, pricing, rules)}
+    wanted = {name: value for name, value in offered.items() if name in inspect.signature(start).parameters}
+    start(spark, StreamJob(landed, target, interval, batch_bytes), **wanted).awaitTermination()
 
 
 def _query(spark: SparkSession, query: str, landed: str, publish: str | None) -> None:
@@ -100,7 +168,17 @@ def _query(spark: SparkSession, query: str, landed: str, publish: str | None) ->
     (publish_table(publish, query, rows) if publish else rows).show()
 
 
-_COMMANDS = (_daily, _scrape, _enrich, _build, _merge, _import, _load, _ingest, _validate, _stream, _query)
+def _market(description: str) -> feeds.Market:
+    country, place, pay_share, threshold, *scorer = description.split(",")
+    return feeds.Market(place, Pricing(country, float(pay_share), float(threshold), *scorer))
+
+
+_COMMANDS = (
+    *(_daily, _scrape, _enrich, _build, _merge, _backfill, _feeds),
+    *(_import, _load, _ingest, _validate, _stream, _search, _query),
+)
+# Parameters that are given field by field.
+_SETTINGS = {"pricing": Pricing, "rules": SkillRules}
 
 # How each parameter of a command is given on the command line.
 _ARGUMENTS = {
@@ -117,6 +195,17 @@ _ARGUMENTS = {
     "records": ("--records", {"help": "hand-off of the scrape job; by default the landed posting_records"}),
     "views": ("--views", {"nargs": "*", "default": [star_schema.STAGING], "help": "models to publish as views"}),
     "interval": ("--interval", {"help": "keep running, e.g. '5 minutes'; by default stop when all is read"}),
+    "batch_bytes": ("--batch-bytes", {"type": int, "help": "most bytes of files per micro-batch; by default all"}),
+    "place": ("--place", {"required": True, "help": "text that the location must contain"}),
+    "markets": ("markets", {"nargs": "+", "type": _market, "help": "COUNTRY,PLACE,PAY_SHARE,THRESHOLD[,SCORER]"}),
+    "days": ("--days", {"nargs": "+", "type": datetime.date.fromisoformat, "help": "days to publish; by default all"}),
+    "country": ("--country", {"help": "code of the country whose purchasing power converts pay"}),
+    "pay_share": ("--pay-share", {"type": float, "help": "local pay as a share of what purchasing power makes it"}),
+    "match_threshold": ("--match-threshold", {"type": float, "help": "least score, to 100, of a matched title"}),
+    "scorer": ("--scorer", {"choices": SCORERS, "help": "how titles are compared"}),
+    "trigger_words": ("--trigger-words", {"nargs": "*", "help": "words that announce a requirement"}),
+    "trigger_similarity": ("--trigger-similarity", {"type": float, "help": "least cosine to a trigger word"}),
+    "blocked_names": ("--blocked-names", {"nargs": "*", "help": "skill names that never count"}),
     "publish": ("--publish", {"help": "location to publish the result to"}),
 }
 
@@ -129,8 +218,10 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(run.__name__.removeprefix("_"), help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
         for parameter in list(inspect.signature(run).parameters)[1:]:
-            name, options = _ARGUMENTS[parameter]
-            command.add_argument(name, **options)
+            defaults = dataclasses.asdict(_SETTINGS[parameter]()) if parameter in _SETTINGS else {}
+            command.set_defaults(**defaults)
+            for name, options in map(_ARGUMENTS.get, defaults or [parameter]):
+                command.add_argument(name, **options)
     return parser
 
 
@@ -142,4 +233,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("laborlake").setLevel(logging.INFO)
     run, local_cores = arguments.pop("run"), arguments.pop("local")
+    for parameter, settings in _SETTINGS.items():
+        if parameter in inspect.signature(run).parameters:
+            arguments[parameter] = settings(*(arguments.pop(field.name) for field in dataclasses.fields(settings)))
     run(build_session(local_cores), **arguments)

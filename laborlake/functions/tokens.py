@@ -24,7 +24,16 @@ def sentences(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(_SENTENCE), 0)
 
 
+def spaced_words(text: Column | str) -> Column:
+    """The lower-cased words between any white space, punctuation included."""
+    return F.regexp_extract_all(F.lower(text), F.lit(rf"[^{_SPACE}]++"), 0)
+
+
 def sorted_words(text: Column | str) -> Column:
     """The lower-cased words of a text in code point order, joined by single spaces."""
-    words = F.regexp_extract_all(F.lower(text), F.lit(rf"[^{_SPACE}]++"), 0)
-    return F.array_join(F.sort_array(words), " ")
+    return F.array_join(F.sort_array(spaced_words(text)), " ")
+
+
+def trigrams(words: Column | str) -> Column:
+    """The distinct runs of three characters within words that are joined by spaces."""
+    return F.array_distinct(F.regexp_extract_all(words, F.lit("(?=([^ ]{3}))[^ ]"), 1))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from laborlake.functions import histograms, json_values
 from laborlake.operators.joins import as_of_join, look_up, salted_look_up
 from laborlake.operators.ranking import first_per_key
-from laborlake.operators.titles import match_titles
+from laborlake.operators.titles import SORTED_WORDS, match_titles
 from laborlake.schemas import SALARY_COLUMNS
 from laborlake.sources.scratch import checkpointed, written
 
@@ -75,14 +75,22 @@ def latest_ppp_factors(ppp_responses: DataFrame, pay_share: float = LOCAL_PAY_SH
     return latest.drop("fetched_at", "position").withColumn("factor", F.col("ppp_value") * pay_share)
 
 
-def _factor_of(ppp_responses: DataFrame, country: str) -> Column:
+def _factor_of(ppp_responses: DataFrame, country: str, pay_share: float) -> Column:
     """A country's factor as a scalar subquery; null if it has none."""
-    return latest_ppp_factors(ppp_responses.where(F.col("country_code") == country)).select("factor").scalar()
+    factors = latest_ppp_factors(ppp_responses.where(F.col("country_code") == country), pay_share)
+    return factors.select("factor").scalar()
 
 
-def price_list(responses: DataFrame, ppp_responses: DataFrame, country: str = LOCAL_COUNTRY) -> DataFrame:
+def price_list(
+    responses: DataFrame, ppp_responses: DataFrame, country: str = LOCAL_COUNTRY, pay_share: float = LOCAL_PAY_SHARE
+) -> DataFrame:
     """Monthly local pay for each title whose current response has buckets. Older responses don't step in."""
-    stats = with_histogram_stats(current_responses(responses)).withColumn("factor", _factor_of(ppp_responses, country))
+    return local_prices(with_histogram_stats(current_responses(responses)), ppp_responses, country, pay_share)
+
+
+def local_prices(stats: DataFrame, ppp_responses: DataFrame, country: str, pay_share: float) -> DataFrame:
+    """The rows of :func:`with_histogram_stats` that have figures, with these as monthly pay in a country."""
+    stats = stats.withColumn("factor", _factor_of(ppp_responses, country, pay_share))
     monthly = [
         histograms.to_hundredths(histograms.local_monthly(F.col(figure), F.col("factor"))).alias(f"{figure}_egp")
         for figure in _FIGURES
@@ -91,14 +99,21 @@ def price_list(responses: DataFrame, ppp_responses: DataFrame, country: str = LO
     return priced.select("title", "response_id", *monthly, F.col("datapoints").alias("salary_datapoints"))
 
 
-def with_salaries(postings: DataFrame, taxonomy: DataFrame, prices: DataFrame) -> DataFrame:
+def priced_titles(matches: DataFrame, prices: DataFrame) -> DataFrame:
+    """``job_title`` and the seven salary columns of the titles whose matched occupation is in ``prices``."""
+    by_occupation = prices.withColumnRenamed("title", "mapped_onet_title")
+    priced = look_up(matches.where(F.col("title_pos").isNotNull()), by_occupation, ["mapped_onet_title"], "inner")
+    return priced.select("job_title", *SALARY_COLUMNS)
+
+
+def with_salaries(
+    postings: DataFrame, taxonomy: DataFrame, prices: DataFrame, threshold: float = 0, scorer: str = SORTED_WORDS
+) -> DataFrame:
     """Add the seven salary columns: all filled if the title's occupation is in ``prices``, else all null.
 
     Each distinct title is matched and priced once. The title column of ``postings`` is read ahead for that.
     """
-    matches = match_titles(postings, taxonomy).where(F.col("title_pos").isNotNull())
-    priced = look_up(matches, prices.withColumnRenamed("title", "mapped_onet_title"), ["mapped_onet_title"], "inner")
-    by_title = written(priced.select("job_title", *SALARY_COLUMNS))
+    by_title = written(priced_titles(match_titles(postings, taxonomy, threshold, scorer), prices))
     return salted_look_up(postings.drop(*SALARY_COLUMNS), by_title, ["job_title"])
 
 
@@ -129,7 +144,11 @@ def pending_lookups(
 
 
 def repriced(
-    stored: DataFrame, responses: DataFrame, ppp_responses: DataFrame, country: str = LOCAL_COUNTRY
+    stored: DataFrame,
+    responses: DataFrame,
+    ppp_responses: DataFrame,
+    country: str = LOCAL_COUNTRY,
+    pay_share: float = LOCAL_PAY_SHARE,
 ) -> DataFrame:
     """Each stored median beside the one from the answer known at its fetch, at today's purchasing power."""
     known = with_histogram_stats(responses).where(F.col("datapoints").isNotNull())
@@ -139,7 +158,7 @@ def repriced(
         F.struct("fetched_at", "response_id", "median_salary").alias("answer"),
     )
     postings = stored.where(F.col("mapped_onet_title").isNotNull())
-    restated = histograms.local_monthly(F.col("answer.median_salary"), _factor_of(ppp_responses, country))
+    restated = histograms.local_monthly(F.col("answer.median_salary"), _factor_of(ppp_responses, country, pay_share))
     return (
         as_of_join(postings, answers, ["mapped_onet_title"], "fetched_at", "answer")
         .select(

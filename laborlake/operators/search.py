@@ -22,14 +22,8 @@ def _moment(time: datetime.datetime) -> Column:
     return F.lit(time.isoformat()).cast("timestamp_ntz")
 
 
-def search_postings(
-    records: DataFrame,
-    terms: DataFrame,
-    place: str,
-    until: datetime.datetime,
-    period: datetime.timedelta = datetime.timedelta(hours=24),
-) -> DataFrame:
-    """The records from ``place``, fetched in the ``period`` up to ``until``, that match any ``term``.
+def with_matched_terms(records: DataFrame, terms: DataFrame, *carried: str) -> DataFrame:
+    """``record_id``, the ``carried`` columns and the matching ``terms`` of each record that matches any.
 
     A term matches where it stands literally in the title or the description, in any case, with no
     letter or digit next to it. Its first word must then be a whole word of the text, so an equi-join
@@ -44,12 +38,26 @@ def search_postings(
         .withColumn("pattern", F.concat(F.lit(f"(?<!{_WORD_CHARACTER})"), literal, F.lit(f"(?!{_WORD_CHARACTER})")))
     )
 
-    in_period = (F.col("fetched_at") > _moment(until - period)) & (F.col("fetched_at") <= _moment(until))
-    texts = records.where(in_period & F.lower("location").contains(place.lower())).withColumns(
-        {"title": F.lower("job_title"), "description": F.lower("job_description")}
-    )
+    texts = records.withColumns({"title": F.lower("job_title"), "description": F.lower("job_description")})
     words = texts.withColumn("word", F.explode(_words(F.concat_ws(" ", "title", "description"))))
     candidates = words.join(broadcast_if_small(patterns), "word")
     matches = candidates.where(F.rlike("title", "pattern") | F.rlike("description", "pattern"))
-    found = matches.groupBy("record_id", "job_link", "job_title").agg(F.collect_set("term").alias("terms"))
+    return matches.groupBy("record_id", *carried).agg(F.collect_set("term").alias("terms"))
+
+
+def is_in_place(place: str) -> Column:
+    """Whether a record's location contains a place, in any case."""
+    return F.lower("location").contains(place.lower())
+
+
+def search_postings(
+    records: DataFrame,
+    terms: DataFrame,
+    place: str,
+    until: datetime.datetime,
+    period: datetime.timedelta = datetime.timedelta(hours=24),
+) -> DataFrame:
+    """The records from ``place``, fetched in the ``period`` up to ``until``, that match any ``term``."""
+    in_period = (F.col("fetched_at") > _moment(until - period)) & (F.col("fetched_at") <= _moment(until))
+    found = with_matched_terms(records.where(in_period & is_in_place(place)), terms, "job_link", "job_title")
     return found.withColumns({"term_count": F.size("terms"), "matched_terms": name_list("terms")}).drop("terms")

@@ -61,7 +61,7 @@ def nearest_triggers(word_vectors: DataFrame, triggers: Sequence[str] = TRIGGER_
         "token", vector.alias("vector"), F.sqrt(_dot(vector, vector)).alias("norm")
     )
     usable = measured.where((F.col("norm") > 0) & (F.col("norm") < float("inf")))
-    seeds = usable.where(F.col("token").isin(*triggers)).agg(F.collect_list(F.struct("token", "vector", "norm")))
+    seeds = usable.where(F.col("token").isin(list(triggers))).agg(F.collect_list(F.struct("token", "vector", "norm")))
 
     def distance(seed: Column) -> Column:
         cosine = _dot(F.col("vector"), seed["vector"]) / (F.col("norm") * seed["norm"])
@@ -72,9 +72,11 @@ def nearest_triggers(word_vectors: DataFrame, triggers: Sequence[str] = TRIGGER_
     return scored.select("token", "trigger_word", (-F.col("negated")).alias("similarity"))
 
 
-def trigger_vocabulary(word_vectors: DataFrame, threshold: float = TRIGGER_SIMILARITY) -> DataFrame:
+def trigger_vocabulary(
+    word_vectors: DataFrame, triggers: Sequence[str] = TRIGGER_WORDS, threshold: float = TRIGGER_SIMILARITY
+) -> DataFrame:
     """The words that are close enough in meaning to a trigger word to announce a requirement."""
-    return nearest_triggers(word_vectors).where(F.col("similarity") >= threshold)
+    return nearest_triggers(word_vectors, triggers).where(F.col("similarity") >= threshold)
 
 
 def requirement_sentences(records: DataFrame, word_vectors: DataFrame) -> DataFrame:
@@ -100,11 +102,10 @@ def with_task_verb(tagged: DataFrame) -> DataFrame:
     )
 
 
-def sentence_cues(word_vectors: DataFrame, word_lists: DataFrame) -> DataFrame:
-    """The words that make a sentence worth searching: triggers ``anywhere`` in it, verbs at its start."""
-    triggers = trigger_vocabulary(word_vectors).select(F.col("token").alias("cue"), F.lit(True).alias("anywhere"))
-    verbs = word_list(word_lists, "verb").select(F.col("term").alias("cue"), F.lit(False).alias("anywhere"))
-    return triggers.union(verbs)
+def sentence_cues(triggers: DataFrame, word_lists: DataFrame) -> DataFrame:
+    """The words that make a sentence worth searching: the trigger vocabulary ``anywhere`` in it, verbs at its start."""
+    verbs = word_list(word_lists, "verb").select("term", F.lit(False))
+    return triggers.select(F.col("token").alias("cue"), F.lit(True).alias("anywhere")).union(verbs)
 
 
 def searched_sentences(records: DataFrame, cues: DataFrame, *carried: str) -> DataFrame:

@@ -8,6 +8,7 @@ dictionary is small enough to broadcast.
 from __future__ import annotations
 
 import dataclasses
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,7 +20,14 @@ from laborlake.functions.tokens import tokens
 from laborlake.operators.joins import broadcast_if_small
 from laborlake.operators.language import english_only
 from laborlake.operators.ranking import once_per_id
-from laborlake.operators.sentences import SENTENCE, searched_sentences, sentence_cues
+from laborlake.operators.sentences import (
+    SENTENCE,
+    TRIGGER_SIMILARITY,
+    TRIGGER_WORDS,
+    searched_sentences,
+    sentence_cues,
+    trigger_vocabulary,
+)
 from laborlake.session import concurrently
 from laborlake.sources.scratch import written
 
@@ -78,13 +86,23 @@ class SkillLookups:
     word_lists: DataFrame
     cues: DataFrame
     index: DataFrame
+    blocked_names: Sequence[str]
 
     @classmethod
-    def prepare(cls, dictionary: DataFrame, word_vectors: DataFrame, word_lists: DataFrame) -> SkillLookups:
+    def prepare(
+        cls,
+        dictionary: DataFrame,
+        word_vectors: DataFrame,
+        word_lists: DataFrame,
+        trigger_words: Sequence[str] = TRIGGER_WORDS,
+        trigger_similarity: float = TRIGGER_SIMILARITY,
+        blocked_names: Sequence[str] = BLOCKED_NAMES,
+    ) -> SkillLookups:
         """Derive the tables and write them out, which gives them a size to check before they are broadcast."""
-        derived = (sentence_cues(word_vectors, word_lists), phrase_index(dictionary))
+        triggers = trigger_vocabulary(word_vectors, trigger_words, trigger_similarity)
+        derived = (sentence_cues(triggers, word_lists), phrase_index(dictionary))
         tables = concurrently(dictionary.sparkSession, [partial(written, table) for table in derived])
-        return cls(word_lists, *map(broadcast_if_small, tables))
+        return cls(word_lists, *map(broadcast_if_small, tables), [name.lower().strip() for name in blocked_names])
 
 
 def _candidates(records: DataFrame, lookups: SkillLookups, *carried: str) -> DataFrame:
@@ -127,12 +145,12 @@ def names_in_context(lowered_description: Column) -> Column:
     return F.array_remove(F.array(*found), "")
 
 
-def noise_verdict(skill_name: Column, skill_type: Column, in_context: Column) -> Column:
+def noise_verdict(skill_name: Column, skill_type: Column, in_context: Column, blocked_names: Sequence[str]) -> Column:
     """The first noise rule that drops a matched skill, or "kept"."""
     name = strip(F.lower(skill_name))
     needs_context = name.isin(*CONTEXT_PHRASES)
     return (
-        F.when(name.isin(*BLOCKED_NAMES), "blocked")
+        F.when(name.isin(list(blocked_names)), "blocked")
         .when(needs_context & ~F.array_contains(in_context, name), "no_context")
         .when(~needs_context & (F.length(name) < SHORTEST_NAME), "too_short")
         .when(skill_type.isin(*LISTED_TYPES.values()), "kept")
@@ -145,7 +163,7 @@ def judged_skills(records: DataFrame, lookups: SkillLookups) -> DataFrame:
     lowered = records.withColumn("lowered", F.lower("job_description"))
     marked = lowered.withColumn("in_context", names_in_context(F.col("lowered")))
     matched = _scored_matches(marked, lookups, "in_context").select("record_id", *_SKILL, "in_context").distinct()
-    verdict = noise_verdict(F.col("skill_name"), F.col("skill_type"), F.col("in_context"))
+    verdict = noise_verdict(F.col("skill_name"), F.col("skill_type"), F.col("in_context"), lookups.blocked_names)
     return matched.select("record_id", *_SKILL, verdict.alias("verdict"))
 
 
@@ -173,7 +191,7 @@ def unknown_words(
         .union(word_vectors.select("token"))
         .union(word_lists.select(F.lower("term")))
     )
-    cues = broadcast_if_small(written(sentence_cues(word_vectors, word_lists)))
+    cues = broadcast_if_small(written(sentence_cues(trigger_vocabulary(word_vectors), word_lists)))
     records = once_per_id(records.select("record_id", "job_description", "company", "batch_date"), "record_id")
     searched = searched_sentences(english_only(records, word_lists), cues, "company", "batch_date")
     words = searched.select("record_id", "company", "batch_date", F.explode_outer("tokens").alias("token"))

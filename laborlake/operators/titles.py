@@ -1,12 +1,16 @@
 """Matching posted job titles to the occupations of a taxonomy.
 
-Both sides are compared as their sorted, lower-cased words. The most similar occupation wins, and
-the earliest in the taxonomy among equals.
+The most similar occupation wins, and the earliest in the taxonomy among equals. Scores run from 0 to 100:
+
+* ``sorted_words``: the longest common subsequence of the sorted, lower-cased words, against the mean length.
+* ``given_order``: the same without sorting the words.
+* ``trigrams``: the runs of three characters within words that both have, against their mean number.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -18,17 +22,22 @@ from laborlake.functions import title_similarity
 from laborlake.functions.histograms import to_hundredths
 from laborlake.functions.text import null_if_empty
 from laborlake.functions.title_similarity import best_matches, letter_masks, similarity
-from laborlake.functions.tokens import sorted_words
-from laborlake.operators.joins import broadcast_if_small, partitioned_by
+from laborlake.functions.tokens import sorted_words, spaced_words, trigrams
+from laborlake.operators.joins import broadcast_if_small, look_up, partitioned_by
+from laborlake.operators.ranking import top_per_key
 from laborlake.schemas import layout
-from laborlake.sources.scratch import checkpointed
+from laborlake.sources.scratch import checkpointed, written
 
 # The scoring code travels with the tasks, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(title_similarity)
 
+SORTED_WORDS, GIVEN_ORDER, TRIGRAMS = SCORERS = ("sorted_words", "given_order", "trigrams")
+
 # The most occupations that one task holds. A taxonomy up to this size is broadcast.
 OCCUPATIONS_PER_TASK = 50_000
 _TITLES_PER_TILE = 200_000
+# The second pass of the approximate match lists this many occupations under a trigram, and scores this many.
+_OCCUPATIONS_PER_TRIGRAM, _SCORED_PER_TITLE = 40, 20
 
 _MATCH = layout(title_pos=LongType(), mapped_onet_title=StringType(), score=DoubleType())
 
@@ -40,12 +49,16 @@ def taxonomy_titles(taxonomy: DataFrame) -> DataFrame:
     )
 
 
-def _occupations(taxonomy: DataFrame) -> DataFrame:
-    return taxonomy_titles(taxonomy).select("title_pos", "title", sorted_words("title").alias("occupation_words"))
+def _words(title: str, scorer: str) -> Column:
+    return F.array_join(spaced_words(title), " ") if scorer == GIVEN_ORDER else sorted_words(title)
+
+
+def _occupations(taxonomy: DataFrame, scorer: str = SORTED_WORDS) -> DataFrame:
+    return taxonomy_titles(taxonomy).select("title_pos", "title", _words("title", scorer).alias("occupation_words"))
 
 
-def _distinct_titles(postings: DataFrame) -> DataFrame:
-    return postings.select("job_title").dropna().distinct().withColumn("words", sorted_words("job_title"))
+def _distinct_titles(postings: DataFrame, scorer: str = SORTED_WORDS) -> DataFrame:
+    return postings.select("job_title").dropna().distinct().withColumn("words", _words("job_title", scorer))
 
 
 def _best_per_title(matches: DataFrame) -> DataFrame:
@@ -100,7 +113,41 @@ def _search(titles: DataFrame, occupations: DataFrame, occupations_per_task: int
     return _search_tiled(titles, occupations, occupations_per_task)
 
 
-def _reported(matches: DataFrame, threshold: float) -> DataFrame:
+def _search_by_trigrams(titles: DataFrame, occupations: DataFrame) -> DataFrame:
+    """An equi-join on trigrams. Under the empty one every title meets the first occupation, which wins at 0."""
+    listed = occupations.withColumn("trigrams", trigrams("occupation_words")).withColumn("size", F.size("trigrams"))
+    first = listed.orderBy("title_pos").limit(1).withColumn("trigram", F.lit(""))
+    index = listed.withColumn("trigram", F.explode("trigrams")).union(first)
+    index = written(index.select("trigram", "title_pos", F.col("title").alias("mapped_onet_title"), "size"))
+
+    probes = partitioned_by(titles, "job_title").withColumn("trigrams", trigrams("words"))
+    probes = probes.withColumn("own_size", F.size("trigrams")).withColumn("trigram", F.explode(F.array_append("trigrams", "")))
+    pairs = look_up(probes, broadcast_if_small(index), ["trigram"], "inner").groupBy("job_title", *_MATCH.names[:2])
+    score = F.try_divide(200 * F.count_if(F.col("trigram") != ""), F.max(F.col("size") + F.col("own_size")))
+    best = _best_per_title(pairs.agg(F.zeroifnull(score).alias("score")))
+    return titles.select("job_title").join(best, "job_title", "left")
+
+
+def best_occupations(
+    postings: DataFrame,
+    taxonomy: DataFrame,
+    scorer: str = SORTED_WORDS,
+    occupations_per_task: int = OCCUPATIONS_PER_TASK,
+) -> DataFrame:
+    """For each distinct ``job_title``, exactly the best occupation under a scorer, with its unrounded ``score``.
+
+    A title is searched once however many postings carry it, and only winners leave a task.
+    """
+    if scorer not in SCORERS:
+        raise ValueError(f"the scorer must be one of {SCORERS}, not {scorer!r}")
+    titles, occupations = _distinct_titles(postings, scorer), _occupations(taxonomy, scorer)
+    if scorer == TRIGRAMS:
+        return _search_by_trigrams(titles, occupations)
+    return _search(titles, occupations, occupations_per_task)
+
+
+def accepted_matches(matches: DataFrame, threshold: float) -> DataFrame:
+    """Best occupations with their rounded ``onet_score``; null where the true score is under the threshold."""
     accepted = F.col("score") >= threshold
     return matches.select(
         "job_title",
@@ -111,13 +158,40 @@ def _reported(matches: DataFrame, threshold: float) -> DataFrame:
 
 
 def match_titles(
-    postings: DataFrame, taxonomy: DataFrame, threshold: float = 0, occupations_per_task: int = OCCUPATIONS_PER_TASK
+    postings: DataFrame,
+    taxonomy: DataFrame,
+    threshold: float = 0,
+    scorer: str = SORTED_WORDS,
+    occupations_per_task: int = OCCUPATIONS_PER_TASK,
 ) -> DataFrame:
-    """For each distinct ``job_title``, exactly the best occupation; null if it scores under ``threshold``.
+    """For each distinct ``job_title``, exactly the best occupation; null if it scores under ``threshold``."""
+    return accepted_matches(best_occupations(postings, taxonomy, scorer, occupations_per_task), threshold)
 
-    A title is searched once however many postings carry it, and only winners leave a task.
-    """
-    return _reported(_search(_distinct_titles(postings), _occupations(taxonomy), occupations_per_task), threshold)
+
+def scorer_report(postings: DataFrame, taxonomy: DataFrame, step: int = 10) -> DataFrame:
+    """For each scorer and threshold, how many distinct postings it matches, and how many to their stored occupation."""
+    labelled = postings.select("job_title", F.col("mapped_onet_title").alias("stored")).dropna()
+    counts = written(labelled.groupBy("job_title", "stored").count())
+
+    def postings_where(condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, F.col("count"))))
+
+    def at(threshold: int) -> Column:
+        is_matched = F.col("score") >= threshold
+        return F.struct(
+            F.lit(threshold).alias("threshold"),
+            postings_where(F.lit(True)).alias("postings"),
+            postings_where(is_matched).alias("matched"),
+            postings_where(is_matched & (F.col("stored") == F.col("mapped_onet_title"))).alias("agreeing"),
+        )
+
+    def curve(scorer: str) -> DataFrame:
+        scored = counts.join(best_occupations(counts, taxonomy, scorer), "job_title")
+        points = scored.agg(F.array(*map(at, range(0, 101, step))).alias("points"))
+        return points.select(F.lit(scorer).alias("scorer"), F.inline("points"))
+
+    shares = {"coverage": F.try_divide("matched", "postings"), "agreement": F.try_divide("agreeing", "matched")}
+    return reduce(DataFrame.union, map(curve, SCORERS)).withColumns(shares)
 
 
 def _stems(words: str) -> Column:
@@ -133,27 +207,42 @@ def _pair_scores(left: str, right: str) -> Column:
     return F.arrow_udf(pair_similarity, DoubleType())(left, right)
 
 
+def _loose_keys(words: str) -> Column:
+    """A title's trigrams, and its number of words, which is all that it shares with those in another script."""
+    return F.concat(trigrams(words), F.array(F.format_string(" %d", F.regexp_count(words, F.lit(" "))), F.lit("")))
+
+
+def _blocking_index(occupations: DataFrame) -> DataFrame:
+    """Each occupation under its rarest stem, and the shortest occupations under each of the loose keys."""
+    stemmed = occupations.withColumn("needed", _stems("occupation_words")).withColumn("key", F.explode("needed"))
+    counted = stemmed.withColumn("rarity", F.struct(F.count("*").over(Window.partitionBy("key")), "key"))
+    strict = counted.groupBy(*occupations.columns, "needed").agg(F.min("rarity")["key"].alias("key"))
+    keyed = occupations.withColumn("key", F.explode(_loose_keys("occupation_words")))
+    loose = top_per_key(keyed, ["key"], [F.length("occupation_words"), "title_pos"], _OCCUPATIONS_PER_TRIGRAM, "rank")
+    index = strict.unionByName(loose.drop("rank"), allowMissingColumns=True)
+    return broadcast_if_small(written(index.withColumnRenamed("title", "mapped_onet_title")))
+
+
 def match_titles_approximately(postings: DataFrame, taxonomy: DataFrame, convincing_score: float = 50) -> DataFrame:
     """Like :func:`match_titles`, at a cost per title that hardly depends on the size of the taxonomy.
 
-    A title is only scored against the occupations whose word stems it all contains. An equi-join on
-    each occupation's rarest stem finds them. Titles that get no convincing score this way go through
-    the exact search, so all are matched, and every score is the true one of its pair.
+    A title is first scored against the occupations whose word stems it all contains. If that gives no
+    convincing score, it is also scored against a few that share most of its trigrams. Both are found by
+    equi-joins, no title goes through the whole taxonomy, and every score is the true one of its pair.
     """
-    titles, occupations = _distinct_titles(postings), _occupations(taxonomy)
-    stemmed = occupations.withColumn("needed", _stems("occupation_words")).withColumn("stem", F.explode_outer("needed"))
-    rarity = F.struct(F.count("*").over(Window.partitionBy("stem")), "stem")
-    index = (
-        stemmed.withColumn("rarity", rarity)
-        .groupBy(*occupations.columns, "needed")
-        .agg(F.min("rarity")["stem"].alias("stem"))
+    index, score = _blocking_index(_occupations(taxonomy)), _pair_scores("words", "occupation_words")
+    titles = partitioned_by(_distinct_titles(postings), "job_title")
+
+    probes = titles.withColumn("stems", _stems("words")).withColumn("key", F.explode_outer("stems"))
+    pairs = probes.join(index.where("needed IS NOT NULL"), "key").where(F.size(F.array_except("needed", "stems")) == 0)
+    likely = checkpointed(titles.join(_best_per_title(pairs.withColumn("score", score)), "job_title", "left"))
+
+    unsettled = partitioned_by(likely.where(F.nvl("score", F.lit(-1)) < convincing_score), "job_title")
+    probes = unsettled.select("job_title", "words", F.explode(_loose_keys("words")).alias("key"))
+    met = probes.join(index.where("needed IS NULL"), "key").drop("key", "needed")
+    closeness = F.col("count") / (F.length("words") + F.length("occupation_words") + 1)
+    nearest = top_per_key(
+        met.groupBy(*met.columns).count(), ["job_title"], [closeness.desc(), "title_pos"], _SCORED_PER_TITLE, "rank"
     )
-
-    probes = partitioned_by(titles, "job_title").withColumn("stems", _stems("words"))
-    probes = probes.withColumn("stem", F.explode_outer("stems"))
-    pairs = probes.join(broadcast_if_small(index), "stem").where(F.size(F.array_except("needed", "stems")) == 0)
-    scored = pairs.withColumn("score", _pair_scores("words", "occupation_words"))
-    likely = _best_per_title(scored.withColumnRenamed("title", "mapped_onet_title"))
-    settled = checkpointed(likely.where(F.col("score") >= convincing_score))
-    searched = _search(titles.join(settled, "job_title", "left_anti"), occupations, OCCUPATIONS_PER_TASK)
-    return _reported(settled.unionByName(searched), threshold=0)
+    both = likely.unionByName(nearest.withColumn("score", score), allowMissingColumns=True)
+    return accepted_matches(_best_per_title(both), threshold=0)

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from laborlake.functions.page_fields import DEFAULT_SITE, Site
 from laborlake.plans.enrich import enrich_scraped
 from laborlake.plans.handoff import read_records
-from laborlake.plans.lookups import Lookups
+from laborlake.plans.lookups import Lookups, Pricing, SkillRules
 from laborlake.plans.scrape import run_scrape
 from laborlake.plans.star_schema import run_build
 from laborlake.session import concurrently
@@ -44,15 +44,18 @@ def run_daily(
     run_date: datetime.date,
     site: Site = DEFAULT_SITE,
     quota: int | None = None,
+    pricing: Pricing = Pricing(),
+    rules: SkillRules = SkillRules(),
 ) -> list[str]:
     """Run the jobs that are still to do for ``run_date``, and return their names.
 
     Each job commits what it has done together with its output. A job that fails stops the run, and
-    the next call goes on from there. Once all three are done, further calls for that date do nothing.
+    the next call goes on from there. Once all three are done, further calls for that date do nothing,
+    unless they ask for another quota or pricing.
     """
-    ran, lookups = [], Lookups(spark, landed)
-    if Dataset(spark, warehouse.handoff).notes.get("run") != str(run_date):
-        scrape = partial(run_scrape, spark, landed, warehouse.handoff, site, quota, run=str(run_date))
+    ran, lookups, run = [], Lookups(spark, landed, pricing, rules), f"{run_date}, quota {quota}, {pricing}"
+    if Dataset(spark, warehouse.handoff).notes.get("run") != run:
+        scrape = partial(run_scrape, spark, landed, warehouse.handoff, site, quota, pricing, run)
         concurrently(spark, [scrape, lambda: lookups.skills])
         ran.append("scrape")
 

@@ -9,18 +9,20 @@ from pyspark.sql import functions as F
 
 from laborlake.operators.joins import partitioned_by
 from laborlake.operators.upsert import newest_per_link
-from laborlake.plans.lookups import Lookups
+from laborlake.plans.lookups import Lookups, Pricing, SkillRules
 from laborlake.plans.raw_table import load_batches
 from laborlake.sources.landed import read_table
 from laborlake.sources.scratch import written
 
 
-def run_enrich(spark: SparkSession, landed: str, raw_table: str) -> list[str]:
+def run_enrich(
+    spark: SparkSession, landed: str, raw_table: str, pricing: Pricing = Pricing(), rules: SkillRules = SkillRules()
+) -> list[str]:
     """Price, enrich and load the dated batches of landed ``posting_records``. Returns the dates newly loaded.
 
     The language is tested first, so a link whose new text isn't English keeps its older rows.
     """
-    lookups = Lookups(spark, landed)
+    lookups = Lookups(spark, landed, pricing, rules)
 
     def prepare(waiting: DataFrame) -> DataFrame:
         lookups.prepare()

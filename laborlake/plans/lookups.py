@@ -2,24 +2,53 @@
 
 from __future__ import annotations
 
+import dataclasses
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laborlake.operators import salaries, skills
+from laborlake.operators import salaries, sentences, skills, titles
 from laborlake.operators.joins import broadcast_if_small
 from laborlake.session import concurrently
-from laborlake.sources.landed import read_table
+from laborlake.sources.landed import landed_files, read_table
 from laborlake.sources.scratch import written
 
+# The landed tables behind each prepared lookup.
+_INPUTS = {
+    "prices": ("salary_responses", "ppp_responses"),
+    "skills": ("skill_dictionary", "word_vectors", "word_lists"),
+}
+
+
+@dataclasses.dataclass(frozen=True)
+class Pricing:
+    """Whose purchasing power pay is converted at, the share of it that is paid, and how titles are matched."""
+
+    country: str = salaries.LOCAL_COUNTRY
+    pay_share: float = salaries.LOCAL_PAY_SHARE
+    match_threshold: float = 0.0
+    scorer: str = titles.SORTED_WORDS
+
+
+@dataclasses.dataclass(frozen=True)
+class SkillRules:
+    """Which words announce a requirement, how close another must come to one, and which names never count."""
+
+    trigger_words: Sequence[str] = sentences.TRIGGER_WORDS
+    trigger_similarity: float = sentences.TRIGGER_SIMILARITY
+    blocked_names: Sequence[str] = skills.BLOCKED_NAMES
+
 
 class Lookups:
     """Taxonomy, price list and skill tables. Each is prepared when first used and then kept."""
 
-    def __init__(self, spark: SparkSession, folder: str, country: str = salaries.LOCAL_COUNTRY):
+    def __init__(self, spark: SparkSession, folder: str, pricing: Pricing = Pricing(), rules: SkillRules = SkillRules()):
         self._spark = spark
         self._folder = folder
-        self._country = country
+        self._pricing = pricing
+        self._rules = rules
+        self._prepared_from: dict[str, list] = {}
 
     def _read(self, name: str) -> DataFrame:
         return read_table(self._spark, self._folder, name)
@@ -27,21 +56,27 @@ class Lookups:
     @cached_property
     def prices(self) -> DataFrame:
         """The current price list."""
-        prices = salaries.price_list(self._read("salary_responses"), self._read("ppp_responses"), self._country)
-        return broadcast_if_small(written(prices))
+        answers = map(self._read, _INPUTS["prices"])
+        return broadcast_if_small(written(salaries.price_list(*answers, self._pricing.country, self._pricing.pay_share)))
 
     @cached_property
     def skills(self) -> skills.SkillLookups:
         """The cue words and the phrase index."""
-        return skills.SkillLookups.prepare(*map(self._read, ("skill_dictionary", "word_vectors", "word_lists")))
+        return skills.SkillLookups.prepare(*map(self._read, _INPUTS["skills"]), **dataclasses.asdict(self._rules))
 
     def prepare(self) -> None:
-        """Prepare everything now and side by side, for a job that adds both salaries and skills."""
+        """Prepare everything now and side by side. A later call renews the lookups whose landed files have changed."""
+        for lookup, tables in _INPUTS.items():
+            landed = [landed_files(self._spark, self._folder, table) for table in tables]
+            if self._prepared_from.get(lookup) != landed:
+                vars(self).pop(lookup, None)
+            self._prepared_from[lookup] = landed
         concurrently(self._spark, [lambda: self.prices, lambda: self.skills])
 
     def add_salaries(self, postings: DataFrame) -> DataFrame:
         """Postings with the salary columns of their matched occupation."""
-        return salaries.with_salaries(postings, self._read("occupation_titles"), self.prices)
+        taxonomy, pricing = self._read("occupation_titles"), self._pricing
+        return salaries.with_salaries(postings, taxonomy, self.prices, pricing.match_threshold, pricing.scorer)
 
     def add_skills(self, records: DataFrame) -> DataFrame:
         """The English records, with their skill lists."""

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from laborlake.functions.page_fields import DEFAULT_SITE, Site
 from laborlake.operators.crawl import listed_postings
 from laborlake.plans.handoff import write_records
-from laborlake.plans.lookups import Lookups
+from laborlake.plans.lookups import Lookups, Pricing
 from laborlake.schemas import SCRAPED_RECORDS
 from laborlake.session import concurrently
 from laborlake.sources.landed import read_table
@@ -20,6 +20,7 @@ def run_scrape(
     handoff: str,
     site: Site = DEFAULT_SITE,
     quota: int | None = None,
+    pricing: Pricing = Pricing(),
     run: str | None = None,
 ) -> None:
     """Extract and price every posting that a crawl run listed and fetched, and hand the records on.
@@ -27,7 +28,7 @@ def run_scrape(
     ``landed`` holds the pages, the taxonomy and the answers of both services. A rerun replaces the
     hand-off whole. ``run`` labels it, so that the daily run can tell that this job is done.
     """
-    lookups = Lookups(spark, landed)
+    lookups = Lookups(spark, landed, pricing)
     pages = (read_table(spark, landed, name) for name in ("listing_pages", "detail_pages"))
     postings, _ = concurrently(spark, [lambda: written(listed_postings(*pages, site, quota)), lambda: lookups.prices])
     write_records(lookups.add_salaries(postings), handoff, SCRAPED_RECORDS, run=run)

@@ -7,11 +7,36 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laborlake.plans import daily, enrich, handoff, ingest, raw_table, scrape, star_merge, star_schema, validation
+from laborlake.plans import (
+    backfill,
+    daily,
+    enrich,
+    feeds,
+    handoff,
+    ingest,
+    raw_table,
+    scrape,
+    star_merge,
+    star_schema,
+    validation,
+)
+from laborlake.plans.lookups import Pricing, SkillRules
 from laborlake.queries.warehouse import BUILD_DATE
 from laborlake.sources.landed import read_distinct, read_table, table_path
 from laborlake.sources.scratch import new_folder
 
+MARKETS = (
+    feeds.Market("egypt", Pricing("EG", pay_share=0.7, match_threshold=0)),
+    feeds.Market("saudi", Pricing("SA", pay_share=0.8, match_threshold=60)),
+    feeds.Market("emirates", Pricing("AE", pay_share=0.9, match_threshold=70)),
+    feeds.Market("germany", Pricing("DE", pay_share=1, match_threshold=80)),
+)
+BACKFILL_RULES = SkillRules(
+    trigger_words=(*SkillRules.trigger_words, "exposure", "comfortable"),
+    trigger_similarity=0.8,
+    blocked_names=(*SkillRules.blocked_names, "structured query language"),
+)
+
 # The column that identifies a row of each model.
 _MODEL_KEYS = {
     "stg_job_postings": "job_url",
@@ -90,6 +115,20 @@ def refresh_star_incrementally(spark: SparkSession, sf_dir: str) -> DataFrame:
     return star_merge.read_fact_changes(spark, warehouse.star)
 
 
+def backfill_stored_skills(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each stored row after its skills have been extracted again under stricter rules, with what changed."""
+    warehouse = _warehouse_with_stored_postings(spark, sf_dir)
+    backfill.run_backfill(spark, sf_dir, warehouse.raw, BACKFILL_RULES)
+    return backfill.read_report(spark, warehouse.raw)
+
+
+def publish_market_feeds(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The daily feeds of four national markets, each with its own purchasing power and match threshold."""
+    target = new_folder(spark, "feeds")
+    feeds.run_feeds(spark, sf_dir, target, MARKETS)
+    return feeds.read_feeds(spark, target)
+
+
 def ingest_landed_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every fetch as read back from the archive, stored or set aside, with the size and digest of its page."""
     archive = new_folder(spark, "archive")

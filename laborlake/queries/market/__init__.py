@@ -82,6 +82,11 @@ def career_paths(spark: SparkSession, sf_dir: str) -> DataFrame:
     return careers.career_paths(_postings(spark, sf_dir))
 
 
+def skill_learning_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each occupation, ten hard skills in the order that brings the most postings within reach."""
+    return careers.learning_plans(_postings(spark, sf_dir))
+
+
 def skill_cooccurrence(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which skills are asked for together, and how much more often than by chance."""
     return skill_network.skill_pairs(_postings(spark, sf_dir))

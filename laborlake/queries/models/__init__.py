@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laborlake.analytics.market import market_postings
-from laborlake.learning import forecast, language, occupations, pay, segments, tasks, word_vectors
+from laborlake.learning import forecast, language, next_skills, occupations, pay, segments, tasks, word_vectors
 from laborlake.operators.sentences import with_task_verb
 from laborlake.queries.market import skill_demand_weekly
 from laborlake.queries.warehouse import stg_job_postings
@@ -66,3 +66,11 @@ def forecast_skill_demand(spark: SparkSession, sf_dir: str) -> DataFrame:
 def cluster_role_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Postings grouped into twelve market segments by the hard skills they ask for."""
     return segments.segment_postings(market_postings(stg_job_postings(spark, sf_dir)))
+
+
+def recommend_next_skills(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every later posting with one skill hidden, five recommendations learned from the earlier postings."""
+    postings = checkpointed(market_postings(stg_job_postings(spark, sf_dir)).select("row_id", "first_seen", "hard_skills"))
+    is_training = F.col("first_seen") < TRAINED_BEFORE.isoformat()
+    model = next_skills.fit_skill_model(postings.where(is_training))
+    return next_skills.validate_recommendations(postings.where(~is_training), model)

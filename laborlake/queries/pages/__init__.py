@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laborlake.operators import crawl, extraction
+from laborlake.operators import crawl, extraction, reconcile
 from laborlake.sources.landed import read_table
 
 
@@ -61,3 +61,9 @@ def extract_postings(spark: SparkSession, sf_dir: str) -> DataFrame:
 def crawl_yield_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For each crawl run, how many listed links became usable postings and where the rest were lost."""
     return crawl.yield_report(read_table(spark, sf_dir, "listing_pages"), read_table(spark, sf_dir, "detail_pages"))
+
+
+def reconcile_daily_run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every listed link, whether the daily run publishes it, or at which stage and to what it is lost."""
+    tables = ("listing_pages", "detail_pages", "raw_job_postings", "word_lists")
+    return reconcile.link_fates(*(read_table(spark, sf_dir, name) for name in tables))

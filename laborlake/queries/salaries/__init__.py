@@ -42,6 +42,12 @@ def approx_title_match(spark: SparkSession, sf_dir: str) -> DataFrame:
     return titles.match_titles_approximately(records, taxonomy)
 
 
+def evaluate_title_scorers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many stored postings each title scorer and threshold would match, and how many as they are stored."""
+    taxonomy = read_table(spark, sf_dir, "occupation_titles")
+    return titles.scorer_report(read_distinct(spark, sf_dir, "raw_job_postings"), taxonomy)
+
+
 def enrich_salaries(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every scraped posting with its matched occupation and that occupation's monthly local pay."""
     records = read_table(spark, sf_dir, "posting_records").select("record_id", "job_link", "job_title")

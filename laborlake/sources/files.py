@@ -50,6 +50,12 @@ def usage(spark: SparkSession, location: str) -> Usage:
     return Usage(summary.getFileCount(), summary.getLength())
 
 
+def modified_at(spark: SparkSession, location: str) -> int:
+    """When a file or folder was last modified, in milliseconds. Object stores don't know that of folders."""
+    system, path = _resolve(spark, location)
+    return system.getFileStatus(path).getModificationTime()
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of one small UTF-8 file."""
     system, path = _resolve(spark, location)

@@ -46,12 +46,24 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
+def _location(spark: SparkSession, folder: str, name: str) -> str:
+    if name in _TEXT_FILES and not files.exists(spark, table_path(folder, name)):
+        return f"{folder}/{_TEXT_FILES[name][0]}"
+    return table_path(folder, name)
+
+
+def landed_files(spark: SparkSession, folder: str, name: str) -> tuple[files.Usage, int]:
+    """How much of a table has landed and when it was last modified, to tell whether it has changed."""
+    location = _location(spark, folder, name)
+    return files.usage(spark, location), files.modified_at(spark, location)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A landed table under its declared schema, repeated deliveries included."""
-    if name in _TEXT_FILES and not files.exists(spark, table_path(folder, name)):
-        file_name, read = _TEXT_FILES[name]
-        return read(spark, f"{folder}/{file_name}")
-    return spark.read.schema(TABLES[name].schema).parquet(table_path(folder, name))
+    location = _location(spark, folder, name)
+    if location == table_path(folder, name):
+        return spark.read.schema(TABLES[name].schema).parquet(location)
+    return _TEXT_FILES[name][1](spark, location)
 
 
 def read_distinct(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -62,6 +62,7 @@ def start_page_load(spark: SparkSession, job: StreamJob, lookups: Lookups, site:
     """Load posting pages into a raw table as they land: the English ones, with salaries and skills.
 
     A streamed posting replaces rows that were loaded in any other way, and streamed rows fetched before it.
+    Salary answers and dictionary entries that land meanwhile count from the next arrival on.
     """
 
     def load(extracted: DataFrame, table: Dataset) -> None:
@@ -74,8 +75,7 @@ def start_page_load(spark: SparkSession, job: StreamJob, lookups: Lookups, site:
             newest = _not_yet_held(newest, held, _FETCH_VERSION, records)
         raw_table.load(table, lookups.add_salaries(checkpointed(newest)), streamed=True)
 
-    lookups.prepare()
-    return job.start(postings_as_delivered(job.read(spark, "detail_pages"), site), load)
+    return job.start(postings_as_delivered(job.read(spark, "detail_pages"), site), load, lookups.prepare)
 
 
 def _demand_of(links: DataFrame, sign: int) -> DataFrame:

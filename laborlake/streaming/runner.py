@@ -9,10 +9,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from laborlake.session import changed_settings
 from laborlake.sources.dataset import Dataset
 from laborlake.sources.landed import TABLES, table_path
 from laborlake.sources.scratch import scratch_scope
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def without_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """A stream of short rows with each ``key`` once, however late it is delivered again.
@@ -40,7 +48,7 @@ class StreamJob:
     landed: str
     target: str
     interval: str | None = None
-    max_bytes_per_batch: str | None = None
+    max_bytes_per_batch: int | None = None
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """A landed table as a stream, under its declared schema."""
@@ -49,8 +57,10 @@ class StreamJob:
             reader = reader.option("maxBytesPerTrigger", self.max_bytes_per_batch)
         return reader.parquet(table_path(self.landed, table))
 
-    def start(self, stream: DataFrame, apply: Callable[[DataFrame, Dataset], None]) -> StreamingQuery:
-        """Call ``apply`` with each micro-batch and the target.
+    def start(
+        self, stream: DataFrame, apply: Callable[[DataFrame, Dataset], None], prepare: Callable[[], None] = lambda: None
+    ) -> StreamingQuery:
+        """Call ``apply`` with each micro-batch and the target, after ``prepare``, whose scratch tables are kept.
 
         A micro-batch comes again if the job stops before its progress is saved, so applying one
         twice must have the effect of applying it once.
@@ -58,6 +68,7 @@ class StreamJob:
         spark = stream.sparkSession
 
         def apply_batch(rows: DataFrame, _batch_id: int) -> None:
+            prepare()
             with scratch_scope(spark):
                 apply(rows, Dataset(spark, self.target))
 
@@ -71,10 +82,15 @@ class StreamJob:
         )
 
     def keep_table(self, totals: DataFrame, name: str, key: Sequence[str]) -> StreamingQuery:
-        """Keep a table equal to a streaming aggregation, writing only the groups that change."""
+        """Keep a table equal to a streaming aggregation, writing only the groups that change.
+
+        Its state has no bound, so it is kept on disk by RocksDB unless the session names a state store.
+        """
 
         def upsert(changed: DataFrame, target: Dataset) -> None:
             target.upsert(name, changed, key)
             target.commit()
 
-        return self.start(totals, upsert)
+        spark = totals.sparkSession
+        with changed_settings(spark, {name: spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}):
+            return self.start(totals, upsert)

@@ -49,7 +49,10 @@ def land(folder: Path | str, table: str, rows: Sequence[dict]) -> None:
     location = Path(table_path(str(folder), table))
     location.mkdir(parents=True, exist_ok=True)
     content = pa.Table.from_pylist(list(rows), to_arrow_schema(TABLES[table].schema))
-    pq.write_table(content, location / f"part-{len(list(location.iterdir()))}.parquet")
+    name = f"part-{len(list(location.iterdir()))}.parquet"
+    # A running stream must not see the file before it is complete.
+    pq.write_table(content, location / f".{name}")
+    (location / f".{name}").rename(location / name)
 
 
 def landed_rows(folder: str, table: str) -> list[dict]:

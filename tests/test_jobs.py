@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections import Counter
+from operator import itemgetter
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from laborlake import cli, schemas
+from laborlake.functions.postings import OPENING
 from laborlake.plans import daily, enrich, handoff, ingest, raw_table, scrape, star_schema, validation
 from laborlake.plans.lookups import Lookups
 from laborlake.queries import jobs
@@ -69,6 +72,35 @@ def test_daily_run_agrees_with_brute_force(spark, folder):
     assert_same_rows(jobs.daily_refresh(spark, folder), expected)
 
 
+def test_every_listed_link_is_followed_to_its_fate(spark, folder):
+    fetched = {posting["fetch_id"]: posting for posting in brute_force.listed_postings(folder)}
+    english = {row["row_id"] for row in expected_jobs.enriched(folder, list(fetched.values()), "fetch_id")}
+    table = expected_jobs.with_pages_loaded(folder, list(fetched.values()))
+    winners = {row["job_link"]: row["row_id"] for row in table if row["streamed"]}
+    stored = Counter(row["job_link"] for row in landed_rows(folder, "raw_job_postings"))
+    opening, identity = itemgetter(*OPENING), itemgetter("row_id", "fetched_at")
+    openings = {identity(row): opening(row) for row in evaluate(folder, "placed_rows", raw_job_postings=table)}
+    facts = {opening(row): row for row in evaluate(folder, "surviving_rows", raw_job_postings=table)}
+
+    def followed(link: dict) -> dict:
+        posting, winner = fetched.get(link["fetch_id"]), winners.get(link["job_link"])
+        row = link | {"loaded_fetch_id": winner, "replaced_rows": None, "posting_id": None, "published_url": None}
+        if not posting or not posting["job_description"]:
+            return row | {"fate": "no_description" if posting else "not_fetched"}
+        if link["fetch_id"] != winner:
+            return row | {"fate": "superseded" if link["fetch_id"] in english else "not_english"}
+        key = openings[winner, posting["fetched_at"]]
+        return row | {
+            "fate": "published" if identity(facts[key]) == (winner, posting["fetched_at"]) else "duplicate",
+            "replaced_rows": stored[link["job_link"]],
+            "posting_id": None if None in key else hashlib.md5("".join(key).encode()).hexdigest(),
+            "published_url": facts[key]["job_url"],
+        }
+
+    expected = list(map(followed, brute_force.first_seen_links(folder)))
+    assert_columns_agree(cli.QUERIES["reconcile_daily_run"](spark, folder), expected)
+
+
 def test_daily_run_stops_at_a_failed_job_and_resumes_there(spark, tmp_path, monkeypatch):
     folder, warehouse = data_folder("sf0.001"), daily.Warehouse(str(tmp_path))
 

@@ -11,7 +11,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from laborlake.learning import features, language, occupations, pay, segments, word_vectors
+from laborlake.learning import features, language, next_skills, occupations, pay, segments, word_vectors
 from laborlake.operators.sentences import trigger_vocabulary
 from laborlake.queries import models
 from laborlake.queries.models import TRAINED_BEFORE
@@ -217,3 +217,24 @@ def test_held_out_tags_change_no_prediction(spark, folder, tmp_path):
     land(tmp_path, "tagged_sentences", list(map(untagged, landed_rows(folder, "tagged_sentences"))))
     results = (models.learn_task_sentences(spark, source) for source in (folder, str(tmp_path)))
     assert_only_the_label_differs(*results, "is_task")
+
+
+def test_hidden_skills_of_later_postings_are_often_recommended(spark, folder):
+    training, others = split_postings(folder, "row_id")
+    known = {name for row in training for name in row["hard_names"]}
+    cases = {row["row_id"]: row["hard_names"] for row in others if len(row["hard_names"]) >= 3}
+    rows, answers = tuples(models.recommend_next_skills(spark, folder)), {}
+    assert [row[0] for row in rows] == sorted(cases)
+    for row_id, hidden, recommended, hit in rows:
+        assert hidden == min(cases[row_id], key=lambda name: hashlib.md5(f"{row_id}:{name}".encode()).hexdigest())
+        names, given = set(recommended.split(", ")), frozenset(cases[row_id]) - {hidden}
+        assert len(names) == 5 and names <= known - given and hit == (hidden in names)
+        assert answers.setdefault(given, recommended) == recommended
+    assert np.mean([hit for *_, hit in rows]) >= 0.3
+
+
+def test_popular_skills_fill_up_recommendations(spark):
+    training = frame(spark, "hard_skills array<string>", [(list(names),) for names in ("ab", "ab", "c", "c", "c", "d")])
+    sets = frame(spark, "skills array<string>", [(["a"],), (list("abcd"),), (["unseen"],)])
+    recommended = next_skills.recommend_skills(sets, next_skills.fit_skill_model(training))
+    assert ["".join(names) for _, names in tuples(recommended)] == ["bcd", "", "cabd"]
