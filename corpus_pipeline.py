@@ -40,7 +40,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Tokenize the documents and pack them into one row per training sequence."""
     length = queries.SEQUENCE_TOKENS
     pieces = tokenization.token_pieces(docs, queries.default_tokenizer(), queries.END_OF_DOCUMENT, length)
-    return packing.assemble_sequences(packing.pack_pieces(pieces, length))
+    return packing.pack_sequences(pieces, length)
 
 
 STAGES = [

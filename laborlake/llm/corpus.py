@@ -52,13 +52,13 @@ def unique_documents(documents: DataFrame) -> DataFrame:
     return unwrapped(first_per_id(wrapped(documents, "doc_id"), "doc_id", order))
 
 
-def number_shuffled(rows: DataFrame, key: str, identity: Sequence[Column | str], number: str) -> DataFrame:
-    """Number the :func:`wrapped` rows of each key from 0, in the order of a hash of their ``identity``.
+def number_shuffled(rows: DataFrame, key: str, identity: str, number: str, ties: Sequence[Column] = ()) -> DataFrame:
+    """Number the rows of each key from 0, in the order of a hash of their ``identity``, and then by ``ties``.
 
     Ranges of the hash are numbered in parallel, so a key may hold any share of the rows. The numbers
     don't depend on how many ranges there are.
     """
     range_bits = shuffle_tasks(rows.sparkSession).bit_length()
-    drawn = rows.withColumn("_draw", F.xxhash64(*identity)).withColumn("_range", F.shiftright("_draw", 64 - range_bits))
-    numbered = number_within(drawn, [key], ["_range"], ["_draw", F.to_json("row")], number)
+    drawn = rows.withColumn("_draw", F.xxhash64(identity)).withColumn("_range", F.shiftright("_draw", 64 - range_bits))
+    numbered = number_within(drawn, [key], ["_range"], ["_draw", *ties], number)
     return numbered.withColumn(number, F.col(number) - 1).drop("_draw", "_range")

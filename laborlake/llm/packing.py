@@ -2,7 +2,8 @@
 
 Pieces of equal length are interchangeable. So the whole corpus is packed at once from the histogram of
 its lengths, which has at most one entry per token of a sequence. The resulting patterns say where the
-n-th piece of each length goes, and the pieces are numbered and placed in parallel.
+n-th piece of each length goes, and the pieces are numbered and placed in parallel. A piece of full length,
+where most tokens are, is a sequence by itself and is never shuffled.
 """
 
 from __future__ import annotations
@@ -38,43 +39,52 @@ def _slots(patterns: list[Pattern]) -> Iterator[dict[str, int]]:
         first_sequence += sequences
 
 
-def pack_pieces(pieces: DataFrame, max_tokens: int = 1024) -> DataFrame:
-    """Rows of ``doc_id``, ``piece`` and ``length``, each with its ``sequence_id`` and its ``offset`` there.
-
-    Sequences are numbered from 0 and filled from 0 without gaps. Repeated rows and null ids are placed
-    like any other, and other columns are carried along unless they bear one of the two new names. A row
-    whose length is null or not from 1 to ``max_tokens`` can't be placed, and gets null in both.
-    """
-    pieces = written(pieces)
-    fitting = F.when(F.col("length").between(1, max_tokens), F.col("length")).otherwise(0)
-    rows = wrapped(pieces, fitting.alias("length"))
-    counts = dict(rows.where("length > 0").groupBy("length").count().collect())
+def _placed(pieces: DataFrame, max_tokens: int) -> tuple[DataFrame, DataFrame]:
+    """The result of :func:`pack_pieces` in two parts: the pieces that can share a sequence, and the others."""
+    rows = written(wrapped(pieces, "length", F.monotonically_increasing_id().alias("serial")))
+    is_short = F.col("length").between(1, max_tokens - 1).eqNullSafe(True)
+    patterns = pack(dict(rows.where(is_short).groupBy("length").count().collect()), max_tokens)
     # Like the histogram, the slots are bounded by the sequence length: a few thousand rows for 1,024 tokens.
-    slots = pieces.sparkSession.createDataFrame(pa.Table.from_pylist(list(_slots(pack(counts, max_tokens))), _SLOTS))
+    slots = pieces.sparkSession.createDataFrame(pa.Table.from_pylist(list(_slots(patterns)), _SLOTS))
 
     position = F.col("number") - F.col("first_number")
     in_slot = (F.col("length") == F.col("slot_length")) & (position >= 0) & (position < F.col("pieces"))
-    numbered = number_shuffled(rows, "length", ["row.doc_id", "row.piece"], "number")
-    return unwrapped(
-        numbered.join(F.broadcast(slots), in_slot, "left"),
-        # Neighbours go to different sequences, which keeps the copies of a document apart.
-        sequence_id=F.col("first_sequence") + position % F.expr("pieces div each"),
-        offset=F.col("first_offset") + F.col("length") * F.expr("(number - first_number) div (pieces div each)"),
+    short = unwrapped(
+        number_shuffled(rows.where(is_short), "length", "serial", "number").join(F.broadcast(slots), in_slot),
+        sequence_id=F.col("first_sequence") + F.floor(position / F.col("each")),
+        offset=F.col("first_offset") + position % F.col("each") * F.col("length"),
     )
+    is_full, own_sequence = F.col("length") == max_tokens, sum(pattern.bins for pattern in patterns) + F.col("serial")
+    start = F.lit(0).cast("long")
+    return short, unwrapped(rows.where(~is_short), sequence_id=F.when(is_full, own_sequence), offset=F.when(is_full, start))
+
+
+def pack_pieces(pieces: DataFrame, max_tokens: int = 1024) -> DataFrame:
+    """Rows that have a ``length``, each with its ``sequence_id`` and its ``offset`` there.
+
+    Sequences are filled from 0 without gaps; their ids are not consecutive. Repeated rows are placed like
+    any other, and all columns are carried along unless they bear one of the two new names. A row whose
+    length is null or not from 1 to ``max_tokens`` can't be placed, and gets null in both.
+    """
+    short, others = _placed(pieces, max_tokens)
+    return short.union(others)
 
 
-def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id`` of packed token pieces: ``n_tokens`` and the joined ``token_ids``.
+def pack_sequences(pieces: DataFrame, max_tokens: int = 1024) -> DataFrame:
+    """Pack token pieces as :func:`pack_pieces` does, into one row per ``sequence_id``.
 
-    ``doc_ids``, ``pieces`` and ``offsets`` list its pieces in order, as a mask for attention needs them.
+    It has ``n_tokens`` and the joined ``token_ids``. ``doc_ids``, ``pieces`` and ``offsets`` list its pieces
+    in order, as a mask for attention needs them.
     """
-    parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "piece", "token_ids")))
-    sequences = packed.where("sequence_id IS NOT NULL").groupBy("sequence_id")
-    return sequences.agg(parts.alias("parts"), F.sum("length").alias("n_tokens")).select(
+    short, others = _placed(pieces.select("doc_id", "piece", "length", "token_ids"), max_tokens)
+    part = F.struct("offset", "doc_id", "piece", "token_ids")
+    shared = short.groupBy("sequence_id").agg(F.sort_array(F.collect_list(part)), F.sum("length"))
+    alone = others.where("sequence_id IS NOT NULL").select("sequence_id", F.array(part).alias("parts"), "length")
+    return alone.union(shared).select(
         "sequence_id",
         F.col("parts.doc_id").alias("doc_ids"),
         F.col("parts.piece").alias("pieces"),
         F.col("parts.offset").alias("offsets"),
-        "n_tokens",
+        F.col("length").alias("n_tokens"),
         F.aggregate("parts.token_ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("token_ids"),
     )

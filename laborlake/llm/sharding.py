@@ -38,7 +38,8 @@ def assign_shards(
     """
     shard = shard_of(record_id if key is None else key, weights)
     sharded = wrapped(records, F.col(record_id).alias("id"), shard.alias("shard"))
-    return unwrapped(number_shuffled(sharded, "shard", ["id"], "slot"), shard=F.col("shard"), slot=F.col("slot"))
+    numbered = number_shuffled(sharded, "shard", "id", "slot", ties=[F.xxhash64(F.to_json("row"))])
+    return unwrapped(numbered, shard=F.col("shard"), slot=F.col("slot"))
 
 
 def moved_records(

@@ -25,9 +25,9 @@ def bins(patterns: list[Pattern]) -> list[tuple[int, ...]]:
 
 
 def assert_gapless(placed: list[tuple], capacity: int) -> None:
-    for number, (sequence_id, pieces) in enumerate(itertools.groupby(sorted(placed), key=lambda piece: piece[0])):
+    for _, pieces in itertools.groupby(sorted(placed), key=lambda piece: piece[0]):
         _, offsets, lengths = zip(*pieces)
-        assert sequence_id == number and sum(lengths) <= capacity
+        assert sum(lengths) <= capacity
         assert offsets == tuple(itertools.accumulate(lengths[:-1], initial=0))
 
 
@@ -63,10 +63,10 @@ def test_sequences_give_back_every_document(spark, name):
     alphabet = [*"ab1 \n\t'.é字🚀\0\x1c\x85\xa0\u0301\u2028", "'s", "  ", "<|endoftext|>"]
     texts = [None, "", prose(1, 20_000), "a" * 300_000, " " * 30_000, " a" * 63, " a" * 64]
     texts += ["".join(generator.choices(alphabet, k=generator.randrange(90))) for _ in range(300)]
-    packed = packing.pack_pieces(token_pieces(with_clashing_columns(corpus(spark, texts)), path, 2, 64), 64)
+    packed = packing.pack_sequences(token_pieces(with_clashing_columns(corpus(spark, texts)), path, 2, 64), 64)
 
     pieces = {}
-    for row in dicts(packing.assemble_sequences(packed)):
+    for row in dicts(packed):
         token_ids = np.frombuffer(row["token_ids"], TOKEN_ID)
         assert len(token_ids) == row["n_tokens"] <= 64
         pieces |= zip(zip(row["doc_ids"], row["pieces"]), np.split(token_ids, row["offsets"][1:]))
@@ -81,7 +81,7 @@ def test_repeated_and_odd_pieces(spark):
     packed = packing.pack_pieces(with_clashing_columns(frame(spark, "doc_id long, piece int, length long", rows)), 10)
     placed = tuples(packed.where("sequence_id IS NOT NULL"), "sequence_id", "offset", "length")
     assert_gapless(placed, 10)
-    assert (len(placed), placed[-1][0] + 1) == (52, 19)
+    assert (len(placed), len({sequence_id for sequence_id, *_ in placed})) == (52, 19)
     assert tuples(packed.where("sequence_id IS NULL"), "doc_id") == [(3,), (4,), (5,)]
     assert has_clashing_columns_intact(packed)
 
