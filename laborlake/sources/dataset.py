@@ -190,7 +190,7 @@ class Dataset:
         if dict(rows.dtypes) != held:
             raise ValueError(f"rows with columns {rows.dtypes} don't fit a table with columns {held}")
         folder, options = f"{self.location}/{name}/{_WRITE}={uuid.uuid4().hex}", _FORMAT_OPTIONS[table.file_format]
-        rows.write.partitionBy(*table.partition_by).save(folder, table.file_format, **options)
+        rows.write.options(**options).partitionBy(*table.partition_by).save(folder, table.file_format)
         return sorted(map(_within_table, self.spark.read.load(folder, table.file_format, schema).inputFiles()))
 
     def _scan(self, name: str, table_files: Sequence[str]) -> DataFrame:
