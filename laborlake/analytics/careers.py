@@ -87,22 +87,24 @@ def learning_plans(postings: DataFrame, steps: int = 10) -> DataFrame:
     """
     listed = postings.where(F.col("occupation").isNotNull() & (F.size("hard_skills") > 0))
     lists = written(listed.groupBy("occupation", "hard_skills").agg(F.count("*").alias("postings")))
-    sizes = lists.groupBy("occupation").agg(F.sum("postings").alias("size")).where(F.col("size") >= MIN_OCCUPATION_POSTINGS)
-    plans = written(sizes.withColumn("plan", F.array().cast("array<struct<skill_name: string, gained_postings: long>>")))
-
+    sizes = lists.groupBy("occupation").agg(F.sum("postings").alias("size"))
+    no_steps = F.array().cast("array<struct<skill_name: string, gained_postings: long>>")
+    plans = written(sizes.where(F.col("size") >= MIN_OCCUPATION_POSTINGS).withColumn("plan", no_steps))
+
+    lacks_one = F.size("missing") == F.floor(F.size("hard_skills") / 2) + 1
+    gain = F.when(lacks_one, F.col("postings")).otherwise(0).alias("gain")
+    preference = F.struct(-F.col("gained_postings"), -F.col("listed"), "skill_name")
+    best = F.min_by(F.array(F.struct("skill_name", "gained_postings")), preference).alias("step")
     for _ in range(steps):
-        missing = F.array_except("hard_skills", "plan.skill_name")
-        planned = look_up(lists, broadcast_if_small(plans), ["occupation"], "inner").withColumn("missing", missing)
-        lacks_one = F.size("missing") == F.floor(F.size("hard_skills") / 2) + 1
         candidates = (
-            planned.select("occupation", "postings", lacks_one.alias("lacks_one"), F.explode("missing").alias("skill_name"))
+            look_up(lists, broadcast_if_small(plans), ["occupation"], "inner")
+            .withColumn("missing", F.array_except("hard_skills", "plan.skill_name"))
+            .select("occupation", "postings", gain, F.explode("missing").alias("skill_name"))
             .groupBy("occupation", "skill_name")
-            .agg(F.expr("sum(IF(lacks_one, postings, 0)) AS gained_postings"), F.sum("postings").alias("listed"))
+            .agg(F.sum("gain").alias("gained_postings"), F.sum("postings").alias("listed"))
         )
-        preference = F.struct(-F.col("gained_postings"), -F.col("listed"), "skill_name")
-        best = F.min_by(F.struct("skill_name", "gained_postings"), preference).alias("step")
         extended = plans.join(candidates.groupBy("occupation").agg(best), "occupation", "left")
-        plans = written(extended.withColumn("plan", F.array_compact(F.array_append("plan", F.col("step")))).drop("step"))
+        plans = written(extended.withColumn("plan", F.concat("plan", F.coalesce("step", no_steps))).drop("step"))
 
     rows = plans.select("occupation", "size", F.posexplode("plan").alias("position", "step"))
     reached = F.sum("step.gained_postings").over(Window.partitionBy("occupation").orderBy("position"))

@@ -80,7 +80,8 @@ def neighbouring_profiles(profiles: DataFrame, longest: int) -> DataFrame:
     in_order = signed.repartitionByRange(*key).sortWithinPartitions(*key).drop("signature")
     placed = written(in_order.withColumn("place", F.monotonically_increasing_id()))
     stretch = Window.partitionBy(F.expr(f"place div {_STRETCH}")).orderBy("place")
-    following = F.collect_list(F.struct("profile", "country", "size", "hashes")).over(stretch.rowsBetween(1, _NEIGHBOURS))
+    entry = F.struct("profile", "country", "size", "hashes")
+    following = F.collect_list(entry).over(stretch.rowsBetween(1, _NEIGHBOURS))
     pairs = placed.withColumn("following", following).withColumn("next", F.explode("following"))
     pairs = pairs.withColumns({"other": F.col("next.profile"), "partner_size": F.col("next.size")})
     return (

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from laborlake.functions import json_values
 from laborlake.functions.arrays import with_value
 
+_MARKED_ANSWER = "struct<`$histogram`: map<string, string>>"
+
 
 def salary_buckets(body: Column | str) -> Column:
     """The ``(salary, jobs)`` buckets of a salary service's answer, in ascending order of salary.
@@ -16,7 +18,7 @@ def salary_buckets(body: Column | str) -> Column:
     unusable answer gives null.
     """
     marked = json_values.with_marked_strings(body)
-    answer = with_value(marked, lambda text: json_values.parse_document(text, "struct<`$histogram`: map<string, string>>"))
+    answer = with_value(marked, lambda text: json_values.parse_document(text, _MARKED_ANSWER))
 
     def bucket(entry: Column) -> Column:
         salary = F.regexp_extract(entry["key"], r"\A\$([0-9]{1,15})\z", 1).try_cast("bigint")

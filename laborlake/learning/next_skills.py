@@ -33,9 +33,8 @@ def fit_skill_model(postings: DataFrame, min_together: int = 2) -> SkillModel:
     Votes are integers, so that their sums don't depend on the order of adding.
     """
     pairs = skill_pairs(postings.withColumn("soft_skills", F.col("hard_skills")), min_together)
-    directed = pairs.selectExpr(
-        "stack(2, skill_a, skill_b, postings_a, skill_b, skill_a, postings_b) AS (skill, candidate, postings)", "together"
-    )
+    both_ways = "stack(2, skill_a, skill_b, postings_a, skill_b, skill_a, postings_b) AS (skill, candidate, postings)"
+    directed = pairs.selectExpr(both_ways, "together")
     vote = F.floor(1e6 * F.col("together") / (F.col("postings") + _PRIOR_POSTINGS))
     # One row per skill name is left for the ranking.
     counts = postings.select(F.explode("hard_skills").alias("candidate")).groupBy("candidate").count()

@@ -65,7 +65,8 @@ def link_fates(
     duplicate of a row that wins in the fact table; published. ``loaded_fetch_id`` is the fetch that is loaded
     for the link, of whichever run. The last two fates come with ``replaced_rows`` and the fact row's id and link.
     """
-    records = written(crawl.listed_postings(listing_pages, detail_pages, site).withColumnRenamed("fetch_id", "record_id"))
+    records = written(crawl.listed_postings(listing_pages, detail_pages, site))
+    records = records.withColumnRenamed("fetch_id", "record_id")
     votes = written(language_votes(records, word_lists).select("record_id", "is_english"))
     english = records.join(votes.where("is_english"), "record_id", "left_semi").withColumnRenamed("record_id", "row_id")
     outcomes = _outcomes(written(newest_per_link(english, ["fetched_at", "row_id"])), stored)
@@ -82,6 +83,7 @@ def link_fates(
         .when(~F.col("survives"), "duplicate")
         .otherwise("published")
     )
-    if_loaded = (F.when(is_loaded, F.col(name)).alias(name) for name in ("replaced_rows", "posting_id", "published_url"))
+    of_loaded = ("replaced_rows", "posting_id", "published_url")
+    if_loaded = (F.when(is_loaded, F.col(name)).alias(name) for name in of_loaded)
     followed = look_up(links, outcomes, ["job_link"])
     return followed.select("run_id", "job_link", "fetch_id", fate.alias("fate"), "loaded_fetch_id", *if_loaded)

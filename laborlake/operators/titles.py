@@ -121,7 +121,8 @@ def _search_by_trigrams(titles: DataFrame, occupations: DataFrame) -> DataFrame:
     index = written(index.select("trigram", "title_pos", F.col("title").alias("mapped_onet_title"), "size"))
 
     probes = partitioned_by(titles, "job_title").withColumn("trigrams", trigrams("words"))
-    probes = probes.withColumn("own_size", F.size("trigrams")).withColumn("trigram", F.explode(F.array_append("trigrams", "")))
+    own_size = F.size("trigrams").alias("own_size")
+    probes = probes.select("job_title", own_size, F.explode(F.array_append("trigrams", "")).alias("trigram"))
     pairs = look_up(probes, broadcast_if_small(index), ["trigram"], "inner").groupBy("job_title", *_MATCH.names[:2])
     score = F.try_divide(200 * F.count_if(F.col("trigram") != ""), F.max(F.col("size") + F.col("own_size")))
     best = _best_per_title(pairs.agg(F.zeroifnull(score).alias("score")))

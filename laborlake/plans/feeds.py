@@ -71,7 +71,8 @@ def run_feeds(
 
     published = Dataset(spark, target)
     with scratch_scope(spark):
-        found = search.with_matched_terms(records.where(is_due & (F.size("entered") > 0)), terms, *_POSTING[1:], "entered")
+        wanted = records.where(is_due & (F.size("entered") > 0))
+        found = search.with_matched_terms(wanted, terms, *_POSTING[1:], "entered")
         entries = written(found.select(F.explode("entered").alias("country_code"), *_POSTING))
         prices = _priced_titles(spark, landed, entries, [market.pricing for market in markets])
         rows = salted_look_up(entries, prices, ["country_code", "job_title"])

@@ -43,7 +43,9 @@ class SkillRules:
 class Lookups:
     """Taxonomy, price list and skill tables. Each is prepared when first used and then kept."""
 
-    def __init__(self, spark: SparkSession, folder: str, pricing: Pricing = Pricing(), rules: SkillRules = SkillRules()):
+    def __init__(
+        self, spark: SparkSession, folder: str, pricing: Pricing = Pricing(), rules: SkillRules = SkillRules()
+    ):
         self._spark = spark
         self._folder = folder
         self._pricing = pricing
@@ -57,7 +59,8 @@ class Lookups:
     def prices(self) -> DataFrame:
         """The current price list."""
         answers = map(self._read, _INPUTS["prices"])
-        return broadcast_if_small(written(salaries.price_list(*answers, self._pricing.country, self._pricing.pay_share)))
+        prices = salaries.price_list(*answers, self._pricing.country, self._pricing.pay_share)
+        return broadcast_if_small(written(prices))
 
     @cached_property
     def skills(self) -> skills.SkillLookups:

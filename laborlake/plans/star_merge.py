@@ -116,7 +116,8 @@ def run_merge(spark: SparkSession, target: str) -> bool:
     built_from = published.notes.get("built_from", {})
     if not built_from.get("source_version"):
         raise ValueError(f"{target} holds no star schema that was built from a versioned raw table")
-    raw, former = Dataset(spark, built_from["source"]), Dataset(spark, built_from["source"], built_from["source_version"])
+    raw = Dataset(spark, built_from["source"])
+    former = Dataset(spark, raw.location, built_from["source_version"])
     if raw.version == former.version:
         return False
 

@@ -70,7 +70,8 @@ def cluster_role_segments(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def recommend_next_skills(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every later posting with one skill hidden, five recommendations learned from the earlier postings."""
-    postings = checkpointed(market_postings(stg_job_postings(spark, sf_dir)).select("row_id", "first_seen", "hard_skills"))
+    used = ("row_id", "first_seen", "hard_skills")
+    postings = checkpointed(market_postings(stg_job_postings(spark, sf_dir)).select(*used))
     is_training = F.col("first_seen") < TRAINED_BEFORE.isoformat()
     model = next_skills.fit_skill_model(postings.where(is_training))
     return next_skills.validate_recommendations(postings.where(~is_training), model)

@@ -202,7 +202,8 @@ class Dataset:
         if not table.partition_by:
             return self.spark.read.load(paths, table.file_format, schema, **options)
         reader = self.spark.read.schema(StructType([*schema]).add(_WRITE, StringType()))
-        return reader.load(paths, table.file_format, basePath=f"{self.location}/{name}", **options).select(*schema.names)
+        rows = reader.load(paths, table.file_format, basePath=f"{self.location}/{name}", **options)
+        return rows.select(*schema.names)
 
 
 def publish_table(location: str, name: str, rows: DataFrame, file_format: str = "parquet") -> DataFrame:

@@ -165,7 +165,8 @@ def test_a_date_that_is_scraped_again_in_full_is_loaded_in_full(spark, tmp_path)
         scrape.run_scrape(spark, folder, warehouse.handoff, quota=quota)
         records = handoff.read_records(spark, warehouse.handoff)
         assert enrich.enrich_scraped(records, lookups, warehouse.raw, day(20)) == dates
-    expected = [row for row in expected_jobs.with_pages_loaded(folder, brute_force.listed_postings(folder)) if row["streamed"]]
+    table = expected_jobs.with_pages_loaded(folder, brute_force.listed_postings(folder))
+    expected = [row for row in table if row["streamed"]]
     assert_columns_agree(raw_table.read_postings(spark, warehouse.raw).drop("batch_date", "streamed"), expected)
 
 

@@ -179,7 +179,8 @@ def test_a_rare_word_counts_among_more_terms_than_there_are_features(spark):
 
 def test_clipping_of_pay_can_be_turned_off(spark):
     layout = "job_title string, country string, hard_skills array<string>, soft_skills array<string>, pay double"
-    postings = frame(spark, layout, [("Clerk", "", [], [], 90.0 + n % 20) for n in range(200)] + [("Star", "", [], [], 1e9)])
+    clerks = [("Clerk", "", [], [], 90.0 + number % 20) for number in range(200)]
+    postings = frame(spark, layout, [*clerks, ("Star", "", [], [], 1e9)])
     clipped, whole = (
         pay.predict_pay(postings.where("pay = 1e9"), pay.fit_pay_model(postings, share)).first().predicted_pay
         for share in (0.01, 0)

@@ -67,7 +67,9 @@ def test_pricing_and_skill_options_reach_the_enrich_job(spark, landed, target, o
     assert tuples(raw_table.read_postings(spark, target), "median_salary_egp", "hard_skills") == [(pay, skills)]
 
 
-@pytest.mark.parametrize(("place", "date", "found"), [("JORDAN", "2025-10-02", 1), ("egypt", "2025-10-02", 0), ("jordan", "2025-10-03", 0)])
+@pytest.mark.parametrize(
+    ("place", "date", "found"), [("JORDAN", "2025-10-02", 1), ("egypt", "2025-10-02", 0), ("jordan", "2025-10-03", 0)]
+)
 def test_any_place_and_day_can_be_searched(spark, landed, target, place, date, found):
     cli.main(["search", landed, "--place", place, "--date", date, "--publish", target])
     assert Dataset(spark, target).read("search").count() == found
@@ -132,7 +134,8 @@ def test_feeds_agree_with_brute_force(spark, folder):
         salary["salary_datapoints"] = figures.get("datapoints")
         feed_date = (record["fetched_at"] + datetime.timedelta(days=1, microseconds=-1)).date()
         posting = {name: record[name] for name in ("record_id", "job_link", "job_title")}
-        return posting | {"country_code": pricing.country, "feed_date": feed_date} | (salary if is_priced else dict.fromkeys(salary))
+        feed = {"country_code": pricing.country, "feed_date": feed_date}
+        return feed | posting | (salary if is_priced else dict.fromkeys(salary))
 
     expected = [
         entry(record, market.pricing)
@@ -165,7 +168,8 @@ def test_a_backfill_rewrites_only_skill_lists_and_changes_nothing_the_second_tim
     backfill.run_backfill(spark, folder, raw)
     expected = [row | extracted.get(row["row_id"], {}) for row in stored]
     assert_same_rows(raw_table.read_postings(spark, raw).drop("batch_date", "streamed"), expected)
-    assert tuples(backfill.read_report(spark, raw), "row_id", "reextracted", "gained", "lost") == sorted({*map(reported, stored)})
+    report = tuples(backfill.read_report(spark, raw), "row_id", "reextracted", "gained", "lost")
+    assert report == sorted(set(map(reported, stored)))
 
     assert star_merge.run_merge(spark, star)
     assert_same_rows(Dataset(spark, star).read("dim_skills"), evaluate(folder, "dim_skills", raw_job_postings=expected))

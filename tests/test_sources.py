@@ -68,7 +68,8 @@ def test_upserts_and_removals_survive_compaction(spark, tmp_path, null_keys_matc
 
 def test_an_upsert_rewrites_only_the_files_that_hold_its_keys(spark, tmp_path):
     tables = Dataset(spark, str(tmp_path / "a 100% odd name"))
-    tables.upsert("pairs", spark.range(0, 1000, numPartitions=10).selectExpr("string(id) AS key", "0 AS value"), ["key"])
+    in_ten_files = spark.range(0, 1000, numPartitions=10).selectExpr("string(id) AS key", "0 AS value")
+    tables.upsert("pairs", in_ten_files, ["key"])
     before = set(tables.data_files("pairs"))
     tables.upsert("pairs", frame(spark, PAIRS, [("5", 1), ("new", 1)]), ["key"], frame(spark, PAIRS, [("999", 0)]))
     assert len(before & set(tables.data_files("pairs"))) == 8

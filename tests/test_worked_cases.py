@@ -102,7 +102,8 @@ def test_the_cube_tells_a_true_null_from_a_rolled_up_one(check):
 
 
 def test_salary_ranges_interpolate(check):
-    rows = stored(*({"occupation": "a", "pay": pay} for pay in (10.0, 20.0, 60.0, -1.0)), {"occupation": "b"}, {"pay": 5.0})
+    paid = [{"occupation": "a", "pay": pay} for pay in (10.0, 20.0, 60.0, -1.0)]
+    rows = stored(*paid, {"occupation": "b"}, {"pay": 5.0})
     expected = [("a", "Egypt", 4, 3, 10.0, 12.0, 20.0, 52.0, 60.0, 30.0), ("b", "Egypt", 1, 0, *[None] * 6)]
     check("salary_ranges", expected, raw_job_postings=rows)
 
@@ -120,7 +121,10 @@ def test_company_hiring_profile(check):
         {"hard": "a", "pay": 30.0, "occupation": "x", "location": None, "job_flexibility": "remote"},
         {"company": "acme", "soft": "c"},
     )
-    expected = [("Acme", 2, 1, 1, 1, 0.5, 20.0, day(1), day(9), "a"), ("acme", 1, 0, 0, 1, 0.0, None, day(1), day(1), None)]
+    expected = [
+        ("Acme", 2, 1, 1, 1, 0.5, 20.0, day(1), day(9), "a"),
+        ("acme", 1, 0, 0, 1, 0.0, None, day(1), day(1), None),
+    ]
     check("company_hiring_profile", expected, raw_job_postings=rows)
 
 
@@ -212,8 +216,8 @@ def test_repricing_uses_the_answer_known_at_the_fetch(check):
 def test_unknown_words_need_two_english_records(check):
     texts = ["Build the zig zig sql k8 3ds calm. The nim.", "Build the zig sql k8 3ds calm nim", "Build le la zig"]
     records = [
-        {"record_id": number, "batch_date": day(3 - number), "company": "Acme" if number else None, "job_description": text}
-        for number, text in enumerate(texts)
+        {"record_id": number, "batch_date": day(3 - number), "company": company, "job_description": text}
+        for number, (company, text) in enumerate(zip([None, "Acme", "Other"], texts))
     ]
     check(
         "unknown_skill_candidates",
@@ -243,7 +247,11 @@ def test_the_batch_log_counts_repeats_and_earlier_batches(check):
 
 def test_a_return_to_earlier_content_is_a_new_version(check):
     rows = batch_rows((1, "a", None), (2, "a", "lost"), (2, "a", None), (4, "a", "x"), (5, "a", None), (5, None, "x"))
-    expected = [("a", 1, 0, day(1), day(4), 2, False), ("a", 2, 3, day(4), day(5), 1, False), ("a", 3, 4, day(5), None, 1, True)]
+    expected = [
+        ("a", 1, 0, day(1), day(4), 2, False),
+        ("a", 2, 3, day(4), day(5), 1, False),
+        ("a", 3, 4, day(5), None, 1, True),
+    ]
     check("posting_version_history", expected, posting_batches=rows * 2)
 
 
