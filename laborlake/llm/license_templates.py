@@ -67,10 +67,10 @@ def _gnu(name: str, version: str) -> str:
     """
 
 
-def _creative_commons(letters: str, terms: str) -> str:
+def _creative_commons(letters: str, terms: str) -> Template:
     # The word after the terms is mandatory, so that "CC BY" isn't found in "CC BY-NC".
-    name = _replaceable("name", f"CC {letters}|Creative Commons {terms}")
-    return f"{name} {_replaceable('version', '4.0|3.0|2.5|2.0|license|licence')}"
+    name, label = _replaceable("name", f"CC {letters}|Creative Commons {terms}"), f"cc-{letters.lower()}"
+    return Template(f"{label}-notice", label, f"{name} {_replaceable('version', '4.0|3.0|2.5|2.0|license|licence')}")
 
 
 # Phrases that name a licence wherever they stand.
@@ -93,11 +93,12 @@ TEMPLATES = (
     Template("lgpl-3-notice", "lgpl-3", _gnu("Lesser General", "3")),
     Template("agpl-3-notice", "agpl-3", _gnu("Affero General", "3")),
     Template("mpl-2-notice", "mpl-2", f"Mozilla Public {_LICENSE}, {_optional(_replaceable('v', 'v.|version'))} 2.0"),
-    Template("cc-by-notice", "cc-by", _creative_commons("BY", "Attribution")),
-    Template("cc-by-sa-notice", "cc-by-sa", _creative_commons("BY-SA", "Attribution-ShareAlike")),
-    Template("cc-by-nd-notice", "cc-by-nd", _creative_commons("BY-ND", "Attribution-NoDerivatives")),
-    Template("cc-by-nc-notice", "cc-by-nc", _creative_commons("BY-NC", "Attribution-NonCommercial")),
-    Template("cc-by-nc-sa-notice", "cc-by-nc-sa", _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike")),
+    _creative_commons("BY", "Attribution"),
+    _creative_commons("BY-SA", "Attribution-ShareAlike"),
+    _creative_commons("BY-ND", "Attribution-NoDerivatives"),
+    _creative_commons("BY-NC", "Attribution-NonCommercial"),
+    _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
     Template("unlicense-text", "unlicense", "This is free and unencumbered software released into the public domain."),
     Template("rights-reserved-notice", "all-rights-reserved", "All rights reserved."),
 )

@@ -74,7 +74,8 @@ def _tournament(entrants: Column, seed: int) -> Column:
         return with_value(F.when(holder.isNotNull(), pair).otherwise(F.array(challenger)), outcome)
 
     nobody = F.lit(None).cast("struct<full: long, doc_id: long, mass: long>")
-    return F.aggregate(entrants, F.struct(F.array().cast("array<long>").alias("winners"), nobody.alias("residual")), duel)
+    start = F.struct(F.array().cast("array<long>").alias("winners"), nobody.alias("residual"))
+    return F.aggregate(entrants, start, duel)
 
 
 def _rounded_up(fractions: DataFrame, nodes: int, seed: int) -> DataFrame:

@@ -54,9 +54,13 @@ def _placed(pieces: DataFrame, max_tokens: int) -> tuple[DataFrame, DataFrame]:
         sequence_id=F.col("first_sequence") + F.floor(position / F.col("each")),
         offset=F.col("first_offset") + position % F.col("each") * F.col("length"),
     )
-    is_full, own_sequence = F.col("length") == max_tokens, sum(pattern.bins for pattern in patterns) + F.col("serial")
-    start = F.lit(0).cast("long")
-    return short, unwrapped(rows.where(~is_short), sequence_id=F.when(is_full, own_sequence), offset=F.when(is_full, start))
+    is_full = F.col("length") == max_tokens
+    others = unwrapped(
+        rows.where(~is_short),
+        sequence_id=F.when(is_full, sum(pattern.bins for pattern in patterns) + F.col("serial")),
+        offset=F.when(is_full, F.lit(0).cast("long")),
+    )
+    return short, others
 
 
 def pack_pieces(pieces: DataFrame, max_tokens: int = 1024) -> DataFrame:

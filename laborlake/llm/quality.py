@@ -106,7 +106,8 @@ def _repeated_words(text_words: Column, hashes: Column) -> Column:
 
     def spelled(number: Column) -> Column:
         start = F.pmod(number, 1 << _POSITION_BITS).cast("int")
-        return F.struct(F.concat_ws(" ", *(text_words[start + step] for step in range(3))).alias("text"), start.alias("start"))
+        window = F.concat_ws(" ", *(text_words[start + step] for step in range(3)))
+        return F.struct(window.alias("text"), start.alias("start"))
 
     numbers = F.transform(F.slice(hashes, 1, F.greatest(F.size(hashes) - 2, F.lit(0))), numbered)
     suspects = _recurring(numbers, lambda number: F.shiftright(number, _POSITION_BITS))

@@ -12,7 +12,9 @@ phrases (phrase, label) AS (
 places AS (
     SELECT
         doc_id, start,
-        string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING) AS onward
+        string_agg(word, ' ') OVER (
+            PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING
+        ) AS onward
     FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) - 1 AS start FROM worded)
 ),
 mentions AS (SELECT doc_id, start, label FROM places JOIN phrases ON starts_with(onward || ' ', phrase || ' '))

@@ -1,5 +1,8 @@
 WITH components AS (
-    SELECT vec_id, generate_subscripts(embedding, 1) AS place, floor(1024 * unnest(embedding)::DOUBLE)::BIGINT AS component
+    SELECT
+        vec_id,
+        generate_subscripts(embedding, 1) AS place,
+        floor(1024 * unnest(embedding)::DOUBLE)::BIGINT AS component
     FROM embeddings
     WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
 ),

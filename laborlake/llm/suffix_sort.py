@@ -62,8 +62,8 @@ class _HashedSuffixes:
         """Whether the pairs are in order and agree in just ``common`` bytes, judged without hashes."""
         left_byte, right_byte = self._byte(left, common), self._byte(right, common)
         depths = np.arange(common.sum()) - np.repeat(np.cumsum(common) - common, common)
-        left_bytes, right_bytes = (self.content[np.repeat(self.starts[side], common) + depths] for side in (left, right))
-        return bool(((left_byte < right_byte) | (left_byte < 0)).all() and (left_bytes == right_bytes).all())
+        on_left, on_right = (self.content[np.repeat(self.starts[side], common) + depths] for side in (left, right))
+        return bool(((left_byte < right_byte) | (left_byte < 0)).all() and (on_left == on_right).all())
 
 
 def _mergesort(suffixes: _HashedSuffixes, groups: np.ndarray) -> np.ndarray:

@@ -96,7 +96,8 @@ def _gain_profile(text: Column, toxic_dictionary: bytes, ordinary_dictionary: by
 def _training_sample(documents: DataFrame, labels: DataFrame, max_documents: int) -> DataFrame:
     """``toxic``, ``text`` and ``words`` of some labelled documents; of near copies, mostly just one."""
     known = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)")
-    labelled = written(known.groupBy("doc_id").agg(F.max("toxic").alias("toxic")).join(documents, "doc_id", "left_semi"))
+    per_document = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    labelled = written(per_document.join(documents.select("doc_id").distinct(), "doc_id"))
     # Thinned out first, so that the tasks don't each send a whole sample's worth to the final choice.
     shortlist = labelled.where(uniform_draw("doc_id") * labelled.count() < 2 * max_documents)
     drawn = shortlist.orderBy(uniform_draw("doc_id")).limit(max_documents)

@@ -30,7 +30,8 @@ def test_search_agrees_with_brute_force_over_several_shards_and_blocks(spark, sh
 
 def test_a_clear_case_is_proved_without_reading_the_small_impacts():
     vectors = np.random.default_rng(3).integers(-500, 500, (4000, 32))
-    [row] = impact_search._index_shard([pa.scalar(0)], pa.table({"vec_id": range(4000), "vector": list(vectors)})).to_pylist()
+    table = pa.table({"vec_id": range(4000), "vector": list(vectors)})
+    [row] = impact_search._index_shard([pa.scalar(0)], table).to_pylist()
     shard = impact_search._Shard(*(np.array(row[name]) for name in impact_search._Shard._fields))
     # Reading one of these postings would be an error.
     shard.postings[np.repeat((shard.dimension > 0) & (np.abs(shard.value) < 250), shard.size)] = -1
@@ -42,7 +43,8 @@ def test_a_clear_case_is_proved_without_reading_the_small_impacts():
 def test_odd_vectors(spark):
     unusable = [None, [1.0, None], [float("nan")], [float("-inf")], [1e30]]
     rows = [*enumerate(unusable, 10), (None, [1.0]), (1, [1.0, -0.0001]), (2, []), (3, [0.5]), (3, [0.25]), (3, [0.5])]
-    vectors = impact_search.integer_vectors(with_clashing_columns(frame(spark, "vec_id int, embedding array<float>", rows)))
+    embeddings = frame(spark, "vec_id int, embedding array<float>", rows)
+    vectors = impact_search.integer_vectors(with_clashing_columns(embeddings))
     assert tuples(vectors) == [(1, [1024, -1]), (2, []), (3, [512])]
     index = impact_search.build_index(vectors, shard_rows=1)
     found = impact_search.search(index, vectors.where("vec_id = 1"), skip_own_id=False)

@@ -26,8 +26,10 @@ BSD = """
     {third}
     THIS SOFTWARE IS PROVIDED BY ACME WIDGETS LTD. ``AS IS''
 """
-THIRD_CLAUSE = """3. Neither the name of Acme Widgets nor the names of its contributors may be used to endorse or promote
-    products derived from this software without specific prior written permission."""
+THIRD_CLAUSE = """
+    3. Neither the name of Acme Widgets nor the names of its contributors may be used to endorse or promote
+       products derived from this software without specific prior written permission.
+"""
 
 
 @given(st.text("abcd", max_size=30))

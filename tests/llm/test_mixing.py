@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -50,9 +50,10 @@ def test_short_and_long_documents_have_the_same_chance(spark):
 
 
 def test_the_mix_repeats_and_drops_whole_rows(spark):
-    rows = [(1, "a b", "x"), (1, "a b", "x"), (2, "w " * 200_000, "y"), (3, "c", None), (4, None, "x"), (None, "d", "x")]
+    rows = [*[(1, "a b", "x")] * 2, (2, "w " * 200_000, "y"), (3, "c", None), (4, None, "x"), (None, "d", "x")]
     documents = with_clashing_columns(corpus(spark, [], rows))
-    mixed = mixing.apply_mix(documents, mixing.plan_mix(documents, mixing.named_weights({"x": 1, None: 1}), max_copies=2))
+    plan = mixing.plan_mix(documents, mixing.named_weights({"x": 1, None: 1}), max_copies=2)
+    mixed = mixing.apply_mix(documents, plan)
     assert tuples(mixed, "doc_id", "text") == [(1, "a b"), (1, "a b"), (3, "c"), (3, "c")]
     assert mixed.columns == documents.columns and has_clashing_columns_intact(mixed)
 

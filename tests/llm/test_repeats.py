@@ -26,7 +26,9 @@ def spans_of(rows, min_bytes: int) -> dict[int, list[tuple]]:
 def test_suffixes_are_sorted_exactly_even_if_hashes_collide(text, group_size):
     content, starts = text.encode(), np.arange(len(text))
     # Under base 0 all stretches collide, and under base 1 all anagrams.
-    order, common = sort_suffixes(np.frombuffer(content, np.uint8), starts, len(text) - starts, starts // group_size, [0, 1])
+    order, common = sort_suffixes(
+        np.frombuffer(content, np.uint8), starts, len(text) - starts, starts // group_size, first_bases=[0, 1]
+    )
     assert list(order) == sorted(starts, key=lambda start: (start // group_size, content[start:]))
     for place in starts[starts % group_size > 0]:
         assert common[place] == len(os.path.commonprefix([content[order[place - 1] :], content[order[place] :]]))

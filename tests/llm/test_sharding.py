@@ -40,7 +40,8 @@ def test_a_change_moves_only_the_records_it_must(records, weights, side, shard,
 
 def test_odd_rows_are_all_placed_and_equal_keys_stay_together(spark):
     rows = corpus(spark, [None, "", "x" * 10**6, *["same"] * 50], [(None, None, None), (1, "", "web")] * 2)
-    sharded = sharding.assign_shards(with_clashing_columns(rows.withColumnRenamed("source", "slot")), [1] * 8, key="text")
+    clashing = with_clashing_columns(rows.withColumnRenamed("source", "slot"))
+    sharded = sharding.assign_shards(clashing, [1] * 8, key="text")
     assert_gapless(tuples(sharded, "shard", "slot"))
     assert (sharded.count(), sharded.select("text", "shard").distinct().count()) == (57, 4)
     assert has_clashing_columns_intact(sharded)
@@ -62,6 +63,7 @@ def test_shard_files_hold_their_slots_in_order(records, tmp_path):
 def test_every_document_has_one_place(spark, folder):
     contents = {row["doc_id"]: (row["text"] or "").encode() for row in landed_rows(folder, "documents")}
     rows = tuples(queries.document_shards(spark, folder))
-    assert [row[:4] for row in rows] == sorted((key, len(text) + 1, zlib.crc32(text), "key") for key, text in contents.items())
+    expected = sorted((doc_id, len(text) + 1, zlib.crc32(text), "key") for doc_id, text in contents.items())
+    assert [row[:4] for row in rows] == expected
     assert_gapless([row[4:6] for row in rows])
     assert {grown for *_, shard, _, grown in rows if grown != shard} == {8}

@@ -49,7 +49,8 @@ def test_the_last_word_of_a_long_text_counts(spark, model):
 
 
 def test_dropping_keeps_other_rows_as_they_are(spark, model):
-    rows = corpus(spark, [insulting(2000), None, "ba"], [(2, "ba", None), (None, "de", None), (None, insulting(1), None)])
+    more = [(2, "ba", None), (None, "de", None), (None, insulting(1), None)]
+    rows = corpus(spark, [insulting(2000), None, "ba"], more)
     kept = toxicity.drop_toxic(with_clashing_columns(rows), model)
     assert tuples(kept, "doc_id", "text") == [(None, "de"), (1, None), (2, "ba"), (2, "ba")]
     assert has_clashing_columns_intact(kept)

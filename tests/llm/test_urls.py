@@ -13,7 +13,7 @@ PAGES, RULES = "page_id long, url string", "verdict string, host string, path st
 
 def test_worked_urls(spark):
     cases = {
-        "https://WWW.Example.ORG/en/12?to=http://a.com/de/#x": ("www.example.org", "/en/12", "example.org/en/1", "block"),
+        "https://M.Example.ORG/en/12?to=http://a.com/de/#x": ("m.example.org", "/en/12", "example.org/en/1", "block"),
         "http://notexample.org/es/": ("notexample.org", "/es/", "org/", "allow"),
         "http://example.org/ES/": ("example.org", "/ES/", "org/", "allow"),
         "http://example.org?/es/": ("example.org", "", None, "block"),
