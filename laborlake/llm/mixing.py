@@ -47,10 +47,10 @@ def _targets(sizes: DataFrame, weight: Column, budget: float, max_copies: float)
     # those before it are capped, and the true level is the highest of these.
     by_headroom = Window.orderBy(F.try_divide(cap, "weight").asc_nulls_last(), "source")
     before = by_headroom.rowsBetween(Window.unboundedPreceding, -1)
-    onward = by_headroom.rowsBetween(0, Window.unboundedFollowing)
     every = by_headroom.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    left = F.sum("source_size").over(every) * float(budget) - F.zeroifnull(F.sum(cap).over(before))
-    levels = sources.withColumn("level", F.try_divide(left, F.sum("weight").over(onward)))
+    words_left = F.sum("source_size").over(every) * float(budget) - F.zeroifnull(F.sum(cap).over(before))
+    weight_left = F.sum("weight").over(every) - F.zeroifnull(F.sum("weight").over(before))
+    levels = sources.withColumn("level", F.when(F.col("weight") > 0, F.try_divide(words_left, weight_left)))
     target = F.least(cap, F.zeroifnull(F.max("level").over(every)) * F.col("weight"))
     return levels.select("source", "source_size", "documents", target.alias("target"))
 
