@@ -24,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="laborlake-")
+        folder = files.make_session_folder(spark, tempfile.gettempdir(), "laborlake")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
