@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input tables.
-All but the last return documents with the columns they were given.
+All but the last return documents with the columns they were given, whatever their names. Every stage reads
+texts whole, takes a null text for an empty one, and gives no rows for an empty table.
 """
 
 from __future__ import annotations
@@ -16,28 +17,43 @@ from laborlake.sources.scratch import written_result
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the labelled documents, and drop all that it is found in."""
+    """Learn toxicity from the labelled documents, and drop all that it is found in.
+
+    Repeated rows and rows without an id are judged like any other. Without toxic labels nothing is dropped.
+    """
     return toxicity.drop_toxic(docs, toxicity.fit_toxicity_model(docs, queries.training_labels(spark, sf_dir)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each class of near duplicates."""
+    """Keep the document with the least id of each class of near duplicates.
+
+    All blank texts are one class. One of several rows with the same id stays, and rows without an id go.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages that occur earlier, and bring ``n_chars`` up to date."""
+    """Cut out the passages that occur earlier, and bring ``n_chars`` up to date.
+
+    Documents of which nothing is left go, as do rows without an id and all but one of those that share one.
+    """
     cut = repeats.remove_repeats(docs)
     return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents until each source has its share of the words. Copies keep their id."""
+    """Drop and repeat documents until each source has its share of the words. Copies keep their id.
+
+    Null is a source of its own. Texts without words and rows without an id go; rows that share one count once.
+    """
     return mixing.apply_mix(docs, mixing.plan_mix(docs, mixing.cyclic_weights(queries.SOURCE_WEIGHTS)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and pack them into one row per training sequence."""
+    """Tokenize the documents and pack them into one row per training sequence.
+
+    Every row is packed, repeated or without an id. An empty text is one end token, and a long one several pieces.
+    """
     length = queries.SEQUENCE_TOKENS
     pieces = tokenization.token_pieces(docs, queries.default_tokenizer(), queries.END_OF_DOCUMENT, length)
     return packing.pack_sequences(pieces, length)

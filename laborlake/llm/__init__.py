@@ -1,7 +1,8 @@
 """Preparing a text corpus for language-model training: filtering, de-duplication, mixing and packing.
 
 The operators take a table of documents with an integer ``doc_id`` and a ``text``. A null text counts as
-an empty one, and any other columns are ignored or passed through, whatever their names.
+an empty one, and any other columns are ignored or passed through, whatever their names. Texts are always
+processed whole, however long, and an empty table gives an empty result with the usual columns.
 """
 
 import sys

@@ -130,7 +130,8 @@ def search(
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's ``k`` highest inner products.
 
     ``queries`` are :func:`integer_vectors` too. Ties go to the smaller id, and an index of fewer rows gives
-    all it has. Where two vectors differ in length, the missing components count as 0.
+    all it has. Where two vectors differ in length, the missing components count as 0. Other columns are
+    ignored, and without queries or without indexed vectors there are no rows.
     """
 
     def search_block(shards: pa.Table, block: pa.Table) -> pa.Table:

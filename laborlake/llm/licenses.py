@@ -52,6 +52,8 @@ def scan_licenses(documents: DataFrame, templates: Sequence[Template] = TEMPLATE
     and label of its ``template``. It needs every mandatory word in its place. ``coverage`` is the share of
     the words that lie in a match: near 1 for a licence file and near 0 for a text with a notice. Null and
     empty texts have no words, no matches and a coverage of 0. Repeated rows and null ids are kept.
+    Long texts are scanned to their end, templates that match at the same place are all listed, other columns
+    are ignored, and an empty table gives no rows.
     """
     scans = documents.select("doc_id", _scan(or_empty("text"), templates).alias("scan")).select("doc_id", "scan.*")
     covered = F.flatten(F.transform("matches", lambda match: F.sequence(match["start"], match["end"] - 1)))

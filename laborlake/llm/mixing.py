@@ -123,7 +123,8 @@ def plan_mix(
     to the others by weight. Each source's copies meet its target to within half of one of its documents.
 
     Null is a source like any other. A null or negative weight counts as 0, and a text without words gets
-    no copy. Rows are reduced to :func:`~laborlake.llm.corpus.unique_documents`.
+    no copy. Rows are reduced to :func:`~laborlake.llm.corpus.unique_documents`, other columns are ignored,
+    and an empty table gives no rows. However long a document is, it is taken whole or not at all.
     """
     unique = unique_documents(documents.select("doc_id", "text", "source"))
     return written_result(documents.sparkSession, lambda: _plan(unique, weight, budget, max_copies, seed))

@@ -198,7 +198,8 @@ def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Simila
     Shingles are taken from the lower-cased words between white space. Similarity is the sum of the smaller
     count of each shingle over the sum of the larger, and a pair just at the threshold is similar. Texts
     shorter than a shingle are similar only if their words are equal, so all null and blank texts form one
-    class. Rows are reduced to :func:`~laborlake.llm.corpus.unique_documents`.
+    class. Rows are reduced to :func:`~laborlake.llm.corpus.unique_documents`. Long texts are compared whole,
+    other columns are ignored, and an empty table gives no rows.
     """
     texts = unique_documents(documents.select(F.col("doc_id").cast("long"), "text"))
     return written_result(documents.sparkSession, lambda: _classes(texts, similarity))

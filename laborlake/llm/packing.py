@@ -68,7 +68,8 @@ def pack_pieces(pieces: DataFrame, max_tokens: int = 1024) -> DataFrame:
 
     Sequences are filled from 0 without gaps; their ids are not consecutive. Repeated rows are placed like
     any other, and all columns are carried along unless they bear one of the two new names. A row whose
-    length is null or not from 1 to ``max_tokens`` can't be placed, and gets null in both.
+    length is null or not from 1 to ``max_tokens`` can't be placed, and gets null in both. Which of several equally
+    long pieces takes a place depends on their order in the input. An empty table stays empty.
     """
     short, others = _placed(pieces, max_tokens)
     return short.union(others)

@@ -123,6 +123,7 @@ def judge_quality(documents: DataFrame, log_ratios: list[float], rules: QualityR
     windows of three that occur more than once. ``base_failed`` says that a text is too short or too
     repetitive. It is kept if it is neither and its score under :func:`fit_log_ratios` is at least the minimum.
     Null and empty texts have zeros throughout and fail. Repeated rows and null ids are judged like any other.
+    Long texts take about linear time, other columns are ignored, and an empty table gives no rows.
     """
     text, text_words, hashes = F.col("text"), F.col("words"), F.col("hashes")
     texts = documents.select("doc_id", or_empty("text").alias("text"), words("text").alias("words"))

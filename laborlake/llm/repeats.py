@@ -197,7 +197,8 @@ def mark_repeats(documents: DataFrame, min_bytes: int = 100) -> DataFrame:
     A byte is in a span if a window that covers it also starts earlier: in a document with a smaller id,
     or earlier in the same one. Overlapping occurrences count, and no window crosses documents. Spans are
     sorted and have a ``start`` from 0 and an ``end`` that is excluded. Null, empty and short texts have none.
-    Rows are reduced to :func:`~laborlake.llm.corpus.unique_documents`; a column of that name is replaced.
+    Rows are reduced to :func:`~laborlake.llm.corpus.unique_documents`. Other columns are passed through,
+    except one named ``repeated_spans``. Long texts are searched whole, and an empty table stays empty.
     """
     return unwrapped(_with_spans(documents, min_bytes), repeated_spans=F.col("spans"))
 

@@ -35,6 +35,7 @@ def assign_shards(
     ``key`` decides the shard and is the record's id unless given; pass the text to keep equal texts
     together. Slots are a repeatable shuffle of the shard's records. Null is a key like any other,
     repeated rows get neighbouring slots, and input columns named ``shard`` or ``slot`` are replaced.
+    All others are passed through, whatever their size, and an empty table stays empty.
     """
     shard = shard_of(record_id if key is None else key, weights)
     sharded = wrapped(records, F.col(record_id).alias("id"), shard.alias("shard"))

@@ -179,12 +179,18 @@ def fit_toxicity_model(documents: DataFrame, labels: DataFrame, max_documents: i
 
 
 def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
-    """The probability that a text is toxic, from all its windows. Null and empty texts have no gain."""
+    """The probability that a text is toxic, from all its windows however long it is.
+
+    Null and empty texts score as any text without gain does, and equal texts score equally.
+    """
     profile = _gain_profile(or_empty(text), model.toxic_dictionary, model.ordinary_dictionary)
     terms = F.zip_with(profile, F.lit(list(model.weights)), lambda share, weight: share * weight)
     return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(model.bias), lambda total, term: total + term)))
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """The rows that score below the threshold, unchanged. Repeated rows and null ids are judged like any other."""
+    """The rows that score below the threshold, with all their columns; a score just at it is toxic.
+
+    Repeated rows and null ids are judged like any other, and an empty table stays empty.
+    """
     return documents.where(toxicity_score("text", model) < threshold)

@@ -70,6 +70,7 @@ def judge_urls(
     with its own. The longest fitting rule decides; among equally long ones the longer host, and then
     ``block``. Without one, ``rule`` is null and the verdict is ``default``; so it is for a null URL and
     for one without ``://``. Rows that repeat both id and URL give one row, and a null id is kept.
+    URLs may have any length, other columns are ignored, and an empty table gives no rows.
 
     A rule's null path fits every path. Rules are ignored if they lack a host or a known verdict, or if
     their path doesn't start at the first ``/``. A list too large to broadcast is joined with salted keys.
