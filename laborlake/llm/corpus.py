@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from laborlake.operators.ranking import first_per_id, number_within
 from laborlake.session import shuffle_tasks
+from laborlake.sources.scratch import written
 
 _FOLDS = 5
 
@@ -52,6 +53,26 @@ def unique_documents(documents: DataFrame) -> DataFrame:
     return unwrapped(first_per_id(wrapped(documents, "doc_id"), "doc_id", order))
 
 
+def join_findings(documents: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
+    """Join short rows about documents to them by ``doc_id``.
+
+    They grow with the corpus, so they are never broadcast. Each task hashes its share, so no text is sorted.
+    """
+    return documents.join(findings.hint("shuffle_hash"), "doc_id", how)
+
+
+def labelled_sample(documents: DataFrame, labels: DataFrame, max_documents: int) -> DataFrame:
+    """At most ``max_documents`` rows of ``labels``, which has one per ``doc_id``, with their documents' ``text``.
+
+    They are drawn by a hash of the id. The bound lets them be broadcast, so no text is shuffled.
+    """
+    present = written(join_findings(labels, documents.select("doc_id").distinct()))
+    # Thinned out first, so that the tasks don't each send a whole sample's worth to the final choice.
+    shortlist = present.where(uniform_draw("doc_id") * present.count() < 2 * max_documents)
+    drawn = shortlist.orderBy(uniform_draw("doc_id")).limit(max_documents)
+    return documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+
+
 def number_shuffled(rows: DataFrame, key: str, identity: str, number: str, ties: Sequence[Column] = ()) -> DataFrame:
     """Number the rows of each key from 0, in the order of a hash of their ``identity``, and then by ``ties``.
 

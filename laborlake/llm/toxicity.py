@@ -23,7 +23,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from laborlake.llm.corpus import or_empty, uniform_draw, words
+from laborlake.llm.corpus import labelled_sample, or_empty, words
 from laborlake.operators.ranking import first_per_key
 from laborlake.sources.scratch import scratch_scope, written
 
@@ -97,12 +97,8 @@ def _training_sample(documents: DataFrame, labels: DataFrame, max_documents: int
     """``toxic``, ``text`` and ``words`` of some labelled documents; of near copies, mostly just one."""
     known = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)")
     per_document = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    labelled = written(per_document.join(documents.select("doc_id").distinct(), "doc_id"))
-    # Thinned out first, so that the tasks don't each send a whole sample's worth to the final choice.
-    shortlist = labelled.where(uniform_draw("doc_id") * labelled.count() < 2 * max_documents)
-    drawn = shortlist.orderBy(uniform_draw("doc_id")).limit(max_documents)
     plain = F.arrow_udf(_plain_texts, "string")(or_empty("text"))
-    sample = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").withColumn("text", plain)
+    sample = labelled_sample(documents, per_document, max_documents).withColumn("text", plain)
 
     def triple(word: Column, position: Column) -> Column:
         return F.xxhash64(word, F.get("words", position + 1), F.get("words", position + 2))
