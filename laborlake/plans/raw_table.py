@@ -77,7 +77,9 @@ def load_batches(
         return []
 
     waiting = batches.where(F.col("batch_date").isin(*map(datetime.date.fromisoformat, dates)))
-    rows = fold_batches(prepare(waiting) if prepare else waiting)
+    rows = prepare(waiting) if prepare else waiting
+    if len(dates) > 1:
+        rows = fold_batches(rows)
     if any(max(held) > dates[0] for held in feeds.values()):
         # A batch that comes late must not undo the later ones that are in already.
         rows = keep_last_load(rows, table.read(POSTINGS).where(F.col("batch_date") > dates[0]), LINK, "batch_date")

@@ -74,9 +74,9 @@ def without_descriptions(staged: DataFrame) -> DataFrame:
     return checkpointed(index_of(staged))
 
 
-def build_models(staged: DataFrame, index: DataFrame | None = None) -> dict[str, DataFrame]:
-    """All seven models of one staged table, whose ``index`` may be stored already."""
-    short = without_descriptions(staged) if index is None else index
+def build_models(staged: DataFrame) -> dict[str, DataFrame]:
+    """All seven models of one staged table."""
+    short = without_descriptions(staged)
     return {STAGING: staged} | {name: build(staged if name == FACT else short) for name, build in STAR_MODELS.items()}
 
 
@@ -129,9 +129,16 @@ def run_build(
         published.withdraw(name)
 
     staged = staged_source(spark, **built_from)
-    published.replace(INDEX, index_of(staged))
-    models = build_models(staged, published.read(INDEX))
-    concurrently(spark, [partial(published.replace, name, rows) for name, rows in models.items() if name not in views])
+
+    def publish(models: Mapping[str, DataFrame]) -> None:
+        tables = {name: rows for name, rows in models.items() if name not in views}
+        concurrently(spark, [partial(published.replace, name, rows) for name, rows in tables.items()])
+
+    def publish_from_index() -> None:
+        published.replace(INDEX, index_of(staged))
+        publish({name: build(published.read(INDEX)) for name, build in STAR_MODELS.items() if name != FACT})
+
+    concurrently(spark, [publish_from_index, lambda: publish({STAGING: staged, FACT: STAR_MODELS[FACT](staged)})])
     publish_checks(published, quality.failing_values(models_of(published), CHECKS))
     published.commit()
 

@@ -23,6 +23,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Over 2,000 partitions, Spark otherwise records only average block sizes, in which no skew shows.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # With small batches of pages, a task and its Python worker are busy at the same time and need little memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
     # A streaming job repeats a few hundred generated classes in every micro-batch; the default keeps 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
