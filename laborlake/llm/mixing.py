@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laborlake.functions.arrays import first_where, with_value
-from laborlake.llm.corpus import uniform_draw, unique_documents, unwrapped, words, wrapped
+from laborlake.llm.corpus import join_findings, uniform_draw, unique_documents, unwrapped, words, wrapped
 from laborlake.operators.joins import salted_look_up
 from laborlake.sources.scratch import written, written_result
 
@@ -110,7 +110,7 @@ def _plan(documents: DataFrame, weight: Column, budget: float, max_copies: float
     )
     extra = _rounded_up(fractions.where("mass > 0"), most_leaves, seed).withColumn("extra", F.lit(1))
     copies = (F.floor("due") + F.zeroifnull("extra")).alias("copies")
-    return planned.join(extra, "doc_id", "left").select("doc_id", "source", "size", "source_size", "target", copies)
+    return join_findings(planned, extra, "left").select("doc_id", "source", "size", "source_size", "target", copies)
 
 
 def plan_mix(
@@ -133,5 +133,5 @@ def plan_mix(
 def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
     """Each of the unique documents as often as the result of :func:`plan_mix` says, unchanged."""
     taken = plan.where("copies > 0").select("doc_id", "copies")
-    chosen = wrapped(unique_documents(documents), "doc_id").join(taken, "doc_id")
+    chosen = join_findings(wrapped(unique_documents(documents), "doc_id"), taken)
     return unwrapped(chosen.select("row", F.explode(F.sequence(F.lit(1), "copies"))))
