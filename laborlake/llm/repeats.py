@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from laborlake.functions.arrays import with_value
-from laborlake.llm.corpus import or_empty, unique_documents, unwrapped, wrapped
+from laborlake.llm.corpus import join_findings, or_empty, unique_documents, unwrapped, wrapped
 from laborlake.llm.hashing import GOLDEN, powers, prefix_hashes
 from laborlake.llm.suffix_sort import sort_suffixes
 from laborlake.operators.joins import broadcast_if_small
@@ -163,14 +163,16 @@ def _repeated_spans(texts: DataFrame, min_bytes: int) -> DataFrame:
     anchor_sizes = sorted({(min_bytes + 2) // 3, (3 * min_bytes + 3) // 4, min_bytes})
     suspects = _suspects(texts, min_bytes, anchor_sizes[0])
     spanned = F.substring("content", F.col("start") + 1, F.col("end") - F.col("start") + min_bytes - 1)
-    stretches = texts.join(suspects, "doc_id").withColumn("content", spanned)
+    stretches = join_findings(texts, suspects).withColumn("content", spanned)
     segments = functools.reduce(DataFrame.unionByName, _distinct_segments(stretches, min_bytes, anchor_sizes))
 
     def first_occurrences(block: pa.Table) -> pa.Table:
         return _first_in_block(block, min_bytes)
 
-    block_count = max(segments.count() // _SEGMENTS_PER_BLOCK, shuffle_tasks(texts.sparkSession))
-    blocks = segments.withColumn("block", F.pmod(F.xxhash64("anchor"), block_count)).groupBy("block")
+    tasks = shuffle_tasks(texts.sparkSession)
+    block = F.pmod(F.xxhash64("anchor"), max(segments.count() // _SEGMENTS_PER_BLOCK, tasks)).cast("int")
+    # Dealt out in turn, where hashing would give some tasks twice as many blocks as others.
+    blocks = segments.withColumn("block", block).repartitionById(tasks, "block").groupBy("block")
     repeated = _without(suspects, blocks.applyInArrow(first_occurrences, from_arrow_schema(_RANGES)))
 
     covered = repeated.withColumn("end", F.col("end") + min_bytes - 1)
@@ -187,7 +189,7 @@ def _with_spans(documents: DataFrame, min_bytes: int) -> DataFrame:
     documents = unique_documents(documents)
     texts = documents.select(F.col("doc_id").cast("long"), or_empty("text").cast("binary").alias("content"))
     spans = written_result(documents.sparkSession, lambda: _repeated_spans(texts, min_bytes))
-    joined = wrapped(documents, "doc_id").join(spans, "doc_id", "left")
+    joined = join_findings(wrapped(documents, "doc_id"), spans, "left")
     return joined.withColumn("spans", F.coalesce("spans", F.array()))
 
 
