@@ -28,8 +28,8 @@ from laborlake.operators.ranking import first_per_key
 from laborlake.sources.scratch import scratch_scope, written
 
 WINDOW_WORDS = 16
-# In bytes. Each word that only the toxic dictionary has gains about seven.
-GAIN_THRESHOLDS = (3, 10, 17)
+# In bytes. Each word that only the toxic dictionary has gains about five.
+GAIN_THRESHOLDS = (3, 8, 13)
 _CODE_BYTES = 8
 # Words beyond these would not fit into a dictionary.
 _DICTIONARY_BYTES, _DICTIONARY_WORDS = 1 << 20, 1 << 16
@@ -37,6 +37,8 @@ _DICTIONARY_BYTES, _DICTIONARY_WORDS = 1 << 20, 1 << 16
 _PADDING = bytes(32)
 # A typical word is this many times as frequent in its kind of text; a toxic one by this log-likelihood ratio too.
 _MIN_LIFT, _MIN_EVIDENCE = 8, 6
+# Training documents count as copies if they agree in any of this many MinHashes of their triples of words.
+_FAMILY_HASHES = 3
 _RIDGE = 1e-3
 _SPACE_PUNCTUATION = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
 
@@ -103,9 +105,15 @@ def _training_sample(documents: DataFrame, labels: DataFrame, max_documents: int
     def triple(word: Column, position: Column) -> Column:
         return F.xxhash64(word, F.get("words", position + 1), F.get("words", position + 2))
 
+    def min_hash(seed: int) -> Column:
+        return F.array_min(F.transform("triples", lambda triple_hash: F.xxhash64(triple_hash, F.lit(seed))))
+
     # Otherwise all the words of one much copied toxic document would look typical.
-    families = sample.withColumn("words", words("text")).withColumn("family", F.array_min(F.transform("words", triple)))
-    chosen = first_per_key(families.drop("words"), ["toxic", "family"], ["doc_id", "text"])
+    families = {f"family{seed}": min_hash(seed) for seed in range(_FAMILY_HASHES)}
+    hashed = sample.withColumn("words", words("text")).withColumn("triples", F.transform("words", triple))
+    chosen = hashed.withColumns(families).drop("words", "triples")
+    for family in families:
+        chosen = first_per_key(chosen, ["toxic", family], ["doc_id", "text"])
     return written(chosen.select("toxic", "text")).withColumn("words", words("text"))
 
 

@@ -23,7 +23,7 @@ def scores(rows, model) -> list[float]:
 
 @pytest.fixture(scope="module")
 def training(spark):
-    copied = [edited(insulting(500), seed, 1) for seed in range(30)]
+    copied = [edited(insulting(500), seed, 6) for seed in range(30)]
     texts = [insulting(seed) if seed % 4 == 0 else prose(seed, 120) for seed in range(200)] + copied + [None, ""]
     labels = [(doc_id, int(doc_id % 4 == 0 or doc_id >= 200)) for doc_id in range(230)]
     odd_labels = [(230, 0), (231, None), (None, 1), (999, 1), labels[0]]
@@ -48,6 +48,15 @@ def test_the_last_word_of_a_long_text_counts(spark, model):
     assert spoiled > plain
 
 
+@pytest.mark.parametrize("count", [1, 2, 3, 40, 700])
+def test_every_word_of_a_dictionary_shortens_a_window(count):
+    as_known = toxicity._compressor(toxicity._dictionary([{"word": f"w{number}"} for number in range(count)]))
+    as_unknown = toxicity._compressor(b"")
+    for number in range(count):
+        window = toxicity._coded(edited(prose(number, toxicity.WINDOW_WORDS), number, 1, [f"w{number}"])) + bytes(32)
+        assert len(as_unknown(window)) - len(as_known(window)) >= toxicity.GAIN_THRESHOLDS[0]
+
+
 def test_dropping_keeps_other_rows_as_they_are(spark, model):
     more = [(2, "ba", None), (None, "de", None), (None, insulting(1), None)]
     rows = corpus(spark, [insulting(2000), None, "ba"], more)
