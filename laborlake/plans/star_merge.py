@@ -54,21 +54,15 @@ def _replace(published: Dataset, name: str, keys: DataFrame, rows: DataFrame) ->
         published.upsert(name, rows, keys.columns, removed_keys=keys, null_keys_match=True)
 
 
-def _merge_dimension(published: Dataset, name: str, touched: DataFrame) -> None:
+def _merge_dimension(published: Dataset, name: str, touched: DataFrame, index: DataFrame) -> None:
     build = STAR_MODELS[name]
     keys = _key_table(build(touched), *_DIMENSION_KEYS[name])
-    _replace(published, name, keys, _among(build(published.read(INDEX)), keys))
+    _replace(published, name, keys, _among(build(index), keys))
 
 
-def _merge_bridge(published: Dataset, touched: DataFrame) -> None:
+def _merge_bridge(published: Dataset, touched: DataFrame, index: DataFrame) -> None:
     keys = _key_table(_with_keys(touched), "posting_id")
-    _replace(published, BRIDGE, keys, star.fact_job_posting_skill(_among(_with_keys(published.read(INDEX)), keys)))
-
-
-def _merge_narrow_tables(published: Dataset, touched: DataFrame, urls: DataFrame, current: DataFrame) -> None:
-    _replace(published, INDEX, urls, star_schema.index_of(current))
-    merges = [partial(_merge_dimension, published, name, touched) for name in _DIMENSION_KEYS]
-    concurrently(published.spark, [*merges, partial(_merge_bridge, published, touched)])
+    _replace(published, BRIDGE, keys, star.fact_job_posting_skill(_among(_with_keys(index), keys)))
 
 
 def _recheck(published: Dataset, touched: DataFrame) -> None:
@@ -95,8 +89,11 @@ def _merge(published: Dataset, former_raw: DataFrame, loaded: DataFrame, build_d
     before, after = staged(peers), written(staged(upserted))
     old, new = star.surviving_postings(before), star.surviving_postings(after)
     current, touched = _among(after, urls), written(_among(before.union(after), urls))
+    new_index = look_up(index, urls, urls.columns, "left_anti").union(star_schema.index_of(current))
     merges = [
-        partial(_merge_narrow_tables, published, touched, urls, current),
+        *(partial(_merge_dimension, published, name, touched, new_index) for name in _DIMENSION_KEYS),
+        partial(_merge_bridge, published, touched, new_index),
+        partial(_replace, published, INDEX, urls, star_schema.index_of(current)),
         partial(_replace, published, FACT, openings, new.select(*star.FACT_COLUMNS)),
         partial(_replace, published, STAGING, urls, current),
         partial(published.replace, FACT_CHANGES, star.fact_changes(old, new)),
