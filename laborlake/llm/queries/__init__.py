@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laborlake.llm import impact_search, licenses, mixing, near_duplicates, quality, repeats, sharding, toxicity, urls
-from laborlake.llm.corpus import is_held_out, or_empty
+from laborlake.llm.corpus import is_held_out, labelled_sample, or_empty
 from laborlake.llm.license_templates import MENTIONS
 from laborlake.llm.packing import pack_pieces
 from laborlake.llm.tokenization import token_pieces
-from laborlake.operators.joins import broadcast_if_small
 from laborlake.sources.landed import table_path
 
 URL_RULES = [
@@ -124,9 +123,12 @@ def duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.near_duplicate_classes(read(spark, folder, "documents"))
 
 
-def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each document is worth keeping, with those labelled as of good quality as the trusted text."""
+def quality_verdicts(spark: SparkSession, folder: str, max_trusted: int = 20_000) -> DataFrame:
+    """Whether each document is worth keeping.
+
+    The trusted text is at most ``max_trusted`` documents labelled as of good quality. The raw corpus is all of them.
+    """
     documents = read(spark, folder, "documents").select("doc_id", "text")
-    good = broadcast_if_small(training_labels(spark, folder).where("quality = 1").select("doc_id"))
-    log_ratios = quality.fit_log_ratios(documents, documents.join(good, "doc_id", "left_semi"))
+    good = training_labels(spark, folder).where("quality = 1").select("doc_id").distinct()
+    log_ratios = quality.fit_log_ratios(documents, labelled_sample(documents, good, max_trusted))
     return quality.judge_quality(documents, log_ratios)
