@@ -7,7 +7,8 @@
    passage. They are bucketed anew by their rarest shingles, of which any similar pair must share one (Xiao,
    Wang, Lin and Yu, 2008), and step 2 is repeated with ever more hubs until every bucket is settled.
 
-So no bucket is capped or expanded into its pairs, and no link between two of its members is lost.
+So no bucket is capped or expanded into its pairs, and no link between two of its members is lost. Buckets
+are only ever aggregated, cut to their hubs before the shuffle, or joined so that adaptive execution splits them.
 """
 
 from __future__ import annotations
@@ -21,10 +22,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laborlake.llm.bag_minhash import bag_signatures
-from laborlake.llm.corpus import or_empty, unique_documents, unwrapped, words, wrapped
+from laborlake.llm.corpus import join_findings, or_empty, unique_documents, unwrapped, words, wrapped
 from laborlake.llm.hashing import GOLDEN, mixed
 from laborlake.operators.graph import connected_components
-from laborlake.operators.joins import look_up
+from laborlake.operators.joins import look_up, salted_look_up
 from laborlake.operators.ranking import first_per_key, top_per_key
 from laborlake.sources.scratch import written, written_result
 
@@ -173,7 +174,7 @@ def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     bands = originals.select("doc_id", F.explode("bands").alias("bucket"))
     shared = written(look_up(bands, bands.groupBy("bucket").count().where("count > 1"), ["bucket"], "left_semi"))
-    candidates = texts.join(_with_enough_bands(shared, similarity.min_bands), "doc_id")
+    candidates = join_findings(texts, _with_enough_bands(shared, similarity.min_bands))
     bags = candidates.select("doc_id", _shingle_set("text", similarity.shingle_words).alias("shingles"))
     bags = written(bags.withColumn("size", F.size("shingles").cast("long")))
 
@@ -189,7 +190,8 @@ def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
         hub_count = min(4 * hub_count, _MAX_HUBS)
 
     by_digest = _classified(originals.select("doc_id", "digest"), classes).drop("doc_id")
-    return look_up(signed.select("doc_id", "digest"), by_digest, ["digest"]).select("doc_id", "class_id")
+    copies = signed.select("doc_id", "digest")
+    return salted_look_up(copies, by_digest, ["digest"], spread_by=F.xxhash64("doc_id")).select("doc_id", "class_id")
 
 
 def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -209,4 +211,4 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     """The document with the least id of each of the :func:`near_duplicate_classes`, unchanged."""
     documents = unique_documents(documents)
     firsts = near_duplicate_classes(documents, similarity).where("doc_id = class_id")
-    return unwrapped(wrapped(documents, "doc_id").join(firsts, "doc_id", "left_semi"))
+    return unwrapped(join_findings(wrapped(documents, "doc_id"), firsts, "left_semi"))
