@@ -14,7 +14,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-from laborlake.llm.hashing import powers, prefix_hashes
+# Modulo a power of two, some long strings collide under every base, and sorting again would never help.
+_PRIME = (1 << 31) - 1
 
 
 class SuffixArray(NamedTuple):
@@ -30,22 +31,34 @@ class SuffixArray(NamedTuple):
         return numbers
 
 
+def _powers(base: int, count: int) -> np.ndarray:
+    powers, known = np.ones(count, np.int64), 1
+    while step := min(known, count - known):
+        powers[known : known + step] = powers[:step] * pow(base, known, _PRIME) % _PRIME
+        known += step
+    return powers
+
+
 class _HashedSuffixes:
     """Comparisons of many pairs of suffixes at once."""
 
     def __init__(self, content: np.ndarray, starts: np.ndarray, lengths: np.ndarray, base: int) -> None:
         self.content, self.starts, self.lengths = np.append(content, np.uint8(0)), starts, lengths
-        self.powers = powers(base, len(self.content))
-        self.hashes = prefix_hashes(content, self.powers)
+        self.powers = _powers(base, len(self.content))
+        self.sums = np.append(0, np.cumsum(content * self.powers[:-1]))
+
+    def _hash(self, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+        """The hash of a stretch, times the power at its start."""
+        return (self.sums[start + length] - self.sums[start]) % _PRIME
 
     def common_extension(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         left_start, right_start = self.starts[left], self.starts[right]
         low, high = np.zeros_like(left), np.minimum(self.lengths[left], self.lengths[right])
+        left_power, right_power = self.powers[left_start], self.powers[right_start]
         while (low < high).any():
             middle = (low + high + 1) // 2
-            left_hash = (self.hashes[left_start + middle] - self.hashes[left_start]) * self.powers[right_start]
-            right_hash = (self.hashes[right_start + middle] - self.hashes[right_start]) * self.powers[left_start]
-            equal = left_hash == right_hash
+            difference = self._hash(left_start, middle) * right_power - self._hash(right_start, middle) * left_power
+            equal = difference % _PRIME == 0
             low, high = np.where(equal, middle, low), np.where(equal, high, middle - 1)
         return low
 
@@ -92,7 +105,7 @@ def sort_suffixes(
     The result is exact. It doesn't depend on the hashes' bases, which are random after ``first_bases``.
     """
     followers = np.flatnonzero(groups[1:] == groups[:-1]) + 1
-    bases = itertools.chain(first_bases, (random.getrandbits(64) | 1 for _ in itertools.count()))
+    bases = itertools.chain(first_bases, (random.randrange(2, _PRIME) for _ in itertools.count()))
     while True:
         suffixes = _HashedSuffixes(content, starts, lengths, next(bases))
         order = _mergesort(suffixes, groups)

@@ -34,6 +34,14 @@ def test_suffixes_are_sorted_exactly_even_if_hashes_collide(text, group_size):
         assert common[place] == len(os.path.commonprefix([content[order[place - 1] :], content[order[place] :]]))
 
 
+def test_strings_that_defeat_every_wrapping_hash_are_sorted():
+    thue_morse = bytes(ord("a") + position.bit_count() % 2 for position in range(8192))
+    starts = np.arange(0, len(thue_morse) - 2047, 512)
+    content, lengths = np.frombuffer(thue_morse, np.uint8), np.full_like(starts, 2048)
+    order, _ = sort_suffixes(content, starts, lengths, np.zeros_like(starts))
+    assert list(starts[order]) == sorted(starts, key=lambda start: thue_morse[start : start + 2048])
+
+
 @pytest.mark.parametrize(("min_bytes", "crowd"), [(1, 1024), (9, 1024), (14, 3)])
 def test_dense_repeats_agree_with_brute_force(spark, monkeypatch, min_bytes, crowd):
     monkeypatch.setattr(repeats, "MAX_SEGMENTS_PER_ANCHOR", crowd)
