@@ -8,8 +8,6 @@ only the buckets' counts, and judging shuffles nothing.
 
 from __future__ import annotations
 
-import json
-import math
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -18,6 +16,7 @@ from pyspark.sql import functions as F
 
 from laborlake.functions.arrays import with_value
 from laborlake.llm.corpus import or_empty, words
+from laborlake.sources.scratch import written
 
 # Primes by which the 32-bit hashes of words are combined, small enough that nothing overflows.
 _PAIR_FACTOR, _TRIPLE_FACTOR = 402_653_189, 201_326_611
@@ -46,34 +45,40 @@ def _ngram_buckets(word_hash: Column, next_hash: Column, buckets: int) -> tuple[
     return F.pmod(word_hash, buckets), F.pmod(pair_hash, buckets)
 
 
-def _bucket_counts(documents: DataFrame, buckets: int) -> dict[int, int]:
+def _bucket_counts(documents: DataFrame, buckets: int, count: str) -> DataFrame:
     texts = documents.select(words("text").alias("word"))
     pairs = texts.select(F.inline(F.arrays_zip("word", _following("word").alias("next"))))
     next_hash = F.when(F.col("next").isNotNull(), _word_hash("next"))
     ngrams = pairs.select(F.explode(F.array(*_ngram_buckets(_word_hash("word"), next_hash, buckets))).alias("bucket"))
-    return dict(zip(*ngrams.groupBy("bucket").count().toArrow().to_pydict().values()))
+    return ngrams.groupBy("bucket").agg(F.count("*").alias(count))
 
 
-def fit_log_ratios(corpus: DataFrame, trusted: DataFrame, buckets: int = 1 << 16, prior: float = 10.0) -> list[float]:
-    """For each bucket, the log of its probability in all ``trusted`` texts over that in the whole ``corpus``.
+def fit_log_ratios(corpus: DataFrame, trusted: DataFrame, buckets: int = 1 << 16, prior: float = 10.0) -> DataFrame:
+    """For each ``bucket``, the ``log_ratio`` of its probability in all ``trusted`` texts to that in the ``corpus``.
 
     Both multinomials are mixed alike with the uniform one, by as much as ``prior`` trusted n-grams per bucket.
     So the less trusted text there is, the nearer to 0 are all ratios, and without any they are 0.
     """
-    in_corpus, in_trusted = _bucket_counts(corpus, buckets), _bucket_counts(trusted, buckets)
-    scale = sum(in_trusted.values()) / max(sum(in_corpus.values()), 1)
-    return [
-        math.log((in_trusted.get(bucket, 0) + prior) / (in_corpus.get(bucket, 0) * scale + prior))
-        for bucket in range(buckets)
-    ]
+    counts = written(
+        corpus.sparkSession.range(buckets)
+        .toDF("bucket")
+        .join(_bucket_counts(corpus, buckets, "in_corpus"), "bucket", "full")
+        .join(_bucket_counts(trusted, buckets, "in_trusted"), "bucket", "full")
+        .fillna(0)
+    )
+    scale = counts.agg(F.sum("in_trusted") / F.greatest(F.sum("in_corpus"), F.lit(1))).scalar()
+    ratio = (F.col("in_trusted") + prior) / (F.col("in_corpus") * scale + prior)
+    return counts.select("bucket", F.round(F.ln(ratio), 4).alias("log_ratio"))
 
 
-def _score(hashes: Column, log_ratios: list[float]) -> Column:
-    # As one string the table reaches the JVM in one call, and the optimizer parses it once.
-    table = F.from_json(F.lit(json.dumps([round(ratio, 4) for ratio in log_ratios])), "array<double>")
+def _score(hashes: Column, log_ratios: DataFrame) -> Column:
+    # One number per bucket, whatever the corpus. As a constant array, it spares every n-gram a join.
+    in_order = F.sort_array(F.collect_list(F.struct("bucket", "log_ratio")))["log_ratio"]
+    buckets, listed = log_ratios.agg(F.count("*"), F.to_json(in_order)).first()
+    table = F.from_json(F.lit(listed), "array<double>")
 
     def of_word(word_hash: Column, next_hash: Column) -> Column:
-        single, pair = _ngram_buckets(word_hash, next_hash, len(log_ratios))
+        single, pair = _ngram_buckets(word_hash, next_hash, buckets)
         return table[single] + table[pair]
 
     total = F.aggregate(F.zip_with(hashes, _following(hashes), of_word), F.lit(0.0), lambda so_far, more: so_far + more)
@@ -115,7 +120,7 @@ def _repeated_words(text_words: Column, hashes: Column) -> Column:
     return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda start: F.array(start, start + 1, start + 2)))))
 
 
-def judge_quality(documents: DataFrame, log_ratios: list[float], rules: QualityRules = QualityRules()) -> DataFrame:
+def judge_quality(documents: DataFrame, log_ratios: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """For each row: ``doc_id``, statistics of its whole text, ``base_failed``, ``kept`` and the ``score``.
 
     The statistics are ``n_words``; ``word_chars``, their code points; ``n_symbols`` of ``#*$%&|<>``;

@@ -10,7 +10,7 @@ import pytest
 from laborlake.llm import quality, queries
 from tests.llm import brute_force
 from tests.llm.support import corpus, prose, with_clashing_columns
-from tests.support import assert_same_rows, dicts, landed_rows, tuples
+from tests.support import assert_same_rows, dicts, frame, landed_rows, tuples
 
 
 def expected_row(doc_id: int | None, text: str | None) -> dict:
@@ -24,7 +24,8 @@ def test_statistics_agree_with_brute_force_on_odd_rows(spark):
     texts += [None, "", " \n \n", "a a a", "a a a a", prose(1, 150_000), "a " * 150_000]
     texts += [" ".join(words) for words in (numbers, numbers[1:], numbers + ["x"] * 50, numbers + ["x"] * 51)]
     more = [(None, "no id", None), (0, texts[0], None)]
-    judged = quality.judge_quality(with_clashing_columns(corpus(spark, texts, more)), [0.0])
+    indifferent = frame(spark, "bucket long, log_ratio double", [(0, 0.0)])
+    judged = quality.judge_quality(with_clashing_columns(corpus(spark, texts, more)), indifferent)
     expected = [expected_row(*row[:2]) for row in (*enumerate(texts), *more)]
     assert_same_rows(judged, [row | {"kept": not row["base_failed"], "score": 0.0} for row in expected])
 
@@ -46,7 +47,16 @@ def test_the_score_is_the_mean_log_ratio_of_words_and_pairs(spark):
 
 def test_without_trusted_text_only_the_statistics_decide(spark):
     documents = corpus(spark, [prose(1, 60), None])
-    assert set(quality.fit_log_ratios(documents, documents.limit(0), buckets=64)) == {0}
+    ratios = quality.fit_log_ratios(documents, documents.limit(0), buckets=64)
+    assert tuples(ratios) == [(bucket, 0) for bucket in range(64)]
+
+
+def test_stored_ratios_judge_alike_in_any_order(spark, tmp_path):
+    documents = corpus(spark, [prose(seed, 60) for seed in range(6)])
+    ratios = quality.fit_log_ratios(documents, documents.where("doc_id < 2"), buckets=256, prior=0.1)
+    ratios.repartition(3).write.parquet(str(tmp_path / "ratios"))
+    stored = spark.read.parquet(str(tmp_path / "ratios"))
+    assert tuples(quality.judge_quality(documents, stored)) == tuples(quality.judge_quality(documents, ratios))
 
 
 def test_held_out_labels_agree_with_the_verdicts(spark, folder):
