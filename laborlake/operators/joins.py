@@ -15,7 +15,8 @@ from laborlake.sources.scratch import checkpointed
 MAX_BROADCAST_BYTES = 16 << 20
 
 
-def _is_small(lookup: DataFrame) -> bool:
+def is_small(lookup: DataFrame) -> bool:
+    """Whether the files that a lookup is read from are small enough to broadcast."""
     total = 0
     for path in lookup.inputFiles():
         total += files.usage(lookup.sparkSession, unquote(path)).size_bytes
@@ -31,7 +32,7 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     the words of a table of texts rather than the dictionary. ``lookup`` must not be much larger than
     its files: write a derived table out first.
     """
-    return F.broadcast(lookup) if _is_small(lookup) else lookup
+    return F.broadcast(lookup) if is_small(lookup) else lookup
 
 
 def partitioned_by(rows: DataFrame, *key: str) -> DataFrame:
@@ -73,7 +74,7 @@ def salted_look_up(
     ``spread_by``, and their lookup rows are copied to each. The default, a row's partition, also parts exact
     copies and survives task retries.
     """
-    if _is_small(lookup):
+    if is_small(lookup):
         return look_up(rows, F.broadcast(lookup), key, how, also)
 
     key_hash, tasks = F.xxhash64(*key), shuffle_tasks(rows.sparkSession)
@@ -86,6 +87,16 @@ def salted_look_up(
     return look_up(salted, copies.drop("_salts"), [*key, "_salt"], how, also).drop("_salt")
 
 
+def look_up_words(
+    words: DataFrame, lookup: DataFrame, word: str, how: str = "inner", also: Sequence[Column] = ()
+) -> DataFrame:
+    """:func:`salted_look_up` for the words of records, the commonest of which are in nearly every one.
+
+    A null word, as stands for a record without any, finds nothing.
+    """
+    return salted_look_up(words, lookup.dropna(subset=word), [word], how, also, F.xxhash64("record_id"))
+
+
 def as_of_join(
     rows: DataFrame, events: DataFrame, key: Sequence[str], time: str, event: str, forward: bool = False
 ) -> DataFrame:

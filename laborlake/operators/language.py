@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laborlake.functions.tokens import tokens
-from laborlake.operators.joins import broadcast_if_small
+from laborlake.operators.joins import look_up_words
 
 ENGLISH = "en"
 
@@ -21,9 +21,9 @@ def language_votes(records: DataFrame, word_lists: DataFrame) -> DataFrame:
 
     A description without any hit has a null language. ``record_id`` must be unique.
     """
-    stop_words = broadcast_if_small(word_list(word_lists, "stop").dropna().distinct())
+    stop_words = word_list(word_lists, "stop").dropna().distinct()
     words = records.select("record_id", F.explode_outer(tokens("job_description")).alias("term"))
-    votes = words.join(stop_words, "term", "left")
+    votes = look_up_words(words, stop_words, "term", "left")
     hits = votes.groupBy("record_id", "category").agg(F.count("category").alias("hits"))
     winner = F.min(F.struct(-F.col("hits"), F.col("category").alias("lang"), "hits"))
     winners = hits.groupBy("record_id").agg(winner.alias("winner")).select("record_id", "winner.lang", "winner.hits")

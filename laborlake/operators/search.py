@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laborlake.functions.postings import name_list
-from laborlake.operators.joins import broadcast_if_small
+from laborlake.operators.joins import is_small, look_up_words
 
 _WORD_CHARACTER = r"[\p{L}\p{N}]"
 
@@ -22,6 +22,17 @@ def _moment(time: datetime.datetime) -> Column:
     return F.lit(time.isoformat()).cast("timestamp_ntz")
 
 
+def _with_candidate_terms(texts: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Each text with the ``term`` and ``pattern`` of every term whose first word it holds."""
+    words = texts.withColumn("word", F.explode(_words(F.concat_ws(" ", "title", "description"))))
+    if is_small(patterns):
+        return words.join(F.broadcast(patterns), "word")
+    # The words are shuffled alone and each text once, instead of a copy of the text with each of its words.
+    found = look_up_words(words.select("record_id", "word"), patterns, "word")
+    listed = found.groupBy("record_id").agg(F.collect_set(F.struct("term", "pattern")).alias("candidates"))
+    return texts.distinct().join(listed, "record_id").select(*texts.columns, F.inline("candidates"))
+
+
 def with_matched_terms(records: DataFrame, terms: DataFrame, *carried: str) -> DataFrame:
     """``record_id``, the ``carried`` columns and the matching ``terms`` of each record that matches any.
 
@@ -38,9 +49,8 @@ def with_matched_terms(records: DataFrame, terms: DataFrame, *carried: str) -> D
         .withColumn("pattern", F.concat(F.lit(f"(?<!{_WORD_CHARACTER})"), literal, F.lit(f"(?!{_WORD_CHARACTER})")))
     )
 
-    texts = records.withColumns({"title": F.lower("job_title"), "description": F.lower("job_description")})
-    words = texts.withColumn("word", F.explode(_words(F.concat_ws(" ", "title", "description"))))
-    candidates = words.join(broadcast_if_small(patterns), "word")
+    lowered = F.lower("job_title").alias("title"), F.lower("job_description").alias("description")
+    candidates = _with_candidate_terms(records.select("record_id", *carried, *lowered), patterns)
     matches = candidates.where(F.rlike("title", "pattern") | F.rlike("description", "pattern"))
     return matches.groupBy("record_id", *carried).agg(F.collect_set("term").alias("terms"))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from laborlake.functions.text import strip
 from laborlake.functions.tokens import sentences, tokens
-from laborlake.operators.joins import broadcast_if_small
+from laborlake.operators.joins import look_up_words
 from laborlake.operators.language import word_list
 
 # Words that announce a requirement.
@@ -82,7 +82,7 @@ def trigger_vocabulary(
 def requirement_sentences(records: DataFrame, word_vectors: DataFrame) -> DataFrame:
     """The sentences with a word of the trigger vocabulary: the first such word, and how many there are."""
     words = sentence_tokens(records).select(*SENTENCE, F.posexplode_outer("tokens").alias("position", "token"))
-    found = words.join(broadcast_if_small(trigger_vocabulary(word_vectors)), "token").groupBy(*SENTENCE)
+    found = look_up_words(words, trigger_vocabulary(word_vectors), "token").groupBy(*SENTENCE)
     return found.agg(
         *(F.min_by(name, "position").alias(name) for name in ("token", "trigger_word", "similarity")),
         F.count("*").cast("int").alias("qualifying_tokens"),
@@ -105,12 +105,12 @@ def with_task_verb(tagged: DataFrame) -> DataFrame:
 def sentence_cues(triggers: DataFrame, word_lists: DataFrame) -> DataFrame:
     """The words that make a sentence worth searching: the trigger vocabulary ``anywhere`` in it, verbs at its start."""
     verbs = word_list(word_lists, "verb").select("term", F.lit(False))
-    return triggers.select(F.col("token").alias("cue"), F.lit(True).alias("anywhere")).union(verbs)
+    return triggers.select(F.col("token").alias("word"), F.lit(True).alias("anywhere")).union(verbs)
 
 
 def searched_sentences(records: DataFrame, cues: DataFrame, *carried: str) -> DataFrame:
     """The requirement and task sentences of untagged descriptions, with their ``tokens``."""
     words = sentence_tokens(records, *carried).withColumn("word", F.explode(F.array_distinct("tokens")))
     opens_sentence = F.array_contains(F.slice("tokens", 1, OPENING_TOKENS), F.col("word"))
-    cued = words.join(cues, [F.col("word") == F.col("cue"), F.col("anywhere") | opens_sentence], "left_semi")
+    cued = look_up_words(words, cues, "word", "left_semi", [F.col("anywhere") | opens_sentence])
     return cued.select(*SENTENCE, *carried, "tokens").distinct()

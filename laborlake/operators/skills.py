@@ -2,7 +2,7 @@
 
 Text only ever meets the dictionary in equi-joins on single words, and every grouping starts with
 ``record_id``. Records that are partitioned by it are therefore never shuffled again, as long as the
-dictionary is small enough to broadcast.
+dictionary is small enough to broadcast. Beyond that, frequent words are spread over all tasks.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from laborlake.functions.postings import name_list
 from laborlake.functions.text import strip
 from laborlake.functions.tokens import tokens
-from laborlake.operators.joins import broadcast_if_small
+from laborlake.operators.joins import look_up_words
 from laborlake.operators.language import english_only
 from laborlake.operators.ranking import once_per_id
 from laborlake.operators.sentences import (
@@ -102,7 +102,7 @@ class SkillLookups:
         triggers = trigger_vocabulary(word_vectors, trigger_words, trigger_similarity)
         derived = (sentence_cues(triggers, word_lists), phrase_index(dictionary))
         tables = concurrently(dictionary.sparkSession, [partial(written, table) for table in derived])
-        return cls(word_lists, *map(broadcast_if_small, tables), [name.lower().strip() for name in blocked_names])
+        return cls(word_lists, *tables, [name.lower().strip() for name in blocked_names])
 
 
 def _candidates(records: DataFrame, lookups: SkillLookups, *carried: str) -> DataFrame:
@@ -111,7 +111,8 @@ def _candidates(records: DataFrame, lookups: SkillLookups, *carried: str) -> Dat
     placed = searched.select("*", F.posexplode_outer("tokens").alias("position", "anchor"))
     start = (F.col("position") + 1 - F.array_position("phrase", F.col("anchor"))).cast("int")
     stands_whole = F.slice("tokens", F.greatest(start + 1, F.lit(1)), F.size("phrase")) == F.col("phrase")
-    return placed.join(lookups.index, "anchor").withColumn("start", F.when((start >= 0) & stands_whole, start))
+    anchored = look_up_words(placed, lookups.index, "anchor")
+    return anchored.withColumn("start", F.when((start >= 0) & stands_whole, start))
 
 
 def _scored_matches(records: DataFrame, lookups: SkillLookups, *carried: str) -> DataFrame:
@@ -191,12 +192,12 @@ def unknown_words(
         .union(word_vectors.select("token"))
         .union(word_lists.select(F.lower("term")))
     )
-    cues = broadcast_if_small(written(sentence_cues(trigger_vocabulary(word_vectors), word_lists)))
+    cues = written(sentence_cues(trigger_vocabulary(word_vectors), word_lists))
     records = once_per_id(records.select("record_id", "job_description", "company", "batch_date"), "record_id")
     searched = searched_sentences(english_only(records, word_lists), cues, "company", "batch_date")
     words = searched.select("record_id", "company", "batch_date", F.explode_outer("tokens").alias("token"))
     word_like = (F.length("token") >= SHORTEST_NAME) & F.col("token").rlike(r"^\p{L}")
-    unknown = words.join(broadcast_if_small(written(known.distinct())), "token", "left_anti").where(word_like)
+    unknown = look_up_words(words, written(known.distinct()), "token", "left_anti").where(word_like)
     per_record = unknown.groupBy(*words.columns).count()
     return (
         per_record.groupBy("token")

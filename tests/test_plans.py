@@ -136,6 +136,28 @@ def test_salting_balances_a_hot_key_without_adaptive_execution(settings, skewed)
     assert tuples(salted) == tuples(plain)
 
 
+def test_a_word_in_a_third_of_the_records_is_spread_over_the_tasks(settings, skewed):
+    settings(NO_HELP_WITH_SKEW)
+    words = skewed.select(F.col("id").alias("record_id"), F.nullif("key", F.lit(1)).alias("word"))
+    found = joins.look_up_words(words, words.select("word").distinct(), "word")
+    assert largest_task_share(found) < 0.12 and found.count() == 59_999
+
+
+@pytest.mark.parametrize("name", ["filter_search", "trigger_sentences", "extract_skills", "unknown_skill_candidates"])
+def test_word_lists_too_large_to_broadcast_give_the_same_rows(spark, folder, settings, monkeypatch, name):
+    expected = tuples(cli.QUERIES[name](spark, folder))
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    assert expected and tuples(cli.QUERIES[name](spark, folder)) == expected
+
+
+def test_search_never_shuffles_descriptions_by_word(spark, folder, settings, monkeypatch):
+    settings(NO_HELP_WITH_SKEW)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    by_word = [step for step in steps(text.filter_search(spark, folder), "Exchange") if "word#" in step]
+    assert by_word and not any("description" in step for step in by_word)
+
+
 def test_large_upserts_are_applied_evenly(spark, settings, skewed, tmp_path, monkeypatch):
     settings(NO_HELP_WITH_SKEW)
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
