@@ -18,11 +18,14 @@ from pyspark.sql import functions as F
 
 from laborlake.operators.joins import partitioned_by
 from laborlake.operators.ranking import top_per_key
+from laborlake.session import shuffle_tasks
 from laborlake.sources.scratch import written
 
 _LEVELS = 32
 # The proof is tried after each such share of the postings, and may leave this many rows to be scored exactly.
 _ATTEMPTS, _MAX_RESCORED = 8, 256
+# For fewer queries, copying a shard to another task takes longer than it saves.
+_MIN_BLOCK_QUERIES = 256
 # Between vectors whose squared lengths are below this, no inner product can overflow.
 _MAX_SQUARED_LENGTH = float(1 << 62)
 _SHARD_COLUMNS = (
@@ -109,10 +112,18 @@ def _top_of_shard(shard: _Shard, query: np.ndarray, eligible: np.ndarray, k: int
     return shard.ids[possible[best]], scores[best]
 
 
-def _part(rows: DataFrame, rows_per_part: int) -> tuple[Column, int]:
-    """Which of how many even parts each vector falls into."""
-    count = max(-(-rows.count() // rows_per_part), 1)
-    return F.pmod(F.xxhash64("vec_id"), count), count
+def _part(count: int) -> Column:
+    """Which of so many even parts each vector falls into."""
+    return F.pmod(F.xxhash64("vec_id"), count)
+
+
+def _part_count(rows: int, rows_per_part: int) -> int:
+    return max(-(-rows // rows_per_part), 1)
+
+
+def _block_count(queries: int, block_queries: int, shards: int, tasks: int) -> int:
+    """Each block gets a copy of the index, so blocks are full unless that would leave tasks idle."""
+    return max(_part_count(queries, block_queries), min(tasks // shards, queries // _MIN_BLOCK_QUERIES))
 
 
 def build_index(vectors: DataFrame, shard_rows: int = 8192) -> DataFrame:
@@ -120,18 +131,20 @@ def build_index(vectors: DataFrame, shard_rows: int = 8192) -> DataFrame:
 
     A shard takes 12 bytes per component, so choose fewer rows for thousands of dimensions.
     """
-    shards = vectors.select("vec_id", "vector", _part(vectors, shard_rows)[0].alias("shard")).groupBy("shard")
+    shard = _part(_part_count(vectors.count(), shard_rows))
+    shards = vectors.select("vec_id", "vector", shard.alias("shard")).groupBy("shard")
     return shards.applyInArrow(_index_shard, f"shard long, {_SHARD_COLUMNS}")
 
 
 def search(
-    index: DataFrame, queries: DataFrame, k: int = 10, skip_own_id: bool = True, block_queries: int = 256
+    index: DataFrame, queries: DataFrame, k: int = 10, skip_own_id: bool = True, block_queries: int = 16_384
 ) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's ``k`` highest inner products.
 
     ``queries`` are :func:`integer_vectors` too. Ties go to the smaller id, and an index of fewer rows gives
     all it has. Where two vectors differ in length, the missing components count as 0. Other columns are
-    ignored, and without queries or without indexed vectors there are no rows.
+    ignored, and without queries or without indexed vectors there are no rows. A task holds one shard and
+    up to about ``block_queries`` queries at a time.
     """
 
     def search_block(shards: pa.Table, block: pa.Table) -> pa.Table:
@@ -150,12 +163,12 @@ def search(
 
     index, queries = written(index), written(queries.select("vec_id", "vector"))
     [last_shard] = index.agg(F.zeroifnull(F.max("shard"))).first()
-    block, block_count = _part(queries, block_queries)
+    block_count = _block_count(queries.count(), block_queries, last_shard + 1, shuffle_tasks(index.sparkSession))
     shards, blocks = (
         partitioned_by(side, "shard", "block").groupBy("shard", "block")
         for side in (
             index.withColumn("block", every(block_count)),
-            queries.withColumn("block", block).withColumn("shard", every(last_shard + 1)),
+            queries.withColumn("block", _part(block_count)).withColumn("shard", every(last_shard + 1)),
         )
     )
     found = shards.cogroup(blocks).applyInArrow(search_block, "query_id long, vec_id long, score long")

@@ -40,6 +40,13 @@ def test_a_clear_case_is_proved_without_reading_the_small_impacts():
     assert list(ids) == list(np.argsort(-vectors @ query, kind="stable")[:10])
 
 
+@pytest.mark.parametrize(
+    ("query_count", "shards", "copies"), [(0, 1, 1), (100, 2, 1), (10_000, 100, 10), (1_000_000, 12_000, 62)]
+)
+def test_the_index_is_copied_only_to_bound_memory_or_to_fill_idle_tasks(query_count, shards, copies):
+    assert impact_search._block_count(query_count, 16_384, shards, tasks=1000) == copies
+
+
 def test_odd_vectors(spark):
     unusable = [None, [1.0, None], [float("nan")], [float("-inf")], [1e30]]
     rows = [*enumerate(unusable, 10), (None, [1.0]), (1, [1.0, -0.0001]), (2, []), (3, [0.5]), (3, [0.25]), (3, [0.5])]
