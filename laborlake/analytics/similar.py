@@ -1,8 +1,8 @@
 """For each posting, the most similar postings of other employers in the same country.
 
 Similarity is the Jaccard index of the hard skills and must be at least one half, so two similar
-postings share at least half of each one's skills. Every posting is searched for at a bounded cost,
-and the postings that have a skill in common are never paired:
+postings share at least half of each one's skills. The search is exact, yet it doesn't pair all
+postings that have a skill in common:
 
 * Postings with the same country and skills form one profile, which is searched for once.
 * A short profile is filed under each subset of at least half its skills. Of all postings under one
@@ -10,18 +10,21 @@ and the postings that have a skill in common are never paired:
   shortlist, and among short profiles the search is exact.
 * Long profiles have too many subsets. Profiles are sorted by several MinHash signatures, in which similar
   ones tend to share a long beginning, and a long one is compared with its neighbours in each order (Bawa,
-  Condie and Ganesan, "LSH Forest", 2005). That can miss a partner, but every similarity is the true one.
+  Condie and Ganesan, "LSH Forest", 2005). That gives each profile a bar, which a missed partner has to beat.
+* Missed partners are found under the two rarest skills that they share with a profile. Whole groups that
+  can't beat its bar, or that only its own employer offers, are passed over. The others are all compared, so
+  this step grows quadratically where many profiles share rare skills without being close to each other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from laborlake.operators.graph import both_directions
-from laborlake.operators.joins import look_up, partitioned_by
+from laborlake.operators.joins import broadcast_if_small, look_up, partitioned_by
 from laborlake.operators.ranking import top_per_key
 from laborlake.sources.scratch import checkpointed, written
 
@@ -34,6 +37,7 @@ _STRETCH = 10_000
 
 _PARTNER = ["similar_row_id", "partner_company"]
 _SUBSET = ["subset_hash", "subset_check"]
+_GROUP = ["country", "pair", "partner_size", "partner_reach"]
 
 
 def _shortlist(partners: DataFrame, key: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
@@ -56,6 +60,11 @@ def _jaccard(shared: Column) -> Column:
     return shared / (F.col("size") + F.col("partner_size") - shared)
 
 
+def _not_own(employer: str) -> Column:
+    """Whether ``employer`` leaves room for one other than the profile's only one. Null stands for several."""
+    return F.coalesce(F.col("employer") != F.col(employer), F.lit(True))
+
+
 def _among_short(profiles: DataFrame, partners: DataFrame, longest: int, limit: int) -> DataFrame:
     offers = _subsets(partners, longest).select(*_SUBSET, *_PARTNER, F.col("size").alias("partner_size"))
     asks = _subsets(profiles, longest).select(*_SUBSET, "profile", "size", "shared")
@@ -65,46 +74,132 @@ def _among_short(profiles: DataFrame, partners: DataFrame, longest: int, limit:
     return similar.groupBy("profile", *_PARTNER).agg(F.max("similarity").alias("similarity"))
 
 
-def neighbouring_profiles(profiles: DataFrame, longest: int) -> DataFrame:
-    """Pairs of a ``profile`` and an ``other`` that may be similar, one of them long: a fixed number each at most."""
+def neighbouring_profiles(profiles: DataFrame, longest: int, employer: str = "profile") -> DataFrame:
+    """Pairs of a ``profile`` and an ``other`` that may be similar, one of them long: a fixed number each at most.
+
+    Profiles that agree in the column ``employer`` aren't paired; a run of them meets the profiles at its two ends.
+    """
 
     def min_hash(depth: int) -> Column:
         return F.array_min(F.transform("hashes", lambda skill: F.hash(F.col("order") * _DEPTH + depth, skill)))
 
     hashes = F.transform("hard_skills", lambda skill: F.hash(skill)).alias("hashes")
-    entries = profiles.where(2 * F.col("size") > longest).select("profile", "country", "size", hashes)
+    entries = profiles.where(2 * F.col("size") > longest)
+    entries = entries.select("profile", "country", "size", hashes, F.col(employer).alias("employer"))
     signed = entries.withColumn("order", F.explode(F.sequence(F.lit(1), F.lit(_ORDERS))))
     signed = written(signed.withColumn("signature", F.array(*map(min_hash, range(_DEPTH)))))
     key = ["order", "country", "signature", "profile"]
     # Stretches of the sorted rows, unlike buckets of equal hashes, have a size that no crowd can exceed.
     in_order = signed.repartitionByRange(*key).sortWithinPartitions(*key).drop("signature")
     placed = written(in_order.withColumn("place", F.monotonically_increasing_id()))
-    stretch = Window.partitionBy(F.expr(f"place div {_STRETCH}")).orderBy("place")
-    entry = F.struct("profile", "country", "size", "hashes")
-    following = F.collect_list(entry).over(stretch.rowsBetween(1, _NEIGHBOURS))
-    pairs = placed.withColumn("following", following).withColumn("next", F.explode("following"))
+    placed = placed.withColumn("stretch", F.expr(f"place div {_STRETCH}"))
+    forwards, backwards = (Window.partitionBy("stretch").orderBy(way("place")) for way in (F.asc, F.desc))
+    entry = F.struct("profile", "country", "size", "hashes", "employer")
+
+    def before_run(way: WindowSpec) -> Column:
+        at_start = F.when(F.lag("employer").over(way) == F.col("employer"), None).otherwise(F.lag(entry).over(way))
+        return F.last(at_start, ignorenulls=True).over(way.rowsBetween(Window.unboundedPreceding, 0))
+
+    following = F.collect_list(entry).over(forwards.rowsBetween(1, _NEIGHBOURS))
+    near = placed.withColumn("near", F.concat(following, F.array(before_run(forwards), before_run(backwards))))
+    pairs = near.withColumn("next", F.explode("near"))
     pairs = pairs.withColumns({"other": F.col("next.profile"), "partner_size": F.col("next.size")})
     return (
         pairs.where((F.col("country") == F.col("next.country")) & (F.greatest("size", "partner_size") > longest))
-        .where(_jaccard(F.size(F.array_intersect("hashes", "next.hashes"))) >= 0.5)
+        .where(_not_own("next.employer") & (_jaccard(F.size(F.array_intersect("hashes", "next.hashes"))) >= 0.5))
         .select("profile", "size", "other", "partner_size")
         .union(profiles.where(F.col("size") > longest).select("profile", "size", "profile", "size"))
         .distinct()
     )
 
 
-def _with_long(profiles: DataFrame, partners: DataFrame, longest: int) -> DataFrame:
-    candidates = neighbouring_profiles(profiles, longest)
+def _parity_bits(half: int) -> Column:
+    """64 bits, of which each skill flips at most one. Two profiles differ in at least as many skills as bits."""
+    skill_hash = "xxhash64(skill)"
+    return F.bit_xor(F.expr(f"IF(getbit({skill_hash}, 6) = {half}, shiftleft(1L, int({skill_hash} & 63)), 0L)"))
+
+
+def _rare_pairs(profiles: DataFrame, longest: int) -> DataFrame:
+    """Each ``pair`` of skills that can be the two rarest a profile shares with a similar one, if either is long.
+
+    ``reach`` is how many skills it can then share at most: those two, and all that are commoner.
+    """
+    listings = profiles.where(2 * F.col("size") > longest).withColumn("skill", F.explode("hard_skills"))
+    rarest_first = (
+        look_up(listings, broadcast_if_small(written(listings.groupBy("skill").count())), ["skill"])
+        .groupBy("profile", "country", "size", "employer", "bar")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("count", "skill")))["skill"].alias("skills"),
+            F.struct(_parity_bits(0).alias("low"), _parity_bits(1).alias("high")).alias("bits"),
+        )
+    )
+    # Two similar profiles share at least a third of the sum of their sizes.
+    smallest_partner = F.when(F.col("size") > longest, F.col("size") / 2).otherwise(longest + 1)
+    rare = (F.col("size") - F.ceil((F.col("size") + smallest_partner) / 3) + 2).cast("int")
+    seconds = rarest_first.select("*", F.posexplode(F.slice("skills", 1, rare)).alias("position", "second"))
+    pairs = seconds.withColumn("first", F.explode(F.slice("skills", 1, F.col("position"))))
+    keyed = pairs.withColumns({"pair": F.xxhash64("first", "second"), "reach": F.col("size") - F.col("position") + 1})
+    return keyed.drop("skills", "position", "first", "second")
+
+
+def contending_profiles(profiles: DataFrame, longest: int) -> DataFrame:
+    """Pairs of a ``profile`` and every ``other`` whose similarity can exceed its ``bar``, one of them long.
+
+    ``employer`` is null for a profile that several offer. Profiles of the same ``employer`` aren't paired.
+    """
+
+    def beats_bar(shared: Column) -> Column:
+        return (_jaccard(shared) >= 0.5) & (_jaccard(shared) > F.col("bar"))
+
+    asks = written(_rare_pairs(profiles, longest))
+    described = (F.col(name).alias(f"partner_{name}") for name in ("size", "reach", "bits", "employer"))
+    offers = asks.select("country", "pair", F.col("profile").alias("other"), *described)
+    # A group's main employer gets a part of its own, which that employer's profiles then never enter.
+    mains = offers.groupBy(*_GROUP).agg(F.mode("partner_employer", True).alias("main"))
+    part = F.when(F.col("partner_employer") == F.col("main"), F.col("main"))
+    offers = written(look_up(offers, mains, _GROUP).withColumn("part", part).drop("main"))
+    entered = (
+        look_up(asks, offers.select(*_GROUP, "part").distinct(), ["country", "pair"], "inner")
+        .where((F.greatest("size", "partner_size") > longest) & _not_own("part"))
+        .where(beats_bar(F.least("reach", "partner_reach")))
+    )
+    differing = sum(F.bit_count(F.expr(f"bits.{half} ^ partner_bits.{half}")) for half in ("low", "high"))
+    return (
+        look_up(entered, offers.hint("merge"), [*_GROUP, "part"], "inner")
+        .where(_not_own("partner_employer") & beats_bar((F.col("size") + F.col("partner_size") - differing) / 2))
+        .select("profile", "size", "other", "partner_size")
+        .distinct()
+    )
+
+
+def _similar(candidates: DataFrame, profiles: DataFrame) -> DataFrame:
     skills = profiles.select("profile", "hard_skills")
     compared = candidates.join(skills, "profile").join(skills.toDF("other", "other_skills"), "other")
     scored = compared.withColumn("similarity", _jaccard(F.size(F.array_intersect("hard_skills", "other_skills"))))
-    similar = both_directions(scored.where(F.col("similarity") >= 0.5), "profile", "other", "similarity").distinct()
-    offered = similar.join(partners.withColumnRenamed("profile", "target"), "target")
-    return offered.select(F.col("source").alias("profile"), *_PARTNER, "similarity")
+    return scored.where(F.col("similarity") >= 0.5).select("profile", "other", "similarity")
+
+
+def _offered(similar: DataFrame, partners: DataFrame) -> DataFrame:
+    offered = similar.join(partners.withColumnRenamed("profile", "other"), "other")
+    return offered.select("profile", *_PARTNER, "similarity")
+
+
+def _with_best(members: DataFrame, found: DataFrame, limit: int) -> DataFrame:
+    """Each posting with the ``best`` partners of other employers among those found; null if its profile has none."""
+    shortlists = (
+        _shortlist(found, ["profile"], [F.desc("similarity")], limit)
+        .groupBy("profile")
+        .agg(F.sort_array(F.collect_list(F.struct("place", *_PARTNER, "similarity"))).alias("best"))
+    )
+    of_others = F.filter("best", lambda partner: partner["partner_company"] != F.col("company_name"))
+    return look_up(members, shortlists, ["profile"]).withColumn("best", F.slice(of_others, 1, limit))
 
 
 def similar_postings(postings: DataFrame, limit: int = 5, longest_short: int = LONGEST_SHORT_PROFILE) -> DataFrame:
-    """Each posting's ``limit`` most similar postings. Up to ``longest_short`` skills, none is missed."""
+    """Each posting's ``limit`` most similar postings; of several that tie for the last places, any may be chosen.
+
+    Apart from that choice, ``longest_short`` affects only the speed.
+    """
     profile = F.unhex(F.md5(F.concat_ws(",", "country", "hard_skills")))
     members = checkpointed(
         postings.select("row_id", "company_name", "country", "hard_skills")
@@ -112,18 +207,23 @@ def similar_postings(postings: DataFrame, limit: int = 5, longest_short: int = L
         .where(F.col("size") >= MIN_SKILLS)
     )
     offered = members.withColumnsRenamed({"row_id": "similar_row_id", "company_name": "partner_company"})
-    partners = checkpointed(partitioned_by(_shortlist(offered, ["profile"], [], limit), "profile"))
-    profiles = partners.where(F.col("place") == 1).select("profile", "country", "hard_skills", "size")
-
-    found = _among_short(profiles, partners, longest_short, limit).union(_with_long(profiles, partners, longest_short))
-    shortlists = (
-        _shortlist(found, ["profile"], [F.desc("similarity")], limit)
-        .groupBy("profile")
-        .agg(F.sort_array(F.collect_list(F.struct("place", *_PARTNER, "similarity"))).alias("best"))
-    )
-    of_others = F.filter("best", lambda partner: partner["partner_company"] != F.col("company_name"))
+    partners = partitioned_by(_shortlist(offered, ["profile"], [], limit), "profile")
+    employers = F.collect_set("partner_company").over(Window.partitionBy("profile"))
+    partners = checkpointed(partners.withColumn("employer", F.when(F.size(employers) == 1, F.get(employers, 0))))
+    profiles = partners.where(F.col("place") == 1).select("profile", "country", "hard_skills", "size", "employer")
+
+    neighbours = _similar(neighbouring_profiles(profiles, longest_short, "employer"), profiles)
+    neighbours = both_directions(neighbours, "profile", "other", "similarity").distinct()
+    neighbours = neighbours.withColumnsRenamed({"source": "profile", "target": "other"})
+    found = _among_short(profiles, partners, longest_short, limit).union(_offered(neighbours, partners))
+    found = written(_shortlist(found, ["profile"], [F.desc("similarity")], limit).drop("place"))
+
+    # A posting that is still short of partners takes any similar one.
+    last_place = F.coalesce(F.get("best", limit - 1)["similarity"], F.lit(0.0))
+    bars = written(_with_best(members, found, limit).groupBy("profile").agg(F.min(last_place).alias("bar")))
+    missed = _similar(contending_profiles(profiles.join(bars, "profile"), longest_short), profiles)
     return (
-        look_up(members, shortlists, ["profile"], "inner")
-        .select("row_id", F.inline(F.slice(of_others, 1, limit)))
+        _with_best(members, found.union(_offered(missed, partners)).distinct(), limit)
+        .select("row_id", F.inline("best"))
         .select("row_id", "similar_row_id", "similarity")
     )

@@ -170,6 +170,31 @@ def test_a_crowd_of_long_profiles_is_searched_whole_at_linear_cost(spark):
     assert set(itertools.chain(*many)) == set(range(3000))
 
 
+def test_a_crowd_of_one_employer_finds_the_few_postings_of_others(spark):
+    rows = [
+        (number, "Acme" if number < 3000 else f"Other {number}", "", [*"abcdefghij", f"x{number}", f"y{number}"], [])
+        for number in range(3006)
+    ]
+    found = tuples(similar.similar_postings(frame(spark, POSTINGS, rows)))
+    assert len(found) == len(set(found)) == 5 * len(rows)
+    assert all(max(row_id, other) >= 3000 and similarity == 10 / 14 for row_id, other, similarity in found)
+
+
+def test_long_profiles_get_their_very_best_partners(spark):
+    generator = random.Random(7)
+    lists = [sorted(generator.sample("abcdefghijklmnopqrstuvwxyz", generator.randint(5, 16))) for _ in range(1200)]
+    rows = [(number, generator.choice("AAAAAABCD"), "", generator.choice(lists)) for number in range(1500)]
+    postings = frame(spark, POSTINGS, [(*row, []) for row in rows])
+    assert share_of_best(similar.similar_postings(postings), rows) == 1
+
+
+@pytest.mark.parametrize(("employer", "bar"), [("'Acme'", "0D"), ("string(id)", "10 / 14")])
+def test_a_crowd_is_not_paired_within_one_employer_or_for_a_tie(spark, employer, bar):
+    skills = "concat(split('abcdefghij', ''), array(string(id), string(-id - 1))) AS hard_skills"
+    columns = ["id AS profile", "'' AS country", "12 AS size", skills, f"{employer} AS employer", f"{bar} AS bar"]
+    assert similar.contending_profiles(spark.range(3000).selectExpr(*columns), 8).isEmpty()
+
+
 def test_skill_reach_is_close_to_the_true_counts(spark, folder):
     exact = defaultdict(lambda: {"companies": set(), "links": set()})
     for row in evaluate(folder, "placed_rows"):
