@@ -2,7 +2,8 @@
 
 Two Zstandard dictionaries are trained, one on toxic and one on ordinary text. Every window of a document
 is compressed with both, and its gain is the number of bytes that the toxic dictionary saves. The shares
-of windows whose gain reaches each of several thresholds are calibrated into a probability.
+of windows whose gain reaches each of several thresholds are calibrated into a probability. That is done for
+the whole text and for its worst passage, and the higher one counts, so clean text does not dilute a dense passage.
 
 Two things make a few toxic words stand out of ordinary prose. Compression is word-based (Moffat, 1989):
 every word is written as a code of fixed size, so that shared syllables don't count as matches. And each
@@ -12,7 +13,8 @@ would only cancel out, and leave noise behind.
 
 from __future__ import annotations
 
-from collections import Counter
+import math
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -28,6 +30,7 @@ from laborlake.operators.ranking import first_per_key
 from laborlake.sources.scratch import scratch_scope, written
 
 WINDOW_WORDS = 16
+PASSAGE_WINDOWS = 16
 # In bytes. Each word that only the toxic dictionary has gains about five.
 GAIN_THRESHOLDS = (3, 8, 13)
 _CODE_BYTES = 8
@@ -40,16 +43,24 @@ _MIN_LIFT, _MIN_EVIDENCE = 8, 6
 # Training documents count as copies if they agree in any of this many MinHashes of their triples of words.
 _FAMILY_HASHES = 3
 _RIDGE = 1e-3
+# A passage stands out if chance would make one as dense in less than this share of texts.
+_CHANCE = 0.01
 _SPACE_PUNCTUATION = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
 
 
 class ToxicityModel(NamedTuple):
-    """The two dictionaries, a weight for each of ``GAIN_THRESHOLDS``, and the log-odds without any gain."""
+    """The two dictionaries, a weight for each of ``GAIN_THRESHOLDS``, and the log-odds without any gain.
+
+    The worst passage has its own weights and bias. Fitted together with those of the whole text, on examples
+    that are toxic throughout, they would be too weak to condemn a text alone.
+    """
 
     toxic_dictionary: bytes
     ordinary_dictionary: bytes
     weights: tuple[float, ...]
     bias: float
+    passage_weights: tuple[float, ...]
+    passage_bias: float
 
 
 def _plain_words(text: str) -> list[bytes]:
@@ -75,24 +86,44 @@ def _compressor(dictionary: bytes) -> Callable[[bytes], bytes]:
     return zstandard.ZstdCompressor(dict_data=content, compression_params=settings).compress
 
 
-def _gain_profile(text: Column, toxic_dictionary: bytes, ordinary_dictionary: bytes) -> Column:
-    """For each threshold, the root of the share of windows that reach it; the root evens out the variance."""
+def _densest(places: Sequence[int]) -> int:
+    """The most of some ascending window numbers that lie in one run of ``PASSAGE_WINDOWS``."""
+    return max((bisect_left(places, place + PASSAGE_WINDOWS) - rank for rank, place in enumerate(places)), default=0)
+
+
+def _stands_out(peak: int, count: int, windows: int) -> bool:
+    """Whether ``count`` gains scattered at random over the windows would hardly ever put ``peak`` into one passage."""
+    return peak > 1 and count * math.comb(PASSAGE_WINDOWS - 1, peak - 1) * (count / windows) ** (peak - 1) < _CHANCE
+
+
+def _profiles(gains: Sequence[int]) -> list[list[float]]:
+    """For each threshold, the root of the share of windows that reach it; the root evens out the variance.
 
+    There are two such profiles: the shares of the whole text, and the highest of any passage. Chance matches
+    bunch somewhere in a long enough text, so unless a passage stands out, the second repeats the first.
+    """
+    reaching = [[place for place, gain in enumerate(gains) if gain >= least] for least in GAIN_THRESHOLDS]
+    peaks = [_densest(places) for places in reaching]
+    # Four imagined windows without gain keep one chance match from condemning a short text.
+    whole = [(len(places) / (len(gains) + 4)) ** 0.5 for places in reaching]
+    if not any(_stands_out(peak, len(places), len(gains)) for peak, places in zip(peaks, reaching)):
+        return [whole, whole]
+    return [whole, [(peak / (PASSAGE_WINDOWS + 4)) ** 0.5 for peak in peaks]]
+
+
+def _gain_profiles(text: Column, toxic_dictionary: bytes, ordinary_dictionary: bytes) -> Column:
     def compress_windows(texts: pa.Array) -> pa.Array:
         as_toxic, as_ordinary = _compressor(toxic_dictionary), _compressor(ordinary_dictionary)
 
-        def profile(codes: bytes) -> list[float]:
+        def profiles(codes: bytes) -> list[list[float]]:
             starts = range(0, len(codes), WINDOW_WORDS * _CODE_BYTES)
             windows = (codes[start : start + starts.step] + _PADDING for start in starts)
-            gains = Counter(len(as_ordinary(window)) - len(as_toxic(window)) for window in windows)
-            reaching = (sum(count for gain, count in gains.items() if gain >= least) for least in GAIN_THRESHOLDS)
-            # Four imagined windows without gain keep one chance match from condemning a short text.
-            return [(count / (len(starts) + 4)) ** 0.5 for count in reaching]
+            return _profiles([len(as_ordinary(window)) - len(as_toxic(window)) for window in windows])
 
-        return pa.array([profile(_coded(content.as_py())) for content in texts], pa.list_(pa.float64()))
+        return pa.array([profiles(_coded(content.as_py())) for content in texts], pa.list_(pa.list_(pa.float64())))
 
     # The flag keeps the optimizer from copying the compression into filters and running it twice.
-    return F.arrow_udf(compress_windows, "array<double>").asNondeterministic()(text)
+    return F.arrow_udf(compress_windows, "array<array<double>>").asNondeterministic()(text)
 
 
 def _training_sample(documents: DataFrame, labels: DataFrame, max_documents: int) -> DataFrame:
@@ -172,24 +203,31 @@ def fit_toxicity_model(documents: DataFrame, labels: DataFrame, max_documents: i
     """Train on the documents that ``labels`` marks as ``toxic`` 0 or 1; leave out the labels you evaluate on.
 
     At most ``max_documents`` of them are used, drawn by a hash of their ids. Their texts stay in the
-    cluster: only the dictionaries' words and one gain profile per document are gathered. Null labels
+    cluster: only the dictionaries' words and two gain profiles per document are gathered. Null labels
     are ignored, and a document labelled both ways is toxic. Without toxic examples nothing is found toxic.
     """
     with scratch_scope(documents.sparkSession):
         sample = _training_sample(documents, labels, max_documents)
         dictionaries = _dictionaries(sample)
-        *weights, bias = _calibrated(sample.select(_gain_profile(F.col("text"), *dictionaries), "toxic").collect())
-    return ToxicityModel(*dictionaries, tuple(weights), bias)
+        examples = sample.select(_gain_profiles(F.col("text"), *dictionaries), "toxic").collect()
+    *weights, bias = _calibrated([(whole, toxic) for (whole, _), toxic in examples])
+    *passage_weights, passage_bias = _calibrated([(passage, toxic) for (_, passage), toxic in examples])
+    return ToxicityModel(*dictionaries, tuple(weights), bias, tuple(passage_weights), passage_bias)
 
 
 def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
-    """The probability that a text is toxic, from all its windows however long it is.
+    """The probability that a text is toxic, as a whole or in one passage, from all its windows however long it is.
 
     Null and empty texts score as any text without gain does, and equal texts score equally.
     """
-    profile = _gain_profile(or_empty(text), model.toxic_dictionary, model.ordinary_dictionary)
-    terms = F.zip_with(profile, F.lit(list(model.weights)), lambda share, weight: share * weight)
-    return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(model.bias), lambda total, term: total + term)))
+
+    def log_odds(profile: Column, weights: Column) -> Column:
+        terms = F.zip_with(F.array_append(profile, 1.0), weights, lambda share, weight: share * weight)
+        return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+
+    profiles = _gain_profiles(or_empty(text), model.toxic_dictionary, model.ordinary_dictionary)
+    calibrations = F.lit([[*model.weights, model.bias], [*model.passage_weights, model.passage_bias]])
+    return 1 / (1 + F.exp(-F.array_max(F.zip_with(profiles, calibrations, log_odds))))
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:

@@ -48,6 +48,14 @@ def test_the_last_word_of_a_long_text_counts(spark, model):
     assert spoiled > plain
 
 
+def test_a_toxic_passage_is_found_anywhere_in_a_text_of_any_length(spark, model):
+    passage = edited(prose(2, 100), 2, 10, INSULTS)
+    surroundings = [(0, 20_000), (9_001, 11_000), (20_000, 0), (100_000, 100_000)]
+    texts = [f"{prose(3, before)} {passage} {prose(4, after)}" for before, after in surroundings]
+    found = scores(corpus(spark, texts + [text.replace(passage, "") for text in texts]), model)
+    assert [score >= 0.5 for score in found] == [True] * len(texts) + [False] * len(texts)
+
+
 @pytest.mark.parametrize("count", [1, 2, 3, 40, 700])
 def test_every_word_of_a_dictionary_shortens_a_window(count):
     as_known = toxicity._compressor(toxicity._dictionary([{"word": f"w{number}"} for number in range(count)]))
