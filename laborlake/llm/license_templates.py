@@ -26,7 +26,17 @@ _GRANTED = _replaceable("granted", "licensed|licenced|released|distributed|publi
 _UNDER = f"{_GRANTED} under {_optional('the terms of')} {_optional(_replaceable('article', 'the|a|an'))}"
 _HOLDER = _replaceable("holder", ".{1,12}")
 _BULLET = _replaceable("bullet", ".{0,1}")
-
+# Typographic quotation marks count as part of a word.
+_AS_IS = _replaceable("as-is", "as is|“as is”|‘‘as is’’")
+_EXPRESS = _replaceable("express", "express|expressed")
+_NONINFRINGEMENT = _replaceable("noninfringement", "noninfringement|non-infringement")
+
+_NO_WARRANTY = f"""
+    THE SOFTWARE IS PROVIDED {_AS_IS}, WITHOUT WARRANTY OF ANY KIND, {_EXPRESS} OR IMPLIED, INCLUDING BUT NOT
+    LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND {_NONINFRINGEMENT}. IN NO EVENT
+    SHALL {_HOLDER} BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+    OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+"""
 _MIT = f"""
     Permission is hereby granted, free of charge, to any person obtaining a copy of
     {_replaceable("files", ".{1,10}")} (the "Software"), to deal in the Software without restriction, including
@@ -34,11 +44,16 @@ _MIT = f"""
     sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the
     following conditions: The above copyright notice and this permission notice
     {_optional("(including the next paragraph)")} shall be included in all copies or substantial portions of the
-    Software.
+    Software. {_NO_WARRANTY}
 """
 _ISC = f"""
     Permission to use, copy, modify, and{_optional("/or")} distribute this software for any purpose with or without
     fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.
+    THE SOFTWARE IS PROVIDED {_AS_IS} AND {_HOLDER} {_replaceable("disclaims", "disclaims|disclaim")} ALL WARRANTIES
+    WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL
+    {_HOLDER} BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER
+    RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS
+    ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.
 """
 _BSD_CONDITIONS = f"""
     Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
@@ -51,7 +66,25 @@ _BSD_NO_ENDORSEMENT = f"""
     {_BULLET} Neither the name of {_HOLDER} nor the names of its contributors may be used to endorse or promote
     products derived from this software without specific prior written permission.
 """
-_BSD_DISCLAIMER = f'THIS SOFTWARE IS PROVIDED {_optional(f"BY {_HOLDER}")} "AS IS"'
+_BSD_DISCLAIMER = f"""
+    THIS SOFTWARE IS PROVIDED {_optional(f"BY {_HOLDER}")} {_AS_IS} AND ANY {_EXPRESS} OR IMPLIED WARRANTIES,
+    INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+    DISCLAIMED. IN NO EVENT SHALL {_HOLDER} BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR
+    CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE,
+    DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT,
+    STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE,
+    EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
+_UNLICENSE = f"""
+    This is free and unencumbered software released into the public domain. Anyone is free to copy, modify, publish,
+    use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any
+    purpose, commercial or non-commercial, and by any means. In jurisdictions that recognize copyright laws, the
+    author or authors of this software dedicate any and all copyright interest in the software to the public domain.
+    We make this dedication for the benefit of the public at large and to the detriment of our heirs and successors.
+    We intend this dedication to be an overt act of relinquishment in perpetuity of all present and future rights to
+    this software under copyright law. {_NO_WARRANTY}
+    {_optional(f"For more information, please refer to {_replaceable('scheme', 'http|https')}://unlicense.org")}
+"""
 _APACHE = f"""
     {_UNDER} Apache {_optional("Software")} {_optional(_LICENSE)},
     {_replaceable("version", "Version 2|v2|2")}{_optional(".0")}
@@ -99,6 +132,6 @@ TEMPLATES = (
     _creative_commons("BY-NC", "Attribution-NonCommercial"),
     _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
     _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
-    Template("unlicense-text", "unlicense", "This is free and unencumbered software released into the public domain."),
+    Template("unlicense-text", "unlicense", _UNLICENSE),
     Template("rights-reserved-notice", "all-rights-reserved", "All rights reserved."),
 )

@@ -25,11 +25,51 @@ BSD = """
        following disclaimer in the documentation and/or other materials provided with the distribution.
     {third}
     THIS SOFTWARE IS PROVIDED BY ACME WIDGETS LTD. ``AS IS''
+    AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY
+    AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL ACME WIDGETS LTD. BE LIABLE FOR ANY DIRECT,
+    INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF
+    SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY
+    THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN
+    ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
 """
 THIRD_CLAUSE = """
     3. Neither the name of Acme Widgets nor the names of its contributors may be used to endorse or promote
        products derived from this software without specific prior written permission.
 """
+NO_WARRANTY = """
+    THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO
+    THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+    {holders} BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+    OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+"""
+MIT = """
+    Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+    documentation files (the "Software"), to deal in the Software without restriction, including without limitation
+    the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and
+    to permit persons to whom the Software is furnished to do so, subject to the following conditions:
+    The above copyright notice and this permission notice shall be included in all copies or substantial portions of
+    the Software.
+""" + NO_WARRANTY.format(holders="AUTHORS OR COPYRIGHT HOLDERS")
+ISC = """
+    Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+    granted, provided that the above copyright notice and this permission notice appear in all copies.
+    THE SOFTWARE IS PROVIDED “AS IS” AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING
+    ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL,
+    DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS,
+    WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE
+    USE OR PERFORMANCE OF THIS SOFTWARE.
+"""
+UNLICENSE = f"""
+    This is free and unencumbered software released into the public domain.
+    Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code
+    form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means.
+    In jurisdictions that recognize copyright laws, the author or authors of this software dedicate any and all
+    copyright interest in the software to the public domain. We make this dedication for the benefit of the public at
+    large and to the detriment of our heirs and successors. We intend this dedication to be an overt act of
+    relinquishment in perpetuity of all present and future rights to this software under copyright law.
+    {NO_WARRANTY.format(holders="AUTHORS")}
+    For more information, please refer to <https://unlicense.org/>
+"""
 
 
 @given(st.text("abcd", max_size=30))
@@ -70,6 +110,17 @@ def test_regions_may_vary_but_mandatory_wording_may_not(spark):
     assert found[0][2] == 1 and found[2][2] == 0
 
 
+@pytest.mark.parametrize("label", ["mit", "isc", "bsd-2-clause", "bsd-3-clause", "unlicense"])
+def test_a_licence_text_is_matched_to_its_end(spark, label):
+    bsd = {"bsd-2-clause": BSD.format(third=""), "bsd-3-clause": BSD.format(third=THIRD_CLAUSE)}
+    whole = {"mit": MIT, "isc": ISC, "unlicense": UNLICENSE, **bsd}[label]
+    # These altered licences are made up for the test.
+    restricted = whole.replace("IN NO EVENT", "The Software shall be used for Good, not Evil. IN NO EVENT")
+    liable = whole.replace("IN NO EVENT", "IN ANY EVENT")
+    found = tuples(licenses.scan_licenses(corpus(spark, [whole, restricted, liable])), "doc_id", "labels", "coverage")
+    assert found == [(0, [label], 1), (1, [], 0), (2, [], 0)]
+
+
 def test_odd_rows(spark):
     texts = [None, "", f"{prose(1, 199_997)} cc by nc", "cc by nc " * 20_000]
     rows = with_clashing_columns(corpus(spark, texts, [(None, "cc by nc x", None)] * 2))
