@@ -21,6 +21,9 @@ QUERIES = {
         queries.packed_pieces,
         queries.document_shards,
         queries.nearest_vectors,
+        queries.periodic_run_report,
+        queries.source_divergence,
+        queries.formatted_chats,
     )
 }
 

@@ -7,10 +7,23 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laborlake.llm import impact_search, licenses, mixing, near_duplicates, quality, repeats, sharding, toxicity, urls
+from laborlake.llm import (
+    chat,
+    divergence,
+    impact_search,
+    licenses,
+    mixing,
+    near_duplicates,
+    quality,
+    repeats,
+    sharding,
+    toxicity,
+    urls,
+)
 from laborlake.llm.corpus import is_held_out, labelled_sample, or_empty
 from laborlake.llm.license_templates import MENTIONS
 from laborlake.llm.packing import pack_pieces
+from laborlake.llm.queries import digests
 from laborlake.llm.tokenization import token_pieces
 from laborlake.sources.landed import table_path
 
@@ -28,7 +41,7 @@ END_OF_DOCUMENT = 2
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of the tables ``documents``, ``labels``, ``pages`` and ``embeddings``."""
+    """One of the tables ``documents``, ``labels``, ``pages``, ``embeddings`` and ``conversations``."""
     return spark.read.parquet(table_path(folder, name))
 
 
@@ -132,3 +145,24 @@ def quality_verdicts(spark: SparkSession, folder: str, max_trusted: int = 20_000
     good = training_labels(spark, folder).where("quality = 1").select("doc_id").distinct()
     log_ratios = quality.fit_log_ratios(documents, labelled_sample(documents, good, max_trusted))
     return quality.judge_quality(documents, log_ratios)
+
+
+def periodic_run_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How many loops of words each document has, the longest of them, and a digest of what is left without them."""
+    return digests.run_digests(read(spark, folder, "documents"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """For each source in each language, how far every other source is from it and the ten terms it favours most."""
+    profiles = divergence.term_profiles(read(spark, folder, "documents"))
+
+    def part(name: str, rows: DataFrame, item: str) -> DataFrame:
+        return rows.select("lang", "source", F.lit(name).alias("part"), F.col(item).alias("item"), "value", "rank")
+
+    pairs, terms = divergence.pair_divergences(profiles), divergence.distinctive_terms(profiles)
+    return part("pair", pairs, "other").union(part("term", terms, "term"))
+
+
+def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:
+    """Each conversation as token ids, with a loss mask over what the assistant says."""
+    return chat.format_conversations(read(spark, folder, "conversations"), default_tokenizer())

@@ -99,3 +99,24 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, max_tok
 
     texts = documents.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
     return texts.mapInArrow(tokenize, from_arrow_schema(_PIECES))
+
+
+class ByteVocabulary:
+    """A byte-level BPE tokenizer, from whose ids any text can be restored exactly. It can be broadcast."""
+
+    def __init__(self, tokenizer_file: str):
+        self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
+        parsed = json.loads(self._definition)
+        self._ranks = _byte_ranks(parsed)
+        if self._ranks is None:
+            raise ValueError(f"{tokenizer_file} is not plain byte-level BPE, so its ids may not give the text back")
+        self.size = 1 + max([*self._ranks.values(), *(token["id"] for token in parsed["added_tokens"])])
+
+    def encoder(self) -> Callable[[str], np.ndarray]:
+        """A function from a text to its ids, to which the names of special tokens are ordinary text."""
+        return _encoder(self._definition, self._ranks)
+
+    def token_bytes(self) -> list[bytes]:
+        """What each id stands for."""
+        by_id = {rank: token for token, rank in self._ranks.items()}
+        return [by_id.get(token_id, b"") for token_id in range(self.size)]

@@ -114,3 +114,47 @@ def fewest_bins(lengths: Sequence[int], capacity: int) -> int:
             if load + length <= capacity
         }
     return min(map(len, packings))
+
+
+def runs(sequence: Sequence, min_length: int = 6, min_repeats: int = 4) -> list[tuple[int, int, int]]:
+    smallest_period = {}
+    for period in range(1, len(sequence) // min_repeats + 1):
+        same = bytes(one == other for one, other in zip(sequence, sequence[period:]))
+        for stretch in re.finditer(b"\x01+", same):
+            if (length := len(stretch[0]) + period) >= max(min_length, min_repeats * period):
+                smallest_period.setdefault((stretch.start(), length), period)
+    return sorted(((*place, period) for place, period in smallest_period.items()), key=lambda run: (run[0], run[2]))
+
+
+def words_outside_runs(text: str | None) -> list[str]:
+    dropped = {place for start, length, period in runs(words(text)) for place in range(start + period, start + length)}
+    return [word for place, word in enumerate(words(text)) if place not in dropped]
+
+
+def divergences(rows: Sequence[tuple], min_documents: int) -> tuple[list[tuple], list[tuple]]:
+    """The ranked pairs and the ten favoured terms of rows of language, source and text."""
+    counts, spread, pairs, favoured = defaultdict(Counter), defaultdict(Counter), [], []
+    for lang, source, text in ([value or "" for value in row] for row in rows):
+        terms = re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", text.encode().lower().decode())
+        counts[lang, source].update(terms)
+        spread[lang].update(set(terms))
+
+    def ranked(group: tuple, values: dict[str, int]) -> list[tuple]:
+        in_order = sorted(values.items(), key=lambda entry: (-entry[1], entry[0].encode()))
+        return [(*group, item, value, rank) for rank, (item, value) in enumerate(in_order, 1)]
+
+    def shares(lang: str, counted: Counter) -> dict[str, int]:
+        weights = {term: counted[term] + 2 for term, number in spread[lang].items() if number >= min_documents}
+        mass = sum(weights.values())
+        return {term: 1 + 10**9 * weight // mass for term, weight in weights.items()}
+
+    def apart(p: int, q: int) -> int:
+        return (p - q) ** 2 // (p + q)
+
+    for (lang, source), own in counts.items():
+        peers = {other: counted for (other_lang, other), counted in counts.items() if other_lang == lang}
+        p, q = shares(lang, own), shares(lang, sum(peers.values(), Counter()))
+        far = {other: sum(map(apart, p.values(), shares(lang, peers[other]).values())) for other in {*peers} - {source}}
+        pairs += ranked((lang, source), far)
+        favoured += ranked((lang, source), {t: apart(p[t], q[t]) for t in p if own[t] and p[t] > q[t]})[:10]
+    return sorted(pairs), sorted(favoured)
