@@ -15,12 +15,12 @@ from laborlake.sources.scratch import checkpointed
 MAX_BROADCAST_BYTES = 16 << 20
 
 
-def is_small(lookup: DataFrame) -> bool:
-    """Whether the files that a lookup is read from are small enough to broadcast."""
+def is_small(lookup: DataFrame, parts: int = 1) -> bool:
+    """Whether the files that a lookup is read from are small enough to broadcast, or one of so many even parts is."""
     total = 0
     for path in lookup.inputFiles():
         total += files.usage(lookup.sparkSession, unquote(path)).size_bytes
-        if total > MAX_BROADCAST_BYTES:
+        if total > MAX_BROADCAST_BYTES * parts:
             return False
     return total > 0
 

@@ -41,7 +41,7 @@ def run_backfill(spark: SparkSession, landed: str, raw_table: str, rules: SkillR
             name_list(F.array_except("old_names", all_skill_names())).alias("lost"),
         )
         writes = [
-            lambda: table.replace(POSTINGS, rows.select(*stored.columns)),
+            lambda: table.rewrite(POSTINGS, rows.select(*stored.columns)),
             lambda: table.replace(REPORT, report.distinct()),
         ]
         concurrently(spark, writes)

@@ -1,9 +1,13 @@
-"""The raw table of postings, and loading dated batches into it."""
+"""The raw table of postings, and loading dated batches into it.
+
+The table is bucketed by link. A load shuffles only its own rows, adds a file to each bucket that they fall
+into, and rewrites just the files that hold a link it replaces.
+"""
 
 from __future__ import annotations
 
 import datetime
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,15 +17,26 @@ from laborlake.operators.columns import conform, no_rows
 from laborlake.operators.joins import salted_look_up
 from laborlake.operators.upsert import fold_batches, keep_last_load
 from laborlake.schemas import RAW_JOB_POSTINGS, RAW_TABLE
+from laborlake.sources.buckets import Buckets
 from laborlake.sources.dataset import Dataset
-from laborlake.sources.scratch import written
+from laborlake.sources.scratch import scratch_scope, written
 
 POSTINGS = "raw_job_postings"
 LINK = ["job_link"]
 _UNLINKED_ROW = ["batch_date", "row_id", "fetched_at"]
 
 
-def import_postings(stored: DataFrame, location: str) -> None:
+def link_buckets(number: int, **options: int) -> Buckets:
+    """A layout for the raw table. Choose at least one bucket per core, and few enough that each fills a file."""
+    return Buckets(*LINK, number, "fetched_at", **options)
+
+
+def buckets_of(table: Dataset) -> Buckets | None:
+    """The layout of a raw table. Unless told otherwise, a new one gets a bucket for each core of the cluster."""
+    return table.buckets(POSTINGS) if POSTINGS in table else link_buckets(table.spark.sparkContext.defaultParallelism)
+
+
+def import_postings(stored: DataFrame, location: str, buckets: Buckets | None = None) -> None:
     """Start a raw table as a copy of postings kept elsewhere. Does nothing if the table exists.
 
     Columns that they lack are null, except that rows without ids get a hash of their content.
@@ -29,7 +44,16 @@ def import_postings(stored: DataFrame, location: str) -> None:
     table = Dataset(stored.sparkSession, location)
     if POSTINGS not in table:
         identified = stored if "row_id" in stored.columns else stored.withColumn("row_id", F.xxhash64("*"))
-        load(table, conform(identified, RAW_TABLE))
+        rows = conform(identified, RAW_TABLE).withColumn("streamed", F.lit(False))
+        table.replace(POSTINGS, rows, buckets=buckets or buckets_of(table))
+        table.commit()
+
+
+def compact(spark: SparkSession, location: str, buckets: Buckets | None = None) -> None:
+    """Merge the files that many loads have left in each bucket, or move a grown table into more ``buckets``."""
+    table = Dataset(spark, location)
+    table.compact(POSTINGS, buckets)
+    table.commit()
 
 
 def read_postings(spark: SparkSession, location: str) -> DataFrame:
@@ -37,6 +61,20 @@ def read_postings(spark: SparkSession, location: str) -> DataFrame:
     return Dataset(spark, location).read(POSTINGS)
 
 
+def upsert(table: Dataset, rows: DataFrame, removed_links: DataFrame | None = None) -> None:
+    """:func:`load` for rows that are in the table's layout, without the commit. ``removed_links`` go as well."""
+    if POSTINGS in table:
+        table.upsert(POSTINGS, rows, LINK, removed_links)
+    else:
+        table.replace(POSTINGS, rows, buckets=buckets_of(table))
+
+
+def with_loaded_batches(table: Dataset, feed: str, digests: Mapping[str, str]) -> dict[str, Any]:
+    """The note to commit once a feed's batches of some more dates are in."""
+    feeds = table.notes.get("loaded_batches", {})
+    return {"loaded_batches": feeds | {feed: feeds.get(feed, {}) | digests}}
+
+
 def load(table: Dataset, rows: DataFrame, streamed: bool = False, **notes: Any) -> None:
     """Replace the held rows whose link is among ``rows`` and add ``rows``, all in one commit.
 
@@ -44,7 +82,8 @@ def load(table: Dataset, rows: DataFrame, streamed: bool = False, **notes: Any)
     """
     if missing := [name for name in RAW_JOB_POSTINGS.names if name not in rows.columns]:
         raise ValueError(f"rows are replaced whole, so a load without {missing} would erase stored values")
-    table.upsert(POSTINGS, conform(rows.withColumn("streamed", F.lit(streamed)), RAW_TABLE), LINK)
+    with scratch_scope(table.spark):
+        upsert(table, conform(rows.withColumn("streamed", F.lit(streamed)), RAW_TABLE))
     table.commit(**notes)
 
 
@@ -87,5 +126,5 @@ def load_batches(
         # The rows of a changed batch replace themselves by their links, but those without one would be doubled.
         unlinked = table.read(POSTINGS).where("job_link IS NULL").select(*_UNLINKED_ROW).distinct()
         rows = salted_look_up(rows, written(unlinked), _UNLINKED_ROW, "left_anti", [F.col("job_link").isNull()])
-    load(table, rows, loaded_batches=feeds | {feed: loaded | digests})
+    load(table, rows, **with_loaded_batches(table, feed, digests))
     return dates

@@ -107,26 +107,25 @@ def run_merge(spark: SparkSession, target: str) -> bool:
 
     The models end up as a full rebuild with the same build date would leave them. They are committed
     together with a new check report and the list of changed fact rows. If the raw table has been replaced
-    whole, as by a backfill, they are rebuilt.
+    whole, as by a backfill, or the version that they came from has expired, they are rebuilt.
     """
     published = Dataset(spark, target)
     built_from = published.notes.get("built_from", {})
     if not built_from.get("source_version"):
         raise ValueError(f"{target} holds no star schema that was built from a versioned raw table")
-    raw = Dataset(spark, built_from["source"])
-    former = Dataset(spark, raw.location, built_from["source_version"])
-    if raw.version == former.version:
+    raw, former = Dataset(spark, built_from["source"]), built_from["source_version"]
+    if raw.version == former:
         return False
 
     build_date = datetime.date.fromisoformat(built_from["build_date"])
-    loaded = raw.upserted_since(POSTINGS, former.version)
+    loaded = raw.upserted_since(POSTINGS, former)
     if loaded is None:
         views = [name for name in star_schema.MODELS if name not in published]
         star_schema.run_build(spark, raw.location, target, build_date, views)
         return True
     published.notes["built_from"] = built_from | {"source_version": raw.version}
     with scratch_scope(spark):
-        _merge(published, former.read(POSTINGS), loaded, build_date)
+        _merge(published, Dataset(spark, raw.location, former).read(POSTINGS), loaded, build_date)
     published.commit()
     return True
 

@@ -7,6 +7,7 @@ A dataset is a folder of related tables::
 
 Writers add files and then publish the next version file. Nothing is overwritten or deleted, so a stopped
 job leaves the last version readable, and a running reader is never disturbed. Reading is a plain scan.
+A table can be bucketed by its key, and can have a name in the session's catalog that follows each commit.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ import dataclasses
 import json
 import logging
 import uuid
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial, reduce
 from typing import Any
 from urllib.parse import unquote
 
@@ -26,13 +27,17 @@ from pyspark.sql.types import StringType, StructType
 
 from laborlake.operators.columns import no_rows
 from laborlake.operators.joins import salted_look_up
-from laborlake.sources import files
+from laborlake.session import concurrently
+from laborlake.sources import catalog, files
+from laborlake.sources.buckets import Buckets
 from laborlake.sources.formats import JSON_LINES_OPTIONS
 from laborlake.sources.scratch import written
 
 _FORMAT_OPTIONS = {"parquet": {}, "json": JSON_LINES_OPTIONS}
 # Named like a partition, the folders of all writes can be read as one partitioned table.
 _WRITE = "write"
+_SQL_NAMES = "sql_names"
+_KEPT_FROM = "kept-from-"
 
 
 @dataclasses.dataclass(frozen=True)
@@ -45,6 +50,11 @@ class _Table:
     partition_by: Sequence[str] = ()
     files: Sequence[str] = ()
     upserted: Sequence[str] = ()
+    bucketing: Sequence[Any] | None = None
+
+    @property
+    def buckets(self) -> Buckets | None:
+        return self.bucketing and Buckets(*self.bucketing)
 
 
 def _within_table(file_address: str) -> str:
@@ -65,8 +75,10 @@ class Dataset:
         self.notes: dict[str, Any] = {}
         self._tables: dict[str, _Table] = {}
         self._upserted: dict[str, list[str]] = {}
+        if version and version < self.oldest_version():
+            raise LookupError(f"version {version} of {self.location} has expired")
         if self.version:
-            state = json.loads(files.read_text(spark, self._version_file(self.version)))
+            state = json.loads(files.read_text(spark, self.version_file(self.version)))
             self.notes = state["notes"]
             self._tables = {name: _Table(**table) for name, table in state["tables"].items()}
 
@@ -77,16 +89,29 @@ class Dataset:
         """The rows of a table."""
         return self._scan(name, self._table(name).files)
 
+    def read_matching(self, name: str, keys: DataFrame, how: str = "left_semi") -> DataFrame:
+        """The rows whose key is in a written table of distinct ``keys``; with "left_anti", all the others.
+
+        A null key matches nothing. If the table is bucketed by that key, none of its rows is shuffled.
+        """
+        if self._is_bucketed_by(name, keys.columns):
+            return self.buckets(name).join(self._scan_buckets(name, self._table(name).files), keys, how)
+        return salted_look_up(self.read(name), keys.dropna(), keys.columns, how)
+
+    def buckets(self, name: str) -> Buckets | None:
+        """How a table is bucketed, if it is."""
+        return self._table(name).buckets
+
     def data_files(self, name: str) -> list[str]:
-        """The files that this version of a table consists of. Retention jobs must keep these."""
+        """The files that this version of a table consists of."""
         return [f"{self.location}/{name}/{file}" for file in self._table(name).files]
 
     def upserted_since(self, name: str, version: int) -> DataFrame | None:
         """The rows that upserts have brought after an earlier version, each with the ``version`` that brought it.
 
-        None if they don't tell the whole story, because the table has been replaced since.
+        None if they don't tell the whole story, because the table has been replaced since or that version has expired.
         """
-        if self._table(name).created_in > version:
+        if max(self._table(name).created_in, self.oldest_version()) > version:
             return None
 
         def brought_by(number: int) -> DataFrame:
@@ -96,18 +121,33 @@ class Dataset:
         return reduce(DataFrame.union, map(brought_by, range(version + 1, self.version + 1)))
 
     def replace(
-        self, name: str, rows: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()
+        self,
+        name: str,
+        rows: DataFrame,
+        file_format: str = "parquet",
+        partition_by: Sequence[str] = (),
+        buckets: Buckets | None = None,
     ) -> None:
-        """Create a table, or replace it whole."""
-        table = _Table(rows.schema.toNullable().jsonValue(), self.version + 1, file_format, partition_by)
+        """Create a table, or replace it whole. Only an unpartitioned Parquet table can have ``buckets``."""
+        if buckets and (partition_by or file_format != "parquet"):
+            raise ValueError("only an unpartitioned Parquet table can be bucketed")
+        schema = rows.schema.toNullable().jsonValue()
+        table = _Table(schema, self.version + 1, file_format, partition_by, bucketing=buckets)
         self._tables[name] = dataclasses.replace(table, files=self._write(name, table, rows))
 
-    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Add rows to a table, creating it if need be."""
+    def rewrite(self, name: str, rows: DataFrame) -> None:
+        """Replace all rows of a table and keep its layout."""
+        table = self._table(name)
+        self.replace(name, rows, table.file_format, table.partition_by, table.buckets)
+
+    def append(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), buckets: Buckets | None = None
+    ) -> None:
+        """Add rows to a table, creating it with the given layout if need be."""
         if name in self:
             self._swap(name, [], self._write(name, self._tables[name], rows))
         else:
-            self.replace(name, rows, partition_by=partition_by)
+            self.replace(name, rows, partition_by=partition_by, buckets=buckets)
 
     def replace_where(self, name: str, rows: DataFrame, condition: Column, partition_by: Sequence[str] = ()) -> None:
         """Remove the held rows that meet a condition, then add ``rows``. The table is created if need be."""
@@ -125,17 +165,26 @@ class Dataset:
     ) -> None:
         """Remove the held rows whose key is in ``rows`` or ``removed_keys``, then add ``rows``.
 
-        A scan of the key columns finds the files that hold such rows, and only those are written anew.
-        The table is created if need be.
+        A scan of the key columns finds the files that hold such rows, and only those are written anew. If the table
+        is bucketed by the key, neither step shuffles a held row. The table is created if need be.
         """
         if name not in self:
             self.replace(name, rows)
             return
-        added = self._write(name, self._tables[name], rows)
-        keys = self._scan(name, added).select(*key)
-        keys = keys if removed_keys is None else keys.union(removed_keys.select(*key))
-        keys = written((keys if null_keys_match else keys.dropna()).distinct())
-        self._remove(name, lambda held, removed: salted_look_up(held, keys, key, "semi" if removed else "anti"))
+
+        def keys_of(incoming: DataFrame) -> DataFrame:
+            keys = incoming.select(*key)
+            keys = keys if removed_keys is None else keys.union(removed_keys.select(*key))
+            return written((keys if null_keys_match else keys.dropna()).distinct())
+
+        if self._is_bucketed_by(name, key) and not null_keys_match:
+            rows = written(rows)
+            write = partial(self._write, name, self._tables[name], rows)
+            added, _ = concurrently(self.spark, [write, lambda: self._remove_from_buckets(name, keys_of(rows))])
+        else:
+            added = self._write(name, self._tables[name], rows)
+            keys = keys_of(self._scan(name, added))
+            self._remove(name, lambda held, removed: salted_look_up(held, keys, key, "semi" if removed else "anti"))
         self._swap(name, [], added)
         self._upserted.setdefault(name, []).extend(added)
 
@@ -143,10 +192,11 @@ class Dataset:
         """Leave a table out of the next version. Its files stay for readers of earlier versions."""
         self._tables.pop(name, None)
 
-    def compact(self, name: str) -> None:
-        """Write a table that many small loads have split up anew, in files of even size."""
-        table = self._table(name)
-        self._swap(name, table.files, self._write(name, table, self.read(name).hint("rebalance", *table.partition_by)))
+    def compact(self, name: str, buckets: Buckets | None = None) -> None:
+        """Write a table that many small loads have split up anew in even files, or into other ``buckets``."""
+        table = dataclasses.replace(self._table(name), bucketing=buckets or self.buckets(name))
+        rows = self.read(name) if table.buckets else self.read(name).hint("rebalance", *table.partition_by)
+        self._tables[name] = dataclasses.replace(table, files=self._write(name, table, rows))
 
     def commit(self, **notes: Any) -> None:
         """Publish all changes at once."""
@@ -156,17 +206,61 @@ class Dataset:
             for name, table in sorted(self._tables.items())
         }
         state = json.dumps({"notes": self.notes, "tables": tables}, indent=1)
-        files.publish_text(self.spark, self._version_file(self.version + 1), state)
+        files.publish_text(self.spark, self.version_file(self.version + 1), state)
         self.version, self._upserted = self.version + 1, {}
         logging.getLogger(__name__).info("published version %d of %s", self.version, self.location)
+        for sql_name in filter(self.is_exposed_as, self.notes.get(_SQL_NAMES, {})):
+            self._point(sql_name)
+
+    def expose(self, tables: Mapping[str, str], hidden_columns: Sequence[str] = (), **notes: Any) -> None:
+        """Show some unpartitioned Parquet tables under the SQL names that map to them, now and after each commit.
+
+        Names and ``notes`` that are new to the dataset are committed.
+        """
+        if any(table.partition_by or table.file_format != "parquet" for table in map(self._table, tables.values())):
+            raise ValueError("only an unpartitioned Parquet table can have a SQL name")
+        names, before = {sql_name: [name, *hidden_columns] for sql_name, name in tables.items()}, self.notes
+        self.notes = before | notes | {_SQL_NAMES: before.get(_SQL_NAMES, {}) | names}
+        for sql_name in tables:
+            self._point(sql_name)
+        if self.notes != before:
+            self.commit()
+
+    def is_exposed_as(self, sql_name: str) -> bool:
+        """Whether a name in this session's catalog follows one of the tables."""
+        return sql_name in self.notes.get(_SQL_NAMES, {}) and self.spark.catalog.tableExists(sql_name)
+
+    def version_file(self, version: int) -> str:
+        """Where the files of a version are listed."""
+        return f"{self.location}/_versions/{version:08d}.json"
+
+    def oldest_version(self) -> int:
+        """The first version that has not expired."""
+        marker = files.last_name(self.spark, f"{self.location}/_versions", f"{_KEPT_FROM}{'[0-9]' * 8}")
+        return int(marker.removeprefix(_KEPT_FROM)) if marker else 1
+
+    def expire_before(self, version: int) -> None:
+        """Refuse to open earlier versions from now on. Their files stay where they are."""
+        if self.oldest_version() < version <= self.version:
+            files.publish_text(self.spark, f"{self.location}/_versions/{_KEPT_FROM}{version:08d}", "")
+
+    def _point(self, sql_name: str) -> None:
+        name, *hidden_columns = self.notes[_SQL_NAMES][sql_name]
+        if name not in self:
+            catalog.forget_table(self.spark, sql_name)
+            return
+        table = self._tables[name]
+        shown = StructType([field for field in StructType.fromJson(table.schema) if field.name not in hidden_columns])
+        location = catalog.file_pattern(f"{self.location}/{name}", table.files)
+        catalog.point_table(self.spark, sql_name, shown, location, table.buckets.clause if table.buckets else "")
 
     def _table(self, name: str) -> _Table:
         if name not in self:
             raise LookupError(f"no table {name} has been published at {self.location}")
         return self._tables[name]
 
-    def _version_file(self, version: int) -> str:
-        return f"{self.location}/_versions/{version:08d}.json"
+    def _is_bucketed_by(self, name: str, key: Sequence[str]) -> bool:
+        return self.buckets(name) is not None and list(key) == [self.buckets(name).key]
 
     def _newest_version(self) -> int:
         name = files.last_name(self.spark, f"{self.location}/_versions", "[0-9]*.json")
@@ -184,15 +278,35 @@ class Dataset:
         if touched := [_within_table(address) for [address] in removed.select("_file").distinct().collect()]:
             self._swap(name, touched, self._write(name, self._tables[name], select(self._scan(name, touched), False)))
 
-    def _write(self, name: str, table: _Table, rows: DataFrame) -> list[str]:
+    def _remove_from_buckets(self, name: str, keys: DataFrame) -> None:
+        """Drop the files that hold nothing but these keys, and rewrite those that hold others too."""
+        table = self._tables[name]
+        held = self._scan_buckets(name, table.files).select(*keys.columns, "_metadata.file_path")
+        marked = table.buckets.join(held, keys.withColumn("_removed", F.lit(True)), "left")
+        per_file = marked.groupBy("file_path").agg(F.count("_removed").alias("removed"), F.count("*").alias("held"))
+        touched = {_within_table(row.file_path): row for row in per_file.where("removed > 0").collect()}
+        rewritten = []
+        if mixed := [file for file, row in touched.items() if row.removed < row.held]:
+            kept = table.buckets.join(self._scan_buckets(name, mixed), keys, "left_anti")
+            rewritten = self._write(name, table, kept, is_spread=True)
+        self._swap(name, list(touched), rewritten)
+
+    def _write(self, name: str, table: _Table, rows: DataFrame, is_spread: bool = False) -> list[str]:
         schema = StructType.fromJson(table.schema)
         held = {field.name: field.dataType.simpleString() for field in schema}
         if dict(rows.dtypes) != held:
             raise ValueError(f"rows with columns {rows.dtypes} don't fit a table with columns {held}")
         folder, options = f"{self.location}/{name}/{_WRITE}={uuid.uuid4().hex}", _FORMAT_OPTIONS[table.file_format]
-        rows.write.options(**options).partitionBy(*table.partition_by).save(folder, table.file_format)
+        if table.buckets:
+            table.buckets.write((rows if is_spread else table.buckets.spread(rows)).to(schema), folder)
+        else:
+            rows.write.options(**options).partitionBy(*table.partition_by).save(folder, table.file_format)
         return sorted(map(_within_table, self.spark.read.load(folder, table.file_format, schema).inputFiles()))
 
+    def _scan_buckets(self, name: str, table_files: Sequence[str]) -> DataFrame:
+        table, location = self._table(name), catalog.file_pattern(f"{self.location}/{name}", table_files)
+        return table.buckets.scan(self.spark, StructType.fromJson(table.schema), location)
+
     def _scan(self, name: str, table_files: Sequence[str]) -> DataFrame:
         table = self._table(name)
         schema = StructType.fromJson(table.schema)

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import contextlib
+import re
 import uuid
 from collections.abc import Iterator
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from laborlake.session import shuffle_tasks
 
 
 class Usage(NamedTuple):
@@ -56,6 +59,19 @@ def modified_at(spark: SparkSession, location: str) -> int:
     return system.getFileStatus(path).getModificationTime()
 
 
+def listing(spark: SparkSession, location: str) -> DataFrame:
+    """The ``path``, ``size_bytes`` and ``modified_at`` of each file that Spark would read at or under a path."""
+    found = spark.read.load(location, "binaryFile", recursiveFileLookup=True)
+    # Tasks are sized for the files' content, which is not read here.
+    described = found.select("path", "length", "modificationTime").coalesce(shuffle_tasks(spark))
+    return described.toDF("path", "size_bytes", "modified_at")
+
+
+def without_wildcards(path: str) -> str:
+    """A path as Spark's readers must be given it, so that they don't take any of it for a glob pattern."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of one small UTF-8 file."""
     system, path = _resolve(spark, location)
