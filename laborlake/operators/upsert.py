@@ -12,6 +12,8 @@ from laborlake.operators.ranking import first_per_key
 
 # A change in any of these makes a new version of a posting.
 VERSIONED_COLUMNS = ("company", "location", "job_title", "job_description", "employment_type", "job_flexibility")
+# What tells one stored posting from another.
+IDENTITY = ("job_link", "_unlinked_id")
 
 
 def keep_last_load(rows: DataFrame, loads: DataFrame, key: Sequence[str], load: str) -> DataFrame:
@@ -29,10 +31,14 @@ def fold_batches(batches: DataFrame) -> DataFrame:
     return keep_last_load(batches, batches, ["job_link"], "batch_date")
 
 
+def with_identity(rows: DataFrame) -> DataFrame:
+    """Add what ``IDENTITY`` needs beside the link: the id of a row that has none."""
+    return rows.withColumn("_unlinked_id", F.when(F.col("job_link").isNull(), F.col("row_id")))
+
+
 def newest_per_link(rows: DataFrame, version: Sequence[str]) -> DataFrame:
     """Per link, the row with the greatest ``version``. Rows without a link all stay, once per ``row_id``."""
-    keyed = rows.withColumn("_unlinked_id", F.when(F.col("job_link").isNull(), F.col("row_id")))
-    return first_per_key(keyed, ["job_link", "_unlinked_id"], [F.desc(name) for name in version]).drop("_unlinked_id")
+    return first_per_key(with_identity(rows), IDENTITY, [F.desc(name) for name in version]).drop("_unlinked_id")
 
 
 def newer_than_held(rows: DataFrame, held: DataFrame, version: Sequence[str]) -> DataFrame:
@@ -45,6 +51,17 @@ def newer_than_held(rows: DataFrame, held: DataFrame, version: Sequence[str]) ->
     return rows.join(newest, [identity == F.col("_held"), F.struct(*version) <= F.col("_held_version")], "left_anti")
 
 
+def not_yet_held(newest: DataFrame, held: DataFrame, version: Sequence[str], arrival: DataFrame) -> DataFrame:
+    """:func:`newer_than_held` for the ``newest`` rows of an ``arrival``, against a large table.
+
+    Held rows from before the whole arrival can't beat any of it. Filtering them out lets the scan
+    skip their files, which is nearly all of the table when arrivals come in order.
+    """
+    earliest = arrival.agg(F.min(version[0]).cast("string")).first()[0]
+    recent = held.where(F.col(version[0]) >= F.lit(earliest).cast(held.schema[version[0]].dataType))
+    return newer_than_held(newest, recent, version)
+
+
 def batch_log(stored: DataFrame, batches: DataFrame) -> DataFrame:
     """What each batch does to the table, worked out from link counts without applying any of them.
 

@@ -1,28 +1,28 @@
 """Streams of postings, in which the newest version of a link wins whenever it arrives.
 
-The state of these jobs is the published table itself. An arrival is cut down to the rows that are
-newer than what the table holds, so late, repeated and replayed rows fall away without a watermark.
+No watermark is needed: late, repeated and replayed rows lose to the versions that are already known.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from laborlake.functions.page_fields import DEFAULT_SITE, Site
 from laborlake.operators.extraction import postings_as_delivered
+from laborlake.operators.ranking import top_per_key
 from laborlake.operators.star import listed_skills
-from laborlake.operators.upsert import newer_than_held, newest_per_link
-from laborlake.plans import raw_table
+from laborlake.operators.upsert import IDENTITY, newest_per_link, not_yet_held, with_identity
 from laborlake.plans.lookups import Lookups
-from laborlake.plans.raw_table import LINK, POSTINGS
+from laborlake.plans.raw_table import LINK
 from laborlake.schemas import SKILL_COLUMNS
 from laborlake.session import concurrently
 from laborlake.sources.dataset import Dataset
 from laborlake.sources.scratch import checkpointed
+from laborlake.streaming.gathering import Contest, gather
 from laborlake.streaming.runner import StreamJob
 
 SKILL_DEMAND = "skill_demand"
@@ -32,50 +32,57 @@ _BATCH_VERSION = ("batch_date", "fetched_at", "row_id")
 _FETCH_VERSION = ("fetched_at", "row_id")
 
 
-def _not_yet_held(newest: DataFrame, held: DataFrame, version: Sequence[str], arrival: DataFrame) -> DataFrame:
-    """The rows of ``newest`` that beat every held version of their link.
+def _with_advances(stream: DataFrame, version: Sequence[str]) -> DataFrame:
+    """A stream's rows, and among them one marked ``_advanced`` for each link whose version a micro-batch raises.
 
-    Held rows from before the whole arrival can't beat any of it. Filtering them out lets the scan
-    skip their files, which is nearly all of the table when arrivals come in order.
+    The keyed state holds just each link's greatest version and when it came, not its row. It is kept by a plain
+    aggregation, so a link with many rows is reduced in each task before the shuffle.
     """
-    earliest = arrival.agg(F.min(version[0]).cast("string")).first()[0]
-    recent = held.where(F.col(version[0]) >= F.lit(earliest).cast(held.schema[version[0]].dataType))
-    return newer_than_held(newest, recent, version)
+    # The clock stands still during a micro-batch, and shows the same time when that is replayed.
+    earliness = -F.unix_micros(F.current_timestamp())
+    rows = with_identity(stream)
+    newest = F.max(F.struct(*version, "earliness")).alias("newest")
+    versions = rows.withColumn("earliness", earliness).groupBy(*IDENTITY).agg(newest)
+    advanced = versions.where(F.col("newest.earliness") == earliness).select(*IDENTITY, F.lit(True).alias("_advanced"))
+    return rows.unionByName(advanced, allowMissingColumns=True)
+
+
+def _winners(arrival: DataFrame, version: Sequence[str]) -> DataFrame:
+    """Of a micro-batch of :func:`_with_advances`, the newest row of each marked link: it sorts next to the mark."""
+    leading = top_per_key(arrival, IDENTITY, [F.desc(name) for name in ("_advanced", *version)], 2, "_place")
+    follows_mark = F.lag("_advanced").over(Window.partitionBy(*IDENTITY).orderBy("_place"))
+    return leading.withColumn("_advanced", follows_mark).where("_advanced")
 
 
 def start_batch_upsert(spark: SparkSession, job: StreamJob) -> StreamingQuery:
     """Keep a raw table with the newest row per link of the enriched batches as they land.
 
-    The later batch wins, then the later fetch. Rows without a link are all kept, each once.
+    The later batch wins, then the later fetch. Rows without a link are all kept, each once. An arrival's winners
+    are told from the stream's state, without reading the table, and are merged into it at the job's pace.
     """
 
-    def upsert(arrival: DataFrame, table: Dataset) -> None:
-        newest = newest_per_link(arrival, _BATCH_VERSION)
-        if POSTINGS in table:
-            newest = _not_yet_held(newest, table.read(POSTINGS), _BATCH_VERSION, arrival)
-        raw_table.load(table, newest, streamed=True)
+    def take(arrival: DataFrame, table: Dataset) -> None:
+        gather(table, _winners(arrival, _BATCH_VERSION), Contest(_BATCH_VERSION), job.pace)
 
-    return job.start(job.read(spark, "posting_batches"), upsert)
+    return job.start(_with_advances(job.read(spark, "posting_batches"), _BATCH_VERSION), take)
 
 
 def start_page_load(spark: SparkSession, job: StreamJob, lookups: Lookups, site: Site = DEFAULT_SITE) -> StreamingQuery:
-    """Load posting pages into a raw table as they land: the English ones, with salaries and skills.
+    """Load posting pages into a raw table, at the job's pace: the English ones, with salaries and skills.
 
     A streamed posting replaces rows that were loaded in any other way, and streamed rows fetched before it.
-    Salary answers and dictionary entries that land meanwhile count from the next arrival on.
+    Salary answers and dictionary entries that land meanwhile count from the next arrival on. Whether a page
+    counts is only known after its language vote, so versions are not kept as state but compared at each merge.
     """
 
-    def load(extracted: DataFrame, table: Dataset) -> None:
+    def take(extracted: DataFrame, table: Dataset) -> None:
         # Each step below reads the one before it more than once.
         records = checkpointed(extracted.withColumnRenamed("fetch_id", "record_id"))
         english = lookups.add_skills(records).withColumnRenamed("record_id", "row_id")
-        newest = newest_per_link(english, _FETCH_VERSION)
-        if POSTINGS in table:
-            held = table.read(POSTINGS).where("streamed")
-            newest = _not_yet_held(newest, held, _FETCH_VERSION, records)
-        raw_table.load(table, lookups.add_salaries(checkpointed(newest)), streamed=True)
+        priced = lookups.add_salaries(checkpointed(newest_per_link(english, _FETCH_VERSION)))
+        gather(table, priced, Contest(_FETCH_VERSION, only_streamed_rivals=True), job.pace)
 
-    return job.start(postings_as_delivered(job.read(spark, "detail_pages"), site), load, lookups.prepare)
+    return job.start(postings_as_delivered(job.read(spark, "detail_pages"), site), take, lookups.prepare)
 
 
 def _demand_of(links: DataFrame, sign: int) -> DataFrame:
@@ -97,7 +104,7 @@ def start_skill_demand(spark: SparkSession, job: StreamJob) -> StreamingQuery:
         newest = newest_per_link(arrival, _BATCH_VERSION)
         if _CURRENT_LINKS in tables:
             held = tables.read(_CURRENT_LINKS)
-            newest = checkpointed(_not_yet_held(newest, held, _BATCH_VERSION, arrival))
+            newest = checkpointed(not_yet_held(newest, held, _BATCH_VERSION, arrival))
             replaced = held.join(newest, LINK, "left_semi")
             entries = tables.read(SKILL_DEMAND).union(_demand_of(newest, 1)).union(_demand_of(replaced, -1))
         else:

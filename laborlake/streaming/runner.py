@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import dataclasses
+import datetime
+import threading
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -36,6 +38,21 @@ def without_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     return stream.mapInArrow(distinct_per_block, stream.schema.toNullable()).dropDuplicates(list(key))
 
 
+@dataclasses.dataclass(frozen=True)
+class Pace:
+    """When a stream of postings merges the rows that it has gathered into the raw table.
+
+    That is once they are ``share`` of the table's rows, or the first has waited for ``max_wait``. A merge can
+    rewrite most of the table, so the share bounds how many rows are rewritten for each that arrives.
+    """
+
+    share: float = 0.1
+    max_wait: datetime.timedelta = datetime.timedelta(hours=1)
+
+
+EVERY_ARRIVAL = Pace(share=0)
+
+
 @dataclasses.dataclass(frozen=True)
 class StreamJob:
     """Where a streaming job reads and writes, and at what pace.
@@ -49,6 +66,9 @@ class StreamJob:
     target: str
     interval: str | None = None
     max_bytes_per_batch: int | None = None
+    pace: Pace = Pace()
+    # Held by whoever writes to the target, which has one writer at a time.
+    lock: threading.Lock = dataclasses.field(default_factory=threading.Lock, repr=False, compare=False)
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """A landed table as a stream, under its declared schema."""
@@ -63,34 +83,26 @@ class StreamJob:
         """Call ``apply`` with each micro-batch and the target, after ``prepare``, whose scratch tables are kept.
 
         A micro-batch comes again if the job stops before its progress is saved, so applying one
-        twice must have the effect of applying it once.
+        twice must have the effect of applying it once. The state of a stream has no bound, so it is
+        kept on disk by RocksDB unless the session names a state store.
         """
         spark = stream.sparkSession
 
         def apply_batch(rows: DataFrame, _batch_id: int) -> None:
             prepare()
-            with scratch_scope(spark):
+            with self.lock, scratch_scope(spark):
                 apply(rows, Dataset(spark, self.target))
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return (
-            stream.writeStream.outputMode("update")
-            .foreachBatch(apply_batch)
-            .option("checkpointLocation", f"{self.target}/_progress")
-            .trigger(**trigger)
-            .start()
-        )
+        writer = stream.writeStream.outputMode("update").foreachBatch(apply_batch).trigger(**trigger)
+        with changed_settings(spark, {name: spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}):
+            return writer.start(checkpointLocation=f"{self.target}/_progress")
 
     def keep_table(self, totals: DataFrame, name: str, key: Sequence[str]) -> StreamingQuery:
-        """Keep a table equal to a streaming aggregation, writing only the groups that change.
-
-        Its state has no bound, so it is kept on disk by RocksDB unless the session names a state store.
-        """
+        """Keep a table equal to a streaming aggregation, writing only the groups that change."""
 
         def upsert(changed: DataFrame, target: Dataset) -> None:
             target.upsert(name, changed, key)
             target.commit()
 
-        spark = totals.sparkSession
-        with changed_settings(spark, {name: spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}):
-            return self.start(totals, upsert)
+        return self.start(totals, upsert)
