@@ -1,17 +1,21 @@
-"""Similarity of titles by their longest common subsequence (LCS). Runs in Python workers."""
+"""Similarity of titles by their longest common subsequence (LCS), and an index for it. Runs in Python workers."""
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Sequence
 from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 
-# Pairs whose bounds are worked out in one matrix product.
-_PAIRS_PER_STEP = 250_000
-# In a large alphabet, several characters share a column. That only loosens the bounds.
-_MAX_COLUMNS = 1024
+_GROUP_SIZE = 8
+# Groups are opened so many at a time at first, and then this many times as many in each step.
+_FIRST_GROUPS, _GROWTH = 16, 8
+# So many character counts get a bit of their own. Rarer ones are only added up, which loosens the bounds.
+_MAX_BITS = 512
+# Candidates that fit a machine word are scored together, once there are enough of them to pay for the set-up.
+_WORD_BITS, _MIN_BATCH, _MAX_BATCH = 64, 32, 2048
 
 
 def letter_masks(text: str) -> dict[str, int]:
@@ -40,48 +44,117 @@ def _numbered_letters(text: str) -> list[tuple[str, int]]:
     return [(letter, number) for letter, count in Counter(text).items() for number in range(count)]
 
 
-def best_matches(titles: Sequence[str], candidates: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-    """For each title, the index of the first most similar candidate, and that similarity.
+def _ones(bits: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(bits).sum(axis=0, dtype=np.int32)
 
-    A common subsequence can't be longer than the number of characters two texts share in any order,
-    and one matrix product gives that bound for many pairs. Candidates are then scored from the
-    highest bound down until none can win any more, which leaves a handful per title.
+
+def _ceilings(shared: np.ndarray, lengths: np.ndarray, title_length: int) -> np.ndarray:
+    """The scores that so many shared characters would give if they all came in the same order."""
+    return 200 * shared / (lengths + title_length) if title_length else 100.0 * (lengths == 0)
+
+
+def _clustered(flags: np.ndarray, members: np.ndarray) -> np.ndarray:
+    """Some rows in an order in which alike ones share a group: they are halved along their main direction."""
+    if len(members) <= _GROUP_SIZE:
+        return members
+    centred = flags[members] - flags[members].mean(axis=0, dtype=np.float32)
+    along = centred @ centred[0]
+    for _ in range(3):
+        along = centred @ (np.sign(along) @ centred)
+    middle = -(-len(members) // (2 * _GROUP_SIZE)) * _GROUP_SIZE
+    halves = np.split(members[np.argsort(along, kind="stable")], [middle])
+    return np.concatenate([_clustered(flags, half) for half in halves])
+
+
+class Match(NamedTuple):
+    """A candidate's number and score, and how many candidates had to be ``bounded`` and ``scored`` to find it."""
+
+    candidate: int
+    score: float
+    bounded: int
+    scored: int
+
+
+class TitleIndex:
+    """At least one candidate text, in small groups of similar length and character counts.
+
+    A common subsequence can't be longer than the number of characters that two texts share in any order. With a
+    bit for "has the n-th a", that number is one AND and a count of bits. A group keeps its range of lengths and the
+    bits that any and that all of its members have, which bound the score of the whole group at once.
     """
-    columns: dict[tuple[str, int], int] = {}
-    held = [[columns.setdefault(letter, len(columns)) for letter in _numbered_letters(text)] for text in candidates]
-    candidate_letters = _count_rows(held, len(columns)).T
-    candidate_lengths = np.array([len(text) for text in candidates])
-
-    winners, scores = np.zeros(len(titles), np.int64), np.zeros(len(titles))
-    titles_per_step = 1 + _PAIRS_PER_STEP // (len(candidates) + 1)
-    for start in range(0, len(titles), titles_per_step):
-        step = titles[start : start + titles_per_step]
-        held = [[columns[letter] for letter in _numbered_letters(title) if letter in columns] for title in step]
-        shared = (_count_rows(held, len(columns)) @ candidate_letters).astype(np.float64)
-        lengths = np.array([len(title) for title in step])[:, None] + candidate_lengths
-        bounds = np.where(lengths == 0, 100.0, 200 * shared / np.maximum(lengths, 1))
-        for number, (title, title_bounds) in enumerate(zip(step, bounds), start):
-            winners[number], scores[number] = _best_within_bounds(title, candidates, title_bounds)
-    return winners, scores
-
-
-def _count_rows(held_columns: list[list[int]], width: int) -> np.ndarray:
-    counts = np.zeros((len(held_columns), min(width, _MAX_COLUMNS)), np.float32)
-    rows = np.repeat(np.arange(len(held_columns)), np.fromiter(map(len, held_columns), int))
-    np.add.at(counts, (rows, np.fromiter(chain.from_iterable(held_columns), int) % _MAX_COLUMNS), 1)
-    return counts
-
-
-def _best_within_bounds(title: str, candidates: Sequence[str], bounds: np.ndarray) -> tuple[int, float]:
-    masks = letter_masks(title)
-    winner = int(bounds.argmax())
-    best = similarity(title, masks, candidates[winner])
-    rivals = np.flatnonzero(bounds >= best)
-    rivals = rivals[np.argsort(-bounds[rivals], kind="stable")][1:]
-    for rival, bound in zip(rivals.tolist(), bounds[rivals].tolist()):
-        if (bound, -rival) < (best, -winner):
-            break
-        score = similarity(title, masks, candidates[rival])
-        if (score, -rival) > (best, -winner):
-            winner, best = rival, score
-    return winner, best
+
+    def __init__(self, candidates: Sequence[str]):
+        self._candidates, self._own_lengths = candidates, np.array([len(text) for text in candidates])
+        self._code_points = np.array(candidates, f"U{_WORD_BITS}").view(np.uint32).reshape(-1, _WORD_BITS)
+        letters = [_numbered_letters(text) for text in candidates]
+        commonest = Counter(chain.from_iterable(letters)).most_common(_MAX_BITS)
+        self._bit_values = {letter: 1 << number for number, (letter, _) in enumerate(commonest)}
+        bits = np.array([self._bits(held) for held in letters])
+        flags = np.unpackbits(bits.view(np.uint8), axis=1)
+
+        order = _clustered(flags, np.arange(len(candidates)))
+        self._members = np.pad(order, (0, -len(order) % _GROUP_SIZE), "edge").reshape(-1, _GROUP_SIZE)
+        self._member_bits = np.ascontiguousarray(bits.T[:, self._members])
+        self._lengths = self._own_lengths[self._members]
+        self._rare = self._lengths - _ones(self._member_bits)
+        self._any, self._all = (join.reduce(self._member_bits, axis=2) for join in (np.bitwise_or, np.bitwise_and))
+        self._shortest, self._longest, self._most_rare = self._lengths.min(1), self._lengths.max(1), self._rare.max(1)
+
+    def _bits(self, letters: list[tuple[str, int]]) -> np.ndarray:
+        held = sum(self._bit_values.get(letter, 0) for letter in letters)
+        return np.frombuffer(held.to_bytes(8 * -(-len(self._bit_values) // 64) or 8, "little"), np.uint64)
+
+    def _scores(self, title: str, masks: dict[str, int], rivals: np.ndarray) -> np.ndarray:
+        """:func:`similarity` with the roles exchanged: each candidate is one word, and the title is walked through."""
+        scores, lengths = np.empty(len(rivals)), self._own_lengths[rivals]
+        alone = (lengths > _WORD_BITS) | (lengths == 0) | (len(rivals) < _MIN_BATCH)
+        scores[alone] = [similarity(title, masks, self._candidates[rival]) for rival in rivals[alone].tolist()]
+        if alone.all():
+            return scores
+        texts, lengths = self._code_points[rivals[~alone]], lengths[~alone]
+        places = {letter: np.packbits(texts == ord(letter), bitorder="little").view("<u8") for letter in masks}
+        rows = ~np.zeros(len(texts), np.uint64)
+        for letter in title:
+            matched = rows & places[letter]
+            rows = (rows + matched) | (rows - matched)
+        common = np.bitwise_count(~rows << (_WORD_BITS - lengths).astype(np.uint64)).astype(int)
+        scores[~alone] = 200 * common / (lengths + len(title))
+        return scores
+
+    def best(self, title: str, tolerance: float = 0) -> Match:
+        """The first most similar candidate; with a ``tolerance``, one that is at most so many points worse.
+
+        Groups are opened from the highest bound down, and their members scored from the highest bound down. The
+        search stops as soon as no bound that is left could beat the best score by more than the tolerance.
+        """
+        bits, masks = self._bits(_numbered_letters(title))[:, None], letter_masks(title)
+        rare = len(title) - _ones(bits)
+        shared, foreign = _ones(self._any & bits) + np.minimum(self._most_rare, rare), _ones(self._all & ~bits)
+        lengths = np.clip(shared + foreign, self._shortest, self._longest)
+        group_bounds = _ceilings(np.minimum(shared, lengths - foreign), lengths, len(title))
+
+        winner, best, bounded, scored = 0, -np.inf, 0, 0
+        closed, step = np.arange(len(group_bounds)), _FIRST_GROUPS
+        while len(closed):
+            closed = closed[np.argpartition(-group_bounds[closed], min(step, len(closed) - 1))]
+            opened, closed, step = closed[:step], closed[step:], step * _GROWTH
+            shared = _ones(self._member_bits[:, opened] & bits[:, None]) + np.minimum(self._rare[opened], rare)
+            rivals, bounds = self._members[opened].ravel(), _ceilings(shared, self._lengths[opened], len(title)).ravel()
+            waiting = np.flatnonzero(bounds >= best + tolerance)
+            waiting = waiting[np.lexsort((rivals[waiting], -bounds[waiting]))]
+            while len(waiting):
+                # The first few usually settle the matter, so batches start small.
+                batch = np.sort(rivals[waiting[: min(1 + 3 * scored, _MAX_BATCH)]])
+                scores = self._scores(title, masks, batch)
+                if (scores.max(), -batch[scores.argmax()]) > (best, -winner):
+                    winner, best = batch[scores.argmax()], scores.max()
+                waiting, scored, bar = waiting[len(batch) :], scored + len(batch), best + tolerance
+                waiting = waiting[np.where(rivals[waiting] < winner, bounds[waiting] >= bar, bounds[waiting] > bar)]
+            closed, bounded = closed[group_bounds[closed] >= best + tolerance], bounded + len(bounds)
+        return Match(int(winner), float(best), bounded, scored)
+
+    def best_matches(self, titles: Sequence[str], tolerance: float = 0) -> tuple[np.ndarray, np.ndarray]:
+        """The candidate and the score of each title's :meth:`best` match."""
+        found = {title: self.best(title, tolerance) for title in set(titles)}
+        winners, scores = [found[title].candidate for title in titles], [found[title].score for title in titles]
+        return np.array(winners, np.int64), np.array(scores, np.float64)

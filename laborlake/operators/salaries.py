@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laborlake.functions import histograms, json_values
+from laborlake.functions.title_scorers import Scorer
 from laborlake.operators.joins import as_of_join, look_up, salted_look_up
 from laborlake.operators.ranking import first_per_key
 from laborlake.operators.titles import SORTED_WORDS, match_titles
@@ -107,7 +108,11 @@ def priced_titles(matches: DataFrame, prices: DataFrame) -> DataFrame:
 
 
 def with_salaries(
-    postings: DataFrame, taxonomy: DataFrame, prices: DataFrame, threshold: float = 0, scorer: str = SORTED_WORDS
+    postings: DataFrame,
+    taxonomy: DataFrame,
+    prices: DataFrame,
+    threshold: float = 0,
+    scorer: str | Scorer = SORTED_WORDS,
 ) -> DataFrame:
     """Add the seven salary columns: all filled if the title's occupation is in ``prices``, else all null.
 

@@ -5,27 +5,30 @@ The most similar occupation wins, and the earliest in the taxonomy among equals.
 * ``sorted_words``: the longest common subsequence of the sorted, lower-cased words, against the mean length.
 * ``given_order``: the same without sorting the words.
 * ``trigrams``: the runs of three characters within words that both have, against their mean number.
+* Any :data:`~laborlake.functions.title_scorers.Scorer` of the caller's own, which is given the sorted words.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from functools import reduce
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType
 
 from laborlake.functions import title_similarity
 from laborlake.functions.histograms import to_hundredths
 from laborlake.functions.text import null_if_empty
-from laborlake.functions.title_similarity import best_matches, letter_masks, similarity
+from laborlake.functions.title_scorers import Scorer, lcs_score
+from laborlake.functions.title_similarity import TitleIndex
 from laborlake.functions.tokens import sorted_words, spaced_words, trigrams
 from laborlake.operators.joins import broadcast_if_small, look_up, partitioned_by
-from laborlake.operators.ranking import top_per_key
 from laborlake.schemas import layout
+from laborlake.session import shuffle_tasks
 from laborlake.sources.scratch import checkpointed, written
 
 # The scoring code travels with the tasks, so executors don't need the package installed.
@@ -36,8 +39,9 @@ SORTED_WORDS, GIVEN_ORDER, TRIGRAMS = SCORERS = ("sorted_words", "given_order",
 # The most occupations that one task holds. A taxonomy up to this size is broadcast.
 OCCUPATIONS_PER_TASK = 50_000
 _TITLES_PER_TILE = 200_000
-# The second pass of the approximate match lists this many occupations under a trigram, and scores this many.
-_OCCUPATIONS_PER_TRIGRAM, _SCORED_PER_TITLE = 40, 20
+# A scorer that nothing is known of sees all pairs, in tiles of at most so many.
+_PAIRS_PER_TILE = 20_000_000
+_TILE = ["shard", "block"]
 
 _MATCH = layout(title_pos=LongType(), mapped_onet_title=StringType(), score=DoubleType())
 
@@ -49,68 +53,93 @@ def taxonomy_titles(taxonomy: DataFrame) -> DataFrame:
     )
 
 
-def _words(title: str, scorer: str) -> Column:
+def _words(title: str, scorer: str | Scorer) -> Column:
     return F.array_join(spaced_words(title), " ") if scorer == GIVEN_ORDER else sorted_words(title)
 
 
-def _occupations(taxonomy: DataFrame, scorer: str = SORTED_WORDS) -> DataFrame:
+def _occupations(taxonomy: DataFrame, scorer: str | Scorer = SORTED_WORDS) -> DataFrame:
     return taxonomy_titles(taxonomy).select("title_pos", "title", _words("title", scorer).alias("occupation_words"))
 
 
-def _distinct_titles(postings: DataFrame, scorer: str = SORTED_WORDS) -> DataFrame:
+def _distinct_titles(postings: DataFrame, scorer: str | Scorer = SORTED_WORDS) -> DataFrame:
     return postings.select("job_title").dropna().distinct().withColumn("words", _words("job_title", scorer))
 
 
-def _best_per_title(matches: DataFrame) -> DataFrame:
+def _best_per_title(matches: DataFrame, title: str = "job_title") -> DataFrame:
     best = F.max_by(F.struct(*_MATCH.names), F.struct("score", F.bitwise_not("title_pos")))
-    return matches.groupBy("job_title").agg(best.alias("best")).select("job_title", "best.*")
+    return matches.groupBy(title).agg(best.alias("best")).select(title, "best.*")
 
 
-def _search_broadcast(titles: DataFrame, occupations: list[Row]) -> DataFrame:
+def _search_broadcast(titles: DataFrame, occupations: Sequence[Row], tolerance: float) -> DataFrame:
     if not occupations:
         return titles.withColumn("best", F.lit(None).cast(_MATCH)).select("job_title", "best.*")
-    shared = titles.sparkSession.sparkContext.broadcast(list(zip(*sorted(occupations))))
+    positions, names, candidates = zip(*sorted(occupations))
+    shared = titles.sparkSession.sparkContext.broadcast((pa.array(positions), pa.array(names), TitleIndex(candidates)))
 
     def nearest_occupation(words: pa.Array) -> pa.Array:
-        positions, names, candidates = shared.value
-        winners, scores = best_matches(words.to_pylist(), candidates)
-        columns = [pa.array(positions).take(winners), pa.array(names).take(winners), pa.array(scores)]
-        return pa.StructArray.from_arrays(columns, _MATCH.names)
+        *labels, index = shared.value
+        winners, scores = index.best_matches(words.to_pylist(), tolerance)
+        return pa.StructArray.from_arrays([*(label.take(winners) for label in labels), pa.array(scores)], _MATCH.names)
 
     best = F.arrow_udf(nearest_occupation, _MATCH).asNondeterministic()("words")
     return partitioned_by(titles, "words").withColumn("best", best).select("job_title", "best.*")
 
 
-def _search_tiled(titles: DataFrame, occupations: DataFrame, occupations_per_task: int) -> DataFrame:
-    """Cut both sides into pieces that fit a task, search each pair of pieces, and keep the best."""
+def _tiles(titles: DataFrame, shards: int, occupations: DataFrame, blocks: int) -> tuple[DataFrame, DataFrame]:
+    """Both sides cut into pieces and copied, so that each title shares exactly one tile with each occupation."""
+
+    def cut(rows: DataFrame, key: str, own: str, pieces: int, other: str, copies: int) -> DataFrame:
+        placed = rows.withColumn(own, F.pmod(F.xxhash64(key), F.lit(pieces)).cast("int"))
+        return partitioned_by(placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))), *_TILE)
+
+    return (
+        cut(titles, "words", "shard", shards, "block", blocks),
+        cut(occupations, "title_pos", "block", blocks, "shard", shards),
+    )
+
+
+def _search_tiled(titles: DataFrame, occupations: DataFrame, occupations_per_task: int, tolerance: float) -> DataFrame:
+    """Index and search each tile on its own, and keep each title's best."""
     titles = checkpointed(titles)
     shards = max(1, math.ceil(titles.count() / _TITLES_PER_TILE))
     blocks = math.ceil(occupations.count() / occupations_per_task)
-    tile = ["shard", "block"]
-    title_tiles = titles.withColumn("shard", F.pmod(F.hash("job_title"), F.lit(shards))).withColumn(
-        "block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    )
-    occupation_tiles = occupations.withColumn("block", F.pmod(F.hash("title_pos"), F.lit(blocks))).withColumn(
-        "shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))
-    )
 
     def search_tile(posted: pa.Table, block: pa.Table) -> pa.Table:
         block = block.sort_by("title_pos")
         posted = posted if block.num_rows else posted.slice(0, 0)
-        winners, scores = best_matches(posted["words"].to_pylist(), block["occupation_words"].to_pylist())
+        index = TitleIndex(block["occupation_words"].to_pylist() or [""])
+        winners, scores = index.best_matches(posted["words"].to_pylist(), tolerance)
         columns = [posted["job_title"], block["title_pos"].take(winners), block["title"].take(winners), scores]
         return pa.table(columns, names=["job_title", *_MATCH.names])
 
-    tiles = title_tiles.groupBy(*tile).cogroup(occupation_tiles.groupBy(*tile))
+    title_tiles, occupation_tiles = (side.groupBy(*_TILE) for side in _tiles(titles, shards, occupations, blocks))
     result_layout = "job_title string, title_pos bigint, mapped_onet_title string, score double"
-    return _best_per_title(tiles.applyInArrow(search_tile, result_layout))
+    return _best_per_title(title_tiles.cogroup(occupation_tiles).applyInArrow(search_tile, result_layout))
 
 
-def _search(titles: DataFrame, occupations: DataFrame, occupations_per_task: int) -> DataFrame:
+def _search(titles: DataFrame, occupations: DataFrame, occupations_per_task: int, tolerance: float = 0) -> DataFrame:
     rows = occupations.take(occupations_per_task + 1)
     if len(rows) <= occupations_per_task:
-        return _search_broadcast(titles, rows)
-    return _search_tiled(titles, occupations, occupations_per_task)
+        return _search_broadcast(titles, rows, tolerance)
+    return _search_tiled(titles, occupations, occupations_per_task, tolerance)
+
+
+def _search_by_scorer(
+    titles: DataFrame, occupations: DataFrame, scorer: Scorer, occupations_per_task: int, threshold: float
+) -> DataFrame:
+    """Score each distinct wording against the whole taxonomy. The pairs of a tile never leave its task."""
+    titles = checkpointed(titles)
+    wordings, size = titles.select("words").distinct(), max(occupations.count(), 1)
+    blocks = math.ceil(size / occupations_per_task)
+    # With several tiles for each task, the tasks come out even although tiles are dealt by a hash.
+    tiles = max(titles.count() * size / _PAIRS_PER_TILE, 8 * shuffle_tasks(titles.sparkSession))
+    title_tiles, occupation_tiles = _tiles(wordings, math.ceil(tiles / blocks), occupations, blocks)
+
+    score = F.nanvl(scorer(F.col("words"), F.col("occupation_words")).cast("double"), F.lit(-math.inf))
+    pairs = title_tiles.join(occupation_tiles.hint("shuffle_hash"), _TILE)
+    scored = pairs.select("words", "title_pos", F.col("title").alias("mapped_onet_title"), score.alias("score"))
+    best = _best_per_title(scored.where(F.col("score") >= threshold) if threshold > 0 else scored, "words")
+    return titles.join(best.where(F.col("score") > -math.inf), "words", "left").drop("words")
 
 
 def _search_by_trigrams(titles: DataFrame, occupations: DataFrame) -> DataFrame:
@@ -132,16 +161,20 @@ def _search_by_trigrams(titles: DataFrame, occupations: DataFrame) -> DataFrame:
 def best_occupations(
     postings: DataFrame,
     taxonomy: DataFrame,
-    scorer: str = SORTED_WORDS,
+    scorer: str | Scorer = SORTED_WORDS,
     occupations_per_task: int = OCCUPATIONS_PER_TASK,
+    threshold: float = 0,
 ) -> DataFrame:
     """For each distinct ``job_title``, exactly the best occupation under a scorer, with its unrounded ``score``.
 
-    A title is searched once however many postings carry it, and only winners leave a task.
+    A title is searched once however many postings carry it, and only winners leave a task. A best
+    occupation that scores under ``threshold`` is of no interest, and may come back as null.
     """
-    if scorer not in SCORERS:
-        raise ValueError(f"the scorer must be one of {SCORERS}, not {scorer!r}")
+    if not callable(scorer) and scorer not in SCORERS:
+        raise ValueError(f"the scorer must be a function of two columns or one of {SCORERS}, not {scorer!r}")
     titles, occupations = _distinct_titles(postings, scorer), _occupations(taxonomy, scorer)
+    if callable(scorer):
+        return _search_by_scorer(titles, occupations, scorer, occupations_per_task, threshold)
     if scorer == TRIGRAMS:
         return _search_by_trigrams(titles, occupations)
     return _search(titles, occupations, occupations_per_task)
@@ -162,11 +195,11 @@ def match_titles(
     postings: DataFrame,
     taxonomy: DataFrame,
     threshold: float = 0,
-    scorer: str = SORTED_WORDS,
+    scorer: str | Scorer = SORTED_WORDS,
     occupations_per_task: int = OCCUPATIONS_PER_TASK,
 ) -> DataFrame:
     """For each distinct ``job_title``, exactly the best occupation; null if it scores under ``threshold``."""
-    return accepted_matches(best_occupations(postings, taxonomy, scorer, occupations_per_task), threshold)
+    return accepted_matches(best_occupations(postings, taxonomy, scorer, occupations_per_task, threshold), threshold)
 
 
 def scorer_report(postings: DataFrame, taxonomy: DataFrame, step: int = 10) -> DataFrame:
@@ -195,55 +228,31 @@ def scorer_report(postings: DataFrame, taxonomy: DataFrame, step: int = 10) -> D
     return reduce(DataFrame.union, map(curve, SCORERS)).withColumns(shares)
 
 
-def _stems(words: str) -> Column:
-    """The distinct first letters of a title's words, which plural endings and most typos leave alone."""
-    return F.array_distinct(F.regexp_extract_all(words, F.lit(r"(?<![\p{L}\p{N}])[\p{L}\p{N}]{1,4}"), 0))
-
-
-def _pair_scores(left: str, right: str) -> Column:
-    def pair_similarity(titles: pa.Array, others: pa.Array) -> pa.Array:
-        pairs = zip(titles.to_pylist(), others.to_pylist())
-        return pa.array([similarity(title, letter_masks(title), other) for title, other in pairs], pa.float64())
-
-    return F.arrow_udf(pair_similarity, DoubleType())(left, right)
-
-
-def _loose_keys(words: str) -> Column:
-    """A title's trigrams, and its number of words, which is all that it shares with those in another script."""
-    return F.concat(trigrams(words), F.array(F.format_string(" %d", F.regexp_count(words, F.lit(" "))), F.lit("")))
-
+def match_titles_approximately(
+    postings: DataFrame, taxonomy: DataFrame, max_loss: float = 5, occupations_per_task: int = OCCUPATIONS_PER_TASK
+) -> DataFrame:
+    """Like :func:`match_titles`, but each search ends once its match is proven within ``max_loss`` of the best.
 
-def _blocking_index(occupations: DataFrame) -> DataFrame:
-    """Each occupation under its rarest stem, and the shortest occupations under each of the loose keys."""
-    stemmed = occupations.withColumn("needed", _stems("occupation_words")).withColumn("key", F.explode("needed"))
-    counted = stemmed.withColumn("rarity", F.struct(F.count("*").over(Window.partitionBy("key")), "key"))
-    strict = counted.groupBy(*occupations.columns, "needed").agg(F.min("rarity")["key"].alias("key"))
-    keyed = occupations.withColumn("key", F.explode(_loose_keys("occupation_words")))
-    loose = top_per_key(keyed, ["key"], [F.length("occupation_words"), "title_pos"], _OCCUPATIONS_PER_TRIGRAM, "rank")
-    index = strict.unionByName(loose.drop("rank"), allowMissingColumns=True)
-    return broadcast_if_small(written(index.withColumnRenamed("title", "mapped_onet_title")))
+    That holds for every title and any taxonomy, and every score is the true one of its pair.
+    """
+    # Both scores are rounded to hundredths afterwards.
+    tolerance = max(max_loss - 0.02, 0)
+    matches = _search(_distinct_titles(postings), _occupations(taxonomy), occupations_per_task, tolerance)
+    return accepted_matches(matches, threshold=0)
 
 
-def match_titles_approximately(postings: DataFrame, taxonomy: DataFrame, convincing_score: float = 50) -> DataFrame:
-    """Like :func:`match_titles`, at a cost per title that hardly depends on the size of the taxonomy.
+def audit_matches(postings: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """For each stored pair of title and occupation, how well they fit and how much better today's best would.
 
-    A title is first scored against the occupations whose word stems it all contains. If that gives no
-    convincing score, it is also scored against a few that share most of its trigrams. Both are found by
-    equi-joins, no title goes through the whole taxonomy, and every score is the true one of its pair.
+    ``score`` is the pair's own, worked out anew, and ``shortfall`` is how far that is below the ``best_score`` of
+    the title. It is negative where the stored occupation has left the taxonomy and no other fits as well.
     """
-    index, score = _blocking_index(_occupations(taxonomy)), _pair_scores("words", "occupation_words")
-    titles = partitioned_by(_distinct_titles(postings), "job_title")
-
-    probes = titles.withColumn("stems", _stems("words")).withColumn("key", F.explode_outer("stems"))
-    pairs = probes.join(index.where("needed IS NOT NULL"), "key").where(F.size(F.array_except("needed", "stems")) == 0)
-    likely = checkpointed(titles.join(_best_per_title(pairs.withColumn("score", score)), "job_title", "left"))
-
-    unsettled = partitioned_by(likely.where(F.nvl("score", F.lit(-1)) < convincing_score), "job_title")
-    probes = unsettled.select("job_title", "words", F.explode(_loose_keys("words")).alias("key"))
-    met = probes.join(index.where("needed IS NULL"), "key").drop("key", "needed")
-    closeness = F.col("count") / (F.length("words") + F.length("occupation_words") + 1)
-    nearest = top_per_key(
-        met.groupBy(*met.columns).count(), ["job_title"], [closeness.desc(), "title_pos"], _SCORED_PER_TITLE, "rank"
+    stored = postings.select("job_title", F.col("mapped_onet_title").alias("occupation")).dropna()
+    pairs = written(stored.groupBy("job_title", "occupation").agg(F.count("*").alias("postings")))
+    best = best_occupations(pairs, taxonomy).drop("title_pos").toDF("job_title", "best_occupation", "best_score")
+    own = lcs_score(F.col("words"), F.col("occupation_words")).alias("score")
+    worded = partitioned_by(pairs, "job_title").withColumns(
+        {"words": sorted_words("job_title"), "occupation_words": sorted_words("occupation")}
     )
-    both = likely.unionByName(nearest.withColumn("score", score), allowMissingColumns=True)
-    return accepted_matches(_best_per_title(both), threshold=0)
+    audited = worded.select(*pairs.columns, own).join(best, "job_title")
+    return audited.withColumn("shortfall", F.col("best_score") - F.col("score"))

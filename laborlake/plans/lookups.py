@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import dataclasses
+import json
 from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from laborlake.functions.title_scorers import Scorer, scorer_name
 from laborlake.operators import salaries, sentences, skills, titles
 from laborlake.operators.joins import broadcast_if_small
 from laborlake.session import concurrently
@@ -23,12 +25,15 @@ _INPUTS = {
 
 @dataclasses.dataclass(frozen=True)
 class Pricing:
-    """Whose purchasing power pay is converted at, the share of it that is paid, and how titles are matched."""
+    """Whose purchasing power pay is converted at, the share of it that is paid, and how titles are matched.
+
+    The ``scorer`` is the name of a built-in one, or any function from two columns of titles to their score.
+    """
 
     country: str = salaries.LOCAL_COUNTRY
     pay_share: float = salaries.LOCAL_PAY_SHARE
     match_threshold: float = 0.0
-    scorer: str = titles.SORTED_WORDS
+    scorer: str | Scorer = titles.SORTED_WORDS
 
 
 @dataclasses.dataclass(frozen=True)
@@ -52,6 +57,13 @@ class Lookups:
         self._rules = rules
         self._prepared_from: dict[str, list] = {}
 
+    @property
+    def settings(self) -> dict[str, str]:
+        """The pricing and the skill rules as text, by which a later run can tell whether they have changed."""
+        country, *numbers, scorer = vars(self._pricing).values()
+        pricing = [country, *map(float, numbers), scorer_name(scorer)]
+        return {"pricing": json.dumps(pricing), "rules": json.dumps(dataclasses.asdict(self._rules))}
+
     def _read(self, name: str) -> DataFrame:
         return read_table(self._spark, self._folder, name)
 

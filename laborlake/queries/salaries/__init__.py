@@ -37,11 +37,17 @@ def fuzzy_title_match(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def approx_title_match(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every posted title with a nearly best occupation, found without going through the whole taxonomy."""
+    """Every posted title with an occupation that is proven to score within five points of its best."""
     records, taxonomy = (read_table(spark, sf_dir, name) for name in ("posting_records", "occupation_titles"))
     return titles.match_titles_approximately(records, taxonomy)
 
 
+def audit_stored_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How well each stored title fits its stored occupation, against the best one of today's taxonomy."""
+    taxonomy = read_table(spark, sf_dir, "occupation_titles")
+    return titles.audit_matches(read_distinct(spark, sf_dir, "raw_job_postings"), taxonomy)
+
+
 def evaluate_title_scorers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many stored postings each title scorer and threshold would match, and how many as they are stored."""
     taxonomy = read_table(spark, sf_dir, "occupation_titles")

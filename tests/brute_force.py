@@ -203,7 +203,7 @@ def sorted_words(title: str) -> str:
 
 def similarities(title: str, others: Sequence[str]) -> np.ndarray:
     """The textbook dynamic programme for the longest common subsequence, against all ``others`` side by side."""
-    letters, lengths = _padded(tuple(others))
+    letters, lengths = padded(tuple(others))
     table = np.zeros((len(others), letters.shape[1] + 1), np.int16)
     for letter in title:
         table[:, 1:] = np.maximum(table[:, 1:], table[:, :-1] + (letters == ord(letter)))
@@ -213,13 +213,13 @@ def similarities(title: str, others: Sequence[str]) -> np.ndarray:
 
 
 @functools.lru_cache(maxsize=4)
-def _padded(texts: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
+def padded(texts: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
     lengths = np.array([len(text) for text in texts])
     return np.array([[*map(ord, text)] + [-1] * (lengths.max() + 1 - len(text)) for text in texts]), lengths
 
 
 @functools.cache
-def _taxonomy(folder: str) -> list[tuple]:
+def taxonomy(folder: str) -> list[tuple]:
     rows = sorted(landed_rows(folder, "occupation_titles"), key=lambda row: row["title_pos"])
     return list(
         zip(*((row["title_pos"], row["title"].lower(), sorted_words(row["title"])) for row in rows if row["title"]))
@@ -228,7 +228,7 @@ def _taxonomy(folder: str) -> list[tuple]:
 
 @functools.cache
 def title_match(folder: str, title: str) -> dict:
-    positions, names, words = _taxonomy(folder)
+    positions, names, words = taxonomy(folder)
     scores = similarities(sorted_words(title), words)
     best = scores.argmax()
     score = float(scores[best].round(2))

@@ -2,18 +2,19 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
 from laborlake import schemas
-from laborlake.functions.title_similarity import best_matches
+from laborlake.functions.title_similarity import TitleIndex
 from laborlake.operators import titles
 from laborlake.queries import salaries as queries
 from laborlake.sources.landed import read_table
 from tests import brute_force
-from tests.support import assert_same_rows, dicts, frame, landed_rows, tuples
+from tests.support import assert_same_rows, data_folder, dicts, frame, landed_rows, tuples
 
 TAXONOMY = [(7, "Engineer Data", "b"), (2, "Data Engineer", "a"), (3, "Accountants", ""), (0, None, "a"), (1, "", "a")]
 TEXTS = st.text("ab é🚀", max_size=80)
@@ -28,18 +29,18 @@ def best_by_brute_force(folder: str) -> list[dict]:
     return [brute_force.title_match(folder, title) for title in job_titles]
 
 
-@given(TEXTS, st.lists(TEXTS, min_size=1, max_size=12))
+@given(TEXTS, st.lists(TEXTS, min_size=1, max_size=40))
 @hypothesis_settings(max_examples=300, database=None, deadline=None)
 def test_pruned_search_finds_the_first_best_of_the_textbook_scores(title, candidates):
     scores = brute_force.similarities(title, candidates)
-    [winner], [score] = best_matches([title], candidates)
+    [winner], [score] = TitleIndex(candidates).best_matches([title])
     assert (winner, score) == (scores.argmax(), scores.max())
 
 
 def test_a_large_alphabet_loses_no_match():
     generator = random.Random(10)
     texts = ["".join(chr(0x4E00 + generator.randrange(3000)) for _ in range(30)) for _ in range(300)]
-    winners, _ = best_matches(texts[:100], texts[100:])
+    winners, _ = TitleIndex(texts[100:]).best_matches(texts[:100])
     assert list(winners) == [brute_force.similarities(title, texts[100:]).argmax() for title in texts[:100]]
 
 
@@ -87,4 +88,45 @@ def test_approximate_match_is_truly_scored_and_nearly_best(spark, folder):
         assert row["mapped_onet_title"] == occupation.lower()
         assert row["onet_score"] == brute_force.similarities(words, [brute_force.sorted_words(occupation)])[0].round(2)
         assert chosen.setdefault(words, row["title_pos"]) == row["title_pos"]
-    assert sum(row["onet_score"] >= best[row["job_title"]] - 5 for row in matches) >= 0.95 * len(matches)
+    assert all(row["onet_score"] >= best[row["job_title"]] - 5 for row in matches)
+
+
+def test_many_close_rivals_of_any_length_are_scored_together_without_error():
+    generator = random.Random(11)
+    texts = ["".join(generator.choices("ab\0", k=generator.choice([0, 5, 40, 63, 64, 65, 90]))) for _ in range(1500)]
+    expected = [brute_force.similarities(title, texts[60:]) for title in texts[:60]]
+    winners, scores = TitleIndex(texts[60:]).best_matches(texts[:60])
+    assert list(zip(winners, scores)) == [(each.argmax(), each.max()) for each in expected]
+
+
+@pytest.fixture(scope="module")
+def large_search():
+    """Sample titles, the sample taxonomy padded with made-up mixes of its words, and each title's best match."""
+    folder, generator = data_folder("sf0.01"), random.Random(12)
+    given = list(brute_force.taxonomy(folder)[2])
+    words = sorted({word for title in given for word in title.split()})
+    mixed = [" ".join(sorted(generator.sample(words, generator.randint(2, 4)))) for _ in range(40_000 - len(given))]
+    job_titles = sorted({row["job_title"] or "" for row in landed_rows(folder, "posting_records")})
+
+    def best(title: str) -> tuple[int, float]:
+        scores = np.hstack([brute_force.similarities(brute_force.sorted_words(title), part) for part in (given, mixed)])
+        return scores.argmax(), scores.max()
+
+    return given + mixed, {title: best(title) for title in generator.sample(job_titles, 40)}
+
+
+def test_the_index_proves_the_best_of_40_000_occupations_from_a_part_of_the_pairs(large_search):
+    occupations, best = large_search
+    index, pairs = TitleIndex(occupations), len(occupations) * len(best)
+    exact, close = ([index.best(brute_force.sorted_words(title), loss) for title in best] for loss in (0, 5))
+    assert [match[:2] for match in exact] == list(best.values())
+    assert sum(match.bounded for match in close) < sum(match.bounded for match in exact) < 0.5 * pairs
+    assert sum(match.scored for match in close) < sum(match.scored for match in exact) < 0.1 * pairs
+
+
+def test_every_approximate_match_among_40_000_occupations_is_within_five_points(spark, large_search):
+    occupations, best = large_search
+    taxonomy = frame(spark, schemas.OCCUPATION_TITLES, [(*row, None) for row in enumerate(occupations)])
+    matches = titles.match_titles_approximately(posted(spark, *best), taxonomy, occupations_per_task=15_000)
+    losses = [best[title][1] - score for title, score in tuples(matches, "job_title", "onet_score")]
+    assert len(losses) == len(best) and -0.01 < min(losses) and max(losses) <= 5
