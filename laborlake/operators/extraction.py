@@ -95,10 +95,11 @@ def work_terms(pages: DataFrame) -> DataFrame:
     return _once_per_fetch(_with_work_terms(_outlined(pages, frozenset())), "employment_type", "job_flexibility")
 
 
-def postings_as_delivered(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
+def postings_as_delivered(pages: DataFrame, site: Site = DEFAULT_SITE, *carried: str) -> DataFrame:
     """A posting for each successful row of ``pages``, without any shuffle: a repeated page gives two."""
     fields = _with_description(_with_work_terms(_with_header(_outlined(pages, page_fields.FIELD_TAGS), site)), site)
-    return fields.withColumnRenamed("url", "job_link").select("fetch_id", "run_id", "fetched_at", *POSTING_COLUMNS)
+    linked = fields.withColumnRenamed("url", "job_link")
+    return linked.select("fetch_id", "run_id", "fetched_at", *carried, *POSTING_COLUMNS)
 
 
 def postings(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:

@@ -61,6 +61,9 @@ LISTING_PAGES = layout(
 DETAIL_PAGES = layout(
     fetch_id=_LONG, run_id=_LONG, url=_TEXT, status=IntegerType(), fetched_at=_TIME, html=_TEXT
 )
+PAGE_LOG = layout(
+    fetch_id=_LONG, run_id=_LONG, page_no=_LONG, url=_TEXT, status=IntegerType(), fetched_at=_TIME, file=_TEXT
+)
 SALARY_RESPONSES = layout(response_id=_LONG, title=_TEXT, fetched_at=_TIME, body=_TEXT)
 PPP_RESPONSES = layout(response_id=_LONG, country_code=_TEXT, fetched_at=_TIME, body=_TEXT)
 TAGGED_SENTENCES = layout(

@@ -1,17 +1,21 @@
 """The landed input tables: one Parquet file or folder ``<name>.parquet`` each, in a common folder.
 
-The two tables that people maintain by hand can also lie there as text.
+The two tables that people maintain by hand can also lie there as text. The two tables of pages can also be a
+folder ``<name>.html`` with one file per page, and a Parquet log of the fetches, ``<name>.log.parquet``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from laborlake import schemas
+from laborlake.operators.columns import conform, no_rows
 from laborlake.sources import files, formats
+from laborlake.sources.page_files import logged_pages
 
 
 class LandedTable(NamedTuple):
@@ -46,9 +50,15 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
+def _log_path(folder: str, name: str) -> str:
+    return f"{folder}/{name}.log.parquet"
+
+
 def _location(spark: SparkSession, folder: str, name: str) -> str:
     if name in _TEXT_FILES and not files.exists(spark, table_path(folder, name)):
         return f"{folder}/{_TEXT_FILES[name][0]}"
+    if "html" in TABLES[name].schema.names and files.exists(spark, _log_path(folder, name)):
+        return _log_path(folder, name)
     return table_path(folder, name)
 
 
@@ -63,9 +73,27 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     location = _location(spark, folder, name)
     if location == table_path(folder, name):
         return spark.read.schema(TABLES[name].schema).parquet(location)
+    if location == _log_path(folder, name):
+        return read_files(spark, folder, name, [location])
     return _TEXT_FILES[name][1](spark, location)
 
 
+def row_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The :func:`~laborlake.sources.files.listing` of a table's Parquet files; for page files, of their log's."""
+    return files.listing(spark, _location(spark, folder, name))
+
+
+def read_files(spark: SparkSession, folder: str, name: str, paths: Sequence[str]) -> DataFrame:
+    """The rows that some of a table's :func:`row_files` bring."""
+    if not paths:
+        return no_rows(spark, TABLES[name].schema)
+    paths = map(files.without_wildcards, paths)
+    if _location(spark, folder, name) != _log_path(folder, name):
+        return spark.read.schema(TABLES[name].schema).parquet(*paths)
+    pages = logged_pages(spark.read.schema(schemas.PAGE_LOG).parquet(*paths), f"{folder}/{name}.html")
+    return conform(pages, TABLES[name].schema)
+
+
 def read_distinct(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A landed table with every row once.
 
