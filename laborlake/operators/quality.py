@@ -1,4 +1,4 @@
-"""Declared data checks: counted over whole tables, or traced to the rows that fail them.
+"""Declared data checks: counted over whole tables or while they are written, or traced to the rows that fail them.
 
 All checks but ``not_null`` ignore nulls, and values compare exactly.
 """
@@ -10,7 +10,7 @@ import json
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from laborlake.operators.columns import quoted
@@ -29,6 +29,15 @@ class Check:
     accepted: Sequence[str] = ()
     parent: tuple[str, str] | None = None
 
+    @property
+    def is_row_wise(self) -> bool:
+        """Whether each row passes or fails by itself."""
+        return self.name in ("not_null", "accepted_values")
+
+    def fails(self, value: Column) -> Column:
+        """Whether a value fails a row-wise check."""
+        return value.isNull() if self.name == "not_null" else value.isNotNull() & ~value.isin(*self.accepted)
+
 
 def unique(table: str, column: str) -> Check:
     """No value occurs twice."""
@@ -81,12 +90,10 @@ def failing_values(
 
     def failing_rows(check: Check) -> Column:
         value, occurrences = F.col("value"), F.col(f"in_{columns.index((check.table, check.column))}")
-        if check.name == "not_null":
-            fails = value.isNull()
+        if check.is_row_wise:
+            fails = check.fails(value)
         elif check.name == "unique":
             fails = value.isNotNull() & (occurrences > 1)
-        elif check.name == "accepted_values":
-            fails = value.isNotNull() & ~value.isin(*check.accepted)
         else:
             fails = value.isNotNull() & (F.col(f"in_{columns.index(check.parent)}") == 0)
         return F.when(fails, occurrences)
@@ -103,6 +110,53 @@ def _described(checks: Sequence[Check], check_no: Column) -> list[Column]:
     return [fields[position].alias(name) for position, name in enumerate(_CHECK_COLUMNS)]
 
 
+class WriteWatch:
+    """Counts the rows that fail the row-wise checks while their tables are written, with no scan of its own."""
+
+    def __init__(self, spark: SparkSession, checks: Sequence[Check]):
+        self._spark = spark
+        self._checks = checks
+        self._observations: dict[str, Observation] = {}
+
+    def watched(self, table: str, rows: DataFrame) -> DataFrame:
+        """The same rows, counted when they are first computed. That must come before any count is asked for."""
+        counts = [
+            F.count_if(check.fails(F.col(check.column))).alias(str(number))
+            for number, check in enumerate(self._checks)
+            if check.table == table and check.is_row_wise
+        ]
+        if not counts:
+            return rows
+        self._observations[table] = Observation()
+        return rows.observe(self._observations[table], F.count("*").alias("rows"), *counts)
+
+    def counts(self) -> dict[Check, tuple[int, int]]:
+        """For each check that was watched, the rows that failed it and all that were written."""
+        seen = {table: observation.get for table, observation in self._observations.items()}
+        return {
+            check: (seen[check.table][str(number)], seen[check.table]["rows"])
+            for number, check in enumerate(self._checks)
+            if check.table in seen and check.is_row_wise
+        }
+
+    def metrics(self) -> DataFrame:
+        """The :meth:`counts` as a table, with ``failing_rows`` and ``written_rows``."""
+        names = (*_CHECK_COLUMNS, "failing_rows", "written_rows")
+        entries = ((check.table, check.column, check.name, *counted) for check, counted in self.counts().items())
+        rows = [dict(zip(names, entry)) for entry in entries]
+        layout = ", ".join(f"{name}: {'string' if name in _CHECK_COLUMNS else 'bigint'}" for name in names)
+        listed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{layout}>>")
+        return self._spark.range(0, 1, numPartitions=1).select(F.inline(listed))
+
+    def failing_values(self, tables: Mapping[str, DataFrame]) -> DataFrame:
+        """:func:`failing_values` of the written tables, which are only read for what the counts leave open."""
+        settled = [check for check, (failed, _) in self.counts().items() if check.name == "not_null" or not failed]
+        nulls = self.metrics().where("check_name = 'not_null' AND failing_rows > 0")
+        known = nulls.select(*_CHECK_COLUMNS, F.lit(None).cast("string").alias("value"), "failing_rows")
+        still_open = [check for check in self._checks if check not in settled]
+        return known.union(failing_values(tables, still_open)) if still_open else known
+
+
 def run_checks(tables: Mapping[str, DataFrame], checks: Sequence[Check]) -> DataFrame:
     """The :func:`check_report` of some tables."""
     return check_report(failing_values(tables, checks), checks)
@@ -134,10 +188,8 @@ def with_failed_checks(
     marked, failures = rows, []
     for number, check in enumerate(checks):
         value, flag = F.col(check.column), f"_found_{number}"
-        if check.name == "not_null":
-            fails = value.isNull()
-        elif check.name == "accepted_values":
-            fails = ~value.isin(*check.accepted)
+        if check.is_row_wise:
+            fails = check.fails(value)
         elif check.name == "unique":
             key = [*unique_within, check.column]
             repeated = rows.where(value.isNotNull()).groupBy(*key).count().where(F.col("count") > 1)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from laborlake.functions import postings
 from laborlake.functions.postings import OPENING, PLACE
-from laborlake.functions.text import has_more_than_spaces, trim_long_text, trim_spaces
+from laborlake.functions.text import SPACE_SEPARATORS, has_more_than_spaces, trim_long_text, trim_spaces
 from laborlake.operators.ranking import first_per_key
 from laborlake.schemas import SALARY_COLUMNS, SKILL_COLUMNS
 
@@ -49,6 +49,38 @@ def stage_postings(raw: DataFrame, build_date: datetime.date) -> DataFrame:
     )
 
 
+def staging_query(raw_table: str, build_date: datetime.date) -> str:
+    """:func:`stage_postings` of a named table as SQL text, which is how a catalog keeps a view."""
+
+    def trimmed(text: str) -> str:
+        return f"btrim({text}, '{SPACE_SEPARATORS}')"
+
+    def stated(text: str) -> str:
+        return f"nullif({trimmed(text)}, '')"
+
+    return f"""
+        SELECT
+            row_id,
+            fetched_at,
+            {trimmed("company")} AS company_name,
+            {stated("company_url")} AS company_url,
+            {stated("split_part(location, ',', -3)")} AS city,
+            {stated("split_part(location, ',', -2)")} AS governorate,
+            {stated("split_part(location, ',', -1)")} AS country,
+            {stated("job_link")} AS job_url,
+            {trimmed("job_title")} AS job_title,
+            {trimmed("job_description")} AS job_description,
+            {trimmed("employment_type")} AS employment_type,
+            if(lower({stated("job_flexibility")}) != 'undefined', {trimmed("job_flexibility")}, 'Not Specified')
+                AS job_flexibility,
+            {", ".join(SALARY_COLUMNS)},
+            DATE '{build_date.isoformat()}' AS posting_date,
+            {", ".join(SKILL_COLUMNS)}
+        FROM {raw_table}
+        WHERE trim(LEADING '{SPACE_SEPARATORS}' FROM job_description) != ''
+    """
+
+
 def explode_skills(rows: DataFrame, hard: Column, soft: Column, *carried: Column | str) -> DataFrame:
     """A row with ``skill_name`` and ``skill_type`` for each name in two arrays, from one pass over ``rows``."""
     lists = F.create_map(F.lit("Hard"), hard, F.lit("Soft"), soft)

@@ -22,6 +22,7 @@ FACT = "fact_job_postings"
 BRIDGE = "fact_job_posting_skill"
 CHECK_REPORT = "check_report"
 CHECK_FAILURES = "check_failures"
+WRITE_METRICS = "write_metrics"
 FACT_CHANGES = "fact_changes"
 INDEX = "posting_index"
 
@@ -100,24 +101,49 @@ def staged_source(spark: SparkSession, source: str, source_version: int, build_d
     return star.stage_postings(raw, datetime.date.fromisoformat(build_date))
 
 
-def models_of(published: Dataset) -> dict[str, DataFrame]:
+def models_of(published: Dataset, staged: DataFrame | None = None) -> dict[str, DataFrame]:
     """The seven models of a star dataset. Views are evaluated on the raw version that the tables came from."""
     if "built_from" not in published.notes:
         raise LookupError(f"no star schema has been published at {published.location}")
     if all(name in published for name in MODELS):
         return {name: published.read(name) for name in MODELS}
-    staged = staged_source(published.spark, **published.notes["built_from"])
+    if staged is None:
+        staged = staged_source(published.spark, **published.notes["built_from"])
     definitions = {STAGING: lambda rows: rows} | STAR_MODELS
     return {name: published.read(name) if name in published else build(staged) for name, build in definitions.items()}
 
 
+def define_staging_views(published: Dataset) -> None:
+    """Give the catalog's views of staging, if the models have SQL names there, the date of the last build."""
+    build_date = datetime.date.fromisoformat(published.notes["built_from"]["build_date"])
+    for view, raw in published.notes.get("staging_views", {}).items():
+        if published.spark.catalog.tableExists(raw):
+            published.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {star.staging_query(raw, build_date)}")
+
+
+def _refuse_if_failing(watch: quality.WriteWatch, max_failing_share: float) -> None:
+    excesses = [
+        f"{failed} of {rows} rows fail {check.name} on {check.table}.{check.column}"
+        for check, (failed, rows) in watch.counts().items()
+        if failed > max_failing_share * rows
+    ]
+    if excesses:
+        raise ValueError(f"the build is not published: {'; '.join(excesses)}")
+
+
 def run_build(
-    spark: SparkSession, source: str, target: str, build_date: datetime.date, views: Collection[str] = (STAGING,)
+    spark: SparkSession,
+    source: str,
+    target: str,
+    build_date: datetime.date,
+    views: Collection[str] = (STAGING,),
+    max_failing_share: float = 1.0,
 ) -> None:
     """Publish the seven models of ``source`` at ``target``, together with the report of their checks.
 
     Models named in ``views`` are published as definitions, the others as tables. They all replace
-    the previous build in one commit, and failed checks don't hold that back.
+    the previous build in one commit. The row-wise checks are counted as the tables are written. If more than
+    ``max_failing_share`` of a table's rows fail one, the previous build stays; by default nothing holds it back.
     """
     if unknown := set(views) - set(MODELS):
         raise ValueError(f"no such models: {sorted(unknown)}")
@@ -128,10 +154,10 @@ def run_build(
     for name in (*views, FACT_CHANGES):
         published.withdraw(name)
 
-    staged = staged_source(spark, **built_from)
+    staged, watch = staged_source(spark, **built_from), quality.WriteWatch(spark, CHECKS)
 
     def publish(models: Mapping[str, DataFrame]) -> None:
-        tables = {name: rows for name, rows in models.items() if name not in views}
+        tables = {name: watch.watched(name, rows) for name, rows in models.items() if name not in views}
         concurrently(spark, [partial(published.replace, name, rows) for name, rows in tables.items()])
 
     def publish_from_index() -> None:
@@ -139,8 +165,14 @@ def run_build(
         publish({name: build(published.read(INDEX)) for name, build in STAR_MODELS.items() if name != FACT})
 
     concurrently(spark, [publish_from_index, lambda: publish({STAGING: staged, FACT: STAR_MODELS[FACT](staged)})])
-    publish_checks(published, quality.failing_values(models_of(published), CHECKS))
+    _refuse_if_failing(watch, max_failing_share)
+    reports = [
+        lambda: publish_checks(published, watch.failing_values(models_of(published, staged))),
+        lambda: published.replace(WRITE_METRICS, watch.metrics()),
+    ]
+    concurrently(spark, reports)
     published.commit()
+    define_staging_views(published)
 
 
 def open_models(spark: SparkSession, target: str) -> dict[str, DataFrame]:
@@ -154,3 +186,8 @@ def open_models(spark: SparkSession, target: str) -> dict[str, DataFrame]:
 def read_check_report(spark: SparkSession, target: str) -> DataFrame:
     """The outcome of the checks on the published models."""
     return Dataset(spark, target).read(CHECK_REPORT)
+
+
+def read_write_metrics(spark: SparkSession, target: str) -> DataFrame:
+    """What the last full build counted while it wrote: per row-wise check, the rows that failed and all rows."""
+    return Dataset(spark, target).read(WRITE_METRICS)

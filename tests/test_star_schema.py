@@ -83,6 +83,29 @@ def test_each_kind_of_check_counts_its_failures(spark):
     assert failures == {"unique": 2, "not_null": 2, "accepted_values": 1, "relationships": 2}
 
 
+def test_checks_counted_during_a_write_leave_only_failed_values_to_be_read(spark, tmp_path):
+    rows = frame(spark, "key string, kind string", [(None, "a"), (None, "x"), ("k", "x"), ("k", None)]).repartition(3)
+    passing = [quality.not_null("rows", "key"), quality.accepted_values("rows", "kind", ["a", "x"])]
+    failing = [*passing, quality.accepted_values("rows", "key", ["j"]), quality.unique("rows", "kind")]
+    for number, (checks, tables) in enumerate([(passing, {}), (failing, {"rows": rows})]):
+        watch = quality.WriteWatch(spark, checks)
+        watch.watched("rows", rows).write.parquet(str(tmp_path / str(number)))
+        assert list(watch.counts().values())[:2] == [(2, 4), (0, 4)]
+        assert tuples(watch.failing_values(tables)) == tuples(quality.failing_values({"rows": rows}, checks))
+
+
+def test_a_build_counts_twelve_checks_as_it_writes_and_can_be_held_back_by_them(spark, raw, tmp_path):
+    source, target = str(tmp_path / "raw"), str(tmp_path / "star")
+    raw_table.import_postings(raw, source)
+    with pytest.raises(ValueError, match="1 of 6 rows fail not_null on fact_job_postings.posting_id"):
+        star_schema.run_build(spark, source, target, day(20), max_failing_share=0.1)
+    assert Dataset(spark, target).version == 0
+    star_schema.run_build(spark, source, target, day(20), max_failing_share=0.2)
+    assert star_schema.read_write_metrics(spark, target).count() == 12
+    scanned = star_schema.check_models(star_schema.open_models(spark, target))
+    assert tuples(star_schema.read_check_report(spark, target)) == tuples(scanned)
+
+
 def test_models_can_be_views_and_a_stopped_build_leaves_the_old_ones(spark, raw, tmp_path, monkeypatch):
     source, target = str(tmp_path / "raw"), str(tmp_path / "star")
     raw_table.import_postings(raw, source)
