@@ -38,20 +38,18 @@ def _listed_links(listing_pages: DataFrame, site: Site) -> DataFrame:
     return links_as_delivered(listing_pages, site).select(*_LINK_IN_RUN).dropna().distinct()
 
 
+def pair_with_fetches(links: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Each of some listed links once per run, where it was first listed, with the earliest of its fetches if any."""
+    first = F.min(F.struct("page_no", "item_no")).alias("first")
+    seen = links.where(F.col("job_link").isNotNull()).groupBy(*_LINK_IN_RUN).agg(first, F.count("*").alias("sightings"))
+    fetched = fetches.groupBy(*_LINK_IN_RUN).agg(F.min(F.struct(*_EARLIEST))["fetch_id"].alias("fetch_id"))
+    return seen.join(fetched, _LINK_IN_RUN, "left").select(*_LINK_IN_RUN, "first.*", "sightings", "fetch_id")
+
+
 def first_seen_links(listing_pages: DataFrame, detail_pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """Each link once per run, where it was first listed, with its earliest successful fetch if any."""
-    seen = (
-        listing_links(listing_pages, site)
-        .where(F.col("job_link").isNotNull())
-        .groupBy(*_LINK_IN_RUN)
-        .agg(F.min(F.struct("page_no", "item_no")).alias("first"), F.count("*").alias("sightings"))
-    )
-    fetched = (
-        detail_pages.where(succeeded())
-        .groupBy("run_id", F.col("url").alias("job_link"))
-        .agg(F.min(F.struct(*_EARLIEST))["fetch_id"].alias("fetch_id"))
-    )
-    return seen.join(fetched, _LINK_IN_RUN, "left").select(*_LINK_IN_RUN, "first.*", "sightings", "fetch_id")
+    fetches = detail_pages.where(succeeded()).withColumnRenamed("url", "job_link")
+    return pair_with_fetches(listing_links(listing_pages, site), fetches)
 
 
 def first_postings(links: DataFrame, quota: int | None = DAILY_QUOTA) -> DataFrame:

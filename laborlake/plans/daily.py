@@ -1,21 +1,22 @@
-"""The whole daily run: scrape, enrich and build, in that order."""
+"""The whole daily run: scrape, enrich and build, in that order, on the pages that have landed since the last."""
 
 from __future__ import annotations
 
 import dataclasses
 import datetime
-from functools import partial
+from functools import reduce
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from laborlake.functions.page_fields import DEFAULT_SITE, Site
-from laborlake.plans.enrich import enrich_scraped
-from laborlake.plans.handoff import read_records
+from laborlake.plans.intake import run_intake
 from laborlake.plans.lookups import Lookups, Pricing, SkillRules
-from laborlake.plans.scrape import run_scrape
-from laborlake.plans.star_schema import run_build
-from laborlake.session import concurrently
+from laborlake.plans.page_loads import LOAD_LOG, load_handoff
+from laborlake.plans.star_schema import FACT, models_of, run_build
+from laborlake.sources import retention
 from laborlake.sources.dataset import Dataset
+from laborlake.sources.scratch import scratch_scope
 
 
 @dataclasses.dataclass(frozen=True)
@@ -46,21 +47,28 @@ def run_daily(
     quota: int | None = None,
     pricing: Pricing = Pricing(),
     rules: SkillRules = SkillRules(),
+    lookup_folder: str | None = None,
 ) -> list[str]:
-    """Run the jobs that are still to do for ``run_date``, and return their names.
+    """Bring the warehouse up to date with the pages in ``landed``, and return the names of the jobs that had work.
 
-    Each job commits what it has done together with its output. A job that fails stops the run, and
-    the next call goes on from there. Once all three are done, further calls for that date do nothing,
-    unless they ask for another quota or pricing.
+    Only files that no earlier run has taken are read, so late pages and missed days are picked up by the next
+    run. The raw table then holds what a single run over all pages so far would leave. Each job commits what it
+    has done together with its output: one that fails stops the run, and the next call goes on from there. Another
+    call for the same date does nothing unless pages have landed or a setting has changed. The taxonomy, the
+    answers and the dictionaries are read whole, from ``lookup_folder`` if they don't lie beside the pages.
     """
-    ran, lookups, run = [], Lookups(spark, landed, pricing, rules), f"{run_date}, quota {quota}, {pricing}"
-    if Dataset(spark, warehouse.handoff).notes.get("run") != run:
-        scrape = partial(run_scrape, spark, landed, warehouse.handoff, site, quota, pricing, run)
-        concurrently(spark, [scrape, lambda: lookups.skills])
-        ran.append("scrape")
+    ran, lookups = [], Lookups(spark, lookup_folder or landed, pricing, rules)
 
-    if enrich_scraped(read_records(spark, warehouse.handoff), lookups, warehouse.raw, run_date):
-        ran.append("enrich")
+    def enrich() -> None:
+        if load_handoff(spark, warehouse.handoff, warehouse.raw, lookups, run_date):
+            ran.append("enrich")
+
+    with scratch_scope(spark):
+        # A stopped run may have left a hand-off that is still to be loaded.
+        enrich()
+        if run_intake(spark, landed, warehouse.handoff, lookups, site, quota):
+            ran.append("scrape")
+            enrich()
 
     built_from = Dataset(spark, warehouse.star).notes.get("built_from", {})
     current = (Dataset(spark, warehouse.raw).version, str(run_date))
@@ -68,3 +76,41 @@ def run_daily(
         run_build(spark, warehouse.raw, warehouse.star, run_date)
         ran.append("build")
     return ran
+
+
+def _last_build_of(spark: SparkSession, star: str, run_date: datetime.date) -> Dataset:
+    newest = Dataset(spark, star)
+    for number in range(newest.version, newest.oldest_version() - 1, -1):
+        published = Dataset(spark, star, number)
+        if published.notes["built_from"]["build_date"] == str(run_date):
+            return published
+    raise LookupError(f"{star} has no build of {run_date}, or it has expired")
+
+
+def run_report(spark: SparkSession, warehouse: Warehouse, run_date: datetime.date) -> DataFrame:
+    """The links that got their first or another winning fetch on a date, with the number of rows that it removed.
+
+    ``in_fact`` says whether that date's fact table shows the link. ``fetch_id`` is null where a link lost its last
+    record. A link has two rows if it changed again when the date was run a second time.
+    """
+    loads = Dataset(spark, warehouse.raw).read(LOAD_LOG).where(F.col("run_date") == str(run_date))
+    fact = models_of(_last_build_of(spark, warehouse.star, run_date))[FACT]
+    shown = fact.groupBy(F.col("job_url").alias("job_link")).agg(F.lit(True).alias("in_fact"))
+    winner = (F.col("row_id").alias("fetch_id"), "job_title", "median_salary_egp", "hard_skills")
+    marked = loads.join(shown, "job_link", "left").fillna(False, "in_fact")
+    return marked.select("run_date", "job_link", *winner, "removed_rows", "in_fact")
+
+
+def expire_history(spark: SparkSession, warehouse: Warehouse, keep: int) -> DataFrame:
+    """Expire all but the last ``keep`` versions of each dataset, and list the files that can be deleted.
+
+    The raw versions that the remaining builds read through their views stay as well.
+    """
+    locations = [path for path in (warehouse.star, warehouse.raw, warehouse.handoff) if Dataset(spark, path).version]
+    if not locations:
+        raise LookupError(f"nothing has been published under {warehouse.root}")
+    builds = range(retention.expire_versions(spark, warehouse.star, keep), Dataset(spark, warehouse.star).version + 1)
+    in_use = [Dataset(spark, warehouse.star, number).notes["built_from"]["source_version"] for number in builds]
+    retention.expire_versions(spark, warehouse.raw, keep, filter(None, in_use))
+    retention.expire_versions(spark, warehouse.handoff, keep)
+    return reduce(DataFrame.union, (retention.unneeded_files(spark, location) for location in locations))

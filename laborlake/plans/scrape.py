@@ -21,14 +21,13 @@ def run_scrape(
     site: Site = DEFAULT_SITE,
     quota: int | None = None,
     pricing: Pricing = Pricing(),
-    run: str | None = None,
 ) -> None:
     """Extract and price every posting that a crawl run listed and fetched, and hand the records on.
 
     ``landed`` holds the pages, the taxonomy and the answers of both services. A rerun replaces the
-    hand-off whole. ``run`` labels it, so that the daily run can tell that this job is done.
+    hand-off whole. The daily run uses :mod:`~laborlake.plans.intake` instead, which reads only new pages.
     """
     lookups = Lookups(spark, landed, pricing)
     pages = (read_table(spark, landed, name) for name in ("listing_pages", "detail_pages"))
     postings, _ = concurrently(spark, [lambda: written(listed_postings(*pages, site, quota)), lambda: lookups.prices])
-    write_records(lookups.add_salaries(postings), handoff, SCRAPED_RECORDS, run=run)
+    write_records(lookups.add_salaries(postings), handoff, SCRAPED_RECORDS)

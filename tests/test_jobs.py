@@ -108,7 +108,7 @@ def test_daily_run_stops_at_a_failed_job_and_resumes_there(spark, tmp_path, monk
         raise ConnectionError("the cluster went away")
 
     with monkeypatch.context() as patched, pytest.raises(ConnectionError):
-        patched.setattr(daily, "enrich_scraped", fail)
+        patched.setattr(Lookups, "add_skills", fail)
         daily.run_daily(spark, folder, warehouse, day(20))
     assert Dataset(spark, warehouse.star).version == 0
     assert daily.run_daily(spark, folder, warehouse, day(20)) == ["enrich", "build"]
