@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from laborlake.analytics import careers, demand, employers, market, pay, similar, sketches, skill_network
+from laborlake.analytics import careers, demand, employers, experience, market, pay, similar, sketches, skill_network
 from laborlake.functions.postings import name_list
 from laborlake.queries.warehouse import stg_job_postings
 from laborlake.schemas import SKILL_COLUMNS
@@ -87,6 +87,11 @@ def skill_learning_plan(spark: SparkSession, sf_dir: str) -> DataFrame:
     return careers.learning_plans(_postings(spark, sf_dir))
 
 
+def experience_requirements(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For each occupation, how much of its market is open with so many years of experience, and at what pay."""
+    return experience.experience_levels(stg_job_postings(spark, sf_dir))
+
+
 def skill_cooccurrence(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Which skills are asked for together, and how much more often than by chance."""
     return skill_network.skill_pairs(_postings(spark, sf_dir))
