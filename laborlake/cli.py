@@ -7,11 +7,13 @@ import dataclasses
 import datetime
 import inspect
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from laborlake.functions.page_fields import DEFAULT_SITE, Site
+from laborlake.functions.title_scorers import Scorer
 from laborlake.operators.language import word_list
 from laborlake.operators.search import search_postings
 from laborlake.operators.titles import SCORERS
@@ -20,10 +22,14 @@ from laborlake.plans import (
     daily,
     enrich,
     feeds,
+    guides,
     handoff,
     ingest,
+    page_ingest,
     raw_table,
+    rematch,
     scrape,
+    sql_warehouse,
     star_merge,
     star_schema,
     validation,
@@ -33,8 +39,8 @@ from laborlake.queries import jobs, market, models, pages, salaries, skills, tex
 from laborlake.session import build_session
 from laborlake.sources.dataset import publish_table
 from laborlake.sources.landed import read_distinct, read_table
-from laborlake.streaming import crawl, postings
-from laborlake.streaming.runner import StreamJob
+from laborlake.streaming import crawl, gathering, postings
+from laborlake.streaming.runner import Pace, StreamJob
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: query
@@ -62,9 +68,10 @@ def _daily(
     quota: int | None,
     pricing: Pricing,
     rules: SkillRules,
+    lookups: str | None,
 ) -> None:
-    """Scrape, enrich and build, skipping what is already done for the date."""
-    ran = daily.run_daily(spark, landed, daily.Warehouse(root), date, site, quota, pricing, rules)
+    """Scrape, enrich and build, from the pages that have landed since the last run."""
+    ran = daily.run_daily(spark, landed, daily.Warehouse(root), date, site, quota, pricing, rules, lookups)
     print("ran:", ", ".join(ran) or "nothing")
 
 
@@ -97,6 +104,35 @@ def _backfill(spark: SparkSession, landed: str, raw: str, rules: SkillRules) ->
     print("changed rows:", backfill.read_report(spark, raw).where("gained != '' OR lost != ''").count())
 
 
+def _rematch(spark: SparkSession, landed: str, raw: str, pricing: Pricing) -> None:
+    """Match and price all titles of the raw table again."""
+    rematch.run_rematch(spark, landed, raw, pricing)
+    rematch.read_report(spark, raw).groupBy("outcome").count().orderBy("outcome").show()
+
+
+def _guides(spark: SparkSession, raw: str, target: str) -> None:
+    """Publish a JSON document about each occupation."""
+    guides.run_guides(spark, raw, target)
+
+
+def _sql(spark: SparkSession, root: str, statement: str, namespace: str) -> None:
+    """Give the warehouse's tables their names in the catalog, and show the result of a SQL statement."""
+    sql_warehouse.publish_names(spark, namespace, root)
+    spark.sql(statement).show(truncate=False)
+
+
+def _compact(spark: SparkSession, raw: str, buckets: int | None) -> None:
+    """Merge the small files of the raw table, or move it into another number of buckets."""
+    raw_table.compact(spark, raw, buckets and raw_table.link_buckets(buckets))
+
+
+def _expire(spark: SparkSession, root: str, keep: int, publish: str | None) -> None:
+    """Expire the warehouse's old versions, and list the files that can then be deleted."""
+    unneeded = daily.expire_history(spark, daily.Warehouse(root), keep)
+    unneeded = publish_table(publish, "unneeded_files", unneeded) if publish else unneeded
+    print("unneeded: {} files, {} bytes".format(*unneeded.selectExpr("count(*)", "nvl(sum(size_bytes), 0)").first()))
+
+
 def _feeds(
     spark: SparkSession, landed: str, target: str, markets: list[feeds.Market], days: list[datetime.date] | None
 ) -> None:
@@ -112,9 +148,11 @@ def _search(spark: SparkSession, landed: str, place: str, date: datetime.date, p
     (publish_table(publish, "search", rows) if publish else rows).show()
 
 
-def _build(spark: SparkSession, raw: str, target: str, date: datetime.date, views: Sequence[str]) -> None:
+def _build(
+    spark: SparkSession, raw: str, target: str, date: datetime.date, views: Sequence[str], max_failing_share: float
+) -> None:
     """Build, check and publish the star schema."""
-    star_schema.run_build(spark, raw, target, date, views)
+    star_schema.run_build(spark, raw, target, date, views, max_failing_share)
     star_schema.read_check_report(spark, target).show(len(star_schema.CHECKS), truncate=False)
 
 
@@ -123,9 +161,9 @@ def _merge(spark: SparkSession, target: str) -> None:
     print("merged" if star_merge.run_merge(spark, target) else "already up to date")
 
 
-def _import(spark: SparkSession, source: str, raw: str) -> None:
+def _import(spark: SparkSession, source: str, raw: str, buckets: int | None) -> None:
     """Start the raw table as a copy of a Parquet table of postings."""
-    raw_table.import_postings(spark.read.parquet(source), raw)
+    raw_table.import_postings(spark.read.parquet(source), raw, buckets and raw_table.link_buckets(buckets))
 
 
 def _load(spark: SparkSession, landed: str, raw: str) -> None:
@@ -139,6 +177,11 @@ def _ingest(spark: SparkSession, landed: str, target: str) -> None:
     ingest.run_ingest(spark, landed, target)
 
 
+def _pages(spark: SparkSession, pages: str, log: str, target: str, site: Site) -> None:
+    """Turn posting pages that have landed as HTML files into a table of postings."""
+    page_ingest.run_page_ingest(spark, pages, log, target, site)
+
+
 def _validate(spark: SparkSession, landed: str, target: str) -> None:
     """Sort the rows of the enriched batches into accepted and set aside."""
     batches, taxonomy = (read_distinct(spark, landed, name) for name in ("posting_batches", "occupation_titles"))
@@ -153,13 +196,15 @@ def _stream(
     site: Site,
     interval: str | None,
     batch_bytes: int | None,
+    pace: Pace,
     pricing: Pricing,
     rules: SkillRules,
 ) -> None:
     """Run a streaming job from its saved progress."""
     start, offered = _STREAMS[stream], {"site": site, "lookups": Lookups(spark, landed, pricing, rules)}
     wanted = {name: value for name, value in offered.items() if name in inspect.signature(start).parameters}
-    start(spark, StreamJob(landed, target, interval, batch_bytes), **wanted).awaitTermination()
+    job = StreamJob(landed, target, interval, batch_bytes, pace)
+    gathering.run_to_end(spark, job, start(spark, job, **wanted))
 
 
 def _query(spark: SparkSession, query: str, landed: str, publish: str | None) -> None:
@@ -168,17 +213,30 @@ def _query(spark: SparkSession, query: str, landed: str, publish: str | None) ->
     (publish_table(publish, query, rows) if publish else rows).show()
 
 
+def _scorer(name: str) -> str | Scorer:
+    if name in SCORERS:
+        return name
+    try:
+        return pkgutil.resolve_name(name)
+    except (ImportError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(f"neither one of {SCORERS} nor MODULE:FUNCTION ({error})") from error
+
+
+def _minutes(number: str) -> datetime.timedelta:
+    return datetime.timedelta(minutes=float(number))
+
+
 def _market(description: str) -> feeds.Market:
     country, place, pay_share, threshold, *scorer = description.split(",")
-    return feeds.Market(place, Pricing(country, float(pay_share), float(threshold), *scorer))
+    return feeds.Market(place, Pricing(country, float(pay_share), float(threshold), *map(_scorer, scorer)))
 
 
 _COMMANDS = (
-    *(_daily, _scrape, _enrich, _build, _merge, _backfill, _feeds),
-    *(_import, _load, _ingest, _validate, _stream, _search, _query),
+    *(_daily, _scrape, _enrich, _build, _merge, _backfill, _rematch, _feeds, _guides),
+    *(_import, _load, _ingest, _pages, _validate, _stream, _search, _query, _sql, _compact, _expire),
 )
 # Parameters that are given field by field.
-_SETTINGS = {"pricing": Pricing, "rules": SkillRules}
+_SETTINGS = {"pricing": Pricing, "rules": SkillRules, "pace": Pace}
 
 # How each parameter of a command is given on the command line.
 _ARGUMENTS = {
@@ -202,10 +260,23 @@ _ARGUMENTS = {
     "country": ("--country", {"help": "code of the country whose purchasing power converts pay"}),
     "pay_share": ("--pay-share", {"type": float, "help": "local pay as a share of what purchasing power makes it"}),
     "match_threshold": ("--match-threshold", {"type": float, "help": "least score, to 100, of a matched title"}),
-    "scorer": ("--scorer", {"choices": SCORERS, "help": "how titles are compared"}),
+    "scorer": ("--scorer", {"type": _scorer, "help": f"{', '.join(SCORERS)}, or your own as MODULE:FUNCTION"}),
     "trigger_words": ("--trigger-words", {"nargs": "*", "help": "words that announce a requirement"}),
     "trigger_similarity": ("--trigger-similarity", {"type": float, "help": "least cosine to a trigger word"}),
     "blocked_names": ("--blocked-names", {"nargs": "*", "help": "skill names that never count"}),
+    "lookups": ("--lookups", {"help": "folder of the taxonomy, answers and dictionaries; by default the pages'"}),
+    "pages": ("pages", {"help": "folder of HTML files"}),
+    "log": ("log", {"help": "Parquet table with each file's path in that folder and its fetch"}),
+    "statement": ("statement", {"help": "SQL, e.g. 'SELECT count(*) FROM jobs.fact_job_postings'"}),
+    "namespace": ("--namespace", {"default": "jobs", "help": "namespace of the tables' names; by default jobs"}),
+    "buckets": ("--buckets", {"type": int, "help": "buckets of the raw table; a new one gets one for each core"}),
+    "keep": ("--keep", {"type": int, "default": 14, "help": "newest versions to keep; by default 14"}),
+    "share": ("--merge-share", {"type": float, "dest": "share", "help": "merge at this share of the table's rows"}),
+    "max_wait": ("--merge-minutes", {"type": _minutes, "dest": "max_wait", "help": "or when rows have waited so long"}),
+    "max_failing_share": (
+        "--max-failing-share",
+        {"type": float, "default": 1.0, "help": "publish nothing if more of a model's rows fail a row-wise check"},
+    ),
     "publish": ("--publish", {"help": "location to publish the result to"}),
 }
 

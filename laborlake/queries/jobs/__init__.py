@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laborlake.plans import (
@@ -12,10 +12,13 @@ from laborlake.plans import (
     daily,
     enrich,
     feeds,
+    guides,
     handoff,
     ingest,
     raw_table,
+    rematch,
     scrape,
+    sql_warehouse,
     star_merge,
     star_schema,
     validation,
@@ -23,7 +26,7 @@ from laborlake.plans import (
 from laborlake.plans.lookups import Pricing, SkillRules
 from laborlake.queries.warehouse import BUILD_DATE
 from laborlake.sources.landed import read_distinct, read_table, table_path
-from laborlake.sources.scratch import new_folder
+from laborlake.sources.scratch import new_folder, written
 
 MARKETS = (
     feeds.Market("egypt", Pricing("EG", pay_share=0.7, match_threshold=0)),
@@ -36,6 +39,7 @@ BACKFILL_RULES = SkillRules(
     trigger_similarity=0.8,
     blocked_names=(*SkillRules.blocked_names, "structured query language"),
 )
+REMATCH_THRESHOLD = 60
 
 # The column that identifies a row of each model.
 _MODEL_KEYS = {
@@ -122,6 +126,57 @@ def backfill_stored_skills(spark: SparkSession, sf_dir: str) -> DataFrame:
     return backfill.read_report(spark, warehouse.raw)
 
 
+def _edit_score(title: Column, occupation: Column) -> Column:
+    """The share of the longer title that needs no insertion, deletion or substitution, in percent."""
+    longer = F.greatest(F.length(title), F.length(occupation))
+    return F.when(longer == 0, 100.0).otherwise(100 * (longer - F.levenshtein(title, occupation)) / longer)
+
+
+def _close_edit_score(title: Column, occupation: Column) -> Column:
+    """No score for titles whose lengths alone put them under the threshold, which spares half of the work."""
+    lengths = F.length(title), F.length(occupation)
+    return F.when(100 * F.least(*lengths) >= REMATCH_THRESHOLD * F.greatest(*lengths), _edit_score(title, occupation))
+
+
+def rematch_stored_titles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each stored row after its title has been matched by edit distance and priced again, with what changed."""
+    warehouse = _warehouse_with_stored_postings(spark, sf_dir)
+    pricing = Pricing(match_threshold=REMATCH_THRESHOLD, scorer=_close_edit_score)
+    rematch.run_rematch(spark, sf_dir, warehouse.raw, pricing)
+    return rematch.read_report(spark, warehouse.raw)
+
+
+def publish_sql_warehouse(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rows and nulls of every column that SQL finds by name: after a build, after a load, and after a rebuild."""
+    root = new_folder(spark, "warehouse")
+    namespace = f"warehouse_{root.rpartition('-')[2]}"
+    sql_warehouse.load(read_table(spark, sf_dir, "raw_job_postings"), namespace, root)
+
+    def seen(stage: str) -> DataFrame:
+        return written(sql_warehouse.column_profile(spark, namespace).select(F.lit(stage).alias("stage"), "*"))
+
+    sql_warehouse.build(spark, namespace, root, BUILD_DATE)
+    built = seen("built")
+    sql_warehouse.load(read_table(spark, sf_dir, "posting_batches"), namespace, root)
+    loaded = seen("loaded")
+    sql_warehouse.build(spark, namespace, root, BUILD_DATE)
+    return built.union(loaded).union(seen("rebuilt"))
+
+
+def checks_during_write(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The twelve row-wise checks as they were counted while a build wrote its models."""
+    target = new_folder(spark, "star")
+    star_schema.run_build(spark, table_path(sf_dir, "raw_job_postings"), target, BUILD_DATE)
+    return star_schema.read_write_metrics(spark, target)
+
+
+def publish_occupation_guides(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every entry of every occupation's guide, read back from the published JSON documents."""
+    target = new_folder(spark, "guides")
+    guides.run_guides(spark, table_path(sf_dir, "raw_job_postings"), target)
+    return guides.read_entries(spark, target)
+
+
 def publish_market_feeds(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The daily feeds of four national markets, each with its own purchasing power and match threshold."""
     target = new_folder(spark, "feeds")

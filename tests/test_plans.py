@@ -31,6 +31,14 @@ NO_HELP_WITH_SKEW = {
     "spark.sql.adaptive.enabled": "false",
     "spark.sql.shuffle.partitions": "32",
 }
+# Reports that have the same rows whatever the tables hold.
+FIXED_SIZES = {
+    "check_suite": 21,
+    "checks_during_write": 12,
+    "build_star_schema": 7,
+    "evaluate_title_scorers": 33,
+    "publish_sql_warehouse": 222,
+}
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -56,7 +64,7 @@ def empty_folder(tmp_path_factory):
 def test_every_query_copes_with_empty_tables(spark, empty_folder, name):
     rows = cli.QUERIES[name](spark, empty_folder)
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(rows))
-    assert rows.count() == {"check_suite": 21, "build_star_schema": 7, "evaluate_title_scorers": 33}.get(name, 0)
+    assert rows.count() == FIXED_SIZES.get(name, 0)
 
 
 def test_pages_are_filtered_in_the_scan_and_never_shuffled(spark, folder):

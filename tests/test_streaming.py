@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import dataclasses
+import datetime
+import threading
+import time
 from functools import partial
+from pathlib import Path
 
 import pytest
 
@@ -11,9 +16,10 @@ from laborlake.plans import raw_table
 from laborlake.plans.lookups import Lookups
 from laborlake.sources.dataset import Dataset
 from laborlake.sources.landed import TABLES
-from laborlake.streaming import crawl, postings
-from laborlake.streaming.runner import StreamJob
+from laborlake.streaming import crawl, gathering, postings
+from laborlake.streaming.runner import Pace, StreamJob
 from tests.support import at, day, frame, land, tuples
+from tests.test_buckets import stored_postings
 
 LOOKUP_ROWS = {
     "occupation_titles": [(1, "Analysts")],
@@ -65,13 +71,13 @@ def batch_row(row_id, batch_day, link, hour=0, **more):
     return {"row_id": row_id, "batch_date": day(batch_day), "fetched_at": at(1, hour), "job_link": link, **more}
 
 
-def listing(fetch_id, time, *hrefs, run_id=1, status=200):
+def listing(fetch_id, moment, *hrefs, run_id=1, status=200):
     html = "".join(f'<li><a href="{href}">job</a></li>' for href in hrefs)
-    return {"fetch_id": fetch_id, "run_id": run_id, "page_no": 0, "status": status, "fetched_at": time, "html": html}
+    return {"fetch_id": fetch_id, "run_id": run_id, "page_no": 0, "status": status, "fetched_at": moment, "html": html}
 
 
-def fetch(fetch_id, time, url="http://a", html="x", run_id=1, status=200):
-    return {"fetch_id": fetch_id, "run_id": run_id, "url": url, "status": status, "fetched_at": time, "html": html}
+def fetch(fetch_id, moment, url="http://a", html="x", run_id=1, status=200):
+    return {"fetch_id": fetch_id, "run_id": run_id, "url": url, "status": status, "fetched_at": moment, "html": html}
 
 
 def test_batch_upsert_keeps_the_newest_row_per_link(deliver, deliver_with_replay):
@@ -82,6 +88,62 @@ def test_batch_upsert_keeps_the_newest_row_per_link(deliver, deliver_with_replay
     assert tuples(table.read(raw_table.POSTINGS), "row_id", "job_link") == [(1, "a"), (4, ""), (5, None), (9, None)]
 
 
+def test_only_rows_that_raise_a_links_version_in_the_state_are_gathered(spark, job, deliver, deliver_with_replay):
+    raw_table.import_postings(stored_postings(spark, 1000), job.target)
+    start, first = postings.start_batch_upsert, [batch_row(-1, 2, "1"), batch_row(-2, 2, "b"), batch_row(-3, 1, None)]
+    deliver(start, posting_batches=first)
+    table = deliver(start, posting_batches=[*first, batch_row(-4, 1, "1"), *[batch_row(-5, 3, "b")] * 2])
+    assert tuples(table.read(gathering.GATHERED), "row_id") == [(-5,), (-3,), (-2,), (-1,)]
+
+    table = deliver_with_replay(start, posting_batches=[batch_row(-6, 1, None)])
+    latest = tuples(gathering.read_latest(spark, job.target), "row_id")
+    assert latest == [(number,) for number in (-6, -5, -3, -1, 0, *range(2, 1000))]
+    assert table.read(raw_table.POSTINGS).where("streamed").isEmpty()
+    assert gathering.publish(spark, job) and not gathering.publish(spark, job)
+    assert tuples(raw_table.read_postings(spark, job.target), "row_id") == latest
+
+
+def test_an_arrival_that_fails_before_its_commit_still_wins_when_it_is_replayed(deliver, monkeypatch):
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="division by zero"):
+        patched.setattr(Dataset, "commit", lambda _: 1 / 0)
+        deliver(postings.start_batch_upsert, posting_batches=[batch_row(1, 1, "a")])
+    assert tuples(deliver(postings.start_batch_upsert).read(raw_table.POSTINGS), "row_id") == [(1,)]
+
+
+def test_twenty_small_arrivals_do_not_write_twenty_copies_of_the_table(spark, job):
+    def stored_bytes() -> int:
+        return sum(path.stat().st_size for path in Path(job.target).rglob("*.parquet"))
+
+    raw_table.import_postings(stored_postings(spark, 30_000), job.target)
+    one_copy = stored_bytes()
+    for number in range(1, 21):
+        land(job.landed, "posting_batches", [batch_row(-n, number, str(n)) for n in range(number, 30_000, 1500)])
+    job = dataclasses.replace(job, max_bytes_per_batch=1)
+    query = postings.start_batch_upsert(spark, job)
+    gathering.run_to_end(spark, job, query)
+    assert query.lastProgress["batchId"] == 19 and query.lastProgress["stateOperators"][0]["numRowsTotal"] == 400
+    assert tuples(raw_table.read_postings(spark, job.target).groupBy("streamed").count()) == [(0, 29_600), (1, 400)]
+    assert stored_bytes() < 2.2 * one_copy
+
+
+def test_gathered_rows_are_published_in_time_even_if_nothing_follows_them(spark, job):
+    raw_table.import_postings(stored_postings(spark, 1000), job.target)
+    land(job.landed, "posting_batches", [batch_row(-1, 1, "new")])
+    job = dataclasses.replace(job, interval="1 second", pace=Pace(max_wait=datetime.timedelta(seconds=4)))
+    query = postings.start_batch_upsert(spark, job)
+    waiting = threading.Thread(target=gathering.run_to_end, args=(spark, job, query, 0.2))
+    waiting.start()
+    try:
+        deadline = time.monotonic() + 120
+        while raw_table.read_postings(spark, job.target).count() == 1000:
+            assert query.isActive and time.monotonic() < deadline
+            time.sleep(0.5)
+    finally:
+        with job.lock:
+            query.stop()
+        waiting.join()
+
+
 def test_skill_demand_takes_back_replaced_versions(deliver, deliver_with_replay):
     start = postings.start_skill_demand
     first = [
