@@ -28,7 +28,7 @@ from laborlake.functions.title_similarity import TitleIndex
 from laborlake.functions.tokens import sorted_words, spaced_words, trigrams
 from laborlake.operators.joins import broadcast_if_small, look_up, partitioned_by
 from laborlake.schemas import layout
-from laborlake.session import shuffle_tasks
+from laborlake.session import shared_with_tasks, shuffle_tasks
 from laborlake.sources.scratch import checkpointed, written
 
 # The scoring code travels with the tasks, so executors don't need the package installed.
@@ -74,10 +74,10 @@ def _search_broadcast(titles: DataFrame, occupations: Sequence[Row], tolerance:
     if not occupations:
         return titles.withColumn("best", F.lit(None).cast(_MATCH)).select("job_title", "best.*")
     positions, names, candidates = zip(*sorted(occupations))
-    shared = titles.sparkSession.sparkContext.broadcast((pa.array(positions), pa.array(names), TitleIndex(candidates)))
+    shared = shared_with_tasks(titles.sparkSession, (pa.array(positions), pa.array(names), TitleIndex(candidates)))
 
     def nearest_occupation(words: pa.Array) -> pa.Array:
-        *labels, index = shared.value
+        *labels, index = shared()
         winners, scores = index.best_matches(words.to_pylist(), tolerance)
         return pa.StructArray.from_arrays([*(label.take(winners) for label in labels), pa.array(scores)], _MATCH.names)
 

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import contextlib
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
@@ -65,6 +66,15 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def shared_with_tasks(spark: SparkSession, value: Result) -> Callable[[], Result]:
+    """Broadcast an object of bounded size, and return a function by which a task gets it.
+
+    A plain broadcast only names the object's class, which executors would then need installed.
+    """
+    pickled = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+    return lambda: pickle.loads(pickled.value)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark actions together, so that one's last tasks don't idle the cluster."""
     with ThreadPoolExecutor() as pool:
