@@ -20,6 +20,7 @@ from laborlake.llm.chat_template import ChatTemplate
 from laborlake.llm.corpus import or_empty
 from laborlake.llm.tokenization import ByteVocabulary
 from laborlake.operators.joins import partitioned_by
+from laborlake.session import shared_with_tasks
 
 _SECTION = ["conv_id", "section"]
 _LAST_SECTION = (1 << 63) - 1
@@ -93,12 +94,13 @@ def format_conversations(
     role or text is an empty one, and a row without a ``conv_id`` belongs to no conversation and is left out. Other
     columns are ignored, and an empty table gives no rows. The tokenizer must be byte-level BPE.
     """
-    vocabulary = conversations.sparkSession.sparkContext.broadcast(ByteVocabulary(tokenizer_file))
+    shared = shared_with_tasks(conversations.sparkSession, ByteVocabulary(tokenizer_file))
 
     def assemble(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = vocabulary.value.encoder()
+        vocabulary = shared()
+        encode = vocabulary.encoder()
         for rows in batches:
-            yield _assembled(rows, encode, vocabulary.value.size, template)
+            yield _assembled(rows, encode, vocabulary.size, template)
 
     segments = template.segments(F.col("turns"), F.col("part") == 0)
     tokens = F.arrow_udf(assemble, "token_ids array<int>, loss_mask array<boolean>")("segments")
@@ -131,10 +133,10 @@ def read_back(formatted: DataFrame, tokenizer_file: str, template: ChatTemplate
     ``turns`` has each turn's ``role`` and ``text``, and ``loss_text`` is all text under the mask, both unescaped.
     ``formatted_chars`` is the length of what the ids spell, marks and escapes included.
     """
-    vocabulary = formatted.sparkSession.sparkContext.broadcast(ByteVocabulary(tokenizer_file))
+    shared = shared_with_tasks(formatted.sparkSession, ByteVocabulary(tokenizer_file))
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces = pa.array(vocabulary.value.token_bytes() + [b""] * len(template.marks))
+        pieces = pa.array(shared().token_bytes() + [b""] * len(template.marks))
         for rows in batches:
             yield _decoded(*rows.flatten(), pieces, template.marks)
 
