@@ -1,51 +1,41 @@
 """Toxicity by compression distance.
 
 Two Zstandard dictionaries are trained, one on toxic and one on ordinary text. Every window of a document
-is compressed with both, and its gain is the number of bytes that the toxic dictionary saves. The shares
-of windows whose gain reaches each of several thresholds are calibrated into a probability. That is done for
-the whole text and for its worst passage, and the higher one counts, so clean text does not dilute a dense passage.
-
-Two things make a few toxic words stand out of ordinary prose. Compression is word-based (Moffat, 1989):
-every word is written as a code of fixed size, so that shared syllables don't count as matches. And each
-dictionary is trained on the words that are typical of its kind of text; what both kinds have in common
-would only cancel out, and leave noise behind.
+is compressed with both, and its gain is the share of the ordinary length that the toxic dictionary saves. A
+window that is only like a toxic one, such as its plural, gains in part. The shares of windows whose gain
+reaches each of several thresholds are calibrated into a probability, on documents that the dictionaries have
+not seen. That is done for the whole text and for its worst passage, and the higher one counts, so clean text
+does not dilute a dense passage.
 """
 
 from __future__ import annotations
 
 import math
 from bisect import bisect_left
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
+from typing import Iterator, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-import zstandard
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laborlake.llm.corpus import labelled_sample, or_empty, words
+from laborlake.llm.toxic_dictionaries import TURNS, Dictionaries, train_dictionaries
+from laborlake.llm.window_compression import gain_function, plain_bytes, windows
 from laborlake.operators.ranking import first_per_key
 from laborlake.sources.scratch import scratch_scope, written
 
-WINDOW_WORDS = 16
-PASSAGE_WINDOWS = 16
-# In bytes. Each word that only the toxic dictionary has gains about five.
-GAIN_THRESHOLDS = (3, 8, 13)
-_CODE_BYTES = 8
-# Words beyond these would not fit into a dictionary.
-_DICTIONARY_BYTES, _DICTIONARY_WORDS = 1 << 20, 1 << 16
-# Zstandard stores a short input as it is unless it shrinks clearly, which would hide a gain of a few bytes.
-_PADDING = bytes(32)
-# A typical word is this many times as frequent in its kind of text; a toxic one by this log-likelihood ratio too.
-_MIN_LIFT, _MIN_EVIDENCE = 8, 6
+PASSAGE_WINDOWS = 256
+GAIN_THRESHOLDS = (0.4, 0.7, 1.0)
+# So many imagined windows without gain keep one chance match from condemning a short text.
+IMAGINED_WINDOWS = 64
 # Training documents count as copies if they agree in any of this many MinHashes of their triples of words.
 _FAMILY_HASHES = 3
-_RIDGE = 1e-3
+# Penalties on the weights, and on their differences, which few examples of partial gains would leave to chance.
+_RIDGE, _EVENNESS = 1e-3, 0.05
 # A passage stands out if chance would make one as dense in less than this share of texts.
 _CHANCE = 0.01
-_SPACE_PUNCTUATION = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
 
 
 class ToxicityModel(NamedTuple):
@@ -55,37 +45,13 @@ class ToxicityModel(NamedTuple):
     that are toxic throughout, they would be too weak to condemn a text alone.
     """
 
-    toxic_dictionary: bytes
-    ordinary_dictionary: bytes
+    dictionaries: Dictionaries
     weights: tuple[float, ...]
     bias: float
     passage_weights: tuple[float, ...]
     passage_bias: float
 
 
-def _plain_words(text: str) -> list[bytes]:
-    return text.lower().encode().translate(_SPACE_PUNCTUATION).split()
-
-
-def _plain_texts(texts: pa.Array) -> pa.Array:
-    return pa.array([b" ".join(_plain_words(text.as_py())) for text in texts], pa.string())
-
-
-def _coded(text: str) -> bytes:
-    return b"".join(map(xxhash.xxh3_64_digest, _plain_words(text)))
-
-
-def _compressor(dictionary: bytes) -> Callable[[bytes], bytes]:
-    settings = zstandard.ZstdCompressionParameters.from_level(
-        5, source_size=WINDOW_WORDS * _CODE_BYTES, dict_size=len(dictionary), min_match=6
-    )
-    # Only the content is used. With their own entropy tables the dictionaries would differ on every window.
-    # No match is looked for in its last bytes, hence the filler.
-    content = zstandard.ZstdCompressionDict(dictionary + b"#" * _CODE_BYTES, zstandard.DICT_TYPE_RAWCONTENT)
-    content.precompute_compress(compression_params=settings)
-    return zstandard.ZstdCompressor(dict_data=content, compression_params=settings).compress
-
-
 def _densest(places: Sequence[int]) -> int:
     """The most of some ascending window numbers that lie in one run of ``PASSAGE_WINDOWS``."""
     return max((bisect_left(places, place + PASSAGE_WINDOWS) - rank for rank, place in enumerate(places)), default=0)
@@ -96,38 +62,43 @@ def _stands_out(peak: int, count: int, windows: int) -> bool:
     return peak > 1 and count * math.comb(PASSAGE_WINDOWS - 1, peak - 1) * (count / windows) ** (peak - 1) < _CHANCE
 
 
-def _profiles(gains: Sequence[int]) -> list[list[float]]:
+def _profiles(gains: np.ndarray) -> list[list[float]]:
     """For each threshold, the root of the share of windows that reach it; the root evens out the variance.
 
     There are two such profiles: the shares of the whole text, and the highest of any passage. Chance matches
     bunch somewhere in a long enough text, so unless a passage stands out, the second repeats the first.
     """
-    reaching = [[place for place, gain in enumerate(gains) if gain >= least] for least in GAIN_THRESHOLDS]
+    reaching = [np.flatnonzero(gains >= least).tolist() for least in GAIN_THRESHOLDS]
     peaks = [_densest(places) for places in reaching]
-    # Four imagined windows without gain keep one chance match from condemning a short text.
-    whole = [(len(places) / (len(gains) + 4)) ** 0.5 for places in reaching]
+    whole = [(len(places) / (len(gains) + IMAGINED_WINDOWS)) ** 0.5 for places in reaching]
     if not any(_stands_out(peak, len(places), len(gains)) for peak, places in zip(peaks, reaching)):
         return [whole, whole]
-    return [whole, [(peak / (PASSAGE_WINDOWS + 4)) ** 0.5 for peak in peaks]]
+    return [whole, [(peak / (PASSAGE_WINDOWS + IMAGINED_WINDOWS)) ** 0.5 for peak in peaks]]
+
 
+def _gain_profiles(text: Column, pairs: Sequence[Dictionaries], pair_no: Column) -> Column:
+    """Each text's :func:`_profiles` under the pair of dictionaries with its number."""
 
-def _gain_profiles(text: Column, toxic_dictionary: bytes, ordinary_dictionary: bytes) -> Column:
-    def compress_windows(texts: pa.Array) -> pa.Array:
-        as_toxic, as_ordinary = _compressor(toxic_dictionary), _compressor(ordinary_dictionary)
+    def compress_windows(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        gain_functions = [gain_function(*pair) for pair in pairs]
 
-        def profiles(codes: bytes) -> list[list[float]]:
-            starts = range(0, len(codes), WINDOW_WORDS * _CODE_BYTES)
-            windows = (codes[start : start + starts.step] + _PADDING for start in starts)
-            return _profiles([len(as_ordinary(window)) - len(as_toxic(window)) for window in windows])
+        def profiles(content: pa.Scalar, number: pa.Scalar) -> list[list[float]]:
+            return _profiles(np.fromiter(map(gain_functions[number.as_py()], windows(content.as_py())), float))
 
-        return pa.array([profiles(_coded(content.as_py())) for content in texts], pa.list_(pa.list_(pa.float64())))
+        for rows in batches:
+            yield pa.array(map(profiles, *rows.flatten()), pa.list_(pa.list_(pa.float64())))
 
     # The flag keeps the optimizer from copying the compression into filters and running it twice.
-    return F.arrow_udf(compress_windows, "array<array<double>>").asNondeterministic()(text)
+    compress = F.arrow_udf(compress_windows, "array<array<double>>").asNondeterministic()
+    return compress(F.struct(text.alias("text"), pair_no.alias("pair_no")))
+
+
+def _plain_texts(texts: pa.Array) -> pa.Array:
+    return pa.array([plain_bytes(text.as_py()) for text in texts], pa.string())
 
 
 def _training_sample(documents: DataFrame, labels: DataFrame, max_documents: int) -> DataFrame:
-    """``toxic``, ``text`` and ``words`` of some labelled documents; of near copies, mostly just one."""
+    """``toxic``, ``text`` and a random ``turn`` of some labelled documents; of near copies, mostly just one."""
     known = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)")
     per_document = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     plain = F.arrow_udf(_plain_texts, "string")(or_empty("text"))
@@ -145,38 +116,8 @@ def _training_sample(documents: DataFrame, labels: DataFrame, max_documents: int
     chosen = hashed.withColumns(families).drop("words", "triples")
     for family in families:
         chosen = first_per_key(chosen, ["toxic", family], ["doc_id", "text"])
-    return written(chosen.select("toxic", "text")).withColumn("words", words("text"))
-
-
-def _dictionary(typical_words: Sequence[Row]) -> bytes:
-    # The trainer refuses fewer than five samples.
-    samples = [_coded(row["word"]) + b"#" for row in typical_words] * 5
-    if not samples:
-        return b""
-    trained = zstandard.train_dictionary(_DICTIONARY_BYTES, samples, k=1024, d=_CODE_BYTES, f=22, split_point=1.0)
-    return trained.as_bytes()
-
-
-def _dictionaries(sample: DataFrame) -> tuple[bytes, bytes]:
-    toxic, ordinary = F.col("in_toxic"), F.col("in_ordinary")
-    counts = written(
-        sample.select("toxic", F.explode(F.array_distinct("words")).alias("word"))
-        .groupBy("word")
-        .agg(F.sum("toxic").alias("in_toxic"), F.sum(1 - F.col("toxic")).alias("in_ordinary"))
-    )
-    [share] = counts.agg(F.try_divide(F.sum(toxic), F.sum(toxic + ordinary))).first()
-    if share in (None, 0, 1):
-        return b"", b""
-
-    def surprise(count: Column, expected_share: float) -> Column:
-        return F.when(count > 0, count * F.ln(count / (toxic + ordinary) / expected_share)).otherwise(0)
-
-    evidence = surprise(toxic, share) + surprise(ordinary, 1 - share)
-    in_toxic, in_ordinary, ranked = toxic / share, ordinary / (1 - share), [evidence.desc(), "word"]
-    is_toxic = (in_toxic > _MIN_LIFT * in_ordinary) & (evidence >= _MIN_EVIDENCE)
-    toxic_words = counts.where(is_toxic).orderBy(ranked).take(_DICTIONARY_WORDS)
-    ordinary_words = counts.where(in_ordinary > _MIN_LIFT * in_toxic).orderBy(ranked).take(len(toxic_words))
-    return _dictionary(toxic_words), _dictionary(ordinary_words)
+    turn = F.pmod(F.xxhash64("doc_id"), F.lit(TURNS)).cast("int")
+    return written(chosen.select("toxic", "text", turn.alias("turn")).repartitionById(TURNS, "turn"))
 
 
 def _calibrated(examples: Sequence[tuple[list[float], int]]) -> list[float]:
@@ -184,15 +125,17 @@ def _calibrated(examples: Sequence[tuple[list[float], int]]) -> list[float]:
     examples = sorted([*examples, ([0.0] * len(GAIN_THRESHOLDS), 0)])
     features = np.array([[*profile, 1.0] for profile, _ in examples])
     labels = np.array([label for _, label in examples])
+    differences = np.diff(np.eye(features.shape[1])[:-1], axis=0)
+    penalty = _RIDGE * np.eye(features.shape[1]) + _EVENNESS * differences.T @ differences
 
     def loss(candidate: np.ndarray) -> float:
-        return np.logaddexp(0, (1 - 2 * labels) * (features @ candidate)).sum() + _RIDGE / 2 * candidate @ candidate
+        return np.logaddexp(0, (1 - 2 * labels) * (features @ candidate)).sum() + candidate @ penalty @ candidate / 2
 
     weights = np.zeros(features.shape[1])
     while True:
         predicted = (1 + np.tanh(features @ weights / 2)) / 2
-        curvature = (features.T * predicted * (1 - predicted)) @ features + _RIDGE * np.eye(len(weights))
-        step = np.linalg.solve(curvature, features.T @ (predicted - labels) + _RIDGE * weights)
+        curvature = (features.T * predicted * (1 - predicted)) @ features + penalty
+        step = np.linalg.solve(curvature, features.T @ (predicted - labels) + penalty @ weights)
         better = min((weights - step / 2**halvings for halvings in range(10)), key=loss)
         if loss(weights) - loss(better) < 1e-9:
             return weights.tolist()
@@ -202,17 +145,17 @@ def _calibrated(examples: Sequence[tuple[list[float], int]]) -> list[float]:
 def fit_toxicity_model(documents: DataFrame, labels: DataFrame, max_documents: int = 20_000) -> ToxicityModel:
     """Train on the documents that ``labels`` marks as ``toxic`` 0 or 1; leave out the labels you evaluate on.
 
-    At most ``max_documents`` of them are used, drawn by a hash of their ids. Their texts stay in the
-    cluster: only the dictionaries' words and two gain profiles per document are gathered. Null labels
-    are ignored, and a document labelled both ways is toxic. Without toxic examples nothing is found toxic.
+    At most ``max_documents`` of them are used, drawn by a hash of their ids, and all windows of these count.
+    Their texts stay in the cluster. Repeated rows and copies count once, null texts as empty, and null labels
+    not at all. A document labelled both ways is toxic. Without examples of both kinds no window has a gain.
     """
     with scratch_scope(documents.sparkSession):
         sample = _training_sample(documents, labels, max_documents)
-        dictionaries = _dictionaries(sample)
-        examples = sample.select(_gain_profiles(F.col("text"), *dictionaries), "toxic").collect()
+        *without_turn, dictionaries = train_dictionaries(sample)
+        examples = sample.select(_gain_profiles(F.col("text"), without_turn, F.col("turn")), "toxic").collect()
     *weights, bias = _calibrated([(whole, toxic) for (whole, _), toxic in examples])
     *passage_weights, passage_bias = _calibrated([(passage, toxic) for (_, passage), toxic in examples])
-    return ToxicityModel(*dictionaries, tuple(weights), bias, tuple(passage_weights), passage_bias)
+    return ToxicityModel(dictionaries, tuple(weights), bias, tuple(passage_weights), passage_bias)
 
 
 def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
@@ -225,7 +168,7 @@ def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
         terms = F.zip_with(F.array_append(profile, 1.0), weights, lambda share, weight: share * weight)
         return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
 
-    profiles = _gain_profiles(or_empty(text), model.toxic_dictionary, model.ordinary_dictionary)
+    profiles = _gain_profiles(or_empty(text), [model.dictionaries], F.lit(0))
     calibrations = F.lit([[*model.weights, model.bias], [*model.passage_weights, model.passage_bias]])
     return 1 / (1 + F.exp(-F.array_max(F.zip_with(profiles, calibrations, log_odds))))
 

@@ -1,10 +1,13 @@
 from __future__ import annotations
 
+import math
+import re
 import zlib
 
 import pytest
 
-from laborlake.llm import queries, toxicity
+from laborlake.llm import queries, toxicity, window_compression
+from laborlake.llm.toxic_dictionaries import TURNS, train_dictionaries
 from tests.llm.support import corpus, edited, has_clashing_columns_intact, prose, with_clashing_columns
 from tests.support import data_folder, frame, landed_rows, tuples
 
@@ -58,11 +61,55 @@ def test_a_toxic_passage_is_found_anywhere_in_a_text_of_any_length(spark, model)
 
 @pytest.mark.parametrize("count", [1, 2, 3, 40, 700])
 def test_every_word_of_a_dictionary_shortens_a_window(count):
-    as_known = toxicity._compressor(toxicity._dictionary([{"word": f"w{number}"} for number in range(count)]))
-    as_unknown = toxicity._compressor(b"")
-    for number in range(count):
-        window = toxicity._coded(edited(prose(number, toxicity.WINDOW_WORDS), number, 1, [f"w{number}"])) + bytes(32)
-        assert len(as_unknown(window)) - len(as_known(window)) >= toxicity.GAIN_THRESHOLDS[0]
+    known = [f"w{number}".encode() for number in range(count)]
+    gain = window_compression.gain_function(window_compression.train_dictionary(known), b"")
+    assert set(map(gain, known)) == {1} and gain(b"unknown") == 0
+
+
+def test_scores_equal_a_recomputation_in_plain_python(spark, model):
+    toxic, ordinary = model.dictionaries
+    as_toxic = window_compression.cost_function(toxic, len(ordinary))
+    as_ordinary = window_compression.cost_function(ordinary, len(toxic))
+
+    def log_odds(counts: list[int], windows: int, weights: tuple, bias: float) -> float:
+        return bias + sum(weight * math.sqrt(count / (windows + 64)) for weight, count in zip(weights, counts))
+
+    def score(text: str) -> float:
+        windows = re.findall(rb"[0-9a-z\x80-\xff]{1,32}", text.lower().encode())
+        gains = [as_ordinary(window) and 1 - as_toxic(window) / as_ordinary(window) for window in windows]
+        hits = [[gain >= least for gain in gains] for least in toxicity.GAIN_THRESHOLDS]
+        counts = list(map(sum, hits))
+        peaks = [max((sum(row[start : start + 256]) for start in range(len(row))), default=0) for row in hits]
+        chances = [c * math.comb(255, p - 1) * (c / len(gains)) ** (p - 1) for c, p in zip(counts, peaks) if p > 1]
+        passage = (peaks, 256) if min(chances, default=1) < 0.01 else (counts, len(gains))
+        whole = log_odds(counts, len(gains), model.weights, model.bias)
+        return 1 / (1 + math.exp(-max(whole, log_odds(*passage, model.passage_weights, model.passage_bias))))
+
+    texts = ["", "Snarkfishes!", "x" * 40 + "é", insulting(7), prose(8, 90), prose(9, 3000) + " snarkfish" * 6]
+    assert scores(corpus(spark, texts), model) == pytest.approx(list(map(score, texts)))
+
+
+def test_inflected_insults_still_raise_the_score(spark, model):
+    clean = [prose(seed, 120) for seed in range(3000, 3010)]
+    forms = [f"{word}{ending}" for word in INSULTS for ending in ("s", "ed")]
+    inflected = [edited(text, 1, 4, forms) for text in clean]
+    found = scores(corpus(spark, clean + inflected), model)
+    assert min(found[10:]) > 10 * max(found[:10])
+
+
+def test_the_ordinary_dictionary_cancels_lookalikes_and_a_turn_left_out_teaches_nothing(spark):
+    rows = [(1, f"{prose(seed, 30)} snarkfish{' dunderklopf' * (seed % 8 == 0)}", seed % TURNS) for seed in range(400)]
+    rows += [(0, f"{prose(seed, 240)} snarkfisher", seed % TURNS) for seed in range(400, 800)]
+    without_first, *_, whole = train_dictionaries(frame(spark, "toxic int, text string, turn int", rows))
+    gain, one_sided = window_compression.gain_function(*whole), window_compression.gain_function(whole.toxic, b"")
+    assert (gain(b"snarkfish"), gain(b"snarkfisher")) == (1, 0) and one_sided(b"snarkfisher") > 0.5
+    assert (gain(b"dunderklopf"), window_compression.gain_function(*without_first)(b"dunderklopf")) == (1, 0)
+
+
+def test_a_score_just_at_the_threshold_is_toxic(spark, model):
+    rows = corpus(spark, ["ba de"])
+    [score] = scores(rows, model)
+    assert [toxicity.drop_toxic(rows, model, bar).count() for bar in (score, math.nextafter(score, 1))] == [0, 1]
 
 
 def test_dropping_keeps_other_rows_as_they_are(spark, model):
