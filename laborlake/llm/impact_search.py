@@ -26,11 +26,12 @@ _LEVELS = 32
 _ATTEMPTS, _MAX_RESCORED = 8, 256
 # For fewer queries, copying a shard to another task takes longer than it saves.
 _MIN_BLOCK_QUERIES = 256
-# Between vectors whose squared lengths are below this, no inner product can overflow.
-_MAX_SQUARED_LENGTH = float(1 << 62)
+# Below this, sums of products of whole numbers are exact as doubles.
+_EXACT_DOUBLES = 2.0**53
+_SCORE_RANGE = np.iinfo(np.int64)
 _SHARD_COLUMNS = (
-    "ids array<long>, components array<long>, error array<long>, "
-    "dimension array<long>, value array<long>, size array<long>, postings array<int>"
+    "ids array<long>, components array<double>, error array<double>, "
+    "dimension array<long>, value array<double>, size array<long>, postings array<int>"
 )
 
 
@@ -49,20 +50,25 @@ class _Shard(NamedTuple):
 def integer_vectors(embeddings: DataFrame, scale: float = 1024.0) -> DataFrame:
     """``vec_id`` and ``vector``, in which each component x of the ``embedding`` is ``floor(scale * x)``.
 
-    Rows are left out if their id or embedding is null, if a component is null or not finite, or if the
-    vector is so long that a score could overflow 64 bits. Of several with one id, the greatest vector stays.
+    These whole numbers are kept as doubles, which hold them exactly however large they are. Rows are left out
+    if their id or embedding is null, or if a component is null or not finite. Of several with one id, the greatest
+    vector stays.
     """
-    scaled = F.transform("embedding", lambda component: component.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, component: total + component * component)
-    usable = embeddings.where(F.col("vec_id").isNotNull() & (squared_length < _MAX_SQUARED_LENGTH))
-    vectors = usable.select(F.col("vec_id").cast("long"), F.transform(scaled, lambda x: F.floor(x)).alias("vector"))
+
+    def floored(component: Column) -> Column:
+        scaled = component.cast("double") * scale
+        return F.when(F.abs(scaled) < _EXACT_DOUBLES, F.floor(scaled).cast("double")).otherwise(scaled)
+
+    is_finite = F.forall("embedding", lambda component: F.abs(component) < float("inf"))
+    usable = embeddings.where(F.col("vec_id").isNotNull() & is_finite)
+    vectors = usable.select(F.col("vec_id").cast("long"), F.transform("embedding", floored).alias("vector"))
     return vectors.groupBy("vec_id").agg(F.max("vector").alias("vector"))
 
 
 def _matrix(vectors: pa.ChunkedArray, width: int | None = None) -> np.ndarray:
     """Vectors as rows, cut or filled up with zeros to a width; by default that of the longest."""
     rows = vectors.to_numpy()
-    matrix = np.zeros((len(rows), width or max(1, *map(len, rows))), np.int64)
+    matrix = np.zeros((len(rows), width or max(1, *map(len, rows))))
     for target, row in zip(matrix, rows):
         target[: len(row)] = row[: len(target)]
     return matrix
@@ -72,7 +78,7 @@ def _index_shard(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
     rows = rows.sort_by("vec_id")
     vectors = _matrix(rows["vector"])
     step = np.abs(vectors).max(axis=0) // _LEVELS + 1
-    levels = (vectors + step // 2) // step
+    levels = ((vectors + step // 2) // step).astype(np.int64)
     row, dimension = np.nonzero(levels)
     segment = dimension * (2 * _LEVELS + 1) + levels[row, dimension] + _LEVELS
     segments, size = np.unique(segment, return_counts=True)
@@ -83,20 +89,29 @@ def _index_shard(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
     return pa.table({"shard": [key[0].as_py()], **{name: [array] for name, array in shard._asdict().items()}})
 
 
+def _exact_scores(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Inner products as 64-bit numbers, or as Python's unbounded ones where doubles could round."""
+    if (np.abs(vectors) @ np.abs(query) < _EXACT_DOUBLES).all():
+        return (vectors @ query).astype(np.int64)
+    whole = np.frompyfunc(int, 1, 1)
+    return whole(vectors) @ whole(query)
+
+
 def _top_of_shard(shard: _Shard, query: np.ndarray, eligible: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Ids and exact scores of the best ``k`` among some rows of a shard."""
     vectors = shard.components.reshape(len(shard.ids), -1)
-    impacts = query[shard.dimension] * shard.value.astype(float)
+    impacts = query[shard.dimension] * shard.value
     order = np.argsort(-np.abs(impacts))[: np.count_nonzero(impacts)]
     impacts, dimension, size = impacts[order], shard.dimension[order], shard.size[order]
     begin, done = (np.cumsum(shard.size) - shard.size)[order], np.append(0, np.cumsum(size))
-    # What quantisation can hide, and a generous allowance for the rounding of the accumulators.
-    slack = np.abs(query) @ shard.error.astype(float) + np.abs(impacts).sum() * 2.0**-40
+    # What quantisation can hide, and a generous allowance for the rounding of doubles.
+    hidden = np.abs(query) @ shard.error
+    slack = hidden + (hidden + np.abs(impacts).sum()) * 2.0**-40
 
     accumulators, possible = np.zeros(len(shard.ids)), eligible
     stops = np.searchsorted(done, np.linspace(0, done[-1], _ATTEMPTS + 1))
     for start, stop in zip(stops, stops[1:]):
-        if len(possible) <= max(k, _MAX_RESCORED):
+        if len(possible) <= max(k, _MAX_RESCORED) or not np.isfinite(slack):
             break
         now = slice(start, stop)
         postings = shard.postings[np.repeat(begin[now] - done[now], size[now]) + np.arange(done[start], done[stop])]
@@ -107,7 +122,7 @@ def _top_of_shard(shard: _Shard, query: np.ndarray, eligible: np.ndarray, k: int
         leaders = possible[np.argpartition(accumulators[possible], -k)[-k:]]
         entry_score = (vectors[leaders] @ query).min()
         possible = possible[accumulators[possible] + remaining.sum() + slack >= entry_score]
-    scores = vectors[possible] @ query
+    scores = _exact_scores(vectors[possible], query)
     best = np.argsort(-scores, kind="stable")[:k]
     return shard.ids[possible[best]], scores[best]
 
@@ -144,7 +159,8 @@ def search(
     ``queries`` are :func:`integer_vectors` too. Ties go to the smaller id, and an index of fewer rows gives
     all it has. Where two vectors differ in length, the missing components count as 0. Other columns are
     ignored, and without queries or without indexed vectors there are no rows. A task holds one shard and
-    up to about ``block_queries`` queries at a time.
+    up to about ``block_queries`` queries at a time. Scores are exact for components of any size; it is an error
+    only if one that is to be returned does not fit 64 bits.
     """
 
     def search_block(shards: pa.Table, block: pa.Table) -> pa.Table:
@@ -153,10 +169,11 @@ def search(
             for query_id, query in zip(block["vec_id"].to_numpy(), _matrix(block["vector"], len(shard.error))):
                 eligible = np.flatnonzero((shard.ids != query_id) | (not skip_own_id))
                 ids, scores = _top_of_shard(shard, query, eligible, k)
-                yield np.stack([np.full(len(ids), query_id), ids, scores])
+                fitting = np.clip(scores, _SCORE_RANGE.min, _SCORE_RANGE.max)
+                yield np.stack([np.full(len(ids), query_id), ids, fitting, fitting != scores]).astype(np.int64)
 
-        found = np.hstack(list(tops())) if len(shards) and len(block) else np.empty((3, 0), np.int64)
-        return pa.table(list(found), ["query_id", "vec_id", "score"])
+        found = np.hstack(list(tops())) if len(shards) and len(block) else np.empty((4, 0), np.int64)
+        return pa.table(list(found), ["query_id", "vec_id", "score", "overflow"])
 
     def every(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
@@ -171,6 +188,8 @@ def search(
             queries.withColumn("block", _part(block_count)).withColumn("shard", every(last_shard + 1)),
         )
     )
-    found = shards.cogroup(blocks).applyInArrow(search_block, "query_id long, vec_id long, score long")
+    found = shards.cogroup(blocks).applyInArrow(search_block, "query_id long, vec_id long, score long, overflow long")
     ranked = top_per_key(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    problem = F.format_string("the score of %d against %d does not fit 64 bits", "query_id", "vec_id")
+    score = F.when(F.col("overflow") == 0, F.col("score")).otherwise(F.raise_error(problem))
+    return ranked.select("query_id", "rank", "vec_id", score.alias("score"))

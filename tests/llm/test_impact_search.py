@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import math
 import random
 
 import numpy as np
@@ -48,7 +49,7 @@ def test_the_index_is_copied_only_to_bound_memory_or_to_fill_idle_tasks(query_co
 
 
 def test_odd_vectors(spark):
-    unusable = [None, [1.0, None], [float("nan")], [float("-inf")], [1e30]]
+    unusable = [None, [1.0, None], [float("nan")], [float("-inf")]]
     rows = [*enumerate(unusable, 10), (None, [1.0]), (1, [1.0, -0.0001]), (2, []), (3, [0.5]), (3, [0.25]), (3, [0.5])]
     embeddings = frame(spark, "vec_id int, embedding array<float>", rows)
     vectors = impact_search.integer_vectors(with_clashing_columns(embeddings))
@@ -58,5 +59,21 @@ def test_odd_vectors(spark):
     assert tuples(found) == [(1, 1, 1, 1024**2 + 1), (1, 2, 3, 1024 * 512), (1, 3, 2, 0)]
 
 
+def test_huge_vectors_take_part_and_only_a_returned_score_must_fit(spark):
+    def nearest(embeddings: dict[int, list[float]], k: int) -> list[tuple]:
+        rows = frame(spark, "vec_id long, embedding array<double>", embeddings.items())
+        vectors = impact_search.integer_vectors(rows)
+        found = tuples(impact_search.search(impact_search.build_index(vectors), vectors.where("vec_id % 100 = 0"), k))
+        whole = {vec_id: [math.floor(1024 * x) for x in vector] for vec_id, vector in embeddings.items()}
+        assert found == brute_force.top_scores(whole, [vec_id for vec_id in sorted(whole) if vec_id % 100 == 0], k)
+        return found
+
+    assert len(nearest({0: [1.0, 0.0], 1: [3e6, 0.0], 2: [0.5, 0.5], 100: [0.0, 3e6]}, 10)) == 6
+    crowd = {vec_id: [vec_id % 7 + 1.0, vec_id % 11 + 0.5, 0.0] for vec_id in range(400)}
+    assert (0, 1, 2, 1024 * 1024 * 99) in nearest(crowd | {1: [-1e30, 1.0, 0.0], 2: [99.0, 0.0, 1e200]}, 3)
+    with pytest.raises(Exception, match="score of 0 against 1 does not fit"):
+        nearest({0: [1.0], 1: [1e30]}, 1)
+
+
 def test_nearest_vectors_equal_their_definition(spark, folder):
     assert_same_rows(queries.nearest_vectors(spark, folder), defined_rows(folder, "nearest_vectors"))
