@@ -15,14 +15,23 @@ from pyspark.sql import functions as F
 
 from laborlake.llm.corpus import number_shuffled, uniform_draw, unwrapped, wrapped
 
+_NARROW_INTEGERS = ("tinyint", "smallint", "int")
+
 
 def shard_of(key: Column | str, weights: Sequence[float]) -> Column:
-    """The position in ``weights`` of the shard that a key belongs to. A weight of 0 drains its shard."""
+    """The position in ``weights`` of the shard that a key belongs to. A weight of 0 drains its shard.
+
+    An integer goes to the same shard whatever the width of its type.
+    """
     if not any(weights) or not all(0 <= weight < math.inf for weight in weights):
         raise ValueError("shard weights must be finite and not negative, and one must be positive")
 
+    key = F.col(key) if isinstance(key, str) else key
+    is_narrow, widened = F.typeof(key).isin(*_NARROW_INTEGERS), key.cast("string").try_cast("long")
+
     def bid(weight: Column, shard: Column) -> Column:
-        return F.struct((-weight / F.ln(uniform_draw(key, shard))).alias("bid"), shard.alias("shard"))
+        draw = F.when(is_narrow, uniform_draw(widened, shard)).otherwise(uniform_draw(key, shard))
+        return F.struct((-weight / F.ln(draw)).alias("bid"), shard.alias("shard"))
 
     return F.array_max(F.transform(F.lit([float(weight) for weight in weights]), bid))["shard"]
 
@@ -38,7 +47,9 @@ def assign_shards(
     All others are passed through, whatever their size, and an empty table stays empty.
     """
     shard = shard_of(record_id if key is None else key, weights)
-    sharded = wrapped(records, F.col(record_id).alias("id"), shard.alias("shard"))
+    [(_, id_type)] = records.select(record_id).dtypes
+    identity = F.col(record_id).cast("long") if id_type in _NARROW_INTEGERS else F.col(record_id)
+    sharded = wrapped(records, identity.alias("id"), shard.alias("shard"))
     numbered = number_shuffled(sharded, "shard", "id", "slot", ties=[F.xxhash64(F.to_json("row"))])
     return unwrapped(numbered, shard=F.col("shard"), slot=F.col("slot"))
 
@@ -46,7 +57,11 @@ def assign_shards(
 def moved_records(
     records: DataFrame, old_weights: Sequence[float], new_weights: Sequence[float], key: Column | str = "doc_id"
 ) -> DataFrame:
-    """The records that a change of weights moves, with their ``old_shard`` and ``new_shard``."""
+    """The records that a change of weights moves, with their ``old_shard`` and ``new_shard``.
+
+    Input columns of those two names are replaced, and all others pass through. Null is a key like any other,
+    repeated rows move together, and an empty table stays empty.
+    """
     shards = {"old_shard": shard_of(key, old_weights), "new_shard": shard_of(key, new_weights)}
     return records.withColumns(shards).where("old_shard != new_shard")
 
@@ -54,7 +69,8 @@ def moved_records(
 def write_shards(sharded: DataFrame, location: str, records_per_file: int = 100_000) -> None:
     """Write the result of :func:`assign_shards` as Parquet files ``shard=S/part=P``, each in slot order.
 
-    The location must not exist. An input column named ``part`` is replaced.
+    The location must not exist. An input column named ``part`` is replaced. Null values and repeated rows are
+    written like any others, and an empty table leaves a folder without data files.
     """
     parts = sharded.withColumn("part", F.floor(F.col("slot") / records_per_file)).repartition("shard", "part")
     parts.sortWithinPartitions("shard", "part", "slot").write.partitionBy("shard", "part").parquet(location)

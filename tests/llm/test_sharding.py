@@ -1,10 +1,13 @@
 from __future__ import annotations
 
+import math
+import struct
 import zlib
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 
 from laborlake.llm import queries, sharding
 from tests.llm.support import corpus, has_clashing_columns_intact, with_clashing_columns
@@ -67,3 +70,33 @@ def test_every_document_has_one_place(spark, folder):
     assert [row[:4] for row in rows] == expected
     assert_gapless([row[4:6] for row in rows])
     assert {grown for *_, shard, _, grown in rows if grown != shard} == {8}
+
+
+@pytest.mark.parametrize("id_type", ["long", "int", "smallint"])
+def test_bids_and_slots_equal_a_recomputation_for_integer_ids_of_any_width(spark, id_type):
+    weights, ids = [1, 0, 2.5, 1], range(-200, 800)
+
+    def id_hash(doc_id: int) -> int:
+        return xxhash.xxh64_intdigest(struct.pack("<q", doc_id), seed=42)
+
+    def bid(doc_id: int, shard: int) -> float:
+        bits = xxhash.xxh64_intdigest(struct.pack("<i", shard), seed=id_hash(doc_id)) >> 12
+        return -weights[shard] / math.log((bits + 0.5) / 2**52)
+
+    expected, filled = [], Counter()
+    for doc_id in sorted(ids, key=lambda doc_id: id_hash(doc_id) ^ 1 << 63):
+        _, shard = max((bid(doc_id, shard), shard) for shard in range(len(weights)))
+        expected.append((doc_id, shard, filled[shard]))
+        filled[shard] += 1
+    records = spark.range(ids.start, ids.stop).selectExpr(f"CAST(id AS {id_type}) AS doc_id")
+    assert tuples(sharding.assign_shards(records, weights)) == sorted(expected)
+
+
+def test_null_and_repeated_records_are_moved_and_written_like_any_other(spark, tmp_path):
+    rows = corpus(spark, [None], [(None, "a", None)] * 2).withColumnRenamed("source", "old_shard")
+    moves = sharding.moved_records(rows, [1, 0], [0, 1])
+    assert tuples(moves) == [(None, "a", 0, 1), (None, "a", 0, 1), (0, None, 0, 1)]
+    assert sharding.moved_records(rows.limit(0), [1], [1, 1]).isEmpty()
+    for count in (3, 0):
+        sharding.write_shards(sharding.assign_shards(rows.limit(count), [1, 1]), str(tmp_path / str(count)))
+        assert pq.read_table(tmp_path / str(count)).num_rows == count
