@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 # Terms are hashed into this many features, which bounds the model that is broadcast to the executors.
 FEATURES = 1 << 18
+# As a number of iterations, this leaves it to a fit's tolerance to end it.
+UNLIMITED = (1 << 31) - 1
 
 
 def fit_on_terms(examples: DataFrame, *stages: Estimator) -> PipelineModel | None:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laborlake.analytics.market import skills_of_posting
-from laborlake.learning.features import fit_on_terms, marked, title_stems
+from laborlake.learning.features import UNLIMITED, fit_on_terms, marked, title_stems
 from laborlake.sources.scratch import checkpointed
 
 # The ridge penalty is worth this many postings on which a term made no difference.
@@ -20,11 +20,12 @@ def _with_terms(postings: DataFrame) -> DataFrame:
     return postings.withColumn("terms", F.concat(title_stems(), marked(skills_of_posting(), "skill"), country))
 
 
-def fit_pay_model(postings: DataFrame, clipped_share: float = 0.01) -> PipelineModel | None:
+def fit_pay_model(postings: DataFrame, clipped_share: float = 0.01, tolerance: float = 1e-4) -> PipelineModel | None:
     """Fit a ridge regression of the logarithm of ``pay`` on title words, skills and country.
 
     A few stored amounts are far off, so the lowest and the highest ``clipped_share`` of them are pulled
-    in to the nearest of the others. With 0, all count as they are.
+    in to the nearest of the others. With 0, all count as they are. The fit ends only when a step improves it by
+    less than ``tolerance``.
     """
     priced = _with_terms(postings.where(F.col("pay").isNotNull()))
     examples = checkpointed(priced.select("terms", F.log("pay").alias("label")))
@@ -35,7 +36,7 @@ def fit_pay_model(postings: DataFrame, clipped_share: float = 0.01) -> PipelineM
     low, high = map(F.lit, limits)
     trusted = examples.withColumn("label", F.least(F.greatest("label", low), high))
     regression = LinearRegression(
-        regParam=_PRIOR_POSTINGS / count, standardization=False, solver="l-bfgs", maxIter=30, tol=1e-4
+        regParam=_PRIOR_POSTINGS / count, standardization=False, solver="l-bfgs", maxIter=UNLIMITED, tol=tolerance
     )
     return fit_on_terms(trusted, regression)
 

@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from laborlake.learning.features import fit_on_terms
+from laborlake.learning.features import UNLIMITED, fit_on_terms
 from laborlake.sources.scratch import checkpointed
 
 # What makes a task is a verb in the first two places. The third word helps to tell what the second is.
@@ -26,10 +26,13 @@ def _with_terms(sentences: DataFrame) -> DataFrame:
     return sentences.withColumn("terms", F.concat(F.array(*placed, *endings), F.array_compact("words")))
 
 
-def fit_task_recogniser(sentences: DataFrame) -> PipelineModel | None:
-    """Fit a logistic regression to sentences given as an array of ``words`` and the label ``is_task``."""
+def fit_task_recogniser(sentences: DataFrame, tolerance: float = 1e-4) -> PipelineModel | None:
+    """Fit a logistic regression to sentences given as an array of ``words`` and the label ``is_task``.
+
+    The fit ends only when a step improves it by less than ``tolerance``.
+    """
     examples = checkpointed(_with_terms(sentences).select("terms", F.col("is_task").cast("double").alias("label")))
-    regression = LogisticRegression(regParam=1e-4, standardization=False, maxIter=30, tol=1e-4)
+    regression = LogisticRegression(regParam=1e-4, standardization=False, maxIter=UNLIMITED, tol=tolerance)
     return fit_on_terms(examples, regression)
 
 

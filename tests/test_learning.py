@@ -11,7 +11,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from laborlake.learning import features, language, next_skills, occupations, pay, segments, word_vectors
+from laborlake.learning import features, language, next_skills, occupations, pay, segments, tasks, word_vectors
 from laborlake.operators.sentences import trigger_vocabulary
 from laborlake.queries import models
 from laborlake.queries.models import TRAINED_BEFORE
@@ -188,6 +188,18 @@ def test_clipping_of_pay_can_be_turned_off(spark):
     assert clipped < 110 and whole > 1000
 
 
+def test_both_regressions_go_on_until_their_tolerance_is_met(spark, monkeypatch):
+    monkeypatch.setattr(features, "FEATURES", 1024)
+    generator = random.Random(6)
+    lists = [[f"s{int(generator.paretovariate(0.5))}" for _ in range(4)] for _ in range(300)]
+    rows = [("Clerk", "Egypt", names, [], generator.uniform(1, 99), names, generator.random() < 0.5) for names in lists]
+    layout = "job_title string, country string, hard_skills array<string>, soft_skills array<string>, pay double"
+    examples = frame(spark, f"{layout}, words array<string>, is_task boolean", rows).coalesce(1)
+    for fit in (pay.fit_pay_model, tasks.fit_task_recogniser):
+        losses = fit(examples, tolerance=1e-9).stages[-1].summary.objectiveHistory
+        assert len(losses) > 31 and losses[-2] - losses[-1] <= 1e-9 * losses[0]
+
+
 def test_segmenting_ends_when_all_postings_lie_on_their_centres(spark):
     postings = frame(spark, "row_id long, hard_skills array<string>", enumerate(map(list, ["abc", "abc", "defg"])))
     assert tuples(segments.segment_postings(postings), "distance") == [(pytest.approx(0),)] * 3
