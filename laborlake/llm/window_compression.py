@@ -38,13 +38,15 @@ def framed(window: bytes) -> bytes:
 
 
 def train_dictionary(examples: Sequence[bytes]) -> bytes:
-    """A dictionary with room for all that the trainer finds in some windows."""
+    """A dictionary that holds each of some windows whole."""
     if not examples:
         return b""
-    # The trainer passes over the last bytes of each sample and of them all, and refuses fewer than five.
-    samples = [framed(window) + b"##" for window in examples] + [b"#" * (8 + len(examples) // 16)] * 5
+    # The trainer passes over the last bytes of each sample, and refuses fewer than five.
+    samples = [framed(window) + b"##" for window in examples] + [b"#" * 8] * 5
     room = 1024 + 2 * sum(map(len, samples))
-    return zstandard.train_dictionary(room, samples, k=256, d=_MIN_MATCH, f=22, split_point=1.0).as_bytes()
+    trained = zstandard.train_dictionary(room, samples, k=256, d=_MIN_MATCH, f=22, split_point=1.0).as_bytes()
+    # Its segments can end in the middle of a window.
+    return trained + b"".join(map(framed, filter(cost_function(trained), examples)))
 
 
 def cost_function(dictionary: bytes, rival_bytes: int = 0) -> Callable[[bytes], int]:
