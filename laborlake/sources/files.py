@@ -59,9 +59,9 @@ def modified_at(spark: SparkSession, location: str) -> int:
     return system.getFileStatus(path).getModificationTime()
 
 
-def listing(spark: SparkSession, location: str) -> DataFrame:
-    """The ``path``, ``size_bytes`` and ``modified_at`` of each file that Spark would read at or under a path."""
-    found = spark.read.load(location, "binaryFile", recursiveFileLookup=True)
+def listing(spark: SparkSession, *locations: str) -> DataFrame:
+    """The ``path``, ``size_bytes`` and ``modified_at`` of each file that Spark would read under some paths."""
+    found = spark.read.load(list(locations), "binaryFile", recursiveFileLookup=True)
     # Tasks are sized for the files' content, which is not read here.
     described = found.select("path", "length", "modificationTime").coalesce(shuffle_tasks(spark))
     return described.toDF("path", "size_bytes", "modified_at")

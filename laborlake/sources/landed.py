@@ -1,7 +1,7 @@
 """The landed input tables: one Parquet file or folder ``<name>.parquet`` each, in a common folder.
 
-The two tables that people maintain by hand can also lie there as text. The two tables of pages can also be a
-folder ``<name>.html`` with one file per page, and a Parquet log of the fetches, ``<name>.log.parquet``.
+The two tables that people maintain by hand can also lie there as text. Pages can also land, instead or as well,
+in a folder ``<name>.html`` with one file per page, and a Parquet log of their fetches, ``<name>.log.parquet``.
 """
 
 from __future__ import annotations
@@ -50,15 +50,17 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
-def _log_path(folder: str, name: str) -> str:
-    return f"{folder}/{name}.log.parquet"
+def _row_locations(spark: SparkSession, folder: str, name: str) -> list[str]:
+    """A table's Parquet, the log of its page files, or both."""
+    table, log = table_path(folder, name), table_path(folder, f"{name}.log")
+    if "html" not in TABLES[name].schema.names or not files.exists(spark, log):
+        return [table]
+    return [table, log] if files.exists(spark, table) else [log]
 
 
 def _location(spark: SparkSession, folder: str, name: str) -> str:
     if name in _TEXT_FILES and not files.exists(spark, table_path(folder, name)):
         return f"{folder}/{_TEXT_FILES[name][0]}"
-    if "html" in TABLES[name].schema.names and files.exists(spark, _log_path(folder, name)):
-        return _log_path(folder, name)
     return table_path(folder, name)
 
 
@@ -72,26 +74,28 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A landed table under its declared schema, repeated deliveries included."""
     location = _location(spark, folder, name)
     if location == table_path(folder, name):
-        return spark.read.schema(TABLES[name].schema).parquet(location)
-    if location == _log_path(folder, name):
-        return read_files(spark, folder, name, [location])
+        return _read_parquet(spark, folder, name, _row_locations(spark, folder, name))
     return _TEXT_FILES[name][1](spark, location)
 
 
 def row_files(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The :func:`~laborlake.sources.files.listing` of a table's Parquet files; for page files, of their log's."""
-    return files.listing(spark, _location(spark, folder, name))
+    return files.listing(spark, *_row_locations(spark, folder, name))
 
 
 def read_files(spark: SparkSession, folder: str, name: str, paths: Sequence[str]) -> DataFrame:
     """The rows that some of a table's :func:`row_files` bring."""
-    if not paths:
-        return no_rows(spark, TABLES[name].schema)
-    paths = map(files.without_wildcards, paths)
-    if _location(spark, folder, name) != _log_path(folder, name):
-        return spark.read.schema(TABLES[name].schema).parquet(*paths)
-    pages = logged_pages(spark.read.schema(schemas.PAGE_LOG).parquet(*paths), f"{folder}/{name}.html")
-    return conform(pages, TABLES[name].schema)
+    return _read_parquet(spark, folder, name, list(map(files.without_wildcards, paths)))
+
+
+def _read_parquet(spark: SparkSession, folder: str, name: str, paths: Sequence[str]) -> DataFrame:
+    schema, logs = TABLES[name].schema, [path for path in paths if table_path("", f"{name}.log") in path]
+    tables = sorted({*paths} - {*logs})
+    rows = spark.read.schema(schema).parquet(*tables) if tables else no_rows(spark, schema)
+    if not logs:
+        return rows
+    pages = logged_pages(spark.read.schema(schemas.PAGE_LOG).parquet(*logs), f"{folder}/{name}.html")
+    return rows.union(conform(pages, schema))
 
 
 def read_distinct(spark: SparkSession, folder: str, name: str) -> DataFrame:

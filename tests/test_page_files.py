@@ -16,7 +16,7 @@ from laborlake.plans.lookups import Lookups
 from laborlake.queries import jobs
 from laborlake.sources.landed import TABLES, read_table, table_path
 from tests import brute_force, expected_jobs
-from tests.support import assert_columns_agree, at, data_folder, landed_rows, tuples
+from tests.support import assert_columns_agree, at, data_folder, land, landed_rows, tuples
 from tests.test_streaming import fetch, listing
 
 
@@ -73,9 +73,10 @@ def test_the_scrape_job_gives_the_same_records_from_page_files(spark, tmp_path):
     assert_columns_agree(jobs.scrape_jobs(spark, str(tmp_path)), expected)
 
 
-def test_the_daily_scrape_takes_page_files_as_they_are_logged(spark, tmp_path):
+def test_the_daily_scrape_takes_page_files_as_they_are_logged_beside_parquet(spark, tmp_path):
     target, lookups = str(tmp_path / "handoff"), Lookups(spark, data_folder("sf0.001"))
-    land_files(tmp_path, "listing_pages", "1", [listing(1, at(1), "http://1", "http://2")])
+    land_files(tmp_path, "listing_pages", "1", [listing(1, at(1), "http://1")])
+    land(tmp_path, "listing_pages", [listing(2, at(1), "http://2")])
     for number in (1, 2):
         land_files(tmp_path, "detail_pages", str(number), [fetch(number, at(number), f"http://{number}")])
         assert intake.run_intake(spark, str(tmp_path), target, lookups)
