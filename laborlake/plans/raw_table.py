@@ -50,9 +50,12 @@ def import_postings(stored: DataFrame, location: str, buckets: Buckets | None =
 
 
 def compact(spark: SparkSession, location: str, buckets: Buckets | None = None) -> None:
-    """Merge the files that many loads have left in each bucket, or move a grown table into more ``buckets``."""
+    """Merge the small files that loads have left in each bucket, or move a grown table into more ``buckets``."""
     table = Dataset(spark, location)
-    table.compact(POSTINGS, buckets)
+    if buckets:
+        table.rebucket(POSTINGS, buckets)
+    else:
+        table.compact(POSTINGS)
     table.commit()
 
 
@@ -61,8 +64,27 @@ def read_postings(spark: SparkSession, location: str) -> DataFrame:
     return Dataset(spark, location).read(POSTINGS)
 
 
+def bucket_profile(spark: SparkSession, location: str) -> DataFrame:
+    """For each ``bucket`` of a raw table, its rows, links, files and bytes, and the rows of its most repeated link.
+
+    Many small files call for :func:`compact`, and buckets of many gigabytes for more buckets.
+    """
+    table = Dataset(spark, location)
+    if table.buckets(POSTINGS) is None:
+        raise ValueError(f"the raw table at {location} is not bucketed")
+    bucket = F.pmod(F.hash(*LINK), F.lit(table.buckets(POSTINGS).number)).alias("bucket")
+    rows = table.read(POSTINGS).select(bucket, *LINK, "_metadata.file_path", "_metadata.file_size")
+    links = rows.groupBy("bucket", *LINK).count().groupBy("bucket").agg(
+        F.sum("count").alias("row_count"),
+        F.count(*LINK).alias("links"),
+        F.max(F.when(F.col(*LINK).isNotNull(), F.col("count"))).alias("most_rows_of_a_link"),
+    )
+    files = rows.drop(*LINK).distinct().groupBy("bucket")
+    return links.join(files.agg(F.count("*").alias("files"), F.sum("file_size").alias("size_bytes")), "bucket")
+
+
 def upsert(table: Dataset, rows: DataFrame, removed_links: DataFrame | None = None) -> None:
-    """:func:`load` for rows that are in the table's layout, without the commit. ``removed_links`` go as well."""
+    """:func:`load` for written rows in the table's layout, without the commit. ``removed_links`` go as well."""
     if POSTINGS in table:
         table.upsert(POSTINGS, rows, LINK, removed_links)
     else:
@@ -83,7 +105,7 @@ def load(table: Dataset, rows: DataFrame, streamed: bool = False, **notes: Any)
     if missing := [name for name in RAW_JOB_POSTINGS.names if name not in rows.columns]:
         raise ValueError(f"rows are replaced whole, so a load without {missing} would erase stored values")
     with scratch_scope(table.spark):
-        upsert(table, conform(rows.withColumn("streamed", F.lit(streamed)), RAW_TABLE))
+        upsert(table, written(conform(rows.withColumn("streamed", F.lit(streamed)), RAW_TABLE)))
     table.commit(**notes)
 
 

@@ -110,6 +110,14 @@ def upsert_raw_postings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return raw_table.read_postings(spark, warehouse.raw).drop("streamed")
 
 
+def raw_bucket_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How evenly sixteen buckets are filled once the waiting batches are loaded, and with how many files."""
+    location = new_folder(spark, "raw")
+    raw_table.import_postings(read_table(spark, sf_dir, "raw_job_postings"), location, raw_table.link_buckets(16))
+    raw_table.load_batches(read_table(spark, sf_dir, "posting_batches"), location)
+    return raw_table.bucket_profile(spark, location)
+
+
 def refresh_star_incrementally(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fact rows that change when the waiting batches are merged into a published star schema."""
     warehouse = _warehouse_with_stored_postings(spark, sf_dir)

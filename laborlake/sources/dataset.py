@@ -166,7 +166,8 @@ class Dataset:
         """Remove the held rows whose key is in ``rows`` or ``removed_keys``, then add ``rows``.
 
         A scan of the key columns finds the files that hold such rows, and only those are written anew. If the table
-        is bucketed by the key, neither step shuffles a held row. The table is created if need be.
+        is bucketed by the key, neither step shuffles a held row, but ``rows`` are read more than once and should
+        be a written table. The table is created if need be.
         """
         if name not in self:
             self.replace(name, rows)
@@ -178,7 +179,6 @@ class Dataset:
             return written((keys if null_keys_match else keys.dropna()).distinct())
 
         if self._is_bucketed_by(name, key) and not null_keys_match:
-            rows = written(rows)
             write = partial(self._write, name, self._tables[name], rows)
             added, _ = concurrently(self.spark, [write, lambda: self._remove_from_buckets(name, keys_of(rows))])
         else:
@@ -192,11 +192,21 @@ class Dataset:
         """Leave a table out of the next version. Its files stay for readers of earlier versions."""
         self._tables.pop(name, None)
 
-    def compact(self, name: str, buckets: Buckets | None = None) -> None:
-        """Write a table that many small loads have split up anew in even files, or into other ``buckets``."""
-        table = dataclasses.replace(self._table(name), bucketing=buckets or self.buckets(name))
-        rows = self.read(name) if table.buckets else self.read(name).hint("rebalance", *table.partition_by)
-        self._tables[name] = dataclasses.replace(table, files=self._write(name, table, rows))
+    def compact(self, name: str, small_bytes: int = 64 << 20) -> None:
+        """Merge the small files that many loads have left. Files of ``small_bytes`` or more stay as they are."""
+        table = self._table(name)
+        if len(table.files) < 2:
+            return
+        large = self.read(name).where(F.col("_metadata.file_size") >= small_bytes).select("_metadata.file_path")
+        if merged := sorted({*table.files} - {_within_table(address) for [address] in large.distinct().collect()}):
+            rows = self._scan(name, merged)
+            rows = rows if table.buckets else rows.hint("rebalance", *table.partition_by)
+            self._swap(name, merged, self._write(name, table, rows))
+
+    def rebucket(self, name: str, buckets: Buckets) -> None:
+        """Write all rows of a table anew, into other buckets."""
+        table = dataclasses.replace(self._table(name), bucketing=buckets)
+        self._tables[name] = dataclasses.replace(table, files=self._write(name, table, self.read(name)))
 
     def commit(self, **notes: Any) -> None:
         """Publish all changes at once."""

@@ -14,7 +14,8 @@ from laborlake.sources import files
 from laborlake.sources.dataset import Dataset
 
 _LISTED_FILES = "tables map<string, struct<files: array<string>, upserted: array<string>>>"
-_WITHIN_TABLE = r"/(write=[0-9a-f]{32}/.*)"
+# Only a table directly in the dataset counts; deeper folders may hold other datasets.
+_WITHIN_TABLE = r"^/[^/]+/(write=[0-9a-f]{32}/.*)"
 
 
 def expire_versions(spark: SparkSession, location: str, keep: int, in_use: Iterable[int] = ()) -> int:
@@ -44,5 +45,6 @@ def unneeded_files(spark: SparkSession, location: str) -> DataFrame:
 
     last_commit = F.timestamp_millis(F.lit(files.modified_at(spark, versions[-1])))
     stored = files.listing(spark, dataset.location).where(F.col("modified_at") < last_commit)
-    data_files = stored.withColumn("file", F.regexp_extract("path", _WITHIN_TABLE, 1)).where("file != ''")
+    within_dataset = F.substr("path", F.lit(len(dataset.location) + 1))
+    data_files = stored.withColumn("file", F.regexp_extract(within_dataset, _WITHIN_TABLE, 1)).where("file != ''")
     return data_files.join(needed.hint("merge"), "file", "left_anti").select("path", "size_bytes")

@@ -60,7 +60,7 @@ def _waiting_winners(table: Dataset) -> DataFrame:
 
 
 def _merge(table: Dataset) -> None:
-    raw_table.upsert(table, _waiting_winners(table))
+    raw_table.upsert(table, written(_waiting_winners(table)))
     table.withdraw(GATHERED)
 
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -35,6 +37,10 @@ def files_of(spark, location: str) -> set[str]:
     return set(Dataset(spark, location).data_files(POSTINGS))
 
 
+def size_of(file: str) -> int:
+    return Path(file.removeprefix("file:")).stat().st_size
+
+
 def buckets_in(files: set[str]) -> set[int]:
     return {int(re.search(r"_(\d{5})\.c\d+", file)[1]) for file in files}
 
@@ -95,11 +101,29 @@ def test_a_table_can_be_moved_into_buckets_and_compacted(spark, tmp_path):
     load(spark, location, "1")
     cli.main(["compact", location, "--buckets", "5"])
     load(spark, location, "2", *"abcdefgh")
+    table, large = Dataset(spark, location), {file for file in files_of(spark, location) if size_of(file) >= 8000}
+    table.compact(POSTINGS, small_bytes=8000)
+    assert set(table.data_files(POSTINGS)) & files_of(spark, location) == large != set()
     cli.main(["compact", location])
     assert len(files_of(spark, location)) == 5 and buckets_in(files_of(spark, location)) == set(range(5))
     assert tuples(raw_table.read_postings(spark, location).groupBy(F.col("row_id") < 0).count()) == [(0, 298), (1, 10)]
 
 
+def test_the_profile_of_the_buckets_agrees_with_their_files(spark, tmp_path):
+    location = str(tmp_path)
+    raw_table.import_postings(stored_postings(spark, 200, "string(nullif(id % 70, 0))"), location)
+    load(spark, location, "1", "new", None)
+
+    def profile(bucket: int) -> tuple:
+        files = [file for file in files_of(spark, location) if buckets_in({file}) == {bucket}]
+        links = Counter(link for file in files for link in pq.read_table(file[len("file:") :])["job_link"].to_pylist())
+        rows, _ = links.total(), links.pop(None, 0)
+        return bucket, rows, len(links), max(links.values()), len(files), sum(map(size_of, files))
+
+    expected = list(map(profile, sorted(buckets_in(files_of(spark, location)))))
+    assert tuples(raw_table.bucket_profile(spark, location)) == expected
+
+
 def test_expiry_lists_what_no_open_version_needs_and_deletes_nothing(spark, tmp_path):
     location = str(tmp_path / "odd name")
 
@@ -108,9 +132,10 @@ def test_expiry_lists_what_no_open_version_needs_and_deletes_nothing(spark, tmp_
 
     raw_table.import_postings(stored_postings(spark, 100), location)
     Dataset(spark, location).replace("stopped", stored_postings(spark, 2, "'a/b'"), partition_by=["job_link"])
+    raw_table.import_postings(stored_postings(spark, 2), f"{location}/another")
     for link in "123":
         load(spark, location, link)
-    committed = on_disk()
+    committed = {path for path in on_disk() if "/another/" not in path}
     Dataset(spark, location).replace("running", spark.range(3))
 
     assert retention.expire_versions(spark, location, keep=2) == retention.expire_versions(spark, location, 9) == 3
