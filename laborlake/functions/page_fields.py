@@ -38,6 +38,10 @@ class Site:
     fallback_min_length: int = 100
     place_words: Sequence[str] = PLACE_WORDS
 
+    def __hash__(self) -> int:
+        # The sequences may be lists, which have no hash of their own.
+        return hash(repr(self))
+
 
 DEFAULT_SITE = Site()
 

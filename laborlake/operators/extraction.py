@@ -1,11 +1,14 @@
 """From fetched posting pages to posting rows.
 
 Each page is scanned where it is read, and repeated deliveries are merged afterwards. Only the
-extracted values are shuffled, never the HTML.
+extracted values are shuffled, never the HTML. The expressions that choose the values take a second
+or two to build, so each is built once for a site.
 """
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,26 +34,36 @@ def _once_per_fetch(rows: DataFrame, *columns: Column | str) -> DataFrame:
     return rows.select("fetch_id", *columns).dropDuplicates(["fetch_id"])
 
 
-def _with_header(outlined: DataFrame, site: Site) -> DataFrame:
+@cache
+def _header_steps(site: Site) -> tuple[dict[str, Column], ...]:
     pieces, elements, link = F.col("pieces"), F.col("elements"), F.col("company_link")
-    fields = outlined.withColumn("company_link", page_fields.company_link(elements, site)).withColumns(
-        {
-            "job_title": page_fields.title_text(pieces, elements, site),
-            "company": markup.tight_text(markup.element_pieces(pieces, link)),
-            "company_url": page_fields.absolute_url(link["href"], site),
-            "location": page_fields.location_text(pieces, elements, site),
-        }
-    )
-    return fields.withColumns({name: clean_text(name) for name in ("job_title", "company")})
+    fields = {
+        "job_title": page_fields.title_text(pieces, elements, site),
+        "company": markup.tight_text(markup.element_pieces(pieces, link)),
+        "company_url": page_fields.absolute_url(link["href"], site),
+        "location": page_fields.location_text(pieces, elements, site),
+    }
+    cleaned = {name: clean_text(name) for name in ("job_title", "company")}
+    return {"company_link": page_fields.company_link(elements, site)}, fields, cleaned
 
 
-def _with_description(outlined: DataFrame, site: Site) -> DataFrame:
+def _with_header(outlined: DataFrame, site: Site) -> DataFrame:
+    for step in _header_steps(site):
+        outlined = outlined.withColumns(step)
+    return outlined
+
+
+@cache
+def _description_steps(site: Site) -> tuple[Column, dict[str, Column]]:
     chosen = page_fields.chosen_description(F.col("pieces"), F.col("elements"), site)
+    return chosen, {"tier": F.col("chosen.tier"), "text": clean_text("chosen.text")}
+
+
+def _with_description(outlined: DataFrame, site: Site) -> DataFrame:
+    chosen, parts = _description_steps(site)
     # The outline is dropped here so that it isn't carried through the second scan.
     described = outlined.withColumn("chosen", chosen).drop("pieces", "elements")
-    return described.withColumns({"tier": F.col("chosen.tier"), "text": clean_text("chosen.text")}).withColumn(
-        "job_description", markup.clean_description("text")
-    )
+    return described.withColumns(parts).withColumn("job_description", markup.clean_description("text"))
 
 
 def _with_work_terms(outlined: DataFrame) -> DataFrame:

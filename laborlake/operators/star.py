@@ -6,6 +6,7 @@ Keys are hashes of the values they stand for, so no model is joined to another w
 from __future__ import annotations
 
 import datetime
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,9 +31,9 @@ FACT_COLUMNS = (
 )
 
 
-def stage_postings(raw: DataFrame, build_date: datetime.date) -> DataFrame:
-    """Raw postings trimmed and renamed, with the location split. Rows without a description are dropped."""
-    return raw.where(has_more_than_spaces("job_description")).select(
+@lru_cache(maxsize=4)
+def _staged_columns(build_date: datetime.date) -> tuple[Column | str, ...]:
+    return (
         "row_id",
         "fetched_at",
         trim_spaces("company").alias("company_name"),
@@ -49,6 +50,11 @@ def stage_postings(raw: DataFrame, build_date: datetime.date) -> DataFrame:
     )
 
 
+def stage_postings(raw: DataFrame, build_date: datetime.date) -> DataFrame:
+    """Raw postings trimmed and renamed, with the location split. Rows without a description are dropped."""
+    return raw.where(has_more_than_spaces("job_description")).select(*_staged_columns(build_date))
+
+
 def staging_query(raw_table: str, build_date: datetime.date) -> str:
     """:func:`stage_postings` of a named table as SQL text, which is how a catalog keeps a view."""
 

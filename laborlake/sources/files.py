@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from laborlake.session import shuffle_tasks
 
+_HADOOP_PATH = "org.apache.hadoop.fs.Path"
+
 
 class Usage(NamedTuple):
     """How much lies under a path."""
@@ -21,7 +23,7 @@ class Usage(NamedTuple):
 
 
 def _resolve(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path = getattr(spark._jvm, _HADOOP_PATH)(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
