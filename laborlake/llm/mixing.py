@@ -120,7 +120,8 @@ def plan_mix(
 
     The sources share ``budget`` times all words by ``weight``, an expression over a table of one row per
     ``source`` with its ``source_size``. No target exceeds ``max_copies`` times its source; the excess goes
-    to the others by weight. Each source's copies meet its target to within half of one of its documents.
+    to the others by weight. Each source's copies meet its target to within half of one of its documents:
+    the last fraction that is left goes to the nearer whole, and up if it is just one half.
 
     Null is a source like any other. A null or negative weight counts as 0, and a text without words gets
     no copy. Rows are reduced to :func:`~laborlake.llm.corpus.unique_documents`, other columns are ignored,
@@ -131,7 +132,11 @@ def plan_mix(
 
 
 def apply_mix(documents: DataFrame, plan: DataFrame) -> DataFrame:
-    """Each of the unique documents as often as the result of :func:`plan_mix` says, unchanged."""
+    """Each of the unique documents as often as the result of :func:`plan_mix` says, unchanged.
+
+    Rows without an id or a place in the plan go, and so do null texts, which get no copy. All columns pass
+    through whatever their names, and an empty table or plan gives no rows.
+    """
     taken = plan.where("copies > 0").select("doc_id", "copies")
     chosen = join_findings(wrapped(unique_documents(documents), "doc_id"), taken)
     return unwrapped(chosen.select("row", F.explode(F.sequence(F.lit(1), "copies"))))

@@ -7,8 +7,9 @@
    passage. They are bucketed anew by their rarest shingles, of which any similar pair must share one (Xiao,
    Wang, Lin and Yu, 2008), and step 2 is repeated with ever more hubs until every bucket is settled.
 
-So no bucket is capped or expanded into its pairs, and no link between two of its members is lost. Buckets
-are only ever aggregated, cut to their hubs before the shuffle, or joined so that adaptive execution splits them.
+So no bucket is capped, and no link between two of its members is lost. Buckets are only ever aggregated, cut
+to their hubs before the shuffle, or joined so that adaptive execution splits them. But texts that fill one
+template from a few choices have no rare shingles, so among them the comparisons grow with the square of their number.
 """
 
 from __future__ import annotations

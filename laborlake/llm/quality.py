@@ -58,6 +58,7 @@ def fit_log_ratios(corpus: DataFrame, trusted: DataFrame, buckets: int = 1 << 16
 
     Both multinomials are mixed alike with the uniform one, by as much as ``prior`` trusted n-grams per bucket.
     So the less trusted text there is, the nearer to 0 are all ratios, and without any they are 0.
+    A repeated row counts each time, a null text not at all, and other columns are ignored.
     """
     counts = written(
         corpus.sparkSession.range(buckets)

@@ -74,7 +74,8 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, max_tok
     A row has ``doc_id``, ``piece`` from 0, ``start`` within the document, ``length`` and ``token_ids`` as
     little-endian unsigned 32-bit numbers. Only the first piece of a document can be short. A null or empty
     text is the end id alone, the names of special tokens are ordinary text, and repeated rows and null ids
-    give pieces like any other. The file, in the format of ``tokenizers``, is only read where the job is submitted.
+    give pieces like any other. Other columns are ignored, and an empty table gives no rows.
+    The file, in the format of ``tokenizers``, is only read where the job is submitted.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     vocabulary = documents.sparkSession.sparkContext.broadcast((definition, _byte_ranks(json.loads(definition))))

@@ -8,6 +8,8 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+
 
 def words(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
@@ -117,10 +119,10 @@ def fewest_bins(lengths: Sequence[int], capacity: int) -> int:
 
 
 def runs(sequence: Sequence, min_length: int = 6, min_repeats: int = 4) -> list[tuple[int, int, int]]:
-    smallest_period = {}
+    smallest_period, (_, symbols) = {}, np.unique(np.array(sequence, object), return_inverse=True)
     for period in range(1, len(sequence) // min_repeats + 1):
-        same = bytes(one == other for one, other in zip(sequence, sequence[period:]))
-        for stretch in re.finditer(b"\x01+", same):
+        same = (symbols[period:] == symbols[:-period]).tobytes()
+        for stretch in re.finditer(b"\x01+", same) if b"\x01" * period in same else ():
             if (length := len(stretch[0]) + period) >= max(min_length, min_repeats * period):
                 smallest_period.setdefault((stretch.start(), length), period)
     return sorted(((*place, period) for place, period in smallest_period.items()), key=lambda run: (run[0], run[2]))

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from laborlake.llm import licenses, queries
 from laborlake.llm.token_automaton import TokenAutomaton, tokens
 from tests.llm.support import corpus, defined_rows, prose, with_clashing_columns
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, landed_rows, tuples
 
 MARKUP = (
     'a <<beginOptional>>b <<beginOptional>>c<<endOptional>><<endOptional>> <<var;name="x";match=".{1,2}">> '
@@ -140,3 +140,21 @@ def test_mentions_equal_their_definition(spark, folder):
     labels = tuples(report, "base_labels", "labels")
     assert all(set(base.split(",")) <= {"", *every.split(",")} for base, every in labels)
     assert ("", "gpl-3") in labels
+
+
+def test_mentions_equal_a_search_in_plain_python(spark, folder):
+    phrases = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+
+    def reported(document: dict) -> tuple:
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (document["text"] or "").encode().lower().decode())
+        found = {
+            start: label
+            for phrase, label in phrases.items()
+            for start in range(len(words))
+            if words[start : start + phrase.count(" ") + 1] == phrase.split()
+        }
+        places = len(found), min(found, default=None), max(found, default=None)
+        return document["doc_id"], len(words), *places, ",".join(sorted({*found.values()}))
+
+    report = queries.license_report(spark, folder).drop("labels", "score")
+    assert tuples(report) == sorted(map(reported, landed_rows(folder, "documents")))

@@ -1,10 +1,12 @@
 from __future__ import annotations
 
 import math
+import struct
 from collections import defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from laborlake.llm import mixing, queries
@@ -43,6 +45,31 @@ def test_a_deep_tree_meets_capped_targets_and_reruns_agree(spark, monkeypatch):
     assert tuples(mixing.plan_mix(corpus(spark, [], rows[::-1]).repartition(5), weight)) == tuples(plan)
 
 
+def test_duels_equal_a_replay_in_plain_python(spark):
+    sizes = {doc_id: 1 + doc_id * 7 % 13 for doc_id in range(60)}
+    copies, holder = dict.fromkeys(sizes, 1), None
+    for size, doc_id in sorted(((size, doc_id) for doc_id, size in sizes.items()), reverse=True):
+        masses = {doc_id: size / 4}
+        if holder:
+            (other, mass), bits = holder, xxhash.xxh64_intdigest(struct.pack("<i", 0), seed=42)
+            for entrant in (other, doc_id):
+                bits = xxhash.xxh64_intdigest(struct.pack("<q", entrant), seed=bits)
+            total = mass + size / 4
+            most, least = min(total, sizes[other]), max(total - size, 0)
+            held = most if ((bits >> 12) + 0.5) / 2**52 * (most - least) < mass - least else least
+            masses = {other: held, doc_id: total - held}
+        copies |= {entrant: 2 for entrant, mass in masses.items() if mass == sizes[entrant]}
+        holder = next(((entrant, mass) for entrant, mass in masses.items() if mass % sizes[entrant]), None)
+    if holder and 2 * holder[1] >= sizes[holder[0]]:
+        copies[holder[0]] = 2
+    plan = mixing.plan_mix(corpus(spark, ["w " * size for size in sizes.values()]), F.lit(1), budget=1.25)
+    assert dict(tuples(plan, "doc_id", "copies")) == copies
+
+
+def test_a_last_fraction_of_just_one_half_is_rounded_up(spark):
+    assert tuples(mixing.plan_mix(corpus(spark, ["a b"]), F.lit(1), budget=1.5), "copies") == [(2,)]
+
+
 def test_short_and_long_documents_have_the_same_chance(spark):
     rows = corpus(spark, ["w " * (1, 5, 40)[doc_id % 3] for doc_id in range(9000)])
     copies = np.array(tuples(mixing.plan_mix(rows, F.lit(1), budget=1.3), "doc_id", "copies"))[:, 1]

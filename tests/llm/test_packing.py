@@ -97,3 +97,9 @@ def test_the_corpus_is_packed_whole_and_almost_without_waste(spark, folder):
     assert [row[:5] for row in rows] == sorted(expected)
     assert_gapless([(*row[5:], row[3]) for row in rows], 1024)
     assert len({row[5] for row in rows}) <= 1.01 * sum(row[3] for row in rows) / 1024
+
+
+def test_rows_without_an_id_give_pieces_whatever_other_columns_they_have(spark):
+    documents = with_clashing_columns(corpus(spark, [], [(None, None, None)] * 2))
+    pieces = token_pieces(documents, queries.default_tokenizer(), end_id=2)
+    assert tuples(pieces) == [(None, 0, 0, 1, bytes([2, 0, 0, 0]))] * 2

@@ -3,6 +3,7 @@ from __future__ import annotations
 import math
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -45,6 +46,27 @@ def test_the_score_is_the_mean_log_ratio_of_words_and_pairs(spark):
     ]
 
 
+def test_scores_equal_a_recomputation_in_which_repeated_rows_count_each_time(spark):
+    texts = [*(prose(seed, 20 * seed) for seed in range(12)), None, prose(3, 60)]
+    vocabulary = frame(spark, "word string", {(word,) for text in texts for word in brute_force.words(text)})
+    word_hashes = dict(tuples(vocabulary.selectExpr("word", "hash(word) AS hash")))
+
+    def buckets(text: str | None) -> list[int]:
+        hashes = [word_hashes[word] for word in brute_force.words(text)]
+        pairs = [first * 402_653_189 + second >> 8 for first, second in zip(hashes, [*hashes[1:], 0])]
+        return [value % 512 for value in hashes + pairs]
+
+    raw, trusted = (Counter(bucket for text in some for bucket in buckets(text)) for some in (texts, texts[:3]))
+
+    def score(text: str | None) -> float:
+        ratios = [(trusted[bucket] + 2) / (raw[bucket] * trusted.total() / raw.total() + 2) for bucket in buckets(text)]
+        return sum(round(math.log(ratio), 4) for ratio in ratios) / max(len(ratios), 1)
+
+    documents = corpus(spark, texts[:-1], [(3, texts[3], "web")])
+    judged = quality.judge_quality(documents, quality.fit_log_ratios(documents, documents.where("doc_id < 3"), 512, 2))
+    assert dict(tuples(judged, "doc_id", "score")) == pytest.approx(dict(enumerate(map(score, texts[:-1]))))
+
+
 def test_without_trusted_text_only_the_statistics_decide(spark):
     documents = corpus(spark, [prose(1, 60), None])
     ratios = quality.fit_log_ratios(documents, documents.limit(0), buckets=64)
