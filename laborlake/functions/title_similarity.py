@@ -54,16 +54,19 @@ def _ceilings(shared: np.ndarray, lengths: np.ndarray, title_length: int) -> np.
 
 
 def _clustered(flags: np.ndarray, members: np.ndarray) -> np.ndarray:
-    """Some rows in an order in which alike ones share a group: they are halved along their main direction."""
+    """Some rows in an order in which alike ones share a group. Whole numbers make it the same on any machine.
+
+    They are halved again and again, each time along the line between the centres of the two halves.
+    """
     if len(members) <= _GROUP_SIZE:
         return members
-    centred = flags[members] - flags[members].mean(axis=0, dtype=np.float32)
-    along = centred @ centred[0]
-    for _ in range(3):
-        along = centred @ (np.sign(along) @ centred)
-    middle = -(-len(members) // (2 * _GROUP_SIZE)) * _GROUP_SIZE
-    halves = np.split(members[np.argsort(along, kind="stable")], [middle])
-    return np.concatenate([_clustered(flags, half) for half in halves])
+    rows, middle = flags[members], -(-len(members) // (2 * _GROUP_SIZE)) * _GROUP_SIZE
+    total, lower = rows.sum(axis=0, dtype=np.int64), rows[:1]
+    for _ in range(4):
+        direction = len(lower) * total - len(rows) * lower.sum(axis=0, dtype=np.int64)
+        order = np.argsort(np.einsum("ij,j->i", rows, direction), kind="stable")
+        lower = rows[order[:middle]]
+    return np.concatenate([_clustered(flags, members[half]) for half in (order[:middle], order[middle:])])
 
 
 class Match(NamedTuple):

@@ -28,16 +28,20 @@ def sql_name(namespace: str, table: str) -> str:
     return f"{quoted(namespace)}.{table}"
 
 
+def _name_raw_table(spark: SparkSession, namespace: str, root: str) -> None:
+    home = literal(files.qualified(spark, f"{root}/namespace"))
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(namespace)} LOCATION {home}")
+    Dataset(spark, Warehouse(root).raw).expose({sql_name(namespace, POSTINGS): POSTINGS}, hidden_columns=["streamed"])
+
+
 def publish_names(spark: SparkSession, namespace: str, root: str) -> None:
-    """Give what has been published under ``root`` its names in ``namespace``. No row is copied.
+    """Give what has been published under ``root`` its names in ``namespace``, for reading. No row is copied.
 
     A catalog that lives in memory is empty in each new application, which calls this once to read the warehouse.
+    The very first call for a namespace records it in a commit, so no job may be writing at that time.
     """
-    warehouse = Warehouse(root)
-    home = literal(files.qualified(spark, f"{root}/namespace"))
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(namespace)} LOCATION {home}")
-    raw, star = Dataset(spark, warehouse.raw), Dataset(spark, warehouse.star)
-    raw.expose({sql_name(namespace, POSTINGS): POSTINGS}, hidden_columns=["streamed"])
+    _name_raw_table(spark, namespace, root)
+    star = Dataset(spark, Warehouse(root).star)
     if star.version:
         views = star.notes.get("staging_views", {}) | {sql_name(namespace, STAGING): sql_name(namespace, POSTINGS)}
         star.expose({sql_name(namespace, model): model for model in STAR_MODELS}, staging_views=views)
@@ -55,8 +59,7 @@ def load(postings: DataFrame, namespace: str, root: str) -> None:
         raw_table.load_batches(postings, location)
     else:
         raw_table.load(Dataset(spark, location), postings)
-    if not Dataset(spark, location).is_exposed_as(sql_name(namespace, POSTINGS)):
-        publish_names(spark, namespace, root)
+    _name_raw_table(spark, namespace, root)
 
 
 def build(spark: SparkSession, namespace: str, root: str, build_date: datetime.date) -> None:

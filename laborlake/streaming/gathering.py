@@ -68,7 +68,8 @@ def gather(table: Dataset, winners: DataFrame, contest: Contest, pace: Pace) ->
     """Commit an arrival's winners, merged with all that wait if the pace says so. The first creates the table."""
     backlog = _backlog(table)
     if backlog is None:
-        backlog = _Backlog(0, time.time(), table.read(POSTINGS).count() if POSTINGS in table else 0, contest)
+        table_rows = table.read(POSTINGS).count() if POSTINGS in table and pace.share else 0
+        backlog = _Backlog(0, time.time(), table_rows, contest)
     arrived = Observation()
     rows = conform(winners.withColumn("streamed", F.lit(True)), RAW_TABLE)
     table.append(GATHERED, rows.observe(arrived, F.count("*").alias("rows")))
