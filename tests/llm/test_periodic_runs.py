@@ -19,7 +19,7 @@ from tests.test_plans import plan_of, steps
 
 LOOPS = st.recursive(
     st.lists(st.integers(0, 2), max_size=3),
-    lambda inner: st.builds(lambda parts, times: sum(parts, []) * times, st.lists(inner, max_size=3), st.integers(1, 5)),
+    lambda inner: st.builds(lambda parts, n: sum(parts, []) * n, st.lists(inner, max_size=3), st.integers(1, 5)),
     max_leaves=6,
 )
 
