@@ -73,7 +73,10 @@ def bucket_profile(spark: SparkSession, location: str) -> DataFrame:
     if table.buckets(POSTINGS) is None:
         raise ValueError(f"the raw table at {location} is not bucketed")
     bucket = F.pmod(F.hash(*LINK), F.lit(table.buckets(POSTINGS).number)).alias("bucket")
-    rows = table.read(POSTINGS).select(bucket, *LINK, "_metadata.file_path", "_metadata.file_size")
+    stored = table.read(POSTINGS)
+    if not table.data_files(POSTINGS):
+        stored = stored.withColumn("_metadata", F.lit(None).cast("struct<file_path: string, file_size: long>"))
+    rows = stored.select(bucket, *LINK, "_metadata.file_path", "_metadata.file_size")
     links = rows.groupBy("bucket", *LINK).count().groupBy("bucket").agg(
         F.sum("count").alias("row_count"),
         F.count(*LINK).alias("links"),
