@@ -77,13 +77,14 @@ def bucket_profile(spark: SparkSession, location: str) -> DataFrame:
     if not table.data_files(POSTINGS):
         stored = stored.withColumn("_metadata", F.lit(None).cast("struct<file_path: string, file_size: long>"))
     rows = stored.select(bucket, *LINK, "_metadata.file_path", "_metadata.file_size")
-    links = rows.groupBy("bucket", *LINK).count().groupBy("bucket").agg(
+    links, files = rows.groupBy("bucket", *LINK).count(), rows.drop(*LINK).distinct()
+    return links.unionByName(files, allowMissingColumns=True).groupBy("bucket").agg(
         F.sum("count").alias("row_count"),
-        F.count(*LINK).alias("links"),
-        F.max(F.when(F.col(*LINK).isNotNull(), F.col("count"))).alias("most_rows_of_a_link"),
+        F.count("job_link").alias("links"),
+        F.max(F.when(F.col("job_link").isNotNull(), F.col("count"))).alias("most_rows_of_a_link"),
+        F.count("file_path").alias("files"),
+        F.sum("file_size").alias("size_bytes"),
     )
-    files = rows.drop(*LINK).distinct().groupBy("bucket")
-    return links.join(files.agg(F.count("*").alias("files"), F.sum("file_size").alias("size_bytes")), "bucket")
 
 
 def upsert(table: Dataset, rows: DataFrame, removed_links: DataFrame | None = None) -> None:
