@@ -9,6 +9,9 @@ ordinary one on all the ordinary windows that those would shorten by mistake.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -40,16 +43,19 @@ def _likelihoods(folds: DataFrame, candidates: list[bytes]) -> np.ndarray:
     """By class, turn and candidate, the sum over the folds of the probability that its code length stands for."""
     shared = folds.sparkSession.sparkContext.broadcast(candidates)
 
-    def code_candidates(rows: pa.Table) -> pa.Table:
-        total = np.zeros(len(shared.value))
-        for fold in rows.group_by("fold").aggregate([("window", "list")]).sort_by("fold")["window_list"]:
-            cost = cost_function(b"".join(map(framed, sorted(fold.as_py()))))
-            total += 256.0 ** -np.fromiter(map(cost, shared.value), float)
-        return pa.table({"part": rows["part"][:1], "total": [total]})
-
-    groups = folds.withColumn("part", F.col("toxic") * TURNS + F.col("turn")).repartitionById(2 * TURNS, "part")
+    def code_candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for part, folds_of_part in groupby(rows, itemgetter(0)):
+            total = np.zeros(len(shared.value))
+            for _, fold in groupby(folds_of_part, itemgetter(1)):
+                cost = cost_function(b"".join(framed(window) for *_, window in fold))
+                total += 256.0 ** -np.fromiter(map(cost, shared.value), float)
+            yield pa.record_batch({"part": [part], "total": [total]})
+
+    parts = folds.select((F.col("toxic") * TURNS + F.col("turn")).alias("part"), "fold", "window")
+    in_order = parts.repartitionById(2 * TURNS, "part").sortWithinPartitions(*parts.columns)
     likelihoods = np.zeros((2 * TURNS, len(candidates)))
-    for part, total in groups.groupBy("part").applyInArrow(code_candidates, "part int, total array<double>").collect():
+    for part, total in in_order.mapInArrow(code_candidates, "part long, total array<double>").collect():
         likelihoods[part] = total
     return likelihoods.reshape(2, TURNS, len(candidates))
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 import re
 from collections.abc import Callable, Sequence
 
@@ -11,7 +10,7 @@ import zstandard
 # A window is one word, or so many bytes of a longer one.
 WINDOW_BYTES = 32
 _MIN_MATCH = 6
-_CACHED_WINDOWS = 1 << 18
+_REMEMBERED_WINDOWS = 1 << 18
 _SPACE_PUNCTUATION = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
 _PIECE = re.compile(b"[^ ]{1,%d}" % WINDOW_BYTES)
 # Zstandard stores a short input as it is unless it shrinks clearly, which would hide a gain of a few bytes.
@@ -78,16 +77,23 @@ def cost_function(dictionary: bytes, rival_bytes: int = 0) -> Callable[[bytes],
     return cost
 
 
-def gain_function(dictionary: bytes, rival: bytes) -> Callable[[bytes], float]:
-    """The share of a window's cost under the ``rival`` that the ``dictionary`` saves, from 0 to 1.
+class _Gains(dict):
+    """Most windows recur, so the gains of a bounded number of them are remembered."""
 
-    Most windows recur, so the gains of a bounded number of them are remembered.
-    """
-    own_cost, rival_cost = cost_function(dictionary, len(rival)), cost_function(rival, len(dictionary))
+    def __init__(self, dictionary: bytes, rival: bytes):
+        super().__init__()
+        self._own_cost, self._rival_cost = cost_function(dictionary, len(rival)), cost_function(rival, len(dictionary))
+        self._unmatched = [self._own_cost(_YARDSTICK[:length][::-1]) for length in range(WINDOW_BYTES + 1)]
 
-    @functools.lru_cache(_CACHED_WINDOWS)
-    def gain(window: bytes) -> float:
-        cost = rival_cost(window)
-        return max(1 - own_cost(window) / cost, 0.0) if cost else 0.0
+    def __missing__(self, window: bytes) -> float:
+        if len(self) >= _REMEMBERED_WINDOWS:
+            self.clear()
+        own = self._own_cost(window)
+        rival = self._rival_cost(window) if own < self._unmatched[len(window)] else own
+        gain = self[window] = 1 - own / rival if rival > own else 0.0
+        return gain
 
-    return gain
+
+def gain_function(dictionary: bytes, rival: bytes) -> Callable[[bytes], float]:
+    """The share of a window's cost under the ``rival`` that the ``dictionary`` saves, from 0 to 1."""
+    return _Gains(dictionary, rival).__getitem__
