@@ -159,7 +159,7 @@ def test_similar_postings_with_a_dominant_employer_and_profile(spark, longest_sh
     assert share_of_best(similar.similar_postings(postings, longest_short=longest_short), rows) >= share
 
 
-def test_a_crowd_of_long_profiles_is_searched_whole_at_linear_cost(spark):
+def test_every_profile_of_a_crowd_gets_neighbours_and_their_number_grows_linearly(spark):
     def candidates(count: int) -> list[tuple]:
         skills = "concat(split('abcdefghij', ''), array(string(id), string(-id - 1))) AS hard_skills"
         profiles = spark.range(count).selectExpr("id AS profile", "'' AS country", "12 AS size", skills)
