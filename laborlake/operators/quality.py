@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from laborlake.operators.columns import quoted
 from laborlake.operators.joins import look_up, salted_look_up
+from laborlake.session import in_session, side_session
 
 _CHECK_COLUMNS = ("model", "column_name", "check_name")
 
@@ -111,10 +112,14 @@ def _described(checks: Sequence[Check], check_no: Column) -> list[Column]:
 
 
 class WriteWatch:
-    """Counts the rows that fail the row-wise checks while their tables are written, with no scan of its own."""
+    """Counts the rows that fail the row-wise checks while their tables are written, with no scan of its own.
+
+    The writes run in a session of their own. In Spark 4.1, a session that has used an ``Observation`` can't be
+    serialized any more, and MLlib's regression models then fail to predict in it.
+    """
 
     def __init__(self, spark: SparkSession, checks: Sequence[Check]):
-        self._spark = spark
+        self._spark, self._observing = spark, side_session(spark)
         self._checks = checks
         self._observations: dict[str, Observation] = {}
 
@@ -128,7 +133,7 @@ class WriteWatch:
         if not counts:
             return rows
         self._observations[table] = Observation()
-        return rows.observe(self._observations[table], F.count("*").alias("rows"), *counts)
+        return in_session(rows, self._observing).observe(self._observations[table], F.count("*").alias("rows"), *counts)
 
     def counts(self) -> dict[Check, tuple[int, int]]:
         """For each check that was watched, the rows that failed it and all that were written."""

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import contextlib
 import pickle
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
@@ -61,6 +62,25 @@ def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def side_session(spark: SparkSession) -> SparkSession:
+    """Another session of the same application, with the same SQL settings."""
+    side = spark.newSession()
+    for name, value in spark.conf.getAll.items() - side.conf.getAll.items():
+        if side.conf.isModifiable(name):
+            side.conf.set(name, value)
+    return side
+
+
+def in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    """The same plan, to be run by another session of the application."""
+    name = f"laborlake_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(name)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """How many tasks a shuffle has before adaptive execution merges small ones; at least one per core."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

@@ -11,7 +11,7 @@ import time
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -70,12 +70,11 @@ def gather(table: Dataset, winners: DataFrame, contest: Contest, pace: Pace) ->
     if backlog is None:
         table_rows = table.read(POSTINGS).count() if POSTINGS in table and pace.share else 0
         backlog = _Backlog(0, time.time(), table_rows, contest)
-    arrived = Observation()
-    rows = conform(winners.withColumn("streamed", F.lit(True)), RAW_TABLE)
-    table.append(GATHERED, rows.observe(arrived, F.count("*").alias("rows")))
-    if POSTINGS in table and not arrived.get["rows"]:
+    table.append(GATHERED, conform(winners.withColumn("streamed", F.lit(True)), RAW_TABLE))
+    waiting = table.read(GATHERED).count()
+    if POSTINGS in table and waiting == backlog.rows:
         return
-    table.notes["backlog"] = backlog._replace(rows=backlog.rows + arrived.get["rows"])
+    table.notes["backlog"] = backlog._replace(rows=waiting)
     if _backlog(table).is_due(pace):
         _merge(table)
     table.commit()

@@ -3,6 +3,8 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
 
 from laborlake import schemas
 from laborlake.operators import quality, star
@@ -94,6 +96,15 @@ def test_checks_counted_during_a_write_leave_only_failed_values_to_be_read(spark
         assert tuples(watch.failing_values(tables)) == tuples(quality.failing_values({"rows": rows}, checks))
 
 
+def test_a_watched_write_has_the_callers_settings_and_leaves_their_models_working(spark, settings, tmp_path):
+    settings({"spark.sql.files.maxRecordsPerFile": "1"})
+    rows, watch = spark.range(0, 3, numPartitions=1), quality.WriteWatch(spark, [quality.not_null("rows", "id")])
+    watch.watched("rows", rows).write.parquet(str(tmp_path / "rows"))
+    assert list(watch.counts().values()) == [(0, 3)] and len(list(tmp_path.glob("rows/part-*"))) == 3
+    examples = VectorAssembler(inputCols=["id"], outputCol="features").transform(rows)
+    assert len(tuples(LinearRegression(labelCol="id").fit(examples).transform(examples), "prediction")) == 3
+
+
 def test_a_build_counts_twelve_checks_as_it_writes_and_can_be_held_back_by_them(spark, raw, tmp_path):
     source, target = str(tmp_path / "raw"), str(tmp_path / "star")
     raw_table.import_postings(raw, source)
