@@ -10,6 +10,7 @@ does not dilute a dense passage.
 
 from __future__ import annotations
 
+import functools
 import math
 from bisect import bisect_left
 from collections.abc import Sequence
@@ -24,6 +25,7 @@ from laborlake.llm.corpus import labelled_sample, or_empty, words
 from laborlake.llm.toxic_dictionaries import TURNS, Dictionaries, train_dictionaries
 from laborlake.llm.window_compression import gain_function, plain_bytes, windows
 from laborlake.operators.ranking import first_per_key
+from laborlake.session import changed_settings
 from laborlake.sources.scratch import scratch_scope, written
 
 PASSAGE_WINDOWS = 256
@@ -36,6 +38,8 @@ _FAMILY_HASHES = 3
 _RIDGE, _EVENNESS = 1e-3, 0.05
 # A passage stands out if chance would make one as dense in less than this share of texts.
 _CHANCE = 0.01
+# Cut into windows, a batch of texts takes many times its size in a Python worker.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"}
 
 
 class ToxicityModel(NamedTuple):
@@ -80,10 +84,11 @@ def _gain_profiles(text: Column, pairs: Sequence[Dictionaries], pair_no: Column)
     """Each text's :func:`_profiles` under the pair of dictionaries with its number."""
 
     def compress_windows(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        gain_functions = [gain_function(*pair) for pair in pairs]
+        # The compressors of a pair take tens of megabytes, and a task seldom needs a second pair.
+        gain_under = functools.lru_cache(maxsize=1)(lambda number: gain_function(*pairs[number]))
 
         def profiles(content: pa.Scalar, number: pa.Scalar) -> list[list[float]]:
-            return _profiles(np.fromiter(map(gain_functions[number.as_py()], windows(content.as_py())), float))
+            return _profiles(np.fromiter(map(gain_under(number.as_py()), windows(content.as_py())), float))
 
         for rows in batches:
             yield pa.array(map(profiles, *rows.flatten()), pa.list_(pa.list_(pa.float64())))
@@ -149,7 +154,7 @@ def fit_toxicity_model(documents: DataFrame, labels: DataFrame, max_documents: i
     Their texts stay in the cluster. Repeated rows and copies count once, null texts as empty, and null labels
     not at all. A document labelled both ways is toxic. Without examples of both kinds no window has a gain.
     """
-    with scratch_scope(documents.sparkSession):
+    with scratch_scope(documents.sparkSession), changed_settings(documents.sparkSession, _SMALL_BATCHES):
         sample = _training_sample(documents, labels, max_documents)
         *without_turn, dictionaries = train_dictionaries(sample)
         examples = sample.select(_gain_profiles(F.col("text"), without_turn, F.col("turn")), "toxic").collect()
