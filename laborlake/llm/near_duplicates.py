@@ -1,15 +1,19 @@
 """Classes of near-duplicate documents, by the weighted Jaccard similarity of their bags of word shingles.
 
 1. Equal texts are reduced to one. BagMinHash signatures are cut into bands, and each band names a bucket.
-2. The members of a bucket are compared with its first few, the hubs, on their true multiset overlap. The
-   links found merge into classes, and a bucket is settled once all its remaining members are in one class.
+2. The members of a bucket meet a few of their number, the hubs. A pair is verified on its true multiset
+   overlap only if its parity sketches (Sandes, Teodoro and Melo, "Bitmap filter", 2020) can't rule it out,
+   and never twice. The links found merge into classes, and a bucket is settled once all its remaining
+   members are in one class.
 3. Unsettled buckets hold documents that are alike but not alike enough, often thousands that share a
    passage. They are bucketed anew by their rarest shingles, of which any similar pair must share one (Xiao,
-   Wang, Lin and Yu, 2008), and step 2 is repeated with ever more hubs until every bucket is settled.
+   Wang, Lin and Yu, 2008). Step 2 is repeated on the pairs that also share a band, with four times the hubs
+   each time, until every bucket is settled.
 
-So no bucket is capped, and no link between two of its members is lost. Buckets are only ever aggregated, cut
-to their hubs before the shuffle, or joined so that adaptive execution splits them. But texts that fill one
-template from a few choices have no rare shingles, so among them the comparisons grow with the square of their number.
+So no bucket is capped, and no link between two of its members is lost. Buckets are only ever aggregated, joined
+so that adaptive execution splits them, or cut into tiles of bounded size. Texts that fill one template from
+a few choices have no rare shingles, so among them the tests of sketches grow with the square of their number.
+Their bags are compared only if they are nearly similar, or too long for a sketch: from about 2,000 words.
 """
 
 from __future__ import annotations
@@ -23,15 +27,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laborlake.llm.bag_minhash import bag_signatures
-from laborlake.llm.corpus import join_findings, or_empty, unique_documents, unwrapped, words, wrapped
+from laborlake.llm.corpus import join_findings, or_empty, uniform_draw, unique_documents, unwrapped, words, wrapped
 from laborlake.llm.hashing import GOLDEN, mixed
 from laborlake.operators.graph import connected_components
-from laborlake.operators.joins import look_up, salted_look_up
-from laborlake.operators.ranking import first_per_key, top_per_key
+from laborlake.operators.joins import look_up, partitioned_by, salted_look_up
+from laborlake.operators.ranking import first_per_key
 from laborlake.sources.scratch import written, written_result
 
 _WORDS_PER_CHUNK = 1 << 16
-_BAND_HUBS, _FIRST_SHINGLE_HUBS, _MAX_HUBS = 2, 8, 512
+_BAND_HUBS, _FIRST_SHINGLE_HUBS = 2, 8
+# A tile holds about this many members of a bucket, and as many of its hubs, at most.
+_TILE_SIDE = 1024
+_TILE = ["bucket", "member_block", "hub_block"]
+_SKETCH = [f"parity_{word}" for word in range(16)]
 
 
 class Similarity(NamedTuple):
@@ -48,6 +56,13 @@ class Similarity(NamedTuple):
     min_bands: int = 3
 
 
+class _Progress(NamedTuple):
+    """The ``class_id`` of each ``doc_id`` that has a link, and the pairs, ``low`` and ``high``, verified so far."""
+
+    classes: DataFrame
+    verified: DataFrame
+
+
 def _word_hashes(text: str) -> Column:
     return F.transform(words(F.lower(text)), lambda word: F.xxhash64(word))
 
@@ -80,16 +95,24 @@ def _band_hashes(text: str, similarity: Similarity) -> Column:
     return F.arrow_udf(sign_bags, "array<long>")(_word_hashes(text))
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """Bits of which each element flips one. Two sets differ in at least as many elements as their sketches in bits."""
+    bits = 64 * len(_SKETCH)
+    return np.packbits(np.bincount(shingles % bits, minlength=bits) & 1).view(np.int64)
+
+
 def _shingle_set(text: str, shingle_words: int) -> Column:
-    """A text's bag as a set, in which each occurrence of a shingle is an element of its own."""
+    """A text's bag as a set of ``shingles``, in which each occurrence is an element of its own, and its ``sketch``."""
 
     def numbered(shingles: np.ndarray, counts: np.ndarray) -> np.ndarray:
         return np.repeat(shingles.view(np.int64) - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
 
     def list_shingles(word_hashes: pa.Array) -> pa.Array:
-        return pa.array([numbered(*bag) for bag in _bags(word_hashes, shingle_words)], pa.list_(pa.int64()))
+        sets = [numbered(*bag) for bag in _bags(word_hashes, shingle_words)]
+        fields = [pa.array(lists, pa.list_(pa.int64())) for lists in (sets, list(map(parity_sketch, sets)))]
+        return pa.StructArray.from_arrays(fields, ["shingles", "sketch"])
 
-    return F.arrow_udf(list_shingles, "array<long>")(_word_hashes(text))
+    return F.arrow_udf(list_shingles, "shingles array<long>, sketch array<long>")(_word_hashes(text))
 
 
 def _reaches(overlap: Column, other_size: Column, threshold: float) -> Column:
@@ -130,41 +153,100 @@ def _merged(classes: DataFrame, links: DataFrame) -> DataFrame:
     return written(look_up(components, least, ["component"]).select(F.col("node").alias("doc_id"), "class_id"))
 
 
-def _compare_with_hubs(
-    members: DataFrame, bags: DataFrame, classes: DataFrame, hub_count: int, threshold: float
-) -> tuple[DataFrame, DataFrame]:
-    """The members that are left once each bucket's hubs have met all others, and the classes by then."""
-    # Members with the fewest rare shingles are the likeliest to be similar to the others.
-    members = members.withColumn("order", F.struct((F.col("size") - F.col("reach")).alias("rarer"), "doc_id"))
-    hubs = top_per_key(members, ["bucket"], ["order"], hub_count, "rank")
-    as_hub = hubs.select("bucket", F.struct("doc_id", "class_id", "size", "reach", "order").alias("hub"))
-    worth_comparing = [
-        F.col("order") > F.col("hub.order"),
-        F.col("class_id") != F.col("hub.class_id"),
-        _reaches(F.least("reach", "hub.reach"), F.col("hub.size"), threshold),
-    ]
-    pairs = (
-        look_up(members, as_hub, ["bucket"], "inner", worth_comparing)
-        .select("doc_id", "class_id", F.col("hub.doc_id").alias("hub_id"), F.col("hub.class_id").alias("hub_class"))
-        .distinct()
+def _with_hubs(members: DataFrame, hub_count: int) -> DataFrame:
+    """Mark about ``hub_count`` members of each bucket with ``is_hub``, and count its blocks of members and of hubs.
+
+    Hubs are drawn from outside the bucket's largest class, whose members have no need to meet each other.
+    """
+    draw = uniform_draw("doc_id", F.lit(hub_count))
+    # The member with the fewest rare shingles is the likeliest to be similar to the others.
+    order = F.col("size") - F.col("reach") + draw
+    by_class = members.groupBy("bucket", "class_id").agg(F.count("*").alias("count"), F.min(order).alias("first"))
+    buckets = by_class.groupBy("bucket").agg(
+        F.min("first").alias("first"),
+        F.max_by("class_id", "count").alias("largest"),
+        (F.sum("count") - F.max("count")).alias("outsiders"),
+        F.ceil(F.sum("count") / _TILE_SIDE).alias("member_blocks"),
+    )
+    is_drawn = (F.col("class_id") != F.col("largest")) & (draw * F.col("outsiders") < hub_count)
+    return look_up(members, buckets.where("outsiders > 0"), ["bucket"], "inner").select(
+        *members.columns,
+        (is_drawn | (order == F.col("first"))).alias("is_hub"),
+        "member_blocks",
+        F.ceil(F.least("outsiders", F.lit(hub_count)) / _TILE_SIDE).alias("hub_blocks"),
     )
+
+
+def _tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+    """Put each row into one of its ``own`` side's blocks, and copy it for each block of the ``other`` side."""
+    placed = rows.withColumn(f"{own}_block", F.pmod(F.xxhash64("doc_id"), f"{own}_blocks") + 1)
+    copies = placed.withColumn(f"{other}_block", F.explode(F.sequence(F.lit(1), f"{other}_blocks")))
+    return partitioned_by(copies, *_TILE)
+
+
+def _hub_pairs(members: DataFrame, threshold: float) -> DataFrame:
+    """Each pair, ``low`` and ``high``, of a member and a hub that may be similar, and which of them is the ``hub_id``.
+
+    Members have their sketches and, where the bucket isn't itself a band, their ``bands``.
+    """
+    as_hub = {name: f"hub_{name}" for name in members.columns if name != "bucket"}
+    hubs = _tiled(members.where("is_hub"), "hub", "member").withColumnsRenamed(as_hub)
+    differing = sum(F.bit_count(F.col(word).bitwiseXOR(F.col(as_hub[word]))) for word in _SKETCH)
+    worth_verifying = (
+        (F.col("class_id") != F.col("hub_class_id"))
+        & (~F.col("is_hub") | (F.col("doc_id") > F.col("hub_doc_id")))
+        & _reaches(F.least("reach", "hub_reach"), F.col("hub_size"), threshold)
+        & _reaches((F.col("size") + F.col("hub_size") - differing) / 2, F.col("hub_size"), threshold)
+    )
+    if "bands" in members.columns:
+        worth_verifying &= F.arrays_overlap("bands", "hub_bands")
+    return (
+        _tiled(members, "member", "hub")
+        .join(hubs.hint("merge"), _TILE)
+        .where(worth_verifying)
+        .groupBy(F.least("doc_id", "hub_doc_id").alias("low"), F.greatest("doc_id", "hub_doc_id").alias("high"))
+        .agg(F.min("hub_doc_id").alias("hub_id"))
+    )
+
+
+def _verified(pairs: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
+    """Whether each pair ``is_similar``, by its bags. A hub's is fetched first, while the rows are still short."""
+    member = F.when(F.col("hub_id") == F.col("low"), F.col("high")).otherwise(F.col("low"))
     hub_bags = bags.select(F.col("doc_id").alias("hub_id"), F.col("shingles").alias("hub_shingles"))
-    compared = look_up(pairs, hub_bags, ["hub_id"], "inner").join(bags, "doc_id")
+    compared = look_up(pairs.withColumn("doc_id", member), hub_bags, ["hub_id"], "inner").join(bags, "doc_id")
     is_similar = _reaches(F.size(F.array_intersect("shingles", "hub_shingles")), F.size("hub_shingles"), threshold)
-    classes = _merged(classes, written(compared.where(is_similar).select("class_id", "hub_class")))
+    return written(compared.select("low", "high", is_similar.alias("is_similar")))
 
-    last_hubs = hubs.where(F.col("rank") == hub_count).select("bucket", F.col("order").alias("last_hub"))
-    others = look_up(members, last_hubs, ["bucket"], "left_semi", [F.col("order") > F.col("last_hub")])
-    return _unsettled(written(_classified(others.drop("order"), classes)), threshold), classes
+
+def _compare_with_hubs(
+    members: DataFrame, bags: DataFrame, progress: _Progress, hub_count: int, threshold: float
+) -> tuple[DataFrame, _Progress]:
+    """The members that are left once each bucket's hubs have met all others, and the progress by then."""
+    marked = written(_with_hubs(members, hub_count))
+    pairs = _hub_pairs(marked.join(bags.drop("shingles", "size"), "doc_id"), threshold)
+    verified = _verified(pairs.join(progress.verified, ["low", "high"], "left_anti"), bags, threshold)
+    classes = _merged(progress.classes, verified.where("is_similar").select("low", "high"))
+    others = written(_classified(marked.where("NOT is_hub").select(*members.columns), classes))
+    return _unsettled(others, threshold), _Progress(classes, progress.verified.union(verified.select("low", "high")))
 
 
 def _by_rare_shingles(bags: DataFrame, threshold: float) -> DataFrame:
-    """Members of one bucket per shingle. Two similar bags are both in that of the rarest one they share."""
-    shingles = bags.select("doc_id", "size", F.explode("shingles").alias("bucket"))
-    shared = look_up(shingles, shingles.groupBy("bucket").count().where("count > 1"), ["bucket"], "inner")
+    """Members of buckets of shingles. Two similar bags of two classes are both in that of the rarest one they share.
+
+    Shingles that the same bags hold, as those of a shared passage do, have one bucket between them.
+    """
+    shingles = bags.select("doc_id", "class_id", "size", F.explode("shingles").alias("shingle"))
+    holders = shingles.groupBy("shingle").agg(
+        F.count("*").alias("holders"),
+        F.bit_xor(F.xxhash64("doc_id")).alias("bucket"),
+        (F.min("class_id") != F.max("class_id")).alias("is_mixed"),
+    )
+    shared = look_up(shingles, holders.where("is_mixed"), ["shingle"], "inner")
+    members = shared.groupBy("doc_id", "class_id", "size", "holders", "bucket").count()
     # If a shingle is the rarest that two bags share, they can share only it and the commoner ones.
-    reach = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.desc("count"), "bucket"))
-    return shared.withColumn("reach", reach).where(F.col("reach") / F.col("size") >= threshold).drop("count")
+    reach = F.sum("count").over(Window.partitionBy("doc_id").orderBy(F.desc("holders"), "bucket"))
+    reaching = members.withColumn("reach", reach).where(F.col("reach") / F.col("size") >= threshold)
+    return reaching.drop("holders", "count")
 
 
 def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -176,21 +258,24 @@ def _classes(texts: DataFrame, similarity: Similarity) -> DataFrame:
     bands = originals.select("doc_id", F.explode("bands").alias("bucket"))
     shared = written(look_up(bands, bands.groupBy("bucket").count().where("count > 1"), ["bucket"], "left_semi"))
     candidates = join_findings(texts, _with_enough_bands(shared, similarity.min_bands))
-    bags = candidates.select("doc_id", _shingle_set("text", similarity.shingle_words).alias("shingles"))
-    bags = written(bags.withColumn("size", F.size("shingles").cast("long")))
+    bags = candidates.select("doc_id", _shingle_set("text", similarity.shingle_words).alias("bag"))
+    sketch = (F.col("bag.sketch")[word].alias(name) for word, name in enumerate(_SKETCH))
+    bags = written(bags.select("doc_id", "bag.shingles", F.size("bag.shingles").cast("long").alias("size"), *sketch))
 
     members = shared.join(bags.selectExpr("doc_id", "doc_id AS class_id", "size", "size AS reach"), "doc_id")
-    classes = members.select("doc_id", "class_id").limit(0)
-    members, classes = _compare_with_hubs(written(members), bags, classes, _BAND_HUBS, threshold)
+    no_pairs = members.select("doc_id", "class_id").limit(0)
+    progress = _Progress(no_pairs, no_pairs.toDF("low", "high"))
+    members, progress = _compare_with_hubs(written(members), bags, progress, _BAND_HUBS, threshold)
 
-    bags = written(bags.join(_with_enough_bands(members, similarity.min_bands), "doc_id"))
-    members = _unsettled(written(_classified(_by_rare_shingles(bags, threshold), classes)), threshold)
+    unsettled = _with_enough_bands(members, similarity.min_bands).join(originals.drop("digest"), "doc_id")
+    bags = written(bags.join(_classified(unsettled, progress.classes), "doc_id"))
+    members = _unsettled(written(_by_rare_shingles(bags, threshold)), threshold)
     hub_count = _FIRST_SHINGLE_HUBS
     while not (members := written(members)).isEmpty():
-        members, classes = _compare_with_hubs(members, bags, classes, hub_count, threshold)
-        hub_count = min(4 * hub_count, _MAX_HUBS)
+        members, progress = _compare_with_hubs(members, bags.drop("class_id"), progress, hub_count, threshold)
+        hub_count *= 4
 
-    by_digest = _classified(originals.select("doc_id", "digest"), classes).drop("doc_id")
+    by_digest = _classified(originals.select("doc_id", "digest"), progress.classes).drop("doc_id")
     copies = signed.select("doc_id", "digest")
     return salted_look_up(copies, by_digest, ["digest"], spread_by=F.xxhash64("doc_id")).select("doc_id", "class_id")
 
