@@ -113,6 +113,20 @@ def _suspects(texts: DataFrame, min_bytes: int, anchor_bytes: int) -> DataFrame:
     return written(_without(whole.select(*_RANGES.names), unique.select(*_RANGES.names)))
 
 
+def _stretches(texts: DataFrame, ranges: DataFrame, min_bytes: int) -> DataFrame:
+    """The ``content`` that each range spans. A text meets all its ranges in one row, and so is read only once."""
+
+    def cut(content: Column) -> Column:
+        def stretch(windows: Column) -> Column:
+            spanned = F.substring(content, windows["start"] + 1, windows["end"] - windows["start"] + min_bytes - 1)
+            return F.struct(windows["start"].alias("start"), spanned.alias("content"))
+
+        return F.transform("ranges", stretch)
+
+    listed = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
+    return join_findings(texts, listed).select("doc_id", F.inline(with_value(F.col("content"), cut)))
+
+
 def _distinct_segments(stretches: DataFrame, min_bytes: int, anchor_sizes: list[int]) -> list[DataFrame]:
     """For each size of anchor that is needed, the earliest occurrence of each segment of an uncrowded anchor."""
     anchor_bytes, *longer = anchor_sizes
@@ -162,8 +176,7 @@ def _repeated_spans(texts: DataFrame, min_bytes: int) -> DataFrame:
     # The longest anchor is the window itself, which has only one segment.
     anchor_sizes = sorted({(min_bytes + 2) // 3, (3 * min_bytes + 3) // 4, min_bytes})
     suspects = _suspects(texts, min_bytes, anchor_sizes[0])
-    spanned = F.substring("content", F.col("start") + 1, F.col("end") - F.col("start") + min_bytes - 1)
-    stretches = join_findings(texts, suspects).withColumn("content", spanned)
+    stretches = _stretches(texts, suspects, min_bytes)
     segments = functools.reduce(DataFrame.unionByName, _distinct_segments(stretches, min_bytes, anchor_sizes))
 
     def first_occurrences(block: pa.Table) -> pa.Table:

@@ -66,6 +66,17 @@ def test_copies_shared_passages_and_long_texts_agree_with_brute_force(spark, mon
     assert (found[len(texts) - 2], found[len(texts) - 1]) == ([], [(1, 101)])
 
 
+def test_a_text_of_megabytes_loses_each_of_its_thousands_of_repeats(spark):
+    passage = "".join(random.Random(0).choices("GHIJKLMNOP", k=144))
+    own_parts = [random.Random(number).randbytes(128).hex() for number in range(16_000)]
+    [(text,)] = tuples(repeats.remove_repeats(corpus(spark, [passage.join(own_parts)])), "text")
+    assert text.startswith(own_parts[0] + passage) and text[400:].islower()
+    # The few digits beside a passage can repeat with it.
+    position = 0
+    for part in own_parts:
+        position = text.index(part[10:-10], position)
+
+
 def test_cut_texts_stay_valid_and_odd_rows_have_defined_fates(spark):
     texts = ["é-shared-é", "x©-shared-èy", "é-shared-é", None, ""]
     more = [(0, "é-shared-é", "web"), (5, "first", None), (5, "second", None), (None, "no id", None)]
