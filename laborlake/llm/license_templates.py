@@ -90,6 +90,39 @@ _APACHE = f"""
     {_replaceable("version", "Version 2|v2|2")}{_optional(".0")}
     {_optional('(the "License"); you may not use this file except in compliance with the License.')}
 """
+_CC0 = f"""
+    {_replaceable("name", "CC0|CC Zero|Creative Commons Zero")}
+    {_replaceable("version", "1.0|v1.0|license|licence|public domain")}
+"""
+_CC0_WAIVER = f"""
+    To the extent possible under law, {_HOLDER} {_replaceable("has", "has|have")}
+    {_replaceable("waived", "waived|dedicated")} all copyright and related {_replaceable("or", "or|and")}
+    {_replaceable("neighboring", "neighboring|neighbouring")} rights to
+"""
+# The label of each SPDX short identifier.
+_SPDX_LABELS = {
+    "MIT": "mit",
+    "ISC": "isc",
+    "BSD-2-Clause": "bsd-2-clause",
+    "BSD-3-Clause": "bsd-3-clause",
+    "Apache-2.0": "apache-2",
+    "GPL-2.0": "gpl-2",
+    "GPL-3.0": "gpl-3",
+    "LGPL-2.1": "lgpl-2.1",
+    "LGPL-3.0": "lgpl-3",
+    "AGPL-3.0": "agpl-3",
+    "MPL-2.0": "mpl-2",
+    "CC0-1.0": "cc0",
+    "Unlicense": "unlicense",
+}
+
+
+def _spdx_tag(identifier: str, label: str) -> Template:
+    """A tag that names a licence, or a variant such as MIT-0, alone or after one or two others."""
+    other = _replaceable("other", "|".join(_SPDX_LABELS))
+    versions, operator = _replaceable("versions", "only|or-later"), _replaceable("operator", "OR|AND")
+    earlier = _optional(f"{other} {_optional(versions)} {operator}")
+    return Template(f"{label}-tag", label, f"SPDX-License-Identifier: {earlier} {earlier} {identifier}")
 
 
 def _gnu(name: str, version: str) -> str:
@@ -132,6 +165,9 @@ TEMPLATES = (
     _creative_commons("BY-NC", "Attribution-NonCommercial"),
     _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
     _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+    Template("cc0-notice", "cc0", _CC0),
+    Template("cc0-waiver", "cc0", _CC0_WAIVER),
     Template("unlicense-text", "unlicense", _UNLICENSE),
     Template("rights-reserved-notice", "all-rights-reserved", "All rights reserved."),
+    *(_spdx_tag(identifier, label) for identifier, label in _SPDX_LABELS.items()),
 )

@@ -110,6 +110,22 @@ def test_regions_may_vary_but_mandatory_wording_may_not(spark):
     assert found[0][2] == 1 and found[2][2] == 0
 
 
+def test_identifier_tags_and_public_domain_dedications(spark):
+    # These notices and their author are made up for the test.
+    cases = {
+        "// SPDX-License-Identifier: MIT": ["mit"],
+        "# SPDX-License-Identifier: LGPL-3.0-or-later": ["lgpl-3"],
+        "SPDX-License-Identifier: (GPL-2.0-only OR BSD-3-Clause) AND Apache-2.0": ["apache-2", "bsd-3-clause", "gpl-2"],
+        "SPDX-License-Identifier: ISC\nWritten at MIT": ["isc"],
+        "SPDX-License-Identifier: NOASSERTION": [],
+        "Marked with CC0 1.0 Universal": ["cc0"],
+        "To the extent possible under law, Acme has waived all copyright and related or neighboring rights to": ["cc0"],
+        "The colour #cc0 is a yellow": [],
+    }
+    found = tuples(licenses.scan_licenses(corpus(spark, cases)), "doc_id", "labels")
+    assert [labels for _, labels in found] == list(cases.values())
+
+
 @pytest.mark.parametrize("label", ["mit", "isc", "bsd-2-clause", "bsd-3-clause", "unlicense"])
 def test_a_licence_text_is_matched_to_its_end(spark, label):
     bsd = {"bsd-2-clause": BSD.format(third=""), "bsd-3-clause": BSD.format(third=THIRD_CLAUSE)}
