@@ -11,9 +11,10 @@ postings that have a skill in common:
 * Long profiles have too many subsets. Profiles are sorted by several MinHash signatures, in which similar
   ones tend to share a long beginning, and a long one is compared with its neighbours in each order (Bawa,
   Condie and Ganesan, "LSH Forest", 2005). That gives each profile a bar, which a missed partner has to beat.
-* Missed partners are found under the two rarest skills that they share with a profile. Whole groups that
-  can't beat its bar, or that only its own employer offers, are passed over. The others are all compared, so
-  this step grows quadratically where many profiles share rare skills without being close to each other.
+* Missed partners are found under the two rarest skills that they share with a profile. Where too many would
+  meet there, they are filed under the third as well, and so on up to the five that they share at least. Whole
+  groups that can't beat a profile's bar, or that only its own employer offers, are passed over. So this step
+  grows quadratically only among profiles that share their five rarest skills without being close to each other.
 """
 
 from __future__ import annotations
@@ -34,10 +35,13 @@ LONGEST_SHORT_PROFILE = 8
 # Long profiles are sorted in this many orders, each by this many hashes, and meet this many neighbours on each side.
 _ORDERS, _DEPTH, _NEIGHBOURS = 24, 6, 4
 _STRETCH = 10_000
+# Profiles are filed under one more skill if they would otherwise form this many pairs for each row that it takes.
+_PAIRS_PER_ROW = 2
 
 _PARTNER = ["similar_row_id", "partner_company"]
 _SUBSET = ["subset_hash", "subset_check"]
-_GROUP = ["country", "pair", "partner_size", "partner_reach"]
+_HEADING = ["country", "rarest"]
+_GROUP = [*_HEADING, "partner_size", "partner_reach"]
 
 
 def _shortlist(partners: DataFrame, key: Sequence[str], order: Sequence[Column | str], limit: int) -> DataFrame:
@@ -119,13 +123,10 @@ def _parity_bits(half: int) -> Column:
     return F.bit_xor(F.expr(f"IF(getbit({skill_hash}, 6) = {half}, shiftleft(1L, int({skill_hash} & 63)), 0L)"))
 
 
-def _rare_pairs(profiles: DataFrame, longest: int) -> DataFrame:
-    """Each ``pair`` of skills that can be the two rarest a profile shares with a similar one, if either is long.
-
-    ``reach`` is how many skills it can then share at most: those two, and all that are commoner.
-    """
+def _rarest_first(profiles: DataFrame, longest: int) -> DataFrame:
+    """The profiles that can be similar to a long one, with their ``skills`` by rising frequency and their ``bits``."""
     listings = profiles.where(2 * F.col("size") > longest).withColumn("skill", F.explode("hard_skills"))
-    rarest_first = (
+    return (
         look_up(listings, broadcast_if_small(written(listings.groupBy("skill").count())), ["skill"])
         .groupBy("profile", "country", "size", "employer", "bar")
         .agg(
@@ -133,40 +134,78 @@ def _rare_pairs(profiles: DataFrame, longest: int) -> DataFrame:
             F.struct(_parity_bits(0).alias("low"), _parity_bits(1).alias("high")).alias("bits"),
         )
     )
-    # Two similar profiles share at least a third of the sum of their sizes.
+
+
+def _least_shared(longest: int) -> Column:
+    """Two similar profiles, of which one is long, share at least a third of the sum of their sizes."""
     smallest_partner = F.when(F.col("size") > longest, F.col("size") / 2).otherwise(longest + 1)
-    rare = (F.col("size") - F.ceil((F.col("size") + smallest_partner) / 3) + 2).cast("int")
-    seconds = rarest_first.select("*", F.posexplode(F.slice("skills", 1, rare)).alias("position", "second"))
-    pairs = seconds.withColumn("first", F.explode(F.slice("skills", 1, F.col("position"))))
-    keyed = pairs.withColumns({"pair": F.xxhash64("first", "second"), "reach": F.col("size") - F.col("position") + 1})
-    return keyed.drop("skills", "position", "first", "second")
+    return F.ceil((F.col("size") + smallest_partner) / 3).cast("int")
 
 
-def contending_profiles(profiles: DataFrame, longest: int) -> DataFrame:
-    """Pairs of a ``profile`` and every ``other`` whose similarity can exceed its ``bar``, one of them long.
+def _beats(shared: Column, bar: str = "bar") -> Column:
+    return (_jaccard(shared) >= 0.5) & (_jaccard(shared) > F.col(bar))
 
-    ``employer`` is null for a profile that several offer. Profiles of the same ``employer`` aren't paired.
-    """
 
-    def beats_bar(shared: Column) -> Column:
-        return (_jaccard(shared) >= 0.5) & (_jaccard(shared) > F.col("bar"))
+def _under_next_skill(entries: DataFrame, depth: int, longest: int) -> DataFrame:
+    """Add each possible next shared skill to headings of ``depth`` skills. Every skill passed over lowers the reach."""
+    reaches = entries.withColumn("reach", F.explode(F.sequence(_least_shared(longest), "reach")))
+    return reaches.withColumn("rarest", F.xxhash64("rarest", F.get("skills", F.col("size") - F.col("reach") + depth)))
+
 
-    asks = written(_rare_pairs(profiles, longest))
+def _under_rarest_skills(profiles: DataFrame, longest: int) -> DataFrame:
+    """Each profile under every heading of skills that can be the ``rarest`` it shares with a similar one.
+
+    ``reach`` is how many skills it can then share at most: those, and all that are commoner.
+    """
+    ordered = written(_rarest_first(profiles, longest))
+    entries = ordered.withColumns({"rarest": F.lit(0), "reach": F.col("size")})
+    entries = written(_under_next_skill(_under_next_skill(entries, 0, longest), 1, longest).drop("skills"))
+    pairs = F.count_if(F.col("reach") / F.col("size") > F.col("bar")).cast("double") * F.count("*")
+    rows_if_split = F.sum(F.col("reach") - _least_shared(longest) + 1)
+    filed = entries.limit(0)
+    for depth in range(2, longest // 2 + 1):
+        headings = entries.groupBy(*_HEADING).agg(
+            (pairs > _PAIRS_PER_ROW * rows_if_split).alias("is_crowded"),
+            F.min("size").alias("least_size"),
+            F.min("bar").alias("least_bar"),
+        )
+        crowded = broadcast_if_small(written(headings.where("is_crowded")))
+        if crowded.isEmpty():
+            break
+        filed = filed.union(look_up(entries, crowded, _HEADING, "left_anti"))
+        crowd = look_up(entries, crowded, _HEADING, "inner").join(ordered.select("profile", "skills"), "profile")
+        split = _under_next_skill(crowd, depth, longest).withColumn("partner_size", F.greatest("least_size", "reach"))
+        entries = written(split.where(_beats(F.col("reach"), "least_bar")).select(*entries.columns))
+    return filed.union(entries)
+
+
+def meeting_profiles(profiles: DataFrame, longest: int) -> DataFrame:
+    """A row for each heading under which a ``profile`` meets an ``other`` whose group might beat its ``bar``."""
+    asks = _under_rarest_skills(profiles, longest)
     described = (F.col(name).alias(f"partner_{name}") for name in ("size", "reach", "bits", "employer"))
-    offers = asks.select("country", "pair", F.col("profile").alias("other"), *described)
+    offers = asks.select(*_HEADING, F.col("profile").alias("other"), *described)
     # A group's main employer gets a part of its own, which that employer's profiles then never enter.
     mains = offers.groupBy(*_GROUP).agg(F.mode("partner_employer", True).alias("main"))
     part = F.when(F.col("partner_employer") == F.col("main"), F.col("main"))
     offers = written(look_up(offers, mains, _GROUP).withColumn("part", part).drop("main"))
+    hopeful = asks.where(F.col("reach") / F.col("size") > F.col("bar"))
     entered = (
-        look_up(asks, offers.select(*_GROUP, "part").distinct(), ["country", "pair"], "inner")
+        look_up(hopeful, offers.select(*_GROUP, "part").distinct(), _HEADING, "inner")
         .where((F.greatest("size", "partner_size") > longest) & _not_own("part"))
-        .where(beats_bar(F.least("reach", "partner_reach")))
+        .where(_beats(F.least("reach", "partner_reach")))
     )
+    return look_up(entered, offers.hint("merge"), [*_GROUP, "part"], "inner")
+
+
+def contending_profiles(profiles: DataFrame, longest: int) -> DataFrame:
+    """Pairs of a ``profile`` and every ``other`` whose similarity can exceed its ``bar``, one of them long.
+
+    ``employer`` is null for a profile that several offer. Profiles of the same ``employer`` aren't paired.
+    """
     differing = sum(F.bit_count(F.expr(f"bits.{half} ^ partner_bits.{half}")) for half in ("low", "high"))
     return (
-        look_up(entered, offers.hint("merge"), [*_GROUP, "part"], "inner")
-        .where(_not_own("partner_employer") & beats_bar((F.col("size") + F.col("partner_size") - differing) / 2))
+        meeting_profiles(profiles, longest)
+        .where(_not_own("partner_employer") & _beats((F.col("size") + F.col("partner_size") - differing) / 2))
         .select("profile", "size", "other", "partner_size")
         .distinct()
     )

@@ -195,6 +195,34 @@ def test_a_crowd_is_not_paired_within_one_employer_or_for_a_tie(spark, employer,
     assert similar.contending_profiles(spark.range(3000).selectExpr(*columns), 8).isEmpty()
 
 
+def drawn_profiles(spark, lists: list[list[str]], bars: tuple[float, ...] = (0.0,)):
+    schema = "profile long, country string, size int, hard_skills array<string>, employer string, bar double"
+    numbered = enumerate(zip(lists, itertools.cycle(bars)))
+    return frame(spark, schema, [(number, "", len(held), held, str(number), bar) for number, (held, bar) in numbered])
+
+
+def test_the_exact_search_grows_about_linearly_over_a_fixed_vocabulary(spark):
+    def meetings(count: int) -> int:
+        generator = random.Random(8)
+        lists = [list(map(str, generator.sample(range(60), 10))) for _ in range(count)]
+        return similar.meeting_profiles(drawn_profiles(spark, lists), 8).count()
+
+    assert meetings(8000) < 7 * meetings(2000)
+
+
+def test_splitting_every_heading_loses_no_contender(spark, monkeypatch):
+    monkeypatch.setattr(similar, "_PAIRS_PER_ROW", 0)
+    generator, bars = random.Random(9), (0.0, 0.5, 0.6)
+    lists = [generator.sample("abcdefghijklmnopqr", generator.randint(4, 12)) for _ in range(300)]
+    expected = {
+        (profile, other)
+        for (profile, own), (other, offered) in itertools.permutations(enumerate(map(set, lists)), 2)
+        if max(len(own), len(offered)) > 8 and 0.5 <= len(own & offered) / len(own | offered) > bars[profile % 3]
+    }
+    found = tuples(similar.contending_profiles(drawn_profiles(spark, lists, bars), 8), "profile", "other")
+    assert expected and expected <= set(found)
+
+
 def test_skill_reach_is_close_to_the_true_counts(spark, folder):
     exact = defaultdict(lambda: {"companies": set(), "links": set()})
     for row in evaluate(folder, "placed_rows"):
