@@ -191,8 +191,11 @@ def test_clipping_of_pay_can_be_turned_off(spark):
 def test_both_regressions_go_on_until_their_tolerance_is_met(spark, monkeypatch):
     monkeypatch.setattr(features, "FEATURES", 1024)
     generator = random.Random(6)
-    lists = [[f"s{int(generator.paretovariate(0.5))}" for _ in range(4)] for _ in range(300)]
-    rows = [("Clerk", "Egypt", names, [], generator.uniform(1, 99), names, generator.random() < 0.5) for names in lists]
+    # Long skill lists make the pay model slow to converge.
+    lists = [[f"s{int(generator.paretovariate(0.5))}" for _ in range(30)] for _ in range(300)]
+    rows = [
+        ("Clerk", "Egypt", names, [], generator.uniform(1, 99), names[:4], generator.random() < 0.5) for names in lists
+    ]
     layout = "job_title string, country string, hard_skills array<string>, soft_skills array<string>, pay double"
     examples = frame(spark, f"{layout}, words array<string>, is_task boolean", rows).coalesce(1)
     for fit in (pay.fit_pay_model, tasks.fit_task_recogniser):
