@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import Any
 
 import pyarrow as pa
@@ -27,16 +27,34 @@ _ELEMENT = layout(
     end_piece=IntegerType(),
 )
 _OUTLINE = layout(pieces=_STRINGS, elements=ArrayType(_ELEMENT))
+# As Python objects, outlines take many times the room of their pages, so only so many are held at once.
+_HELD_PAGES, _HELD_CHARACTERS = 256, 1 << 18
 
 
-def _per_page(html: Column | str, read: Callable[[str], Any], result_type: DataType) -> Column:
+def page_scanner(read: Callable[[str], Any], result_type: DataType) -> Callable[[pa.Array], pa.Array]:
+    """A function that applies ``read`` to a batch of pages, a few at a time however large the batch is."""
     arrow_type = to_arrow_type(result_type)
 
+    def parts(pages: pa.Array) -> Iterator[pa.Array]:
+        results, characters = [], 0
+        for scalar in pages:
+            page = scalar.as_py() or ""
+            results.append(read(page))
+            characters += len(page)
+            if len(results) == _HELD_PAGES or characters >= _HELD_CHARACTERS:
+                yield pa.array(results, arrow_type)
+                results, characters = [], 0
+        yield pa.array(results, arrow_type)
+
     def scan_html(pages: pa.Array) -> pa.Array:
-        return pa.array([read(page or "") for page in pages.to_pylist()], arrow_type)
+        return pa.concat_arrays(list(parts(pages)))
+
+    return scan_html
 
+
+def _per_page(html: Column | str, read: Callable[[str], Any], result_type: DataType) -> Column:
     # The flag keeps the optimizer from copying the scan into filters and running it twice.
-    return F.arrow_udf(scan_html, result_type).asNondeterministic()(html)
+    return F.arrow_udf(page_scanner(read, result_type), result_type).asNondeterministic()(html)
 
 
 def outline(html: Column | str, tags: frozenset[str]) -> Column:

@@ -56,14 +56,23 @@ def _with_header(outlined: DataFrame, site: Site) -> DataFrame:
 @cache
 def _description_steps(site: Site) -> tuple[Column, dict[str, Column]]:
     chosen = page_fields.chosen_description(F.col("pieces"), F.col("elements"), site)
-    return chosen, {"tier": F.col("chosen.tier"), "text": clean_text("chosen.text")}
+    return chosen, {"tier": F.col("chosen.tier"), "job_description": clean_text("chosen.text")}
 
 
 def _with_description(outlined: DataFrame, site: Site) -> DataFrame:
     chosen, parts = _description_steps(site)
     # The outline is dropped here so that it isn't carried through the second scan.
     described = outlined.withColumn("chosen", chosen).drop("pieces", "elements")
-    return described.withColumns(parts).withColumn("job_description", markup.clean_description("text"))
+    return described.withColumns(parts)
+
+
+def with_plain_description(rows: DataFrame) -> DataFrame:
+    """Read the chosen ``job_description`` as HTML again, which finishes it.
+
+    Each scan in a task has a Python worker of its own. Where rows are shuffled anyway, this one is best done
+    afterwards: a task then needs only one worker, and rows that were dropped aren't scanned.
+    """
+    return rows.withColumn("job_description", markup.clean_description("job_description"))
 
 
 def _with_work_terms(outlined: DataFrame) -> DataFrame:
@@ -100,7 +109,7 @@ def structured_descriptions(pages: DataFrame) -> DataFrame:
 def descriptions(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """The cleaned description of each successful fetch, and the tier of the source it came from."""
     fields = _with_description(_outlined(pages, frozenset({"script", "div", "section", "main", "article"})), site)
-    return _once_per_fetch(fields, "tier", "job_description")
+    return with_plain_description(_once_per_fetch(fields, "tier", "job_description"))
 
 
 def work_terms(pages: DataFrame) -> DataFrame:
@@ -108,13 +117,18 @@ def work_terms(pages: DataFrame) -> DataFrame:
     return _once_per_fetch(_with_work_terms(_outlined(pages, frozenset())), "employment_type", "job_flexibility")
 
 
-def postings_as_delivered(pages: DataFrame, site: Site = DEFAULT_SITE, *carried: str) -> DataFrame:
-    """A posting for each successful row of ``pages``, without any shuffle: a repeated page gives two."""
+def draft_postings(pages: DataFrame, site: Site = DEFAULT_SITE, *carried: str) -> DataFrame:
+    """:func:`postings_as_delivered`, with :func:`with_plain_description` still to be applied."""
     fields = _with_description(_with_work_terms(_with_header(_outlined(pages, page_fields.FIELD_TAGS), site)), site)
     linked = fields.withColumnRenamed("url", "job_link")
     return linked.select("fetch_id", "run_id", "fetched_at", *carried, *POSTING_COLUMNS)
 
 
+def postings_as_delivered(pages: DataFrame, site: Site = DEFAULT_SITE, *carried: str) -> DataFrame:
+    """A posting for each successful row of ``pages``, without any shuffle: a repeated page gives two."""
+    return with_plain_description(draft_postings(pages, site, *carried))
+
+
 def postings(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """One posting per successful fetch. What a page lacks is null; its description is then empty."""
     return postings_as_delivered(pages, site).dropDuplicates(["fetch_id"])
