@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from laborlake.functions import markup
 from laborlake.functions.page_fields import DEFAULT_SITE, Site, absolute_url
-from laborlake.operators.extraction import postings_as_delivered, succeeded
+from laborlake.operators.extraction import draft_postings, postings_as_delivered, succeeded, with_plain_description
 from laborlake.operators.ranking import first_per_key, number_within, top_per_key
 
 DAILY_QUOTA = 200
@@ -67,12 +67,12 @@ def listed_postings(
     listing_pages: DataFrame, detail_pages: DataFrame, site: Site = DEFAULT_SITE, quota: int | None = None
 ) -> DataFrame:
     """Per run and listed link, the posting on its earliest successful fetch; at most ``quota`` per run."""
-    earliest = first_per_key(postings_as_delivered(detail_pages, site), _LINK_IN_RUN, _EARLIEST)
+    earliest = first_per_key(draft_postings(detail_pages, site), _LINK_IN_RUN, _EARLIEST)
     if quota:
         wanted = first_postings(first_seen_links(listing_pages, detail_pages, site), quota)
     else:
         wanted = _listed_links(listing_pages, site)
-    return earliest.join(wanted, _LINK_IN_RUN, "left_semi")
+    return with_plain_description(earliest.join(wanted, _LINK_IN_RUN, "left_semi"))
 
 
 def pending_fetches(links: DataFrame, detail_pages: DataFrame, max_retries: int = MAX_RETRIES) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, StringType
 from laborlake import schemas
 from laborlake.functions import markup
 from laborlake.functions.markup_scan import scan
-from laborlake.operators import extraction
+from laborlake.operators import crawl, extraction
 from tests.support import at, frame, tuples
 from tests.test_plans import plan_of
 
@@ -23,6 +23,10 @@ def details(spark) -> DataFrame:
     return frame(spark, schemas.DETAIL_PAGES, [FETCH | {"html": "<main>&lt;p&gt;Work&lt;/p&gt;</main>"}] * 2)
 
 
+def listings(spark) -> DataFrame:
+    return frame(spark, schemas.LISTING_PAGES, [FETCH | {"page_no": 0, "html": '<li><a href="http://1">x</a></li>'}])
+
+
 def has_two_scans_in_a_task(rows: DataFrame) -> bool:
     tree = re.findall(r"(ArrowEvalPython|Exchange|Scan)[^\n]*\(\d+\)", plan_of(rows).partition("\n\n")[0])
     assert "ArrowEvalPython" in tree
@@ -46,3 +50,9 @@ def test_descriptions_need_one_python_worker_per_task(spark):
     rows = extraction.descriptions(details(spark))
     assert not has_two_scans_in_a_task(rows)
     assert tuples(rows) == [(1, 4, "Work")]
+
+
+def test_listed_postings_need_one_python_worker_per_task(spark):
+    rows = crawl.listed_postings(listings(spark), details(spark))
+    assert not has_two_scans_in_a_task(rows)
+    assert tuples(rows, "job_link", "job_description") == [("http://1", "Work")]
