@@ -131,4 +131,4 @@ def postings_as_delivered(pages: DataFrame, site: Site = DEFAULT_SITE, *carried:
 
 def postings(pages: DataFrame, site: Site = DEFAULT_SITE) -> DataFrame:
     """One posting per successful fetch. What a page lacks is null; its description is then empty."""
-    return postings_as_delivered(pages, site).dropDuplicates(["fetch_id"])
+    return with_plain_description(draft_postings(pages, site).dropDuplicates(["fetch_id"]))

@@ -56,3 +56,9 @@ def test_listed_postings_need_one_python_worker_per_task(spark):
     rows = crawl.listed_postings(listings(spark), details(spark))
     assert not has_two_scans_in_a_task(rows)
     assert tuples(rows, "job_link", "job_description") == [("http://1", "Work")]
+
+
+def test_postings_need_one_python_worker_per_task(spark):
+    rows = extraction.postings(details(spark))
+    assert not has_two_scans_in_a_task(rows)
+    assert tuples(rows, "fetch_id", "job_description") == [(1, "Work")]
