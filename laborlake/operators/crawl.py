@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from laborlake.functions import markup
 from laborlake.functions.page_fields import DEFAULT_SITE, Site, absolute_url
-from laborlake.operators.extraction import draft_postings, postings_as_delivered, succeeded, with_plain_description
+from laborlake.operators.extraction import draft_postings, succeeded, with_plain_description
 from laborlake.operators.ranking import first_per_key, number_within, top_per_key
 
 DAILY_QUOTA = 200
@@ -117,14 +117,15 @@ def yield_report(listing_pages: DataFrame, detail_pages: DataFrame, site: Site =
     )
 
     fields = {"with_title": "job_title", "with_location": "location", "with_description": "job_description"}
-    filled = postings_as_delivered(detail_pages, site).select(
+    drafts = draft_postings(detail_pages, site).select(*_LINK_IN_RUN, *_EARLIEST, *fields.values())
+    filled = with_plain_description(first_per_key(drafts, _LINK_IN_RUN, _EARLIEST)).select(
         *_LINK_IN_RUN, *_EARLIEST, *((F.col(column) != "").alias(flag) for flag, column in fields.items())
     )
     listed, fetched = F.col("listed").isNotNull(), F.col("fetch_id").isNotNull()
     link_counts = (
         _listed_links(listing_pages, site)
         .withColumn("listed", F.lit(True))
-        .join(first_per_key(filled, _LINK_IN_RUN, _EARLIEST), _LINK_IN_RUN, "full")
+        .join(filled, _LINK_IN_RUN, "full")
         .groupBy("run_id")
         .agg(
             F.count_if(listed).alias("listed_links"),

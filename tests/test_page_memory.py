@@ -62,3 +62,9 @@ def test_postings_need_one_python_worker_per_task(spark):
     rows = extraction.postings(details(spark))
     assert not has_two_scans_in_a_task(rows)
     assert tuples(rows, "fetch_id", "job_description") == [(1, "Work")]
+
+
+def test_the_yield_report_needs_one_python_worker_per_task(spark):
+    rows = crawl.yield_report(listings(spark), details(spark))
+    assert not has_two_scans_in_a_task(rows)
+    assert tuples(rows, "fetched_links", "with_title", "with_description") == [(1, 0, 1)]
