@@ -1,8 +1,8 @@
-"""Similarity of titles by their longest common subsequence (LCS), and an index for it. Runs in Python workers."""
+"""Indexes for the similarity of titles, by longest common subsequence (LCS) or trigrams. Runs in Python workers."""
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from itertools import chain
 from typing import NamedTuple
@@ -161,3 +161,30 @@ class TitleIndex:
         found = {title: self.best(title, tolerance) for title in set(titles)}
         winners, scores = [found[title].candidate for title in titles], [found[title].score for title in titles]
         return np.array(winners, np.int64), np.array(scores, np.float64)
+
+
+def _trigrams(text: str) -> set[str]:
+    return {word[start : start + 3] for word in text.split(" ") for start in range(len(word) - 2)}
+
+
+class TrigramIndex:
+    """At least one candidate text, listed under each run of three characters within its words."""
+
+    def __init__(self, candidates: Sequence[str]):
+        holders, sizes = defaultdict(list), []
+        for number, trigrams in enumerate(map(_trigrams, candidates)):
+            sizes.append(len(trigrams))
+            for trigram in trigrams:
+                holders[trigram].append(number)
+        self._holders = {trigram: np.array(numbers) for trigram, numbers in holders.items()}
+        self._sizes = np.array(sizes)
+
+    def best_matches(self, titles: Sequence[str], tolerance: float = 0) -> tuple[np.ndarray, np.ndarray]:
+        """Each title's first most similar candidate and its score. Being exact, they are within any ``tolerance``."""
+        winners, best = np.zeros(len(titles), np.int64), np.zeros(len(titles))
+        for number, trigrams in enumerate(map(_trigrams, titles)):
+            if met := [self._holders[trigram] for trigram in trigrams if trigram in self._holders]:
+                shared = np.bincount(np.concatenate(met), minlength=len(self._sizes))
+                scores = 200 * shared / (self._sizes + len(trigrams))
+                winners[number], best[number] = scores.argmax(), scores.max()
+        return winners, best

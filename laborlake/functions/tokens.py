@@ -32,8 +32,3 @@ def spaced_words(text: Column | str) -> Column:
 def sorted_words(text: Column | str) -> Column:
     """The lower-cased words of a text in code point order, joined by single spaces."""
     return F.array_join(F.sort_array(spaced_words(text)), " ")
-
-
-def trigrams(words: Column | str) -> Column:
-    """The distinct runs of three characters within words that are joined by spaces."""
-    return F.array_distinct(F.regexp_extract_all(words, F.lit("(?=([^ ]{3}))[^ ]"), 1))

@@ -24,9 +24,10 @@ from laborlake.functions import title_similarity
 from laborlake.functions.histograms import to_hundredths
 from laborlake.functions.text import null_if_empty
 from laborlake.functions.title_scorers import Scorer, lcs_score
-from laborlake.functions.title_similarity import TitleIndex
-from laborlake.functions.tokens import sorted_words, spaced_words, trigrams
-from laborlake.operators.joins import broadcast_if_small, look_up, partitioned_by
+from laborlake.functions.title_similarity import TitleIndex, TrigramIndex
+from laborlake.functions.tokens import sorted_words, spaced_words
+from laborlake.operators.joins import partitioned_by
+from laborlake.operators.tiles import TILE, tiled
 from laborlake.schemas import layout
 from laborlake.session import shared_with_tasks, shuffle_tasks
 from laborlake.sources.scratch import checkpointed, written
@@ -41,9 +42,9 @@ OCCUPATIONS_PER_TASK = 50_000
 _TITLES_PER_TILE = 200_000
 # A scorer that nothing is known of sees all pairs, in tiles of at most so many.
 _PAIRS_PER_TILE = 20_000_000
-_TILE = ["shard", "block"]
 
 _MATCH = layout(title_pos=LongType(), mapped_onet_title=StringType(), score=DoubleType())
+_IndexType = type[TitleIndex | TrigramIndex]
 
 
 def taxonomy_titles(taxonomy: DataFrame) -> DataFrame:
@@ -70,11 +71,11 @@ def _best_per_title(matches: DataFrame, title: str = "job_title") -> DataFrame:
     return matches.groupBy(title).agg(best.alias("best")).select(title, "best.*")
 
 
-def _search_broadcast(titles: DataFrame, occupations: Sequence[Row], tolerance: float) -> DataFrame:
+def _search_broadcast(titles: DataFrame, occupations: Sequence[Row], tolerance: float, kind: _IndexType) -> DataFrame:
     if not occupations:
         return titles.withColumn("best", F.lit(None).cast(_MATCH)).select("job_title", "best.*")
     positions, names, candidates = zip(*sorted(occupations))
-    shared = shared_with_tasks(titles.sparkSession, (pa.array(positions), pa.array(names), TitleIndex(candidates)))
+    shared = shared_with_tasks(titles.sparkSession, (pa.array(positions), pa.array(names), kind(candidates)))
 
     def nearest_occupation(words: pa.Array) -> pa.Array:
         *labels, index = shared()
@@ -85,20 +86,9 @@ def _search_broadcast(titles: DataFrame, occupations: Sequence[Row], tolerance:
     return partitioned_by(titles, "words").withColumn("best", best).select("job_title", "best.*")
 
 
-def _tiles(titles: DataFrame, shards: int, occupations: DataFrame, blocks: int) -> tuple[DataFrame, DataFrame]:
-    """Both sides cut into pieces and copied, so that each title shares exactly one tile with each occupation."""
-
-    def cut(rows: DataFrame, key: str, own: str, pieces: int, other: str, copies: int) -> DataFrame:
-        placed = rows.withColumn(own, F.pmod(F.xxhash64(key), F.lit(pieces)).cast("int"))
-        return partitioned_by(placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))), *_TILE)
-
-    return (
-        cut(titles, "words", "shard", shards, "block", blocks),
-        cut(occupations, "title_pos", "block", blocks, "shard", shards),
-    )
-
-
-def _search_tiled(titles: DataFrame, occupations: DataFrame, occupations_per_task: int, tolerance: float) -> DataFrame:
+def _search_tiled(
+    titles: DataFrame, occupations: DataFrame, occupations_per_task: int, tolerance: float, kind: _IndexType
+) -> DataFrame:
     """Index and search each tile on its own, and keep each title's best."""
     titles = checkpointed(titles)
     shards = max(1, math.ceil(titles.count() / _TITLES_PER_TILE))
@@ -107,21 +97,28 @@ def _search_tiled(titles: DataFrame, occupations: DataFrame, occupations_per_tas
     def search_tile(posted: pa.Table, block: pa.Table) -> pa.Table:
         block = block.sort_by("title_pos")
         posted = posted if block.num_rows else posted.slice(0, 0)
-        index = TitleIndex(block["occupation_words"].to_pylist() or [""])
+        index = kind(block["occupation_words"].to_pylist() or [""])
         winners, scores = index.best_matches(posted["words"].to_pylist(), tolerance)
         columns = [posted["job_title"], block["title_pos"].take(winners), block["title"].take(winners), scores]
         return pa.table(columns, names=["job_title", *_MATCH.names])
 
-    title_tiles, occupation_tiles = (side.groupBy(*_TILE) for side in _tiles(titles, shards, occupations, blocks))
+    sides = tiled(titles, "words", shards, occupations, "title_pos", blocks)
+    title_tiles, occupation_tiles = (side.groupBy(*TILE) for side in sides)
     result_layout = "job_title string, title_pos bigint, mapped_onet_title string, score double"
     return _best_per_title(title_tiles.cogroup(occupation_tiles).applyInArrow(search_tile, result_layout))
 
 
-def _search(titles: DataFrame, occupations: DataFrame, occupations_per_task: int, tolerance: float = 0) -> DataFrame:
+def _search(
+    titles: DataFrame,
+    occupations: DataFrame,
+    occupations_per_task: int,
+    tolerance: float = 0,
+    kind: _IndexType = TitleIndex,
+) -> DataFrame:
     rows = occupations.take(occupations_per_task + 1)
     if len(rows) <= occupations_per_task:
-        return _search_broadcast(titles, rows, tolerance)
-    return _search_tiled(titles, occupations, occupations_per_task, tolerance)
+        return _search_broadcast(titles, rows, tolerance, kind)
+    return _search_tiled(titles, occupations, occupations_per_task, tolerance, kind)
 
 
 def _search_by_scorer(
@@ -133,31 +130,16 @@ def _search_by_scorer(
     blocks = math.ceil(size / occupations_per_task)
     # With several tiles for each task, the tasks come out even although tiles are dealt by a hash.
     tiles = max(titles.count() * size / _PAIRS_PER_TILE, 8 * shuffle_tasks(titles.sparkSession))
-    title_tiles, occupation_tiles = _tiles(wordings, math.ceil(tiles / blocks), occupations, blocks)
+    shards = math.ceil(tiles / blocks)
+    title_tiles, occupation_tiles = tiled(wordings, "words", shards, occupations, "title_pos", blocks)
 
     score = F.nanvl(scorer(F.col("words"), F.col("occupation_words")).cast("double"), F.lit(-math.inf))
-    pairs = title_tiles.join(occupation_tiles.hint("shuffle_hash"), _TILE)
+    pairs = title_tiles.join(occupation_tiles.hint("shuffle_hash"), TILE)
     scored = pairs.select("words", "title_pos", F.col("title").alias("mapped_onet_title"), score.alias("score"))
     best = _best_per_title(scored.where(F.col("score") >= threshold) if threshold > 0 else scored, "words")
     return titles.join(best.where(F.col("score") > -math.inf), "words", "left").drop("words")
 
 
-def _search_by_trigrams(titles: DataFrame, occupations: DataFrame) -> DataFrame:
-    """An equi-join on trigrams. Under the empty one every title meets the first occupation, which wins at 0."""
-    listed = occupations.withColumn("trigrams", trigrams("occupation_words")).withColumn("size", F.size("trigrams"))
-    first = listed.orderBy("title_pos").limit(1).withColumn("trigram", F.lit(""))
-    index = listed.withColumn("trigram", F.explode("trigrams")).union(first)
-    index = written(index.select("trigram", "title_pos", F.col("title").alias("mapped_onet_title"), "size"))
-
-    probes = partitioned_by(titles, "job_title").withColumn("trigrams", trigrams("words"))
-    own_size = F.size("trigrams").alias("own_size")
-    probes = probes.select("job_title", own_size, F.explode(F.array_append("trigrams", "")).alias("trigram"))
-    pairs = look_up(probes, broadcast_if_small(index), ["trigram"], "inner").groupBy("job_title", *_MATCH.names[:2])
-    score = F.try_divide(200 * F.count_if(F.col("trigram") != ""), F.max(F.col("size") + F.col("own_size")))
-    best = _best_per_title(pairs.agg(F.zeroifnull(score).alias("score")))
-    return titles.select("job_title").join(best, "job_title", "left")
-
-
 def best_occupations(
     postings: DataFrame,
     taxonomy: DataFrame,
@@ -175,9 +157,7 @@ def best_occupations(
     titles, occupations = _distinct_titles(postings, scorer), _occupations(taxonomy, scorer)
     if callable(scorer):
         return _search_by_scorer(titles, occupations, scorer, occupations_per_task, threshold)
-    if scorer == TRIGRAMS:
-        return _search_by_trigrams(titles, occupations)
-    return _search(titles, occupations, occupations_per_task)
+    return _search(titles, occupations, occupations_per_task, kind=TrigramIndex if scorer == TRIGRAMS else TitleIndex)
 
 
 def accepted_matches(matches: DataFrame, threshold: float) -> DataFrame:

@@ -133,3 +133,23 @@ def test_the_audit_of_stored_matches_agrees_with_brute_force(spark):
 
     expected = sorted(audited(*pair) for pair in stored if None not in pair)
     assert tuples(salaries.audit_stored_matches(spark, folder)) == expected
+
+
+@pytest.mark.parametrize("occupations_per_task", [7, 1000])
+def test_trigrams_find_the_first_best_occupation_without_a_row_for_each_pair(spark, occupations_per_task):
+    generator = random.Random(11)
+    texts = ["x" + "".join(generator.choices("abé😀 ", k=generator.randrange(14))) for _ in range(150)]
+    taxonomy = frame(spark, "title_pos long, title string", enumerate(texts[:30])).withColumn("job_family", F.lit(""))
+
+    def trigrams(text: str) -> set[str]:
+        return {word[start : start + 3] for word in text.split() for start in range(len(word) - 2)}
+
+    def best(title: str) -> tuple:
+        own, *others = map(trigrams, [title, *texts[:30]])
+        scores = [200 * len(own & other) / (len(own) + len(other) or 1) for other in others]
+        return title, scores.index(max(scores)), max(scores)
+
+    postings = frame(spark, "job_title string", zip(texts))
+    found = titles.best_occupations(postings, taxonomy, titles.TRIGRAMS, occupations_per_task)
+    assert "Join" not in plan_of(found)
+    assert tuples(found, "job_title", "title_pos", "score") == sorted(map(best, set(texts)))
