@@ -141,9 +141,10 @@ def _edit_score(title: Column, occupation: Column) -> Column:
 
 
 def _close_edit_score(title: Column, occupation: Column) -> Column:
-    """No score for titles whose lengths alone put them under the threshold, which spares half of the work."""
-    lengths = F.length(title), F.length(occupation)
-    return F.when(100 * F.least(*lengths) >= REMATCH_THRESHOLD * F.greatest(*lengths), _edit_score(title, occupation))
+    """:func:`_edit_score` where it reaches the threshold. A comparison ends as soon as it needs too many edits."""
+    most_edits = F.floor((100 - REMATCH_THRESHOLD) * F.greatest(F.length(title), F.length(occupation)) / 100)
+    is_close = F.call_function("levenshtein", title, occupation, most_edits.cast("int")) >= 0
+    return F.when(is_close, _edit_score(title, occupation))
 
 
 def rematch_stored_titles(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -153,3 +153,12 @@ def test_trigrams_find_the_first_best_occupation_without_a_row_for_each_pair(spa
     found = titles.best_occupations(postings, taxonomy, titles.TRIGRAMS, occupations_per_task)
     assert "Join" not in plan_of(found)
     assert tuples(found, "job_title", "title_pos", "score") == sorted(map(best, set(texts)))
+
+
+def test_edit_distances_are_exact_up_to_the_threshold_and_given_up_beyond_it(spark):
+    generator = random.Random(12)
+    texts = ["".join(generator.choices("aaaéش😀", k=generator.randrange(16))) for _ in range(6000)]
+    pairs, both = frame(spark, "one string, other string", zip(texts, texts[1:])), (F.col("one"), F.col("other"))
+    scores = tuples(pairs.select(jobs._edit_score(*both).alias("full"), jobs._close_edit_score(*both).alias("close")))
+    assert (60, 60) in scores
+    assert all(close == (full if full >= jobs.REMATCH_THRESHOLD else None) for full, close in scores)
