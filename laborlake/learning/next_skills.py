@@ -1,23 +1,32 @@
 """Recommending further skills for a set of skills, from those that postings ask for together.
 
 Each skill of the set votes for the others by the share of its postings that also list them. The model is a
-sparse table that the sets are joined to, so it needn't fit anywhere.
+sparse table that meets the sets in tiles of bounded size, so it needn't fit anywhere. Votes are added up inside a
+tile, which only each set's best few candidates leave.
 """
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laborlake.analytics.skill_network import skill_pairs
+from laborlake.functions import vote_tally
+from laborlake.functions.vote_tally import best_candidates
 from laborlake.operators.joins import broadcast_if_small, look_up, partitioned_by
-from laborlake.operators.ranking import top_per_key
+from laborlake.operators.tiles import TILE, tiled
 from laborlake.sources.scratch import written
 
+# The tally travels with the tasks, so executors don't need the package installed.
+cloudpickle.register_pickle_by_value(vote_tally)
+
 # Imagined postings with no other skill, which damp the votes of a skill that was seen only a few times.
 _PRIOR_POSTINGS = 5
+_SETS_PER_TILE, _VOTES_PER_TILE = 100_000, 2_000_000
 
 
 class SkillModel(NamedTuple):
@@ -39,8 +48,21 @@ def fit_skill_model(postings: DataFrame, min_together: int = 2) -> SkillModel:
     # One row per skill name is left for the ranking.
     counts = postings.select(F.explode("hard_skills").alias("candidate")).groupBy("candidate").count()
     place = F.row_number().over(Window.orderBy(F.desc("count"), "candidate"))
-    tables = directed.select("skill", "candidate", vote.alias("vote")), counts.select("candidate", place.alias("place"))
-    return SkillModel(*(broadcast_if_small(written(table)) for table in tables))
+    votes = directed.select("skill", "candidate", vote.alias("vote"))
+    return SkillModel(written(votes), broadcast_if_small(written(counts.select("candidate", place.alias("place")))))
+
+
+def _with_voter(rows: DataFrame, model: SkillModel) -> DataFrame:
+    """Add the place of each ``skill`` as its number; null if the model doesn't know it."""
+    return look_up(rows, model.popularity.withColumnsRenamed({"candidate": "skill", "place": "voter"}), ["skill"])
+
+
+def _ballots(model: SkillModel) -> DataFrame:
+    """One row per candidate, with its ``place``, its ``voters`` and their ``votes``."""
+    cast = F.when(F.col("voter").isNotNull(), F.struct("voter", F.col("vote").cast("int").alias("vote")))
+    by_candidate = _with_voter(model.votes, model).unionByName(model.popularity, allowMissingColumns=True)
+    gathered = by_candidate.groupBy("candidate").agg(F.max("place").alias("place"), F.collect_list(cast).alias("got"))
+    return gathered.selectExpr("candidate", "place", "got.voter AS voters", "got.vote AS votes")
 
 
 def recommend_skills(rows: DataFrame, model: SkillModel, limit: int = 5) -> DataFrame:
@@ -48,17 +70,21 @@ def recommend_skills(rows: DataFrame, model: SkillModel, limit: int = 5) -> Data
 
     The most listed skills fill up the list, so it is only shorter if the model knows no more.
     """
-    sets = partitioned_by(rows.select("skills").distinct(), "skills")
-    voted = look_up(sets.withColumn("skill", F.explode("skills")), model.votes, ["skill"], "inner")
-    places = sets.withColumn("place", F.explode(F.sequence(F.lit(1), F.size("skills") + limit)))
-    candidates = voted.unionByName(look_up(places, model.popularity, ["place"], "inner"), allowMissingColumns=True)
-    totals = (
-        candidates.where(~F.array_contains("skills", F.col("candidate")))
-        .groupBy("skills", "candidate")
-        .agg(F.sum("vote").alias("vote"), F.min("place").alias("place"))
+    sets = partitioned_by(rows.select("skills").dropna().distinct(), "skills")
+    numbered = _with_voter(sets.withColumn("skill", F.explode_outer("skills")), model)
+    sets = written(numbered.groupBy("skills").agg(F.collect_list("voter").alias("voters")))
+    ballots = written(_ballots(model))
+
+    blocks = model.votes.count() // _VOTES_PER_TILE + 1
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    shards = math.ceil(max(sets.count() / _SETS_PER_TILE, 2 * cores / blocks))
+    asked, offered = (side.groupBy(*TILE) for side in tiled(sets, "skills", shards, ballots, "candidate", blocks))
+    best = asked.cogroup(offered).applyInArrow(
+        lambda shard, block: best_candidates(shard, block, limit),
+        "skills array<string>, candidates array<string>, merits array<double>",
     )
-    best = top_per_key(totals, ["skills"], [F.desc("vote"), F.asc_nulls_last("place"), "candidate"], limit, "rank")
-    in_order = F.sort_array(F.collect_list(F.struct("rank", "candidate")))["candidate"]
+    ranked = F.zip_with("merits", "candidates", lambda merit, name: F.struct(-merit, name.alias("name")))
+    in_order = F.slice(F.sort_array(F.flatten(F.collect_list(ranked))), 1, limit)["name"]
     recommended = look_up(rows, best.groupBy("skills").agg(in_order.alias("recommended")), ["skills"])
     return recommended.withColumn("recommended", F.coalesce("recommended", F.array()))
 

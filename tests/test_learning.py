@@ -254,3 +254,25 @@ def test_popular_skills_fill_up_recommendations(spark):
     sets = frame(spark, "skills array<string>", [(["a"],), (list("abcd"),), (["unseen"],)])
     recommended = next_skills.recommend_skills(sets, next_skills.fit_skill_model(training))
     assert ["".join(names) for _, names in tuples(recommended)] == ["bcd", "", "cabd"]
+
+
+@pytest.mark.parametrize("votes_per_tile", [40, 1_000_000])
+def test_every_vote_counts_however_the_model_is_cut_into_tiles(spark, monkeypatch, votes_per_tile):
+    monkeypatch.setattr(next_skills, "_VOTES_PER_TILE", votes_per_tile)
+    generator, names = random.Random(3), [*"zyxwvutsrqponmlkjihg", "é", "Z"]
+    votes = {(one, other): generator.randrange(3) for one in names for other in generator.sample(names[:-1], 9)}
+    model = next_skills.SkillModel(
+        frame(spark, "skill string, candidate string, vote long", [(*pair, vote) for pair, vote in votes.items()]),
+        frame(spark, "place int, candidate string", enumerate(names, 1)),
+    )
+
+    def best(skills: list[str]) -> list[str]:
+        totals, popular = Counter(), names[: len(skills) + 5]
+        for (skill, candidate), vote in votes.items():
+            totals.update({candidate: vote} if skill in skills else {})
+        places = {name: popular.index(name) if name in popular else len(names) for name in {*totals, *popular}}
+        return sorted(places.keys() - skills, key=lambda name: (-totals.get(name, -1), places[name], name))[:5]
+
+    sets = [generator.sample([*names, "unseen"], generator.randrange(7)) for _ in range(200)]
+    found = next_skills.recommend_skills(frame(spark, "skills array<string>", zip(sets)), model)
+    assert tuples(found) == sorted((skills, best(skills)) for skills in sets)
