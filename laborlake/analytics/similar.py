@@ -7,30 +7,44 @@ postings that have a skill in common:
 * Postings with the same country and skills form one profile, which is searched for once.
 * A short profile is filed under each subset of at least half its skills. Of all postings under one
   subset, those with the fewest skills are the most similar to any other. So each subset keeps only a
-  shortlist, and among short profiles the search is exact.
-* Long profiles have too many subsets. Profiles are sorted by several MinHash signatures, in which similar
+  shortlist, and among short profiles the search is exact. Subsets are only formed inside a task, which gets all
+  profiles that can share the same two rarest skills. Where those are too many, their subsets are shuffled instead.
+* Long profiles have too many subsets. The remaining steps take only them, and the short ones that can share their
+  two rarest skills with one. These profiles are sorted by several MinHash signatures, in which similar
   ones tend to share a long beginning, and a long one is compared with its neighbours in each order (Bawa,
   Condie and Ganesan, "LSH Forest", 2005). That gives each profile a bar, which a missed partner has to beat.
 * Missed partners are found under the two rarest skills that they share with a profile. Where too many would
-  meet there, they are filed under the third as well, and so on up to the five that they share at least. Whole
+  meet there, they are filed under the third as well, and so on up to all that they share at least. Whole
   groups that can't beat a profile's bar, or that only its own employer offers, are passed over. So this step
   grows quadratically only among profiles that share their five rarest skills without being close to each other.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from laborlake.functions import subset_search
+from laborlake.functions.subset_search import best_partners
 from laborlake.operators.graph import both_directions
 from laborlake.operators.joins import broadcast_if_small, look_up, partitioned_by
-from laborlake.operators.ranking import top_per_key
-from laborlake.sources.scratch import checkpointed, written
+from laborlake.operators.ranking import first_per_key, top_per_key
+from laborlake.session import shuffle_tasks
+from laborlake.sources.scratch import written, written_result
+
+# The search within a batch travels with the tasks, so executors don't need the package installed.
+cloudpickle.register_pickle_by_value(subset_search)
 
 MIN_SKILLS = 3
 LONGEST_SHORT_PROFILE = 8
+# Profiles up to this size count as short too while they are rare.
+_LONGEST_RARE_PROFILE = 16
+# A batch is planned for so many subsets. One that turns out to have more than the most is not held by a task.
+_SUBSETS_PER_BATCH, _MOST_SUBSETS = 100_000, 600_000
+_BATCHES_PER_TASK = 16
 
 # Long profiles are sorted in this many orders, each by this many hashes, and meet this many neighbours on each side.
 _ORDERS, _DEPTH, _NEIGHBOURS = 24, 6, 4
@@ -51,13 +65,22 @@ def _shortlist(partners: DataFrame, key: Sequence[str], order: Sequence[Column |
     return top_per_key(varied, key, order, 2 * limit, "place")
 
 
-def _subsets(profiles: DataFrame, longest: int) -> DataFrame:
-    """A row for each subset of at least half of a short profile's skills, with a 128-bit key."""
-    masks = F.sequence(F.lit(1), F.expr("shiftleft(1, size) - 1"))
-    rows = profiles.where(F.col("size") <= longest).withColumn("mask", F.explode(masks))
-    members = [F.when(F.getbit("mask", F.lit(bit)) == 1, F.get("hard_skills", bit)) for bit in range(longest)]
-    keys = {name: F.xxhash64(F.lit(name), "country", *members) for name in _SUBSET}
-    return rows.withColumn("shared", F.bit_count("mask")).where(2 * F.col("shared") >= F.col("size")).withColumns(keys)
+def _headed(profiles: DataFrame, least_shared: Column) -> DataFrame:
+    """A row for each two skills that can be the ``first`` and ``second`` of so many shared, with the ``rest``."""
+    skills, last = F.col("hard_skills"), (F.col("size") - least_shared + 1).cast("int")
+    seconds = profiles.withColumn("second_at", F.explode(F.sequence(F.lit(1), last)))
+    pairs = seconds.withColumn("first", F.explode(F.slice(skills, 1, F.col("second_at"))))
+    rest = F.slice(skills, F.col("second_at") + 2, F.col("size"))
+    return pairs.withColumns({"second": F.get(skills, "second_at"), "rest": rest}).drop("second_at", "hard_skills")
+
+
+def _subsets(entries: DataFrame, longest: int) -> DataFrame:
+    """For rows of :func:`_headed`, each subset that so begins and has half of the skills, with a 128-bit key."""
+    rows = entries.withColumn("mask", F.explode(F.sequence(F.lit(0), F.expr("shiftleft(1, size(rest)) - 1"))))
+    members = [F.when(F.getbit("mask", F.lit(bit)) == 1, F.get("rest", bit)) for bit in range(longest - 2)]
+    keys = {name: F.xxhash64(F.lit(name), "first", "second", *members) for name in _SUBSET}
+    sized = rows.withColumn("shared", F.bit_count("mask") + 2)
+    return sized.where(2 * F.col("shared") >= F.col("size")).withColumns(keys)
 
 
 def _jaccard(shared: Column) -> Column:
@@ -69,13 +92,38 @@ def _not_own(employer: str) -> Column:
     return F.coalesce(F.col("employer") != F.col(employer), F.lit(True))
 
 
-def _among_short(profiles: DataFrame, partners: DataFrame, longest: int, limit: int) -> DataFrame:
-    offers = _subsets(partners, longest).select(*_SUBSET, *_PARTNER, F.col("size").alias("partner_size"))
-    asks = _subsets(profiles, longest).select(*_SUBSET, "profile", "size", "shared")
-    met = asks.join(_shortlist(offers, _SUBSET, ["partner_size"], limit).hint("merge"), _SUBSET)
-    # A partner on the shortlist of a subset is also on that of all the skills the two have in common.
-    similar = met.withColumn("similarity", _jaccard(F.col("shared"))).where(F.col("similarity") >= 0.5)
-    return similar.groupBy("profile", *_PARTNER).agg(F.max("similarity").alias("similarity"))
+def _in_crowds(entries: DataFrame, longest: int, limit: int) -> DataFrame:
+    """What :func:`~laborlake.functions.subset_search.best_partners` finds, for any number of entries."""
+    subsets = _subsets(entries, longest)
+    offers = subsets.select(*_SUBSET, *_PARTNER, F.col("size").alias("partner_size"))
+    asks = subsets.where("asks").select(*_SUBSET, "profile", "size", "shared")
+    met = look_up(asks, _shortlist(offers, _SUBSET, ["partner_size"], limit).hint("merge"), _SUBSET, "inner")
+    return met.select("profile", *_PARTNER, _jaccard(F.col("shared")).alias("similarity")).where("similarity >= 0.5")
+
+
+def _among_short(profiles: DataFrame, partners: DataFrame, longest: int, limit: int, batches: int) -> DataFrame:
+    """The best short partners of each short profile, some of them several times.
+
+    A partner on the shortlist of a subset is also on that of all the skills the two have in common, unless enough
+    others beat it. So wherever it matters, the greatest ``similarity`` of a pair is the true one.
+    """
+    roles = (F.col("place") == 1).alias("asks"), F.col("employer").isNotNull().alias("sole")
+    short = partitioned_by(profiles.where(F.col("size") <= longest), "profile").join(partners, "profile")
+    short = written(short.select("profile", "size", "hard_skills", *_PARTNER, *roles))
+    batch = F.pmod(F.xxhash64("first", "second"), F.lit(batches))
+    entries = _headed(short, F.ceil(F.col("size") / 2)).withColumn("batch", batch)
+    loads = entries.groupBy("batch").agg(F.sum(F.pow(2, F.size("rest"))).alias("subsets"))
+    crowded = [row.batch for row in loads.where(F.col("subsets") > _MOST_SUBSETS).collect()]
+
+    held = _spread(entries.where(~F.col("batch").isin(crowded)), "batch", batches).groupBy("batch")
+    layout = short.select("profile", *_PARTNER, F.lit(0.0).alias("similarity")).schema.toNullable()
+    found = held.applyInArrow(lambda rows: best_partners(rows, limit), layout)
+    return found.union(_in_crowds(entries.where(F.col("batch").isin(crowded)), longest, limit)) if crowded else found
+
+
+def _spread(rows: DataFrame, key: str, batches: int) -> DataFrame:
+    """Partition by a key into more tasks as the search grows, so that each can sort its rows in memory."""
+    return rows.repartition(max(shuffle_tasks(rows.sparkSession), batches // _BATCHES_PER_TASK), key)
 
 
 def neighbouring_profiles(profiles: DataFrame, longest: int, employer: str = "profile") -> DataFrame:
@@ -223,46 +271,109 @@ def _offered(similar: DataFrame, partners: DataFrame) -> DataFrame:
     return offered.select("profile", *_PARTNER, "similarity")
 
 
-def _with_best(members: DataFrame, found: DataFrame, limit: int) -> DataFrame:
-    """Each posting with the ``best`` partners of other employers among those found; null if its profile has none."""
-    shortlists = (
-        _shortlist(found, ["profile"], [F.desc("similarity")], limit)
+def _shortlists(found: DataFrame, limit: int, batches: int) -> DataFrame:
+    """Each profile's ``best`` partners, out of a bounded number that were found for it."""
+    pairs = _spread(found, "profile", batches).groupBy("profile", *_PARTNER)
+    return (
+        _shortlist(pairs.agg(F.max("similarity").alias("similarity")), ["profile"], [F.desc("similarity")], limit)
         .groupBy("profile")
         .agg(F.sort_array(F.collect_list(F.struct("place", *_PARTNER, "similarity"))).alias("best"))
     )
-    of_others = F.filter("best", lambda partner: partner["partner_company"] != F.col("company_name"))
+
+
+def _with_best(members: DataFrame, shortlists: DataFrame, limit: int) -> DataFrame:
+    """Each posting with the ``best`` partners of other employers; null if its profile has no shortlist."""
+    of_others = F.filter("best", lambda partner: partner["partner_company"] != F.col("company"))
     return look_up(members, shortlists, ["profile"]).withColumn("best", F.slice(of_others, 1, limit))
 
 
-def similar_postings(postings: DataFrame, limit: int = 5, longest_short: int = LONGEST_SHORT_PROFILE) -> DataFrame:
-    """Each posting's ``limit`` most similar postings; of several that tie for the last places, any may be chosen.
+def _near_long(profiles: DataFrame, longest: int) -> DataFrame:
+    """The keys of the long profiles, and of the short ones whose size and rarest skills let them be similar to one."""
+    entries = _headed(profiles.where(2 * F.col("size") > longest), _least_shared(longest))
+    long = entries.where(F.col("size") > longest).groupBy("first", "second").agg(F.min("size").alias("least_size"))
+    near = look_up(entries, long, ["first", "second"], "left_semi", [2 * F.col("size") >= F.col("least_size")])
+    return near.select("profile").distinct()
 
-    Apart from that choice, ``longest_short`` affects only the speed.
-    """
-    profile = F.unhex(F.md5(F.concat_ws(",", "country", "hard_skills")))
-    members = checkpointed(
-        postings.select("row_id", "company_name", "country", "hard_skills")
-        .withColumns({"size": F.size("hard_skills"), "profile": profile})
-        .where(F.col("size") >= MIN_SKILLS)
-    )
-    offered = members.withColumnsRenamed({"row_id": "similar_row_id", "company_name": "partner_company"})
-    partners = partitioned_by(_shortlist(offered, ["profile"], [], limit), "profile")
-    employers = F.collect_set("partner_company").over(Window.partitionBy("profile"))
-    partners = checkpointed(partners.withColumn("employer", F.when(F.size(employers) == 1, F.get(employers, 0))))
-    profiles = partners.where(F.col("place") == 1).select("profile", "country", "hard_skills", "size", "employer")
 
-    neighbours = _similar(neighbouring_profiles(profiles, longest_short, "employer"), profiles)
+def _with_long_partners(
+    known: DataFrame, members: DataFrame, profiles: DataFrame, partners: DataFrame, longest: int, limit: int
+) -> DataFrame:
+    """The ``known`` shortlists among short profiles, completed by the pairs of which one is long."""
+    near = broadcast_if_small(written(_near_long(profiles, longest)))
+    settled = known.join(near, "profile", "left_anti")
+    known, members, partners = (rows.join(near, "profile", "left_semi") for rows in (known, members, partners))
+    profiles = written(profiles.join(near, "profile", "left_semi"))
+
+    def extended(shortlists: DataFrame, similar: DataFrame) -> DataFrame:
+        offered = _shortlist(_offered(similar, partners), ["profile"], [F.desc("similarity")], limit)
+        return _shortlists(shortlists.select("profile", F.inline("best")).unionByName(offered), limit, batches=1)
+
+    neighbours = written(_similar(neighbouring_profiles(profiles, longest, "employer"), profiles))
     neighbours = both_directions(neighbours, "profile", "other", "similarity").distinct()
-    neighbours = neighbours.withColumnsRenamed({"source": "profile", "target": "other"})
-    found = _among_short(profiles, partners, longest_short, limit).union(_offered(neighbours, partners))
-    found = written(_shortlist(found, ["profile"], [F.desc("similarity")], limit).drop("place"))
+    known = written(extended(known, neighbours.withColumnsRenamed({"source": "profile", "target": "other"})))
 
     # A posting that is still short of partners takes any similar one.
     last_place = F.coalesce(F.get("best", limit - 1)["similarity"], F.lit(0.0))
-    bars = written(_with_best(members, found, limit).groupBy("profile").agg(F.min(last_place).alias("bar")))
-    missed = _similar(contending_profiles(profiles.join(bars, "profile"), longest_short), profiles)
-    return (
-        _with_best(members, found.union(_offered(missed, partners)).distinct(), limit)
-        .select("row_id", F.inline("best"))
-        .select("row_id", "similar_row_id", "similarity")
-    )
+    bars = written(_with_best(members, known, limit).groupBy("profile").agg(F.min(last_place).alias("bar")))
+    missed = _similar(contending_profiles(profiles.join(bars, "profile"), longest), profiles)
+    return settled.union(extended(known, missed))
+
+
+def _members(postings: DataFrame) -> DataFrame:
+    """The ``row_id`` and ``profile`` of each posting, with a number for its ``company``."""
+    names = postings.select("company_name").dropna().distinct()
+    numbers = broadcast_if_small(written(names.withColumn("company", F.monotonically_increasing_id())))
+    return look_up(postings, numbers, ["company_name"], "inner").select("row_id", "company", "profile")
+
+
+def _profiles(postings: DataFrame, partners: DataFrame) -> DataFrame:
+    """Each profile once, with its only ``employer`` or null. Skills become numbers of its country, rarest first."""
+    skill = F.explode("hard_skills")
+    counts = written(postings.withColumn("skill", skill).groupBy("country", "skill").count())
+    ranks = counts.orderBy("count", "country", "skill").withColumn("rank", F.monotonically_increasing_id())
+    distinct = first_per_key(postings, ["profile"], ["row_id"]).withColumn("skill", skill)
+    listings = look_up(distinct, broadcast_if_small(written(ranks)), ["country", "skill"])
+    ranked = listings.groupBy("profile", "country", "size")
+    least, greatest = F.min("partner_company"), F.max("partner_company")
+    employers = partners.groupBy("profile").agg(F.when(least == greatest, least).alias("employer"))
+    return ranked.agg(F.sort_array(F.collect_list("rank")).alias("hard_skills")).join(employers, "profile")
+
+
+def _subset_count(sizes: Mapping[int, int], longest: int) -> int:
+    return sum(count << size for size, count in sizes.items() if size <= longest)
+
+
+def _longest_affordable(sizes: Mapping[int, int]) -> int:
+    """The size up to which profiles have, on average, no more subsets than one of ``LONGEST_SHORT_PROFILE`` skills."""
+    budget = sum(sizes.values()) << LONGEST_SHORT_PROFILE
+    choices = range(LONGEST_SHORT_PROFILE, _LONGEST_RARE_PROFILE + 1)
+    return max(longest for longest in choices if _subset_count(sizes, longest) <= budget)
+
+
+def similar_postings(postings: DataFrame, limit: int = 5, longest_short: int | None = None) -> DataFrame:
+    """Each posting's ``limit`` most similar postings; of several that tie for the last places, any may be chosen.
+
+    Apart from that choice, ``longest_short`` affects only the speed. By default it follows from the profiles' sizes.
+    """
+
+    def search() -> DataFrame:
+        profile = F.unhex(F.md5(F.concat_ws(",", "country", "hard_skills")))
+        described = written(
+            postings.select("row_id", "company_name", "country", "hard_skills")
+            .withColumns({"size": F.size("hard_skills"), "profile": profile})
+            .where(F.col("size") >= MIN_SKILLS)
+        )
+        members = written(_members(described))
+        partners = written(_shortlist(members.toDF(*_PARTNER, "profile"), ["profile"], [], limit))
+        profiles = written(_profiles(described, partners))
+        sizes = dict(profiles.groupBy("size").count().collect())
+        longest = _longest_affordable(sizes) if longest_short is None else longest_short
+        batches = _subset_count(sizes, longest) // _SUBSETS_PER_BATCH + 1
+
+        known = _shortlists(_among_short(profiles, partners, longest, limit, batches), limit, batches)
+        if max(sizes, default=0) > longest:
+            known = _with_long_partners(written(known), members, profiles, partners, longest, limit)
+        best = _with_best(members, known, limit).select("row_id", F.inline("best"))
+        return best.select("row_id", "similar_row_id", "similarity")
+
+    return written_result(postings.sparkSession, search)

@@ -159,6 +159,19 @@ def test_similar_postings_with_a_dominant_employer_and_profile(spark, longest_sh
     assert share_of_best(similar.similar_postings(postings, longest_short=longest_short), rows) >= share
 
 
+@pytest.mark.parametrize("most_subsets", [1500, 10**6])
+def test_short_profiles_get_their_very_best_partners_in_batches_and_in_crowds(spark, monkeypatch, most_subsets):
+    monkeypatch.setattr(similar, "_SUBSETS_PER_BATCH", 1000)
+    monkeypatch.setattr(similar, "_MOST_SUBSETS", most_subsets)
+    generator = random.Random(10)
+    lists = [sorted(generator.sample("abcdefghijklmn", generator.randint(3, 9))) for _ in range(700)]
+    rows = [
+        (number, generator.choice("AAAABCD"), generator.choice(["Egypt", ""]), generator.choice(lists[: number + 1]))
+        for number in range(1000)
+    ]
+    assert share_of_best(similar.similar_postings(frame(spark, POSTINGS, [(*row, []) for row in rows])), rows) == 1
+
+
 def test_every_profile_of_a_crowd_gets_neighbours_and_their_number_grows_linearly(spark):
     def candidates(count: int) -> list[tuple]:
         skills = "concat(split('abcdefghij', ''), array(string(id), string(-id - 1))) AS hard_skills"
