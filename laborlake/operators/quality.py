@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from laborlake.operators.columns import quoted
 from laborlake.operators.joins import look_up, salted_look_up
+from laborlake.operators.sieve import KeySet
 from laborlake.session import in_session, side_session
 
 _CHECK_COLUMNS = ("model", "column_name", "check_name")
@@ -85,8 +86,9 @@ def failing_values(
     in a single aggregation, from which every check follows. A frequent value is summed up before the shuffle.
     """
     columns, values = _checked_columns(checks), checked_values(tables, checks)
-    if among is not None:
-        values = look_up(values, among, ["value"], "left_semi")
+    wanted = None if among is None else KeySet(among.select("value"))
+    if wanted:
+        values = wanted.likely(values)
     counts = values.groupBy("value").agg(*(F.expr(f"count_if(slot = {n}) AS in_{n}") for n in range(len(columns))))
 
     def failing_rows(check: Check) -> Column:
@@ -101,6 +103,8 @@ def failing_values(
 
     outcomes = F.posexplode(F.array(*map(failing_rows, checks))).alias("check_no", "failing_rows")
     failures = counts.select("value", outcomes).where(F.col("failing_rows") > 0)
+    if wanted:
+        failures = look_up(failures, among, ["value"], "left_semi")
     return failures.select(*_described(checks, F.col("check_no")), "value", "failing_rows")
 
 

@@ -50,9 +50,9 @@ def _staged_columns(build_date: datetime.date) -> tuple[Column | str, ...]:
     )
 
 
-def stage_postings(raw: DataFrame, build_date: datetime.date) -> DataFrame:
+def stage_postings(raw: DataFrame, build_date: datetime.date, *carried: str) -> DataFrame:
     """Raw postings trimmed and renamed, with the location split. Rows without a description are dropped."""
-    return raw.where(has_more_than_spaces("job_description")).select(*_staged_columns(build_date))
+    return raw.where(has_more_than_spaces("job_description")).select(*_staged_columns(build_date), *carried)
 
 
 def staging_query(raw_table: str, build_date: datetime.date) -> str:

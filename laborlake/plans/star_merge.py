@@ -2,8 +2,8 @@
 
 A duplicate that lost before may win now, so the rows behind the loaded links are worked out again together
 with their peers. The narrow index that is published with the models tells which rows these are, and one
-pass over the raw table fetches them. While the changed keys are few enough to broadcast, nothing else is
-shuffled, and a model's files are only rewritten if they hold one.
+pass over the raw table fetches them. The changed keys are broadcast, or else a sieve of them, so hardly any other
+row is shuffled. A model's files are only rewritten if they hold such a key.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from laborlake.functions import postings
 from laborlake.operators import quality, star
-from laborlake.operators.joins import broadcast_if_small, look_up
+from laborlake.operators.sieve import KeySet
 from laborlake.operators.upsert import keep_last_load
 from laborlake.plans import star_schema
 from laborlake.plans.raw_table import LINK, POSTINGS
@@ -39,61 +39,63 @@ def _with_keys(staged: DataFrame) -> DataFrame:
     return staged.withColumns(postings.fact_keys())
 
 
-def _among(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    return look_up(rows, keys, keys.columns, "left_semi")
+def _keys_of(rows: DataFrame, *key: str) -> KeySet:
+    return KeySet(written(rows.select(*key).distinct()))
 
 
-def _key_table(rows: DataFrame, *key: str) -> DataFrame:
-    """The distinct keys of some rows, broadcast if they are few enough, so that the table isn't shuffled for them."""
-    return broadcast_if_small(written(rows.select(*key).distinct()))
-
-
-def _replace(published: Dataset, name: str, keys: DataFrame, rows: DataFrame) -> None:
+def _replace(published: Dataset, name: str, keys: KeySet, rows: DataFrame) -> None:
     """Put ``rows`` in the place of a model's rows with the given keys, unless the model is a view."""
     if name in published:
-        published.upsert(name, rows, keys.columns, removed_keys=keys, null_keys_match=True)
+        published.upsert(name, rows, keys.table.columns, removed_keys=keys.table, null_keys_match=True)
 
 
 def _merge_dimension(published: Dataset, name: str, touched: DataFrame, index: DataFrame) -> None:
     build = STAR_MODELS[name]
-    keys = _key_table(build(touched), *_DIMENSION_KEYS[name])
-    _replace(published, name, keys, _among(build(index), keys))
+    keys = _keys_of(build(touched), *_DIMENSION_KEYS[name])
+    _replace(published, name, keys, keys.matching(build(index)))
 
 
 def _merge_bridge(published: Dataset, touched: DataFrame, index: DataFrame) -> None:
-    keys = _key_table(_with_keys(touched), "posting_id")
-    _replace(published, BRIDGE, keys, star.fact_job_posting_skill(_among(_with_keys(index), keys)))
+    keys = _keys_of(_with_keys(touched), "posting_id")
+    _replace(published, BRIDGE, keys, star.fact_job_posting_skill(keys.matching(_with_keys(index))))
 
 
 def _recheck(published: Dataset, touched: DataFrame) -> None:
     """Checks judge each value by itself, so only the values in the touched rows are judged again."""
-    changed_models = {name: build(touched) for name, build in STAR_MODELS.items()}
-    values = _key_table(quality.checked_values(changed_models, CHECKS), "value")
-    unchanged = look_up(published.read(CHECK_FAILURES), values, ["value"], "left_anti")
-    rechecked = quality.failing_values(star_schema.models_of(published), CHECKS, among=values)
-    star_schema.publish_checks(published, unchanged.union(rechecked))
-
+    changed_models = {name: build(touched) for name, build in (STAR_MODELS | {FACT: _with_keys}).items()}
+    values = _keys_of(quality.checked_values(changed_models, CHECKS), "value")
+    rechecked = quality.failing_values(star_schema.models_of(published), CHECKS, among=values.table)
+    star_schema.publish_checks(published, values.others(published.read(CHECK_FAILURES)).union(rechecked))
 
-def _merge(published: Dataset, former_raw: DataFrame, loaded: DataFrame, build_date: datetime.date) -> None:
-    index, arrived = published.read(INDEX), star_schema.index_of(star.stage_postings(loaded, build_date))
-    urls = _key_table(loaded.withColumn("job_url", postings.staged_url("job_link")), "job_url")
-    # Whatever can have changed shows in the rows that these addresses had before, or in those loaded since.
-    openings = _key_table(_with_keys(_among(index, urls).union(arrived)), *_FACT_KEY)
-    peers = written(_among(former_raw, _key_table(_among(_with_keys(index), openings), "row_id")))
-    upserted = keep_last_load(peers.withColumn("version", F.lit(0)).union(loaded), loaded, LINK, "version")
 
+def _merge(
+    published: Dataset, former_raw: DataFrame, loaded: DataFrame, last_version: int, build_date: datetime.date
+) -> None:
     def staged(raw: DataFrame) -> DataFrame:
-        rows = star.stage_postings(raw, build_date)
-        return _among(_with_keys(rows), openings).select(*rows.columns)
+        return star.stage_postings(raw, build_date, *LINK, "version")
+
+    index, arrived = published.read(INDEX), staged(loaded)
+    urls = _keys_of(loaded.withColumn("job_url", postings.staged_url("job_link")), "job_url")
+    # Whatever can have changed shows in the rows that these addresses had before, or in those loaded since.
+    touched = written(urls.matching(index).union(star_schema.index_of(arrived)))
+    openings = _keys_of(_with_keys(touched), *_FACT_KEY)
+    peers = _keys_of(openings.likely(_with_keys(index)), "row_id").likely(former_raw).withColumn("version", F.lit(0))
+    before = written(openings.matching(_with_keys(staged(peers))).select(*arrived.columns))
+
+    # Nothing can have replaced the rows of the last load.
+    is_last = F.col("version") == last_version
+    kept = written(keep_last_load(before.union(arrived.where(~is_last)), loaded, LINK, "version"))
+    after = kept.unionByName(arrived.where(is_last)).drop(*LINK, "version")
+    old, new, current = star.surviving_postings(before), star.surviving_postings(after), urls.matching(after)
+
+    def merge_from_index() -> None:
+        _replace(published, INDEX, urls, star_schema.index_of(current))
+        sources = touched, published.read(INDEX)
+        dimensions = (partial(_merge_dimension, published, name, *sources) for name in _DIMENSION_KEYS)
+        concurrently(published.spark, [*dimensions, partial(_merge_bridge, published, *sources)])
 
-    before, after = staged(peers), written(staged(upserted))
-    old, new = star.surviving_postings(before), star.surviving_postings(after)
-    current, touched = _among(after, urls), written(_among(before.union(after), urls))
-    new_index = look_up(index, urls, urls.columns, "left_anti").union(star_schema.index_of(current))
     merges = [
-        *(partial(_merge_dimension, published, name, touched, new_index) for name in _DIMENSION_KEYS),
-        partial(_merge_bridge, published, touched, new_index),
-        partial(_replace, published, INDEX, urls, star_schema.index_of(current)),
+        merge_from_index,
         partial(_replace, published, FACT, openings, new.select(*star.FACT_COLUMNS)),
         partial(_replace, published, STAGING, urls, current),
         partial(published.replace, FACT_CHANGES, star.fact_changes(old, new)),
@@ -125,7 +127,7 @@ def run_merge(spark: SparkSession, target: str) -> bool:
         return True
     published.notes["built_from"] = built_from | {"source_version": raw.version}
     with scratch_scope(spark):
-        _merge(published, Dataset(spark, raw.location, former).read(POSTINGS), loaded, build_date)
+        _merge(published, Dataset(spark, raw.location, former).read(POSTINGS), loaded, raw.version, build_date)
     published.commit()
     return True
 

@@ -27,6 +27,7 @@ from pyspark.sql.types import StringType, StructType
 
 from laborlake.operators.columns import no_rows
 from laborlake.operators.joins import salted_look_up
+from laborlake.operators.sieve import KeySet
 from laborlake.session import concurrently
 from laborlake.sources import catalog, files
 from laborlake.sources.buckets import Buckets
@@ -183,8 +184,8 @@ class Dataset:
             added, _ = concurrently(self.spark, [write, lambda: self._remove_from_buckets(name, keys_of(rows))])
         else:
             added = self._write(name, self._tables[name], rows)
-            keys = keys_of(self._scan(name, added))
-            self._remove(name, lambda held, removed: salted_look_up(held, keys, key, "semi" if removed else "anti"))
+            keys = KeySet(keys_of(self._scan(name, added)), salted_look_up)
+            self._remove(name, lambda held, removed: keys.matching(held) if removed else keys.others(held))
         self._swap(name, [], added)
         self._upserted.setdefault(name, []).extend(added)
 
