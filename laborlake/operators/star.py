@@ -6,6 +6,7 @@ Keys are hashes of the values they stand for, so no model is joined to another w
 from __future__ import annotations
 
 import datetime
+from collections.abc import Callable
 from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ from laborlake.functions import postings
 from laborlake.functions.postings import OPENING, PLACE
 from laborlake.functions.text import SPACE_SEPARATORS, has_more_than_spaces, trim_long_text, trim_spaces
 from laborlake.operators.ranking import first_per_key
+from laborlake.operators.sieve import Sieve
 from laborlake.schemas import SALARY_COLUMNS, SKILL_COLUMNS
 
 FACT_COLUMNS = (
@@ -127,21 +129,54 @@ def dim_skills(staged: DataFrame) -> DataFrame:
     return skills.select(postings.hashed_key("skill_name").alias("skill_id"), "skill_name", "skill_type")
 
 
-def surviving_postings(staged: DataFrame) -> DataFrame:
+def _posting_text() -> Column:
+    """What a ``posting_id`` is the hash of. The rows of an opening agree in it, even where it is null."""
+    return F.concat("job_title", "company_name", *postings.filled_place().values())
+
+
+def repeated_postings(staged: DataFrame) -> Sieve:
+    """The postings that have several staged rows. Given these, the fact table and the bridge shuffle few others."""
+    counts = staged.groupBy(F.xxhash64(_posting_text()).alias("posting")).count()
+    return Sieve(counts.where("count > 1").select("posting"))
+
+
+def _reduced(
+    rows: DataFrame,
+    repeated: Sieve | None,
+    prepare: Callable[[DataFrame], DataFrame],
+    merge: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """``merge(prepare(rows))``, for a merge that leaves a posting with a single staged row as it is."""
+    if repeated is None:
+        return merge(prepare(rows))
+    contested, single = map(prepare, repeated.split(rows, F.xxhash64(_posting_text())))
+    return single.unionByName(merge(contested))
+
+
+def surviving_postings(staged: DataFrame, repeated: Sieve | None = None) -> DataFrame:
     """Per opening, the staged row whose description sorts last, with the fact table's keys added."""
+
+    def placed(rows: DataFrame) -> DataFrame:
+        return rows.withColumns(postings.filled_place())
+
     order = [F.desc("job_description"), F.asc_nulls_last("job_url"), "row_id"]
-    return first_per_key(staged.withColumns(postings.filled_place()), OPENING, order).withColumns(postings.fact_keys())
+    survivors = _reduced(staged, repeated, placed, lambda rows: first_per_key(rows, OPENING, order))
+    return survivors.withColumns(postings.fact_keys())
 
 
-def fact_job_postings(staged: DataFrame) -> DataFrame:
+def fact_job_postings(staged: DataFrame, repeated: Sieve | None = None) -> DataFrame:
     """One posting per title, employer and place, with dimension keys and salaries."""
-    return surviving_postings(staged).select(*FACT_COLUMNS)
+    return surviving_postings(staged, repeated).select(*FACT_COLUMNS)
 
 
-def fact_job_posting_skill(staged: DataFrame) -> DataFrame:
+def fact_job_posting_skill(staged: DataFrame, repeated: Sieve | None = None) -> DataFrame:
     """Distinct pairs of posting and skill. Duplicates that lose in the fact table still add their skills."""
-    keyed = staged.withColumn("posting_id", postings.posting_id())
-    names = keyed.select("posting_id", F.explode(postings.all_skill_names()).alias("skill_name")).distinct()
+
+    def listed(rows: DataFrame) -> DataFrame:
+        keyed = rows.withColumn("posting_id", postings.posting_id())
+        return keyed.select("posting_id", F.explode(postings.all_skill_names()).alias("skill_name"))
+
+    names = _reduced(staged, repeated, listed, lambda pairs: pairs.distinct())
     return names.select("posting_id", postings.hashed_key("skill_name").alias("skill_id"))
 
 

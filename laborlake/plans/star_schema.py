@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from laborlake.functions.postings import OPENING
 from laborlake.operators import quality, star
+from laborlake.operators.joins import is_small
 from laborlake.operators.quality import accepted_values, not_null, relationships, unique
 from laborlake.plans.raw_table import POSTINGS
 from laborlake.schemas import RAW_JOB_POSTINGS, SKILL_COLUMNS
 from laborlake.session import concurrently
 from laborlake.sources.dataset import Dataset
-from laborlake.sources.scratch import checkpointed
+from laborlake.sources.scratch import checkpointed, scratch_scope
 
 STAGING = "stg_job_postings"
 FACT = "fact_job_postings"
@@ -121,6 +122,16 @@ def define_staging_views(published: Dataset) -> None:
             published.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {star.staging_query(raw, build_date)}")
 
 
+def _large_models(staged: DataFrame, index: DataFrame) -> dict[str, DataFrame]:
+    """The seven models, with the postings that have only one row written where they are read."""
+    repeated = star.repeated_postings(index)
+    return {name: build(index) for name, build in STAR_MODELS.items() if name not in (FACT, BRIDGE)} | {
+        STAGING: staged,
+        FACT: STAR_MODELS[FACT](staged, repeated),
+        BRIDGE: STAR_MODELS[BRIDGE](index, repeated),
+    }
+
+
 def _refuse_if_failing(watch: quality.WriteWatch, max_failing_share: float) -> None:
     excesses = [
         f"{failed} of {rows} rows fail {check.name} on {check.table}.{check.column}"
@@ -164,7 +175,12 @@ def run_build(
         published.replace(INDEX, index_of(staged))
         publish({name: build(published.read(INDEX)) for name, build in STAR_MODELS.items() if name != FACT})
 
-    concurrently(spark, [publish_from_index, lambda: publish({STAGING: staged, FACT: STAR_MODELS[FACT](staged)})])
+    if is_small(staged):
+        concurrently(spark, [publish_from_index, lambda: publish({STAGING: staged, FACT: STAR_MODELS[FACT](staged)})])
+    else:
+        published.replace(INDEX, index_of(staged))
+        with scratch_scope(spark):
+            publish(_large_models(staged, published.read(INDEX)))
     _refuse_if_failing(watch, max_failing_share)
     reports = [
         lambda: publish_checks(published, watch.failing_values(models_of(published, staged))),

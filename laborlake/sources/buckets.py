@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from laborlake.operators.columns import quoted
 from laborlake.operators.joins import is_small
 from laborlake.sources import catalog
+from laborlake.sources.formats import PARQUET_OPTIONS
 
 
 class Buckets(NamedTuple):
@@ -48,7 +49,7 @@ class Buckets(NamedTuple):
         """Write rows, however they are partitioned, as Parquet files that each hold part of one bucket."""
         with catalog.passing_name(rows.sparkSession) as name:
             writer = rows.write.bucketBy(self.number, self.key).sortBy(self.order)
-            writer.saveAsTable(name, "parquet", path=folder, maxRecordsPerFile=self.file_rows)
+            writer.saveAsTable(name, "parquet", path=folder, maxRecordsPerFile=self.file_rows, **PARQUET_OPTIONS)
 
     def scan(self, spark: SparkSession, schema: StructType, location: str) -> DataFrame:
         """Files that :meth:`write` made, read so that Spark knows their buckets."""

@@ -31,10 +31,10 @@ from laborlake.operators.sieve import KeySet
 from laborlake.session import concurrently
 from laborlake.sources import catalog, files
 from laborlake.sources.buckets import Buckets
-from laborlake.sources.formats import JSON_LINES_OPTIONS
+from laborlake.sources.formats import JSON_LINES_OPTIONS, PARQUET_OPTIONS
 from laborlake.sources.scratch import written
 
-_FORMAT_OPTIONS = {"parquet": {}, "json": JSON_LINES_OPTIONS}
+_FORMAT_OPTIONS = {"parquet": PARQUET_OPTIONS, "json": JSON_LINES_OPTIONS}
 # Named like a partition, the folders of all writes can be read as one partitioned table.
 _WRITE = "write"
 _SQL_NAMES = "sql_names"

@@ -24,6 +24,8 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# Spark's default codec leaves hexadecimal keys as they are, and texts much larger.
+PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 
 def read_taxonomy_csv(spark: SparkSession, path: str) -> DataFrame:

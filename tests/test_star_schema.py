@@ -170,3 +170,15 @@ def test_a_merge_equals_a_full_rebuild_and_can_be_repeated(spark, tmp_path):
         assert_same_rows(actual[name], dicts(expected[name]))
     for name in (star_schema.CHECK_REPORT, star_schema.CHECK_FAILURES, star_schema.INDEX):
         assert tuples(Dataset(spark, merged).read(name)) == tuples(Dataset(spark, rebuilt).read(name))
+
+
+def test_only_repeated_postings_are_shuffled_for_the_fact_table_and_the_bridge(spark):
+    unnamed = [(None, None, "Tester", "z", "", "Selenium, Go", None), ("C", None, None, "z", "", "Go", "Go")]
+    rows = [dict(zip(COLUMNS, row), row_id=number) for number, row in enumerate([*WORKED_ROWS, *unnamed])]
+    staged = star.stage_postings(frame(spark, schemas.RAW_JOB_POSTINGS, rows), day(20))
+    repeated = star.repeated_postings(staged)
+    for model in (star.fact_job_postings, star.fact_job_posting_skill):
+        assert tuples(model(staged, repeated)) == tuples(model(staged))
+    # Rows of postings that were single never meet, so two copies of them both stay.
+    doubled = star.surviving_postings(staged.union(staged), repeated).groupBy("row_id").count()
+    assert tuples(doubled.where("count = 2"), "row_id") == [(2,), (5,)]
