@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laborlake.operators.joins import is_small
+from laborlake.session import shuffle_tasks
 from laborlake.sources import files
 from laborlake.sources.scratch import written
 
 _OK = 200
+_FILES_PER_TASK = 5000
 
 
 def read_page_files(spark: SparkSession, folder: str, subfolders: list[str]) -> DataFrame:
@@ -46,6 +48,8 @@ def logged_pages(log: DataFrame, folder: str) -> DataFrame:
     subfolders = sorted(name for [name] in named if files.exists(spark, f"{folder}/{name}"))
     if not subfolders:
         return empty_pages
-    pages = read_page_files(spark, folder, subfolders)
+    # Spark reckons megabytes for opening a file, and would start a task, with its own output, for every few pages.
+    tasks = max(shuffle_tasks(spark), log.count() // _FILES_PER_TASK)
+    pages = read_page_files(spark, folder, subfolders).coalesce(tasks)
     filled = pages.join(log.hint("broadcast" if is_small(log) else "merge"), "file")
     return empty_pages.join(pages.select("file").hint("merge"), "file", "left_anti").unionByName(filled)

@@ -82,3 +82,12 @@ def test_the_daily_scrape_takes_page_files_as_they_are_logged_beside_parquet(spa
         assert intake.run_intake(spark, str(tmp_path), target, lookups)
         assert tuples(handoff.read_records(spark, target), "fetch_id") == [(number,)]
     assert not intake.run_intake(spark, str(tmp_path), target, lookups)
+
+
+def test_many_small_page_files_share_a_task_and_an_output_file(spark, tmp_path):
+    land_files(tmp_path, "detail_pages", "1", [fetch(number, at(1), html="<h1>A</h1>") for number in range(1500)])
+    pages, log, target = (str(tmp_path / name) for name in ("detail_pages.html", "detail_pages.log.parquet", "out"))
+    page_ingest.run_page_ingest(spark, pages, log, target)
+    postings = page_ingest.read_page_postings(spark, target)
+    assert tuples(postings, "fetch_id", "job_title") == [(number, "A") for number in range(1500)]
+    assert len(postings.inputFiles()) <= 10
