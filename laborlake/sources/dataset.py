@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from laborlake.operators.columns import no_rows
-from laborlake.operators.joins import salted_look_up
+from laborlake.operators.joins import is_small, salted_look_up
 from laborlake.operators.sieve import KeySet
-from laborlake.session import concurrently
+from laborlake.session import concurrently, shuffle_tasks
 from laborlake.sources import catalog, files
 from laborlake.sources.buckets import Buckets
 from laborlake.sources.formats import JSON_LINES_OPTIONS, PARQUET_OPTIONS
@@ -185,7 +185,9 @@ class Dataset:
         else:
             added = self._write(name, self._tables[name], rows)
             keys = KeySet(keys_of(self._scan(name, added)), salted_look_up)
-            self._remove(name, lambda held, removed: keys.matching(held) if removed else keys.others(held))
+            # Many keys rewrite most of a table. Its files are then cut to a task's share, for even reads afterwards.
+            file_rows = None if is_small(keys.table) else self.read(name).count() // shuffle_tasks(self.spark) + 1
+            self._remove(name, lambda held, removed: keys.matching(held) if removed else keys.others(held), file_rows)
         self._swap(name, [], added)
         self._upserted.setdefault(name, []).extend(added)
 
@@ -281,13 +283,14 @@ class Dataset:
         table = self._tables[name]
         self._tables[name] = dataclasses.replace(table, files=sorted({*table.files, *new_files} - {*old_files}))
 
-    def _remove(self, name: str, select: Callable[[DataFrame, bool], DataFrame]) -> None:
+    def _remove(self, name: str, select: Callable[[DataFrame, bool], DataFrame], file_rows: int | None = None) -> None:
         """Rewrite the files with rows to remove. ``select`` gives those rows if passed True, else the others."""
         if not self._tables[name].files:
             return
         removed = select(self.read(name).withColumn("_file", F.col("_metadata.file_path")), True)
         if touched := [_within_table(address) for [address] in removed.select("_file").distinct().collect()]:
-            self._swap(name, touched, self._write(name, self._tables[name], select(self._scan(name, touched), False)))
+            kept = select(self._scan(name, touched), False)
+            self._swap(name, touched, self._write(name, self._tables[name], kept, file_rows=file_rows))
 
     def _remove_from_buckets(self, name: str, keys: DataFrame) -> None:
         """Drop the files that hold nothing but these keys, and rewrite those that hold others too."""
@@ -302,7 +305,9 @@ class Dataset:
             rewritten = self._write(name, table, kept, is_spread=True)
         self._swap(name, list(touched), rewritten)
 
-    def _write(self, name: str, table: _Table, rows: DataFrame, is_spread: bool = False) -> list[str]:
+    def _write(
+        self, name: str, table: _Table, rows: DataFrame, is_spread: bool = False, file_rows: int | None = None
+    ) -> list[str]:
         schema = StructType.fromJson(table.schema)
         held = {field.name: field.dataType.simpleString() for field in schema}
         if dict(rows.dtypes) != held:
@@ -311,6 +316,7 @@ class Dataset:
         if table.buckets:
             table.buckets.write((rows if is_spread else table.buckets.spread(rows)).to(schema), folder)
         else:
+            options = options | {"maxRecordsPerFile": file_rows} if file_rows else options
             rows.write.options(**options).partitionBy(*table.partition_by).save(folder, table.file_format)
         return sorted(map(_within_table, self.spark.read.load(folder, table.file_format, schema).inputFiles()))
 
