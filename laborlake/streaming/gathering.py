@@ -25,6 +25,7 @@ from laborlake.sources.scratch import scratch_scope, written
 from laborlake.streaming.runner import EVERY_ARRIVAL, Pace, StreamJob
 
 GATHERED = "gathered_postings"
+_ROWS_PER_FILE = 20_000
 
 
 class Contest(NamedTuple):
@@ -64,13 +65,20 @@ def _merge(table: Dataset) -> None:
     table.withdraw(GATHERED)
 
 
+def _in_few_files(arrival: DataFrame) -> DataFrame:
+    """A small arrival would otherwise leave a file per task, each with more metadata than rows."""
+    arrival = written(arrival)
+    return arrival.coalesce(arrival.count() // _ROWS_PER_FILE + 1)
+
+
 def gather(table: Dataset, winners: DataFrame, contest: Contest, pace: Pace) -> None:
     """Commit an arrival's winners, merged with all that wait if the pace says so. The first creates the table."""
     backlog = _backlog(table)
     if backlog is None:
         table_rows = table.read(POSTINGS).count() if POSTINGS in table and pace.share else 0
         backlog = _Backlog(0, time.time(), table_rows, contest)
-    table.append(GATHERED, conform(winners.withColumn("streamed", F.lit(True)), RAW_TABLE))
+    arrival = conform(winners.withColumn("streamed", F.lit(True)), RAW_TABLE)
+    table.append(GATHERED, _in_few_files(arrival) if pace.share else arrival)
     waiting = table.read(GATHERED).count()
     if POSTINGS in table and waiting == backlog.rows:
         return
