@@ -16,8 +16,9 @@ _LISTED_NAME = r"[^,\p{Zs}](?:[^,]*[^,\p{Zs}])?"
 
 def split_location(location: Column | str) -> dict[str, Column]:
     """City, governorate and country: the last three comma-separated pieces, null where missing or blank."""
+    pieces = F.split(location, ",")
     return {
-        name: null_if_empty(trim_spaces(F.split_part(location, F.lit(","), F.lit(position))))
+        name: null_if_empty(trim_spaces(F.try_element_at(pieces, F.lit(position))))
         for position, name in enumerate(PLACE, start=-len(PLACE))
     }
 
@@ -35,7 +36,7 @@ def staged_url(url: Column | str) -> Column:
 def stated_flexibility(flexibility: Column | str) -> Column:
     """The trimmed label, or "Not Specified" if it is missing, blank or reads "undefined"."""
     label = trim_spaces(flexibility)
-    return F.when(~label.rlike(r"(?i)\A(?:undefined)?\z"), label).otherwise("Not Specified")
+    return F.when(~F.lower(label).isin("", "undefined"), label).otherwise("Not Specified")
 
 
 def listed_names(names: Column | str) -> Column:

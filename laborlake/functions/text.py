@@ -45,15 +45,13 @@ def strip(text: Column | str) -> Column:
 
 
 def trim_spaces(text: Column | str) -> Column:
-    """Remove space separators, no-break and wide ones included, from both ends. Tabs and newlines stay."""
-    return F.btrim(text, F.lit(SPACE_SEPARATORS))
+    """Remove space separators, no-break and wide ones included, from both ends. Tabs and newlines stay.
 
-
-def trim_long_text(name: str) -> Column:
-    """:func:`trim_spaces` for a column of long texts, which it walks through only if an end isn't ASCII."""
-    plain = F.trim(name)
+    Trimming by a list of characters walks through the whole text, so that is left to texts with an end beyond ASCII.
+    """
+    plain = F.trim(text)
     may_be_padded = (plain >= "\x80") | (F.substring(plain.cast("binary"), -1, 1) >= F.lit(b"\x80"))
-    return F.when(may_be_padded, trim_spaces(name)).otherwise(plain)
+    return F.when(may_be_padded, F.btrim(plain, F.lit(SPACE_SEPARATORS))).otherwise(plain)
 
 
 def has_more_than_spaces(text: Column | str) -> Column:

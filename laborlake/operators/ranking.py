@@ -11,8 +11,13 @@ from laborlake.operators.joins import broadcast_if_small
 from laborlake.sources.scratch import written
 
 
+def hash_first(key: Sequence[str]) -> list[Column | str]:
+    """A key with the same groups, which sorts much faster where its texts start alike, as links and titles do."""
+    return [F.xxhash64(*key), *key]
+
+
 def top_per_key(
-    rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], limit: int, rank: str
+    rows: DataFrame, key: Sequence[Column | str], order: Sequence[Column | str], limit: int, rank: str
 ) -> DataFrame:
     """The first ``limit`` rows of each key, numbered from 1 in the column ``rank``.
 
@@ -23,7 +28,7 @@ def top_per_key(
     return numbered.where(F.col(rank) <= limit)
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def first_per_key(rows: DataFrame, key: Sequence[Column | str], order: Sequence[Column | str]) -> DataFrame:
     """One row per key, the first in ``order``. Null keys count as equal."""
     return top_per_key(rows, key, order, 1, "_rank").drop("_rank")
 

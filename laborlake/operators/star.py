@@ -1,6 +1,6 @@
 """The warehouse models: staging, four dimensions, the fact table and its bridge to skills.
 
-Keys are hashes of the values they stand for, so no model is joined to another while it is built.
+Keys are hashes of the values they stand for, so no model needs another to be built.
 """
 
 from __future__ import annotations
@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from laborlake.functions import postings
 from laborlake.functions.postings import OPENING, PLACE
-from laborlake.functions.text import SPACE_SEPARATORS, has_more_than_spaces, trim_long_text, trim_spaces
-from laborlake.operators.ranking import first_per_key
+from laborlake.functions.text import SPACE_SEPARATORS, has_more_than_spaces, trim_spaces
+from laborlake.operators.joins import is_small
+from laborlake.operators.ranking import first_per_key, hash_first
 from laborlake.operators.sieve import Sieve
 from laborlake.schemas import SALARY_COLUMNS, SKILL_COLUMNS
 
@@ -43,7 +44,7 @@ def _staged_columns(build_date: datetime.date) -> tuple[Column | str, ...]:
         *(piece.alias(name) for name, piece in postings.split_location("location").items()),
         postings.staged_url("job_link").alias("job_url"),
         trim_spaces("job_title").alias("job_title"),
-        trim_long_text("job_description").alias("job_description"),
+        trim_spaces("job_description").alias("job_description"),
         trim_spaces("employment_type").alias("employment_type"),
         postings.stated_flexibility("job_flexibility").alias("job_flexibility"),
         *SALARY_COLUMNS,
@@ -124,8 +125,12 @@ def dim_date(staged: DataFrame) -> DataFrame:
 
 
 def dim_skills(staged: DataFrame) -> DataFrame:
-    """One row per skill name and type. The key hashes the name alone."""
-    skills = listed_skills(staged).distinct()
+    """One row per skill name and type. The key hashes the name alone.
+
+    The lists are only cut at their commas. Each distinct piece is then trimmed once, however many lists hold it.
+    """
+    pieces = explode_skills(staged, *(F.split(names, ",") for names in SKILL_COLUMNS)).distinct()
+    skills = pieces.withColumn("skill_name", F.explode(postings.listed_names("skill_name"))).distinct()
     return skills.select(postings.hashed_key("skill_name").alias("skill_id"), "skill_name", "skill_type")
 
 
@@ -160,7 +165,9 @@ def surviving_postings(staged: DataFrame, repeated: Sieve | None = None) -> Data
         return rows.withColumns(postings.filled_place())
 
     order = [F.desc("job_description"), F.asc_nulls_last("job_url"), "row_id"]
-    survivors = _reduced(staged, repeated, placed, lambda rows: first_per_key(rows, OPENING, order))
+    # If all rows are shuffled, later steps can reuse their partitioning by the plain opening.
+    opening = OPENING if repeated is None else hash_first(OPENING)
+    survivors = _reduced(staged, repeated, placed, lambda rows: first_per_key(rows, opening, order))
     return survivors.withColumns(postings.fact_keys())
 
 
@@ -169,15 +176,24 @@ def fact_job_postings(staged: DataFrame, repeated: Sieve | None = None) -> DataF
     return surviving_postings(staged, repeated).select(*FACT_COLUMNS)
 
 
-def fact_job_posting_skill(staged: DataFrame, repeated: Sieve | None = None) -> DataFrame:
-    """Distinct pairs of posting and skill. Duplicates that lose in the fact table still add their skills."""
+def fact_job_posting_skill(
+    staged: DataFrame, repeated: Sieve | None = None, known_skills: DataFrame | None = None
+) -> DataFrame:
+    """Distinct pairs of posting and skill. Duplicates that lose in the fact table still add their skills.
+
+    ``known_skills`` is a written :func:`dim_skills`. While it is small, its names aren't hashed again for each pair.
+    """
 
     def listed(rows: DataFrame) -> DataFrame:
         keyed = rows.withColumn("posting_id", postings.posting_id())
         return keyed.select("posting_id", F.explode(postings.all_skill_names()).alias("skill_name"))
 
     names = _reduced(staged, repeated, listed, lambda pairs: pairs.distinct())
-    return names.select("posting_id", postings.hashed_key("skill_name").alias("skill_id"))
+    skill_id = postings.hashed_key("skill_name")
+    if known_skills is not None and is_small(known_skills):
+        names = names.join(F.broadcast(known_skills.select("skill_name", "skill_id").distinct()), "skill_name", "left")
+        skill_id = F.coalesce("skill_id", skill_id)
+    return names.select("posting_id", skill_id.alias("skill_id"))
 
 
 def fact_changes(before: DataFrame, after: DataFrame) -> DataFrame:

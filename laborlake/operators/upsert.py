@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from laborlake.operators.joins import salted_look_up
-from laborlake.operators.ranking import first_per_key
+from laborlake.operators.ranking import first_per_key, hash_first
 
 # A change in any of these makes a new version of a posting.
 VERSIONED_COLUMNS = ("company", "location", "job_title", "job_description", "employment_type", "job_flexibility")
@@ -38,7 +38,8 @@ def with_identity(rows: DataFrame) -> DataFrame:
 
 def newest_per_link(rows: DataFrame, version: Sequence[str]) -> DataFrame:
     """Per link, the row with the greatest ``version``. Rows without a link all stay, once per ``row_id``."""
-    return first_per_key(with_identity(rows), IDENTITY, [F.desc(name) for name in version]).drop("_unlinked_id")
+    newest_first = [F.desc(name) for name in version]
+    return first_per_key(with_identity(rows), hash_first(IDENTITY), newest_first).drop("_unlinked_id")
 
 
 def newer_than_held(rows: DataFrame, held: DataFrame, version: Sequence[str]) -> DataFrame:

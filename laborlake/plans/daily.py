@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laborlake.functions.page_fields import DEFAULT_SITE, Site
+from laborlake.operators.sieve import KeySet
 from laborlake.plans.intake import run_intake
 from laborlake.plans.lookups import Lookups, Pricing, SkillRules
 from laborlake.plans.page_loads import LOAD_LOG, load_handoff
 from laborlake.plans.star_schema import FACT, models_of, run_build
 from laborlake.sources import retention
 from laborlake.sources.dataset import Dataset
-from laborlake.sources.scratch import scratch_scope
+from laborlake.sources.scratch import scratch_scope, written
 
 
 @dataclasses.dataclass(frozen=True)
@@ -95,7 +96,8 @@ def run_report(spark: SparkSession, warehouse: Warehouse, run_date: datetime.dat
     """
     loads = Dataset(spark, warehouse.raw).read(LOAD_LOG).where(F.col("run_date") == str(run_date))
     fact = models_of(_last_build_of(spark, warehouse.star, run_date))[FACT]
-    shown = fact.groupBy(F.col("job_url").alias("job_link")).agg(F.lit(True).alias("in_fact"))
+    links = KeySet(written(loads.select("job_link").distinct())).likely(fact.select(F.col("job_url").alias("job_link")))
+    shown = links.groupBy("job_link").agg(F.lit(True).alias("in_fact"))
     winner = (F.col("row_id").alias("fetch_id"), "job_title", "median_salary_egp", "hard_skills")
     marked = loads.join(shown, "job_link", "left").fillna(False, "in_fact")
     return marked.select("run_date", "job_link", *winner, "removed_rows", "in_fact")

@@ -74,7 +74,7 @@ def _records(state: Dataset, scope: _Scope) -> DataFrame:
 
 def _changes(before: Dataset, state: Dataset, scope: _Scope) -> tuple[DataFrame, _Scope]:
     """Note the records that are withdrawn. Returns those to hand on, and the runs that they lie in."""
-    old, new = (written(_records(each, scope)) for each in (before, state))
+    old, new = concurrently(state.spark, [partial(written, _records(each, scope)) for each in (before, state)])
     state.replace(WITHDRAWN, old.subtract(new))
     if state.read(WITHDRAWN).isEmpty():
         return new.subtract(old), scope

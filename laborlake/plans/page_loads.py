@@ -56,8 +56,9 @@ def _contest(table: Dataset, scraped: Dataset, newest: DataFrame) -> tuple[DataF
     """The records that beat their link's winner, and the links whose winner is withdrawn with none to follow it."""
     if LOAD_LOG not in table:
         return newest, None
-    withdrawn = scraped.read(WITHDRAWN) if WITHDRAWN in scraped else scraped.read(RECORDS).limit(0)
-    withdrawn = withdrawn.select(*LINK, F.col("fetch_id").alias("row_id"))
+    if WITHDRAWN not in scraped or scraped.read(WITHDRAWN).isEmpty():
+        return written(newer_than_held(newest, _winners(table, _links(newest)), _VERSION)), None
+    withdrawn = scraped.read(WITHDRAWN).select(*LINK, F.col("fetch_id").alias("row_id"))
     winners = _winners(table, _links(newest.select(*LINK).union(withdrawn.select(*LINK))))
     won = written(newer_than_held(newest, winners.join(withdrawn, withdrawn.columns, "left_anti"), _VERSION))
     vacated = written(winners.join(withdrawn, withdrawn.columns, "left_semi").join(won, LINK, "left_anti"))

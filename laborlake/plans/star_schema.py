@@ -122,16 +122,6 @@ def define_staging_views(published: Dataset) -> None:
             published.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {star.staging_query(raw, build_date)}")
 
 
-def _large_models(staged: DataFrame, index: DataFrame) -> dict[str, DataFrame]:
-    """The seven models, with the postings that have only one row written where they are read."""
-    repeated = star.repeated_postings(index)
-    return {name: build(index) for name, build in STAR_MODELS.items() if name not in (FACT, BRIDGE)} | {
-        STAGING: staged,
-        FACT: STAR_MODELS[FACT](staged, repeated),
-        BRIDGE: STAR_MODELS[BRIDGE](index, repeated),
-    }
-
-
 def _refuse_if_failing(watch: quality.WriteWatch, max_failing_share: float) -> None:
     excesses = [
         f"{failed} of {rows} rows fail {check.name} on {check.table}.{check.column}"
@@ -175,12 +165,20 @@ def run_build(
         published.replace(INDEX, index_of(staged))
         publish({name: build(published.read(INDEX)) for name, build in STAR_MODELS.items() if name != FACT})
 
+    def publish_large(index: DataFrame) -> None:
+        """The postings that have only one row are written where they are read."""
+        dimensions = {name: build(index) for name, build in STAR_MODELS.items() if name not in (FACT, BRIDGE)}
+        repeated, _ = concurrently(spark, [partial(star.repeated_postings, index), partial(publish, dimensions)])
+        skills = published.read("dim_skills") if "dim_skills" in published else None
+        fact, bridge = STAR_MODELS[FACT](staged, repeated), STAR_MODELS[BRIDGE](index, repeated, skills)
+        publish({STAGING: staged, FACT: fact, BRIDGE: bridge})
+
     if is_small(staged):
         concurrently(spark, [publish_from_index, lambda: publish({STAGING: staged, FACT: STAR_MODELS[FACT](staged)})])
     else:
         published.replace(INDEX, index_of(staged))
         with scratch_scope(spark):
-            publish(_large_models(staged, published.read(INDEX)))
+            publish_large(published.read(INDEX))
     _refuse_if_failing(watch, max_failing_share)
     reports = [
         lambda: publish_checks(published, watch.failing_values(models_of(published, staged))),

@@ -12,6 +12,7 @@ from laborlake.plans.lookups import Pricing, SkillRules
 from laborlake.sources.dataset import Dataset
 from laborlake.sources.landed import TABLES
 from tests.support import at, day, frame, land, tuples
+from tests.test_plans import steps
 from tests.test_streaming import LOOKUP_ROWS, fetch, listing
 
 ENGLISH, FRENCH = "<h1>Analyst {}</h1><main>Build the SQL.</main>", "<main>Le SQL.</main>"
@@ -129,3 +130,10 @@ def test_stops_before_either_commit_lose_and_double_nothing(days, monkeypatch):
     assert days.held() == [("a", -2), ("a", -1)]
     assert days.run(2, details=[page(12, 2, "c")]) == ["enrich", "scrape", "enrich", "build"]
     assert days.held() == [("a", 10), ("b", 11), ("c", 12)]
+
+
+def test_a_report_picks_its_links_from_the_fact_table_before_any_shuffle(spark, days):
+    days.run(1, [results(1, "a")], [page(10, 1, "a")])
+    joins = steps(daily.run_report(spark, days.warehouse, day(1)), "BroadcastHashJoin")
+    assert any("LeftSemi" in join for join in joins)
+    assert days.report(1) == [("http://a", 10, 2, True)]

@@ -11,6 +11,7 @@ from laborlake.operators import quality, star
 from laborlake.plans import raw_table, star_merge, star_schema
 from laborlake.plans.star_schema import BRIDGE, FACT
 from laborlake.sources.dataset import Dataset
+from laborlake.sources.scratch import written
 from tests.support import assert_same_rows, at, day, dicts, frame, tuples
 
 COLUMNS = ("company", "location", "job_title", "job_description", "job_flexibility", "hard_skills", "soft_skills")
@@ -182,3 +183,26 @@ def test_only_repeated_postings_are_shuffled_for_the_fact_table_and_the_bridge(s
     # Rows of postings that were single never meet, so two copies of them both stay.
     doubled = star.surviving_postings(staged.union(staged), repeated).groupBy("row_id").count()
     assert tuples(doubled.where("count = 2"), "row_id") == [(2,), (5,)]
+
+
+@pytest.mark.usefixtures("either_join_strategy")
+def test_the_bridge_is_the_same_whichever_skill_keys_are_known_already(raw):
+    staged = star.stage_postings(raw, day(20))
+    expected = tuples(star.fact_job_posting_skill(staged))
+    for known in (staged, staged.where("row_id < 3")):
+        assert tuples(star.fact_job_posting_skill(staged, known_skills=written(star.dim_skills(known)))) == expected
+
+
+def test_skill_names_that_differ_only_in_padding_are_one_member(spark):
+    lists = [("SQL, SQL\xa0,\N{IDEOGRAPHIC SPACE}SQL,, ", None), ("", " Go ,\tGo")]
+    skills = star.dim_skills(frame(spark, "hard_skills string, soft_skills string", lists))
+    assert tuples(skills, "skill_name", "skill_type") == [("\tGo", "Soft"), ("Go", "Soft"), ("SQL", "Hard")]
+
+
+def test_staging_trims_any_mix_of_spaces_as_its_sql_does(spark):
+    pads = ("", " ", "\xa0 ", " \N{IDEOGRAPHIC SPACE}", "\t", ",")
+    texts = [None, *(left + text + right for left in pads for text in ("", "é", "UNDEFINED", "a, b") for right in pads)]
+    rows = [dict.fromkeys((*COLUMNS, "job_link", "company_url", "employment_type"), text) for text in texts]
+    raw = frame(spark, schemas.RAW_JOB_POSTINGS, [*rows, *(row | {"job_description": "d"} for row in rows)])
+    raw.createOrReplaceTempView("padded")
+    assert tuples(star.stage_postings(raw, day(20))) == tuples(spark.sql(star.staging_query("padded", day(20))))
