@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Sequence
-from itertools import chain
+from collections.abc import Collection, Iterator, Sequence
+from itertools import chain, groupby, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +16,11 @@ _FIRST_GROUPS, _GROWTH = 16, 8
 _MAX_BITS = 512
 # Candidates that fit a machine word are scored together, once there are enough of them to pay for the set-up.
 _WORD_BITS, _MIN_BATCH, _MAX_BATCH = 64, 32, 2048
+# Up to so many candidates, scoring them all for several titles at once is quicker than a search for each title.
+# The pairs of one such sweep should fit a processor's cache.
+_MAX_SWEPT, _SWEEP_PAIRS = 4096, 1 << 14
+# A title that more candidates beyond a machine word could match is searched for in the index after all.
+_MAX_LONG_RIVALS = 128
 
 
 def letter_masks(text: str) -> dict[str, int]:
@@ -156,10 +161,50 @@ class TitleIndex:
             closed, bounded = closed[group_bounds[closed] >= best + tolerance], bounded + len(bounds)
         return Match(int(winner), float(best), bounded, scored)
 
+    def _sweep(self, titles: Collection[str]) -> Iterator[tuple[str, np.ndarray]]:
+        """Each non-empty title with its score against every candidate; 0 for those longer than a machine word.
+
+        Titles of equal length are walked through together, as one is in :meth:`_scores`.
+        """
+        letters = {letter: number for number, letter in enumerate({*"".join(self._candidates)}, start=1)}
+        places = np.zeros((len(letters) + 1, len(self._candidates)), np.uint64)
+        for candidate in np.flatnonzero(self._own_lengths <= _WORD_BITS).tolist():
+            for letter, mask in letter_masks(self._candidates[candidate]).items():
+                places[letters[letter], candidate] = mask
+
+        step = _SWEEP_PAIRS // len(self._candidates)
+        for length, group in groupby(sorted(filter(None, titles), key=len), len):
+            while batch := list(islice(group, step)):
+                rows = ~np.zeros((len(batch), len(self._candidates)), np.uint64)
+                for column in np.array([[letters.get(letter, 0) for letter in title] for title in batch]).T:
+                    matched = places[column]
+                    matched &= rows
+                    unmatched = rows - matched
+                    rows += matched
+                    rows |= unmatched
+                yield from zip(batch, 200 * np.bitwise_count(~rows).astype(int) / (self._own_lengths + length))
+
+    def _swept_matches(self, titles: Collection[str]) -> dict[str, tuple[int, float]]:
+        """The best candidate and score of the titles that a sweep leaves with few long candidates to rule out."""
+        found, longer = {}, np.flatnonzero(self._own_lengths > _WORD_BITS)
+        lengths = self._own_lengths[longer]
+        for title, scores in self._sweep(titles):
+            rivals = longer[_ceilings(np.minimum(lengths, len(title)), lengths, len(title)) >= scores.max()].tolist()
+            if len(rivals) > _MAX_LONG_RIVALS:
+                continue
+            if rivals:
+                masks = letter_masks(title)
+                scores[rivals] = [similarity(title, masks, self._candidates[rival]) for rival in rivals]
+            found[title] = scores.argmax(), scores.max()
+        return found
+
     def best_matches(self, titles: Sequence[str], tolerance: float = 0) -> tuple[np.ndarray, np.ndarray]:
         """The candidate and the score of each title's :meth:`best` match."""
-        found = {title: self.best(title, tolerance) for title in set(titles)}
-        winners, scores = [found[title].candidate for title in titles], [found[title].score for title in titles]
+        distinct = set(titles)
+        is_worth_a_sweep = not tolerance and len(self._candidates) <= _MAX_SWEPT and len(distinct) >= _MIN_BATCH
+        found = self._swept_matches(distinct) if is_worth_a_sweep else {}
+        found |= {title: self.best(title, tolerance)[:2] for title in distinct - found.keys()}
+        winners, scores = [found[title][0] for title in titles], [found[title][1] for title in titles]
         return np.array(winners, np.int64), np.array(scores, np.float64)
 
 

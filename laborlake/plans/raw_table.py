@@ -7,8 +7,10 @@ into, and rewrites just the files that hold a link it replaces.
 from __future__ import annotations
 
 import datetime
+import math
 from collections.abc import Callable, Mapping, Sequence
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from laborlake.operators.columns import conform, no_rows
 from laborlake.operators.joins import salted_look_up
 from laborlake.operators.upsert import fold_batches, keep_last_load
 from laborlake.schemas import RAW_JOB_POSTINGS, RAW_TABLE
+from laborlake.sources import files
 from laborlake.sources.buckets import Buckets
 from laborlake.sources.dataset import Dataset
 from laborlake.sources.scratch import scratch_scope, written
@@ -24,6 +27,7 @@ from laborlake.sources.scratch import scratch_scope, written
 POSTINGS = "raw_job_postings"
 LINK = ["job_link"]
 _UNLINKED_ROW = ["batch_date", "row_id", "fetched_at"]
+_IMPORTED_BUCKET_BYTES = 64 << 20
 
 
 def link_buckets(number: int, **options: int) -> Buckets:
@@ -36,16 +40,24 @@ def buckets_of(table: Dataset) -> Buckets | None:
     return table.buckets(POSTINGS) if POSTINGS in table else link_buckets(table.spark.sparkContext.defaultParallelism)
 
 
+def _buckets_for(stored: DataFrame) -> Buckets:
+    """The same number of buckets for each core, and enough that the task which sorts one needn't spill."""
+    spark, cores = stored.sparkSession, stored.sparkSession.sparkContext.defaultParallelism
+    size = sum(files.usage(spark, unquote(path)).size_bytes for path in stored.inputFiles())
+    return link_buckets(cores * max(math.ceil(size / cores / _IMPORTED_BUCKET_BYTES), 1))
+
+
 def import_postings(stored: DataFrame, location: str, buckets: Buckets | None = None) -> None:
     """Start a raw table as a copy of postings kept elsewhere. Does nothing if the table exists.
 
-    Columns that they lack are null, except that rows without ids get a hash of their content.
+    Columns that they lack are null, except that rows without ids get a hash of their content. Unless ``buckets``
+    are given, their number follows the size of the files that the postings are read from.
     """
     table = Dataset(stored.sparkSession, location)
     if POSTINGS not in table:
         identified = stored if "row_id" in stored.columns else stored.withColumn("row_id", F.xxhash64("*"))
         rows = conform(identified, RAW_TABLE).withColumn("streamed", F.lit(False))
-        table.replace(POSTINGS, rows, buckets=buckets or buckets_of(table))
+        table.replace(POSTINGS, rows, buckets=buckets or _buckets_for(stored))
         table.commit()
 
 

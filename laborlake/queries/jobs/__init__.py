@@ -96,11 +96,11 @@ def daily_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     daily.run_daily(spark, sf_dir, warehouse, BUILD_DATE)
     models = star_schema.open_models(spark, warehouse.star)
     bridged = models[star_schema.BRIDGE].dropna(subset=["posting_id"])
-    skill_counts = bridged.groupBy("posting_id").agg(F.count("*").alias("skill_count"))
-    # Postings without a key would all meet in one task of the join.
-    keyed, unkeyed = (models[star_schema.FACT].where(f"posting_id IS {state}") for state in ("NOT NULL", "NULL"))
-    counted = keyed.join(skill_counts, "posting_id", "left").unionByName(unkeyed, allowMissingColumns=True)
-    return counted.fillna(0, ["skill_count"])
+    skill_counts = bridged.groupBy(F.col("posting_id").alias("key")).agg(F.count("*").alias("skill_count"))
+    # Postings without a key would all meet in one task of the join. A number spreads them, and equals no key.
+    stand_in = F.xxhash64("job_url", "job_title", "company_id", "location_id").cast("string")
+    keyed = models[star_schema.FACT].withColumn("key", F.coalesce("posting_id", stand_in))
+    return keyed.join(skill_counts, "key", "left").drop("key").fillna(0, ["skill_count"])
 
 
 def upsert_raw_postings(spark: SparkSession, sf_dir: str) -> DataFrame:

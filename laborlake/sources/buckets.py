@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,6 +13,8 @@ from laborlake.operators.joins import is_small
 from laborlake.sources import catalog
 from laborlake.sources.formats import PARQUET_OPTIONS
 
+_SLICES = 16
+
 
 class Buckets(NamedTuple):
     """So many buckets by ``key``. Each write sorts its rows of a bucket by ``order`` and cuts them into files.
@@ -38,13 +40,19 @@ class Buckets(NamedTuple):
         files of their own, which an upsert either keeps or drops without rewriting them.
         """
         key_hash = F.hash(self.key)
-        counts = dict(rows.rollup(key_hash.alias("hash")).count().orderBy(F.desc("count"), "hash").take(self.number))
-        total = counts.pop(None, 0)
-        is_frequent = key_hash.isin([value for value, count in counts.items() if (count - 1) * self.number > total])
+        # Such a key overfills its slice of a bucket, and slices are far quicker to count than keys.
+        is_uneven = self._overfull(rows, F.pmod(key_hash, F.lit(self.number * _SLICES)))
+        is_frequent = key_hash.isin(self._overfull(rows, key_hash) if is_uneven else [])
         task = F.when(is_frequent, F.spark_partition_id()).otherwise(key_hash)
         placed = rows.withColumn("_task", F.pmod(task, F.lit(self.number)))
         return placed.repartitionById(self.number, "_task").drop("_task")
 
+    def _overfull(self, rows: DataFrame, hashed: Column) -> list[int]:
+        """The values of a hash that more rows have than a bucket's fair share."""
+        counts = dict(rows.rollup(hashed.alias("hash")).count().orderBy(F.desc("count"), "hash").take(self.number))
+        total = counts.pop(None, 0)
+        return [value for value, count in counts.items() if (count - 1) * self.number > total]
+
     def write(self, rows: DataFrame, folder: str) -> None:
         """Write rows, however they are partitioned, as Parquet files that each hold part of one bucket."""
         with catalog.passing_name(rows.sparkSession) as name:

@@ -159,3 +159,14 @@ def test_the_raw_version_behind_a_build_is_kept_and_a_merge_without_it_rebuilds(
     retention.expire_versions(spark, warehouse.raw, keep=1)
     assert star_merge.run_merge(spark, warehouse.star)
     assert star_schema.open_models(spark, warehouse.star)[star_schema.STAGING].count() == 11
+
+
+def test_a_large_import_gets_several_buckets_for_each_core(spark, tmp_path, monkeypatch):
+    stored_postings(spark, 1000).write.parquet(str(tmp_path / "100% stored"))
+    stored, cores = spark.read.parquet(str(tmp_path / "100% stored")), spark.sparkContext.defaultParallelism
+    size = sum(file.stat().st_size for file in tmp_path.glob("*/part-*"))
+    monkeypatch.setattr(raw_table, "_IMPORTED_BUCKET_BYTES", size / cores / 2.5)
+    raw_table.import_postings(stored, str(tmp_path / "raw"))
+    table = Dataset(spark, str(tmp_path / "raw"))
+    assert table.buckets(POSTINGS).number == 3 * cores
+    assert tuples(table.read(POSTINGS), *stored.columns) == tuples(stored)
